@@ -1,0 +1,46 @@
+"""Turning feature maps into vectors on a common scale.
+
+An endpoint's ``scales`` is an array, sorted by name, of structs ``feature``, ``centre`` and ``spread``. It has one
+entry for each feature with at least two different finite values.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from servewatch.functions.numeric import is_finite
+from servewatch.operators.archive import finite_feature_values
+
+
+def standard_scales(rows: DataFrame) -> DataFrame:
+    """Per endpoint, ``scales`` by mean and population standard deviation."""
+    return _scales(rows, F.avg("value"), F.stddev_pop("value"))
+
+
+def robust_scales(rows: DataFrame) -> DataFrame:
+    """Per endpoint, ``scales`` by median and half the central 68% range, which spikes do not distort.
+
+    A feature that is constant over that range falls back to its standard deviation.
+    """
+    quantiles = F.percentile_approx("value", [0.16, 0.5, 0.84], 1_000)
+    spread = F.coalesce(F.nullifzero((quantiles[2] - quantiles[0]) / 2), F.stddev_pop("value"))
+    return _scales(rows, quantiles[1], spread)
+
+
+def standardized(scales: str) -> Column:
+    """The row's ``named_features`` in the order and on the scale of ``scales``; null where a value is not finite."""
+
+    def scaled(scale: Column) -> Column:
+        return F.try_divide(F.try_element_at("named_features", scale["feature"]) - scale["centre"], scale["spread"])
+
+    return F.transform(F.transform(scales, scaled), lambda z: F.when(is_finite(z), z))
+
+
+def _scales(rows: DataFrame, centre: Column, spread: Column) -> DataFrame:
+    return (
+        finite_feature_values(rows, ["endpoint_id"])
+        .groupBy("endpoint_id", "feature")
+        .agg(centre.alias("centre"), spread.alias("spread"), F.expr("min(value) < max(value) AS varies"))
+        .where("varies")
+        .groupBy("endpoint_id")
+        .agg(F.sort_array(F.collect_list(F.struct("feature", "centre", "spread"))).alias("scales"))
+    )

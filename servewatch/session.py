@@ -1,0 +1,41 @@
+"""Spark sessions. Jobs run on whatever session they are given and never change its settings."""
+
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for running the jobs; the master comes from ``spark-submit`` unless it is given."""
+    builder = SparkSession.builder.appName("servewatch").config("spark.sql.session.timeZone", "UTC")
+    if master is not None:
+        builder = builder.master(master)
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def fork_session(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster with the caller's settings plus ``overrides``."""
+    fork = spark.newSession()
+    inherited = fork.conf.getAll
+    for key, value in {**spark.conf.getAll, **overrides}.items():
+        if inherited.get(key) != value:
+            fork.conf.set(key, value)
+    return fork
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, or the cluster's parallelism if nobody chose one."""
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen) if chosen and chosen.isdigit() else spark.sparkContext.defaultParallelism
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
+    """Runs independent Spark actions side by side, so that small ones fill the gaps that large ones leave.
+
+    Returns their results once all have ended, or raises the first failure.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

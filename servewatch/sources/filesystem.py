@@ -1,0 +1,32 @@
+"""The few folder operations that Spark's reader and writer lack, on any file system that Hadoop supports."""
+
+from collections.abc import Iterator
+
+from pyspark.sql import SparkSession
+
+
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for ``path``."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location)
+
+
+def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """Names in ``folder`` that match a glob pattern, greatest first. They are fetched only as far as they are read."""
+    file_system, location = resolve(spark, f"{folder}/{pattern}")
+    found = file_system.globStatus(location) or []
+    return (found[index].getPath().getName() for index in reversed(range(len(found))))
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Moves a folder to a path that must not exist yet."""
+    file_system, destination = resolve(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(resolve(spark, source)[1], destination):
+        raise OSError(f"could not move {source} to {target}")

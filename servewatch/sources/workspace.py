@@ -1,0 +1,66 @@
+"""Working space in the cluster's shared folder, for results that must outlive the loss of an executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from servewatch.sources import filesystem
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="servewatch-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used before."""
+    return f"{shared_folder(spark).rstrip('/')}/servewatch/{purpose}-{uuid.uuid4().hex}"
+
+
+class Scratch:
+    """A fresh folder for intermediate tables, removed when the ``with`` block that made it ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        file_system, folder = filesystem.resolve(self._spark, self._folder)
+        file_system.delete(folder, True)
+
+    def new_path(self) -> str:
+        """An unused path inside the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Computes ``rows`` once and returns them as a table that lasts as long as the block."""
+        return _write_and_read(self._spark, rows, self.new_path())
+
+
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Computes ``rows`` once and returns them as a table that lasts as long as the application.
+
+    This cuts the lineage, and later joins see the table's real size. It is read in ``session`` if one is given.
+    """
+    spark = session or rows.sparkSession
+    path = new_folder(spark, "scratch")
+    table = _write_and_read(spark, rows, path)
+    file_system, folder = filesystem.resolve(spark, path)
+    file_system.deleteOnExit(folder)
+    return table
+
+
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
