@@ -1 +1,29 @@
-"""Column expressions. Each is built from Spark's own functions and runs in the JVM."""
+"""Row-level expressions, all made of Spark's own functions.
+
+Each takes column names or SQL expressions and returns SQL text, for ``selectExpr``, ``where`` or ``F.expr``. Text is
+used because assembling a large Column operator by operator takes hundreds of calls into the JVM, which a stream
+would pay again in every micro-batch.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def exprs(*expressions: str) -> list[Column]:
+    """Columns from SQL expressions: to ``agg`` what ``selectExpr`` is to ``select``."""
+    return [F.expr(expression) for expression in expressions]
+
+
+def named(**expressions: str) -> dict[str, Column]:
+    """Columns by name from SQL expressions, for ``withColumns``."""
+    return {name: F.expr(expression) for name, expression in expressions.items()}
+
+
+def quoted(name: str) -> str:
+    """A column name as an identifier, so that dots, blanks and backticks in it are plain text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(text: str) -> str:
+    """Text as a string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,33 +1,30 @@
 """Histogram edges, and the bin of a value."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from servewatch.functions.numeric import clamp
 
 DEFAULT_BINS = 20
 
 
-def equal_width_edges(least: Column, greatest: Column, bins: int = DEFAULT_BINS) -> Column:
+def equal_width_edges(least: str, greatest: str, bins: int = DEFAULT_BINS) -> str:
     """``bins + 1`` evenly spaced edges over a range; a range of one point is widened by 0.5 each way."""
-    margin = F.when(least == greatest, 0.5).otherwise(0.0)
-    low, high = least - margin, greatest + margin
-    width = (high - low) / bins
-    return F.array_append(F.transform(F.sequence(F.lit(0), F.lit(bins - 1)), lambda i: low + i * width), high)
+    margin = f"IF({least} = {greatest}, 0.5D, 0D)"
+    low, high = f"({least} - {margin})", f"({greatest} + {margin})"
+    return f"array_append(transform(sequence(0, {bins - 1}), i -> {low} + i * (({high} - {low}) / {bins})), {high})"
 
 
-def bin_index(value: Column, edges: Column) -> Column:
+def bin_index(value: str, edges: str) -> str:
     """The number of interior edges at or below ``value``, so values outside the edges fall in the end bins.
 
     Most edges are evenly spaced, so the bin is guessed by arithmetic and checked against its two edges. A
     wrong guess falls back to ranking the value among the edges. Neither path uses a lambda function, which
     keeps the scan that counts every value inside generated code.
     """
-    bins = F.array_size(edges) - 1
-    last = bins - 1
-    low = F.get(edges, 0)
-    guess = clamp(F.try_divide(value - low, F.get(edges, bins) - low) * bins, 0, last).cast("int")
-    above_lower = (F.get(edges, guess) <= value) | (guess == 0)
-    below_upper = (value < F.get(edges, guess + 1)) | (guess == last)
-    descending = F.sort_array(F.concat(F.slice(edges, 2, last), F.array(value)), asc=False)
-    return F.when(above_lower & below_upper, guess).otherwise(bins - F.array_position(descending, value).cast("int"))
+    bins, last = f"(array_size({edges}) - 1)", f"(array_size({edges}) - 2)"
+    place = f"try_divide({value} - get({edges}, 0), get({edges}, {bins}) - get({edges}, 0))"
+    guess = f"int({clamp(f'{place} * {bins}', 0, last)})"
+    descending = f"sort_array(concat(slice({edges}, 2, {last}), array({value})), false)"
+    return f"""IF(
+        ({guess} = 0 OR get({edges}, {guess}) <= {value}) AND ({guess} = {last} OR {value} < get({edges}, {guess} + 1)),
+        {guess},
+        {bins} - int(array_position({descending}, {value}))
+    )"""

@@ -1,92 +1,74 @@
 """Distances between two distributions.
 
-A *metric* is any function of two array columns of equal length, the shares ``p`` and ``q``, that returns a
-number. Drift jobs take a mapping from name to metric, so callers add their own without changing a job.
+A *metric* is any function that takes the names of two array columns of equal length, the shares ``p`` and ``q``,
+and returns a number as a Column or as SQL text. Drift jobs take a mapping from name to metric, so callers add
+their own without changing a job.
 """
 
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from servewatch.functions.numeric import array_sum
 
-Metric = Callable[[Column, Column], Column]
+Metric = Callable[[str, str], Column | str]
 
 # Stands in for an empty bin in the denominator of the Kullback-Leibler divergence.
 DEFAULT_ZERO_SUBSTITUTE = 0.0001
 
 
-def pad_counts(counts: Column | str, length: Column) -> Column:
-    """``counts`` followed by as many empty bins as it takes to reach ``length``."""
-    return F.concat(counts, F.array_repeat(F.expr("0L"), length - F.array_size(counts)))
+def shares(counts: str, length: str) -> str:
+    """Counts divided by their own sum and padded with empty bins to ``length``; null if that sum is 0."""
+    padded = f"concat(transform({counts}, n -> n / total), array_repeat(0D, {length} - array_size({counts})))"
+    return f"aggregate({counts}, 0D, (total, n) -> total + n, total -> IF(total > 0, {padded}, NULL))"
 
 
-def shares(counts: Column | str) -> Column:
-    """Counts divided by their own sum; null if that sum is 0."""
-    return F.aggregate(
-        counts,
-        F.lit(0.0),
-        lambda total, count: total + count,
-        lambda total: F.when(total > 0, F.transform(counts, lambda count: count / total)),
-    )
-
-
-def total_variation(p: Column, q: Column) -> Column:
+def total_variation(p: str, q: str) -> str:
     """Half the sum of absolute differences, between 0 and 1."""
-    return array_sum(F.zip_with(p, q, lambda a, b: F.abs(a - b))) / 2
+    return f"({_sum_over_bins(p, q, 'abs(a - b)')} / 2)"
 
 
-def hellinger(p: Column, q: Column) -> Column:
+def hellinger(p: str, q: str) -> str:
     """Hellinger distance, between 0 and 1."""
-    return F.sqrt(array_sum(F.zip_with(p, q, lambda a, b: F.pow(F.sqrt(a) - F.sqrt(b), 2))) / 2)
+    return f"sqrt(aggregate(zip_with({p}, {q}, (a, b) -> sqrt(a) - sqrt(b)), 0D, (total, d) -> total + d * d) / 2)"
 
 
-def symmetric_kl(
-    p: Column, q: Column, zero_substitute: float = DEFAULT_ZERO_SUBSTITUTE, cap: float | None = None
-) -> Column:
+def symmetric_kl(p: str, q: str, zero_substitute: float = DEFAULT_ZERO_SUBSTITUTE, cap: float | None = None) -> str:
     """Kullback-Leibler divergence in both directions, added.
 
     An empty bin counts as ``zero_substitute`` in a denominator, without renormalising, so the result can be
     slightly negative. With a substitute of 0 a bin that only one side fills makes the result infinite; ``cap``
     replaces that infinity and leaves finite results alone.
     """
-
-    def term(share: Column, other: Column) -> Column:
-        against_empty = share * F.log(share / zero_substitute) if zero_substitute else float("inf")
-        return F.when(share == 0, 0.0).when(other == 0, against_empty).otherwise(share * F.log(share / other))
-
-    return F.aggregate(
-        F.zip_with(p, q, lambda a, b: term(a, b) + term(b, a)),
-        F.lit(0.0),
-        lambda total, value: total + value,
-        None if cap is None else lambda total: F.when(total == float("inf"), float(cap)).otherwise(total),
-    )
+    one_sided = f"(a + b) * ln((a + b) / {zero_substitute}D)" if zero_substitute else "double('Infinity')"
+    term = f"CASE WHEN a = b THEN 0D WHEN a = 0 OR b = 0 THEN {one_sided} ELSE (a - b) * ln(a / b) END"
+    total = _sum_over_bins(p, q, term)
+    return total if cap is None else f"coalesce(nullif({total}, double('Infinity')), {cap}D)"
 
 
-def jensen_shannon(p: Column, q: Column) -> Column:
+def jensen_shannon(p: str, q: str) -> str:
     """Jensen-Shannon divergence, between 0 and ln 2."""
+    term = "IF(a = 0, 0D, a * ln(2 * a / (a + b))) + IF(b = 0, 0D, b * ln(2 * b / (a + b)))"
+    return f"({_sum_over_bins(p, q, term)} / 2)"
 
-    def term(share: Column, middle: Column) -> Column:
-        return F.when(share == 0, 0.0).otherwise(share * F.log(share / middle))
 
-    return array_sum(F.zip_with(p, q, lambda a, b: term(a, (a + b) / 2) + term(b, (a + b) / 2))) / 2
-
-
-def kolmogorov_smirnov(p: Column, q: Column) -> Column:
+def kolmogorov_smirnov(p: str, q: str) -> str:
     """The widest gap between the two cumulative distributions."""
+    return f"""aggregate(
+        zip_with({p}, {q}, (a, b) -> a - b),
+        named_struct('gap', 0D, 'widest', 0D),
+        (run, step) -> named_struct('gap', run.gap + step, 'widest', greatest(run.widest, abs(run.gap + step)))
+    ).widest"""
 
-    def advance(state: Column, step: Column) -> Column:
-        gap = state["gap"] + step
-        return F.struct(gap.alias("gap"), F.greatest(state["widest"], F.abs(gap)).alias("widest"))
 
-    start = F.struct(F.lit(0.0).alias("gap"), F.lit(0.0).alias("widest"))
-    return F.aggregate(F.zip_with(p, q, lambda a, b: a - b), start, advance)["widest"]
+def one_sided_bins(p: str, q: str) -> str:
+    """The number of bins that exactly one side fills."""
+    return f"int({_sum_over_bins(p, q, 'double((a = 0) != (b = 0))')})"
 
 
-def one_sided_bins(p: Column, q: Column) -> Column:
-    """The number of bins that exactly one side fills."""
-    return F.array_size(F.filter(F.zip_with(p, q, lambda a, b: (a == 0) != (b == 0)), lambda differs: differs))
+def _sum_over_bins(p: str, q: str, term: str) -> str:
+    """Sum of ``term``, an expression in the two shares ``a`` and ``b`` of a bin."""
+    return array_sum(f"zip_with({p}, {q}, (a, b) -> {term})")
 
 
 STANDARD_METRICS: Mapping[str, Metric] = {"tvd": total_variation, "hellinger": hellinger, "kld": symmetric_kl}

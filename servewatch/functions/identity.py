@@ -1,38 +1,36 @@
 """Names and ids of endpoints. An endpoint is one version of one model in one serving function."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def versioned_model(model: Column, version: Column) -> Column:
+def versioned_model(model: str, version: str) -> str:
     """``<model>_<version>``, or the model alone if the version is null or empty."""
-    return F.when(version != "", F.concat(model, F.lit("_"), version)).otherwise(model)
+    return f"IF({version} != '', concat({model}, '_', {version}), {model})"
 
 
-def endpoint_id(function_uri: Column, model_with_version: Column) -> Column:
+def endpoint_id(function_uri: str, model_with_version: str) -> str:
     """Stable id: hex SHA-256 of ``<function_uri>|<versioned model>``; null if either part is null."""
-    return F.sha2(F.concat(function_uri, F.lit("|"), model_with_version), 256)
+    return f"sha2(concat({function_uri}, '|', {model_with_version}), 256)"
 
 
-def project_name(function_uri: Column | str) -> Column:
+def project_name(function_uri: str) -> str:
     """The part of ``project/function:tag`` before the first slash; empty if there is no slash."""
-    return F.regexp_extract(function_uri, r"\A([^/]*)/", 1)
+    return f"left({function_uri}, instr({function_uri}, '/') - 1)"
 
 
-def function_name(function_uri: Column | str) -> Column:
+def function_name(function_uri: str) -> str:
     """What is left of ``project/function:tag`` without its project and its tag."""
-    return F.regexp_replace(_without_project(function_uri), r":[^:]*\z", "")
+    return rf"regexp_replace({_without_project(function_uri)}, r':[^:]*\z', '')"
 
 
-def function_tag(function_uri: Column | str) -> Column:
+def function_tag(function_uri: str) -> str:
     """The part after the last colon that follows the project; empty if there is none."""
-    return F.regexp_extract(_without_project(function_uri), r":([^:]*)\z", 1)
+    return rf"regexp_extract({_without_project(function_uri)}, r':([^:]*)\z', 1)"
 
 
-def endpoint_key(function_uri: Column | str, model: Column | str) -> Column:
+def endpoint_key(function_uri: str, model: str) -> str:
     """Readable key ``<project>_<function>_<model>_<tag>``, empty parts included."""
-    return F.concat_ws("_", project_name(function_uri), function_name(function_uri), model, function_tag(function_uri))
+    parts = [project_name(function_uri), function_name(function_uri), model, function_tag(function_uri)]
+    return f"concat_ws('_', {', '.join(parts)})"
 
 
-def _without_project(function_uri: Column | str) -> Column:
-    return F.regexp_replace(function_uri, r"\A[^/]*/", "")
+def _without_project(function_uri: str) -> str:
+    return f"substr({function_uri}, instr({function_uri}, '/') + 1)"

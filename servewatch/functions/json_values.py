@@ -4,11 +4,9 @@ Spark's JSON reader is lenient: it turns any value into text and ignores what fo
 has to tell ``"12"`` from ``12``, so values are first read as variants and cast only if their type fits.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, MapType, StringType, StructType
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # Variant types, as ``schema_of_variant`` prints them, that may stand for each declared type.
 _WHOLE_NUMBER = r"BIGINT|DECIMAL\(\d+,0\)"
@@ -19,47 +17,44 @@ _ACCEPTED = {
 }
 
 
-def parse_document(text: Column | str, schema: str) -> Column:
+def parse_document(text: str, schema: str) -> str:
     """The one JSON value that ``text`` holds; null if the text is broken, of another type or goes on after it."""
-    documents = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", _STANDARD_JSON)
+    documents = f"from_json(concat('[', {text}, ']'), 'array<{schema}>', {_STANDARD_JSON})"
     # The lambda binds the parsed list to a name, so the text is parsed only once.
-    return F.get(F.transform(F.array(documents), lambda found: F.when(F.array_size(found) == 1, F.get(found, 0))), 0)
+    return f"transform(array({documents}), found -> IF(array_size(found) = 1, found[0], NULL))[0]"
 
 
-def strict_cast(value: Column, data_type: DataType) -> Column:
+def strict_cast(value: str, data_type: DataType) -> str:
     """A variant as ``data_type``, or null if it has another type. Whole numbers may stand for text.
 
     The fields of a struct are judged one by one; a list or map is null if any of its values is wrong.
     """
     if isinstance(data_type, StructType):
-        return F.struct(
-            *(
-                strict_cast(F.try_variant_get(value, f"$.{field.name}", "variant"), field.dataType).alias(field.name)
-                for field in data_type
-            )
-        )
+        members = {field.name: f"try_variant_get({value}, '$.{field.name}')" for field in data_type}
+        typed = (f"'{field.name}', {strict_cast(members[field.name], field.dataType)}" for field in data_type)
+        return f"named_struct({', '.join(typed)})"
     if isinstance(data_type, MapType):
-        entries = F.map_values(value.try_cast("map<string, variant>"))
-        fits = F.forall(entries, lambda entry: _has_type(entry, data_type.valueType))
+        entries = f"map_values(try_cast({value} AS map<string, variant>))"
+        fits = f"forall({entries}, entry -> {_has_type('entry', data_type.valueType)})"
     else:
         fits = _has_type(value, data_type)
-    return F.when(fits, value.try_cast(data_type.simpleString()))
+    return f"IF({fits}, try_cast({value} AS {data_type.simpleString()}), NULL)"
 
 
-def text_list(text: Column | str) -> Column:
+def text_list(text: str) -> str:
     """The strings of a JSON list; null unless ``text`` is a list that holds nothing but strings."""
-    only_strings = F.forall(parse_document(text, "array<variant>"), lambda cell: F.schema_of_variant(cell) == "STRING")
-    return F.when(only_strings, F.from_json(text, "array<string>"))
+    only_strings = f"forall({parse_document(text, 'array<variant>')}, cell -> schema_of_variant(cell) = 'STRING')"
+    return f"IF({only_strings}, from_json({text}, 'array<string>'), NULL)"
 
 
-def text_map(text: Column | str) -> Column:
+def text_map(text: str) -> str:
     """The entries of a JSON object, with null for values that are neither text nor whole numbers."""
-    entries = parse_document(text, "variant").try_cast("map<string, variant>")
-    return F.transform_values(entries, lambda _, value: strict_cast(value, StringType()))
+    entries = f"try_cast({parse_document(text, 'variant')} AS map<string, variant>)"
+    return f"transform_values({entries}, (_, cell) -> {strict_cast('cell', StringType())})"
 
 
-def _has_type(value: Column, data_type: DataType) -> Column:
-    return F.schema_of_variant(value).rlike(f"^{_type_pattern(data_type)}$")
+def _has_type(value: str, data_type: DataType) -> str:
+    return f"schema_of_variant({value}) RLIKE r'^{_type_pattern(data_type)}$'"
 
 
 def _type_pattern(data_type: DataType) -> str:

@@ -2,43 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from servewatch.functions import literal
 
 
-def map_size(entries: Column | str) -> Column:
+def map_size(entries: str) -> str:
     """Number of entries; null for a null map in every SQL mode."""
-    return F.array_size(F.map_keys(entries))
+    return f"array_size(map_keys({entries}))"
 
 
-def empty_if_null(entries: Column | str) -> Column:
+def empty_if_null(entries: str) -> str:
     """The map, or an empty one in place of null."""
-    return F.coalesce(entries, F.create_map())
+    return f"coalesce({entries}, map())"
 
 
-def null_if_empty(entries: Column) -> Column:
+def null_if_empty(entries: str) -> str:
     """The map, or null if it has no entries."""
-    return F.when(map_size(entries) > 0, entries)
+    return f"IF({map_size(entries)} > 0, {entries}, NULL)"
 
 
-def keep_keys(entries: Column | str, keys: Sequence[str]) -> Column:
+def keep_keys(entries: str, keys: Sequence[str]) -> str:
     """The entries under the listed keys; null if there are none."""
-    return null_if_empty(F.map_filter(entries, lambda key, _: key.isin(*keys)))
+    wanted = f"CAST(array({', '.join(map(literal, keys))}) AS array<string>)"
+    return null_if_empty(f"map_filter({entries}, (key, _) -> array_contains({wanted}, key))")
 
 
-def merge_maps(earlier: Column | str, later: Column | str) -> Column:
+def merge_maps(earlier: str, later: str) -> str:
     """All entries of both maps. Where keys clash the later one wins, even with a null value."""
     later = empty_if_null(later)
-    kept = F.map_filter(empty_if_null(earlier), lambda key, _: ~F.map_contains_key(later, key))
-    return F.map_concat(kept, later)
+    return f"map_concat(map_filter({empty_if_null(earlier)}, (key, _) -> NOT map_contains_key({later}, key)), {later})"
 
 
-def zip_to_map(keys: Column | str, values: Column | str) -> Column:
+def zip_to_map(keys: str, values: str) -> str:
     """Pairs two arrays by position, cut to the shorter. The last of a repeated key wins; null is empty."""
-    keys, values = F.coalesce(keys, F.array()), F.coalesce(values, F.array())
-    length = F.least(F.array_size(keys), F.array_size(values))
-    repeats = F.array_size(F.array_distinct(keys)) < F.array_size(keys)
-    keys, values = F.slice(keys, 1, length), F.slice(values, 1, length)
-    distinct = F.array_distinct(keys)
-    last_values = F.transform(distinct, lambda key: F.get(values, length - F.array_position(F.reverse(keys), key)))
-    return F.when(repeats, F.map_from_arrays(distinct, last_values)).otherwise(F.map_from_arrays(keys, values))
+    length = f"least(array_size({keys}), array_size({values}))"
+    paired_keys, paired_values = f"slice({keys}, 1, {length})", f"slice({values}, 1, {length})"
+    last_value = f"get({values}, {length} - int(array_position(reverse({paired_keys}), key)))"
+    return f"""CASE
+        WHEN {keys} IS NULL OR {values} IS NULL THEN map()
+        WHEN array_size(array_distinct({keys})) = array_size({keys})
+            THEN map_from_arrays({paired_keys}, {paired_values})
+        ELSE map_from_entries(transform(array_distinct({paired_keys}), key -> struct(key, {last_value})))
+    END"""

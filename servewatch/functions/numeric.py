@@ -1,34 +1,36 @@
 """Arithmetic on numbers and on arrays of numbers."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def is_finite(value: Column | str) -> Column:
+def is_finite(value: str) -> str:
     """False for NaN and both infinities, null for null. Spark orders NaN above infinity."""
-    return F.abs(value) < float("inf")
+    return f"(abs({value}) < double('Infinity'))"
+
+
+def clamp(value: str, low: float | str, high: float | str) -> str:
+    """``value`` limited to the range from ``low`` to ``high``; null becomes ``low``."""
+    return f"least(greatest({value}, {low}), {high})"
 
 
-def array_sum(values: Column | str) -> Column:
+def array_sum(values: str) -> str:
     """Sum of an array of doubles, added in array order."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+    return f"aggregate({values}, 0D, (total, term) -> total + term)"
 
 
-def count_total(counts: Column | str) -> Column:
-    """Sum of an array of whole counts."""
-    return F.aggregate(counts, F.expr("0L"), lambda total, count: total + count)
+def dot(left: str, right: str) -> str:
+    """Inner product of two arrays of equal length."""
+    return array_sum(f"zip_with({left}, {right}, (a, b) -> a * b)")
 
 
-def add_counts(left: Column | str, right: Column | str) -> Column:
-    """Bin-by-bin sum of two histograms; a bin that one side lacks counts 0."""
-    return F.zip_with(left, right, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+def count_total(counts: str) -> str:
+    """Sum of an array of whole counts."""
+    return f"aggregate({counts}, 0L, (total, term) -> total + term)"
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """Inner product of two arrays of equal length."""
-    return array_sum(F.zip_with(left, right, lambda a, b: a * b))
+def add_counts(left: str, right: str) -> str:
+    """Bin-by-bin sum of two histograms; a bin that one side lacks counts 0."""
+    return f"zip_with({left}, {right}, (a, b) -> coalesce(a, 0) + coalesce(b, 0))"
 
 
-def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
-    """``value`` limited to the range from ``low`` to ``high``; null becomes ``low``."""
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+def sum_histograms(histograms: str) -> str:
+    """Bin-by-bin sum of an array of histograms."""
+    return f"aggregate({histograms}, CAST(array() AS array<bigint>), (sums, next) -> {add_counts('sums', 'next')})"

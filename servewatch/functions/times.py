@@ -1,8 +1,5 @@
 """Time expressions. All work in UTC, whatever the session's time zone is."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
@@ -11,27 +8,26 @@ SECONDS_PER_DAY = 86_400
 EVENT_TIME_PATTERN = r"\A(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
-def parse_event_time(text: Column) -> Column:
+def parse_event_time(text: str) -> str:
     """The UTC time that ``text`` states, or null if it is not a real time in the wire format."""
-    return F.when(text.rlike(EVENT_TIME_PATTERN), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    return f"IF({text} RLIKE r'{EVENT_TIME_PATTERN}', try_cast(concat({text}, 'Z') AS timestamp), NULL)"
 
 
-def floor_time(time: Column | str, seconds: int) -> Column:
+def floor_time(time: str, seconds: int) -> str:
     """``time`` rounded down to a multiple of ``seconds`` since 1970."""
-    micros = F.unix_micros(time)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * MICROS_PER_SECOND)))
+    return f"timestamp_micros(unix_micros({time}) - pmod(unix_micros({time}), {seconds * MICROS_PER_SECOND}L))"
 
 
-def add_seconds(time: Column | str, seconds: Column | int) -> Column:
+def add_seconds(time: str, seconds: int | str) -> str:
     """``time`` moved by a whole number of seconds."""
-    return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("long") * MICROS_PER_SECOND)
+    return f"timestamp_micros(unix_micros({time}) + ({seconds}) * {MICROS_PER_SECOND}L)"
 
 
-def micros_between(start: Column | str, end: Column | str) -> Column:
+def micros_between(start: str, end: str) -> str:
     """Microseconds from ``start`` to ``end``; negative if ``end`` is earlier."""
-    return F.unix_micros(end) - F.unix_micros(start)
+    return f"(unix_micros({end}) - unix_micros({start}))"
 
 
-def utc_date(time: Column | str) -> Column:
+def utc_date(time: str) -> str:
     """The UTC calendar date of ``time``."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
+    return f"date_from_unix_date(int(floor(unix_seconds({time}) / {SECONDS_PER_DAY})))"

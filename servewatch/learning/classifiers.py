@@ -2,14 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from servewatch.functions.numeric import dot
+from servewatch.functions import exprs, named
+from servewatch.functions.numeric import clamp, dot, is_finite
 from servewatch.learning.estimators import Logistic, PriorShift
 from servewatch.learning.fitting import fit
-from servewatch.learning.scaling import robust_scales, standardized
-from servewatch.operators.archive import distinct_predictions
+from servewatch.learning.standardizing import STANDARDIZED, robust_scales
+from servewatch.operators.archive import distinct_predictions, with_period
 from servewatch.operators.profiles import baselines_of_kind
 from servewatch.scaling.joins import lookup_join
 from servewatch.schemas import PREDICTION_KEY
@@ -21,36 +21,31 @@ SCORE_MARGIN = 0.001
 # One row in this many, chosen by the second of its event time, is held out from training.
 HOLD_OUT_EVERY = 4
 
+# Parts of the model vector of ``Logistic``.
+_LOGISTIC_LOSS = "model[1]"
+_LOGISTIC_COEFFICIENTS = "slice(model, 3, width - 2)"
+
 _ENDPOINT = ["endpoint_id"]
 
 
 def calibrate(tallies: DataFrame, min_rows: int = 20) -> DataFrame:
     """Platt scaling per endpoint from ``tally_scores``, pulled towards leaving the scores as they are."""
-    score = f"least(greatest(score, {SCORE_MARGIN}D), {1 - SCORE_MARGIN}D)"
-    points = tallies.withColumn("logit", F.expr(f"ln({score} / (1 - {score}))"))
-    groups = materialize(
-        points.groupBy("endpoint_id")
-        .agg(
-            F.count("*").alias("point_count"),
-            F.expr("sum(positives + negatives) AS labeled_count"),
-            F.expr("sum(positives * log1p(exp(-logit)) + negatives * log1p(exp(logit))) AS loss"),
-        )
-        .where(F.col("labeled_count") >= min_rows)
-    )
-    fitted = fit(
-        points.withColumn("point", F.expr("array(double(positives), double(negatives), logit, 1D)")),
-        groups.withColumns({"width": F.lit(4), "model": _logistic_start(F.expr("array(1D, 0D)"))}),
-        _ENDPOINT,
-        Logistic(penalty=1.0),
-        spread_by=["score"],
+    score = clamp("score", f"{SCORE_MARGIN}D", f"{1 - SCORE_MARGIN}D")
+    points = tallies.selectExpr("*", f"ln({score} / (1 - {score})) AS logit", "array(positives, negatives, logit, 1) AS point")
+    totals = exprs(
+        "count(*) AS point_count",
+        "sum(positives + negatives) AS labeled_count",
+        "sum(positives * log1p(exp(-logit)) + negatives * log1p(exp(logit))) AS loss",
     )
-    return lookup_join(fitted, groups, _ENDPOINT).select(
+    endpoints = materialize(points.groupBy("endpoint_id").agg(*totals).where(f"labeled_count >= {min_rows}"))
+    groups = endpoints.selectExpr("*", *_logistic_start(prior="array(1D, 0D)"))
+    return fit(points, groups, _ENDPOINT, Logistic(penalty=1.0), spread_by=["score"]).selectExpr(
         "endpoint_id",
         "labeled_count",
-        _logistic_coefficients()[0].alias("slope"),
-        _logistic_coefficients()[1].alias("intercept"),
-        F.expr("loss / labeled_count AS loss_before"),
-        (_logistic_loss() / F.col("labeled_count")).alias("loss_after"),
+        f"{_LOGISTIC_COEFFICIENTS}[0] AS slope",
+        f"{_LOGISTIC_COEFFICIENTS}[1] AS intercept",
+        "loss / labeled_count AS loss_before",
+        f"least(loss, {_LOGISTIC_LOSS}) / labeled_count AS loss_after",
     )
 
 
@@ -58,27 +53,20 @@ def estimate_positive_rates(
     archive: DataFrame, baselines: DataFrame, tolerance: float = 0.0001, max_iterations: int = 30
 ) -> DataFrame:
     """Each classifier's current share of positives, from its scores and the share it was trained on."""
-    tallies = materialize(
-        archive.where("model_class = 'classifier' AND prediction > 0 AND prediction < 1")
-        .groupBy("endpoint_id", "prediction")
-        .count()
-    )
-    trained = baselines_of_kind(baselines, "label").where("mean > 0 AND mean < 1").selectExpr("endpoint_id", "mean AS training_rate")
-    scores = tallies.groupBy("endpoint_id").agg(
-        F.count("*").alias("point_count"),
-        F.expr("sum(count) AS score_count"),
-        F.expr("sum(prediction * count) / sum(count) AS mean_score"),
-    )
-    groups = materialize(lookup_join(scores, trained, _ENDPOINT))
-    fitted = fit(
-        tallies.withColumn("point", F.expr("array(prediction, double(count))")),
-        groups.withColumns({"width": F.lit(2), "model": F.array("training_rate", "training_rate")}),
-        _ENDPOINT,
-        PriorShift(max_iterations, tolerance),
-        spread_by=["prediction"],
-    )
-    return lookup_join(fitted, groups, _ENDPOINT).selectExpr(
-        "endpoint_id", "score_count", "mean_score", "training_rate", "model[0] AS estimated_rate", "iterations"
+    scores = archive.where("model_class = 'classifier' AND prediction > 0 AND prediction < 1")
+    tallies = materialize(scores.groupBy("endpoint_id", "prediction").count())
+    totals = exprs("count(*) AS point_count", "sum(count) AS score_count", "sum(prediction * count) AS score_sum")
+    trained = baselines_of_kind(baselines, "label").where("mean > 0 AND mean < 1").selectExpr("endpoint_id", "mean")
+    endpoints = materialize(lookup_join(tallies.groupBy("endpoint_id").agg(*totals), trained, _ENDPOINT))
+    groups = endpoints.selectExpr("*", "2 AS width", "array(mean, mean) AS model")
+    points = tallies.selectExpr("*", "array(prediction, double(count)) AS point")
+    return fit(points, groups, _ENDPOINT, PriorShift(max_iterations, tolerance), spread_by=["prediction"]).selectExpr(
+        "endpoint_id",
+        "score_count",
+        "score_sum / score_count AS mean_score",
+        "mean AS training_rate",
+        "model[0] AS estimated_rate",
+        "iterations",
     )
 
 
@@ -87,56 +75,33 @@ def score_recency(archive: DataFrame, split: datetime, min_rows: int = 20, penal
 
     The better the scores separate the two periods, the more the inputs have drifted as a whole. Each feature
     enters by its level, its distance from the centre and whether it is missing, so changes of spread show too.
+    The latter two are scaled down, so that the penalty trusts the level most.
     """
-    rows = materialize(
-        distinct_predictions(archive).select(
-            *PREDICTION_KEY,
-            "endpoint_id",
-            "named_features",
-            (F.col("event_time") >= split).alias("is_current"),
-            (F.unix_seconds("event_time") % HOLD_OUT_EVERY == 0).alias("held_out"),
-        )
-    )
+    identity = [*PREDICTION_KEY, "endpoint_id", "is_current"]
+    held_out = f"unix_seconds(event_time) % {HOLD_OUT_EVERY} = 0 AS held_out"
+    rows = materialize(with_period(distinct_predictions(archive), split).selectExpr(*identity, "named_features", held_out))
     training = rows.where("NOT held_out")
-    sizes = (
-        rows.groupBy("endpoint_id")
-        .agg(F.expr("count_if(NOT held_out) AS point_count"), F.expr("least(count_if(is_current), count_if(NOT is_current)) AS fewest"))
-        .where(F.col("fewest") >= min_rows)
+    sizes = rows.groupBy("endpoint_id").agg(
+        *exprs("count_if(NOT held_out) AS point_count", "least(count_if(is_current), count_if(NOT is_current)) fewest")
     )
-    endpoints = materialize(
-        lookup_join(sizes, robust_scales(training), _ENDPOINT, "left").withColumn("scales", F.coalesce("scales", F.array()))
+    endpoints = lookup_join(sizes.where(f"fewest >= {min_rows}"), robust_scales(training), _ENDPOINT, "left")
+    endpoints = materialize(endpoints.withColumns(named(scales="coalesce(scales, array())")))
+    level = "z / sqrt(1 + z * z / 4)"
+    encoded = f"IF({is_finite('z * z')}, array({level}, abs({level}) / 2, 0D), array(0D, 0D, 0.5D))"
+    inputs = f"array_append(flatten(transform({STANDARDIZED}, z -> {encoded})), 1D)"
+    points = lookup_join(training, endpoints, _ENDPOINT, spread_by=PREDICTION_KEY).selectExpr(
+        *identity, f"concat(array(double(is_current), double(NOT is_current)), {inputs}) AS point"
     )
-    inputs = F.array_append(F.flatten(F.transform(standardized("scales"), _encode)), 1.0)
-    outcome = F.expr("array(double(is_current), double(NOT is_current))")
-    points = lookup_join(training, endpoints.select("endpoint_id", "scales"), _ENDPOINT, spread_by=PREDICTION_KEY)
-    input_count = F.array_size("scales") * 3 + 1
-    fitted = fit(
-        points.withColumn("point", F.concat(outcome, inputs)),
-        endpoints.withColumns({"width": input_count + 2, "model": _logistic_start(F.array_repeat(F.lit(0.0), input_count))}),
-        _ENDPOINT,
-        Logistic(penalty, tolerance=1e-4),
-        spread_by=PREDICTION_KEY,
-    ).select("endpoint_id", _logistic_coefficients().alias("coefficients"))
-    models = materialize(endpoints.select("endpoint_id", "scales").join(fitted, "endpoint_id", "left"))
-    logit = F.coalesce(dot("coefficients", inputs), F.lit(0.0))
-    return lookup_join(rows.where("held_out"), models, _ENDPOINT, spread_by=PREDICTION_KEY).select(
-        *PREDICTION_KEY, "endpoint_id", "is_current", (1 / (1 + F.exp(-logit))).alias("score")
+    groups = endpoints.selectExpr("endpoint_id", "point_count", *_logistic_start("array_repeat(0D, 3 * array_size(scales) + 1)"))
+    fitted = fit(points, groups, _ENDPOINT, Logistic(penalty, tolerance=1e-4), spread_by=PREDICTION_KEY)
+    coefficients = fitted.selectExpr("endpoint_id", f"{_LOGISTIC_COEFFICIENTS} AS coefficients")
+    models = materialize(lookup_join(endpoints, coefficients, _ENDPOINT, "left"))
+    return lookup_join(rows.where("held_out"), models, _ENDPOINT, spread_by=PREDICTION_KEY).selectExpr(
+        *identity, f"1 / (1 + exp(-coalesce({dot('coefficients', inputs)}, 0))) AS score"
     )
 
 
-def _encode(z: Column) -> Column:
-    """Three bounded inputs per feature. The latter two are scaled down, so the penalty trusts the level most."""
-    level = 2 * F.tanh(z / 2)
-    return F.when(z.isNull(), F.lit([0.0, 0.0, 0.5])).otherwise(F.array(level, F.abs(level) / 2, F.lit(0.0)))
-
-
-def _logistic_start(prior: Column) -> Column:
-    return F.concat(F.lit([float("inf"), float("inf")]), prior, prior, prior)
-
-
-def _logistic_loss() -> Column:
-    return F.col("model")[1]
-
-
-def _logistic_coefficients() -> Column:
-    return F.expr("slice(model, 3, int((array_size(model) - 2) / 3))")
+def _logistic_start(prior: str) -> list[str]:
+    """The columns ``width`` and ``model`` that start ``Logistic`` at its prior."""
+    no_loss_yet = "array_repeat(double('Infinity'), 2)"
+    return [f"array_size({prior}) + 2 AS width", f"concat({no_loss_yet}, {prior}, {prior}, {prior}) AS model"]

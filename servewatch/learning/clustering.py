@@ -3,38 +3,37 @@
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from servewatch.functions import exprs
 from servewatch.functions.binning import DEFAULT_BINS
-from servewatch.functions.numeric import clamp, dot
+from servewatch.functions.numeric import clamp, dot, is_finite
 from servewatch.learning.estimators import LineKMeans, SplittingKMeans
 from servewatch.learning.fitting import fit
-from servewatch.learning.scaling import standard_scales, standardized
-from servewatch.operators.archive import distinct_predictions, finite_feature_values
-from servewatch.operators.drift import FEATURE_KEY
+from servewatch.learning.standardizing import STANDARDIZED, standard_scales
+from servewatch.operators.archive import distinct_predictions, finite_feature_values, with_period
 from servewatch.scaling.joins import lookup_join
-from servewatch.schemas import PREDICTION_KEY
+from servewatch.schemas import FEATURE_KEY, PREDICTION_KEY
 from servewatch.sources.workspace import materialize
 
 # Standardised values are limited to this many deviations, so that a spike cannot claim a cluster of its own.
-MAX_DEVIATIONS = 4.0
+MAX_DEVIATIONS = 4
+
+_ENDPOINT = ["endpoint_id"]
 
 
 def kmeans_bins(archive: DataFrame, bins: int = DEFAULT_BINS, iterations: int = 10) -> DataFrame:
-    """Bins fitted to each varying feature by k-means from evenly spaced centres: ``lower_edge``, ``centre`` and count."""
-    tallies = materialize(finite_feature_values(archive, ["endpoint_id"]).groupBy(*FEATURE_KEY, "value").count())
+    """Bins fitted to each varying feature by k-means from evenly spaced centres, one row per bin."""
+    tallies = materialize(finite_feature_values(archive, _ENDPOINT).groupBy(*FEATURE_KEY, "value").count())
+    ranges = tallies.groupBy(*FEATURE_KEY).agg(*exprs("count(*) AS point_count", "min(value) low", "max(value) high"))
     start = f"transform(sequence(0, {bins - 1}), i -> low + (i + 0.5D) * (high - low) / {bins})"
-    groups = materialize(
-        tallies.groupBy(*FEATURE_KEY)
-        .agg(F.count("*").alias("point_count"), F.min("value").alias("low"), F.max("value").alias("high"))
-        .where("low < high")
-    ).withColumns({"width": F.lit(2), "model": F.expr(f"concat({start}, array_repeat(0D, {bins}))")})
-    points = tallies.withColumn("point", F.expr("array(value, double(count))"))
-    fitted = fit(points, groups, FEATURE_KEY, LineKMeans(iterations), spread_by=["value"])
+    groups = materialize(ranges.where("low < high")).selectExpr(
+        "*", "2 AS width", f"concat({start}, array_repeat(0D, {bins})) AS model"
+    )
+    points = tallies.selectExpr("*", "array(value, double(count)) AS point")
     return (
-        lookup_join(fitted, groups.select(*FEATURE_KEY, "low"), FEATURE_KEY)
-        .select("*", F.posexplode(F.slice("model", 1, bins)).alias("bin", "centre"))
+        fit(points, groups, FEATURE_KEY, LineKMeans(iterations), spread_by=["value"])
+        .selectExpr("*", f"posexplode(slice(model, 1, {bins})) AS (bin, centre)")
         .selectExpr(
             *FEATURE_KEY,
             "bin",
@@ -55,54 +54,46 @@ class InputClusters(NamedTuple):
 
 def cluster_inputs(archive: DataFrame, split: datetime, clusters: int = 8, min_rows: int = 50) -> InputClusters:
     """Clusters each endpoint's standardised inputs over both periods, before ``split`` and from then on."""
-    rows = materialize(
-        distinct_predictions(archive).select(
-            *PREDICTION_KEY, "endpoint_id", (F.col("event_time") >= split).alias("is_current"), "named_features"
-        )
-    )
-    sizes = rows.groupBy("endpoint_id").agg(F.count("*").alias("point_count")).where(F.col("point_count") >= min_rows)
-    endpoints = materialize(lookup_join(sizes, standard_scales(rows), ["endpoint_id"], "left"))
+    identity = [*PREDICTION_KEY, "endpoint_id", "is_current"]
+    rows = materialize(with_period(distinct_predictions(archive), split).selectExpr(*identity, "named_features"))
+    sizes = rows.groupBy("endpoint_id").agg(*exprs("count(*) AS point_count")).where(f"point_count >= {min_rows}")
+    endpoints = materialize(lookup_join(sizes, standard_scales(rows), _ENDPOINT, "left"))
+    point = f"transform({STANDARDIZED}, z -> IF({is_finite('z')}, {clamp('z', -MAX_DEVIATIONS, MAX_DEVIATIONS)}, 0D))"
+    scaled = lookup_join(rows, endpoints, _ENDPOINT, spread_by=PREDICTION_KEY)
+    points = materialize(scaled.selectExpr(*identity, f"{point} AS point"))
     groups = endpoints.where("scales IS NOT NULL").selectExpr(
         "*", "array_size(scales) AS width", "array_prepend(array_repeat(0D, width), double(width)) AS model"
     )
-    point = F.transform(standardized("scales"), lambda z: clamp(F.coalesce(z, F.lit(0.0)), -MAX_DEVIATIONS, MAX_DEVIATIONS))
-
-    def points_with(models: DataFrame) -> DataFrame:
-        return lookup_join(rows, models, ["endpoint_id"], spread_by=PREDICTION_KEY).withColumn("point", point)
-
-    points = points_with(groups.select("endpoint_id", "scales"))
-    fitted = fit(points, groups, ["endpoint_id"], SplittingKMeans(clusters), spread_by=PREDICTION_KEY).selectExpr(
-        "endpoint_id",
-        "transform(sequence(2, array_size(model), int(model[0])), at -> slice(model, at, int(model[0]))) AS centres",
-    )
     models = materialize(
-        endpoints.join(fitted, "endpoint_id", "left").select(
-            "endpoint_id", "scales", "centres", F.transform("centres", lambda centre: dot(centre, centre) / 2).alias("biases")
+        fit(points, groups, _ENDPOINT, SplittingKMeans(clusters), spread_by=PREDICTION_KEY).selectExpr(
+            "endpoint_id",
+            "scales",
+            "transform(sequence(2, array_size(model), width), first -> slice(model, first, width)) AS centres",
+            f"transform(centres, centre -> {dot('centre', 'centre')} / 2) AS biases",
         )
     )
-    # The nearest centre has the least bias minus inner product. The outer lambda binds the point to a name once.
-    costs = F.transform(F.array("point"), lambda p: F.zip_with("centres", "biases", lambda centre, bias: bias - dot(centre, p)))
-    nearest = F.transform(costs, lambda cost: F.array_position(cost, F.array_min(cost)) - 1)[0]
-    assignments = materialize(
-        points_with(models).select(*PREDICTION_KEY, "endpoint_id", "is_current", F.zeroifnull(nearest).cast("int").alias("cluster"))
-    )
+    # The nearest centre has the least bias minus inner product. Without a varying feature there is one cluster.
+    costs = f"transform(centres, (centre, cluster) -> struct(biases[cluster] - {dot('centre', 'point')}, cluster))"
+    assigned = lookup_join(points, models.drop("scales"), _ENDPOINT, "left", PREDICTION_KEY)
+    assignments = materialize(assigned.selectExpr(*identity, f"coalesce(array_min({costs}).cluster, 0) AS cluster"))
     return InputClusters(assignments, _centres_by_feature(models), _cluster_shares(assignments))
 
 
 def _centres_by_feature(models: DataFrame) -> DataFrame:
+    value = "scale.centre + coordinate * scale.spread AS value"
     return (
-        models.select("endpoint_id", "scales", F.posexplode("centres").alias("cluster", "centre"))
-        .select("endpoint_id", "cluster", F.inline(F.arrays_zip("scales", "centre")).alias("scale", "coordinate"))
-        .selectExpr("endpoint_id", "cluster", "scale.feature", "coordinate", "scale.centre + coordinate * scale.spread AS value")
+        models.selectExpr("endpoint_id", "scales", "posexplode(centres) AS (cluster, centre)")
+        .selectExpr("endpoint_id", "cluster", "inline(arrays_zip(scales, centre)) AS (scale, coordinate)")
+        .selectExpr("endpoint_id", "cluster", "scale.feature", "coordinate", value)
     )
 
 
 def _cluster_shares(assignments: DataFrame) -> DataFrame:
-    endpoint = Window.partitionBy("endpoint_id")
-    counts = assignments.groupBy("endpoint_id", "cluster").agg(
-        F.expr("count_if(NOT is_current) AS base_count"), F.expr("count_if(is_current) AS current_count")
-    )
-    shares = counts.withColumns(
-        {f"{side}_share": F.try_divide(f"{side}_count", F.sum(f"{side}_count").over(endpoint)) for side in ("base", "current")}
+    endpoint = "OVER (PARTITION BY endpoint_id)"
+    shares = (f"try_divide({side}_count, sum({side}_count) {endpoint}) AS {side}_share" for side in ("base", "current"))
+    return (
+        assignments.groupBy("endpoint_id", "cluster")
+        .agg(*exprs("count_if(NOT is_current) AS base_count", "count_if(is_current) AS current_count"))
+        .selectExpr("*", *shares)
+        .selectExpr("*", f"sum(abs(base_share - current_share) / 2) {endpoint} AS tvd")
     )
-    return shares.withColumn("tvd", F.sum(F.expr("abs(base_share - current_share) / 2")).over(endpoint))

@@ -6,14 +6,15 @@ Spark adds up the summaries, and the model is updated from their sum. The estima
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from servewatch.functions import exprs
 from servewatch.scaling.joins import lookup_join
 from servewatch.scaling.sizing import rows_per_task
 from servewatch.session import shuffle_partitions
@@ -23,7 +24,7 @@ from servewatch.sources.workspace import materialize
 _NUMBERS_PER_ROW = 8
 
 _VECTOR = pa.list_(pa.float64())
-_FITTED = "model array<double>, iterations int, done boolean"
+_STATE = pa.struct({"model": _VECTOR, "iterations": pa.int32(), "done": pa.bool_()})
 
 
 class Estimator(Protocol):
@@ -38,24 +39,24 @@ class Estimator(Protocol):
         """The next model from the statistics of all points, and whether it is final."""
 
 
-def fit(points: DataFrame, groups: DataFrame, keys: Sequence[str], estimator: Estimator, spread_by: Sequence[str]) -> DataFrame:
-    """The final ``model`` of each group and the ``iterations`` it took.
+def fit(
+    points: DataFrame, groups: DataFrame, keys: Sequence[str], estimator: Estimator, spread_by: Sequence[str]
+) -> DataFrame:
+    """The rows of ``groups`` that have points, with the final ``model`` and the ``iterations`` it took.
 
     ``points`` has the keys and an array ``point``; ``spread_by`` must tell the points of a group apart. ``groups``
     has the keys, the ``point_count``, the points' ``width`` and the starting ``model``. It is read several times.
     """
-    spark = points.sparkSession
-    capacity = rows_per_task(spark) * _NUMBERS_PER_ROW
-    groups = groups.select(*keys, "model", F.ceil(F.col("point_count") * F.col("width") / capacity).alias("blocks"))
-    large = groups.where("blocks > 1")
+    block_count = f"ceil(point_count * width / {rows_per_task(points.sparkSession) * _NUMBERS_PER_ROW})"
+    large = groups.where(f"{block_count} > 1")
     if large.isEmpty():
-        return _fit_in_tasks(_pack(points.withColumn("block", F.lit(0)), keys), groups, keys, estimator)
+        return _fit_in_tasks(_pack(points.selectExpr("*", "0 AS block"), keys), groups, keys, estimator)
     large = materialize(large)
-    block = F.pmod(F.xxhash64(*spread_by), F.coalesce("blocks", F.lit(1)))
-    placed = lookup_join(points, large.drop("model"), keys, "left", spread_by).withColumn("block", block)
-    blocks = materialize(_pack(placed, keys))
-    small_models = _fit_in_tasks(blocks, groups.where("blocks <= 1"), keys, estimator)
-    large_blocks = materialize(lookup_join(blocks, large, keys, "left_semi", ["block"]))
+    sized = lookup_join(points, large.selectExpr(*keys, f"{block_count} AS blocks"), keys, "left", spread_by)
+    block = f"coalesce(pmod(xxhash64({', '.join(spread_by)}), blocks), -1) AS block"
+    placed = sized.selectExpr("*", block)
+    small_models = _fit_in_tasks(_pack(placed.where("block < 0"), keys), groups, keys, estimator)
+    large_blocks = materialize(_pack(placed.where("block >= 0"), keys))
     return small_models.unionByName(_fit_across_tasks(large_blocks, large, keys, estimator))
 
 
@@ -63,66 +64,58 @@ def _pack(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     # The partitioning is fixed because the work on a block is large for its size, and comes before the
     # aggregation because gathering lists ahead of the shuffle would save nothing.
     return (
-        points.select(*keys, "block", "point")
+        points.selectExpr(*keys, "block", "point")
         .repartition(shuffle_partitions(points.sparkSession), *keys, "block")
         .groupBy(*keys, "block")
-        .agg(F.count("*").alias("length"), F.flatten(F.collect_list("point")).alias("points"))
+        .agg(*exprs("flatten(collect_list(point)) AS points"))
     )
 
 
 def _fit_in_tasks(blocks: DataFrame, groups: DataFrame, keys: Sequence[str], estimator: Estimator) -> DataFrame:
-    started = lookup_join(blocks, groups.select(*keys, "model"), keys)
-    fitted = started.mapInArrow(partial(_iterate, keys=keys, estimator=estimator), _schema(groups, keys, _FITTED))
-    return fitted.drop("done")
+    @F.arrow_udf(from_arrow_type(_STATE))
+    def iterate(models: pa.Array, blocks: pa.Array, widths: pa.Array) -> pa.Array:
+        states = []
+        for model, points in zip(_vectors(models), _matrices(blocks, widths)):
+            iterations, done = 0, False
+            while not done:
+                model, iterations, done = _step(estimator, model, estimator.summarize(model, points), iterations)
+            states.append((model, iterations, done))
+        return pa.array(states, _STATE)
+
+    return _with_state(lookup_join(blocks, groups, keys), groups, iterate("model", "points", "width")).drop("done")
 
 
 def _fit_across_tasks(blocks: DataFrame, groups: DataFrame, keys: Sequence[str], estimator: Estimator) -> DataFrame:
-    models = groups.select(*keys, "model", F.lit(0).alias("iterations"), F.lit(False).alias("done"))
+    @F.arrow_udf(from_arrow_type(_VECTOR))
+    def summarize(models: pa.Array, blocks: pa.Array, widths: pa.Array) -> pa.Array:
+        return pa.array(list(map(estimator.summarize, _vectors(models), _matrices(blocks, widths))), _VECTOR)
+
+    @F.arrow_udf(from_arrow_type(_STATE))
+    def update(models: pa.Array, summaries: pa.Array, iterations: pa.Array) -> pa.Array:
+        steps = zip(_vectors(models), _vectors(summaries), iterations.to_pylist())
+        return pa.array([_step(estimator, *step) for step in steps], _STATE)
+
+    models = groups.selectExpr("*", "0 AS iterations", "false AS done")
     while not (active := models.where("NOT done")).isEmpty():
         summaries = (
-            lookup_join(blocks, active.select(*keys, "model"), keys, spread_by=["block"])
-            .mapInArrow(partial(_summarize, keys=keys, estimator=estimator), _schema(groups, keys, "summary array<double>"))
-            .select(*keys, F.posexplode("summary").alias("position", "value"))
-            .groupBy(*keys, "position")
-            .agg(F.sum("value").alias("value"))
+            lookup_join(blocks, active, keys, spread_by=["block"])
+            .select(*keys, F.posexplode_outer(summarize("model", "points", "width")).alias("place", "value"))
+            .groupBy(*keys, "place")
+            .agg(*exprs("sum(value) AS value"))
             .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(F.struct("position", "value")))["value"].alias("summary"))
-        )
-        updated = lookup_join(summaries, active, keys).mapInArrow(
-            partial(_update, keys=keys, estimator=estimator), _schema(groups, keys, _FITTED)
+            .agg(*exprs("sort_array(collect_list(struct(place, value))).value AS summary"))
         )
+        updated = _with_state(lookup_join(summaries, active, keys), groups, update("model", "summary", "iterations"))
         models = materialize(models.where("done").unionByName(updated))
     return models.drop("done")
 
 
-def _schema(groups: DataFrame, keys: Sequence[str], added: str) -> str:
-    return ", ".join([*(f"{key} {groups.schema[key].dataType.simpleString()}" for key in keys), added])
-
-
-def _iterate(batches: Iterator[pa.RecordBatch], keys: Sequence[str], estimator: Estimator) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        results = []
-        for model, points in zip(_vectors(batch["model"]), _matrices(batch)):
-            iterations, done = 0, False
-            while not done:
-                model, iterations, done = _step(estimator, model, estimator.summarize(model, points), iterations)
-            results.append((model, iterations, done))
-        yield _fitted_batch(batch, keys, results)
-
-
-def _summarize(batches: Iterator[pa.RecordBatch], keys: Sequence[str], estimator: Estimator) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        summaries = list(map(estimator.summarize, _vectors(batch["model"]), _matrices(batch)))
-        yield batch.select(keys).append_column("summary", pa.array(summaries, _VECTOR))
+def _with_state(rows: DataFrame, groups: DataFrame, state: Column) -> DataFrame:
+    kept = [name for name in groups.columns if name != "model"]
+    return rows.withColumn("state", state).selectExpr(*kept, "state.*")
 
 
-def _update(batches: Iterator[pa.RecordBatch], keys: Sequence[str], estimator: Estimator) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        states = zip(_vectors(batch["model"]), _vectors(batch["summary"]), batch["iterations"].to_pylist())
-        yield _fitted_batch(batch, keys, [_step(estimator, *state) for state in states])
-
-
-def _step(estimator: Estimator, model: np.ndarray, summary: np.ndarray, iterations: int) -> tuple[np.ndarray, int, bool]:
+def _step(estimator: Estimator, model: np.ndarray, summary: np.ndarray, iterations: int) -> tuple:
     model, converged = estimator.update(model, summary)
     return model, iterations + 1, bool(converged) or iterations + 1 >= estimator.max_iterations
 
@@ -131,10 +124,5 @@ def _vectors(column: pa.Array) -> Iterator[np.ndarray]:
     return (cell.values.to_numpy() for cell in column)
 
 
-def _matrices(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    return (flat.reshape(length, -1) for flat, length in zip(_vectors(batch["points"]), batch["length"].to_pylist()))
-
-
-def _fitted_batch(batch: pa.RecordBatch, keys: Sequence[str], results: list[tuple]) -> pa.RecordBatch:
-    fitted = pa.array(results, pa.struct({"model": _VECTOR, "iterations": pa.int32(), "done": pa.bool_()}))
-    return pa.record_batch([*batch.select(keys).columns, *fitted.flatten()], names=[*keys, *fitted.type.names])
+def _matrices(blocks: pa.Array, widths: pa.Array) -> Iterator[np.ndarray]:
+    return (flat.reshape(-1, width) for flat, width in zip(_vectors(blocks), widths.to_pylist()))

@@ -11,12 +11,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from servewatch.functions import exprs
 from servewatch.functions.numeric import array_sum, dot, is_finite
 from servewatch.learning.moments import MOMENTS, feature_moments
-from servewatch.learning.scaling import standardized
-from servewatch.operators.archive import distinct_predictions
+from servewatch.learning.standardizing import STANDARDIZED
+from servewatch.operators.archive import distinct_predictions, with_period
 from servewatch.scaling.joins import lookup_join
 from servewatch.schemas import PREDICTION_KEY
 from servewatch.sources.workspace import materialize
@@ -27,72 +27,67 @@ NEGLIGIBLE_CORRELATION = 1e-6
 
 def correlation_shift(archive: DataFrame, split: datetime, min_rows: int = 10) -> DataFrame:
     """Each endpoint's correlation matrix before ``split`` and from then on, one row per cell above the diagonal."""
-    periods = archive.withColumn("is_current", F.col("event_time") >= split)
-    ratio = F.expr("try_divide(products, sqrt(squares_a) * sqrt(squares_b))")
-    correlation = F.when(F.abs(ratio) < NEGLIGIBLE_CORRELATION, 0.0).when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
+    correlation = f"CASE WHEN abs(r) < {NEGLIGIBLE_CORRELATION} THEN 0 WHEN abs(r) > 1 THEN sign(r) ELSE r END"
+    sides = exprs(
+        "max(n) FILTER (WHERE NOT is_current) AS base_count",
+        "max(n) FILTER (WHERE is_current) AS current_count",
+        f"max({correlation}) FILTER (WHERE NOT is_current) AS base_corr",
+        f"max({correlation}) FILTER (WHERE is_current) AS current_corr",
+    )
     return (
-        feature_moments(periods, ["endpoint_id", "is_current"])
+        feature_moments(with_period(archive, split), by=["is_current"])
         .where("feature_a < feature_b")
-        .withColumn("correlation", correlation)
+        .selectExpr("*", "try_divide(products, sqrt(squares_a) * sqrt(squares_b)) AS r")
         .groupBy("endpoint_id", "feature_a", "feature_b")
-        .agg(
-            F.expr("max(n) FILTER (WHERE NOT is_current) AS base_count"),
-            F.expr("max(n) FILTER (WHERE is_current) AS current_count"),
-            F.expr("max(correlation) FILTER (WHERE NOT is_current) AS base_corr"),
-            F.expr("max(correlation) FILTER (WHERE is_current) AS current_corr"),
-        )
-        .where((F.col("base_count") >= min_rows) & (F.col("current_count") >= min_rows))
+        .agg(*sides)
+        .where(f"base_count >= {min_rows} AND current_count >= {min_rows}")
     )
 
 
 def ridge_weights(archive: DataFrame, penalty: float = 0.1, min_rows: int = 50) -> DataFrame:
-    """Regresses each model's output on its standardised inputs; a ``weight`` is a share of the absolute coefficients."""
+    """Regresses each model's output on its standardised inputs; ``weight`` is a share of the absolute coefficients."""
     rows = archive.where(is_finite("prediction"))
     sizes = (
         rows.groupBy("endpoint_id")
-        .agg(F.count("*").alias("row_count"), F.expr("min(prediction) < max(prediction) AS varies"))
-        .where((F.col("row_count") >= min_rows) & F.col("varies"))
+        .agg(*exprs("count(*) AS row_count", "min(prediction) < max(prediction) AS varies"))
+        .where(f"row_count >= {min_rows} AND varies")
+    )
+    return (
+        _solve(feature_moments(rows, target="prediction"), sizes, penalty)
+        .selectExpr("*", f"{array_sum('transform(coefficients, c -> abs(c))')} AS total")
+        .selectExpr("*", "inline(arrays_zip(scales.feature, coefficients)) AS (feature, coefficient)")
+        .selectExpr("endpoint_id", "feature", "row_count", "coefficient", "try_divide(abs(coefficient), total) weight")
     )
-    solved = _solve(feature_moments(rows, ["endpoint_id"], target="prediction"), sizes, penalty)
-    return solved.select(
-        "endpoint_id",
-        "row_count",
-        array_sum(F.transform("coefficients", lambda coefficient: F.abs(coefficient))).alias("total"),
-        F.inline(F.arrays_zip("scales.feature", "coefficients")).alias("feature", "coefficient"),
-    ).selectExpr("endpoint_id", "feature", "row_count", "coefficient", "try_divide(abs(coefficient), total) AS weight")
 
 
 def outlier_scores(archive: DataFrame, split: datetime, shrinkage: float = 0.1, min_rows: int = 20) -> DataFrame:
     """Mahalanobis ``distance`` of each input from ``split`` on, under the moments of its endpoint's earlier inputs."""
-    is_current = F.col("event_time") >= split
-    training = distinct_predictions(archive.where(~is_current))
-    sizes = training.groupBy("endpoint_id").agg(F.count("*").alias("row_count")).where(F.col("row_count") >= min_rows)
-    solved = _solve(feature_moments(training, ["endpoint_id"]), sizes, shrinkage)
-    models = materialize(solved.select("endpoint_id", "scales", "whitening"))
-    scored = lookup_join(distinct_predictions(archive.where(is_current)), models, ["endpoint_id"], spread_by=PREDICTION_KEY)
-    point = F.transform("z", lambda z: F.coalesce(z, F.lit(0.0)))
-    # The whitening matrix is lower triangular and stored without its zeros.
-    squares = F.transform("whitening", lambda row: F.pow(dot(row, F.slice("point", 1, F.array_size(row))), 2))
+    archive = with_period(archive, split)
+    training = materialize(distinct_predictions(archive.where("NOT is_current")).select("endpoint_id", "named_features"))
+    sizes = training.groupBy("endpoint_id").agg(*exprs("count(*) AS row_count")).where(f"row_count >= {min_rows}")
+    models = materialize(_solve(feature_moments(training), sizes, shrinkage).drop("coefficients"))
+    current = distinct_predictions(archive.where("is_current"))
+    # The whitening matrix is lower triangular and stored without its zeros. The outer lambda binds the point once.
+    whitened = f"transform(whitening, row -> {dot('row', 'slice(point, 1, array_size(row))')})"
+    point = f"transform(z, value -> IF({is_finite('value')}, value, 0D))"
+    squared = f"transform(array({point}), point -> aggregate({whitened}, 0D, (sum, w) -> sum + w * w))[0]"
+    missing = f"array_size(z) - array_size(filter(z, value -> {is_finite('value')}))"
     return (
-        scored.withColumn("z", standardized("scales"))
-        .withColumn("point", point)
-        .select(
-            *PREDICTION_KEY,
-            "endpoint_id",
-            F.sqrt(array_sum(squares)).alias("distance"),
-            (F.array_size("point") - F.array_size(F.array_compact("z"))).alias("missing_count"),
-        )
+        lookup_join(current, models, ["endpoint_id"], spread_by=PREDICTION_KEY)
+        .selectExpr("*", f"{STANDARDIZED} AS z")
+        .selectExpr(*PREDICTION_KEY, "endpoint_id", f"sqrt({squared}) AS distance", f"{missing} AS missing_count")
     )
 
 
 def _solve(moments: DataFrame, sizes: DataFrame, penalty: float) -> DataFrame:
-    """Per endpoint in ``sizes`` with a varying feature: its ``scales``, ridge ``coefficients`` and ``whitening`` matrix."""
-    scale = F.expr("struct(feature_a AS feature, mean_a AS centre, sqrt(squares_a / n) AS spread)")
-    matrices = moments.where("feature_a IS NOT NULL OR feature_b IS NULL").groupBy("endpoint_id").agg(
-        F.sort_array(F.collect_list(F.when(F.expr("feature_a = feature_b AND squares_a > 0"), scale))).alias("scales"),
-        F.collect_list(F.struct("feature_a", "feature_b", *MOMENTS)).alias("cells"),
+    """Per endpoint in ``sizes`` with a varying feature: ``scales``, ridge ``coefficients`` and ``whitening`` matrix."""
+    scale = "struct(feature_a AS feature, mean_a AS centre, sqrt(squares_a / n) AS spread)"
+    gathered = exprs(
+        f"sort_array(collect_list({scale}) FILTER (WHERE feature_a = feature_b AND squares_a > 0)) AS scales",
+        f"collect_list(struct(feature_a, feature_b, {', '.join(MOMENTS)})) AS cells",
     )
-    usable = lookup_join(matrices.where("array_size(scales) > 0"), sizes.select("endpoint_id", "row_count"), ["endpoint_id"])
+    matrices = moments.groupBy("endpoint_id").agg(*gathered).where("array_size(scales) > 0")
+    usable = lookup_join(matrices, sizes.select("endpoint_id", "row_count"), ["endpoint_id"])
     schema = usable.drop("cells").schema.toDDL() + ", coefficients array<double>, whitening array<array<double>>"
     return usable.mapInArrow(partial(_solve_batches, penalty=penalty), schema)
 

@@ -9,8 +9,9 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from servewatch.functions import exprs
 
 MOMENTS = ("n", "mean_a", "mean_b", "squares_a", "squares_b", "products")
 
@@ -18,31 +19,28 @@ MOMENTS = ("n", "mean_a", "mean_b", "squares_a", "squares_b", "products")
 _NUMBERS_PER_PIECE = 1 << 18
 
 
-def feature_moments(rows: DataFrame, keys: Sequence[str], target: str | None = None) -> DataFrame:
-    """One row per key and cell ``feature_a`` <= ``feature_b``, over the rows in which both values are finite.
+def feature_moments(rows: DataFrame, by: Sequence[str] = (), target: str | None = None) -> DataFrame:
+    """One row per endpoint, ``by`` columns and cell ``feature_a`` <= ``feature_b``, over rows where both are finite.
 
     It has their number ``n``, both means, both sums of squared deviations and the sum of ``products`` of deviations.
     Sums of squares are exactly 0 for a constant feature, however large its values. A ``target`` column joins as a
     last feature whose name is null.
     """
-    keys = list(keys)
-    narrow = rows.select(*keys, "named_features", (F.col(target) if target else F.lit(None)).cast("double").alias("target"))
-    key_types = ", ".join(f"{key} {rows.schema[key].dataType.simpleString()}" for key in keys)
-    schema = f"{key_types}, feature_a string, feature_b string, " + ", ".join(f"{name} double" for name in MOMENTS)
+    keys = ["endpoint_id", *by]
+    narrow = rows.selectExpr(*keys, "named_features", f"double({target or 'NULL'}) AS target")
+    added = ["feature_a string", "feature_b string", *(f"{name} double" for name in MOMENTS)]
+    schema = ", ".join([narrow.select(*keys).schema.toDDL(), *added])
     pieces = narrow.sortWithinPartitions(*keys).mapInArrow(partial(_summarize_batches, keys=keys), schema)
     # The pieces' means are taken relative to the least of them, so that a large common offset cancels exactly.
     cell = [*keys, "feature_a", "feature_b"]
-    origins = {f"origin_{side}": F.min(f"mean_{side}").over(Window.partitionBy(*cell)) for side in "ab"}
-    shifted = pieces.withColumns(origins).selectExpr("*", "mean_a - origin_a AS a", "mean_b - origin_b AS b")
-
-    def pooled(name: str, x: str, y: str) -> str:
-        return f"sum({name}) + (sum(n * {x} * {y}) - sum(n * {x}) * sum(n * {y}) / sum(n)) AS {name}"
-
-    return shifted.groupBy(*cell).agg(
-        F.expr("bigint(sum(n)) AS n"),
-        *(F.expr(f"min(origin_{side}) + sum(n * {side}) / sum(n) AS mean_{side}") for side in "ab"),
-        *map(F.expr, [pooled("squares_a", "a", "a"), pooled("squares_b", "b", "b"), pooled("products", "a", "b")]),
+    origins = (f"min(mean_{side}) OVER (PARTITION BY {', '.join(cell)}) AS origin_{side}" for side in "ab")
+    shifted = pieces.selectExpr("*", *origins).selectExpr("*", "mean_a - origin_a AS a", "mean_b - origin_b AS b")
+    means = (f"min(origin_{side}) + sum(n * {side}) / sum(n) AS mean_{side}" for side in "ab")
+    pooled = (
+        f"sum({name}) + (sum(n * {x} * {y}) - sum(n * {x}) * sum(n * {y}) / sum(n)) AS {name}"
+        for name, (x, y) in {"squares_a": "aa", "squares_b": "bb", "products": "ab"}.items()
     )
+    return shifted.groupBy(*cell).agg(*exprs("bigint(sum(n)) AS n", *means, *pooled))
 
 
 def _summarize_batches(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:

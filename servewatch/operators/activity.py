@@ -1,7 +1,7 @@
 """Values that depend on arrival order: endpoint counters, window metrics and sampling.
 
 All are computed on requests, of which there are fewer than predictions, and finished per prediction by
-arithmetic on ``pos``. Each takes the ``OrderedScan`` from ``arrival_scan``, which splits busy endpoints.
+arithmetic on ``pos``. The scans take the plan from ``arrival_scan``, which splits busy endpoints.
 """
 
 from dataclasses import dataclass
@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from servewatch.functions import exprs, named
 from servewatch.functions.times import add_seconds, floor_time
 from servewatch.scaling.joins import lookup_join
 from servewatch.scaling.running import OrderedScan, running_first, running_last, running_sum
@@ -16,7 +17,15 @@ from servewatch.schemas import ARRIVAL
 
 DEFAULT_SAMPLE_EVERY = 10
 
+# An endpoint's counters, and the aggregate that takes them, as one struct, from its last stamped request.
 COUNTERS = ("first_request", "last_request", "error_count", "prediction_total")
+FINAL_COUNTERS = f"max_by(struct({', '.join(COUNTERS)}), struct(seq, item))"
+
+# A prediction's number, from 1, among those of its endpoint; needs ``with_counters``.
+ORDINAL = "(prediction_total - prediction_count + pos + 1)"
+
+# A request's latency once for each of its predictions, in a type whose sums are exact and cannot overflow.
+LATENCY_TOTAL = "CAST(latency AS decimal(19, 0)) * prediction_count"
 
 
 @dataclass(frozen=True)
@@ -31,7 +40,7 @@ class SlidingWindow:
             raise ValueError("the window length must be a positive multiple of the period")
 
     def of(self, time: str) -> Column:
-        """Grouping column with every window that holds ``time``."""
+        """The column ``window``, with one row for every window that holds ``time``."""
         return F.window(time, f"{self.length} seconds", f"{self.period} seconds")
 
 
@@ -43,94 +52,80 @@ def arrival_scan(requests: DataFrame) -> OrderedScan:
     return OrderedScan.plan(requests, "endpoint_id", ARRIVAL)
 
 
-def with_counters(requests: DataFrame, scan: OrderedScan, start: DataFrame | None = None) -> DataFrame:
+def with_counters(requests: DataFrame, scan: OrderedScan) -> DataFrame:
     """Stamps each request, valid or not, with its endpoint's ``COUNTERS`` after it.
 
     A request moves ``first_request`` and ``last_request`` if it has a time and is no error, even if a later check
-    rejects it; "last" is by arrival, so it can go backwards. ``start`` holds each endpoint's counters so far.
+    rejects it; "last" is by arrival, so it can go backwards.
     """
-    reason = F.col("reject_reason")
-    time = F.when(~reason.eqNullSafe("error"), F.col("event_time"))
-    counted = scan.running(
-        requests,
-        {
-            "first_request": running_first(time),
-            "last_request": running_last(time),
-            "error_count": running_sum(reason.isNotNull().cast("long")),
-            "prediction_total": running_sum(F.col("prediction_count")),
-        },
-    )
-    if start is None:
-        return counted
-    start = start.select("endpoint_id", F.struct(*COUNTERS).alias("start"))
-    resumed = {
-        "first_request": F.expr("coalesce(start.first_request, first_request)"),
-        "last_request": F.expr("coalesce(last_request, start.last_request)"),
-        "error_count": F.expr("error_count + zeroifnull(start.error_count)"),
-        "prediction_total": F.expr("prediction_total + zeroifnull(start.prediction_total)"),
+    time = "IF(reject_reason <=> 'error', NULL, event_time)"
+    counters = {
+        "first_request": running_first(time),
+        "last_request": running_last(time),
+        "error_count": running_sum("bigint(reject_reason IS NOT NULL)"),
+        "prediction_total": running_sum("prediction_count"),
     }
-    return lookup_join(counted, start, ["endpoint_id"], "left", ARRIVAL).withColumns(resumed).drop("start")
+    return scan.running(requests, counters)
 
 
-def final_counters() -> Column:
-    """Aggregate over an endpoint's stamped requests: its ``COUNTERS`` after the last one, as a struct."""
-    return F.max_by(F.struct(*COUNTERS), F.struct(*ARRIVAL))
-
-
-def ordinal() -> Column:
-    """A prediction's number, from 1, among those of its endpoint. Needs ``with_counters``."""
-    return F.expr("prediction_total - prediction_count + pos + 1")
+def resume_counters(stamped: DataFrame, start: DataFrame) -> DataFrame:
+    """Continues the ``COUNTERS`` of stamped requests from each endpoint's row in ``start``, and adds its other columns."""
+    resumed = named(
+        first_request="coalesce(start.first_request, first_request)",
+        last_request="coalesce(last_request, start.last_request)",
+        error_count="error_count + coalesce(start.error_count, 0)",
+        prediction_total="prediction_total + coalesce(start.prediction_total, 0)",
+    )
+    start = start.selectExpr("*", f"struct({', '.join(COUNTERS)}) AS start").drop(*COUNTERS)
+    return lookup_join(stamped, start, ["endpoint_id"], "left", ARRIVAL).withColumns(resumed).drop("start")
 
 
 def sample(predictions: DataFrame, every: int = DEFAULT_SAMPLE_EVERY) -> DataFrame:
     """Keeps each endpoint's first prediction and then one in ``every``, in arrival order. Nothing is random."""
-    return predictions.where((ordinal() - 1) % every == 0)
+    return predictions.where(f"({ORDINAL} - 1) % {every} = 0")
 
 
-def latency_total() -> Column:
-    """A request's latency once for each of its predictions, in a type whose sums neither round nor overflow."""
-    return F.expr("CAST(latency AS decimal(19, 0)) * prediction_count")
+def window_contributions(requests: DataFrame, window: SlidingWindow = ONE_SECOND) -> DataFrame:
+    """What each request adds to the ``window_count`` and ``window_latency`` of each ``window`` that holds it."""
+    added = exprs("prediction_count AS window_count", f"{LATENCY_TOTAL} AS window_latency")
+    return requests.where("prediction_count > 0").select("endpoint_id", window.of("event_time"), *added)
 
 
-def window_totals(requests: DataFrame, window: SlidingWindow = ONE_SECOND) -> DataFrame:
-    """Predictions and their summed latency per endpoint and window, for a table or a stream."""
-    return (
-        requests.where("prediction_count > 0")
-        .groupBy("endpoint_id", window.of("event_time"))
-        .agg(F.sum("prediction_count").alias("window_count"), F.sum(latency_total()).alias("window_latency"))
-        .select("endpoint_id", F.col("window.end").alias("window_end"), "window_count", "window_latency")
-    )
+def window_totals(contributions: DataFrame) -> DataFrame:
+    """Adds up a table or stream of ``window_contributions``."""
+    totals = exprs("sum(window_count) AS window_count", "sum(window_latency) AS window_latency")
+    return contributions.groupBy("endpoint_id", "window").agg(*totals)
 
 
-def with_window_totals(
-    requests: DataFrame, scan: OrderedScan, window: SlidingWindow = ONE_SECOND, earlier: DataFrame | None = None
-) -> DataFrame:
+def with_window_totals(requests: DataFrame, scan: OrderedScan, window: SlidingWindow = ONE_SECOND) -> DataFrame:
     """Stamps each request with the totals, up to and including itself, of the window that ends with its period.
 
-    A late request joins the window of its own time and changes no earlier row. ``earlier`` holds the
-    ``window_totals`` of whatever arrived before these requests.
+    A late request joins the window of its own time and changes no earlier row.
     """
     # A request also counts in the windows that end later; those copies are dropped once they are added up.
-    placed = requests.withColumn(
-        "ends_after", F.explode(F.sequence(F.lit(window.period), F.lit(window.length), F.lit(window.period)))
-    ).withColumn("window_end", add_seconds(floor_time("event_time", window.period), F.col("ends_after")))
+    ends_after = f"explode(sequence({window.period}, {window.length}, {window.period})) AS ends_after"
+    window_end = add_seconds(floor_time("event_time", window.period), "ends_after")
+    placed = requests.selectExpr("*", ends_after).selectExpr("*", f"{window_end} AS window_end")
     totals = {
-        "window_count": running_sum(F.col("prediction_count")),
-        "window_latency": running_sum(F.zeroifnull(latency_total())),
+        "window_count": running_sum("prediction_count"),
+        "window_latency": running_sum(f"coalesce({LATENCY_TOTAL}, 0)"),
     }
-    stamped = scan.running(placed, totals, within=["window_end"]).where(F.col("ends_after") == window.period)
-    if earlier is not None:
-        keys = ["endpoint_id", "window_end"]
-        earlier = earlier.select(*keys, F.struct(*totals).alias("earlier"))
-        stamped = lookup_join(stamped, earlier, keys, "left", ARRIVAL).withColumns(
-            {name: F.expr(f"{name} + zeroifnull(earlier.{name})") for name in totals}
-        )
-    return stamped.drop("ends_after", "window_end", "earlier")
-
-
-def window_metrics(pos: Column) -> dict[str, Column]:
-    """Throughput and mean latency as the prediction at ``pos`` saw them. Needs ``with_window_totals``."""
-    still_to_come = F.col("prediction_count") - 1 - pos
-    count = F.col("window_count") - still_to_come
-    latency = F.col("window_latency") - F.col("latency").cast("decimal(19, 0)") * still_to_come
-    return {"predictions_per_second_count_1s": count, "latency_avg_1s": F.try_divide(latency.cast("double"), count)}
+    return scan.running(placed, totals, within=["window_end"]).where(f"ends_after = {window.period}").drop("ends_after")
+
+
+def resume_windows(stamped: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Adds to the totals of ``with_window_totals`` the ``window_totals`` of what arrived before these requests."""
+    old = earlier.selectExpr("endpoint_id", "window.end AS window_end", "struct(window_count, window_latency) AS old")
+    resumed = named(
+        window_count="window_count + coalesce(old.window_count, 0)",
+        window_latency="window_latency + coalesce(old.window_latency, 0)",
+    )
+    return lookup_join(stamped, old, ["endpoint_id", "window_end"], "left", ARRIVAL).withColumns(resumed).drop("old")
+
+
+def window_metrics(pos: str = "pos") -> dict[str, str]:
+    """Throughput and mean latency as the prediction at ``pos`` saw them; needs ``with_window_totals``."""
+    to_come = f"(prediction_count - 1 - ({pos}))"
+    count = f"(window_count - {to_come})"
+    latency = f"double(window_latency - CAST(latency AS decimal(19, 0)) * {to_come})"
+    return {"predictions_per_second_count_1s": count, "latency_avg_1s": f"try_divide({latency}, {count})"}

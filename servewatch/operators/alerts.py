@@ -9,14 +9,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from servewatch.functions import exprs, named
 from servewatch.functions.identity import project_name
-from servewatch.operators.drift import COMPARISON_DECIMALS, FEATURE_KEY
+from servewatch.operators.drift import COMPARISON_DECIMALS, comparable
 from servewatch.scaling.components import connected_components
 from servewatch.scaling.joins import lookup_join
+from servewatch.schemas import FEATURE_KEY
 from servewatch.sources.workspace import materialize
 
 _CHANGE_POINTS = pa.schema(
@@ -38,20 +39,20 @@ def find_episodes(daily_drift: DataFrame, min_tvd: float = 0.4, min_values: int
 
     An episode ``is_open`` if it reaches the last day on which the feature was seen.
     """
-    series = Window.partitionBy(*FEATURE_KEY)
-    drifted = (F.col("value_count") >= min_values) & (F.round("tvd", COMPARISON_DECIMALS) >= min_tvd)
+    series = "PARTITION BY endpoint_id, feature"
+    episode = exprs(
+        "min(event_date) AS start_date",
+        "max(event_date) AS end_date",
+        "int(count(*)) AS day_count",
+        "max(tvd) AS peak_tvd",
+        "max(event_date) = max(last_seen) AS is_open",
+    )
     return (
-        daily_drift.withColumn("last_seen", F.max("event_date").over(series))
-        .where(drifted)
-        .withColumn("run", F.unix_date("event_date") - F.row_number().over(series.orderBy("event_date")))
+        daily_drift.selectExpr("*", f"max(event_date) OVER ({series}) AS last_seen")
+        .where(f"value_count >= {min_values} AND {comparable('tvd')} >= {min_tvd}D")
+        .selectExpr("*", f"unix_date(event_date) - row_number() OVER ({series} ORDER BY event_date) AS run")
         .groupBy(*FEATURE_KEY, "run")
-        .agg(
-            F.min("event_date").alias("start_date"),
-            F.max("event_date").alias("end_date"),
-            F.count("*").cast("int").alias("day_count"),
-            F.max("tvd").alias("peak_tvd"),
-            F.expr("max(event_date) = max(last_seen) AS is_open"),
-        )
+        .agg(*episode)
         .drop("run")
     )
 
@@ -62,24 +63,22 @@ def group_into_incidents(episodes: DataFrame, records: DataFrame) -> DataFrame:
     Episodes that share a day are linked if they have the same endpoint, or the same feature in the same project.
     Each is linked only to the least episode of such a day, which connects the same sets without forming all pairs.
     """
-    projects = records.where("contains(function_uri, '/')").select("endpoint_id", project_name("function_uri").alias("project"))
-    episodes = materialize(
-        lookup_join(episodes, projects, ["endpoint_id"], "left").withColumn("node", F.struct("start_date", *FEATURE_KEY))
-    )
-    causes = F.expr("array_compact(array(array(endpoint_id), IF(project IS NULL, NULL, array(project, feature))))")
-    days = episodes.withColumn("cause", F.explode(causes)).select(
-        "node", "cause", F.explode(F.sequence(F.unix_date("start_date"), F.unix_date("end_date"))).alias("day")
+    in_projects = records.where("contains(function_uri, '/')")
+    projects = in_projects.selectExpr("endpoint_id", f"{project_name('function_uri')} AS project")
+    episodes = lookup_join(episodes, projects, ["endpoint_id"], "left")
+    episodes = materialize(episodes.selectExpr("*", "struct(start_date, endpoint_id, feature) AS node"))
+    causes = "IF(project IS NULL, array(array(endpoint_id)), array(array(endpoint_id), array(project, feature)))"
+    days = episodes.selectExpr("*", f"explode({causes}) AS cause").selectExpr(
+        "node", "cause", "explode(sequence(unix_date(start_date), unix_date(end_date))) AS day"
     )
-    least = days.groupBy("cause", "day").agg(F.min("node").alias("other"))
+    least = days.groupBy("cause", "day").agg(*exprs("min(node) AS other"))
     roots = connected_components(lookup_join(days, least, ["cause", "day"], spread_by=["node"]))
-    rooted = lookup_join(episodes, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
-    sizes = rooted.groupBy("root").agg(
-        F.count("*").alias("episode_count"), F.count_distinct("endpoint_id").alias("endpoint_count")
-    )
-    return lookup_join(rooted, sizes, ["root"], spread_by=["node"]).select(
+    rooted = lookup_join(episodes, roots, ["node"], "left").withColumns(named(root="coalesce(root, node)"))
+    size = exprs("count(*) AS episode_count", "count(DISTINCT endpoint_id) AS endpoint_count")
+    return lookup_join(rooted, rooted.groupBy("root").agg(*size), ["root"], spread_by=["node"]).selectExpr(
         *FEATURE_KEY,
         "start_date",
-        *(F.col(f"root.{name}").alias(f"root_{name}") for name in ("start_date", *FEATURE_KEY)),
+        *(f"root.{name} AS root_{name}" for name in ("start_date", *FEATURE_KEY)),
         "episode_count",
         "endpoint_count",
     )
@@ -92,13 +91,10 @@ def find_change_points(daily_histograms: DataFrame, min_score: float = 2.5) -> D
     """
     histories = (
         daily_histograms.groupBy(*FEATURE_KEY)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("event_date", "counts"))).alias("days"),
-            F.sum("value_count").alias("value_count"),
-        )
+        .agg(*exprs("sort_array(collect_list(struct(event_date, counts))) AS days", "sum(value_count) AS n"))
         # No cut of n values can score above sqrt(n) / 2.
-        .where((F.array_size("days") > 1) & (F.round(F.sqrt("value_count") / 2, COMPARISON_DECIMALS) >= min_score))
-        .select(*FEATURE_KEY, F.col("days.event_date").alias("dates"), F.flatten("days.counts").alias("counts"))
+        .where(f"array_size(days) > 1 AND {comparable('sqrt(n) / 2')} >= {min_score}D")
+        .selectExpr(*FEATURE_KEY, "days.event_date AS dates", "flatten(days.counts) AS counts")
     )
     return histories.mapInArrow(partial(_segment_histories, min_score=min_score), from_arrow_schema(_CHANGE_POINTS))
 

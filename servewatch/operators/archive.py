@@ -1,10 +1,12 @@
 """Views of archived predictions."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from servewatch.functions import exprs, literal, named, quoted
 from servewatch.functions.maps import empty_if_null
 from servewatch.functions.numeric import is_finite
 from servewatch.scaling.joins import lookup_join
@@ -17,59 +19,57 @@ def distinct_predictions(archive: DataFrame) -> DataFrame:
     return archive.dropDuplicates(list(PREDICTION_KEY))
 
 
-def feature_values(rows: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
+def with_period(rows: DataFrame, split: datetime) -> DataFrame:
+    """Adds ``is_current``: whether the row's event time is ``split`` or later."""
+    return rows.withColumn("is_current", F.col("event_time") >= split)
+
+
+def feature_values(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per entry of ``named_features``, as ``feature`` and ``value``, with the ``keep`` columns."""
-    return rows.select(*keep, F.explode("named_features").alias("feature", "value"))
+    return rows.selectExpr(*keep, "explode(named_features) AS (feature, value)")
 
 
-def finite_feature_values(rows: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
+def finite_feature_values(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Like ``feature_values``, without null, NaN and infinite values."""
     return feature_values(rows, keep).where(is_finite("value"))
 
 
-def entity_mentions(rows: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
+def entity_mentions(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per entity that a row names, as ``entity_key`` and ``entity_value``, with the ``keep`` columns."""
-    mentions = rows.select(*keep, F.explode("entities").alias("entity_key", "entity_value"))
-    return mentions.where("entity_value IS NOT NULL")
+    return rows.selectExpr(*keep, "explode(entities) AS (entity_key, entity_value)").where("entity_value IS NOT NULL")
 
 
 def newest_batches(archive: DataFrame) -> DataFrame:
     """The rows of each endpoint's batch with the greatest ``batch_timestamp``."""
-    newest = materialize(archive.groupBy("endpoint_id").agg(F.max("batch_timestamp").alias("batch_timestamp")))
+    newest = materialize(archive.groupBy("endpoint_id").agg(*exprs("max(batch_timestamp) AS batch_timestamp")))
     # Spark prunes folders by the keys of a join only if that side has a comparison on it; this one is always true.
-    newest = newest.where(F.length("endpoint_id") >= 0)
-    return lookup_join(archive, newest, BATCH_KEY, "left_semi", PREDICTION_KEY)
+    return lookup_join(archive, newest.where("length(endpoint_id) >= 0"), BATCH_KEY, "left_semi", PREDICTION_KEY)
 
 
 def describe_batches(archive: DataFrame) -> DataFrame:
     """What each batch holds: rows, distinct predictions, requests and features, and its span of event times."""
     contents = archive.groupBy(*BATCH_KEY).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct(F.struct(*PREDICTION_KEY)).alias("prediction_count"),
-        F.count_distinct("request_id").alias("request_count"),
-        F.min("event_time").alias("min_event_time"),
-        F.max("event_time").alias("max_event_time"),
-    )
-    features = (
-        feature_values(archive, BATCH_KEY).groupBy(*BATCH_KEY).agg(F.count_distinct("feature").alias("feature_count"))
+        *exprs(
+            "count(*) AS row_count",
+            "count(DISTINCT struct(seq, item, pos)) AS prediction_count",
+            "count(DISTINCT request_id) AS request_count",
+            "min(event_time) AS min_event_time",
+            "max(event_time) AS max_event_time",
+        )
     )
-    described = contents.join(features.hint("shuffle_hash"), list(BATCH_KEY), "left")
-    return described.withColumn("feature_count", F.zeroifnull("feature_count").cast("int"))
+    features = feature_values(archive, BATCH_KEY).groupBy(*BATCH_KEY).agg(*exprs("count(DISTINCT feature) AS features"))
+    described = lookup_join(contents, features, BATCH_KEY, "left")
+    return described.selectExpr("* EXCEPT (features)", "int(coalesce(features, 0)) AS feature_count")
 
 
 def align_features(archive: DataFrame) -> DataFrame:
     """Adds ``column_names``, all features of the row's endpoint in order, and the row's ``column_values``."""
-    columns = materialize(
-        feature_values(archive, ["endpoint_id"])
-        .select("endpoint_id", "feature")
-        .distinct()
-        .groupBy("endpoint_id")
-        .agg(F.sort_array(F.collect_list("feature")).alias("column_names"))
-    )
+    features = feature_values(archive, ["endpoint_id"]).drop("value").distinct()
+    layouts = features.groupBy("endpoint_id").agg(*exprs("sort_array(collect_list(feature)) AS column_names"))
     return (
-        lookup_join(archive, columns, ["endpoint_id"], "left", PREDICTION_KEY)
-        .withColumn("column_names", F.coalesce("column_names", F.array()))
-        .withColumn("column_values", F.transform("column_names", lambda name: F.try_element_at("named_features", name)))
+        lookup_join(archive, materialize(layouts), ["endpoint_id"], "left", PREDICTION_KEY)
+        .withColumns(named(column_names="coalesce(column_names, array())"))
+        .selectExpr("*", "transform(column_names, name -> try_element_at(named_features, name)) AS column_values")
     )
 
 
@@ -81,19 +81,16 @@ def to_name_value_records(
     Fields that do not exist are skipped. The maps listed in ``unpack`` give one name per entry. Where names
     clash, the field that is listed later wins.
     """
-    sources = {
-        field: empty_if_null(field) if field in unpack else F.create_map(F.lit(field), field)
+    fields = [field for field in fields if field in rows.columns]
+    maps = (
+        empty_if_null(quoted(field)) if field in unpack else f"map({literal(field)}, double({quoted(field)}))"
         for field in fields
-        if field in rows.columns
-    }
-    maps = F.array(*(entries.cast("map<string, double>") for entries in sources.values()))
-    entries = (
-        rows.select(*keys, maps.cast("array<map<string, double>>").alias("maps"))
-        .select(*keys, "maps", F.posexplode("maps").alias("position", "entries"))
-        .select(*keys, "maps", "position", F.explode("entries").alias("name", "value"))
     )
-    overridden = F.lit(False)
-    for later in range(1, len(sources)):
-        overridden |= (F.col("position") < later) & F.map_contains_key(F.get("maps", later), F.col("name"))
-    source = F.get(F.lit(list(sources)).cast("array<string>"), "position")
-    return entries.where(~overridden).select(*keys, "name", "value", source.alias("source"))
+    overridden = [f"(place < {later} AND map_contains_key(maps[{later}], name))" for later in range(1, len(fields))]
+    return (
+        rows.selectExpr(*keys, f"CAST(array({', '.join(maps)}) AS array<map<string, double>>) AS maps")
+        .selectExpr("*", "posexplode(maps) AS (place, entries)")
+        .selectExpr("*", "explode(entries) AS (name, value)")
+        .where(f"NOT ({' OR '.join(['false', *overridden])})")
+        .selectExpr(*keys, "name", "value", f"string(array({', '.join(map(literal, fields))})[place]) AS source")
+    )

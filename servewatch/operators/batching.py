@@ -2,9 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from servewatch.functions import exprs, named
 from servewatch.functions.maps import null_if_empty
 from servewatch.functions.times import floor_time
 from servewatch.operators.naming import to_named_predictions
@@ -32,27 +32,33 @@ SERIES_BATCHES = BatchLimits(rows=10, seconds=300)
 
 
 def with_buckets(requests: DataFrame, scan: OrderedScan, limits: BatchLimits) -> DataFrame:
-    """Adds ``bucket_start``, the request's time bucket, and ``bucket_offset``, the predictions in it so far."""
-    bucketed = requests.withColumn("bucket_start", floor_time("event_time", limits.seconds))
-    counted = scan.running(bucketed, {"bucket_offset": running_sum(F.col("prediction_count"))}, within=["bucket_start"])
-    return counted.withColumn("bucket_offset", F.expr("bucket_offset - prediction_count"))
+    """Adds ``bucket_start``, the request's time bucket, and the ``place`` of its first prediction in it."""
+    bucketed = requests.selectExpr("*", f"{floor_time('event_time', limits.seconds)} AS bucket_start")
+    counted = scan.running(bucketed, {"in_bucket": running_sum("prediction_count")}, within=["bucket_start"])
+    return counted.selectExpr("* EXCEPT (in_bucket)", "in_bucket - prediction_count AS place")
+
+
+def split_at_multiples(requests: DataFrame, size: int) -> DataFrame:
+    """Cuts requests, whose predictions take the places from ``place`` on, at the multiples of ``size``.
+
+    Each piece has the ``batch_no`` that it falls in and its number of predictions, ``piece_rows``.
+    """
+    end = "(place + prediction_count)"
+    batches = f"explode(sequence(place DIV {size}, ({end} - 1) DIV {size})) AS batch_no"
+    piece_rows = f"least({end}, (batch_no + 1) * {size}) - greatest(place, batch_no * {size}) AS piece_rows"
+    return requests.selectExpr("*", batches).selectExpr("*", piece_rows)
 
 
 def list_batches(bucketed: DataFrame, limits: BatchLimits) -> DataFrame:
     """One row per batch, worked out from the requests without expanding them into predictions."""
-    size = limits.rows
-    pieces = bucketed.where("prediction_count > 0").withColumn(
-        "batch_no",
-        F.expr(f"explode(sequence(bucket_offset DIV {size}, (bucket_offset + prediction_count - 1) DIV {size}))"),
-    )
-    piece_rows = F.expr(
-        f"least(bucket_offset + prediction_count, (batch_no + 1) * {size}) - greatest(bucket_offset, batch_no * {size})"
-    )
+    pieces = split_at_multiples(bucketed.where("prediction_count > 0"), limits.rows)
     return pieces.groupBy(*_BATCH).agg(
-        F.sum(piece_rows).alias("row_count"),
-        F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"),
-        F.max_by("event_time", "bucket_offset").alias("batch_timestamp"),
+        *exprs(
+            "sum(piece_rows) AS row_count",
+            "min(seq) AS first_seq",
+            "max(seq) AS last_seq",
+            "max_by(event_time, place) AS batch_timestamp",
+        )
     )
 
 
@@ -61,15 +67,13 @@ def to_archive_rows(bucketed: DataFrame, limits: BatchLimits) -> DataFrame:
 
     A batch is bounded, so it is safe to put in one task, and the result is laid out to be written as it is.
     """
-    position = F.expr("bucket_offset + pos")
+    stored = named(
+        batch_timestamp=f"max_by(event_time, place) OVER (PARTITION BY {', '.join(_BATCH)})",
+        **{name: null_if_empty(name) for name in ("labels", "metrics", "entities")},
+    )
     return (
         to_named_predictions(bucketed)
-        .withColumn("batch_no", F.expr(f"(bucket_offset + pos) DIV {limits.rows}"))
+        .selectExpr("*", f"(place + pos) DIV {limits.rows} AS batch_no")
         .repartition(shuffle_partitions(bucketed.sparkSession), *_BATCH)
-        .withColumns(
-            {
-                "batch_timestamp": F.max_by("event_time", position).over(Window.partitionBy(*_BATCH)),
-                **{name: null_if_empty(F.col(name)) for name in ("labels", "metrics", "entities")},
-            }
-        )
+        .withColumns(stored)
     )

@@ -2,117 +2,116 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from servewatch.functions import exprs, literal
+from servewatch.functions.binning import DEFAULT_BINS
 from servewatch.functions.distances import STANDARD_METRICS
-from servewatch.functions.numeric import add_counts, is_finite
-from servewatch.operators.drift import FEATURE_KEY, with_distances
-from servewatch.operators.histograms import as_feature, count_bins, count_histograms, fit_edges, to_histograms
+from servewatch.functions.numeric import is_finite, sum_histograms
+from servewatch.operators.archive import with_period
+from servewatch.operators.drift import with_distances
+from servewatch.operators.histograms import as_feature, count_histograms, fit_edges
 from servewatch.scaling.joins import lookup_join
 from servewatch.scaling.running import OrderedScan, greatest_before
-from servewatch.schemas import BATCH_KEY
+from servewatch.schemas import BATCH_KEY, FEATURE_KEY
 from servewatch.sources.workspace import materialize
 
 # The endpoints of one function are paired in tiles of about this many, so that a large function is shared out.
 SIBLINGS_PER_TILE = 256
 
 
-def compare_periods(rows: DataFrame, split: datetime) -> DataFrame:
+def compare_periods(rows: DataFrame, split: datetime, bins: int = DEFAULT_BINS) -> DataFrame:
     """Compares each feature from ``split`` on with the time before, on edges fitted to the earlier values."""
-    rows = rows.withColumn("is_current", F.col("event_time") >= split)
-    edges = fit_edges(rows.where("NOT is_current"), ["endpoint_id"])
-    sides = (
-        count_histograms(rows, edges, ["endpoint_id"], by=["is_current"])
-        .groupBy(*FEATURE_KEY)
-        .agg(
-            F.expr("max(value_count) FILTER (WHERE NOT is_current) AS base_count"),
-            F.expr("max(value_count) FILTER (WHERE is_current) AS current_count"),
-            F.expr("max(counts) FILTER (WHERE NOT is_current) AS base"),
-            F.expr("max(counts) FILTER (WHERE is_current) AS current"),
-        )
-        .where("current_count IS NOT NULL")
+    rows = with_period(rows, split)
+    edges = fit_edges(rows.where("NOT is_current"), ["endpoint_id"], bins)
+    sides = exprs(
+        "max(value_count) FILTER (WHERE NOT is_current) AS base_count",
+        "max(value_count) FILTER (WHERE is_current) AS current_count",
+        "first(counts) FILTER (WHERE NOT is_current) AS base",
+        "first(counts) FILTER (WHERE is_current) AS current",
     )
-    return with_distances(sides, "base", "current").drop("base", "current")
+    histograms = count_histograms(rows, edges, ["endpoint_id"], by=["is_current"], max_bins=bins)
+    paired = histograms.groupBy(*FEATURE_KEY).agg(*sides).where("current_count IS NOT NULL")
+    return with_distances(paired, "base", "current").drop("base", "current")
 
 
 def compare_with_recent_days(daily: DataFrame, days: int = 7) -> DataFrame:
     """Compares each daily histogram with the sum of those of the ``days`` calendar days before it."""
-    before = Window.partitionBy(*FEATURE_KEY).orderBy(F.unix_date("event_date")).rangeBetween(-days, -1)
+    before = f"""OVER (
+        PARTITION BY endpoint_id, feature ORDER BY unix_date(event_date) RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING
+    )"""
     paired = (
-        daily.withColumns(
-            {
-                "reference_count": F.sum("value_count").over(before),
-                "reference_days": F.count("*").over(before).cast("int"),
-                "recent": F.collect_list("counts").over(before),
-            }
+        daily.selectExpr(
+            "*",
+            f"sum(value_count) {before} AS reference_count",
+            f"int(count(*) {before}) AS reference_days",
+            f"collect_list(counts) {before} AS recent_days",
         )
         .where("reference_days > 0")
-        .withColumn("recent", F.aggregate("recent", F.array().cast("array<bigint>"), add_counts))
+        .selectExpr("* EXCEPT (recent_days)", f"{sum_histograms('recent_days')} AS recent")
     )
     return with_distances(paired, "recent", "counts").drop("recent", "counts")
 
 
-def compare_with_previous_batch(archive: DataFrame) -> DataFrame:
+def compare_with_previous_batch(archive: DataFrame, bins: int = DEFAULT_BINS) -> DataFrame:
     """Compares each batch with the one before it at the same endpoint, on edges fitted to the earlier one."""
-    batches = archive.select(*BATCH_KEY).distinct().withColumn("micros", F.unix_micros("batch_timestamp"))
-    links = OrderedScan.plan(batches, "endpoint_id", ["micros"]).running(
-        batches, {"previous_timestamp": greatest_before(F.col("batch_timestamp"))}
-    )
-    edges = fit_edges(archive, BATCH_KEY)
-    profiles = lookup_join(count_histograms(archive, edges, BATCH_KEY), edges, [*BATCH_KEY, "feature"])
-    as_previous = {"batch_timestamp": "previous_timestamp", "value_count": "previous_count", "counts": "previous"}
-    previous = materialize(
-        lookup_join(profiles.withColumnsRenamed(as_previous), links, ["endpoint_id", "previous_timestamp"])
-    )
-    paired = lookup_join(count_histograms(archive, previous, BATCH_KEY), previous, [*BATCH_KEY, "feature"])
-    return with_distances(paired, "previous", "counts").select(
-        *BATCH_KEY, "feature", "previous_timestamp", "previous_count", "value_count", *STANDARD_METRICS
+    batches = archive.selectExpr(*BATCH_KEY, "unix_micros(batch_timestamp) AS micros").distinct()
+    scan = OrderedScan.plan(batches, "endpoint_id", ["micros"])
+    links = scan.running(batches, {"previous_timestamp": greatest_before("batch_timestamp")})
+    edges = fit_edges(archive, BATCH_KEY, bins)
+    histogram_key = [*BATCH_KEY, "feature"]
+    own = lookup_join(count_histograms(archive, edges, BATCH_KEY, max_bins=bins), edges, histogram_key)
+    as_previous = {"batch_timestamp": "previous_timestamp", "value_count": "previous_count", "counts": "base"}
+    previous = materialize(lookup_join(own.withColumnsRenamed(as_previous), links, ["endpoint_id", "previous_timestamp"]))
+    paired = lookup_join(count_histograms(archive, previous, BATCH_KEY, max_bins=bins), previous, histogram_key)
+    return with_distances(paired, "base", "counts").selectExpr(
+        *histogram_key, "previous_timestamp", "previous_count", "value_count", *STANDARD_METRICS
     )
 
 
-def compare_segments(rows: DataFrame, label: str) -> DataFrame:
+def compare_segments(rows: DataFrame, label: str, bins: int = DEFAULT_BINS) -> DataFrame:
     """Compares the rows with each value of a label with all other rows of their endpoint, unlabelled ones included."""
-    segmented = rows.withColumn("segment", F.try_element_at("labels", F.lit(label)))
-    bins = materialize(count_bins(segmented, fit_edges(rows, ["endpoint_id"]), ["endpoint_id"], by=["segment"]))
-    overall = to_histograms(
-        bins.groupBy(*FEATURE_KEY, "bins", "bin").agg(F.sum("value_count").alias("value_count")), ["endpoint_id"]
-    ).withColumnsRenamed({"value_count": "overall_count", "counts": "overall"})
-    segments = to_histograms(bins.where("segment IS NOT NULL"), ["endpoint_id", "segment"])
-    paired = lookup_join(segments, overall, FEATURE_KEY, spread_by=["segment"]).select(
+    segmented = rows.selectExpr("*", f"try_element_at(labels, {literal(label)}) AS segment")
+    edges = fit_edges(rows, ["endpoint_id"], bins)
+    segments = materialize(count_histograms(segmented, edges, ["endpoint_id"], by=["segment"], max_bins=bins))
+    sums = ", ".join(f"sum(counts[{index}])" for index in range(bins))
+    overall = segments.groupBy(*FEATURE_KEY).agg(*exprs("sum(value_count) AS total", f"array({sums}) AS overall"))
+    paired = lookup_join(segments.where("segment IS NOT NULL"), overall, FEATURE_KEY, spread_by=["segment"]).selectExpr(
         "endpoint_id",
         "segment",
         "feature",
-        F.col("value_count").alias("segment_count"),
-        F.expr("overall_count - value_count AS rest_count"),
+        "value_count AS segment_count",
+        "total - value_count AS rest_count",
         "counts",
-        F.zip_with("overall", "counts", lambda everything, own: everything - own).alias("rest"),
+        "zip_with(overall, counts, (everything, own) -> everything - own) AS rest",
     )
     return with_distances(paired.where("rest_count > 0"), "counts", "rest").drop("counts", "rest")
 
 
-def compare_siblings(rows: DataFrame, tile_size: int = SIBLINGS_PER_TILE) -> DataFrame:
+def compare_siblings(rows: DataFrame, bins: int = DEFAULT_BINS, tile_size: int = SIBLINGS_PER_TILE) -> DataFrame:
     """Compares the outputs of every two endpoints of one serving function, on bins that the function shares.
 
-    Predictions are never paired: each endpoint is first reduced to one histogram.
+    Predictions are never paired: each endpoint is first reduced to one histogram, so the work is the result's size.
     """
     endpoint = ["function_uri", "endpoint_id"]
     outputs = as_feature(rows.where(is_finite("prediction")), "prediction")
-    histograms = count_histograms(outputs, fit_edges(outputs, ["function_uri"]), ["function_uri"], by=["endpoint_id"])
-    means = outputs.groupBy(*endpoint).agg(F.avg("prediction").alias("mean"))
+    edges = fit_edges(outputs, ["function_uri"], bins)
+    histograms = count_histograms(outputs, edges, ["function_uri"], by=["endpoint_id"], max_bins=bins)
+    means = outputs.groupBy(*endpoint).agg(*exprs("avg(prediction) AS mean"))
     siblings = materialize(lookup_join(histograms, means, endpoint))
-    tiles = siblings.groupBy("function_uri").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    tiles = siblings.groupBy("function_uri").agg(*exprs(f"ceil(count(*) / {tile_size}) AS tiles"))
     tiled = lookup_join(siblings, tiles, ["function_uri"], spread_by=["endpoint_id"])
 
     def side(suffix: str, tile: str) -> DataFrame:
         names = {"endpoint_id": "endpoint", "value_count": "count", "mean": "mean", "counts": "counts"}
-        return tiled.selectExpr("function_uri", f"{tile} AS tile", *(f"{old} AS {new}_{suffix}" for old, new in names.items()))
+        renamed = (f"{old} AS {new}_{suffix}" for old, new in names.items())
+        return tiled.selectExpr("function_uri", f"{tile} AS tile", *renamed)
 
     pairs = (
         side("a", "explode(sequence(0, tiles - 1))")
         .join(side("b", "pmod(xxhash64(endpoint_id), tiles)").hint("shuffle_hash"), ["function_uri", "tile"])
         .where("endpoint_a < endpoint_b")
     )
-    return with_distances(pairs, "counts_a", "counts_b").select(
+    return with_distances(pairs, "counts_a", "counts_b").selectExpr(
         "function_uri", "endpoint_a", "endpoint_b", "count_a", "count_b", "mean_a", "mean_b", *STANDARD_METRICS
     )

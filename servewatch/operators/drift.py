@@ -1,25 +1,31 @@
 """Drift of traffic from its training baseline, and the totals that sum it up."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from servewatch.functions.distances import STANDARD_METRICS, Metric, hellinger, pad_counts, shares
+from servewatch.functions import exprs, quoted
+from servewatch.functions.distances import STANDARD_METRICS, Metric, hellinger, shares
 from servewatch.functions.numeric import is_finite
 from servewatch.functions.times import SECONDS_PER_DAY, add_seconds, utc_date
 from servewatch.operators.archive import feature_values, newest_batches
 from servewatch.operators.histograms import count_histograms
 from servewatch.scaling.joins import lookup_join
 from servewatch.scaling.running import with_rank
-from servewatch.schemas import BATCH_KEY, PREDICTION_KEY
+from servewatch.schemas import BATCH_KEY, FEATURE_KEY, PREDICTION_KEY
 from servewatch.sources.workspace import materialize
 
 # Distances are rounded to this many decimals before they are ranked or compared, so noise decides no tie.
 COMPARISON_DECIMALS = 9
 
-FEATURE_KEY = ["endpoint_id", "feature"]
+_TOTALS = {"sum": "sum", "mean": "avg"}
+
+
+def comparable(value: str) -> str:
+    """``value`` rounded for ranking and for thresholds."""
+    return f"round({value}, {COMPARISON_DECIMALS})"
 
 
 def with_distances(
@@ -29,19 +35,18 @@ def with_distances(
 
     Bins pair by position and a missing bin is empty. Every metric is null if either histogram is empty.
     """
-    length = F.greatest(F.array_size(base), F.array_size(current))
-    p, q = F.col("_p"), F.col("_q")
-    comparable = p.isNotNull() & q.isNotNull()
+    length = f"greatest(array_size({base}), array_size({current}))"
+    both_filled = F.expr("_p IS NOT NULL AND _q IS NOT NULL")
     return (
-        pairs.withColumns({"_p": shares(pad_counts(base, length)), "_q": shares(pad_counts(current, length))})
-        .withColumns({name: F.when(comparable, metric(p, q)) for name, metric in metrics.items()})
+        pairs.selectExpr("*", f"{shares(base, length)} AS _p", f"{shares(current, length)} AS _q")
+        .withColumns({name: F.when(both_filled, _as_column(metric("_p", "_q"))) for name, metric in metrics.items()})
         .drop("_p", "_q")
     )
 
 
 def filled(baselines: DataFrame) -> DataFrame:
     """The baselines that have any values, and can therefore be measured against."""
-    return baselines.where(F.array_max("counts") > 0)
+    return baselines.where("array_max(counts) > 0")
 
 
 def compare_with_baselines(
@@ -51,9 +56,9 @@ def compare_with_baselines(
     spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Adds the distances of each histogram's ``counts`` from the baseline of its endpoint and feature."""
-    base = baselines.select(*FEATURE_KEY, F.col("counts").alias("base_counts"))
+    base = baselines.selectExpr(*FEATURE_KEY, "counts AS base")
     paired = lookup_join(histograms, base, FEATURE_KEY, spread_by=spread_by)
-    return with_distances(paired, "base_counts", "counts", metrics).select(*histograms.columns, *metrics)
+    return with_distances(paired, "base", "counts", metrics).selectExpr(*histograms.columns, *map(quoted, metrics))
 
 
 def baseline_drift(
@@ -73,7 +78,7 @@ def baseline_drift(
 
 def daily_histograms(rows: DataFrame, baselines: DataFrame) -> DataFrame:
     """Each feature's ``counts`` on its baseline's edges, per endpoint and UTC ``event_date``."""
-    dated = rows.withColumn("event_date", utc_date("event_time"))
+    dated = rows.selectExpr("*", f"{utc_date('event_time')} AS event_date")
     return count_histograms(dated, baselines, ["endpoint_id"], by=["event_date"])
 
 
@@ -84,25 +89,19 @@ def daily_baseline_drift(
     return compare_with_baselines(daily_histograms(rows, baselines), baselines, metrics).drop("counts")
 
 
-def total_columns(metrics: Iterable[str]) -> list[Column]:
-    """Aggregates over per-feature distances: ``<metric>_sum`` and ``<metric>_mean``, skipping nulls."""
-    totals = {"sum": F.sum, "mean": F.avg}
-    return [total(metric).alias(f"{metric}_{name}") for metric in metrics for name, total in totals.items()]
-
-
-def with_weights(distances: DataFrame, weights: DataFrame) -> DataFrame:
+def with_weights(distances: DataFrame, weights: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
     """Adds each feature's ``weight``; null if it has none, or one that is not finite."""
-    return lookup_join(distances, weights.where(is_finite("weight")).select(*FEATURE_KEY, "weight"), FEATURE_KEY, "left")
+    usable = weights.where(is_finite("weight")).selectExpr(*FEATURE_KEY, "weight")
+    return lookup_join(distances, usable, FEATURE_KEY, "left", spread_by)
 
 
 def feature_coverage(rows: DataFrame, baselines: DataFrame) -> DataFrame:
     """For endpoints with rows: each feature they serve or their baseline has, and the side it is ``only_in``."""
-    served = feature_values(rows, ["endpoint_id"]).select(*FEATURE_KEY, F.lit(True).alias("served")).distinct()
+    served = feature_values(rows, ["endpoint_id"]).selectExpr(*FEATURE_KEY, "true AS is_served")
     expected = lookup_join(baselines, rows.select("endpoint_id").distinct(), ["endpoint_id"], "left_semi")
-    only_in = F.when(F.isnull("served"), "baseline").when(F.isnull("expected"), "traffic")
-    return served.join(expected.select(*FEATURE_KEY, F.lit(True).alias("expected")), FEATURE_KEY, "full").select(
-        *FEATURE_KEY, only_in.alias("only_in")
-    )
+    only_in = "CASE WHEN every(is_served) THEN 'traffic' WHEN NOT any(is_served) THEN 'baseline' END AS only_in"
+    both = served.unionByName(expected.selectExpr(*FEATURE_KEY, "false AS is_served"))
+    return both.groupBy(*FEATURE_KEY).agg(*exprs(only_in))
 
 
 class BatchDrift(NamedTuple):
@@ -117,57 +116,57 @@ def newest_batch_drift(archive: DataFrame, baselines: DataFrame) -> BatchDrift:
 
     ``status`` is ``ok``, ``mismatch`` or ``no_baseline``; only ``ok`` endpoints have distances.
     """
-    rows = materialize(newest_batches(archive).select(*BATCH_KEY, *PREDICTION_KEY, "named_features"))
-    checks = feature_coverage(rows, baselines).groupBy("endpoint_id").agg(
-        F.expr("count_if(only_in IS DISTINCT FROM 'baseline') AS served"),
-        F.expr("count_if(only_in IS DISTINCT FROM 'traffic') AS expected"),
-        F.count("only_in").alias("unmatched"),
+    rows = materialize(newest_batches(archive).selectExpr(*BATCH_KEY, *PREDICTION_KEY, "named_features"))
+    coverage = exprs(
+        "count_if(only_in IS DISTINCT FROM 'baseline') AS served",
+        "count_if(only_in IS DISTINCT FROM 'traffic') AS expected",
+        "count(only_in) AS unmatched",
     )
-    status = F.expr("CASE WHEN zeroifnull(expected) = 0 THEN 'no_baseline' WHEN unmatched > 0 THEN 'mismatch' ELSE 'ok' END")
+    checks = feature_coverage(rows, baselines).groupBy("endpoint_id").agg(*coverage)
     batches = materialize(
-        rows.groupBy(*BATCH_KEY)
-        .agg(F.count("*").alias("row_count"))
-        .join(checks, "endpoint_id", "left")
-        .select(*BATCH_KEY, "row_count", F.zeroifnull("served").cast("int").alias("feature_count"), status.alias("status"))
+        lookup_join(rows.groupBy(*BATCH_KEY).count(), checks, ["endpoint_id"], "left").selectExpr(
+            *BATCH_KEY,
+            "count AS row_count",
+            "int(coalesce(served, 0)) AS feature_count",
+            "IF(expected > 0, IF(unmatched > 0, 'mismatch', 'ok'), 'no_baseline') AS status",
+        )
     )
-    comparable = lookup_join(baselines, batches.where("status = 'ok'"), ["endpoint_id"], "left_semi")
-    features = materialize(baseline_drift(rows, comparable, by=["batch_timestamp"]))
-    totals = features.groupBy("endpoint_id").agg(*total_columns(STANDARD_METRICS))
-    return BatchDrift(batches.join(totals, "endpoint_id", "left"), features)
+    matching = lookup_join(baselines, batches.where("status = 'ok'"), ["endpoint_id"], "left_semi")
+    features = materialize(baseline_drift(rows, matching, by=["batch_timestamp"]))
+    totals = (f"{how}({name}) AS {name}_{total}" for name in STANDARD_METRICS for total, how in _TOTALS.items())
+    per_endpoint = features.groupBy("endpoint_id").agg(*exprs(*totals))
+    return BatchDrift(lookup_join(batches, per_endpoint, ["endpoint_id"], "left"), features)
 
 
 def rank_by_weighted_drift(rows: DataFrame, baselines: DataFrame, weights: DataFrame) -> DataFrame:
     """Ranks the endpoints that have a weight for every measured feature by the sum of distance times weight."""
+    totals = (f"sum({metric} * weight) AS {metric}_weighted" for metric in STANDARD_METRICS)
     weighted = materialize(
         with_weights(baseline_drift(rows, filled(baselines)), weights)
         .groupBy("endpoint_id")
-        .agg(
-            F.count("*").cast("int").alias("feature_count"),
-            *(F.sum(F.col(metric) * F.col("weight")).alias(f"{metric}_weighted") for metric in STANDARD_METRICS),
-            F.every(F.isnotnull("weight")).alias("complete"),
-        )
-        .where("complete")
-        .drop("complete")
+        .agg(*exprs("int(count(*)) AS feature_count", *totals, "count(weight) AS weight_count"))
+        .where("weight_count = feature_count")
+        .drop("weight_count")
     )
-    order = [F.round("tvd_weighted", COMPARISON_DECIMALS).desc(), F.asc("endpoint_id")]
-    return with_rank(weighted, order, "drift_rank")
+    return with_rank(weighted, [F.expr(comparable("tvd_weighted")).desc(), F.asc("endpoint_id")], "drift_rank")
 
 
 def most_drifted_features(
     rows: DataFrame, baselines: DataFrame, top: int = 3, recent_seconds: int = SECONDS_PER_DAY
 ) -> DataFrame:
-    """The ``top`` features by Hellinger distance in each endpoint's most recent traffic, and the bin that grew most."""
-    cutoffs = materialize(rows.groupBy("endpoint_id").agg(add_seconds(F.max("event_time"), -recent_seconds).alias("cutoff")))
+    """The ``top`` features by Hellinger distance in each endpoint's latest traffic, and the bin that grew most."""
+    cutoff = exprs(f"{add_seconds('max(event_time)', -recent_seconds)} AS cutoff")
+    cutoffs = materialize(rows.groupBy("endpoint_id").agg(*cutoff))
     recent = lookup_join(rows, cutoffs, ["endpoint_id"], spread_by=PREDICTION_KEY).where("event_time > cutoff")
     drift = baseline_drift(recent, filled(baselines), metrics={"hellinger": hellinger, "gaining_bin": _gaining_bin})
-    by_drift = Window.partitionBy("endpoint_id").orderBy(F.round("hellinger", COMPARISON_DECIMALS).desc(), "feature")
-    return (
-        drift.withColumn("drift_rank", F.row_number().over(by_drift))
-        .where(F.col("drift_rank") <= top)
-        .select("endpoint_id", "drift_rank", "feature", "value_count", "hellinger", "gaining_bin")
-    )
+    rank = f"row_number() OVER (PARTITION BY endpoint_id ORDER BY {comparable('hellinger')} DESC, feature)"
+    ranked = drift.selectExpr("endpoint_id", f"{rank} AS drift_rank", "* EXCEPT (endpoint_id)")
+    return ranked.where(f"drift_rank <= {top}")
+
+
+def _gaining_bin(p: str, q: str) -> str:
+    return f"array_min(transform({p}, (share, bin) -> struct({comparable(f'share - {q}[bin]')} AS loss, bin))).bin"
 
 
-def _gaining_bin(p: Column, q: Column) -> Column:
-    gains = F.zip_with(p, q, lambda before, after: F.round(after - before, COMPARISON_DECIMALS))
-    return (F.array_position(gains, F.array_max(gains)) - 1).cast("int")
+def _as_column(value: Column | str) -> Column:
+    return F.expr(value) if isinstance(value, str) else value

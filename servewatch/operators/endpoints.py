@@ -1,52 +1,44 @@
 """Endpoint records: listing them, looking them up, and working out how traffic changes them."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from servewatch.functions import identity
+from servewatch.functions import exprs, identity
 from servewatch.functions.json_values import text_list
 from servewatch.functions.maps import merge_maps
-from servewatch.operators.activity import final_counters, window_metrics
-from servewatch.schemas import ARRIVAL
+from servewatch.operators.activity import FINAL_COUNTERS, window_metrics
+
+# The number of feature names in an endpoint record; 0 unless it holds a JSON list of strings.
+NAME_COUNT = f"coalesce(array_size({text_list('feature_names')}), 0)"
 
 
 def list_endpoints(events: DataFrame) -> DataFrame:
     """The endpoints that events name, valid or not, with their id, readable key and number of events."""
-    uri = F.col("function_uri")
     return (
         events.where("function_uri IS NOT NULL AND model IS NOT NULL")
-        .groupBy(uri, "model", identity.versioned_model(F.col("model"), F.col("version")).alias("versioned_model"))
-        .agg(F.count("*").alias("event_count"))
-        .select(
-            uri,
-            "model",
-            "versioned_model",
-            identity.endpoint_id(uri, F.col("versioned_model")).alias("endpoint_id"),
-            identity.project_name(uri).alias("project"),
-            identity.function_name(uri).alias("function_name"),
-            identity.function_tag(uri).alias("tag"),
-            identity.endpoint_key(uri, "model").alias("endpoint_key"),
-            "event_count",
+        .selectExpr("function_uri", "model", f"{identity.versioned_model('model', 'version')} AS versioned_model")
+        .groupBy("function_uri", "model", "versioned_model")
+        .count()
+        .selectExpr(
+            "* EXCEPT (count)",
+            f"{identity.endpoint_id('function_uri', 'versioned_model')} AS endpoint_id",
+            f"{identity.project_name('function_uri')} AS project",
+            f"{identity.function_name('function_uri')} AS function_name",
+            f"{identity.function_tag('function_uri')} AS tag",
+            f"{identity.endpoint_key('function_uri', 'model')} AS endpoint_key",
+            "count AS event_count",
         )
     )
 
 
-def name_count() -> Column:
-    """The number of feature names in an endpoint record; 0 unless it holds a JSON list of strings."""
-    return F.zeroifnull(F.array_size(text_list("feature_names")))
-
-
 def look_up_endpoints(requests: DataFrame, records: DataFrame) -> DataFrame:
     """Sorts endpoints into ``active`` (record and traffic), ``unregistered`` (no record) and ``silent``."""
-    traffic = requests.groupBy("endpoint_id").agg(F.count("*").alias("event_count"))
-    stored = records.select(
+    traffic = requests.groupBy("endpoint_id").count()
+    return traffic.join(records.selectExpr("*", f"{NAME_COUNT} AS name_count"), "endpoint_id", "full").selectExpr(
         "endpoint_id",
-        *(F.col(name).alias(f"stored_{name}") for name in ("first_request", "last_request", "error_count")),
-        name_count().alias("name_count"),
-    )
-    status = F.when(F.isnull("name_count"), "unregistered").when(F.isnull("event_count"), "silent").otherwise("active")
-    return traffic.join(stored, "endpoint_id", "full").select(
-        "endpoint_id", status.alias("status"), F.zeroifnull("event_count").alias("event_count"), *stored.columns[1:]
+        "CASE WHEN name_count IS NULL THEN 'unregistered' WHEN count IS NULL THEN 'silent' ELSE 'active' END AS status",
+        "coalesce(count, 0) AS event_count",
+        *(f"{name} AS stored_{name}" for name in ("first_request", "last_request", "error_count")),
+        "name_count",
     )
 
 
@@ -54,11 +46,11 @@ def label_updates(requests: DataFrame) -> DataFrame:
     """Per endpoint, ``label_cells``: the last value sent for each label key by a request with predictions."""
     return (
         requests.where("prediction_count > 0")
-        .select("endpoint_id", *ARRIVAL, F.explode("labels").alias("key", "value"))
+        .selectExpr("endpoint_id", "seq", "item", "explode(labels) AS (key, value)")
         .groupBy("endpoint_id", "key")
-        .agg(F.max_by("value", F.struct(*ARRIVAL)).alias("value"))
+        .agg(*exprs("max_by(value, struct(seq, item)) AS value"))
         .groupBy("endpoint_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("label_cells"))
+        .agg(*exprs("map_from_entries(collect_list(struct(key, value))) AS label_cells"))
     )
 
 
@@ -67,45 +59,36 @@ def patch_records(records: DataFrame, updates: DataFrame) -> DataFrame:
 
     Columns that are sent win, even if null. ``label_cells`` is merged key by key.
     """
-
-    def patched(name: str) -> Column:
-        if name not in updates.columns:
-            return F.col(f"stored.{name}")
-        return merge_maps(f"stored.{name}", name) if name == "label_cells" else F.col(name)
-
-    return _with_stored(updates, records).select(*(patched(name).alias(name) for name in records.columns))
+    values = {name: name if name in updates.columns else f"stored.{name}" for name in records.columns}
+    if "label_cells" in updates.columns:
+        values["label_cells"] = merge_maps("stored.label_cells", "label_cells")
+    return _with_stored(updates, records).selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
 
 
 def updated_records(records: DataFrame, tracked: DataFrame) -> DataFrame:
-    """The whole record of each endpoint in ``tracked``: requests with counters, window totals and names.
+    """The whole record of each endpoint in ``tracked``: requests with counters, window totals and feature names.
 
     Counters follow the last request, valid or not. The status follows the last prediction and stays as it is
-    without one. Feature names are written only where none were registered.
+    without one. Feature names are written only where they were generated.
     """
-    status = {
-        **{name: F.col(name) for name in ("function_uri", "model", "model_class", "event_time", "labels")},
-        **window_metrics(F.col("prediction_count") - 1),
-    }
+    status = {name: name for name in ("function_uri", "model", "model_class", "event_time", "labels")}
+    status |= window_metrics(pos="prediction_count - 1")
+    fields = ", ".join(["feature_names", "origin", *(f"{value} AS {name}" for name, value in status.items())])
     latest = tracked.groupBy("endpoint_id").agg(
-        final_counters().alias("counters"),
-        F.max_by(
-            F.struct("feature_names", *(value.alias(name) for name, value in status.items())),
-            F.when(F.col("prediction_count") > 0, F.struct(*ARRIVAL)),
-        ).alias("status"),
+        *exprs(
+            f"{FINAL_COUNTERS} AS counters",
+            f"max_by(struct({fields}), struct(seq, item)) FILTER (WHERE prediction_count > 0) AS status",
+        )
     )
     sent = {name: f"status.{name}" for name in status} | {"labels": "to_json(status.labels)"}
-    keeps_names = (F.array_size(text_list("stored.feature_names")) > 0) | F.expr(
-        "zeroifnull(array_size(status.feature_names)) = 0"
-    )
-    names = F.when(keeps_names, F.col("stored.feature_names")).otherwise(F.to_json("status.feature_names"))
-    return _with_stored(latest.join(label_updates(tracked), "endpoint_id", "left"), records).select(
+    return _with_stored(latest.join(label_updates(tracked), "endpoint_id", "left"), records).selectExpr(
         "endpoint_id",
         "counters.*",
-        *(F.expr(f"IF(status IS NULL, stored.{name}, {value}) AS {name}") for name, value in sent.items()),
-        names.alias("feature_names"),
-        merge_maps("stored.label_cells", "label_cells").alias("label_cells"),
+        *(f"IF(status IS NULL, stored.{name}, {value}) AS {name}" for name, value in sent.items()),
+        "IF(status.origin = 'generated', to_json(status.feature_names), stored.feature_names) AS feature_names",
+        f"{merge_maps('stored.label_cells', 'label_cells')} AS label_cells",
     )
 
 
 def _with_stored(updates: DataFrame, records: DataFrame) -> DataFrame:
-    return updates.join(records.select("endpoint_id", F.struct("*").alias("stored")), "endpoint_id", "left")
+    return updates.join(records.selectExpr("endpoint_id", "struct(*) AS stored"), "endpoint_id", "left")

@@ -1,9 +1,8 @@
 """From inference events to requests and predictions. Nothing here shuffles, so all of it also runs on streams."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from servewatch.functions import identity
+from servewatch.functions import identity, named
 from servewatch.functions.maps import empty_if_null
 from servewatch.functions.times import parse_event_time
 
@@ -27,58 +26,45 @@ def check_events(events: DataFrame) -> DataFrame:
     """
     reasons = {"malformed": "malformed", **REJECT_REASONS} if "malformed" in events.columns else REJECT_REASONS
     verdict = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in reasons.items())
-    model = identity.versioned_model(F.col("model"), F.col("version"))
-    return (
-        events.withColumns(
-            {
-                "item": F.col("item") if "item" in events.columns else F.lit(0),
-                "endpoint_id": identity.endpoint_id(F.col("function_uri"), model),
-                "event_time": parse_event_time(F.col("when_text")),
-            }
-        )
-        .withColumn("reject_reason", F.expr(f"CASE {verdict} END"))
-        .drop("malformed")
+    derived = named(
+        item="item" if "item" in events.columns else "0",
+        endpoint_id=identity.endpoint_id("function_uri", identity.versioned_model("model", "version")),
+        event_time=parse_event_time("when_text"),
     )
+    return events.withColumns(derived).selectExpr("*", f"CASE {verdict} END AS reject_reason").drop("malformed")
 
 
 def rejected_events(checked: DataFrame) -> DataFrame:
     """The rejected rows with their reason and, if they came as messages, the original payload."""
     from_messages = {"received_at": "timestamp", "payload": "string"}
-    absent = {name: F.lit(None).cast(kind) for name, kind in from_messages.items() if name not in checked.columns}
-    return (
-        checked.where("reject_reason IS NOT NULL")
-        .withColumns(absent)
-        .select("seq", "item", "received_at", "endpoint_id", "reject_reason", "payload")
+    received_at, payload = (
+        name if name in checked.columns else f"CAST(NULL AS {kind}) AS {name}" for name, kind in from_messages.items()
     )
+    rejects = checked.where("reject_reason IS NOT NULL")
+    return rejects.selectExpr("seq", "item", received_at, "endpoint_id", "reject_reason", payload)
 
 
-def to_requests(checked: DataFrame) -> DataFrame:
-    """Flattens checked events into request rows and fills in defaults.
+def checked_requests(events: DataFrame) -> DataFrame:
+    """One flat request row per event, valid or not, with defaults filled in.
 
-    ``prediction_count`` is the length of the shorter of ``inputs`` and ``outputs``, and 0 for a rejected event.
+    ``prediction_count`` is the length of the shorter of ``inputs`` and ``outputs``, and 0 for a rejected event. Of
+    the messages' payloads only those of rejects are kept.
     """
-    paired = F.least(F.array_size("request.inputs"), F.array_size("resp.outputs"))
-    return checked.withColumns(
-        {
-            "model_class": F.coalesce(F.nullif("model_class", F.lit("")), "class"),
-            "request_id": F.col("request.id"),
-            "latency": F.col("microsec"),
-            "inputs": F.col("request.inputs"),
-            "outputs": F.col("resp.outputs"),
-            "prediction_count": F.when(F.isnull("reject_reason"), paired).otherwise(0),
-            "labels": empty_if_null("labels"),
-            "metrics": empty_if_null("metrics"),
-            "entities": empty_if_null("request.entities"),
-        }
-    ).drop("version", "class", "when_text", "microsec", "request", "resp", "error")
-
-
-def checked_requests(events: DataFrame) -> DataFrame:
-    """One request row per event, valid or not. Of the messages' payloads only those of rejects are kept."""
-    requests = to_requests(check_events(events))
-    if "payload" not in requests.columns:
-        return requests
-    return requests.withColumn("payload", F.when(F.isnotnull("reject_reason"), F.col("payload")))
+    flat = named(
+        model_class="IF(model_class != '', model_class, class)",
+        request_id="request.id",
+        latency="microsec",
+        inputs="request.inputs",
+        outputs="resp.outputs",
+        prediction_count="IF(reject_reason IS NULL, least(array_size(request.inputs), array_size(resp.outputs)), 0)",
+        labels=empty_if_null("labels"),
+        metrics=empty_if_null("metrics"),
+        entities=empty_if_null("request.entities"),
+    )
+    if "payload" in events.columns:
+        flat |= named(payload="IF(reject_reason IS NULL, NULL, payload)")
+    nested = ("version", "class", "when_text", "microsec", "request", "resp", "error")
+    return check_events(events).withColumns(flat).drop(*nested)
 
 
 def valid_requests(events: DataFrame) -> DataFrame:
@@ -93,9 +79,7 @@ def endpoint_requests(events: DataFrame) -> DataFrame:
 
 def to_predictions(requests: DataFrame) -> DataFrame:
     """One row per input vector and its output, as ``pos``, ``features`` and ``prediction``."""
-    pairs = F.slice(F.arrays_zip("inputs", "outputs"), 1, F.col("prediction_count"))
-    return (
-        requests.select("*", F.posexplode(pairs).alias("pos", "pair"))
-        .withColumns({"features": F.col("pair.inputs"), "prediction": F.col("pair.outputs")})
-        .drop("inputs", "outputs", "pair")
+    pairs = "posexplode(slice(arrays_zip(inputs, outputs), 1, prediction_count)) AS (pos, pair)"
+    return requests.selectExpr("*", pairs).selectExpr(
+        "* EXCEPT (inputs, outputs, pair)", "pair.inputs AS features", "pair.outputs AS prediction"
     )

@@ -1,72 +1,68 @@
 """Counting values into histograms.
 
 The input has a map ``named_features``. Edges are joined to its rows before the map is exploded, so the join moves
-one row per prediction and not one per value, and the counts are added up in each task before they are shuffled.
+one row per prediction and not one per value. Each task then keeps one row of counters per histogram, and only
+those rows are shuffled.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from servewatch.functions import exprs, literal, named, quoted
 from servewatch.functions.binning import DEFAULT_BINS, bin_index, equal_width_edges
 from servewatch.operators.archive import finite_feature_values
 from servewatch.scaling.joins import lookup_join
 from servewatch.schemas import PREDICTION_KEY
 from servewatch.sources.workspace import materialize
 
+# The most counters in one aggregation row. Longer histograms are counted in several pages and put together after.
+_MAX_PAGE_BINS = 32
+
 
 def as_feature(rows: DataFrame, column: str) -> DataFrame:
     """Presents one numeric column as the only feature, so that outputs and labels are counted like inputs."""
-    return rows.withColumn("named_features", F.create_map(F.lit(column), column))
+    return rows.withColumns(named(named_features=f"map({literal(column)}, {quoted(column)})"))
 
 
 def fit_edges(rows: DataFrame, keys: Sequence[str], bins: int = DEFAULT_BINS) -> DataFrame:
     """Equal-width ``edges`` over the range of the finite values of each key and feature."""
-    edges = equal_width_edges(F.min("value"), F.max("value"), bins)
-    return materialize(finite_feature_values(rows, keys).groupBy(*keys, "feature").agg(edges.alias("edges")))
+    edges = exprs(f"{equal_width_edges('min(value)', 'max(value)', bins)} AS edges")
+    return materialize(finite_feature_values(rows, keys).groupBy(*keys, "feature").agg(*edges))
 
 
-def count_bins(
+def count_histograms(
     rows: DataFrame,
     edges: DataFrame,
     on: Sequence[str],
     by: Sequence[str] = (),
     spread_by: Sequence[str] = PREDICTION_KEY,
+    max_bins: int | None = None,
 ) -> DataFrame:
-    """The ``value_count`` of each filled ``bin``, out of ``bins``, per ``on`` and ``by`` columns and feature.
+    """The ``value_count`` and the ``counts`` of all bins per ``on`` and ``by`` columns and feature.
 
-    ``edges`` has one row per ``on`` columns and feature. Values without edges or that are not finite are skipped.
+    ``edges`` has one row per ``on`` columns and feature; ``max_bins`` saves looking up how long they get. Values
+    that are not finite or have no edges are skipped.
     """
-    packed = edges.groupBy(*on).agg(F.map_from_entries(F.collect_list(F.struct("feature", "edges"))).alias("edges"))
-    own_edges = F.col("edges")
-    return (
+    max_bins = max_bins or edges.selectExpr("max(array_size(edges)) - 1").first()[0] or 1
+    page = min(max_bins, _MAX_PAGE_BINS)
+    keys = [*on, *by, "feature"]
+    packed = edges.groupBy(*on).agg(*exprs("map_from_entries(collect_list(struct(feature, edges))) AS edges"))
+    counters = ", ".join(f"count_if(slot = {slot})" for slot in range(page))
+    pages = (
         finite_feature_values(lookup_join(rows, packed, on, spread_by=spread_by), [*on, *by, "edges"])
-        .withColumn("edges", F.try_element_at("edges", "feature"))
-        .where(own_edges.isNotNull())
-        .withColumns({"bins": F.array_size(own_edges) - 1, "bin": bin_index(F.col("value"), own_edges)})
-        .groupBy(*on, *by, "feature", "bins", "bin")
-        .agg(F.count("*").alias("value_count"))
+        .selectExpr(*keys, "value", "try_element_at(edges, feature) AS edges")
+        .where("edges IS NOT NULL")
+        .selectExpr(*keys, "array_size(edges) - 1 AS bins", f"{bin_index('value', 'edges')} AS bin")
+        .selectExpr(*keys, "bins", f"bin DIV {page} AS page", f"bin % {page} AS slot")
+        .groupBy(*keys, "bins", "page")
+        .agg(*exprs("count(*) AS value_count", f"array({counters}) AS counts"))
     )
-
-
-def to_histograms(bin_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key and feature with its ``value_count`` and the ``counts`` of all bins, empty ones included."""
-    filled = F.map_from_entries(F.collect_list(F.struct("bin", "value_count")))
+    if page == max_bins:
+        return pages.selectExpr(*keys, "value_count", "slice(counts, 1, bins) AS counts")
+    count = f"coalesce(try_element_at(pages, bin DIV {page})[bin % {page}], 0)"
     return (
-        bin_counts.groupBy(*keys, "feature")
-        .agg(F.sum("value_count").alias("value_count"), F.max("bins").alias("bins"), filled.alias("filled"))
-        .withColumn("counts", F.expr("transform(sequence(0, bins - 1), bin -> zeroifnull(try_element_at(filled, bin)))"))
-        .drop("bins", "filled")
+        pages.groupBy(*keys, "bins")
+        .agg(*exprs("sum(value_count) AS value_count", "map_from_entries(collect_list(struct(page, counts))) AS pages"))
+        .selectExpr(*keys, "value_count", f"transform(sequence(0, bins - 1), bin -> {count}) AS counts")
     )
-
-
-def count_histograms(
-    rows: DataFrame,
-    edges: DataFrame,
-    on: Sequence[str],
-    by: Sequence[str] = (),
-    spread_by: Sequence[str] = PREDICTION_KEY,
-) -> DataFrame:
-    """``count_bins`` followed by ``to_histograms``."""
-    return to_histograms(count_bins(rows, edges, on, by, spread_by), [*on, *by])

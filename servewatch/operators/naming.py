@@ -1,13 +1,14 @@
 """Feature names: which position of an endpoint's input vectors is called what."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from servewatch.functions import exprs
 from servewatch.functions.json_values import text_list
 from servewatch.functions.maps import zip_to_map
 from servewatch.operators.events import to_predictions
 from servewatch.scaling.joins import lookup_join
 from servewatch.schemas import ARRIVAL
+from servewatch.sources.workspace import materialize
 
 
 def resolve_feature_names(requests: DataFrame, records: DataFrame, how: str = "left") -> DataFrame:
@@ -16,66 +17,60 @@ def resolve_feature_names(requests: DataFrame, records: DataFrame, how: str = "l
     Names in the endpoint's record are ``registered``. Without any, they are ``generated`` as f0, f1, ... from
     the first vector that has values; without such a vector the list is empty and the origin is ``none``.
     """
-    widths = F.transform(F.slice("inputs", 1, F.col("prediction_count")), lambda vector: F.array_size(vector))
-    width = F.col("width")
-    first_widths = (
+    first_width = "array_size(get(filter(slice(inputs, 1, prediction_count), vector -> array_size(vector) > 0), 0))"
+    widths = (
         requests.where("prediction_count > 0")
-        .withColumn("width", F.get(F.filter(widths, lambda size: size > 0), 0))
+        .selectExpr("endpoint_id", "seq", "item", f"{first_width} AS width")
         .groupBy("endpoint_id")
-        .agg(F.min_by(width, F.when(width.isNotNull(), F.struct(*ARRIVAL))).alias("width"))
+        .agg(*exprs("min_by(width, struct(seq, item)) FILTER (WHERE width > 0) AS width"))
     )
-    stored = records.select("endpoint_id", text_list("feature_names").alias("stored"))
-    is_registered = F.array_size("stored") > 0
-    generated = F.transform(F.array_repeat(F.lit("f"), F.zeroifnull(width)), lambda f, i: F.concat(f, i.cast("string")))
-    return first_widths.join(stored, "endpoint_id", how).select(
-        "endpoint_id",
-        F.when(is_registered, F.col("stored")).otherwise(generated).alias("feature_names"),
-        F.when(is_registered, "registered").when(width.isNotNull(), "generated").otherwise("none").alias("origin"),
+    stored = records.selectExpr("endpoint_id", f"{text_list('feature_names')} AS stored")
+    generated = "transform(array_repeat('f', coalesce(width, 0)), (prefix, i) -> concat(prefix, i))"
+    return materialize(
+        widths.join(stored, "endpoint_id", how).selectExpr(
+            "endpoint_id",
+            f"IF(array_size(stored) > 0, stored, {generated}) AS feature_names",
+            "IF(array_size(stored) > 0, 'registered', IF(width > 0, 'generated', 'none')) AS origin",
+        )
     )
 
 
 def generated_name_updates(names: DataFrame) -> DataFrame:
     """The newly generated names as the JSON text that endpoint records hold."""
-    return names.where("origin = 'generated'").select("endpoint_id", F.to_json("feature_names").alias("feature_names"))
+    return names.where("origin = 'generated'").selectExpr("endpoint_id", "to_json(feature_names) AS feature_names")
 
 
 def attach_feature_names(requests: DataFrame, names: DataFrame) -> DataFrame:
-    """Adds each endpoint's ``feature_names`` to its requests."""
-    return lookup_join(requests, names.select("endpoint_id", "feature_names"), ["endpoint_id"], "left", ARRIVAL)
+    """Adds each endpoint's ``feature_names`` and their ``origin`` to its requests."""
+    return lookup_join(requests, names, ["endpoint_id"], "left", ARRIVAL)
 
 
 def to_named_predictions(requests: DataFrame) -> DataFrame:
     """Predictions of requests that carry ``feature_names``, with the vector as the map ``named_features``."""
-    predictions = to_predictions(requests)
-    return predictions.withColumn("named_features", zip_to_map("feature_names", "features")).drop("feature_names")
+    named_features = zip_to_map("feature_names", "features")
+    return to_predictions(requests).selectExpr("* EXCEPT (feature_names)", f"{named_features} AS named_features")
 
 
 def audit_request_shapes(requests: DataFrame) -> DataFrame:
     """Counts, per endpoint, what is lost when inputs, outputs and ``feature_names`` differ in length."""
-    name_count = F.col("name_count")
-    surplus = F.array_size("inputs") - F.array_size("outputs")
-    vectors = F.slice("inputs", 1, F.col("prediction_count"))
-    # Requests without predictions keep one row; request-level figures are taken from each request's first row.
-    per_vector = requests.select(
+    # A request without predictions keeps one row, and figures about requests are taken from each one's first row.
+    vectors = requests.selectExpr(
         "endpoint_id",
-        F.zeroifnull(F.array_size("feature_names")).alias("name_count"),
-        surplus.alias("surplus"),
-        F.posexplode_outer(vectors).alias("pos", "vector"),
-    )
-    is_first = F.zeroifnull("pos") == 0
-    request_surplus = F.when(is_first, F.col("surplus"))
-    extra_values = F.array_size("vector") - name_count
-    return (
-        per_vector.groupBy("endpoint_id")
-        .agg(
-            F.count_if(is_first).alias("request_count"),
-            F.count_if(F.isnull("pos")).alias("empty_requests"),
-            F.sum(F.greatest(request_surplus, F.lit(0))).alias("dropped_inputs"),
-            F.sum(F.greatest(-request_surplus, F.lit(0))).alias("dropped_outputs"),
-            F.max(name_count).alias("name_count"),
-            F.count_if(F.isnotnull("pos") & F.isnull("vector")).alias("null_vectors"),
-            F.count_if(extra_values < 0).alias("short_vectors"),
-            F.count_if(extra_values > 0).alias("long_vectors"),
-            F.sum(F.greatest(extra_values, F.lit(0))).alias("unnamed_values"),
+        "coalesce(array_size(feature_names), 0) AS names",
+        "array_size(inputs) - prediction_count AS spare_inputs",
+        "array_size(outputs) - prediction_count AS spare_outputs",
+        "posexplode_outer(slice(inputs, 1, prediction_count)) AS (pos, vector)",
+    ).selectExpr("*", "coalesce(pos, 0) = 0 AS is_first")
+    return vectors.groupBy("endpoint_id").agg(
+        *exprs(
+            "count_if(is_first) AS request_count",
+            "count_if(pos IS NULL) AS empty_requests",
+            "sum(spare_inputs) FILTER (WHERE is_first) AS dropped_inputs",
+            "sum(spare_outputs) FILTER (WHERE is_first) AS dropped_outputs",
+            "max(names) AS name_count",
+            "count_if(pos IS NOT NULL AND vector IS NULL) AS null_vectors",
+            "count_if(array_size(vector) < names) AS short_vectors",
+            "count_if(array_size(vector) > names) AS long_vectors",
+            "sum(greatest(array_size(vector) - names, 0)) AS unnamed_values",
         )
     )

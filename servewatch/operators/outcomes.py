@@ -1,29 +1,26 @@
 """Predictions against the true outcomes that are reported later."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from servewatch.functions.numeric import is_finite
+from servewatch.functions import exprs
+from servewatch.functions.numeric import clamp, is_finite
 from servewatch.functions.times import utc_date
-from servewatch.operators.drift import COMPARISON_DECIMALS, FEATURE_KEY
+from servewatch.operators.drift import comparable
 from servewatch.scaling.joins import lookup_join
 from servewatch.scaling.running import OrderedScan, running_sum
-from servewatch.schemas import ARRIVAL
+from servewatch.schemas import FEATURE_KEY, OUTCOME_KEY
 from servewatch.sources.workspace import materialize
 
-# How feedback refers to a prediction.
-OUTCOME_KEY = ["endpoint_id", "request_id", "pos"]
-
 
 def usable_feedback(feedback: DataFrame) -> DataFrame:
     """The feedback rows that name a prediction and have a finite label."""
-    return feedback.dropna(subset=OUTCOME_KEY).where(is_finite("label"))
+    return feedback.where(" AND ".join([is_finite("label"), *(f"{key} IS NOT NULL" for key in OUTCOME_KEY)]))
 
 
 def final_labels(feedback: DataFrame) -> DataFrame:
     """One ``label`` per prediction: the latest usable one, so corrections replace what they correct."""
-    latest = F.max_by("label", F.struct("labeled_at", "feedback_id"))
-    return usable_feedback(feedback).groupBy(*OUTCOME_KEY).agg(latest.alias("label"))
+    latest = exprs("max_by(label, struct(labeled_at, feedback_id)) AS label")
+    return usable_feedback(feedback).groupBy(*OUTCOME_KEY).agg(*latest)
 
 
 def labeled_predictions(archive: DataFrame, feedback: DataFrame) -> DataFrame:
@@ -32,34 +29,31 @@ def labeled_predictions(archive: DataFrame, feedback: DataFrame) -> DataFrame:
     ``is_binary`` marks the predictions of classifiers whose label is 0 or 1. Both sides are reduced to one row
     per key before the join, so no amount of copies or corrections can skew it.
     """
-    columns = F.struct("prediction", "event_time", F.expr("model_class <=> 'classifier' AS is_classifier"))
-    first = archive.groupBy(*OUTCOME_KEY).agg(F.min_by(columns, F.struct(*ARRIVAL)).alias("first"))
-    return (
-        lookup_join(first.where(is_finite("first.prediction")), final_labels(feedback), OUTCOME_KEY)
-        .selectExpr(*OUTCOME_KEY, "first.prediction", "first.event_time", "label", "first.is_classifier AND label IN (0, 1) AS is_binary")
-    )
+    sending = "struct(prediction, event_time, model_class <=> 'classifier' AS is_classifier)"
+    first = archive.groupBy(*OUTCOME_KEY).agg(*exprs(f"min_by({sending}, struct(seq, item)) AS first"))
+    # Both aggregations leave their rows sorted by the key, so a merge join adds neither a shuffle nor a sort.
+    joined = first.where(is_finite("first.prediction")).join(final_labels(feedback).hint("merge"), list(OUTCOME_KEY))
+    is_binary = "first.is_classifier AND label IN (0, 1) AS is_binary"
+    return joined.selectExpr(*OUTCOME_KEY, "first.prediction", "first.event_time", "label", is_binary)
 
 
 def daily_performance(labeled: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Error per endpoint and UTC day, and the accuracy of classifiers that say 1 from ``threshold`` up."""
-    error = F.col("prediction") - F.col("label")
-    is_right = (F.col("prediction") >= threshold) == (F.col("label") == 1)
-    return labeled.groupBy("endpoint_id", utc_date("event_time").alias("event_date")).agg(
-        F.count("*").alias("labeled_count"),
-        F.avg(F.abs(error)).alias("mae"),
-        F.sqrt(F.avg(error * error)).alias("rmse"),
-        F.count_if("is_binary").alias("binary_count"),
-        F.avg(F.when(F.col("is_binary"), is_right.cast("double"))).alias("accuracy"),
+    return labeled.groupBy(*exprs("endpoint_id", f"{utc_date('event_time')} AS event_date")).agg(
+        *exprs(
+            "count(*) AS labeled_count",
+            "avg(abs(prediction - label)) AS mae",
+            "sqrt(avg(pow(prediction - label, 2))) AS rmse",
+            "count_if(is_binary) AS binary_count",
+            f"avg(double((prediction >= {threshold}D) = (label = 1))) FILTER (WHERE is_binary) AS accuracy",
+        )
     )
 
 
-def tally_scores(rows: DataFrame, score: str, is_positive: Column) -> DataFrame:
+def tally_scores(rows: DataFrame, score: str, is_positive: str) -> DataFrame:
     """``positives`` and ``negatives`` per endpoint and distinct ``score``."""
-    return materialize(
-        rows.groupBy("endpoint_id", F.col(score).alias("score")).agg(
-            F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives")
-        )
-    )
+    tallies = exprs(f"count_if({is_positive}) AS positives", f"count_if(NOT ({is_positive})) AS negatives")
+    return materialize(rows.groupBy(*exprs("endpoint_id", f"{score} AS score")).agg(*tallies))
 
 
 def ranking_quality(tallies: DataFrame) -> DataFrame:
@@ -67,30 +61,27 @@ def ranking_quality(tallies: DataFrame) -> DataFrame:
 
     A running count of the negatives below each score stands in for comparing all pairs; ties count one half.
     """
-    ranked = OrderedScan.plan(tallies, "endpoint_id", ["score"]).running(
-        tallies, {"negatives_so_far": running_sum(F.col("negatives"))}
-    )
+    scan = OrderedScan.plan(tallies, "endpoint_id", ["score"])
+    ranked = scan.running(tallies, {"so_far": running_sum("negatives")})
     return ranked.groupBy("endpoint_id").agg(
-        F.sum("positives").alias("positive_count"),
-        F.sum("negatives").alias("negative_count"),
-        F.expr("try_divide(sum(positives * (negatives_so_far - negatives / 2)), double(sum(positives)) * sum(negatives)) AS auc"),
-        F.expr("sum(positives * pow(1 - score, 2) + negatives * pow(score, 2)) / sum(positives + negatives) AS brier"),
+        *exprs(
+            "sum(positives) AS positive_count",
+            "sum(negatives) AS negative_count",
+            "try_divide(sum(positives * (so_far - negatives / 2)), double(sum(positives)) * sum(negatives)) AS auc",
+            "sum(positives * pow(1 - score, 2) + negatives * pow(score, 2)) / sum(positives + negatives) AS brier",
+        )
     )
 
 
 def correlate_drift_with_error(daily_drift: DataFrame, performance: DataFrame, min_days: int = 5) -> DataFrame:
     """Pearson correlation, over days, of each feature's total variation distance and its model's mean error."""
-    days = lookup_join(daily_drift.where("tvd IS NOT NULL"), performance, ["endpoint_id", "event_date"]).select(
-        *FEATURE_KEY, *(F.round(name, COMPARISON_DECIMALS).alias(name) for name in ("tvd", "mae"))
-    )
-    correlation = F.expr("greatest(-1D, least(1D, try_divide(covar_pop(tvd, mae), stddev_pop(tvd) * stddev_pop(mae))))")
-    return (
-        days.groupBy(*FEATURE_KEY)
-        .agg(
-            F.count("*").cast("int").alias("day_count"),
-            F.avg("tvd").alias("mean_tvd"),
-            F.avg("mae").alias("mean_mae"),
-            F.when(F.expr("min(tvd) < max(tvd) AND min(mae) < max(mae)"), correlation).alias("correlation"),
-        )
-        .where(F.col("day_count") >= min_days)
+    days = lookup_join(daily_drift.where("tvd IS NOT NULL"), performance, ["endpoint_id", "event_date"])
+    correlation = clamp("try_divide(covar_pop(tvd, mae), stddev_pop(tvd) * stddev_pop(mae))", -1, 1)
+    figures = exprs(
+        "int(count(*)) AS day_count",
+        "avg(tvd) AS mean_tvd",
+        "avg(mae) AS mean_mae",
+        f"IF(min(tvd) < max(tvd) AND min(mae) < max(mae), {correlation}, NULL) AS correlation",
     )
+    rounded = days.selectExpr(*FEATURE_KEY, f"{comparable('tvd')} AS tvd", f"{comparable('mae')} AS mae")
+    return rounded.groupBy(*FEATURE_KEY).agg(*figures).where(f"day_count >= {min_days}")

@@ -3,51 +3,45 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from servewatch.functions import exprs, literal, named
 from servewatch.functions.binning import DEFAULT_BINS, equal_width_edges
 from servewatch.functions.numeric import add_counts, count_total, is_finite
 from servewatch.operators.archive import feature_values
 from servewatch.operators.histograms import count_histograms
 from servewatch.scaling.joins import lookup_join
-from servewatch.schemas import PREDICTION_KEY
+from servewatch.schemas import FEATURE_KEY, PREDICTION_KEY
 from servewatch.sources.workspace import materialize
 
-_FEATURE_KEY = ["endpoint_id", "feature"]
-
 
 def baselines_of_kind(baselines: DataFrame, kind: str = "feature") -> DataFrame:
     """The baseline rows of the inputs (``feature``), of the output (``prediction``) or of the outcome (``label``)."""
-    chosen = baselines.where(F.col("kind") == kind)
-    return chosen if kind == "feature" else chosen.where(F.col("feature") == kind)
+    return baselines.where(f"kind = {literal(kind)} AND kind IN ('feature', feature)")
 
 
 def summarize_features(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation and range of the finite values of each key and feature."""
-    return (
-        feature_values(rows, keys)
-        .withColumn("value", F.when(is_finite("value"), F.col("value")))
-        .groupBy(*keys, "feature")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.avg("value").alias("mean"),
-            F.expr("IF(count(value) > 1 AND min(value) = max(value), 0D, stddev_samp(value))").alias("std"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
+    statistics = exprs(
+        "count(value) AS value_count",
+        "avg(value) AS mean",
+        "IF(count(value) > 1 AND min(value) = max(value), 0D, stddev_samp(value)) AS std",
+        "min(value) AS min_value",
+        "max(value) AS max_value",
     )
+    values = feature_values(rows, keys).selectExpr(*keys, "feature", f"IF({is_finite('value')}, value, NULL) AS value")
+    return values.groupBy(*keys, "feature").agg(*statistics)
 
 
 def profile_features(rows: DataFrame, keys: Sequence[str], bins: int = DEFAULT_BINS) -> DataFrame:
     """Summary statistics and an equal-width histogram (``counts``, ``edges``) of each key and feature with values."""
     summaries = materialize(_summaries_with_edges(rows, keys, bins))
-    counts = count_histograms(rows, summaries, keys).drop("value_count")
-    return lookup_join(counts, summaries, [*keys, "feature"]).select(*summaries.columns[:-1], "counts", "edges")
+    counts = count_histograms(rows, summaries, keys, max_bins=bins).drop("value_count")
+    return lookup_join(counts, summaries, [*keys, "feature"]).selectExpr("* EXCEPT (counts, edges)", "counts", "edges")
 
 
 def histogram_bins(profiles: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per bin of each profile, with its edges, its count and its share of the feature's values."""
-    return profiles.select("*", F.posexplode("counts").alias("bin", "bin_count")).selectExpr(
+    return profiles.selectExpr("*", "posexplode(counts) AS (bin, bin_count)").selectExpr(
         *keys,
         "feature",
         "bin",
@@ -64,67 +58,66 @@ def merge_into_baselines(rows: DataFrame, baselines: DataFrame, bins: int = DEFA
     An existing baseline keeps its edges; a feature without one gets equal-width edges over its values. Summary
     statistics are pooled, weighing the old ones by the old histogram, because ``row_count`` may be stale.
     """
-    old = baselines_of_kind(baselines).withColumn("n", count_total("counts"))
-    old = old.select(*_FEATURE_KEY, F.struct("n", "mean", "std", "min_value", "max_value", "counts", "edges").alias("old"))
-    targets = materialize(
-        lookup_join(_summaries_with_edges(rows, ["endpoint_id"], bins), old, _FEATURE_KEY, "left").withColumn(
-            "edges", F.coalesce("old.edges", "edges")
-        )
+    old = baselines_of_kind(baselines).selectExpr(
+        *FEATURE_KEY, f"struct({count_total('counts')} AS n, mean, std, min_value, max_value, counts, edges) AS old"
     )
+    paired = lookup_join(_summaries_with_edges(rows, ["endpoint_id"], bins), old, FEATURE_KEY, "left")
+    targets = materialize(paired.withColumns(named(edges="coalesce(old.edges, edges)")))
     added = count_histograms(rows, targets, ["endpoint_id"]).drop("value_count")
     pooled_mean = "(old.n * old.mean + value_count * mean) / (old.n + value_count)"
     pooled_std = """sqrt((
-        (old.n - 1) * pow(old.std, 2) + (value_count - 1) * pow(zeroifnull(std), 2)
+        (old.n - 1) * pow(old.std, 2) + (value_count - 1) * pow(coalesce(std, 0), 2)
         + pow(mean - old.mean, 2) * old.n * value_count / (old.n + value_count)
     ) / (old.n + value_count - 1))"""
-    return lookup_join(added, targets, _FEATURE_KEY).select(
+    return lookup_join(added, targets, FEATURE_KEY).selectExpr(
         "endpoint_id",
-        F.lit("feature").alias("kind"),
+        "'feature' AS kind",
         "feature",
-        F.expr("zeroifnull(old.n) + value_count AS row_count"),
-        F.expr(f"IF(old.n > 0, {pooled_mean}, mean) AS mean"),
-        F.expr(f"IF(old.n > 0, {pooled_std}, std) AS std"),
-        F.least("old.min_value", "min_value").alias("min_value"),
-        F.greatest("old.max_value", "max_value").alias("max_value"),
-        F.coalesce(add_counts("old.counts", "counts"), "counts").alias("counts"),
+        "coalesce(old.n, 0) + value_count AS row_count",
+        f"IF(old.n > 0, {pooled_mean}, mean) AS mean",
+        f"IF(old.n > 0, {pooled_std}, std) AS std",
+        "least(old.min_value, min_value) AS min_value",
+        "greatest(old.max_value, max_value) AS max_value",
+        f"coalesce({add_counts('old.counts', 'counts')}, counts) AS counts",
         "edges",
-        F.expr("IF(old IS NULL, 'inserted', 'updated') AS action"),
-        F.col("value_count").alias("added_count"),
+        "IF(old IS NULL, 'inserted', 'updated') AS action",
+        "value_count AS added_count",
     )
 
 
 def assess_quality(rows: DataFrame, baselines: DataFrame) -> DataFrame:
     """Counts absent, null, NaN, infinite and out-of-range values of each feature that is served or expected."""
-    bounds = F.expr("struct(edges[0] AS low, element_at(edges, -1) AS high) AS bounds")
-    expected = baselines_of_kind(baselines).select(*_FEATURE_KEY, bounds)
-    packed = expected.groupBy("endpoint_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("feature", "bounds"))).alias("bounds")
-    )
-    value, finite = F.col("value"), is_finite("value")
     kinds = {
-        "null_count": value.isNull(),
-        "nan_count": F.isnan(value),
-        "infinite_count": F.abs(value) == float("inf"),
-        "finite_count": finite,
+        "null_count": "value IS NULL",
+        "nan_count": "isnan(value)",
+        "infinite_count": "abs(value) = double('Infinity')",
+        "finite_count": is_finite("value"),
     }
-    outside = {"below_count": finite & F.expr("value < bounds.low"), "above_count": finite & F.expr("value > bounds.high")}
+    outside = {
+        "below_count": f"{is_finite('value')} AND value < bounds.low",
+        "above_count": f"{is_finite('value')} AND value > bounds.high",
+    }
+    expected = baselines_of_kind(baselines).selectExpr(
+        *FEATURE_KEY, "struct(edges[0] AS low, element_at(edges, -1) AS high) AS bounds"
+    )
+    packed = expected.groupBy("endpoint_id").agg(*exprs("map_from_entries(collect_list((feature, bounds))) AS bounds"))
     served = (
         feature_values(lookup_join(rows, packed, ["endpoint_id"], "left", PREDICTION_KEY), ["endpoint_id", "bounds"])
-        .withColumn("bounds", F.try_element_at("bounds", "feature"))
-        .groupBy(*_FEATURE_KEY)
-        .agg(*(F.count_if(condition).alias(name) for name, condition in (kinds | outside).items()))
+        .selectExpr(*FEATURE_KEY, "value", "try_element_at(bounds, feature) AS bounds")
+        .groupBy(*FEATURE_KEY)
+        .agg(*exprs(*(f"count_if({condition}) AS {name}" for name, condition in (kinds | outside).items())))
     )
-    features = served.join(expected, _FEATURE_KEY, "full").fillna(0, [*kinds, *outside])
-    sizes = rows.groupBy("endpoint_id").agg(F.count("*").alias("row_count"))
-    return lookup_join(features, sizes, ["endpoint_id"]).select(
-        *_FEATURE_KEY,
+    features = served.join(expected, list(FEATURE_KEY), "full").fillna(0, [*kinds, *outside])
+    sizes = rows.groupBy("endpoint_id").agg(*exprs("count(*) AS row_count"))
+    return lookup_join(features, sizes, ["endpoint_id"]).selectExpr(
+        *FEATURE_KEY,
         "row_count",
-        F.expr(" - ".join(["row_count", *kinds])).alias("absent_count"),
+        f"{' - '.join(['row_count', *kinds])} AS absent_count",
         *kinds,
-        *(F.when(F.isnotnull("bounds"), F.col(name)).alias(name) for name in outside),
+        *(f"IF(bounds IS NULL, NULL, {name}) AS {name}" for name in outside),
     )
 
 
 def _summaries_with_edges(rows: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
-    edges = equal_width_edges(F.col("min_value"), F.col("max_value"), bins)
-    return summarize_features(rows, keys).where("value_count > 0").withColumn("edges", edges)
+    edges = equal_width_edges("min_value", "max_value", bins)
+    return summarize_features(rows, keys).where("value_count > 0").selectExpr("*", f"{edges} AS edges")

@@ -6,9 +6,9 @@ A document stays one row until the last step, so pairing and the feature check n
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from servewatch.functions import exprs, literal, quoted
 from servewatch.functions.distances import STANDARD_METRICS, Metric
 from servewatch.functions.numeric import count_total
 from servewatch.operators.drift import with_distances, with_weights
@@ -16,6 +16,8 @@ from servewatch.scaling.joins import lookup_join
 from servewatch.sources.profile_documents import parse_documents
 from servewatch.sources.workspace import materialize
 
+_PAIR = ("doc_id", "base_doc_id", "endpoint_id")
+
 
 class FeatureMismatchError(ValueError):
     """Raised in strict mode when a profile and its baseline have different features."""
@@ -28,13 +30,13 @@ def import_documents(documents: DataFrame) -> DataFrame:
 
 def unreadable_documents(parsed: DataFrame) -> DataFrame:
     """The documents that give no histograms, each with its ``problem``."""
-    return parsed.where("problem IS NOT NULL").select("doc_id", "endpoint_id", "side", "problem")
+    return parsed.where("problem IS NOT NULL").selectExpr("doc_id", "endpoint_id", "side", "problem")
 
 
 def document_histograms(parsed: DataFrame) -> DataFrame:
     """One row per readable document and feature. ``total`` adds up the counts; ``stated_count`` may differ."""
-    rows = parsed.select("doc_id", "endpoint_id", "side", F.inline("histograms"))
-    return rows.select(*rows.columns[:-1], count_total("counts").alias("total"), "stated_count")
+    rows = parsed.selectExpr("doc_id", "endpoint_id", "side", "inline(histograms)")
+    return rows.selectExpr("* EXCEPT (stated_count)", f"{count_total('counts')} AS total", "stated_count")
 
 
 def pair_documents(parsed: DataFrame, newest_only: bool = False) -> DataFrame:
@@ -52,13 +54,11 @@ def pair_documents(parsed: DataFrame, newest_only: bool = False) -> DataFrame:
 
 def feature_mismatches(pairs: DataFrame, strict: bool = False) -> DataFrame:
     """One row per pair of documents and feature that is ``only_in`` one of them. Strict mode raises on any."""
-    sides = F.expr("""map(
+    sides = """map(
         'baseline', array_except(base.feature, current.feature), 'current', array_except(current.feature, base.feature)
-    )""")
-    ids = ["doc_id", "base_doc_id", "endpoint_id"]
-    mismatches = pairs.select(*ids, F.explode(sides).alias("only_in", "features")).select(
-        *ids, F.explode("features").alias("feature"), "only_in"
-    )
+    )"""
+    unshared = pairs.selectExpr(*_PAIR, f"explode({sides}) AS (only_in, features)")
+    mismatches = unshared.selectExpr(*_PAIR, "explode(features) AS feature", "only_in")
     if strict and (found := mismatches.first()):
         raise FeatureMismatchError(
             f"endpoint {found.endpoint_id}: feature {found.feature!r} is only in the {found.only_in} profile"
@@ -69,66 +69,69 @@ def feature_mismatches(pairs: DataFrame, strict: bool = False) -> DataFrame:
 
 def align_bins(pairs: DataFrame) -> DataFrame:
     """Both sides' count and share of every bin, by position, for the features that both documents have."""
-    features = _shared_features(pairs).select(
+    shared = pairs.selectExpr(
+        *_PAIR,
+        "filter(base, entry -> array_contains(current.feature, entry.feature)) AS base",
+        "filter(current, entry -> array_contains(base.feature, entry.feature)) AS current",
+    )
+    features = _by_feature(shared).selectExpr(
         "*",
-        count_total("base.counts").alias("base_total"),
-        count_total("current.counts").alias("current_total"),
-        F.expr("base.edges = current.edges AS edges_match"),
+        f"{count_total('base.counts')} AS base_total",
+        f"{count_total('current.counts')} AS current_total",
+        "base.edges = current.edges AS edges_match",
     )
-    bins = F.zip_with("base.counts", "current.counts", lambda a, b: F.array(F.zeroifnull(a), F.zeroifnull(b)))
-    return features.select("*", F.posexplode(bins).alias("bin", "counts")).selectExpr(
-        "doc_id",
-        "base_doc_id",
-        "endpoint_id",
+    bins = "explode(sequence(0, greatest(array_size(base.counts), array_size(current.counts)) - 1)) AS bin"
+    return features.selectExpr("*", bins).selectExpr(
+        *_PAIR,
         "feature",
         "bin",
-        "counts[0] AS base_count",
-        "counts[1] AS current_count",
-        "try_divide(counts[0], base_total) AS base_share",
-        "try_divide(counts[1], current_total) AS current_share",
+        "coalesce(get(base.counts, bin), 0) AS base_count",
+        "coalesce(get(current.counts, bin), 0) AS current_count",
+        "try_divide(base_count, base_total) AS base_share",
+        "try_divide(current_count, current_total) AS current_share",
         "edges_match",
     )
 
 
 def feature_distances(pairs: DataFrame, metrics: Mapping[str, Metric] = STANDARD_METRICS) -> DataFrame:
     """Every metric for every feature of the pairs whose documents have the same features."""
-    features = _shared_features(pairs.where("base.feature = current.feature"))
+    features = _by_feature(pairs.where("base.feature = current.feature"))
     measured = with_distances(features, "base.counts", "current.counts", metrics)
-    return measured.select("doc_id", "endpoint_id", "feature", *metrics)
+    return measured.selectExpr("doc_id", "endpoint_id", "feature", *map(quoted, metrics))
+
+
+def with_scopes(distances: DataFrame, label_column: str | None, prediction_column: str | None) -> DataFrame:
+    """Adds ``scope``: ``label`` or ``prediction`` for the feature with that role, and ``feature`` for the rest."""
+    label, prediction = ("NULL" if name is None else literal(name) for name in (label_column, prediction_column))
+    scope = f"CASE feature WHEN {label} THEN 'label' WHEN {prediction} THEN 'prediction' ELSE 'feature' END"
+    return distances.selectExpr("*", f"{scope} AS scope")
 
 
 def to_report_rows(
-    distances: DataFrame,
-    metrics: Sequence[str],
-    weights: DataFrame | None = None,
-    label_column: str | None = None,
-    prediction_column: str | None = None,
+    scoped: DataFrame, keys: Sequence[str], metrics: Sequence[str], weights: DataFrame | None = None
 ) -> DataFrame:
-    """``feature_distances`` and their totals in long form: ``scope``, ``name``, ``metric`` and ``value``.
+    """Per-feature distances and their totals per key in long form: ``scope``, ``name``, ``metric`` and ``value``.
 
     The scope keeps a feature that happens to be called ``sum`` apart from the totals. Totals cover label and
     prediction too. ``weighted_mean`` is the plain sum of distance times weight, and needs a weight for every feature.
     """
-    if weights is None:
-        weighted = distances.withColumn("weight", F.lit(None).cast("double"))
-    else:
-        weighted = with_weights(distances, weights)
-    name = F.col("feature")
-    scope = F.when(name == label_column, "label").when(name == prediction_column, "prediction").otherwise("feature")
-    values = F.map_from_arrays(F.lit(list(metrics)), F.array(*(F.col(metric).cast("double") for metric in metrics)))
-    totals = F.array(
-        _entry(F.lit("total"), F.lit("sum"), F.sum("value")),
-        _entry(F.lit("total"), F.lit("mean"), F.avg("value")),
-        F.when(F.expr("count(weight) = count(*)"), _entry(F.lit("total"), F.lit("weighted_mean"), F.expr("sum(value * weight)"))),
-    )
-    keys = ["doc_id", "endpoint_id"]
-    # The features of a document were one row to begin with, so they can be gathered beside their totals.
+    weighted = scoped.selectExpr("*", "double(NULL) AS weight") if weights is None else with_weights(scoped, weights)
+    values = ", ".join(f"{literal(metric)}, double({quoted(metric)})" for metric in metrics)
+    # The features of one comparison are as few as a model's inputs, so they can be gathered beside their totals.
+    entries = """concat(
+        collect_list(struct(scope, feature AS name, value)),
+        CAST(array_compact(array(
+            struct('total', 'sum', sum(value)),
+            struct('total', 'mean', avg(value)),
+            IF(count(weight) = count(*), struct('total', 'weighted_mean', sum(value * weight)), NULL)
+        )) AS array<struct<scope string, name string, value double>>)
+    )"""
     return (
-        weighted.select(*keys, "feature", "weight", F.explode(values).alias("metric", "value"))
+        weighted.selectExpr(*keys, "scope", "feature", "weight", f"explode(map({values})) AS (metric, value)")
         .groupBy(*keys, "metric")
-        .agg(F.concat(F.collect_list(_entry(scope, name, F.col("value"))), F.array_compact(totals)).alias("entries"))
-        .select(*keys, "metric", F.inline("entries"))
-        .select(*keys, "scope", "name", "metric", "value")
+        .agg(*exprs(f"{entries} AS entries"))
+        .selectExpr(*keys, "metric", "inline(entries)")
+        .selectExpr(*keys, "scope", "name", "metric", "value")
     )
 
 
@@ -152,27 +155,17 @@ def build_report(
     parsed = import_documents(documents)
     pairs = pair_documents(parsed, newest_only=True)
     mismatches = feature_mismatches(pairs, strict)
-    rows = to_report_rows(feature_distances(pairs, metrics), list(metrics), weights, label_column, prediction_column)
-    return DriftReport(rows.drop("doc_id"), mismatches, unreadable_documents(parsed))
+    scoped = with_scopes(feature_distances(pairs, metrics), label_column, prediction_column)
+    rows = to_report_rows(scoped, ["endpoint_id"], list(metrics), weights)
+    return DriftReport(rows, mismatches, unreadable_documents(parsed))
 
 
 def _newest(documents: DataFrame) -> DataFrame:
     # Spark applies a limit on a row number in each task before the shuffle, so a busy endpoint sends few rows.
-    age = F.row_number().over(Window.partitionBy("endpoint_id").orderBy(F.desc("created_at"), F.desc("doc_id")))
-    return documents.withColumn("age", age).where("age = 1").drop("age")
-
-
-def _shared_features(pairs: DataFrame) -> DataFrame:
-    """Both lists are sorted by name, so they line up once the unshared features are gone."""
-    shared = pairs.withColumns(
-        {
-            "base": F.expr("filter(base, entry -> array_contains(current.feature, entry.feature))"),
-            "current": F.expr("filter(current, entry -> array_contains(base.feature, entry.feature))"),
-        }
-    )
-    rows = shared.select("doc_id", "base_doc_id", "endpoint_id", F.inline(F.arrays_zip("base", "current")))
-    return rows.withColumn("feature", F.col("base.feature"))
+    age = "row_number() OVER (PARTITION BY endpoint_id ORDER BY created_at DESC, doc_id DESC) AS age"
+    return documents.selectExpr("*", age).where("age = 1").drop("age")
 
 
-def _entry(scope: Column, name: Column, value: Column) -> Column:
-    return F.struct(scope.alias("scope"), name.alias("name"), value.alias("value"))
+def _by_feature(pairs: DataFrame) -> DataFrame:
+    """One row per feature of pairs with the same features. Both lists are sorted by name, so they line up."""
+    return pairs.selectExpr(*_PAIR, "inline(arrays_zip(base, current))").selectExpr("*", "base.feature AS feature")

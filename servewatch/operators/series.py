@@ -1,10 +1,10 @@
 """Metric time series in long form: one row per endpoint, time, record type and name."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from servewatch.functions import exprs
 from servewatch.functions.maps import merge_maps
-from servewatch.functions.numeric import is_finite
+from servewatch.functions.numeric import clamp, is_finite
 from servewatch.functions.times import SECONDS_PER_HOUR, floor_time, utc_date
 from servewatch.operators.activity import DEFAULT_SAMPLE_EVERY, sample, window_metrics
 from servewatch.operators.naming import to_named_predictions
@@ -17,32 +17,28 @@ def to_series(requests: DataFrame, sample_every: int = DEFAULT_SAMPLE_EVERY) ->
     ``base_metrics`` has throughput and latency, ``endpoint_features`` the output and the named inputs (an input
     called ``prediction`` replaces the output), and ``custom_metrics`` whatever the sender measured.
     """
-    base = window_metrics(F.col("pos"))
-    records = {
-        "base_metrics": F.map_from_arrays(F.lit(list(base)), F.array(*(value.cast("double") for value in base.values()))),
-        "endpoint_features": merge_maps(F.create_map(F.lit("prediction"), "prediction"), "named_features"),
-        "custom_metrics": F.col("metrics"),
-    }
-    point = ["endpoint_id", *PREDICTION_KEY, "event_time"]
-    by_type = F.map_from_arrays(F.lit(list(records)), F.array(*records.values()))
+    base = ", ".join(f"'{name}', double({value})" for name, value in window_metrics().items())
+    features = merge_maps("map('prediction', prediction)", "named_features")
+    records = f"map('base_metrics', map({base}), 'endpoint_features', {features}, 'custom_metrics', metrics)"
     return (
         sample(to_named_predictions(requests), sample_every)
-        .select(*point, F.explode(by_type).alias("record_type", "record"))
-        .select(*point, "record_type", F.explode("record").alias("name", "value"))
-        .withColumn("event_date", utc_date("event_time"))
+        .selectExpr("endpoint_id", *PREDICTION_KEY, "event_time", f"explode({records}) AS (record_type, record)")
+        .selectExpr("* EXCEPT (record)", "explode(record) AS (name, value)", f"{utc_date('event_time')} AS event_date")
     )
 
 
 def hourly_rollup(series: DataFrame) -> DataFrame:
     """One point per series and UTC hour, summarising its finite values."""
+    summary = exprs(
+        "count(*) AS point_count",
+        f"{clamp('avg(value)', 'min(value)', 'max(value)')} AS mean_value",
+        "min(value) AS min_value",
+        "max(value) AS max_value",
+        "max_by(value, struct(event_time, seq, item, pos)) AS last_value",
+    )
     return (
         series.where(is_finite("value"))
-        .groupBy("endpoint_id", "record_type", "name", floor_time("event_time", SECONDS_PER_HOUR).alias("hour_start"))
-        .agg(
-            F.count("*").alias("point_count"),
-            F.expr("least(greatest(avg(value), min(value)), max(value))").alias("mean_value"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.max_by("value", F.struct("event_time", *PREDICTION_KEY)).alias("last_value"),
-        )
+        .selectExpr("*", f"{floor_time('event_time', SECONDS_PER_HOUR)} AS hour_start")
+        .groupBy("endpoint_id", "record_type", "name", "hour_start")
+        .agg(*summary)
     )

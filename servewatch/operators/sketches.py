@@ -2,86 +2,82 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from servewatch.functions import exprs
 from servewatch.functions.binning import DEFAULT_BINS
 from servewatch.functions.times import utc_date
 from servewatch.operators.archive import entity_mentions, finite_feature_values
-from servewatch.operators.drift import FEATURE_KEY
 from servewatch.operators.traffic import LATENCY_PERCENTS
+from servewatch.schemas import FEATURE_KEY
 
-# Sketch sizes. Errors: about 0.2% in rank, 0.8% of the distinct count, 0.2% of the mentions and 0.1% in rank.
+# Sketch sizes. Their errors are about 0.2% in rank, 0.8% of the distinct count and 0.2% of the mentions.
 KLL_SIZE = 1_600
 HLL_LOG_BUCKETS = 14
 TRACKED_ENTITIES = 1_000
-QUANTILE_ACCURACY = 1_000
 
-_ENTITY_GROUP = ["endpoint_id", "entity_key"]
+# A period that puts a daily row both under its own date and under "all".
+EACH_DAY_AND_ALL = "explode(array(string(event_date), 'all'))"
+
+_EVENT_DATE = f"{utc_date('event_time')} AS event_date"
+_ENTITY_GROUP = ("endpoint_id", "entity_key")
 
 
 def daily_latency_sketches(archive: DataFrame) -> DataFrame:
     """A KLL ``sketch`` of the latencies of each endpoint and UTC day, with its exact ``row_count``."""
-    return archive.groupBy("endpoint_id", utc_date("event_time").alias("event_date")).agg(
-        F.count("*").alias("row_count"), F.kll_sketch_agg_bigint("latency", KLL_SIZE).alias("sketch")
-    )
-
-
-def latency_quantiles(daily: DataFrame, period: Column, percents: Sequence[int] = LATENCY_PERCENTS) -> DataFrame:
-    """Percentiles for any ``period`` that is made of days, from ``daily_latency_sketches`` alone."""
-    merged = F.kll_merge_agg_bigint("sketch", KLL_SIZE)
-    return (
-        daily.withColumn("period", period)
-        .groupBy("endpoint_id", "period")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            *(F.kll_sketch_get_quantile_bigint(merged, F.lit(k / 100)).alias(f"p{k}") for k in percents),
-        )
-    )
+    summary = exprs("count(*) AS row_count", f"kll_sketch_agg_bigint(latency, {KLL_SIZE}) AS sketch")
+    return archive.groupBy(*exprs("endpoint_id", _EVENT_DATE)).agg(*summary)
 
 
-def each_day_and_all() -> Column:
-    """A period column that puts a daily row both under its own date and under ``all``."""
-    return F.expr("explode(array(string(event_date), 'all'))")
+def latency_quantiles(
+    daily: DataFrame, period: str = EACH_DAY_AND_ALL, percents: Sequence[int] = LATENCY_PERCENTS
+) -> DataFrame:
+    """Percentiles from ``daily_latency_sketches`` alone, for a ``period`` such as ``trunc(event_date, 'week')``."""
+    merged = f"kll_merge_agg_bigint(sketch, {KLL_SIZE})"
+    quantiles = (f"kll_sketch_get_quantile_bigint({merged}, {k / 100}D) AS p{k}" for k in percents)
+    periods = daily.selectExpr("*", f"{period} AS period").groupBy("endpoint_id", "period")
+    return periods.agg(*exprs("sum(row_count) AS row_count", *quantiles))
 
 
 def distinct_entities(archive: DataFrame) -> DataFrame:
     """Estimates how many different entities of each kind an endpoint served, per day and overall."""
-    mentions = entity_mentions(archive, ["endpoint_id", utc_date("event_time").alias("event_date")])
     # Values are hashed first because the sketch would skip empty text.
-    sketch = F.hll_sketch_agg(F.xxhash64("entity_value"), HLL_LOG_BUCKETS)
+    daily = exprs("count(*) AS mentions", f"hll_sketch_agg(xxhash64(entity_value), {HLL_LOG_BUCKETS}) AS sketch")
+    merged = exprs("sum(mentions) AS mention_count", "hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_estimate")
     return (
-        mentions.groupBy(*_ENTITY_GROUP, "event_date")
-        .agg(F.count("*").alias("mentions"), sketch.alias("sketch"))
-        .withColumn("period", each_day_and_all())
+        entity_mentions(archive, ["endpoint_id", _EVENT_DATE])
+        .groupBy(*_ENTITY_GROUP, "event_date")
+        .agg(*daily)
+        .selectExpr("*", f"{EACH_DAY_AND_ALL} AS period")
         .groupBy(*_ENTITY_GROUP, "period")
-        .agg(F.sum("mentions").alias("mention_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"))
+        .agg(*merged)
     )
 
 
 def heavy_entities(archive: DataFrame, min_share: float = 0.015) -> DataFrame:
     """The entities with an estimated ``min_share`` or more of an endpoint's mentions of their kind."""
-    candidates = int(1 / min_share) + 1
-    frequent = F.expr(f"approx_top_k(entity_value, {candidates}, {max(TRACKED_ENTITIES, 10 * candidates)})")
+    most_possible = int(1 / min_share) + 1
+    frequent = f"approx_top_k(entity_value, {most_possible}, {max(TRACKED_ENTITIES, 10 * most_possible)})"
     return (
         entity_mentions(archive, ["endpoint_id"])
         .groupBy(*_ENTITY_GROUP)
-        .agg(F.count("*").alias("mention_count"), frequent.alias("frequent"))
-        .select(*_ENTITY_GROUP, "mention_count", F.inline("frequent").alias("entity_value", "estimated_count"))
-        .where(F.col("estimated_count") >= F.col("mention_count") * min_share)
-        .select(*_ENTITY_GROUP, "entity_value", "mention_count", "estimated_count")
+        .agg(*exprs("count(*) AS mention_count", f"{frequent} AS frequent"))
+        .selectExpr("*", "inline(frequent) AS (entity_value, estimated_count)")
+        .where(f"estimated_count >= mention_count * {min_share}D")
+        .selectExpr(*_ENTITY_GROUP, "entity_value", "mention_count", "estimated_count")
     )
 
 
 def quantile_edges(archive: DataFrame, bins: int = DEFAULT_BINS) -> DataFrame:
     """The interior edges, numbered from 1, that put about equally many of a feature's values in each bin."""
-    edges = F.percentile_approx("value", [edge / bins for edge in range(1, bins)], QUANTILE_ACCURACY)
+    fractions = ", ".join(f"{edge / bins}D" for edge in range(1, bins))
+    edges = f"kll_sketch_get_quantile_double(sketch, array({fractions}))"
     return (
         finite_feature_values(archive, ["endpoint_id"])
         .groupBy(*FEATURE_KEY)
-        .agg(F.count("*").alias("value_count"), edges.alias("edges"))
-        .select(*FEATURE_KEY, "value_count", F.posexplode("edges").alias("position", "edge"))
-        .selectExpr(*FEATURE_KEY, "position + 1 AS edge_no", "value_count", "edge")
+        .agg(*exprs("count(*) AS value_count", f"kll_sketch_agg_double(value, {KLL_SIZE}) AS sketch"))
+        .selectExpr(*FEATURE_KEY, "value_count", f"posexplode({edges}) AS (place, edge)")
+        .selectExpr(*FEATURE_KEY, "place + 1 AS edge_no", "value_count", "edge")
     )
 
 
@@ -92,16 +88,17 @@ def sample_values(archive: DataFrame, size: int = 500, seed: int = 0) -> DataFra
     values are drawn directly in ascending order (the i-th gap is exponential with rate n - i), so only ``size`` of
     them are ever made. They depend on the data and the seed alone, not on row order or partitioning.
     """
-    value_key = [*FEATURE_KEY, "value"]
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *value_key, "draw"), 11) + 1) / 2**53
-    gap = -F.log(uniform) / (F.col("occurrences") - F.col("draw"))
+    uniform = f"(shiftrightunsigned(xxhash64({seed}, endpoint_id, feature, value, draw), 11) + 1) / {2**53}"
+    wait = f"""sum(-ln({uniform}) / (count - draw)) OVER (
+        PARTITION BY endpoint_id, feature, value ORDER BY draw ROWS UNBOUNDED PRECEDING
+    )"""
     return (
         finite_feature_values(archive, ["endpoint_id"])
-        .groupBy(*value_key)
-        .agg(F.count("*").alias("occurrences"))
-        .withColumn("draw", F.explode(F.sequence(F.lit(0), F.least("occurrences", F.lit(size)) - 1)))
-        .withColumn("wait", F.sum(gap).over(Window.partitionBy(*value_key).orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("place", F.row_number().over(Window.partitionBy(*FEATURE_KEY).orderBy("wait", "value")))
-        .where(F.col("place") <= size)
-        .select(*value_key)
+        .groupBy(*FEATURE_KEY, "value")
+        .count()
+        .selectExpr("*", f"explode(sequence(0, least(count, {size}) - 1)) AS draw")
+        .selectExpr(*FEATURE_KEY, "value", f"{wait} AS wait")
+        .selectExpr("*", "row_number() OVER (PARTITION BY endpoint_id, feature ORDER BY wait, value) AS place")
+        .where(f"place <= {size}")
+        .drop("wait", "place")
     )

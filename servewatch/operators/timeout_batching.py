@@ -10,98 +10,99 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from servewatch.functions import exprs, named
 from servewatch.functions.times import MICROS_PER_SECOND
 from servewatch.operators.activity import arrival_scan
-from servewatch.operators.batching import BatchLimits
+from servewatch.operators.batching import BatchLimits, split_at_multiples
 from servewatch.scaling.joins import lookup_join
 from servewatch.scaling.running import OrderedScan, running_last, running_sum
 from servewatch.schemas import ARRIVAL
+from servewatch.sources.workspace import materialize
 
-TIMEOUT_BATCHES = "endpoint_id string, batch_no bigint, opened_at timestamp, row_count bigint, batch_timestamp timestamp"
+_TIMEOUTS = pa.schema({"endpoint_id": pa.string(), "place": pa.int64(), "skipped": pa.int64()})
 
-_TIMEOUTS = pa.schema({"endpoint_id": pa.string(), "start": pa.int64(), "skipped": pa.int64()})
 
+def cut_batches(requests: DataFrame, open_batches: DataFrame, limits: BatchLimits) -> DataFrame:
+    """The batches, closed or open, that ``requests`` add to or begin, given each endpoint's open batch so far.
 
-def number_requests(requests: DataFrame, open_batches: DataFrame, limits: BatchLimits) -> DataFrame:
-    """Gives each request with predictions the ``start`` position of its first one.
-
-    Batch n has the positions from n times the row limit on. An endpoint's open batch comes first, as if it were one
-    request, so the numbering continues where it stopped.
+    Batch n owns the places from n times the row limit on. A timeout skips the places that its batch left unused,
+    after which batches are again multiples of the limit.
     """
-    resumed = lookup_join(open_batches, requests.select("endpoint_id").distinct(), ["endpoint_id"], "left_semi").selectExpr(
+    placed = materialize(_with_places(requests.where("prediction_count > 0"), open_batches, limits))
+    marked = lookup_join(placed, materialize(_find_timeouts(placed, limits)), ["endpoint_id", "place"], "left")
+    shifted = OrderedScan.plan(placed, "endpoint_id", ["place"]).running(marked, {"shift": running_last("skipped")})
+    pieces = split_at_multiples(shifted.withColumns(named(place="place + coalesce(shift, 0)")), limits.rows)
+    return pieces.groupBy("endpoint_id", "batch_no").agg(
+        *exprs(
+            "min_by(received_at, place) AS opened_at",
+            "sum(piece_rows) AS row_count",
+            "max_by(event_time, place) AS batch_timestamp",
+        )
+    )
+
+
+def _with_places(requests: DataFrame, open_batches: DataFrame, limits: BatchLimits) -> DataFrame:
+    """Gives each request the ``place`` of its first prediction. The open batch comes first, as if it were a request."""
+    touched = lookup_join(open_batches, requests.select("endpoint_id").distinct(), ["endpoint_id"], "left_semi")
+    resumed = touched.selectExpr(
         "endpoint_id",
-        f"batch_no * {limits.rows} AS start",
+        f"batch_no * {limits.rows} AS place",
         "row_count AS prediction_count",
         "opened_at AS received_at",
         "batch_timestamp AS event_time",
     )
-    counted = arrival_scan(requests).running(requests, {"so_far": running_sum(F.col("prediction_count"))})
-    taken = resumed.selectExpr("endpoint_id", "start + prediction_count AS taken")
-    numbered = lookup_join(counted, taken, ["endpoint_id"], "left", ARRIVAL).withColumn(
-        "start", F.expr("zeroifnull(taken) + so_far - prediction_count")
-    )
-    return numbered.select(*resumed.columns).unionByName(resumed)
-
-
-def cut_batches(numbered: DataFrame, limits: BatchLimits) -> DataFrame:
-    """The batches, closed or open, of the rows of ``number_requests``, as ``TIMEOUT_BATCHES``.
-
-    A timeout skips the positions that its batch left unused, after which batches are again multiples of the limit.
-    """
-    size = limits.rows
-    marked = lookup_join(numbered, _find_timeouts(numbered, limits), ["endpoint_id", "start"], "left")
-    shifted = OrderedScan.plan(numbered, "endpoint_id", ["start"]).running(marked, {"shift": running_last(F.col("skipped"))})
-    pieces = shifted.withColumn("start", F.expr("start + zeroifnull(shift)")).withColumn("batch_no", _blocks_of_request(size))
-    piece_rows = F.expr(f"least(start + prediction_count, (batch_no + 1) * {size}) - greatest(start, batch_no * {size})")
-    return pieces.groupBy("endpoint_id", "batch_no").agg(
-        F.min_by("received_at", "start").alias("opened_at"),
-        F.sum(piece_rows).alias("row_count"),
-        F.max_by("event_time", "start").alias("batch_timestamp"),
+    taken = open_batches.selectExpr("endpoint_id", f"batch_no * {limits.rows} + row_count AS taken")
+    counted = arrival_scan(requests).running(requests, {"so_far": running_sum("prediction_count")})
+    return (
+        lookup_join(counted, taken, ["endpoint_id"], "left", ARRIVAL)
+        .selectExpr("*", "coalesce(taken, 0) + so_far - prediction_count AS place")
+        .selectExpr(*resumed.columns)
+        .unionByName(resumed)
     )
 
 
-def _blocks_of_request(size: int):
-    return F.expr(f"explode(sequence(start DIV {size}, (start + prediction_count - 1) DIV {size}))")
-
-
-def _find_timeouts(numbered: DataFrame, limits: BatchLimits) -> DataFrame:
-    """The requests that open a batch by timeout, with the positions ``skipped`` up to them in all."""
+def _find_timeouts(placed: DataFrame, limits: BatchLimits) -> DataFrame:
+    """The requests that open a batch by timeout, with all the places ``skipped`` up to them."""
     timeout = limits.seconds * MICROS_PER_SECOND
-    placed = numbered.select(
-        "endpoint_id", "start", "prediction_count", F.unix_micros("received_at").alias("time"), _blocks_of_request(limits.rows).alias("block")
+    pieces = split_at_multiples(placed, limits.rows).selectExpr(
+        "endpoint_id", "batch_no AS block", "place", "prediction_count", "unix_micros(received_at) AS time"
     )
-    in_order = Window.partitionBy("endpoint_id").orderBy("block")
-    slow_blocks = (
-        placed.groupBy("endpoint_id", "block")
-        .agg(F.min("time").alias("earliest"), F.max("time").alias("latest"))
-        .withColumn("is_slow", F.max("latest").over(in_order.rowsBetween(0, 1)) - F.col("earliest") >= timeout)
-        .withColumn("is_needed", F.max("is_slow").over(in_order.rowsBetween(-1, 0)))
+    in_order = "PARTITION BY endpoint_id ORDER BY block"
+    span = f"max(latest) OVER ({in_order} ROWS BETWEEN CURRENT ROW AND 1 FOLLOWING) - earliest"
+    needed_blocks = (
+        pieces.groupBy("endpoint_id", "block")
+        .agg(*exprs("min(time) AS earliest", "max(time) AS latest"))
+        .selectExpr("*", f"{span} >= {timeout} AS is_slow")
+        .selectExpr("*", f"max(is_slow) OVER ({in_order} ROWS 1 PRECEDING) AS is_needed")
         .where("is_needed")
     )
     return (
-        lookup_join(placed, slow_blocks, ["endpoint_id", "block"], "left_semi")
+        lookup_join(pieces, needed_blocks, ["endpoint_id", "block"], "left_semi")
         .drop("block")
         .repartition("endpoint_id")
-        .sortWithinPartitions("endpoint_id", "start")
-        .mapInArrow(partial(_walk, size=limits.rows, timeout=timeout), "endpoint_id string, start bigint, skipped bigint")
+        .sortWithinPartitions("endpoint_id", "place")
+        .mapInArrow(partial(_walk, size=limits.rows, timeout=timeout), from_arrow_schema(_TIMEOUTS))
     )
 
 
 def _walk(batches: Iterator[pa.RecordBatch], size: int, timeout: int) -> Iterator[pa.RecordBatch]:
-    """Walks sorted requests with gaps between them. A batch that opened in a gap is known not to time out."""
+    """Walks sorted requests that have gaps between them; a batch that opened in a gap is known not to time out.
+
+    A request that spans two blocks comes twice, and its second visit changes nothing.
+    """
     current = None
     for batch in batches:
         timeouts = []
-        for endpoint, start, count, time in zip(*(column.to_pylist() for column in batch.columns)):
+        for endpoint, place, count, time in zip(*(column.to_pylist() for column in batch.columns)):
             if endpoint != current:
                 current, skipped, open_batch, opened_at = endpoint, 0, None, None
-            if (start + skipped) // size == open_batch and time - opened_at >= timeout:
-                skipped = (open_batch + 1) * size - start
-                timeouts.append((endpoint, start, skipped))
-            last_batch = (start + skipped + count - 1) // size
-            if last_batch * size >= start + skipped:
+            if (place + skipped) // size == open_batch and time - opened_at >= timeout:
+                skipped = (open_batch + 1) * size - place
+                timeouts.append((endpoint, place, skipped))
+            last_batch = (place + skipped + count - 1) // size
+            if last_batch * size >= place + skipped:
                 open_batch, opened_at = last_batch, time
         yield pa.RecordBatch.from_struct_array(pa.array(timeouts, pa.struct(_TIMEOUTS)))

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from servewatch.functions import exprs
 from servewatch.functions.identity import project_name
 from servewatch.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, floor_time, micros_between
-from servewatch.operators.activity import arrival_scan, latency_total
+from servewatch.operators.activity import LATENCY_TOTAL, arrival_scan
 from servewatch.operators.archive import distinct_predictions, entity_mentions
 from servewatch.scaling.joins import lookup_join
 from servewatch.scaling.running import OrderedScan, greatest_before, running_sum
@@ -22,21 +22,25 @@ LATENESS_STEPS = {"late_count": 0, "over_1s": 1, "over_10m": 600, "over_1h": 3_6
 
 def hourly_health(requests: DataFrame) -> DataFrame:
     """Events, failures, latency and peak throughput per endpoint and UTC hour; events without a time have no hour."""
-    seconds = requests.groupBy("endpoint_id", floor_time("event_time", 1).alias("second")).agg(
-        F.count("*").alias("events"),
-        F.count("reject_reason").alias("failures"),
-        F.expr("count_if(reject_reason = 'error') AS errors"),
-        F.sum("prediction_count").alias("predictions"),
-        F.sum(latency_total()).alias("latency"),
+    seconds = requests.groupBy(*exprs("endpoint_id", f"{floor_time('event_time', 1)} AS second")).agg(
+        *exprs(
+            "count(*) AS events",
+            "count(reject_reason) AS failures",
+            "count_if(reject_reason = 'error') AS errors",
+            "sum(prediction_count) AS predictions",
+            f"sum({LATENCY_TOTAL}) AS latency",
+        )
     )
-    return seconds.groupBy("endpoint_id", floor_time("second", SECONDS_PER_HOUR).alias("hour_start")).agg(
-        F.expr("sum(events) AS event_count"),
-        F.expr("sum(errors) AS error_events"),
-        F.expr("sum(failures - errors) AS invalid_events"),
-        F.expr("sum(failures) / sum(events) AS failure_rate"),
-        F.expr("sum(predictions) AS prediction_count"),
-        F.expr("try_divide(double(sum(latency)), sum(predictions)) AS latency_avg"),
-        F.expr("max(predictions) AS peak_per_second"),
+    return seconds.groupBy(*exprs("endpoint_id", f"{floor_time('second', SECONDS_PER_HOUR)} AS hour_start")).agg(
+        *exprs(
+            "sum(events) AS event_count",
+            "sum(errors) AS error_events",
+            "sum(failures - errors) AS invalid_events",
+            "sum(failures) / sum(events) AS failure_rate",
+            "sum(predictions) AS prediction_count",
+            "try_divide(double(sum(latency)), sum(predictions)) AS latency_avg",
+            "max(predictions) AS peak_per_second",
+        )
     )
 
 
@@ -44,83 +48,71 @@ def usage_by_level(archive: DataFrame) -> DataFrame:
     """Usage and latency per ``endpoint``, ``function``, ``project`` and for ``all``, each prediction counted once."""
     endpoint = ["function_uri", "endpoint_id"]
     requests = (
-        archive.select(*PREDICTION_KEY, *endpoint, "latency")
+        archive.selectExpr(*PREDICTION_KEY, *endpoint, "latency")
         .distinct()
         .groupBy(*ARRIVAL, *endpoint)
-        .agg(F.count("*").alias("predictions"), F.expr("sum(double(latency)) AS latency"), F.max("latency").alias("slowest"))
+        .agg(*exprs("count(*) AS predictions", "sum(double(latency)) AS latency", "max(latency) AS slowest"))
     )
-    levels = ["project", *endpoint]
-    return (
-        requests.withColumn("project", project_name("function_uri"))
-        .withColumn("endpoint", F.col("endpoint_id"))
-        .rollup(*levels)
-        .agg(
-            F.expr("array('endpoint', 'function', 'project', 'all')[bit_count(grouping_id())] AS level"),
-            F.count_distinct("endpoint").alias("endpoint_count"),
-            F.count_distinct(F.struct(*ARRIVAL)).alias("request_count"),
-            F.sum("predictions").alias("prediction_count"),
-            F.expr("sum(latency) / sum(predictions) AS latency_avg"),
-            F.max("slowest").alias("latency_max"),
-        )
-        .select("level", *levels, "endpoint_count", "request_count", "prediction_count", "latency_avg", "latency_max")
+    totals = exprs(
+        "array('endpoint', 'function', 'project', 'all')[bit_count(grouping_id())] AS level",
+        "count(DISTINCT endpoint_id) AS endpoint_count",
+        "count(DISTINCT seq, coalesce(item, 0)) AS request_count",
+        "sum(predictions) AS prediction_count",
+        "sum(latency) / sum(predictions) AS latency_avg",
+        "max(slowest) AS latency_max",
     )
+    levels = requests.selectExpr("*", f"{project_name('function_uri')} AS project").rollup("project", *endpoint)
+    return levels.agg(*totals).selectExpr("level", "* EXCEPT (level)")
 
 
 def exact_latency_percentiles(requests: DataFrame, percents: Sequence[int] = LATENCY_PERCENTS) -> DataFrame:
     """Nearest-rank percentiles per endpoint, from a running count over its distinct latencies."""
-    tallies = materialize(requests.groupBy("endpoint_id", "latency").agg(F.count("*").alias("requests")))
-    ranked = OrderedScan.plan(tallies, "endpoint_id", ["latency"]).running(tallies, {"rank": running_sum(F.col("requests"))})
-    totals = tallies.groupBy("endpoint_id").agg(F.sum("requests").alias("request_count"))
+    tallies = materialize(requests.groupBy("endpoint_id", "latency").count())
+    ranked = OrderedScan.plan(tallies, "endpoint_id", ["latency"]).running(tallies, {"rank": running_sum("count")})
+    totals = tallies.groupBy("endpoint_id").agg(*exprs("sum(count) AS request_count"))
+    percentiles = (f"min(latency) FILTER (WHERE rank * 100 >= {k} * request_count) AS p{k}" for k in percents)
     return (
         lookup_join(ranked, totals, ["endpoint_id"], spread_by=["latency"])
         .groupBy("endpoint_id", "request_count")
-        .agg(
-            *(F.expr(f"min(latency) FILTER (WHERE rank * 100 >= {k} * request_count) AS p{k}") for k in percents),
-            F.max("latency").alias("latency_max"),
-        )
+        .agg(*exprs(*percentiles, "max(latency) AS latency_max"))
     )
 
 
 def lateness_report(requests: DataFrame) -> DataFrame:
     """How often and how far an endpoint's requests lag behind the newest time that arrived before them."""
-    stamped = arrival_scan(requests).running(requests, {"newest": greatest_before(F.col("event_time"))})
-    lateness = F.greatest(micros_between("event_time", "newest"), F.lit(0))
-    return stamped.groupBy("endpoint_id").agg(
-        F.count("*").alias("event_count"),
-        *(F.count_if(lateness > seconds * MICROS_PER_SECOND).alias(name) for name, seconds in LATENESS_STEPS.items()),
-        F.max(lateness).alias("max_lateness"),
+    steps = (f"count_if(late > {seconds * MICROS_PER_SECOND}) AS {name}" for name, seconds in LATENESS_STEPS.items())
+    return (
+        arrival_scan(requests)
+        .running(requests, {"newest": greatest_before("event_time")})
+        .selectExpr("endpoint_id", f"greatest({micros_between('event_time', 'newest')}, 0) AS late")
+        .groupBy("endpoint_id")
+        .agg(*exprs("count(*) AS event_count", *steps, "max(late) AS max_lateness"))
     )
 
 
 def latest_entity_predictions(archive: DataFrame) -> DataFrame:
     """Per endpoint and entity: its activity, and the last prediction of each of its two latest requests."""
     entity = ["endpoint_id", "entity_key", "entity_value"]
-    mentions = entity_mentions(
-        distinct_predictions(archive.where("entities IS NOT NULL")), ["endpoint_id", *PREDICTION_KEY, "event_time", "prediction"]
+    predictions = distinct_predictions(archive.where("entities IS NOT NULL"))
+    mentions = entity_mentions(predictions, ["endpoint_id", *PREDICTION_KEY, "event_time", "prediction"])
+    per_request = exprs(
+        "count(*) AS predictions",
+        "min(event_time) AS first_seen",
+        "max(event_time) AS last_seen",
+        "max_by(prediction, struct(event_time, pos)) AS prediction",
     )
-    requests = materialize(
-        mentions.groupBy(*entity, *ARRIVAL).agg(
-            F.count("*").alias("predictions"),
-            F.min("event_time").alias("first_seen"),
-            F.max("event_time").alias("last_seen"),
-            F.max_by("prediction", F.struct("event_time", "pos")).alias("prediction"),
-        )
+    requests = materialize(mentions.groupBy(*ARRIVAL, *entity).agg(*per_request))
+    activity = exprs(
+        "sum(predictions) AS prediction_count",
+        "count(*) AS request_count",
+        "min(first_seen) AS first_seen",
+        "max(last_seen) AS last_seen",
     )
-    activity = requests.groupBy(*entity).agg(
-        F.sum("predictions").alias("prediction_count"),
-        F.count("*").alias("request_count"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
+    latest = exprs(
+        "max(prediction) FILTER (WHERE age = 1) AS latest_prediction",
+        "max(prediction) FILTER (WHERE age = 2) AS previous_prediction",
     )
     # Each task keeps only its two latest requests per entity before the shuffle, which defuses a dominant entity.
-    age = F.row_number().over(Window.partitionBy(*entity).orderBy(*map(F.desc, ("last_seen", *ARRIVAL))))
-    latest = (
-        requests.withColumn("age", age)
-        .where("age <= 2")
-        .groupBy(*entity)
-        .agg(
-            F.expr("max(prediction) FILTER (WHERE age = 1) AS latest_prediction"),
-            F.expr("max(prediction) FILTER (WHERE age = 2) AS previous_prediction"),
-        )
-    )
-    return activity.join(latest.hint("shuffle_hash"), entity)
+    age = f"row_number() OVER (PARTITION BY {', '.join(entity)} ORDER BY last_seen DESC, seq DESC, item DESC) AS age"
+    last_two = requests.selectExpr("*", age).where("age <= 2").groupBy(*entity).agg(*latest)
+    return requests.groupBy(*entity).agg(*activity).join(last_two.hint("shuffle_hash"), entity)

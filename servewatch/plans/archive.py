@@ -4,8 +4,8 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from servewatch.functions import exprs
 from servewatch.functions.maps import map_size
 from servewatch.functions.times import utc_date
 from servewatch.operators import archive
@@ -20,9 +20,9 @@ SCAN_END = datetime(2025, 3, 11, tzinfo=UTC)
 
 def latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each endpoint's newest batch; none if there is no archive yet."""
-    return archive.newest_batches(read_optional_input(spark, data_dir, "prediction_archive")).select(
-        *BATCH_KEY, "seq", "pos", "event_time", "request_id", "prediction", map_size("named_features").alias("named_count")
-    )
+    rows = archive.newest_batches(read_optional_input(spark, data_dir, "prediction_archive"))
+    named_count = f"{map_size('named_features')} AS named_count"
+    return rows.selectExpr(*BATCH_KEY, "seq", "pos", "event_time", "request_id", "prediction", named_count)
 
 
 def archive_range_scan(
@@ -42,17 +42,15 @@ def archive_compaction(spark: SparkSession, data_dir: str, output: str | None =
     """Rewrites the archive as ``compacted``, daily files without copies, and compares the sizes before and after."""
     output = output or new_folder(spark, "archive")
     source = read_input(spark, data_dir, "prediction_archive")
-    before = source.groupBy("endpoint_id", utc_date("batch_timestamp").alias("batch_date")).agg(F.count("*").alias("rows_before"))
-    after = (
-        compact_archive(source, f"{output}/compacted")
-        .groupBy("endpoint_id", "batch_date")
-        .agg(
-            F.count("*").alias("rows_after"),
-            F.count_distinct("batch_timestamp").alias("batch_count"),
-            F.sum(map_size("named_features")).alias("named_values"),
-        )
+    day = ["endpoint_id", "batch_date"]
+    dated = source.selectExpr("endpoint_id", f"{utc_date('batch_timestamp')} AS batch_date")
+    before = dated.groupBy(*day).agg(*exprs("count(*) AS rows_before"))
+    figures = exprs(
+        "count(*) AS rows_after",
+        "count(DISTINCT batch_timestamp) AS batch_count",
+        f"sum({map_size('named_features')}) AS named_values",
     )
-    return before.join(after, ["endpoint_id", "batch_date"])
+    return before.join(compact_archive(source, f"{output}/compacted").groupBy(*day).agg(*figures), day)
 
 
 def expand_features(spark: SparkSession, data_dir: str) -> DataFrame:

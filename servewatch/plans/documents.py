@@ -51,7 +51,9 @@ def custom_drift_metric(
     spark: SparkSession, data_dir: str, metrics: Mapping[str, distances.Metric] = EXTRA_METRICS
 ) -> DataFrame:
     """Per-feature values and totals of the caller's own ``metrics`` for every current profile."""
-    return report.to_report_rows(report.feature_distances(_pairs(spark, data_dir), metrics), list(metrics))
+    measured = report.feature_distances(_pairs(spark, data_dir), metrics)
+    scoped = report.with_scopes(measured, label_column=None, prediction_column=None)
+    return report.to_report_rows(scoped, ["doc_id", "endpoint_id"], list(metrics))
 
 
 def drift_report(

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from servewatch.operators import alerts, comparisons, drift, naming
 from servewatch.operators.events import checked_requests, rejected_events
 from servewatch.operators.histograms import as_feature
-from servewatch.operators.outcomes import OUTCOME_KEY, final_labels
+from servewatch.operators.outcomes import final_labels
 from servewatch.operators.profiles import baselines_of_kind
+from servewatch.schemas import OUTCOME_KEY
 from servewatch.sources.archive import read_archive, write_archive
 from servewatch.sources.inputs import read_input, read_optional_input
 from servewatch.sources.messages import decode_messages
@@ -28,7 +29,7 @@ def events_to_drift(spark: SparkSession, data_dir: str, output: str | None = Non
     baselines = _baselines(spark, data_dir)
     checked = materialize(checked_requests(decode_messages(read_input(spark, data_dir, "raw_messages"))))
     requests = checked.where("reject_reason IS NULL")
-    names = materialize(naming.resolve_feature_names(requests, read_optional_input(spark, data_dir, "endpoint_records")))
+    names = naming.resolve_feature_names(requests, read_optional_input(spark, data_dir, "endpoint_records"))
     predictions = naming.to_named_predictions(naming.attach_feature_names(requests, names))
     unmatched = drift.feature_coverage(predictions, baselines).where("only_in IS NOT NULL")
     publish_all(output, rejects=rejected_events(checked), unmatched_features=unmatched)

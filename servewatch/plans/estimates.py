@@ -1,12 +1,12 @@
 """Jobs that trade a stated error for summaries of fixed size."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from servewatch.functions.distances import total_variation
 from servewatch.operators import drift, sketches
 from servewatch.operators.profiles import baselines_of_kind, summarize_features
 from servewatch.scaling.joins import lookup_join
+from servewatch.schemas import FEATURE_KEY
 from servewatch.sources.inputs import read_input
 from servewatch.sources.tables import save
 from servewatch.sources.workspace import new_folder
@@ -16,7 +16,7 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str, output: str |
     """Keeps ``daily_sketches`` of latency, and answers percentiles per day and overall from them alone."""
     output = output or new_folder(spark, "latency")
     daily = save(sketches.daily_latency_sketches(_archive(spark, data_dir)), f"{output}/daily_sketches")
-    return sketches.latency_quantiles(daily, sketches.each_day_and_all())
+    return sketches.latency_quantiles(daily)
 
 
 def approx_distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +42,13 @@ def approx_sampled_drift(
     archive = _archive(spark, data_dir)
     sample = save(sketches.sample_values(archive, size, seed), f"{output}/sample")
     estimates = drift.baseline_drift(
-        sample.select("endpoint_id", F.create_map("feature", "value").alias("named_features")),
+        sample.selectExpr("endpoint_id", "map(feature, value) AS named_features"),
         drift.filled(baselines_of_kind(read_input(spark, data_dir, "baseline_profiles"))),
         metrics={"tvd_estimate": total_variation},
         spread_by=(),
     ).withColumnRenamed("value_count", "sample_count")
-    counted = lookup_join(estimates, summarize_features(archive, ["endpoint_id"]), drift.FEATURE_KEY)
-    return counted.select(*drift.FEATURE_KEY, "value_count", "sample_count", "tvd_estimate")
+    counted = lookup_join(estimates, summarize_features(archive, ["endpoint_id"]), FEATURE_KEY)
+    return counted.select(*FEATURE_KEY, "value_count", "sample_count", "tvd_estimate")
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Jobs that take events in: decoding, validating and flattening."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from servewatch.functions.maps import map_size
 from servewatch.operators.events import check_events, rejected_events, to_predictions, valid_requests
@@ -41,7 +40,7 @@ def validate_events(spark: SparkSession, data_dir: str, output: str | None = Non
     """Sorts events in one pass into ``events/verdict=valid`` and ``events/verdict=rejected``, and lists the reasons."""
     output = output or new_folder(spark, "validation")
     checked = check_events(read_input(spark, data_dir, "inference_events"))
-    judged = checked.withColumn("verdict", F.expr("IF(reject_reason IS NULL, 'valid', 'rejected')"))
+    judged = checked.selectExpr("*", "IF(reject_reason IS NULL, 'valid', 'rejected') AS verdict")
     return save(judged, f"{output}/events", partition_by=["verdict"]).select("seq", "endpoint_id", "reject_reason")
 
 
@@ -49,7 +48,7 @@ def normalize_events(spark: SparkSession, data_dir: str, output: str | None = No
     """Writes valid events as the flat table ``requests``, and returns it with lists and maps reduced to their sizes."""
     output = output or new_folder(spark, "requests")
     requests = valid_requests(read_input(spark, data_dir, "inference_events")).drop("reject_reason")
-    return save(requests, f"{output}/requests").select(
+    return save(requests, f"{output}/requests").selectExpr(
         "seq",
         "endpoint_id",
         "function_uri",
@@ -58,11 +57,11 @@ def normalize_events(spark: SparkSession, data_dir: str, output: str | None = No
         "event_time",
         "request_id",
         "latency",
-        F.array_size("inputs").alias("input_count"),
-        F.array_size("outputs").alias("output_count"),
-        map_size("labels").alias("label_count"),
-        map_size("metrics").alias("metric_count"),
-        map_size("entities").alias("entity_count"),
+        "array_size(inputs) AS input_count",
+        "array_size(outputs) AS output_count",
+        f"{map_size('labels')} AS label_count",
+        f"{map_size('metrics')} AS metric_count",
+        f"{map_size('entities')} AS entity_count",
     )
 
 

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from servewatch.learning import classifiers, clustering, linear
 from servewatch.operators.outcomes import ranking_quality, tally_scores
@@ -52,7 +51,7 @@ def drift_classifier(
     """Scores held-out inputs by how recent they look, and writes each endpoint's ``held_out_auc`` as its drift."""
     output = output or new_folder(spark, "classifier")
     scores = save(classifiers.score_recency(_archive(spark, data_dir), split), f"{output}/scores")
-    publish(ranking_quality(tally_scores(scores, "score", F.col("is_current"))), f"{output}/held_out_auc")
+    publish(ranking_quality(tally_scores(scores, "score", "is_current")), f"{output}/held_out_auc")
     return scores.drop("item")
 
 

@@ -1,11 +1,11 @@
 """The monitor over a data folder. Stream jobs replay the stored events, with a stop and restart on the way."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from servewatch.functions import exprs
 from servewatch.functions.maps import map_size
-from servewatch.operators.endpoints import name_count
+from servewatch.operators.endpoints import NAME_COUNT
 from servewatch.scaling.joins import lookup_join
 from servewatch.schemas import BATCH_KEY, ENDPOINT_RECORDS, PREDICTION_KEY
 from servewatch.sources.inputs import read_input, read_optional_input
@@ -23,11 +23,11 @@ _SERIES_COUNTS = {"base_rows": "base_metrics", "feature_rows": "endpoint_feature
 def monitor_stream(spark: SparkSession, data_dir: str, output: str | None = None, project: str = DEFAULT_PROJECT) -> DataFrame:
     """Streams raw messages through the whole monitor, and sums up per endpoint what its tables then hold."""
     monitor = _monitor(spark, data_dir, output, project)
-    replay(read_input(spark, data_dir, "raw_messages"), lambda messages: monitor.stream(decode_messages(messages)))
-    archived = monitor.archive.read().groupBy("endpoint_id").agg(F.count("*").alias("archived_rows"))
-    series = monitor.series.read().groupBy("endpoint_id").agg(
-        *(F.count_if(F.col("record_type") == record_type).alias(name) for name, record_type in _SERIES_COUNTS.items())
-    )
+    messages = read_input(spark, data_dir, "raw_messages")
+    replay(messages, monitor.folder, lambda stream: monitor.stream(decode_messages(stream)))
+    archived = monitor.archive.read().groupBy("endpoint_id").agg(*exprs("count(*) AS archived_rows"))
+    by_type = (f"count_if(record_type = '{record_type}') AS {name}" for name, record_type in _SERIES_COUNTS.items())
+    series = monitor.series.read().groupBy("endpoint_id").agg(*exprs(*by_type))
     return (
         monitor.endpoints.read()
         .select("endpoint_id", "first_request", "last_request", "error_count")
@@ -41,25 +41,22 @@ def monitor_backfill(spark: SparkSession, data_dir: str, output: str | None = No
     """Runs the whole monitor over stored events in one step, and sums up each batch of the archive it wrote."""
     monitor = _monitor(spark, data_dir, output, project)
     monitor.backfill(read_input(spark, data_dir, "inference_events"))
-    series = monitor.series.read().groupBy(*PREDICTION_KEY).agg(F.count("*").alias("series_rows"))
-    return (
-        lookup_join(monitor.archive.read(), series, PREDICTION_KEY, "left")
-        .groupBy(*BATCH_KEY)
-        .agg(
-            F.count("*").alias("archived_rows"),
-            F.count_distinct("seq").alias("request_count"),
-            F.sum(map_size("named_features")).alias("named_values"),
-            F.sum(F.zeroifnull("series_rows")).alias("series_rows"),
-            F.max("error_count").alias("error_count"),
-        )
+    series = monitor.series.read().groupBy(*PREDICTION_KEY).count()
+    figures = exprs(
+        "count(*) AS archived_rows",
+        "count(DISTINCT seq) AS request_count",
+        f"sum({map_size('named_features')}) AS named_values",
+        "sum(coalesce(count, 0)) AS series_rows",
+        "max(error_count) AS error_count",
     )
+    return lookup_join(monitor.archive.read(), series, PREDICTION_KEY, "left").groupBy(*BATCH_KEY).agg(*figures)
 
 
 def stream_endpoint_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keeps one current status record per endpoint by upserting the event stream, and returns the final table."""
     monitor = _streamed(spark, data_dir, output, MonitorSettings(write_series=False, write_archive=False))
     records = monitor.endpoints.read().select(*StructType.fromDDL(ENDPOINT_RECORDS).names)
-    return records.withColumn("name_count", name_count()).drop("feature_names")
+    return records.selectExpr("* EXCEPT (feature_names)", f"{NAME_COUNT} AS name_count")
 
 
 def stream_metric_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -72,7 +69,7 @@ def stream_prediction_archive(spark: SparkSession, data_dir: str, output: str |
     """Archives every prediction of the event stream, and returns the archive with its maps reduced to their sizes."""
     sizes = {"label_count": "labels", "metric_count": "metrics", "entity_count": "entities"}
     archive = _streamed(spark, data_dir, output, MonitorSettings(write_series=False)).archive.read()
-    return archive.select(
+    return archive.selectExpr(
         "seq",
         "pos",
         *BATCH_KEY,
@@ -80,19 +77,19 @@ def stream_prediction_archive(spark: SparkSession, data_dir: str, output: str |
         "request_id",
         "latency",
         "prediction",
-        map_size("named_features").alias("named_count"),
+        f"{map_size('named_features')} AS named_count",
         "first_request",
         "last_request",
         "error_count",
-        *(map_size(column).alias(name) for name, column in sizes.items()),
+        *(f"{map_size(column)} AS {name}" for name, column in sizes.items()),
     )
 
 
 def stream_resume_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each endpoint's first request, last request and error count after every event, resumed from its record."""
     job = CounterLog(spark, output or new_folder(spark, "counters"), read_optional_input(spark, data_dir, "endpoint_records"))
-    replay(read_input(spark, data_dir, "inference_events"), job.stream)
-    return job.log.read().drop("item")
+    replay(read_input(spark, data_dir, "inference_events"), job.folder, job.stream)
+    return job.log.read().drop("item", "prediction_total")
 
 
 def _monitor(
@@ -105,5 +102,5 @@ def _monitor(
 
 def _streamed(spark: SparkSession, data_dir: str, output: str | None, settings: MonitorSettings) -> Monitor:
     monitor = _monitor(spark, data_dir, output, DEFAULT_PROJECT, settings)
-    replay(read_input(spark, data_dir, "inference_events"), monitor.stream)
+    replay(read_input(spark, data_dir, "inference_events"), monitor.folder, monitor.stream)
     return monitor

@@ -1,7 +1,6 @@
 """Jobs that judge models by the true outcomes reported later."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from servewatch.learning.classifiers import calibrate
 from servewatch.operators import outcomes
@@ -36,4 +35,4 @@ def _labeled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classifier_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outcomes.tally_scores(_labeled(spark, data_dir).where("is_binary"), "prediction", F.col("label") == 1)
+    return outcomes.tally_scores(_labeled(spark, data_dir).where("is_binary"), "prediction", "label = 1")

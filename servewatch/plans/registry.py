@@ -1,7 +1,6 @@
 """Jobs on the endpoint registry: identities, feature names and labels."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from servewatch.functions.json_values import text_list
 from servewatch.operators import naming
@@ -11,7 +10,7 @@ from servewatch.operators.events import endpoint_requests, valid_requests
 from servewatch.sources.endpoint_table import EndpointTable
 from servewatch.sources.inputs import read_input, read_optional_input
 from servewatch.sources.tables import offsets_label
-from servewatch.sources.workspace import materialize, new_folder
+from servewatch.sources.workspace import new_folder
 
 
 def endpoint_identity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,12 +28,12 @@ def register_feature_names(spark: SparkSession, data_dir: str, output: str | Non
     """Stores generated names in the table ``endpoints`` for those that have none, and returns everyone's names."""
     events = read_input(spark, data_dir, "inference_events")
     table = _seeded_table(spark, data_dir, output)
-    names = materialize(naming.resolve_feature_names(valid_requests(events), table.read(), how="full"))
+    names = naming.resolve_feature_names(valid_requests(events), table.read(), how="full")
     table.update(naming.generated_name_updates(names), offsets_label("names", events))
     return (
         names.drop("feature_names")
         .join(table.read(), "endpoint_id", "left")
-        .select("endpoint_id", F.coalesce(text_list("feature_names"), F.array()).alias("feature_names"), "origin")
+        .selectExpr("endpoint_id", f"coalesce({text_list('feature_names')}, array()) AS feature_names", "origin")
     )
 
 
@@ -66,4 +65,4 @@ def _seeded_table(spark: SparkSession, data_dir: str, output: str | None) -> End
 def _requests_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = valid_requests(read_input(spark, data_dir, "inference_events"))
     names = naming.resolve_feature_names(requests, read_optional_input(spark, data_dir, "endpoint_records"))
-    return naming.attach_feature_names(requests, materialize(names))
+    return naming.attach_feature_names(requests, names)

@@ -37,7 +37,7 @@ def stream_error_bursts(spark: SparkSession, data_dir: str, output: str | None =
 def stream_dedup_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Passes on each request once, so that retries do not inflate the metrics."""
     job = FirstRequests(spark, output or new_folder(spark, "requests"))
-    replay(read_input(spark, data_dir, "inference_events"), job.stream)
+    replay(read_input(spark, data_dir, "inference_events"), job.folder, job.stream)
     return job.table.read().drop("item")
 
 
@@ -52,7 +52,7 @@ def stream_feedback_join(spark: SparkSession, data_dir: str, output: str | None
 def stream_timeout_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each endpoint's batches when one closes as it is full, or an hour after it opened by arrival time."""
     job = TimeoutBatches(spark, output or new_folder(spark, "batches"))
-    replay(read_input(spark, data_dir, "raw_messages"), lambda messages: job.stream(decode_messages(messages)))
+    replay(read_input(spark, data_dir, "raw_messages"), job.folder, lambda stream: job.stream(decode_messages(stream)))
     return job.read()
 
 
@@ -60,14 +60,14 @@ def stream_hourly_drift(spark: SparkSession, data_dir: str, output: str | None =
     """Feature drift per endpoint and hour straight from the event stream, without waiting for the archive."""
     records = read_optional_input(spark, data_dir, "endpoint_records")
     job = HourlyDrift(spark, output or new_folder(spark, "drift"), records, _baselines(spark, data_dir))
-    replay(read_input(spark, data_dir, "inference_events"), job.stream)
+    replay(read_input(spark, data_dir, "inference_events"), job.folder, job.stream)
     return job.table.read().drop("counts")
 
 
 def stream_batch_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follows the archive as it grows and keeps the mean drift of every batch, reading each file once."""
     job = BatchDriftHistory(spark, output or new_folder(spark, "drift"), _baselines(spark, data_dir))
-    replay(read_input(spark, data_dir, "prediction_archive"), job.stream)
+    replay(read_input(spark, data_dir, "prediction_archive"), job.folder, job.stream)
     return job.table.read().drop("histograms")
 
 

@@ -4,13 +4,13 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from servewatch.functions import literal, named
 from servewatch.operators import activity, batching, naming, series, traffic
 from servewatch.operators.events import endpoint_requests, to_predictions, valid_requests
 from servewatch.sources.inputs import read_input, read_optional_input
 from servewatch.sources.tables import save
-from servewatch.sources.workspace import materialize, new_folder
+from servewatch.sources.workspace import new_folder
 
 SINK_LIMITS = {"archive": batching.ARCHIVE_BATCHES, "series": batching.SERIES_BATCHES}
 
@@ -21,12 +21,12 @@ def prediction_window_metrics(
     """Stamps each prediction with the throughput and mean latency of its endpoint's current window."""
     requests = _requests(spark, data_dir)
     window = activity.SlidingWindow(window_seconds, period_seconds)
-    metrics = activity.window_metrics(F.col("pos"))
+    metrics = activity.window_metrics()
     return (
         activity.with_window_totals(requests, activity.arrival_scan(requests), window)
         .where("prediction_count > 0")
-        .withColumn("pos", F.expr("explode(sequence(0, prediction_count - 1))"))
-        .withColumns(metrics)
+        .selectExpr("*", "explode(sequence(0, prediction_count - 1)) AS pos")
+        .withColumns(named(**metrics))
         .select("seq", "pos", "endpoint_id", "event_time", *metrics)
     )
 
@@ -34,10 +34,10 @@ def prediction_window_metrics(
 def sample_predictions(spark: SparkSession, data_dir: str, every: int = activity.DEFAULT_SAMPLE_EVERY) -> DataFrame:
     """Thins each endpoint's predictions to one in ``every``, in arrival order."""
     # The vectors are not returned, so they need not be shuffled.
-    requests = _requests(spark, data_dir).withColumn("inputs", F.array())
+    requests = _requests(spark, data_dir).withColumns(named(inputs="array()"))
     predictions = to_predictions(activity.with_counters(requests, activity.arrival_scan(requests)))
-    return activity.sample(predictions, every).select(
-        "seq", "pos", "endpoint_id", activity.ordinal().alias("ordinal"), "event_time", "prediction"
+    return activity.sample(predictions, every).selectExpr(
+        "seq", "pos", "endpoint_id", f"{activity.ORDINAL} AS ordinal", "event_time", "prediction"
     )
 
 
@@ -47,10 +47,10 @@ def batch_by_endpoint(
     """The batches into which each sink's limits cut each endpoint's predictions."""
     requests = _requests(spark, data_dir)
     scan = activity.arrival_scan(requests)
-    per_sink = (
-        batching.list_batches(batching.with_buckets(requests, scan, limits), limits).select(F.lit(sink).alias("sink"), "*")
-        for sink, limits in sinks.items()
-    )
+    per_sink = []
+    for sink, limits in sinks.items():
+        batches = batching.list_batches(batching.with_buckets(requests, scan, limits), limits)
+        per_sink.append(batches.selectExpr(f"{literal(sink)} AS sink", "*"))
     return reduce(DataFrame.unionByName, per_sink)
 
 
@@ -59,7 +59,7 @@ def metric_series_rollup(spark: SparkSession, data_dir: str, output: str | None
     output = output or new_folder(spark, "series")
     requests = _requests(spark, data_dir)
     scan = activity.arrival_scan(requests)
-    names = materialize(naming.resolve_feature_names(requests, read_optional_input(spark, data_dir, "endpoint_records")))
+    names = naming.resolve_feature_names(requests, read_optional_input(spark, data_dir, "endpoint_records"))
     stamped = activity.with_window_totals(activity.with_counters(requests, scan), scan)
     hourly = series.hourly_rollup(series.to_series(naming.attach_feature_names(stamped, names)))
     return save(hourly, f"{output}/hourly_series", partition_by=["record_type"])

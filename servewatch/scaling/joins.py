@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servewatch.scaling.sizing import busy_keys, fits_broadcast, rows_per_task
+from servewatch.scaling.sizing import busy_keys, fits_broadcast, rows_per_piece, rows_per_task
 from servewatch.session import shuffle_partitions
 
 _SALT = "_salt"
 _WAYS = "_ways"
 
+# Splitting a key into more pieces than this per shuffle partition evens out the load no further.
+_PIECES_PER_PARTITION = 8
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
@@ -24,8 +27,9 @@ def lookup_join(
     on = list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    ways = _ways_per_busy_key(rows, on) if spread_by else None
+    ways = _ways_per_busy_key(rows, on, rows_per_piece(rows.sparkSession)) if spread_by else None
     if ways is None:
+        # The hint keeps Spark from broadcasting ``rows``, whose size it underestimates after an explode.
         return rows.join(lookup.hint("shuffle_hash"), on, how)
     salts = F.sequence(F.lit(0), F.coalesce(_WAYS, F.lit(1)) - 1)
     copies = lookup.join(ways, on, "left").withColumn(_SALT, F.explode(salts)).drop(_WAYS)
@@ -35,20 +39,20 @@ def lookup_join(
 def cluster_by(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Brings the rows of each key to one task, and those of a busy key to as few as will hold them."""
     partitions = shuffle_partitions(rows.sparkSession)
-    ways = _ways_per_busy_key(rows, keys)
+    ways = _ways_per_busy_key(rows, keys, rows_per_task(rows.sparkSession))
     if ways is None:
         return rows.repartition(partitions, *keys)
     return _salted(rows, ways, keys, spread_by).repartition(partitions, *keys, _SALT).select(*rows.columns)
 
 
-def _ways_per_busy_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """Into how many parts to split each busy key. Safe to broadcast: ``busy_keys`` bounds its length."""
+def _ways_per_busy_key(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame | None:
+    """Into how many pieces to split each busy key. Safe to broadcast: ``busy_keys`` bounds its length."""
     busy = busy_keys(rows, keys)
     if busy is None:
         return None
     spark = rows.sparkSession
-    ways = F.least(F.ceil(F.col("key_rows") / rows_per_task(spark)), F.lit(4 * shuffle_partitions(spark)))
-    return F.broadcast(spark.createDataFrame(busy).select(*keys, ways.cast("int").alias(_WAYS)))
+    ways = f"int(least(ceil(key_rows / {piece_rows}), {_PIECES_PER_PARTITION * shuffle_partitions(spark)}))"
+    return F.broadcast(spark.createDataFrame(busy).selectExpr(*keys, f"{ways} AS {_WAYS}"))
 
 
 def _salted(rows: DataFrame, ways: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:

@@ -6,14 +6,16 @@ row, a second window over those few rows finds what came before every slice, and
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from servewatch.scaling.sizing import busy_keys, rows_per_task
+from servewatch.functions import exprs, named
+from servewatch.scaling.joins import lookup_join
+from servewatch.scaling.sizing import busy_keys, rows_per_piece
 from servewatch.sources.workspace import materialize
 
 MAX_SLICES = 20_000
@@ -23,43 +25,35 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the rows so far, stated so that it can be computed in parts and merged."""
+    """An aggregate of ``value`` over the rows so far, as SQL templates that let it be computed in parts and merged."""
 
-    value: Column
-    in_window: Callable[[Column], Column]
-    of_slice: Callable[[Column, Column], Column]
-    merge: Callable[[Column, Column], Column]
+    value: str
+    in_window: str
+    of_slice: str
+    merge: str
     inclusive: bool = True
 
 
-def running_sum(value: Column) -> Running:
+def running_sum(value: str) -> Running:
     """Sum of a never-null ``value`` up to and including the row."""
-    return Running(value, F.sum, lambda v, _: F.sum(v), lambda earlier, later: F.zeroifnull(earlier) + later)
+    return Running(value, "sum({value})", "sum({value})", "coalesce({earlier}, 0) + {later}")
 
 
-def running_first(value: Column) -> Running:
+def running_first(value: str) -> Running:
     """First non-null ``value`` up to and including the row."""
-    return Running(
-        value,
-        lambda v: F.first(v, ignorenulls=True),
-        lambda v, order: F.min_by(v, F.when(v.isNotNull(), order)),
-        F.coalesce,
-    )
+    of_slice = "min_by({value}, {order}) FILTER (WHERE {value} IS NOT NULL)"
+    return Running(value, "first({value}, true)", of_slice, "coalesce({earlier}, {later})")
 
 
-def running_last(value: Column) -> Running:
+def running_last(value: str) -> Running:
     """Latest non-null ``value`` up to and including the row."""
-    return Running(
-        value,
-        lambda v: F.last(v, ignorenulls=True),
-        lambda v, order: F.max_by(v, F.when(v.isNotNull(), order)),
-        lambda earlier, later: F.coalesce(later, earlier),
-    )
+    of_slice = "max_by({value}, {order}) FILTER (WHERE {value} IS NOT NULL)"
+    return Running(value, "last({value}, true)", of_slice, "coalesce({later}, {earlier})")
 
 
-def greatest_before(value: Column) -> Running:
+def greatest_before(value: str) -> Running:
     """Greatest ``value`` among the earlier rows; null on the first."""
-    return Running(value, F.max, lambda v, _: F.max(v), F.greatest, inclusive=False)
+    return Running(value, "max({value})", "max({value})", "greatest({earlier}, {later})", inclusive=False)
 
 
 @dataclass(frozen=True)
@@ -81,24 +75,55 @@ class OrderedScan:
         found = busy_keys(rows, [key])
         if found is None:
             return cls(key, tuple(order))
-        busy = found[key].to_pylist()
-        slices = min(math.ceil(sum(found["key_rows"].to_pylist()) / rows_per_task(rows.sparkSession)), MAX_SLICES)
+        busy, busy_rows = found[key].to_pylist(), sum(found["key_rows"].to_pylist())
+        slices = min(math.ceil(busy_rows / rows_per_piece(rows.sparkSession)), MAX_SLICES)
         fractions = [part / slices for part in range(1, slices)]
         cuts = rows.where(F.col(key).isin(busy)).approxQuantile(order[0], fractions, 0.25 / slices)
         return cls(key, tuple(order), tuple(busy), tuple(sorted(set(cuts))))
 
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Marks each row with its slice. Calling this ahead of several scans lets them share one shuffle."""
+        if not self.cuts or _SLICE in rows.columns:
+            return rows
+        cut = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol=self.order[0], outputCol=_SLICE)
+        own_slice = F.when(F.col(self.key).isin(*self.busy), F.col(_SLICE).cast("int")).otherwise(-1)
+        return cut.transform(rows).withColumn(_SLICE, own_slice)
+
     def running(self, rows: DataFrame, aggregates: Mapping[str, Running], within: Sequence[str] = ()) -> DataFrame:
         """Adds one column per aggregate, starting afresh for each key and each value of the ``within`` columns."""
         groups = [self.key, *within]
         if not self.cuts:
-            return rows.withColumns(_windowed(aggregates, groups, self.order))
-        splits = [-math.inf, *self.cuts, math.inf]
-        sliced = (
-            Bucketizer(splits=splits, inputCol=self.order[0], outputCol=_SLICE)
-            .transform(rows)
-            .withColumn(_SLICE, F.when(F.col(self.key).isin(*self.busy), F.col(_SLICE).cast("int")).otherwise(-1))
+            return rows.withColumns(named(**self._so_far(aggregates, groups)))
+        sliced, parts = self.sliced(rows), [*groups, _SLICE]
+        merged = {
+            name: aggregates[name].merge.format(earlier=f"_before.{name}", later=in_slice)
+            for name, in_slice in self._so_far(aggregates, parts).items()
+        }
+        carried = materialize(self._before_each_slice(sliced, aggregates, groups))
+        result = lookup_join(sliced, carried, parts, "left").withColumns(named(**merged))
+        return result.select(*dict.fromkeys([*rows.columns, *aggregates]))
+
+    def _so_far(self, aggregates: Mapping[str, Running], groups: Sequence[str]) -> dict[str, str]:
+        return {
+            name: _over(spec.in_window.format(value=spec.value), groups, self.order, spec.inclusive)
+            for name, spec in aggregates.items()
+        }
+
+    def _before_each_slice(self, sliced: DataFrame, aggregates: Mapping[str, Running], groups: list[str]) -> DataFrame:
+        """The aggregates over all earlier slices, as the struct ``_before``, for each slice that has any."""
+        order = f"struct({', '.join(self.order)})"
+        summaries, earlier = [], []
+        for name, spec in aggregates.items():
+            summaries.append(f"{spec.of_slice.format(value=spec.value, order=order)} AS {name}")
+            earlier.append(f"{_over(spec.in_window.format(value=name), groups, [_SLICE], False)} AS {name}")
+        return (
+            sliced.where(f"{_SLICE} >= 0")
+            .groupBy(*groups, _SLICE)
+            .agg(*exprs(*summaries))
+            .selectExpr(*groups, _SLICE, *earlier, f"{_over('count(*)', groups, [_SLICE], False)} > 0 AS _continues")
+            .where("_continues")
+            .selectExpr(*groups, _SLICE, f"struct({', '.join(aggregates)}) AS _before")
         )
-        return _merge_slices(sliced, aggregates, groups, self.order)
 
 
 def with_rank(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
@@ -106,36 +131,12 @@ def with_rank(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     # Range boundaries are sampled anew by every job, so the slices are fixed by writing them down.
     sliced = materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
     sizes = sliced.groupBy(_SLICE).count()
-    offsets = sizes.select(_SLICE, (F.sum("count").over(Window.orderBy(_SLICE)) - F.col("count")).alias(name))
+    offsets = sizes.selectExpr(_SLICE, f"sum(count) OVER (ORDER BY {_SLICE}) - count AS {name}")
     rank = F.col(name) + F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order))
     # There is one offset per shuffle partition.
     return sliced.join(F.broadcast(offsets), _SLICE).withColumn(name, rank).drop(_SLICE)
 
 
-def _windowed(aggregates: Mapping[str, Running], groups: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
-    window = Window.partitionBy(*groups).orderBy(*order)
-    return {
-        name: spec.in_window(spec.value).over(window.rowsBetween(Window.unboundedPreceding, 0 if spec.inclusive else -1))
-        for name, spec in aggregates.items()
-    }
-
-
-def _merge_slices(
-    sliced: DataFrame, aggregates: Mapping[str, Running], groups: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    parts = [*groups, _SLICE]
-    summaries = (
-        sliced.where(F.col(_SLICE) >= 0)
-        .groupBy(*parts)
-        .agg(*(spec.of_slice(spec.value, F.struct(*order)).alias(name) for name, spec in aggregates.items()))
-    )
-    before = Window.partitionBy(*groups).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summaries.select(
-        *parts, *(spec.in_window(F.col(name)).over(before).alias(f"_before_{name}") for name, spec in aggregates.items())
-    )
-    local = _windowed(aggregates, parts, order)
-    return (
-        sliced.join(carried.hint("shuffle_hash"), parts, "left")
-        .withColumns({name: spec.merge(F.col(f"_before_{name}"), local[name]) for name, spec in aggregates.items()})
-        .drop(_SLICE, *(f"_before_{name}" for name in aggregates))
-    )
+def _over(aggregate: str, groups: Sequence[str], order: Sequence[str], inclusive: bool) -> str:
+    frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {'CURRENT ROW' if inclusive else '1 PRECEDING'}"
+    return f"{aggregate} OVER (PARTITION BY {', '.join(groups)} ORDER BY {', '.join(order)} {frame})"

@@ -21,6 +21,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def rows_per_piece(spark: SparkSession) -> int:
+    """The size of the pieces of a busy key: well below the limit, since several may hash to the same task."""
+    return max(1, rows_per_task(spark) // 16)
+
+
 def source_bytes(rows: DataFrame) -> int:
     """Total size of the files that ``rows`` is computed from. Sources of unknown size count as huge."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -61,7 +61,11 @@ INPUT_TABLES = {
     "feature_weights": FEATURE_WEIGHTS,
 }
 
-# Arrival order of events, and the identity of a prediction and of an archive batch.
+# The arrival order of events.
 ARRIVAL = ("seq", "item")
+
+# What identifies a prediction, an archive batch, an endpoint's feature, and a prediction to those who send feedback.
 PREDICTION_KEY = ("seq", "item", "pos")
 BATCH_KEY = ("endpoint_id", "batch_timestamp")
+FEATURE_KEY = ("endpoint_id", "feature")
+OUTCOME_KEY = ("request_id", "endpoint_id", "pos")

@@ -1,7 +1,8 @@
 """Spark sessions. Jobs run on whatever session they are given and never change its settings."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -31,11 +32,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(chosen) if chosen and chosen.isdigit() else spark.sparkContext.defaultParallelism
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Runs independent Spark actions side by side, so that small ones fill the gaps that large ones leave.
 
     Returns their results once all have ended, or raises the first failure.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

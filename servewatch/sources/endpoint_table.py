@@ -1,17 +1,19 @@
 """The stored endpoint table: one current record per endpoint, with one text column per label key."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from servewatch.functions import quoted
 from servewatch.functions.json_values import text_map
 from servewatch.operators.endpoints import patch_records
 from servewatch.schemas import ENDPOINT_RECORDS
 from servewatch.session import fork_session
-from servewatch.sources.tables import KeyedTable, publish, quoted
-from servewatch.sources.workspace import Scratch, materialize
+from servewatch.sources.tables import KeyedTable, stage
+from servewatch.sources.workspace import materialize, scratch_space
 
 LABEL_PREFIX = "_"
 
@@ -34,8 +36,8 @@ class EndpointTable(KeyedTable):
     def seed(self, records: DataFrame) -> None:
         """Starts the table from plain endpoint records, unless it has been started before."""
         if not self.exists():
-            added = {"prediction_total": F.lit(0).cast("long"), "label_cells": text_map("labels")}
-            self.upsert(records.withColumns(added), "seed")
+            cells = f"{text_map('labels')} AS label_cells"
+            self.upsert(records.selectExpr("*", "0L AS prediction_total", cells), "seed")
 
     def update(self, updates: DataFrame, label: str) -> None:
         """Sets the columns of ``updates`` on its endpoints and leaves all others as they are."""
@@ -65,12 +67,12 @@ class EndpointTable(KeyedTable):
     def _exact_case(self) -> SparkSession:
         return fork_session(self.spark, {"spark.sql.caseSensitive": "true"})
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        with Scratch(self._exact_case) as scratch:
-            rows = scratch.keep(rows)
-            keys = rows.select(F.explode(F.map_keys("label_cells"))).distinct().take(MAX_LABEL_COLUMNS + 1)
-            names = dict.fromkeys(self.label_columns() + sorted(LABEL_PREFIX + key for (key,) in keys))
+    def _stage(self, rows: DataFrame, folder: str) -> Callable[[], None]:
+        with scratch_space(self.spark):
+            rows = materialize(rows, self._exact_case)
+            keys = rows.selectExpr("explode(map_keys(label_cells))").distinct().take(MAX_LABEL_COLUMNS + 1)
+            names = list(dict.fromkeys(self.label_columns() + sorted(LABEL_PREFIX + key for (key,) in keys)))
             if len(names) > MAX_LABEL_COLUMNS:
                 raise ValueError(f"the endpoint table would have more than {MAX_LABEL_COLUMNS} label columns")
-            cells = {name: F.try_element_at("label_cells", F.lit(name.removeprefix(LABEL_PREFIX))) for name in names}
-            publish(rows.select("*", *(cell.alias(name) for name, cell in cells.items())), folder)
+            cells = [F.try_element_at("label_cells", F.lit(name.removeprefix(LABEL_PREFIX))) for name in names]
+            return stage(rows.select("*", *cells).toDF(*rows.columns, *names), folder)

@@ -4,10 +4,13 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+# Writer option for a folder that nobody reads before its job has ended.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
-def resolve(spark: SparkSession, path: str):
+
+def resolve(spark: SparkSession, path: str) -> tuple:
     """Hadoop's file system and path objects for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from servewatch.schemas import INPUT_TABLES
+from servewatch.sources import filesystem
 from servewatch.sources.tables import read_parquet
 
 
@@ -17,6 +18,8 @@ def read_optional_input(spark: SparkSession, data_dir: str, name: str) -> DataFr
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table as a stream of its files, in no particular order."""
+    """One input table as a stream of its files, in no particular order; fails if the table is missing."""
+    if not filesystem.exists(spark, f"{data_dir}/{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir}/{name}.parquet")
     # A file stream accepts the path of a single file only in the form of a glob pattern.
     return spark.readStream.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

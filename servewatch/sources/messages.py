@@ -1,9 +1,9 @@
 """Decoding of wire messages: JSON text that holds one inference event, or an envelope of many."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
+from servewatch.functions import quoted
 from servewatch.functions.json_values import parse_document, strict_cast
 from servewatch.scaling.sizing import use_all_cores
 from servewatch.schemas import EVENT_FIELDS
@@ -19,58 +19,55 @@ def decode_messages(messages: DataFrame, event_fields: str = EVENT_FIELDS) -> Da
     ``item`` is the event's position in its message. A field of the wrong type is null. A payload or envelope row
     that is no event at all gives a row with ``malformed`` set, so bad input never stops a job and is never lost.
     """
-    kept = messages.columns
+    kept = [*map(quoted, messages.columns), "item"]
     fields = StructType.fromDDL(event_fields)
-    items = _split_into_items(use_all_cores(messages, by="seq"))
-    cells = items.select(
-        *kept,
-        "item",
-        F.col("cells").isNull().alias("malformed"),
-        *(_cell(_WIRE_KEYS.get(field.name, field.name)).alias(field.name) for field in fields),
+    cells = (f"{_cell(_WIRE_KEYS.get(name, name))} AS {name}" for name in fields.names)
+    typed = ", ".join(f"{_typed(field)} AS {field.name}" for field in fields)
+    return (
+        _split_into_items(use_all_cores(messages, by="seq"))
+        .selectExpr(*kept, "cells IS NULL AS malformed", *cells)
+        # Filters are not pushed through a generator, so later checks reuse the typed fields and convert nothing again.
+        .selectExpr(*kept, "malformed", f"inline(array(struct({typed})))")
     )
-    # Filters are not pushed through a generator, so later checks reuse the typed fields and do not convert again.
-    return cells.select(*kept, "item", "malformed", F.inline(F.array(F.struct(*map(_typed, fields)))))
 
 
 def _split_into_items(messages: DataFrame) -> DataFrame:
     """Gives plain events and envelope rows one shape: ``names`` and ``cells``, equally long and last first."""
-    kept = messages.columns
-    body = F.col("body")
-    opened = (
-        messages.withColumn("body", parse_document("payload", "map<string, variant>"))
-        .select(*kept, F.reverse(F.map_keys(body)).alias("names"), F.reverse(F.map_values(body)).alias("cells"))
-        .withColumns(
-            {
-                "is_envelope": F.array_contains("names", "headers") & F.array_contains("names", "values"),
-                "headers": _cell("headers").try_cast("array<string>"),
-            }
+    kept = list(map(quoted, messages.columns))
+    envelope_rows = f"IF(headers IS NULL, NULL, try_cast({_cell('values')} AS array<array<variant>>))"
+    paired = "least(array_size(headers), array_size(row))"
+    return (
+        messages.selectExpr(*kept, f"{parse_document('payload', 'map<string, variant>')} AS body")
+        .selectExpr(*kept, "reverse(map_keys(body)) AS names", "reverse(map_values(body)) AS cells")
+        .selectExpr(
+            "*",
+            "array_contains(names, 'headers') AND array_contains(names, 'values') AS is_envelope",
+            f"try_cast({_cell('headers')} AS array<string>) AS headers",
+        )
+        .selectExpr(
+            *kept,
+            "IF(is_envelope, headers, reverse(names)) AS headers",
+            f"coalesce(IF(is_envelope, {envelope_rows}, array(reverse(cells))), array(NULL)) AS rows",
+        )
+        # An inner explode would make Spark test the rows for emptiness first, by parsing every payload a second time.
+        .selectExpr(*kept, "headers", "posexplode_outer(rows) AS (item, row)")
+        .where("item IS NOT NULL")
+        .selectExpr(
+            *kept,
+            "item",
+            f"reverse(slice(headers, 1, {paired})) AS names",
+            f"reverse(slice(row, 1, {paired})) AS cells",
         )
-    )
-    is_envelope, headers = F.col("is_envelope"), F.col("headers")
-    envelope_rows = F.when(headers.isNotNull(), _cell("values").try_cast("array<array<variant>>"))
-    rows = F.when(is_envelope, envelope_rows).otherwise(F.array(F.reverse("cells")))
-    items = opened.select(
-        *kept,
-        F.when(is_envelope, headers).otherwise(F.reverse("names")).alias("headers"),
-        F.coalesce(rows, F.array(F.lit(None))).alias("rows"),
-    ).select(*kept, "headers", F.posexplode_outer("rows").alias("item", "row"))
-    paired = F.least(F.array_size("headers"), F.array_size("row"))
-    return items.where(F.col("item").isNotNull()).select(
-        *kept,
-        "item",
-        F.reverse(F.slice("headers", 1, paired)).alias("names"),
-        F.reverse(F.slice("row", 1, paired)).alias("cells"),
     )
 
 
-def _cell(key: str) -> Column:
+def _cell(key: str) -> str:
     """The value under ``key``, null if absent. The arrays run last first, so the last of a repeated key wins."""
-    return F.expr(f"get(cells, CAST(array_position(names, '{key}') AS int) - 1)")
+    return f"get(cells, int(array_position(names, '{key}')) - 1)"
 
 
-def _typed(field: StructField) -> Column:
-    cell = F.col(field.name)
+def _typed(field: StructField) -> str:
     if field.name == "error":
         # The key alone marks a failure, whatever its value.
-        return F.coalesce(cell.try_cast("string"), F.to_json(cell)).alias("error")
-    return strict_cast(cell, field.dataType).alias(field.name)
+        return "coalesce(try_cast(error AS string), to_json(error))"
+    return strict_cast(field.name, field.dataType)

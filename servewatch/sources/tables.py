@@ -8,13 +8,13 @@ Nothing is ever overwritten or deleted. A table has one writer at a time.
 import posixpath
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from servewatch.functions import quoted
 from servewatch.session import run_together
 from servewatch.sources import filesystem
 
@@ -22,25 +22,32 @@ from servewatch.sources import filesystem
 _FOLDER_TIME_ZONE = {"timeZone": "UTC"}
 
 
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Writes ``rows`` to ``path``, all or nothing. Fails if the path is taken."""
+def stage(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Callable[[], None]:
+    """Writes ``rows`` out of sight and returns the call that makes them appear at ``path``, which must be free."""
     spark = rows.sparkSession
     if filesystem.exists(spark, path):
         raise FileExistsError(path)
     staging = f"{posixpath.dirname(path.rstrip('/')) or '.'}/_staging-{uuid.uuid4().hex}"
-    rows.write.options(**_FOLDER_TIME_ZONE).parquet(staging, partitionBy=list(partition_by))
-    filesystem.rename(spark, staging, path)
+    writer = rows.write.options(**_FOLDER_TIME_ZONE, **filesystem.NO_SUCCESS_MARKER)
+    writer.parquet(staging, partitionBy=list(partition_by))
+    return partial(filesystem.rename, spark, staging, path)
+
+
+def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Writes ``rows`` to ``path``, all or nothing. Fails if the path is taken."""
+    commit = stage(rows, path, partition_by)
+    commit()
 
 
 def publish_all(folder: str, **tables: DataFrame) -> None:
     """Publishes several tables side by side, each in ``folder`` under its own name."""
     spark = next(iter(tables.values())).sparkSession
-    run_together(spark, [partial(publish, rows, f"{folder}/{name}") for name, rows in tables.items()])
+    run_together(spark, *(partial(publish, rows, f"{folder}/{name}") for name, rows in tables.items()))
 
 
 def offsets_label(purpose: str, rows: DataFrame) -> str:
     """Names work on ``rows`` by the offsets that they span, so that doing it again is recognised."""
-    first, last = rows.agg(F.min("seq"), F.max("seq")).first()
+    first, last = rows.selectExpr("min(seq)", "max(seq)").first()
     return f"{purpose}_{first}_{last}"
 
 
@@ -55,7 +62,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
     schema = _as_struct(schema)
     if not filesystem.exists(spark, path):
         return empty_table(spark, schema)
-    return spark.read.schema(schema).options(**_FOLDER_TIME_ZONE).parquet(path).select(*map(quoted, schema.names))
+    return spark.read.schema(schema).options(**_FOLDER_TIME_ZONE).parquet(path).selectExpr(*map(quoted, schema.names))
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -64,11 +71,6 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).selectExpr(*columns).limit(0)
 
 
-def quoted(name: str) -> str:
-    """A column name as an identifier, so that dots, blanks and backticks in it are plain text."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 class AppendTable:
     """A table that only grows. Each append is a folder ``commit=<label>``, so any Parquet reader can read it."""
 
@@ -85,11 +87,11 @@ class AppendTable:
     def append(self, rows: DataFrame, label: str) -> None:
         """Adds ``rows``, unless an append with this label is already complete."""
         if not self.has(label):
-            publish(rows.select(*self.schema.names), self._folder(label), self.partition_by)
+            publish(rows.selectExpr(*self.schema.names), self._folder(label), self.partition_by)
 
-    def read(self) -> DataFrame:
-        """All rows of all complete appends."""
-        return read_parquet(self.spark, self.path, self.schema)
+    def read(self, label: str | None = None) -> DataFrame:
+        """The rows of all complete appends, or of the one with this label."""
+        return read_parquet(self.spark, self.path if label is None else self._folder(label), self.schema)
 
     def _folder(self, label: str) -> str:
         return f"{self.path}/commit={_checked(label)}"
@@ -120,22 +122,35 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later upserts do not change the returned frame."""
-        return self._current(self._live_versions(), self.schema)
+        versions = self._live_versions()
+        if not versions:
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{name}" for name in versions))
+        if len(versions) > 1:
+            age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY version DESC)"
+            rows = rows.selectExpr("*", f"{age} AS version_age").where("version_age = 1").drop("version_age")
+        return rows.drop("version")
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Replaces or inserts ``rows``, one per key, unless an upsert with this label is already complete."""
-        if self.has(label):
-            return
+        if not self.has(label):
+            commit = self.stage(rows, label)
+            commit()
+
+    def stage(self, rows: DataFrame, label: str) -> Callable[[], None]:
+        """Does the work of an upsert out of sight, and returns the call that completes it."""
         live = self._live_versions()
         number = int(live[0].removeprefix("version=").split(".")[0]) + 1 if live else 0
         is_full = number % self.full_every == 0
-        rows = rows.select(*self.schema.names)
+        rows = rows.selectExpr(*self.schema.names)
         if live and is_full:
             rows = self.read().join(rows, self.key, "left_anti").unionByName(rows)
-        self._write(rows, f"{self.path}/version={number:010d}.{'full' if is_full else 'delta'}.{label}")
+        kind = "full" if is_full else "delta"
+        return self._stage(rows, f"{self.path}/version={number:010d}.{kind}.{_checked(label)}")
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        publish(rows, folder)
+    def _stage(self, rows: DataFrame, folder: str) -> Callable[[], None]:
+        return stage(rows, folder)
 
     def _live_versions(self) -> list[str]:
         """Folder names from the newest version back to the newest full one."""
@@ -146,16 +161,6 @@ class KeyedTable:
                 break
         return live
 
-    def _current(self, versions: Sequence[str], schema: StructType) -> DataFrame:
-        if not versions:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{name}" for name in versions))
-        if len(versions) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
-            rows = rows.withColumn("version", age).where("version = 1")
-        return rows.drop("version")
-
 
 def _as_struct(schema: StructType | str) -> StructType:
     return schema if isinstance(schema, StructType) else StructType.fromDDL(schema)

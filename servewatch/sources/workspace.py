@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from servewatch.sources import filesystem
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without one."""
@@ -25,42 +30,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/servewatch/{purpose}-{uuid.uuid4().hex}"
 
 
-class Scratch:
-    """A fresh folder for intermediate tables, removed when the ``with`` block that made it ends."""
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._folder = new_folder(spark, "scratch")
-
-    def __enter__(self) -> "Scratch":
-        return self
-
-    def __exit__(self, *_) -> None:
-        file_system, folder = filesystem.resolve(self._spark, self._folder)
-        file_system.delete(folder, True)
-
-    def new_path(self) -> str:
-        """An unused path inside the folder."""
-        return f"{self._folder}/{uuid.uuid4().hex}"
-
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Computes ``rows`` once and returns them as a table that lasts as long as the block."""
-        return _write_and_read(self._spark, rows, self.new_path())
-
-
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
-    """Computes ``rows`` once and returns them as a table that lasts as long as the application.
+    """Computes ``rows`` once and returns them as a table, read in ``session`` if one is given.
 
-    This cuts the lineage, and later joins see the table's real size. It is read in ``session`` if one is given.
+    This cuts the lineage, and later joins see the table's real size. The table lasts until the enclosing
+    ``scratch_space`` ends or, outside of one, until the application does.
     """
     spark = session or rows.sparkSession
-    path = new_folder(spark, "scratch")
-    table = _write_and_read(spark, rows, path)
-    file_system, folder = filesystem.resolve(spark, path)
-    file_system.deleteOnExit(folder)
-    return table
+    scope = _scratch_folder.get()
+    path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
+    rows.write.options(**filesystem.NO_SUCCESS_MARKER).parquet(path)
+    if scope is None:
+        file_system, made = filesystem.resolve(spark, path)
+        file_system.deleteOnExit(made)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Puts what is materialized inside the block into a fresh folder, and removes that folder afterwards."""
+    folder = new_folder(spark, "scratch")
+    token = _scratch_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(token)
+        file_system, made = filesystem.resolve(spark, folder)
+        file_system.delete(made, True)

@@ -1,17 +1,19 @@
 """A log of each endpoint's first request, last request and error count after every event."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from servewatch.operators.activity import arrival_scan, final_counters, with_counters
+from servewatch.functions import exprs
+from servewatch.operators.activity import FINAL_COUNTERS, arrival_scan, resume_counters, with_counters
 from servewatch.operators.events import endpoint_requests
 from servewatch.schemas import ARRIVAL
 from servewatch.sources.tables import AppendTable, KeyedTable
-from servewatch.sources.workspace import Scratch
+from servewatch.sources.workspace import materialize
 from servewatch.streaming.runner import for_each_batch
 
-_COUNTERS = "endpoint_id string, first_request timestamp, last_request timestamp, error_count bigint"
+_COUNTERS = """
+    endpoint_id string, first_request timestamp, last_request timestamp, error_count bigint, prediction_total bigint
+"""
 
 
 class CounterLog:
@@ -19,24 +21,22 @@ class CounterLog:
 
     def __init__(self, spark: SparkSession, folder: str, records: DataFrame):
         self.spark = spark
-        self.checkpoint = f"{folder}/checkpoint"
+        self.folder = folder
         self.log = AppendTable(spark, f"{folder}/log", f"seq bigint, item int, {_COUNTERS}")
-        self._counters = KeyedTable(spark, f"{folder}/counters", f"{_COUNTERS}, prediction_total bigint", ["endpoint_id"])
+        self._counters = KeyedTable(spark, f"{folder}/counters", _COUNTERS, ["endpoint_id"])
         self._restored = records.select("endpoint_id", "first_request", "error_count")
 
     def stream(self, events: DataFrame) -> DataStreamWriter:
         """The streaming job; micro-batches must come in ``seq`` order."""
-        requests = endpoint_requests(events).select(*ARRIVAL, "endpoint_id", "event_time", "reject_reason", "prediction_count")
-        return for_each_batch(requests, self.checkpoint, self._process)
+        columns = [*ARRIVAL, "endpoint_id", "event_time", "reject_reason", "prediction_count"]
+        return for_each_batch(endpoint_requests(events).select(*columns), self.folder, self._process)
 
     def _process(self, batch: DataFrame, label: str) -> None:
         if self._counters.has(label):
             return
         known = self._counters.read()
         start = known.unionByName(self._restored.join(known, "endpoint_id", "left_anti"), allowMissingColumns=True)
-        with Scratch(self.spark) as scratch:
-            requests = scratch.keep(batch)
-            stamped = scratch.keep(with_counters(requests, arrival_scan(requests), start))
-            self.log.append(stamped, label)
-            latest = stamped.groupBy("endpoint_id").agg(final_counters().alias("counters"))
-            self._counters.upsert(latest.select("endpoint_id", "counters.*"), label)
+        requests = materialize(batch, self.spark)
+        self.log.append(resume_counters(with_counters(requests, arrival_scan(requests)), start), label)
+        latest = self.log.read(label).groupBy("endpoint_id").agg(*exprs(f"{FINAL_COUNTERS} AS counters"))
+        self._counters.upsert(latest.selectExpr("endpoint_id", "counters.*"), label)

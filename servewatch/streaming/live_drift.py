@@ -7,25 +7,21 @@ histograms that it touches, and only those rows are measured again and upserted.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from servewatch.functions import exprs
 from servewatch.functions.distances import STANDARD_METRICS
-from servewatch.functions.numeric import add_counts
+from servewatch.functions.numeric import sum_histograms
 from servewatch.functions.times import SECONDS_PER_HOUR, floor_time
+from servewatch.operators import naming
 from servewatch.operators.drift import compare_with_baselines, filled
 from servewatch.operators.events import valid_requests
 from servewatch.operators.histograms import count_histograms
-from servewatch.operators.naming import (
-    attach_feature_names,
-    generated_name_updates,
-    resolve_feature_names,
-    to_named_predictions,
-)
 from servewatch.scaling.joins import lookup_join
 from servewatch.schemas import ARRIVAL, BATCH_KEY, PREDICTION_KEY
+from servewatch.session import run_together
 from servewatch.sources.tables import KeyedTable
-from servewatch.sources.workspace import Scratch
+from servewatch.sources.workspace import materialize
 from servewatch.streaming.runner import for_each_batch
 
 
@@ -39,31 +35,34 @@ class HourlyDrift:
 
     def __init__(self, spark: SparkSession, folder: str, records: DataFrame, baselines: DataFrame):
         self.spark = spark
+        self.folder = folder
         self.baselines = baselines
-        self.checkpoint = f"{folder}/checkpoint"
         self.table = KeyedTable(spark, f"{folder}/drift", self.SCHEMA, ["endpoint_id", "hour_start", "feature"])
         self._registered = records.select("endpoint_id", "feature_names")
-        self._generated = KeyedTable(spark, f"{folder}/names", "endpoint_id string, feature_names string", ["endpoint_id"])
+        self._generated = KeyedTable(spark, f"{folder}/names", self._registered.schema, ["endpoint_id"])
 
     def stream(self, events: DataFrame) -> DataStreamWriter:
         """The streaming job; micro-batches must come in ``seq`` order, which decides generated feature names."""
-        requests = valid_requests(events).select(*ARRIVAL, "endpoint_id", "event_time", "inputs", "outputs", "prediction_count")
-        return for_each_batch(requests, self.checkpoint, self._process)
+        hour = f"{floor_time('event_time', SECONDS_PER_HOUR)} AS hour_start"
+        columns = [*ARRIVAL, "endpoint_id", hour, "inputs", "outputs", "prediction_count"]
+        return for_each_batch(valid_requests(events).selectExpr(*columns), self.folder, self._process)
 
     def _process(self, batch: DataFrame, label: str) -> None:
         if self.table.has(label):
             return
-        with Scratch(self.spark) as scratch:
-            requests = scratch.keep(batch).withColumn("hour_start", floor_time("event_time", SECONDS_PER_HOUR))
-            generated = self._generated.read()
-            known = generated.unionByName(self._registered.join(generated, "endpoint_id", "left_anti"))
-            names = scratch.keep(resolve_feature_names(requests, known))
-            self._generated.upsert(generated_name_updates(names), label)
-            predictions = to_named_predictions(attach_feature_names(requests, names))
-            fresh = scratch.keep(count_histograms(predictions, self.baselines, ["endpoint_id"], by=["hour_start"]))
-            stored = _stored_rows(self.table, fresh, "hour_start").select(*fresh.columns)
-            merged = _add_histograms(fresh.unionByName(stored), self.table.key)
-            self.table.upsert(compare_with_baselines(merged, self.baselines), label)
+        requests = materialize(batch, self.spark)
+        generated = self._generated.read()
+        known = generated.unionByName(self._registered.join(generated, "endpoint_id", "left_anti"))
+        names = naming.resolve_feature_names(requests, known)
+        predictions = naming.to_named_predictions(naming.attach_feature_names(requests, names))
+        fresh, _ = run_together(
+            self.spark,
+            lambda: materialize(count_histograms(predictions, self.baselines, ["endpoint_id"], by=["hour_start"])),
+            lambda: self._generated.upsert(naming.generated_name_updates(names), label),
+        )
+        stored = _stored_rows(self.table, fresh, "hour_start").selectExpr(*fresh.columns)
+        merged = _add_histograms(fresh.unionByName(stored), self.table.key)
+        self.table.upsert(compare_with_baselines(merged, self.baselines), label)
 
 
 class BatchDriftHistory:
@@ -77,48 +76,43 @@ class BatchDriftHistory:
 
     def __init__(self, spark: SparkSession, folder: str, baselines: DataFrame):
         self.spark = spark
+        self.folder = folder
         self.baselines = filled(baselines)
-        self.checkpoint = f"{folder}/checkpoint"
         self.table = KeyedTable(spark, f"{folder}/history", self.SCHEMA, BATCH_KEY)
 
     def stream(self, archive: DataFrame) -> DataStreamWriter:
         """The streaming job. Its checkpoint lists the files that were read, so none is read again."""
-        rows = archive.select(*BATCH_KEY, *PREDICTION_KEY, "named_features")
-        return for_each_batch(rows, self.checkpoint, self._process)
+        return for_each_batch(archive.select(*BATCH_KEY, *PREDICTION_KEY, "named_features"), self.folder, self._process)
 
     def _process(self, batch: DataFrame, label: str) -> None:
         if self.table.has(label):
             return
-        with Scratch(self.spark) as scratch:
-            rows = scratch.keep(batch)
-            sizes = rows.groupBy(*BATCH_KEY).agg(F.count("*").alias("row_count"))
-            stored = _stored_rows(self.table, sizes, "batch_timestamp")
-            fresh = count_histograms(rows, self.baselines, ["endpoint_id"], by=["batch_timestamp"])
-            histograms = fresh.unionByName(stored.select(*BATCH_KEY, F.inline("histograms")))
-            merged = scratch.keep(_add_histograms(histograms, [*BATCH_KEY, "feature"]))
-            drift = (
-                compare_with_baselines(merged, self.baselines, spread_by=["batch_timestamp"])
-                .groupBy(*BATCH_KEY)
-                .agg(
-                    *(F.avg(metric).alias(f"{metric}_mean") for metric in STANDARD_METRICS),
-                    F.collect_list(F.struct("feature", "value_count", "counts")).alias("histograms"),
-                )
-            )
-            totals = sizes.unionByName(stored.select(*sizes.columns)).groupBy(*BATCH_KEY).agg(F.sum("row_count").alias("row_count"))
-            history = lookup_join(totals, drift, BATCH_KEY, "left")
-            self.table.upsert(history.withColumn("measured_features", F.zeroifnull(F.array_size("histograms"))), label)
+        rows = materialize(batch, self.spark)
+        stored = _stored_rows(self.table, rows.select(*BATCH_KEY).distinct(), "batch_timestamp")
+        fresh = count_histograms(rows, self.baselines, ["endpoint_id"], by=["batch_timestamp"])
+        histograms = fresh.unionByName(stored.selectExpr(*BATCH_KEY, "inline(histograms)"))
+        merged = materialize(_add_histograms(histograms, [*BATCH_KEY, "feature"]))
+        per_batch = exprs(
+            *(f"avg({metric}) AS {metric}_mean" for metric in STANDARD_METRICS),
+            "collect_list(struct(feature, value_count, counts)) AS histograms",
+        )
+        measured = compare_with_baselines(merged, self.baselines, spread_by=["batch_timestamp"])
+        sizes = rows.selectExpr(*BATCH_KEY, "1L AS row_count").unionByName(stored.select(*BATCH_KEY, "row_count"))
+        totals = sizes.groupBy(*BATCH_KEY).agg(*exprs("sum(row_count) AS row_count"))
+        history = lookup_join(totals, measured.groupBy(*BATCH_KEY).agg(*per_batch), BATCH_KEY, "left")
+        self.table.upsert(history.selectExpr("*", "coalesce(array_size(histograms), 0) AS measured_features"), label)
 
 
 def _stored_rows(table: KeyedTable, touched: DataFrame, time: str) -> DataFrame:
     """The table's rows for the keys in ``touched``. The time bound lets the scan skip files of older history."""
     if not table.exists():
         return table.read()
-    (oldest,) = touched.agg(F.unix_micros(F.min(time))).first()
-    recent = table.read().where(F.col(time) >= F.timestamp_micros(F.lit(oldest).cast("long")))
+    (oldest,) = touched.selectExpr(f"coalesce(unix_micros(min({time})), 0)").first()
+    recent = table.read().where(f"{time} >= timestamp_micros({oldest})")
     return lookup_join(recent, touched.select(*table.key), table.key, "left_semi")
 
 
 def _add_histograms(histograms: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Adds up the at most two histograms of each key, the stored one and the new one."""
-    counts = F.aggregate(F.collect_list("counts"), F.array().cast("array<bigint>"), add_counts)
-    return histograms.groupBy(*keys).agg(F.sum("value_count").alias("value_count"), counts.alias("counts"))
+    sums = exprs("sum(value_count) AS value_count", f"{sum_histograms('collect_list(counts)')} AS counts")
+    return histograms.groupBy(*keys).agg(*sums)

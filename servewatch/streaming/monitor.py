@@ -2,30 +2,26 @@
 
 One step, ``Monitor._apply``, serves the stream and the backfill. It is made of batch operators that split busy
 endpoints, which a per-key state function could not do. What must be remembered between steps is small: counters
-and feature names live in the endpoint table, and the totals of open windows in Spark's state store.
+and feature names live in the endpoint table, and the totals of each window in Spark's state store.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from servewatch import schemas
 from servewatch.operators import activity, batching
 from servewatch.operators.endpoints import updated_records
 from servewatch.operators.events import checked_requests, rejected_events
-from servewatch.operators.naming import attach_feature_names, resolve_feature_names
+from servewatch.operators.naming import resolve_feature_names
 from servewatch.operators.series import to_series
 from servewatch.session import run_together
 from servewatch.sources.endpoint_table import EndpointTable
 from servewatch.sources.tables import AppendTable, offsets_label
-from servewatch.sources.workspace import Scratch
+from servewatch.sources.workspace import materialize, scratch_space
 from servewatch.streaming.runner import for_each_batch
 
-_WINDOW_KEY = ["endpoint_id", "window_end"]
-_WINDOW_TOTALS = ["window_count", "window_latency"]
-
 
 @dataclass(frozen=True)
 class MonitorSettings:
@@ -46,26 +42,13 @@ class MonitorSettings:
 DEFAULT_SETTINGS = MonitorSettings()
 
 
-def track_requests(
-    requests: DataFrame, records: DataFrame, settings: MonitorSettings, earlier_windows: DataFrame | None = None
-) -> DataFrame:
-    """Stamps requests with all that depends on what came before: window totals, counters, batch offsets and names."""
-    scan = activity.arrival_scan(requests)
-    tracked = activity.with_counters(requests, scan, start=records)
-    tracked = activity.with_window_totals(tracked, scan, settings.window, earlier_windows)
-    if settings.write_archive:
-        tracked = batching.with_buckets(tracked, scan, settings.batches)
-    return attach_feature_names(tracked, resolve_feature_names(requests, records))
-
-
 class Monitor:
     """The tables of one project under ``root``, and the two ways to feed them."""
 
     def __init__(self, spark: SparkSession, root: str, project: str, settings: MonitorSettings = DEFAULT_SETTINGS):
-        folder = f"{root}/{project}"
         self.spark = spark
         self.settings = settings
-        self.checkpoint = f"{folder}/checkpoint"
+        self.folder = folder = f"{root}/{project}"
         self.endpoints = EndpointTable(spark, f"{folder}/endpoints")
         self.series = AppendTable(spark, f"{folder}/series", schemas.METRIC_SERIES, ["record_type", "event_date"])
         self.archive = AppendTable(spark, f"{folder}/archive", schemas.PREDICTION_ARCHIVE, schemas.BATCH_KEY)
@@ -77,42 +60,63 @@ class Monitor:
         lateness = self.settings.max_lateness
         timely = requests.withWatermark("event_time", lateness) if lateness else requests
         # In update mode each micro-batch then brings its requests and the new totals of the windows they touch.
-        totals = activity.window_totals(timely, self.settings.window)
+        totals = activity.window_totals(activity.window_contributions(timely, self.settings.window))
         both = requests.unionByName(totals, allowMissingColumns=True)
-        return for_each_batch(both, self.checkpoint, self._process_micro_batch, mode="update")
+        return for_each_batch(both, self.folder, self._process_micro_batch, mode="update")
 
     def backfill(self, events: DataFrame) -> None:
         """Processes stored events in one step. The step is named by its offsets, so a rerun changes nothing."""
         label = offsets_label("backfill", events)
         if not self.endpoints.has(label):
-            with Scratch(self.spark) as scratch:
-                self._apply(scratch.keep(checked_requests(events)), label, scratch)
+            with scratch_space(self.spark):
+                self._apply(materialize(checked_requests(events)), label)
 
     def _process_micro_batch(self, batch: DataFrame, label: str) -> None:
-        with Scratch(self.spark) as scratch:
-            batch = scratch.keep(batch)
-            requests = batch.where("window_end IS NULL").drop("window_end", *_WINDOW_TOTALS)
-            totals = batch.where("window_end IS NOT NULL").select(*_WINDOW_KEY, *_WINDOW_TOTALS)
-            own = activity.window_totals(requests, self.settings.window)
-            earlier = (
-                totals.unionByName(own.withColumns({name: -F.col(name) for name in _WINDOW_TOTALS}))
-                .groupBy(*_WINDOW_KEY)
-                .agg(*(F.sum(name).alias(name) for name in _WINDOW_TOTALS))
-                .where("window_count > 0")
-            )
-            self._apply(requests, label, scratch, earlier)
-
-    def _apply(self, requests: DataFrame, label: str, scratch: Scratch, earlier_windows: DataFrame | None = None) -> None:
-        """The endpoint table is written last, so a step that is repeated starts from the same state as before."""
-        if self.endpoints.has(label):
-            return
+        # The batch is read even if it was applied before, because reading it is what advances the state store.
+        batch = materialize(batch, self.spark)
+        if not self.endpoints.has(label):
+            totals = batch.where("window IS NOT NULL").select("endpoint_id", "window", "window_count", "window_latency")
+            self._apply(batch.where("seq IS NOT NULL").drop(*totals.columns[1:]), label, totals)
+
+    def _apply(self, requests: DataFrame, label: str, window_totals: DataFrame | None = None) -> None:
+        """The endpoint table is committed last, so a step that is repeated starts from the same state as before."""
         settings = self.settings
         records = self.endpoints.read()
-        tracked = scratch.keep(track_requests(requests.where("endpoint_id IS NOT NULL"), records, settings, earlier_windows))
-        appends = [lambda: self.rejects.append(rejected_events(requests), label)]
+        tracked, _ = run_together(
+            self.spark,
+            lambda: materialize(self._track(requests.where("endpoint_id IS NOT NULL"), records, window_totals)),
+            lambda: self.rejects.append(rejected_events(requests), label),
+        )
+        writes = [lambda: self.endpoints.stage(updated_records(records, tracked), label)]
         if settings.write_series:
-            appends.append(lambda: self.series.append(to_series(tracked, settings.sample_every), label))
+            writes.append(lambda: self.series.append(to_series(tracked, settings.sample_every), label))
+        if settings.write_archive:
+            writes.append(lambda: self.archive.append(batching.to_archive_rows(tracked, settings.batches), label))
+        commit_endpoints, *_ = run_together(self.spark, *writes)
+        commit_endpoints()
+
+    def _track(self, requests: DataFrame, records: DataFrame, window_totals: DataFrame | None) -> DataFrame:
+        """Stamps requests with all that depends on what came before: counters, window totals, batches and names."""
+        settings = self.settings
+        scan, names, earlier_windows = run_together(
+            self.spark,
+            lambda: activity.arrival_scan(requests),
+            lambda: resolve_feature_names(requests, records),
+            lambda: None if window_totals is None else self._earlier_windows(requests, window_totals),
+        )
+        tracked = activity.with_counters(scan.sliced(requests), scan)
+        tracked = activity.with_window_totals(tracked, scan, settings.window)
         if settings.write_archive:
-            appends.append(lambda: self.archive.append(batching.to_archive_rows(tracked, settings.batches), label))
-        run_together(self.spark, appends)
-        self.endpoints.upsert(updated_records(records, tracked), label)
+            tracked = batching.with_buckets(tracked, scan, settings.batches)
+        elif not settings.write_series:
+            tracked = tracked.drop("inputs", "outputs", "metrics", "entities")
+        if earlier_windows is not None:
+            tracked = activity.resume_windows(tracked, earlier_windows)
+        start = names.join(records.select("endpoint_id", *activity.COUNTERS), "endpoint_id", "full")
+        return activity.resume_counters(tracked, start)
+
+    def _earlier_windows(self, requests: DataFrame, totals: DataFrame) -> DataFrame:
+        """What earlier micro-batches put in the windows of this one: the new totals without its own requests."""
+        own = activity.window_contributions(requests, self.settings.window)
+        taken_out = own.selectExpr("endpoint_id", "window", "-window_count", "-window_latency")
+        return materialize(activity.window_totals(totals.union(taken_out)).where("window_count > 0"))

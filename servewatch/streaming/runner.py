@@ -4,19 +4,21 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from servewatch.scaling.sizing import use_all_cores
 from servewatch.session import fork_session, shuffle_partitions
 from servewatch.sources import filesystem
-from servewatch.sources.workspace import Scratch
+from servewatch.sources.tables import publish
+from servewatch.sources.workspace import scratch_space
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
-# Used where the caller has not chosen: state on local disk and not on the heap, and only changes uploaded.
+# Used where the caller has not chosen: state on local disk and not on the heap, and only its changes uploaded.
 STREAM_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -28,18 +30,21 @@ def stream_session(spark: SparkSession) -> SparkSession:
 
 
 def for_each_batch(
-    stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, str], None], mode: str = "append"
+    stream: DataFrame, folder: str, process: Callable[[DataFrame, str], None], mode: str = "append"
 ) -> DataStreamWriter:
-    """A writer that calls ``process`` with each micro-batch and a label for the tables that it writes.
+    """A writer, checkpointed in ``folder``, that calls ``process`` with each micro-batch and a label for its writes.
 
     A micro-batch that is repeated after a failure has the same label; one from another checkpoint never does.
+    Whatever ``process`` materializes is removed when it returns.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        process(batch, f"{query_id[:13]}-{number:010d}")
+        with scratch_space(batch.sparkSession):
+            process(batch, f"{query_id[:13]}-{number:010d}")
 
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.foreachBatch(handle)
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -47,21 +52,24 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(table: DataFrame, job: Callable[[DataFrame], DataStreamWriter], deliveries: int = 2) -> None:
+def replay(table: DataFrame, folder: str, job: Callable[[DataFrame], DataStreamWriter], deliveries: int = 2) -> None:
     """Runs a streaming ``job`` over a stored table as if its rows were arriving now, in ``seq`` order.
 
     Stored files are in no particular order, so the table is cut into consecutive ranges of ``seq``. Each range is
-    delivered to an inbox in turn, and the job is restarted from its checkpoint for each.
+    delivered in turn to ``<folder>/inbox``, and the job is restarted from its checkpoint for each. A folder serves
+    one table: replaying into it again only finishes what is left.
     """
     spark = table.sparkSession
-    fractions = [part / deliveries for part in range(1, deliveries)]
-    cuts = sorted({math.floor(cut) for cut in table.approxQuantile("seq", fractions, 0.01)}) if fractions else []
-    delivery = sum(((F.col("seq") > cut).cast("int") for cut in cuts), F.lit(0))
-    session = stream_session(spark)
-    with Scratch(spark) as scratch:
-        waiting, inbox = scratch.new_path(), scratch.new_path()
-        table.withColumn("delivery", delivery).write.parquet(waiting, partitionBy="delivery")
-        for number in range(len(cuts) + 1):
-            if filesystem.exists(spark, f"{waiting}/delivery={number}"):
-                filesystem.rename(spark, f"{waiting}/delivery={number}", f"{inbox}/{number}")
-                drain(job(session.readStream.schema(table.schema).parquet(f"{inbox}/*")))
+    waiting, inbox = f"{folder}/undelivered", f"{folder}/inbox"
+    if not filesystem.exists(spark, waiting):
+        cuts = table.approxQuantile("seq", [part / deliveries for part in range(1, deliveries + 1)], 0.01)[:-1]
+        number = " + ".join(["0", *(f"int(seq > {math.floor(cut)})" for cut in cuts)])
+        numbered = use_all_cores(table, by="seq").selectExpr("*", f"lpad({number}, 6, '0') AS delivery")
+        publish(numbered, waiting, partition_by=["delivery"])
+    writer = job(stream_session(spark).readStream.schema(table.schema).parquet(f"{inbox}/*"))
+    undelivered = sorted(filesystem.names_descending(spark, waiting, "delivery=*"))
+    if not undelivered:
+        drain(writer)
+    for name in undelivered:
+        filesystem.rename(spark, f"{waiting}/{name}", f"{inbox}/{name.removeprefix('delivery=')}")
+        drain(writer)

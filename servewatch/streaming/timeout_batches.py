@@ -1,34 +1,35 @@
 """Batches by arrival time, kept open across micro-batches and restarts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from servewatch.functions import exprs
 from servewatch.operators.batching import ARCHIVE_BATCHES, BatchLimits
 from servewatch.operators.events import valid_requests
-from servewatch.operators.timeout_batching import TIMEOUT_BATCHES, cut_batches, number_requests
+from servewatch.operators.timeout_batching import cut_batches
 from servewatch.scaling.joins import lookup_join
 from servewatch.schemas import ARRIVAL
 from servewatch.sources.tables import AppendTable, KeyedTable
-from servewatch.sources.workspace import Scratch
+from servewatch.sources.workspace import materialize
 from servewatch.streaming.runner import for_each_batch
 
 
 class TimeoutBatches:
     """Appends each batch to ``closed`` once a later one has opened, and keeps each endpoint's last one in ``open``."""
 
+    SCHEMA = "endpoint_id string, batch_no bigint, opened_at timestamp, row_count bigint, batch_timestamp timestamp"
+
     def __init__(self, spark: SparkSession, folder: str, limits: BatchLimits = ARCHIVE_BATCHES):
         self.spark = spark
+        self.folder = folder
         self.limits = limits
-        self.checkpoint = f"{folder}/checkpoint"
-        self.closed = AppendTable(spark, f"{folder}/closed", TIMEOUT_BATCHES)
-        self.open = KeyedTable(spark, f"{folder}/open", TIMEOUT_BATCHES, ["endpoint_id"])
+        self.closed = AppendTable(spark, f"{folder}/closed", self.SCHEMA)
+        self.open = KeyedTable(spark, f"{folder}/open", self.SCHEMA, ["endpoint_id"])
 
     def stream(self, events: DataFrame) -> DataStreamWriter:
         """The streaming job for events with a ``received_at``; micro-batches must come in ``seq`` order."""
-        requests = valid_requests(events).where("prediction_count > 0")
         columns = [*ARRIVAL, "endpoint_id", "received_at", "event_time", "prediction_count"]
-        return for_each_batch(requests.select(*columns), self.checkpoint, self._process)
+        return for_each_batch(valid_requests(events).select(*columns), self.folder, self._process)
 
     def read(self) -> DataFrame:
         """All batches so far, closed and open."""
@@ -37,9 +38,7 @@ class TimeoutBatches:
     def _process(self, batch: DataFrame, label: str) -> None:
         if self.open.has(label):
             return
-        with Scratch(self.spark) as scratch:
-            numbered = scratch.keep(number_requests(scratch.keep(batch), self.open.read(), self.limits))
-            batches = scratch.keep(cut_batches(numbered, self.limits))
-            last = batches.groupBy("endpoint_id").agg(F.max_by(F.struct("*"), "batch_no").alias("last")).select("last.*")
-            self.closed.append(lookup_join(batches, last, ["endpoint_id", "batch_no"], "left_anti"), label)
-            self.open.upsert(last, label)
+        batches = materialize(cut_batches(materialize(batch, self.spark), self.open.read(), self.limits))
+        last = batches.groupBy("endpoint_id").agg(*exprs("max_by(struct(*), batch_no) AS last")).select("last.*")
+        self.closed.append(lookup_join(batches, last, ["endpoint_id", "batch_no"], "left_anti"), label)
+        self.open.upsert(last, label)

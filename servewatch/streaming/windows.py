@@ -4,15 +4,15 @@ Each job takes ``max_lateness``, such as ``"2 days"``. With it, older state is d
 later than that. Without it no row is ever dropped and the state, which lives on disk, keeps growing.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from servewatch.functions.times import MICROS_PER_SECOND, micros_between
-from servewatch.operators.activity import SlidingWindow, latency_total
+from servewatch.functions import exprs
+from servewatch.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, SECONDS_PER_HOUR, micros_between
+from servewatch.operators.activity import LATENCY_TOTAL, SlidingWindow
 from servewatch.operators.events import endpoint_requests, valid_requests
-from servewatch.operators.outcomes import OUTCOME_KEY, usable_feedback
-from servewatch.schemas import ARRIVAL, PREDICTION_KEY
+from servewatch.operators.outcomes import usable_feedback
+from servewatch.schemas import OUTCOME_KEY, PREDICTION_KEY
 from servewatch.sources.tables import AppendTable, KeyedTable
 from servewatch.streaming.runner import for_each_batch
 
@@ -28,23 +28,24 @@ class TrafficWindows:
     def __init__(self, spark: SparkSession, folder: str, window: SlidingWindow, max_lateness: str | None = None):
         self.window = window
         self.max_lateness = max_lateness
-        self.checkpoint = f"{folder}/checkpoint"
+        self.folder = folder
         self.table = KeyedTable(spark, f"{folder}/windows", self.SCHEMA, ["endpoint_id", "window_start"])
 
     def stream(self, events: DataFrame) -> DataStreamWriter:
         """The streaming job. Each task adds up its rows first, so a busy endpoint sends one row per window and task."""
+        figures = exprs(
+            "sum(prediction_count) AS prediction_count",
+            "count(*) AS request_count",
+            f"double(sum({LATENCY_TOTAL})) / sum(prediction_count) AS latency_avg",
+            "max(latency) AS latency_max",
+        )
         windows = (
             _watermarked(valid_requests(events).where("prediction_count > 0"), "event_time", self.max_lateness)
             .groupBy("endpoint_id", self.window.of("event_time"))
-            .agg(
-                F.sum("prediction_count").alias("prediction_count"),
-                F.count("*").alias("request_count"),
-                (F.sum(latency_total()).cast("double") / F.sum("prediction_count")).alias("latency_avg"),
-                F.max("latency").alias("latency_max"),
-            )
-            .withColumn("window_start", F.col("window.start"))
+            .agg(*figures)
+            .selectExpr("*", "window.start AS window_start")
         )
-        return for_each_batch(windows, self.checkpoint, self.table.upsert, mode="update")
+        return for_each_batch(windows, self.folder, self.table.upsert, mode="update")
 
 
 class FailureBursts:
@@ -62,41 +63,43 @@ class FailureBursts:
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 60, max_lateness: str | None = None):
         self.gap_seconds = gap_seconds
         self.max_lateness = max_lateness
-        self.checkpoint = f"{folder}/checkpoint"
+        self.folder = folder
         self._slots = KeyedTable(spark, f"{folder}/slots", self.SCHEMA, ["endpoint_id", "slot"])
 
     def stream(self, events: DataFrame) -> DataStreamWriter:
         """The streaming job."""
         failures = endpoint_requests(events).where("reject_reason IS NOT NULL AND event_time IS NOT NULL")
+        summary = exprs(
+            "min(event_time) AS burst_start",
+            "max(event_time) AS burst_end",
+            "count(*) AS failure_count",
+            "count_if(reject_reason = 'error') AS error_events",
+        )
         slots = (
             _watermarked(failures, "event_time", self.max_lateness)
-            .groupBy("endpoint_id", F.window("event_time", f"{self.gap_seconds} seconds"))
-            .agg(
-                F.min("event_time").alias("burst_start"),
-                F.max("event_time").alias("burst_end"),
-                F.count("*").alias("failure_count"),
-                F.expr("count_if(reject_reason = 'error') AS error_events"),
-            )
-            .withColumn("slot", F.col("window.start"))
+            .groupBy("endpoint_id", SlidingWindow(self.gap_seconds, self.gap_seconds).of("event_time"))
+            .agg(*summary)
+            .selectExpr("*", "window.start AS slot")
         )
-        return for_each_batch(slots, self.checkpoint, self._slots.upsert, mode="update")
+        return for_each_batch(slots, self.folder, self._slots.upsert, mode="update")
 
     def bursts(self, min_failures: int = 3) -> DataFrame:
         """The bursts so far. An endpoint has at most one slot per gap length, however often it fails."""
-        in_time = Window.partitionBy("endpoint_id").orderBy("slot")
-        pause = micros_between(F.lag("burst_end").over(in_time), "burst_start")
+        in_time = "OVER (PARTITION BY endpoint_id ORDER BY slot)"
+        pause = micros_between(f"lag(burst_end) {in_time}", "burst_start")
+        merged = exprs(
+            "min(burst_start) AS burst_start",
+            "max(burst_end) AS burst_end",
+            "sum(failure_count) AS failure_count",
+            "sum(error_events) AS error_events",
+        )
         return (
             self._slots.read()
-            .withColumn("opens", pause > self.gap_seconds * MICROS_PER_SECOND)
-            .withColumn("burst", F.count_if("opens").over(in_time))
+            .selectExpr("*", f"{pause} > {self.gap_seconds * MICROS_PER_SECOND} AS opens")
+            .selectExpr("*", f"count_if(opens) {in_time} AS burst")
             .groupBy("endpoint_id", "burst")
-            .agg(
-                F.min("burst_start").alias("burst_start"),
-                F.max("burst_end").alias("burst_end"),
-                F.sum("failure_count").alias("failure_count"),
-                F.sum("error_events").alias("error_events"),
-            )
-            .where(F.col("failure_count") >= min_failures)
+            .agg(*merged)
+            .where(f"failure_count >= {min_failures}")
             .drop("burst")
         )
 
@@ -113,7 +116,7 @@ class FirstRequests:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.checkpoint = f"{folder}/checkpoint"
+        self.folder = folder
         self.table = AppendTable(spark, f"{folder}/requests", self.SCHEMA)
 
     def stream(self, events: DataFrame) -> DataStreamWriter:
@@ -122,30 +125,36 @@ class FirstRequests:
         ``dropDuplicates`` would keep any one sending of a micro-batch, so this aggregates to the earliest. A key is
         new if it was first seen at this micro-batch's timestamp, which Spark logs and reuses after a failure.
         """
-        sending = F.struct(*ARRIVAL, "event_time", "latency", "prediction_count")
+        earliest = exprs("min(struct(seq, item, event_time, latency, prediction_count)) AS first", "min(seen) AS seen")
         new_requests = (
             valid_requests(events)
-            .withColumn("seen", F.current_timestamp())
-            .groupBy("endpoint_id", "request_id")
-            .agg(F.min(sending).alias("first"), F.min("seen").alias("first_seen"))
-            .where(F.col("first_seen") == F.current_timestamp())
+            .selectExpr("*", "current_timestamp() AS seen")
+            .groupBy("request_id", "endpoint_id")
+            .agg(*earliest)
+            .where("seen = current_timestamp()")
             .select("endpoint_id", "request_id", "first.*")
         )
-        return for_each_batch(new_requests, self.checkpoint, self.table.append, mode="update")
+        return for_each_batch(new_requests, self.folder, self.table.append, mode="update")
 
 
 class FeedbackMatches:
-    """Appends to ``table`` each prediction together with each true outcome that follows within ``max_delay``."""
+    """Appends to ``table`` each prediction together with each true outcome that follows it soon enough."""
 
     SCHEMA = """
         seq bigint, item int, pos int, feedback_id bigint, endpoint_id string, request_id string,
         prediction double, label double, delay_micros bigint
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_delay: str = "48 hours", max_lateness: str | None = None):
-        self.max_delay = max_delay
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        max_delay_seconds: int = 2 * SECONDS_PER_DAY,
+        max_lateness: str | None = None,
+    ):
+        self.max_delay_seconds = max_delay_seconds
         self.max_lateness = max_lateness
-        self.checkpoint = f"{folder}/checkpoint"
+        self.folder = folder
         self.table = AppendTable(spark, f"{folder}/matches", self.SCHEMA)
 
     def stream(self, predictions: DataFrame, feedback: DataFrame) -> DataStreamWriter:
@@ -153,13 +162,17 @@ class FeedbackMatches:
         predictions = predictions.select(*PREDICTION_KEY, "endpoint_id", "request_id", "event_time", "prediction")
         predictions = _watermarked(predictions, "event_time", self.max_lateness)
         feedback = _watermarked(usable_feedback(feedback), "labeled_at", self.max_lateness)
+        # Spark evicts state by a bound in interval form. Intervals stretch with daylight saving time, so that bound
+        # is a generous one and the exact bound is stated in microseconds.
+        generous = f"INTERVAL {self.max_delay_seconds + 2 * SECONDS_PER_HOUR} SECONDS"
         matches = (
             predictions.dropDuplicates([*PREDICTION_KEY, "event_time"])
-            .join(feedback.dropDuplicates(["feedback_id", "labeled_at"]), OUTCOME_KEY)
-            .where(f"labeled_at >= event_time AND labeled_at <= event_time + INTERVAL {self.max_delay}")
-            .withColumn("delay_micros", micros_between("event_time", "labeled_at"))
+            .join(feedback.dropDuplicates(["feedback_id", "labeled_at"]), list(OUTCOME_KEY))
+            .where(f"labeled_at >= event_time AND labeled_at <= event_time + {generous}")
+            .selectExpr("*", f"{micros_between('event_time', 'labeled_at')} AS delay_micros")
+            .where(f"delay_micros <= {self.max_delay_seconds * MICROS_PER_SECOND}")
         )
-        return for_each_batch(matches, self.checkpoint, self.table.append)
+        return for_each_batch(matches, self.folder, self.table.append)
 
 
 def _watermarked(rows: DataFrame, time: str, max_lateness: str | None) -> DataFrame:
