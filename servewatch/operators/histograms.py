@@ -48,7 +48,7 @@ def count_histograms(
     page = min(max_bins, _MAX_PAGE_BINS)
     keys = [*on, *by, "feature"]
     packed = edges.groupBy(*on).agg(*exprs("map_from_entries(collect_list(struct(feature, edges))) AS edges"))
-    counters = ", ".join(f"count_if(slot = {slot})" for slot in range(page))
+    counters = ", ".join(f"count(*) FILTER (WHERE slot = {slot})" for slot in range(page))
     pages = (
         finite_feature_values(lookup_join(rows, packed, on, spread_by=spread_by), [*on, *by, "edges"])
         .selectExpr(*keys, "value", "try_element_at(edges, feature) AS edges")

@@ -1,9 +1,10 @@
-"""The drift report: current profile documents against their endpoint's baseline document.
+"""The drift report: distances per feature, label and prediction, with their totals.
 
-A document stays one row until the last step, so pairing and the feature check need no shuffle of their own.
+A profile document stays one row until the last step, so pairing and the feature check need no shuffle of their own.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,10 @@ from servewatch.functions import exprs, literal, quoted
 from servewatch.functions.distances import STANDARD_METRICS, Metric
 from servewatch.functions.numeric import count_total
 from servewatch.operators.drift import with_distances, with_weights
+from servewatch.operators.histograms import as_feature, count_histograms
+from servewatch.operators.outcomes import final_labels
 from servewatch.scaling.joins import lookup_join
+from servewatch.schemas import ARRIVAL, BATCH_KEY, OUTCOME_KEY, PREDICTION_KEY
 from servewatch.sources.profile_documents import parse_documents
 from servewatch.sources.workspace import materialize
 
@@ -160,6 +164,31 @@ def build_report(
     return DriftReport(rows, mismatches, unreadable_documents(parsed))
 
 
+def build_batch_report(
+    batches: DataFrame,
+    baselines: DataFrame,
+    feedback: DataFrame,
+    weights: DataFrame | None = None,
+    metrics: Mapping[str, Metric] = STANDARD_METRICS,
+) -> DataFrame:
+    """The report's rows for one archived batch per endpoint, measured on its rows and not on exported profiles.
+
+    The scopes are the batch's inputs, its outputs and the true outcomes reported for it so far, each counted on the
+    edges of its baseline. Whatever has no values or no baseline is left out.
+    """
+    parts = {
+        "feature": batches,
+        "prediction": as_feature(batches, "prediction"),
+        "label": as_feature(lookup_join(batches, final_labels(feedback), OUTCOME_KEY, spread_by=ARRIVAL), "label"),
+    }
+    columns = [*BATCH_KEY, *PREDICTION_KEY, "named_features"]
+    values = reduce(DataFrame.union, (rows.selectExpr(*columns, f"'{kind}' AS scope") for kind, rows in parts.items()))
+    base = baselines.selectExpr("endpoint_id", "kind AS scope", "feature", "edges", "counts AS base")
+    histograms = count_histograms(values, base, ["endpoint_id", "scope"], by=["batch_timestamp"])
+    paired = lookup_join(histograms, base, ["endpoint_id", "scope", "feature"])
+    return to_report_rows(with_distances(paired, "base", "counts", metrics), BATCH_KEY, list(metrics), weights)
+
+
 def _newest(documents: DataFrame) -> DataFrame:
     # Spark applies a limit on a row number in each task before the shuffle, so a busy endpoint sends few rows.
     age = "row_number() OVER (PARTITION BY endpoint_id ORDER BY created_at DESC, doc_id DESC) AS age"

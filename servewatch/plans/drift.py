@@ -4,7 +4,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servewatch.operators import alerts, comparisons, drift, naming
+from servewatch.operators import alerts, comparisons, drift, naming, report
+from servewatch.operators.archive import newest_batches
 from servewatch.operators.events import checked_requests, rejected_events
 from servewatch.operators.histograms import as_feature
 from servewatch.operators.outcomes import final_labels
@@ -52,6 +53,15 @@ def latest_batch_drift(
     return result.endpoints
 
 
+def latest_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole drift report of each endpoint's newest batch: inputs, outputs and outcomes, with weighted totals."""
+    batches = materialize(newest_batches(read_optional_input(spark, data_dir, "prediction_archive")))
+    baselines, feedback, weights = (
+        read_input(spark, data_dir, name) for name in ("baseline_profiles", "ground_truth", "feature_weights")
+    )
+    return report.build_batch_report(batches, baselines, feedback, weights)
+
+
 def daily_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift history: every feature against its training baseline, day by day."""
     return drift.daily_baseline_drift(_archive(spark, data_dir), _baselines(spark, data_dir))

@@ -16,6 +16,12 @@ METRICS = ("tvd", "hellinger", "kld")
 
 _ON_BASELINE_EDGES = "finite JOIN baselines USING (endpoint_id, feature)"
 
+
+def _newest_batch_drift(kind: str) -> str:
+    drift = baseline_drift(f"{kind}_values", "endpoint_id, batch_timestamp, feature", kind)
+    return f"SELECT *, '{kind}' AS scope FROM ({drift})"
+
+
 EVENTS_TO_DRIFT = f"WITH {MESSAGE_TRAFFIC} {baseline_drift('named', 'endpoint_id, feature')}"
 
 LATEST_BATCH_DRIFT = f"""
@@ -35,6 +41,27 @@ SELECT judged.*, {", ".join(f"sum({metric}) AS {metric}_sum, avg({metric}) AS {m
 FROM judged LEFT JOIN measured USING (endpoint_id, batch_timestamp, status) GROUP BY ALL
 """
 
+LATEST_BATCH_REPORT = f"""
+WITH {ARCHIVE}, {FINAL_LABELS},
+newest AS (FROM archive QUALIFY batch_timestamp = max(batch_timestamp) OVER (PARTITION BY endpoint_id)),
+feature_values AS (FROM finite SEMI JOIN newest USING (endpoint_id, batch_timestamp)),
+prediction_values AS (SELECT *, 'prediction' AS feature, prediction AS value FROM newest),
+label_values AS (
+    SELECT *, 'label' AS feature, label AS value FROM newest JOIN final_labels USING (endpoint_id, request_id, pos)
+),
+measured AS (
+    SELECT endpoint_id, batch_timestamp, scope, feature AS name, unnest({list(METRICS)}) AS metric,
+        unnest([{", ".join(METRICS)}]) AS value, IF(isfinite(weight), weight, NULL) AS weight
+    FROM ({" UNION ALL ".join(map(_newest_batch_drift, ("feature", "prediction", "label")))})
+    LEFT JOIN feature_weights USING (endpoint_id, feature)
+)
+SELECT * EXCLUDE (weight) FROM measured
+UNION ALL SELECT endpoint_id, batch_timestamp, 'total', 'sum', metric, sum(value) FROM measured GROUP BY ALL
+UNION ALL SELECT endpoint_id, batch_timestamp, 'total', 'mean', metric, avg(value) FROM measured GROUP BY ALL
+UNION ALL SELECT endpoint_id, batch_timestamp, 'total', 'weighted_mean', metric, sum(value * weight) FROM measured
+GROUP BY ALL HAVING count(weight) = count(*)
+"""
+
 DAILY_DRIFT = f"WITH {ARCHIVE} FROM daily_drift"
 
 PREDICTION_DRIFT = f"""

@@ -7,13 +7,21 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every Column costs a dozen calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch of the monitor generates more classes than the default cache holds, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for running the jobs; the master comes from ``spark-submit`` unless it is given."""
-    builder = SparkSession.builder.appName("servewatch").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("servewatch")
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def fork_session(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSession:
