@@ -25,5 +25,5 @@ def quoted(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    """Text as a string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Text as a string literal. The dollar sign is escaped because Spark would expand ``${...}``."""
+    return "'" + text.translate({ord("\\"): r"\\", ord("'"): r"\'", ord("$"): r"\u0024"}) + "'"

@@ -1,63 +1,85 @@
 """Strict reading of JSON text.
 
-Spark's JSON reader is lenient: it turns any value into text and ignores what follows a document. Validation
-has to tell ``"12"`` from ``12``, so values are first read as variants and cast only if their type fits.
+Spark's JSON reader is lenient: asked for text, it returns any value as text, and it ignores whatever follows a
+document. Validation has to tell ``"12"`` from ``12``. So every string in a document, keys included, is first given a
+leading ``MARK``. A value read as text, called a *cell* here, is then a string if it starts with the mark, and else
+the JSON of a number, list or object. (Spark's variant type keeps types too, but refuses a repeated key.)
 """
 
-from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+from servewatch.functions import literal
+from servewatch.functions.maps import zip_to_map
+
+MARK = "~"
 
-# Variant types, as ``schema_of_variant`` prints them, that may stand for each declared type.
-_WHOLE_NUMBER = r"BIGINT|DECIMAL\(\d+,0\)"
-_ACCEPTED = {
-    StringType(): f"STRING|{_WHOLE_NUMBER}",
-    LongType(): _WHOLE_NUMBER,
-    DoubleType(): r"BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)",
-}
+# Schemas that read one level of a document as cells.
+OBJECT = "map<string, string>"
+LIST = "array<string>"
+
+# A string that was cut off counts up to the end of the text, so that no quote in it is taken for a new start.
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def parse_document(text: str, schema: str) -> str:
-    """The one JSON value that ``text`` holds; null if the text is broken, of another type or goes on after it."""
-    documents = f"from_json(concat('[', {text}, ']'), 'array<{schema}>', {_STANDARD_JSON})"
-    # The lambda binds the parsed list to a name, so the text is parsed only once.
-    return f"transform(array({documents}), found -> IF(array_size(found) = 1, found[0], NULL))[0]"
+    """The ``OBJECT`` or ``LIST`` in ``text``; null if the text is broken, of another type or goes on after it."""
+    documents = f"""from_json(
+        concat('[', regexp_replace({text}, r'{_STRING}', '"{MARK}$1'), ']'), 'array<{schema}>', {_STANDARD_JSON}
+    )"""
+    return _once(documents, "found", "IF(array_size(found) = 1, found[0], NULL)")
+
+
+def member(names: str, cells: str, key: str) -> str:
+    """The cell under the last ``key`` in two equally long arrays; null if the key is absent."""
+    return f"get({cells}, array_size({cells}) - int(array_position(reverse({names}), {literal(MARK + key)})))"
+
+
+def has_member(names: str, key: str) -> str:
+    """Whether ``key`` is among the names, whatever its value."""
+    return f"array_contains({names}, {literal(MARK + key)})"
 
 
-def strict_cast(value: str, data_type: DataType) -> str:
-    """A variant as ``data_type``, or null if it has another type. Whole numbers may stand for text.
+def strict_cast(cell: str, data_type: DataType) -> str:
+    """A cell as ``data_type``, or null if it has another type. Whole numbers may stand for text.
 
-    The fields of a struct are judged one by one; a list or map is null if any of its values is wrong.
+    The members of an object are judged one by one, while a list of numbers is null if any of them is wrong.
     """
-    if isinstance(data_type, StructType):
-        members = {field.name: f"try_variant_get({value}, '$.{field.name}')" for field in data_type}
-        typed = (f"'{field.name}', {strict_cast(members[field.name], field.dataType)}" for field in data_type)
-        return f"named_struct({', '.join(typed)})"
-    if isinstance(data_type, MapType):
-        entries = f"map_values(try_cast({value} AS map<string, variant>))"
-        fits = f"forall({entries}, entry -> {_has_type('entry', data_type.valueType)})"
-    else:
-        fits = _has_type(value, data_type)
-    return f"IF({fits}, try_cast({value} AS {data_type.simpleString()}), NULL)"
+    match data_type:
+        case StringType():
+            return rf"IF(startswith({cell}, '{MARK}'), substr({cell}, 2), IF({cell} RLIKE r'^-?\d+$', {cell}, NULL))"
+        case StructType():
+            cells = {name: member("map_keys(object)", "map_values(object)", name) for name in data_type.names}
+            fields = (f"{strict_cast(cells[field.name], field.dataType)} AS {field.name}" for field in data_type)
+            return _once(f"from_json({cell}, '{OBJECT}')", "object", f"struct({', '.join(fields)})")
+        case MapType():
+            return _typed_map(f"from_json({cell}, '{OBJECT}')", data_type.valueType)
+        case ArrayType() if "string" in data_type.simpleString():
+            return f"transform(from_json({cell}, '{LIST}'), cell -> {strict_cast('cell', data_type.elementType)})"
+        case ArrayType():
+            return f"from_json({cell}, '{data_type.simpleString()}')"
+    return f"try_cast({cell} AS {data_type.simpleString()})"
 
 
 def text_list(text: str) -> str:
     """The strings of a JSON list; null unless ``text`` is a list that holds nothing but strings."""
-    only_strings = f"forall({parse_document(text, 'array<variant>')}, cell -> schema_of_variant(cell) = 'STRING')"
+    only_strings = f"forall({parse_document(text, LIST)}, cell -> startswith(cell, '{MARK}'))"
     return f"IF({only_strings}, from_json({text}, 'array<string>'), NULL)"
 
 
 def text_map(text: str) -> str:
     """The entries of a JSON object, with null for values that are neither text nor whole numbers."""
-    entries = f"try_cast({parse_document(text, 'variant')} AS map<string, variant>)"
-    return f"transform_values({entries}, (_, cell) -> {strict_cast('cell', StringType())})"
+    return _typed_map(parse_document(text, OBJECT), StringType())
 
 
-def _has_type(value: str, data_type: DataType) -> str:
-    return f"schema_of_variant({value}) RLIKE r'^{_type_pattern(data_type)}$'"
+def _typed_map(cells: str, value_type: DataType) -> str:
+    """A parsed object, whose keys may repeat, as a proper map."""
+    has_repeats = "array_size(array_distinct(map_keys(object))) < array_size(map_keys(object))"
+    entries = f"map_entries(IF({has_repeats}, {zip_to_map('map_keys(object)', 'map_values(object)')}, object))"
+    typed = f"struct(substr(entry.key, 2), {strict_cast('entry.value', value_type)})"
+    return _once(cells, "object", f"map_from_entries(transform({entries}, entry -> {typed}))")
 
 
-def _type_pattern(data_type: DataType) -> str:
-    if isinstance(data_type, ArrayType):
-        return f"(VOID|ARRAY<{_type_pattern(data_type.elementType)}>)"
-    return f"(VOID|{_ACCEPTED[data_type]})"
+def _once(value: str, name: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is then computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"

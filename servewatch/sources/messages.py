@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from servewatch.functions import quoted
-from servewatch.functions.json_values import parse_document, strict_cast
+from servewatch.functions.json_values import LIST, MARK, OBJECT, has_member, member, parse_document, strict_cast
 from servewatch.scaling.sizing import use_all_cores
 from servewatch.schemas import EVENT_FIELDS
 
@@ -21,53 +21,44 @@ def decode_messages(messages: DataFrame, event_fields: str = EVENT_FIELDS) -> Da
     """
     kept = [*map(quoted, messages.columns), "item"]
     fields = StructType.fromDDL(event_fields)
-    cells = (f"{_cell(_WIRE_KEYS.get(name, name))} AS {name}" for name in fields.names)
+    cells = (f"{member('names', 'cells', _WIRE_KEYS.get(name, name))} AS {name}" for name in fields.names)
     typed = ", ".join(f"{_typed(field)} AS {field.name}" for field in fields)
     return (
         _split_into_items(use_all_cores(messages, by="seq"))
-        .selectExpr(*kept, "cells IS NULL AS malformed", *cells)
+        .selectExpr(*kept, "cells IS NULL AS malformed", f"{has_member('names', 'error')} AS has_error", *cells)
         # Filters are not pushed through a generator, so later checks reuse the typed fields and convert nothing again.
-        .selectExpr(*kept, "malformed", f"inline(array(struct({typed})))")
+        .selectExpr(*kept, f"inline(array(struct(malformed, {typed})))")
     )
 
 
 def _split_into_items(messages: DataFrame) -> DataFrame:
-    """Gives plain events and envelope rows one shape: ``names`` and ``cells``, equally long and last first."""
+    """Gives plain events and envelope rows one shape: two equally long arrays, ``names`` and ``cells``."""
     kept = list(map(quoted, messages.columns))
-    envelope_rows = f"IF(headers IS NULL, NULL, try_cast({_cell('values')} AS array<array<variant>>))"
-    paired = "least(array_size(headers), array_size(row))"
+    headers = f"from_json({member('names', 'cells', 'headers')}, '{LIST}')"
+    rows = f"IF(headers IS NULL, NULL, from_json({member('names', 'cells', 'values')}, '{LIST}'))"
+    paired = "least(array_size(names), array_size(cells))"
     return (
-        messages.selectExpr(*kept, f"{parse_document('payload', 'map<string, variant>')} AS body")
-        .selectExpr(*kept, "reverse(map_keys(body)) AS names", "reverse(map_values(body)) AS cells")
-        .selectExpr(
-            "*",
-            "array_contains(names, 'headers') AND array_contains(names, 'values') AS is_envelope",
-            f"try_cast({_cell('headers')} AS array<string>) AS headers",
-        )
+        messages.selectExpr(*kept, f"{parse_document('payload', OBJECT)} AS body")
+        .selectExpr(*kept, "map_keys(body) AS names", "map_values(body) AS cells")
+        .selectExpr("*", f"{has_member('names', 'headers')} AND {has_member('names', 'values')} AS is_envelope")
+        .selectExpr("*", f"IF(is_envelope, {headers}, NULL) AS headers")
         .selectExpr(
             *kept,
-            "IF(is_envelope, headers, reverse(names)) AS headers",
-            f"coalesce(IF(is_envelope, {envelope_rows}, array(reverse(cells))), array(NULL)) AS rows",
+            "IF(is_envelope, headers, names) AS names",
+            "IF(is_envelope, NULL, cells) AS own_cells",
+            f"coalesce({rows}, array(NULL)) AS rows",
         )
         # An inner explode would make Spark test the rows for emptiness first, by parsing every payload a second time.
-        .selectExpr(*kept, "headers", "posexplode_outer(rows) AS (item, row)")
+        .selectExpr("*", "posexplode_outer(rows) AS (item, row)")
         .where("item IS NOT NULL")
-        .selectExpr(
-            *kept,
-            "item",
-            f"reverse(slice(headers, 1, {paired})) AS names",
-            f"reverse(slice(row, 1, {paired})) AS cells",
-        )
+        .selectExpr("*", f"coalesce(own_cells, from_json(row, '{LIST}')) AS cells")
+        .selectExpr(*kept, "item", f"slice(names, 1, {paired}) AS names", f"slice(cells, 1, {paired}) AS cells")
     )
 
 
-def _cell(key: str) -> str:
-    """The value under ``key``, null if absent. The arrays run last first, so the last of a repeated key wins."""
-    return f"get(cells, int(array_position(names, '{key}')) - 1)"
-
-
 def _typed(field: StructField) -> str:
+    typed = strict_cast(field.name, field.dataType)
     if field.name == "error":
-        # The key alone marks a failure, whatever its value.
-        return "coalesce(try_cast(error AS string), to_json(error))"
-    return strict_cast(field.name, field.dataType)
+        # The key alone marks a failure. A value that is not text is kept as JSON.
+        return f"""IF(has_error, coalesce({typed}, replace(error, '"{MARK}', '"'), 'null'), NULL)"""
+    return typed

@@ -1,8 +1,12 @@
 """Comparing results as bags of rows, with a tolerance for floating-point values."""
 
+import io
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -12,6 +16,12 @@ from pyspark.sql import DataFrame
 from servewatch.schemas import INPUT_TABLES
 
 
+def sql_of(job: Callable) -> str | None:
+    """The statement that stands beside a ready-made job, if SQL can state its result."""
+    module = f"{job.__module__}_sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Runs DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -50,6 +60,13 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, tolerance: fl
     assert_same_rows(actual, expected, tolerance)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.replace(tzinfo=None) - value.utcoffset() if value.tzinfo else value

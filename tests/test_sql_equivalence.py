@@ -1,21 +1,11 @@
 """Every job that has a statement in SQL returns what that statement returns."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from servewatch.cli import ready_made_jobs
-from tests.compare import assert_matches_sql
-
-
-def _jobs_with_sql():
-    for name, job in ready_made_jobs().items():
-        module = f"{job.__module__}_sql"
-        if importlib.util.find_spec(module) and (sql := getattr(importlib.import_module(module), name.upper(), None)):
-            yield pytest.param(job, sql, id=name)
+from tests.compare import assert_matches_sql, sql_of
 
 
-@pytest.mark.parametrize(("job", "sql"), list(_jobs_with_sql()))
-def test_job_matches_its_sql(setting, job, sql):
-    assert_matches_sql(job(*setting), setting.data_dir, sql)
+@pytest.mark.parametrize("job", [job for job in ready_made_jobs().values() if sql_of(job)])
+def test_job_matches_its_sql(setting, job):
+    assert_matches_sql(job(*setting), setting.data_dir, sql_of(job))
