@@ -7,7 +7,7 @@ from servewatch import schemas
 from servewatch.operators import profiles
 from servewatch.sources.inputs import read_input
 from servewatch.sources.profile_documents import to_documents
-from servewatch.sources.tables import KeyedTable, offsets_label, publish, save
+from servewatch.sources.tables import KeyedTable, publish, save
 from servewatch.sources.workspace import new_folder
 
 
@@ -47,16 +47,18 @@ def feature_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Folds the archive into the table ``baselines``. The refresh is named by its offsets, so a rerun adds nothing.
+    """Folds the archive into the table ``baselines``, leaving out the offsets that an earlier run has folded in.
 
     ``action`` and ``added_count`` describe the last refresh that touched a row.
     """
     output = output or new_folder(spark, "baselines")
     key = ["endpoint_id", "kind", "feature"]
-    table = KeyedTable(spark, f"{output}/baselines", f"{schemas.BASELINE_PROFILES}, action string, added_count bigint", key)
-    table.upsert(read_input(spark, data_dir, "baseline_profiles").selectExpr("*", "'kept' AS action", "0L AS added_count"), "seed")
-    archive = read_input(spark, data_dir, "prediction_archive")
-    label = offsets_label("refresh", archive)
-    if not table.has(label):
-        table.upsert(profiles.merge_into_baselines(archive, table.read()), label)
+    given = read_input(spark, data_dir, "baseline_profiles").selectExpr("*", "'kept' AS action", "0L AS added_count")
+    table = KeyedTable(spark, f"{output}/baselines", given.schema, key)
+    table.upsert(given, "seed")
+
+    def fold_in(rows: DataFrame, label: str) -> None:
+        table.upsert(profiles.merge_into_baselines(rows, table.read()), label)
+
+    table.apply_once("refresh", read_input(spark, data_dir, "prediction_archive"), fold_in)
     return table.read().select(*key, "action", "added_count", "counts", "edges")

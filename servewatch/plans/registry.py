@@ -1,5 +1,7 @@
 """Jobs on the endpoint registry: identities, feature names and labels."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from servewatch.functions.json_values import text_list
@@ -9,7 +11,6 @@ from servewatch.operators.endpoints import label_updates, list_endpoints, look_u
 from servewatch.operators.events import endpoint_requests, valid_requests
 from servewatch.sources.endpoint_table import EndpointTable
 from servewatch.sources.inputs import read_input, read_optional_input
-from servewatch.sources.tables import offsets_label
 from servewatch.sources.workspace import new_folder
 
 
@@ -29,7 +30,7 @@ def register_feature_names(spark: SparkSession, data_dir: str, output: str | Non
     events = read_input(spark, data_dir, "inference_events")
     table = _seeded_table(spark, data_dir, output)
     names = naming.resolve_feature_names(valid_requests(events), table.read(), how="full")
-    table.update(naming.generated_name_updates(names), offsets_label("names", events))
+    table.update(naming.generated_name_updates(names), _new_label("names"))
     return (
         names.drop("feature_names")
         .join(table.read(), "endpoint_id", "left")
@@ -52,10 +53,15 @@ def endpoint_label_columns(spark: SparkSession, data_dir: str, output: str | Non
     """Applies the labels of the traffic to the table ``endpoints``, one column per key, and lists the filled cells."""
     events = read_input(spark, data_dir, "inference_events")
     table = _seeded_table(spark, data_dir, output)
-    table.update(label_updates(valid_requests(events)), offsets_label("labels", events))
+    table.update(label_updates(valid_requests(events)), _new_label("labels"))
     return table.read_attributes()
 
 
+def _new_label(purpose: str) -> str:
+    """For updates that do no harm when they are repeated, and so need not be recognised."""
+    return f"{purpose}-{uuid.uuid4().hex}"
+
+
 def _seeded_table(spark: SparkSession, data_dir: str, output: str | None) -> EndpointTable:
     table = EndpointTable(spark, f"{output or new_folder(spark, 'registry')}/endpoints")
     table.seed(read_optional_input(spark, data_dir, "endpoint_records"))

@@ -8,6 +8,7 @@ row, a second window over those few rows finds what came before every slice, and
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -130,11 +131,11 @@ def with_rank(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Numbers all rows from 1 in ``order``, which must be unique, without moving them to one task."""
     # Range boundaries are sampled anew by every job, so the slices are fixed by writing them down.
     sliced = materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
-    sizes = sliced.groupBy(_SLICE).count()
-    offsets = sizes.selectExpr(_SLICE, f"sum(count) OVER (ORDER BY {_SLICE}) - count AS {name}")
-    rank = F.col(name) + F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order))
-    # There is one offset per shuffle partition.
-    return sliced.join(F.broadcast(offsets), _SLICE).withColumn(name, rank).drop(_SLICE)
+    # There is one slice, and so one count, per shuffle partition.
+    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    offset = F.expr(f"bigint(array({', '.join(map(str, offsets))})[{_SLICE}])")
+    return sliced.withColumn(name, offset + F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order))).drop(_SLICE)
 
 
 def _over(aggregate: str, groups: Sequence[str], order: Sequence[str], inclusive: bool) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from servewatch.functions import quoted
+from servewatch.functions import literal, quoted
 from servewatch.functions.json_values import text_map
 from servewatch.operators.endpoints import patch_records
 from servewatch.schemas import ENDPOINT_RECORDS
@@ -17,9 +17,6 @@ from servewatch.sources.workspace import materialize, scratch_space
 
 LABEL_PREFIX = "_"
 
-# Label keys become a schema. More than this means that a sender puts data in the keys, which is an error.
-MAX_LABEL_COLUMNS = 10_000
-
 
 class EndpointTable(KeyedTable):
     """Endpoint records plus ``prediction_total`` and ``label_cells``, the last value seen for each label key.
@@ -27,11 +24,15 @@ class EndpointTable(KeyedTable):
     On disk ``label_cells`` is also spread into columns named ``_<key>``. A new key widens the schema and no column
     is ever dropped. Keys that differ only in case are different columns, so those columns are written and read in
     a case-sensitive session of their own; ``read`` leaves them out and works in any session.
+
+    A sender that puts data in its label keys cannot burst the schema: keys beyond ``max_label_columns`` stay in
+    ``label_cells`` alone, where ``read`` and ``read_attributes`` still find them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, full_every: int = 32):
+    def __init__(self, spark: SparkSession, path: str, full_every: int = 32, max_label_columns: int = 1_000):
         schema = f"{ENDPOINT_RECORDS}, prediction_total bigint, label_cells map<string, string>"
         super().__init__(spark, path, schema, ["endpoint_id"], full_every)
+        self.max_label_columns = max_label_columns
 
     def seed(self, records: DataFrame) -> None:
         """Starts the table from plain endpoint records, unless it has been started before."""
@@ -45,23 +46,22 @@ class EndpointTable(KeyedTable):
 
     def label_columns(self) -> list[str]:
         """The names of the label columns. The newest version has them all."""
-        live = self._live_versions()
-        columns = self._exact_case.read.parquet(f"{self.path}/{live[0]}").columns if live else []
+        newest = next(self._versions(), None)
+        columns = [] if newest is None else self._exact_case.read.parquet(f"{self.path}/{newest}").columns
         return [name for name in columns if name.startswith(LABEL_PREFIX)]
 
     def read_wide(self) -> DataFrame:
-        """The current records with one column per label key in place of ``label_cells``."""
-        fields = [field for field in self.schema if field.name != "label_cells"]
-        fields += [StructField(name, StringType()) for name in self.label_columns()]
+        """The current records with their label columns."""
+        fields = self.schema.fields + [StructField(name, StringType()) for name in self.label_columns()]
         return KeyedTable(self._exact_case, self.path, StructType(fields), self.key).read()
 
     def read_attributes(self) -> DataFrame:
         """The filled label columns in long form, as ``endpoint_id``, ``attribute`` and ``value``."""
         wide = self.read_wide()
-        names = [name for name in wide.columns if name.startswith(LABEL_PREFIX)]
+        names = wide.columns[len(self.schema) :]
         cells = F.map_from_arrays(F.lit(names), F.array(*map(quoted, names))).cast("map<string, string>")
-        attributes = wide.select("endpoint_id", F.explode(cells).alias("attribute", "value"))
-        return materialize(attributes.where("value IS NOT NULL"), self.spark)
+        in_columns = wide.select("endpoint_id", F.explode(cells).alias("attribute", "value"))
+        return materialize(in_columns.union(_without_column(wide, names)).where("value IS NOT NULL"), self.spark)
 
     @cached_property
     def _exact_case(self) -> SparkSession:
@@ -70,9 +70,15 @@ class EndpointTable(KeyedTable):
     def _stage(self, rows: DataFrame, folder: str) -> Callable[[], None]:
         with scratch_space(self.spark):
             rows = materialize(rows, self._exact_case)
-            keys = rows.selectExpr("explode(map_keys(label_cells))").distinct().take(MAX_LABEL_COLUMNS + 1)
-            names = list(dict.fromkeys(self.label_columns() + sorted(LABEL_PREFIX + key for (key,) in keys)))
-            if len(names) > MAX_LABEL_COLUMNS:
-                raise ValueError(f"the endpoint table would have more than {MAX_LABEL_COLUMNS} label columns")
-            cells = [F.try_element_at("label_cells", F.lit(name.removeprefix(LABEL_PREFIX))) for name in names]
-            return stage(rows.select("*", *cells).toDF(*rows.columns, *names), folder)
+            names = self.label_columns()
+            unseen = _without_column(rows, names).select("attribute").distinct().orderBy("attribute")
+            names += [name for (name,) in unseen.take(max(0, self.max_label_columns - len(names)))]
+            cells = (f"try_element_at(label_cells, {literal(name.removeprefix(LABEL_PREFIX))})" for name in names)
+            return stage(rows.selectExpr("*", *cells).toDF(*rows.columns, *names), folder)
+
+
+def _without_column(records: DataFrame, columns: list[str]) -> DataFrame:
+    """The entries of ``label_cells``, in long form, that are in none of the ``columns``."""
+    entries = records.selectExpr("endpoint_id", "explode(label_cells) AS (key, value)")
+    attributes = entries.selectExpr("endpoint_id", f"concat('{LABEL_PREFIX}', key) AS attribute", "value")
+    return attributes.where(~F.col("attribute").isin(columns))

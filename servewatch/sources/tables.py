@@ -8,13 +8,14 @@ Nothing is ever overwritten or deleted. A table has one writer at a time.
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from servewatch.functions import quoted
+from servewatch.scaling.sizing import source_bytes
 from servewatch.session import run_together
 from servewatch.sources import filesystem
 
@@ -45,12 +46,6 @@ def publish_all(folder: str, **tables: DataFrame) -> None:
     run_together(spark, *(partial(publish, rows, f"{folder}/{name}") for name, rows in tables.items()))
 
 
-def offsets_label(purpose: str, rows: DataFrame) -> str:
-    """Names work on ``rows`` by the offsets that they span, so that doing it again is recognised."""
-    first, last = rows.selectExpr("min(seq)", "max(seq)").first()
-    return f"{purpose}_{first}_{last}"
-
-
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Publishes ``rows`` and returns them as read back."""
     publish(rows, path, partition_by)
@@ -101,11 +96,14 @@ class KeyedTable:
     """A table with one current row per key.
 
     An upsert writes only the changed rows, as a folder ``version=<number>.<delta|full>.<label>``, and the newest
-    row of a key wins on reading. Every ``full_every``-th version holds the whole table. Readers start from the
-    newest of these, so older folders are free to be expired.
+    row of a key wins on reading. Every ``full_every``-th version holds the whole table, provided that the changes
+    have outgrown the last such version, which keeps the total work linear. Readers start from the newest full
+    version, so the files of older ones are free to be expired.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], full_every: int = 32):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], full_every: int = 32
+    ):
         self.spark = spark
         self.path = path
         self.schema = _as_struct(schema)
@@ -114,23 +112,15 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
-        return bool(self._live_versions())
+        return any(self._versions())
 
     def has(self, label: str) -> bool:
         """Whether the upsert with this label is complete."""
-        return any(filesystem.names_descending(self.spark, self.path, f"version=*.{_checked(label)}"))
+        return any(self._versions(_checked(label)))
 
     def read(self) -> DataFrame:
         """The current rows. Later upserts do not change the returned frame."""
-        versions = self._live_versions()
-        if not versions:
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{name}" for name in versions))
-        if len(versions) > 1:
-            age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY version DESC)"
-            rows = rows.selectExpr("*", f"{age} AS version_age").where("version_age = 1").drop("version_age")
-        return rows.drop("version")
+        return self._merged(self._live_versions())
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Replaces or inserts ``rows``, one per key, unless an upsert with this label is already complete."""
@@ -140,27 +130,55 @@ class KeyedTable:
 
     def stage(self, rows: DataFrame, label: str) -> Callable[[], None]:
         """Does the work of an upsert out of sight, and returns the call that completes it."""
-        live = self._live_versions()
-        number = int(live[0].removeprefix("version=").split(".")[0]) + 1 if live else 0
-        is_full = number % self.full_every == 0
-        rows = rows.selectExpr(*self.schema.names)
-        if live and is_full:
-            rows = self.read().join(rows, self.key, "left_anti").unionByName(rows)
-        kind = "full" if is_full else "delta"
+        newest = next(self._versions(), None)
+        number = 0 if newest is None else int(newest.removeprefix("version=").split(".")[0]) + 1
+        rows, kind = rows.selectExpr(*self.schema.names), "delta" if number else "full"
+        if number and number % self.full_every == 0:
+            live = self._live_versions()
+            current = self._merged(live)
+            if source_bytes(current) >= 2 * source_bytes(self._merged(live[-1:])):
+                rows, kind = rows.unionByName(current.join(rows, self.key, "left_anti")), "full"
         return self._stage(rows, f"{self.path}/version={number:010d}.{kind}.{_checked(label)}")
 
+    def apply_once(self, purpose: str, rows: DataFrame, apply: Callable[[DataFrame, str], None]) -> None:
+        """Calls ``apply`` with those ``rows`` whose ``seq`` no earlier call for this purpose spanned, if there are any.
+
+        ``apply`` must upsert under the label that it is given, which records the span. A job may then be rerun on
+        the same input, or on one that has grown, without counting anything twice.
+        """
+        for name in self._versions(f"{_checked(purpose)}_*"):
+            first, last = map(int, name.split("_")[-2:])
+            rows = rows.where(f"seq NOT BETWEEN {first} AND {last}")
+        first, last = rows.selectExpr("min(seq)", "max(seq)").first()
+        if first is not None:
+            apply(rows, f"{purpose}_{first}_{last}")
+
     def _stage(self, rows: DataFrame, folder: str) -> Callable[[], None]:
         return stage(rows, folder)
 
+    def _versions(self, label: str = "*") -> Iterator[str]:
+        """Names of the folders whose label matches a glob pattern, newest first."""
+        return filesystem.names_descending(self.spark, self.path, f"version=*.{label}")
+
     def _live_versions(self) -> list[str]:
         """Folder names from the newest version back to the newest full one."""
         live = []
-        for name in filesystem.names_descending(self.spark, self.path, "version=*"):
+        for name in self._versions():
             live.append(name)
             if ".full." in name:
                 break
         return live
 
+    def _merged(self, versions: Sequence[str]) -> DataFrame:
+        if not versions:
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{name}" for name in versions))
+        if len(versions) > 1:
+            age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY version DESC)"
+            rows = rows.selectExpr("*", f"{age} AS version_age").where("version_age = 1").drop("version_age")
+        return rows.drop("version")
+
 
 def _as_struct(schema: StructType | str) -> StructType:
     return schema if isinstance(schema, StructType) else StructType.fromDDL(schema)

@@ -29,11 +29,9 @@ class CounterLog:
     def stream(self, events: DataFrame) -> DataStreamWriter:
         """The streaming job; micro-batches must come in ``seq`` order."""
         columns = [*ARRIVAL, "endpoint_id", "event_time", "reject_reason", "prediction_count"]
-        return for_each_batch(endpoint_requests(events).select(*columns), self.folder, self._process)
+        return for_each_batch(endpoint_requests(events).select(*columns), self.folder, self._process, self._counters)
 
     def _process(self, batch: DataFrame, label: str) -> None:
-        if self._counters.has(label):
-            return
         known = self._counters.read()
         start = known.unionByName(self._restored.join(known, "endpoint_id", "left_anti"), allowMissingColumns=True)
         requests = materialize(batch, self.spark)

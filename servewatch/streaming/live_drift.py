@@ -45,11 +45,9 @@ class HourlyDrift:
         """The streaming job; micro-batches must come in ``seq`` order, which decides generated feature names."""
         hour = f"{floor_time('event_time', SECONDS_PER_HOUR)} AS hour_start"
         columns = [*ARRIVAL, "endpoint_id", hour, "inputs", "outputs", "prediction_count"]
-        return for_each_batch(valid_requests(events).selectExpr(*columns), self.folder, self._process)
+        return for_each_batch(valid_requests(events).selectExpr(*columns), self.folder, self._process, self.table)
 
     def _process(self, batch: DataFrame, label: str) -> None:
-        if self.table.has(label):
-            return
         requests = materialize(batch, self.spark)
         generated = self._generated.read()
         known = generated.unionByName(self._registered.join(generated, "endpoint_id", "left_anti"))
@@ -82,11 +80,10 @@ class BatchDriftHistory:
 
     def stream(self, archive: DataFrame) -> DataStreamWriter:
         """The streaming job. Its checkpoint lists the files that were read, so none is read again."""
-        return for_each_batch(archive.select(*BATCH_KEY, *PREDICTION_KEY, "named_features"), self.folder, self._process)
+        rows = archive.select(*BATCH_KEY, *PREDICTION_KEY, "named_features")
+        return for_each_batch(rows, self.folder, self._process, self.table)
 
     def _process(self, batch: DataFrame, label: str) -> None:
-        if self.table.has(label):
-            return
         rows = materialize(batch, self.spark)
         stored = _stored_rows(self.table, rows.select(*BATCH_KEY).distinct(), "batch_timestamp")
         fresh = count_histograms(rows, self.baselines, ["endpoint_id"], by=["batch_timestamp"])

@@ -16,9 +16,10 @@ from servewatch.operators.endpoints import updated_records
 from servewatch.operators.events import checked_requests, rejected_events
 from servewatch.operators.naming import resolve_feature_names
 from servewatch.operators.series import to_series
+from servewatch.scaling.joins import lookup_join
 from servewatch.session import run_together
 from servewatch.sources.endpoint_table import EndpointTable
-from servewatch.sources.tables import AppendTable, offsets_label
+from servewatch.sources.tables import AppendTable
 from servewatch.sources.workspace import materialize, scratch_space
 from servewatch.streaming.runner import for_each_batch
 
@@ -62,31 +63,32 @@ class Monitor:
         # In update mode each micro-batch then brings its requests and the new totals of the windows they touch.
         totals = activity.window_totals(activity.window_contributions(timely, self.settings.window))
         both = requests.unionByName(totals, allowMissingColumns=True)
-        return for_each_batch(both, self.folder, self._process_micro_batch, mode="update")
+        return for_each_batch(both, self.folder, self._process_micro_batch, self.endpoints, mode="update")
 
     def backfill(self, events: DataFrame) -> None:
-        """Processes stored events in one step. The step is named by its offsets, so a rerun changes nothing."""
-        label = offsets_label("backfill", events)
-        if not self.endpoints.has(label):
-            with scratch_space(self.spark):
-                self._apply(materialize(checked_requests(events)), label)
+        """Processes stored events in one step. Offsets that an earlier backfill spanned are not processed again."""
+        with scratch_space(self.spark):
+            self.endpoints.apply_once("backfill", events, self._process_stored)
+
+    def _process_stored(self, events: DataFrame, label: str) -> None:
+        self._apply(materialize(checked_requests(events)), label)
 
     def _process_micro_batch(self, batch: DataFrame, label: str) -> None:
-        # The batch is read even if it was applied before, because reading it is what advances the state store.
         batch = materialize(batch, self.spark)
-        if not self.endpoints.has(label):
-            totals = batch.where("window IS NOT NULL").select("endpoint_id", "window", "window_count", "window_latency")
-            self._apply(batch.where("seq IS NOT NULL").drop(*totals.columns[1:]), label, totals)
+        totals = batch.where("window IS NOT NULL").select("endpoint_id", "window", "window_count", "window_latency")
+        self._apply(batch.where("seq IS NOT NULL").drop(*totals.columns[1:]), label, totals)
 
     def _apply(self, requests: DataFrame, label: str, window_totals: DataFrame | None = None) -> None:
         """The endpoint table is committed last, so a step that is repeated starts from the same state as before."""
         settings = self.settings
-        records = self.endpoints.read()
-        tracked, _ = run_together(
+        identified = requests.where("endpoint_id IS NOT NULL")
+        touched = identified.select("endpoint_id").distinct()
+        records, _ = run_together(
             self.spark,
-            lambda: materialize(self._track(requests.where("endpoint_id IS NOT NULL"), records, window_totals)),
+            lambda: materialize(lookup_join(self.endpoints.read(), touched, ["endpoint_id"], "left_semi")),
             lambda: self.rejects.append(rejected_events(requests), label),
         )
+        tracked = materialize(self._track(identified, records, window_totals))
         writes = [lambda: self.endpoints.stage(updated_records(records, tracked), label)]
         if settings.write_series:
             writes.append(lambda: self.series.append(to_series(tracked, settings.sample_every), label))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from servewatch.scaling.sizing import use_all_cores
 from servewatch.session import fork_session, shuffle_partitions
 from servewatch.sources import filesystem
-from servewatch.sources.tables import publish
+from servewatch.sources.tables import AppendTable, KeyedTable, publish
 from servewatch.sources.workspace import scratch_space
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -30,18 +30,27 @@ def stream_session(spark: SparkSession) -> SparkSession:
 
 
 def for_each_batch(
-    stream: DataFrame, folder: str, process: Callable[[DataFrame, str], None], mode: str = "append"
+    stream: DataFrame,
+    folder: str,
+    process: Callable[[DataFrame, str], None],
+    last_table: AppendTable | KeyedTable,
+    mode: str = "append",
 ) -> DataStreamWriter:
     """A writer, checkpointed in ``folder``, that calls ``process`` with each micro-batch and a label for its writes.
 
-    A micro-batch that is repeated after a failure has the same label; one from another checkpoint never does.
-    Whatever ``process`` materializes is removed when it returns.
+    A micro-batch that is repeated after a failure has the same label, and is not processed again if it had reached
+    ``last_table``, the one that ``process`` writes last. Whatever ``process`` materializes is removed after it.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with scratch_space(batch.sparkSession):
-            process(batch, f"{query_id[:13]}-{number:010d}")
+        label = f"{query_id[:13]}-{number:010d}"
+        if last_table.has(label):
+            # The rows are not needed, but computing them is what advances the state store.
+            batch.write.format("noop").mode("append").save()
+        else:
+            with scratch_space(batch.sparkSession):
+                process(batch, label)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
     return writer.foreachBatch(handle)

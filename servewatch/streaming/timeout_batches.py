@@ -29,15 +29,13 @@ class TimeoutBatches:
     def stream(self, events: DataFrame) -> DataStreamWriter:
         """The streaming job for events with a ``received_at``; micro-batches must come in ``seq`` order."""
         columns = [*ARRIVAL, "endpoint_id", "received_at", "event_time", "prediction_count"]
-        return for_each_batch(valid_requests(events).select(*columns), self.folder, self._process)
+        return for_each_batch(valid_requests(events).select(*columns), self.folder, self._process, self.open)
 
     def read(self) -> DataFrame:
         """All batches so far, closed and open."""
         return self.closed.read().unionByName(self.open.read())
 
     def _process(self, batch: DataFrame, label: str) -> None:
-        if self.open.has(label):
-            return
         batches = materialize(cut_batches(materialize(batch, self.spark), self.open.read(), self.limits))
         last = batches.groupBy("endpoint_id").agg(*exprs("max_by(struct(*), batch_no) AS last")).select("last.*")
         self.closed.append(lookup_join(batches, last, ["endpoint_id", "batch_no"], "left_anti"), label)

@@ -58,6 +58,7 @@ def fail_at_commit(monkeypatch, table, after):
         pytest.param(monitoring.stream_metric_series, monitoring_sql.STREAM_METRIC_SERIES, "endpoints", True, id="series"),
         pytest.param(monitoring.stream_resume_state, monitoring_sql.STREAM_RESUME_STATE, "counters", False, id="counters"),
         pytest.param(streams.stream_dedup_requests, streams_sql.STREAM_DEDUP_REQUESTS, "requests", False, id="requests"),
+        pytest.param(streams.stream_dedup_requests, streams_sql.STREAM_DEDUP_REQUESTS, "requests", True, id="state"),
         pytest.param(streams.stream_timeout_batches, streams_sql.STREAM_TIMEOUT_BATCHES, "open", False, id="batches"),
         pytest.param(streams.stream_hourly_drift, streams_sql.STREAM_HOURLY_DRIFT, "drift", False, id="hourly drift"),
         pytest.param(streams.stream_batch_drift, streams_sql.STREAM_BATCH_DRIFT, "history", True, id="batch drift"),

@@ -55,6 +55,21 @@ def test_the_newest_row_of_a_key_wins_across_full_versions(spark, tmp_path):
     assert {Path(file).parent.name[-5:] for file in table.read().inputFiles()} == {"step3", "step4"}
 
 
+def test_a_table_is_not_rewritten_for_changes_that_are_small_beside_it(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], full_every=1)
+    table.upsert(spark.range(100_000), "large")
+    table.upsert(spark.range(1), "small")
+    table.upsert(spark.range(1), "another")
+    assert [folder.name.split(".")[1] for folder in sorted(tmp_path.glob("version=*"))] == ["full", "delta", "delta"]
+
+
+def test_labels_beyond_the_column_limit_are_kept_without_a_column(spark, tmp_path):
+    table = EndpointTable(spark, str(tmp_path), max_label_columns=1)
+    table.seed(frame(spark, "endpoint_records", [{"endpoint_id": "e", "labels": '{"b": 2, "a": 1}'}]))
+    assert table.label_columns() == ["_a"]
+    assert rows_of(table.read_attributes()) == [("e", "_a", "1"), ("e", "_b", "2")]
+
+
 def test_label_columns_only_grow_and_keep_their_exact_names(spark, tmp_path):
     table = EndpointTable(spark, str(tmp_path), full_every=2)
     record = {"endpoint_id": "e", "model": "m", "labels": '{"tier": 1, "gone": "x"}', "feature_names": '["a"]'}
@@ -125,12 +140,12 @@ def test_compaction_drops_only_copies_and_can_be_repeated(spark, tmp_path):
     assert [file.parent.name[-2:] for file in sorted(tmp_path.glob("once/*/*.parquet"))] == ["09", "10"]
 
 
-def test_a_baseline_refresh_adds_once_and_pools_the_statistics(spark, tmp_path):
+def test_refreshing_from_a_growing_archive_adds_each_row_once_and_pools_the_statistics(spark, tmp_path):
     old = baseline("x", [1, 1], mean=1.0, std=0.5**0.5, min_value=0.5, max_value=1.5)
     rows = [archived(1, {"x": 2.5}), archived(2, {"x": 3.5})]
-    data_dir = write_folder(tmp_path, prediction_archive=rows, baseline_profiles=[old])
-    for _ in range(2):
+    for archive, counts in [(rows[:1], [1, 2]), (rows[:1], [1, 2]), (rows, [1, 3])]:
+        data_dir = write_folder(tmp_path, prediction_archive=archive, baseline_profiles=[old])
         refreshed = profiles.baseline_refresh(spark, data_dir, output=str(tmp_path))
-        assert rows_of(refreshed) == [("e", "feature", "x", "updated", 2, [1, 3], [0, 1, 2])]
+        assert rows_of(refreshed) == [("e", "feature", "x", "updated", 1, counts, [0, 1, 2])]
     stored = KeyedTable(spark, f"{tmp_path}/baselines", BASELINE_PROFILES, ["endpoint_id", "kind", "feature"]).read()
     assert_same_rows(stored.select("row_count", "mean", "std", "max_value"), [(4, 2.0, (5 / 3) ** 0.5, 3.5)])
