@@ -45,7 +45,7 @@ class TrafficWindows:
             .agg(*figures)
             .selectExpr("*", "window.start AS window_start")
         )
-        return for_each_batch(windows, self.folder, self.table.upsert, mode="update")
+        return for_each_batch(windows, self.folder, self.table.upsert, self.table, mode="update")
 
 
 class FailureBursts:
@@ -81,7 +81,7 @@ class FailureBursts:
             .agg(*summary)
             .selectExpr("*", "window.start AS slot")
         )
-        return for_each_batch(slots, self.folder, self._slots.upsert, mode="update")
+        return for_each_batch(slots, self.folder, self._slots.upsert, self._slots, mode="update")
 
     def bursts(self, min_failures: int = 3) -> DataFrame:
         """The bursts so far. An endpoint has at most one slot per gap length, however often it fails."""
@@ -134,7 +134,7 @@ class FirstRequests:
             .where("seen = current_timestamp()")
             .select("endpoint_id", "request_id", "first.*")
         )
-        return for_each_batch(new_requests, self.folder, self.table.append, mode="update")
+        return for_each_batch(new_requests, self.folder, self.table.append, self.table, mode="update")
 
 
 class FeedbackMatches:
@@ -172,7 +172,7 @@ class FeedbackMatches:
             .selectExpr("*", f"{micros_between('event_time', 'labeled_at')} AS delay_micros")
             .where(f"delay_micros <= {self.max_delay_seconds * MICROS_PER_SECOND}")
         )
-        return for_each_batch(matches, self.folder, self.table.append)
+        return for_each_batch(matches, self.folder, self.table.append, self.table)
 
 
 def _watermarked(rows: DataFrame, time: str, max_lateness: str | None) -> DataFrame:
