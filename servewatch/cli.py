@@ -8,7 +8,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from servewatch import schemas
-from servewatch.operators.drift import newest_batch_drift
+from servewatch.operators.archive import newest_batches
+from servewatch.operators.drift import batch_drift
 from servewatch.operators.profiles import baselines_of_kind
 from servewatch.plans import (
     archive,
@@ -87,7 +88,7 @@ def _batch_drift(options: argparse.Namespace) -> None:
     """Measure each endpoint's newest archived batch against its baseline."""
     spark = build_session()
     baselines = baselines_of_kind(spark.read.schema(schemas.BASELINE_PROFILES).parquet(options.baselines))
-    result = newest_batch_drift(read_archive(spark, options.archive, options.start, options.end), baselines)
+    result = batch_drift(newest_batches(read_archive(spark, options.archive, options.start, options.end)), baselines)
     publish_all(options.output, endpoints=result.endpoints, features=result.features)
 
 

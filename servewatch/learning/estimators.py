@@ -88,8 +88,8 @@ class SplittingKMeans:
     """
 
     clusters: int
-    max_iterations: int = 20
-    tolerance: float = 1e-3
+    max_iterations: int = 12
+    tolerance: float = 0.01
 
     def summarize(self, model: np.ndarray, points: np.ndarray) -> np.ndarray:
         """Per cluster: count and sum of all its points and, while splitting, of those above each coordinate's centre."""

@@ -39,9 +39,11 @@ def entity_mentions(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*keep, "explode(entities) AS (entity_key, entity_value)").where("entity_value IS NOT NULL")
 
 
-def newest_batches(archive: DataFrame) -> DataFrame:
-    """The rows of each endpoint's batch with the greatest ``batch_timestamp``."""
-    newest = materialize(archive.groupBy("endpoint_id").agg(*exprs("max(batch_timestamp) AS batch_timestamp")))
+def newest_batches(archive: DataFrame, by: str = "batch_timestamp") -> DataFrame:
+    """The rows of each endpoint's newest batch; ``by="_metadata.file_modification_time"`` takes the last written."""
+    batches = archive.selectExpr(*BATCH_KEY, f"{by} AS recency").distinct()
+    choice = exprs("max_by(batch_timestamp, struct(recency, batch_timestamp)) AS batch_timestamp")
+    newest = materialize(batches.groupBy("endpoint_id").agg(*choice))
     # Spark prunes folders by the keys of a join only if that side has a comparison on it; this one is always true.
     return lookup_join(archive, newest.where("length(endpoint_id) >= 0"), BATCH_KEY, "left_semi", PREDICTION_KEY)
 

@@ -8,6 +8,7 @@ from servewatch.functions import exprs, named
 from servewatch.functions.maps import null_if_empty
 from servewatch.functions.times import floor_time
 from servewatch.operators.naming import to_named_predictions
+from servewatch.scaling.joins import with_salt
 from servewatch.scaling.running import OrderedScan, running_sum
 from servewatch.session import shuffle_partitions
 
@@ -67,13 +68,10 @@ def to_archive_rows(bucketed: DataFrame, limits: BatchLimits) -> DataFrame:
 
     A batch is bounded, so it is safe to put in one task, and the result is laid out to be written as it is.
     """
+    predictions = to_named_predictions(bucketed).selectExpr("*", f"(place + pos) DIV {limits.rows} AS batch_no")
+    shared = with_salt(predictions, ["endpoint_id"], spread_by=_BATCH, name="writer")
     stored = named(
-        batch_timestamp=f"max_by(event_time, place) OVER (PARTITION BY {', '.join(_BATCH)})",
+        batch_timestamp=f"max_by(event_time, place) OVER (PARTITION BY {', '.join(_BATCH)}, writer)",
         **{name: null_if_empty(name) for name in ("labels", "metrics", "entities")},
     )
-    return (
-        to_named_predictions(bucketed)
-        .selectExpr("*", f"(place + pos) DIV {limits.rows} AS batch_no")
-        .repartition(shuffle_partitions(bucketed.sparkSession), *_BATCH)
-        .withColumns(stored)
-    )
+    return shared.repartition(shuffle_partitions(bucketed.sparkSession), "endpoint_id", "writer").withColumns(stored)

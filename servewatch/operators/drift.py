@@ -10,7 +10,7 @@ from servewatch.functions import exprs, quoted
 from servewatch.functions.distances import STANDARD_METRICS, Metric, hellinger, shares
 from servewatch.functions.numeric import is_finite
 from servewatch.functions.times import SECONDS_PER_DAY, add_seconds, utc_date
-from servewatch.operators.archive import feature_values, newest_batches
+from servewatch.operators.archive import feature_values
 from servewatch.operators.histograms import count_histograms
 from servewatch.scaling.joins import lookup_join
 from servewatch.scaling.running import with_rank
@@ -105,18 +105,18 @@ def feature_coverage(rows: DataFrame, baselines: DataFrame) -> DataFrame:
 
 
 class BatchDrift(NamedTuple):
-    """Drift of each endpoint's newest batch: one row per endpoint, and one per measured feature."""
+    """Drift of one batch per endpoint: one row per endpoint, and one per measured feature."""
 
     endpoints: DataFrame
     features: DataFrame
 
 
-def newest_batch_drift(archive: DataFrame, baselines: DataFrame) -> BatchDrift:
-    """Measures each endpoint's newest batch, provided that it has exactly the features of its baseline.
+def batch_drift(batch_rows: DataFrame, baselines: DataFrame) -> BatchDrift:
+    """Measures one archived batch per endpoint, provided that it has exactly the features of its baseline.
 
     ``status`` is ``ok``, ``mismatch`` or ``no_baseline``; only ``ok`` endpoints have distances.
     """
-    rows = materialize(newest_batches(archive).selectExpr(*BATCH_KEY, *PREDICTION_KEY, "named_features"))
+    rows = materialize(batch_rows.selectExpr(*BATCH_KEY, *PREDICTION_KEY, "named_features"))
     coverage = exprs(
         "count_if(only_in IS DISTINCT FROM 'baseline') AS served",
         "count_if(only_in IS DISTINCT FROM 'traffic') AS expected",

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from servewatch.functions import exprs
+from servewatch.functions import exprs, named
 from servewatch.functions.binning import DEFAULT_BINS
 from servewatch.functions.times import utc_date
 from servewatch.operators.archive import entity_mentions, finite_feature_values
@@ -84,21 +84,25 @@ def quantile_edges(archive: DataFrame, bins: int = DEFAULT_BINS) -> DataFrame:
 def sample_values(archive: DataFrame, size: int = 500, seed: int = 0) -> DataFrame:
     """A uniform sample, without replacement, of at most ``size`` finite values of each endpoint's features.
 
-    Every occurrence of a value gets an exponential waiting time, and the earliest are kept. The times of n equal
-    values are drawn directly in ascending order (the i-th gap is exponential with rate n - i), so only ``size`` of
-    them are ever made. They depend on the data and the seed alone, not on row order or partitioning.
+    Every occurrence of a value gets an exponential waiting time, and the earliest are kept. Of a value with more
+    than ``size`` occurrences, n, only the earliest times are made, directly in order: the i-th gap is exponential
+    with rate n - i. The times depend on the data and the seed alone, not on row order or partitioning.
     """
     uniform = f"(shiftrightunsigned(xxhash64({seed}, endpoint_id, feature, value, draw), 11) + 1) / {2**53}"
-    wait = f"""sum(-ln({uniform}) / (count - draw)) OVER (
-        PARTITION BY endpoint_id, feature, value ORDER BY draw ROWS UNBOUNDED PRECEDING
-    )"""
-    return (
+    draws = (
         finite_feature_values(archive, ["endpoint_id"])
         .groupBy(*FEATURE_KEY, "value")
         .count()
         .selectExpr("*", f"explode(sequence(0, least(count, {size}) - 1)) AS draw")
-        .selectExpr(*FEATURE_KEY, "value", f"{wait} AS wait")
+        .selectExpr("*", f"-ln({uniform}) AS wait")
+    )
+    in_order = "OVER (PARTITION BY endpoint_id, feature, value ORDER BY draw ROWS UNBOUNDED PRECEDING)"
+    frequent = draws.where(f"count > {size}").withColumns(named(wait=f"sum(wait / (count - draw)) {in_order}"))
+    # Each task keeps only its earliest times per feature before the shuffle.
+    return (
+        draws.where(f"count <= {size}")
+        .union(frequent)
         .selectExpr("*", "row_number() OVER (PARTITION BY endpoint_id, feature ORDER BY wait, value) AS place")
         .where(f"place <= {size}")
-        .drop("wait", "place")
+        .selectExpr(*FEATURE_KEY, "value")
     )

@@ -48,7 +48,7 @@ def latest_batch_drift(
     if archive_path is None:
         archive_path = f"{output}/archive"
         write_archive(read_optional_input(spark, data_dir, "prediction_archive"), archive_path)
-    result = drift.newest_batch_drift(read_archive(spark, archive_path), _baselines(spark, data_dir))
+    result = drift.batch_drift(newest_batches(read_archive(spark, archive_path)), _baselines(spark, data_dir))
     publish(result.features, f"{output}/feature_drift")
     return result.endpoints
 

@@ -1,4 +1,4 @@
-"""Joins and repartitioning that split busy keys over several tasks."""
+"""Joins and salts that split busy keys over several tasks."""
 
 from collections.abc import Sequence
 
@@ -36,13 +36,12 @@ def lookup_join(
     return _salted(rows, ways, on, spread_by).join(copies.hint("shuffle_hash"), [*on, _SALT], how).drop(_SALT)
 
 
-def cluster_by(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Brings the rows of each key to one task, and those of a busy key to as few as will hold them."""
-    partitions = shuffle_partitions(rows.sparkSession)
+def with_salt(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], name: str) -> DataFrame:
+    """Adds a column that is 0 for ordinary keys, and deals a busy key out to as few tasks as will hold it."""
     ways = _ways_per_busy_key(rows, keys, rows_per_task(rows.sparkSession))
     if ways is None:
-        return rows.repartition(partitions, *keys)
-    return _salted(rows, ways, keys, spread_by).repartition(partitions, *keys, _SALT).select(*rows.columns)
+        return rows.selectExpr("*", f"0 AS {name}")
+    return _salted(rows, ways, keys, spread_by).withColumnRenamed(_SALT, name)
 
 
 def _ways_per_busy_key(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame | None:

@@ -7,15 +7,22 @@ from pyspark.sql import functions as F
 
 from servewatch.functions.times import utc_date
 from servewatch.operators.archive import distinct_predictions
-from servewatch.scaling.joins import cluster_by
+from servewatch.scaling.joins import with_salt
 from servewatch.schemas import BATCH_KEY, PREDICTION_ARCHIVE, PREDICTION_KEY
+from servewatch.session import shuffle_partitions
 from servewatch.sources import filesystem
-from servewatch.sources.tables import publish, read_parquet
+from servewatch.sources.tables import FOLDER_TIME_ZONE, publish, read_parquet
 
 
 def write_archive(predictions: DataFrame, path: str) -> None:
-    """Stores archive rows as a new archive, one file per batch and several for a very large one."""
-    publish(cluster_by(predictions, BATCH_KEY, spread_by=PREDICTION_KEY), path, partition_by=BATCH_KEY)
+    """Stores archive rows as a new archive, one file per batch and several for a very large one.
+
+    A task writes whole endpoints, which leaves few folders to merge at the end. Only busy ones are shared out.
+    """
+    files = with_salt(predictions, BATCH_KEY, spread_by=PREDICTION_KEY, name="file")
+    shared = with_salt(files, ["endpoint_id"], spread_by=["batch_timestamp", "file"], name="writer")
+    placed = shared.repartition(shuffle_partitions(predictions.sparkSession), "endpoint_id", "writer")
+    publish(placed.select(*predictions.columns), path, partition_by=BATCH_KEY)
 
 
 def read_archive(
@@ -35,7 +42,7 @@ def read_archive(
 
 def stream_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive that a monitor writes at ``path``, as a stream of its new files."""
-    reader = spark.readStream.schema(f"{PREDICTION_ARCHIVE}, commit string").option("timeZone", "UTC")
+    reader = spark.readStream.schema(f"{PREDICTION_ARCHIVE}, commit string").options(**FOLDER_TIME_ZONE)
     return reader.parquet(path).drop("commit")
 
 

@@ -20,7 +20,7 @@ from servewatch.session import run_together
 from servewatch.sources import filesystem
 
 # Timestamps in folder names are UTC for every writer and reader.
-_FOLDER_TIME_ZONE = {"timeZone": "UTC"}
+FOLDER_TIME_ZONE = {"timeZone": "UTC"}
 
 
 def stage(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Callable[[], None]:
@@ -29,7 +29,7 @@ def stage(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Calla
     if filesystem.exists(spark, path):
         raise FileExistsError(path)
     staging = f"{posixpath.dirname(path.rstrip('/')) or '.'}/_staging-{uuid.uuid4().hex}"
-    writer = rows.write.options(**_FOLDER_TIME_ZONE, **filesystem.NO_SUCCESS_MARKER)
+    writer = rows.write.options(**FOLDER_TIME_ZONE, **filesystem.NO_SUCCESS_MARKER)
     writer.parquet(staging, partitionBy=list(partition_by))
     return partial(filesystem.rename, spark, staging, path)
 
@@ -57,7 +57,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
     schema = _as_struct(schema)
     if not filesystem.exists(spark, path):
         return empty_table(spark, schema)
-    return spark.read.schema(schema).options(**_FOLDER_TIME_ZONE).parquet(path).selectExpr(*map(quoted, schema.names))
+    return spark.read.schema(schema).options(**FOLDER_TIME_ZONE).parquet(path).selectExpr(*map(quoted, schema.names))
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from servewatch.scaling.components import connected_components
-from servewatch.scaling.joins import cluster_by, lookup_join
+from servewatch.scaling.joins import lookup_join, with_salt
 from servewatch.scaling.running import OrderedScan, greatest_before, running_first, running_last, running_sum, with_rank
+from servewatch.scaling.sizing import rows_per_task
 from servewatch.session import fork_session
 from servewatch.sources.workspace import materialize
 from tests.compare import assert_same_rows, physical_plan
@@ -72,11 +73,11 @@ def test_only_a_lookup_of_checked_size_is_broadcast(spark, data_dir):
     assert "Broadcast" not in physical_plan(lookup_join(archive, baselines.distinct(), ["endpoint_id"]))
 
 
-def test_clustering_splits_only_the_busy_key(skewed):
-    clustered = cluster_by(skewed, ["key"], spread_by=["seq"])
-    tasks = clustered.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
-    assert [row.key for row in tasks.where("count > 1").collect()] == ["busy"]
-    assert_same_rows(clustered, skewed)
+def test_only_the_busy_key_is_salted(skewed):
+    salted = with_salt(skewed, ["key"], spread_by=["seq"], name="salt")
+    assert [row.key for row in salted.where("salt > 0").select("key").distinct().collect()] == ["busy"]
+    assert salted.groupBy("key", "salt").count().where(f"count > 2 * {rows_per_task(skewed.sparkSession)}").isEmpty()
+    assert_same_rows(salted.drop("salt"), skewed)
 
 
 def test_ranks_are_global(skewed):

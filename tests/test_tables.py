@@ -1,5 +1,6 @@
 """Stored tables: all-or-nothing writes, upserts, label columns and the archive's layout."""
 
+import os
 from datetime import UTC, datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -114,6 +115,14 @@ def test_batches_outside_the_range_are_never_opened(spark, tmp_path):
     assert rows_of(read_archive(spark, f"{tmp_path}/archive", at(3600), at(7200)).select("seq")) == [(1,)]
 
 
+@pytest.mark.parametrize(("by", "newest"), [("batch_timestamp", 2), ("_metadata.file_modification_time", 1)])
+def test_the_newest_batch_is_the_last_stamped_or_the_last_written(spark, tmp_path, by, newest):
+    write_archive(frame(spark, "prediction_archive", [archived(seq, {}, seq) for seq in range(3)]), f"{tmp_path}/a")
+    for seq, file in enumerate(sorted(tmp_path.glob("a/*/*/*.parquet"))):
+        os.utime(file, (0, 2000 if seq == 1 else 1000))
+    assert rows_of(newest_batches(read_archive(spark, f"{tmp_path}/a"), by).select("seq")) == [(newest,)]
+
+
 def test_every_file_of_a_large_newest_batch_is_read(strained, tmp_path):
     rows = [archived(seq, {}, batch_timestamp=at(seq > 0)) for seq in range(300)]
     write_archive(frame(strained, "prediction_archive", rows), f"{tmp_path}/archive")
