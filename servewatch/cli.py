@@ -25,7 +25,7 @@ from servewatch.plans import (
     streams,
     traffic,
 )
-from servewatch.session import build_session
+from servewatch.runtime.session import build_session
 from servewatch.sources.archive import compact_archive, read_archive
 from servewatch.sources.messages import decode_messages
 from servewatch.sources.tables import publish, publish_all

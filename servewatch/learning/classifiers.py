@@ -11,9 +11,9 @@ from servewatch.learning.fitting import fit
 from servewatch.learning.standardizing import STANDARDIZED, robust_scales
 from servewatch.operators.archive import distinct_predictions, with_period
 from servewatch.operators.profiles import baselines_of_kind
+from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
 from servewatch.schemas import PREDICTION_KEY
-from servewatch.sources.workspace import materialize
 
 # Scores are kept this far from 0 and 1 before their logit is taken.
 SCORE_MARGIN = 0.001
@@ -31,7 +31,8 @@ _ENDPOINT = ["endpoint_id"]
 def calibrate(tallies: DataFrame, min_rows: int = 20) -> DataFrame:
     """Platt scaling per endpoint from ``tally_scores``, pulled towards leaving the scores as they are."""
     score = clamp("score", f"{SCORE_MARGIN}D", f"{1 - SCORE_MARGIN}D")
-    points = tallies.selectExpr("*", f"ln({score} / (1 - {score})) AS logit", "array(positives, negatives, logit, 1) AS point")
+    logit = f"ln({score} / (1 - {score})) AS logit"
+    points = tallies.selectExpr("*", logit, "array(positives, negatives, logit, 1) AS point")
     totals = exprs(
         "count(*) AS point_count",
         "sum(positives + negatives) AS labeled_count",
@@ -79,7 +80,8 @@ def score_recency(archive: DataFrame, split: datetime, min_rows: int = 20, penal
     """
     identity = [*PREDICTION_KEY, "endpoint_id", "is_current"]
     held_out = f"unix_seconds(event_time) % {HOLD_OUT_EVERY} = 0 AS held_out"
-    rows = materialize(with_period(distinct_predictions(archive), split).selectExpr(*identity, "named_features", held_out))
+    rows = with_period(distinct_predictions(archive), split)
+    rows = materialize(rows.selectExpr(*identity, "named_features", held_out))
     training = rows.where("NOT held_out")
     sizes = rows.groupBy("endpoint_id").agg(
         *exprs("count_if(NOT held_out) AS point_count", "least(count_if(is_current), count_if(NOT is_current)) fewest")
@@ -92,7 +94,8 @@ def score_recency(archive: DataFrame, split: datetime, min_rows: int = 20, penal
     points = lookup_join(training, endpoints, _ENDPOINT, spread_by=PREDICTION_KEY).selectExpr(
         *identity, f"concat(array(double(is_current), double(NOT is_current)), {inputs}) AS point"
     )
-    groups = endpoints.selectExpr("endpoint_id", "point_count", *_logistic_start("array_repeat(0D, 3 * array_size(scales) + 1)"))
+    start = _logistic_start(prior="array_repeat(0D, 3 * array_size(scales) + 1)")
+    groups = endpoints.selectExpr("endpoint_id", "point_count", *start)
     fitted = fit(points, groups, _ENDPOINT, Logistic(penalty, tolerance=1e-4), spread_by=PREDICTION_KEY)
     coefficients = fitted.selectExpr("endpoint_id", f"{_LOGISTIC_COEFFICIENTS} AS coefficients")
     models = materialize(lookup_join(endpoints, coefficients, _ENDPOINT, "left"))

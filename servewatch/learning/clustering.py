@@ -12,9 +12,9 @@ from servewatch.learning.estimators import LineKMeans, SplittingKMeans
 from servewatch.learning.fitting import fit
 from servewatch.learning.standardizing import STANDARDIZED, standard_scales
 from servewatch.operators.archive import distinct_predictions, finite_feature_values, with_period
+from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
 from servewatch.schemas import FEATURE_KEY, PREDICTION_KEY
-from servewatch.sources.workspace import materialize
 
 # Standardised values are limited to this many deviations, so that a spike cannot claim a cluster of its own.
 MAX_DEVIATIONS = 4
@@ -25,7 +25,8 @@ _ENDPOINT = ["endpoint_id"]
 def kmeans_bins(archive: DataFrame, bins: int = DEFAULT_BINS, iterations: int = 10) -> DataFrame:
     """Bins fitted to each varying feature by k-means from evenly spaced centres, one row per bin."""
     tallies = materialize(finite_feature_values(archive, _ENDPOINT).groupBy(*FEATURE_KEY, "value").count())
-    ranges = tallies.groupBy(*FEATURE_KEY).agg(*exprs("count(*) AS point_count", "min(value) low", "max(value) high"))
+    extent = exprs("count(*) AS point_count", "min(value) AS low", "max(value) AS high")
+    ranges = tallies.groupBy(*FEATURE_KEY).agg(*extent)
     start = f"transform(sequence(0, {bins - 1}), i -> low + (i + 0.5D) * (high - low) / {bins})"
     groups = materialize(ranges.where("low < high")).selectExpr(
         "*", "2 AS width", f"concat({start}, array_repeat(0D, {bins})) AS model"

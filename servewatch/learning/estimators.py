@@ -13,16 +13,16 @@ class LineKMeans:
     edge_decimals: int = 6
 
     def summarize(self, model: np.ndarray, points: np.ndarray) -> np.ndarray:
-        centres = model[: len(model) // 2]
+        centres, _ = model.reshape(2, -1)
         values, weights = points.T
         # Rounding keeps a value that lies on a midpoint from changing sides with the order of summation.
         edges = ((centres[:-1] + centres[1:]) / 2).round(self.edge_decimals)
         bins = edges.searchsorted(values, side="right")
-        return np.concatenate([np.bincount(bins, values * weights, len(centres)), np.bincount(bins, weights, len(centres))])
+        return np.concatenate([np.bincount(bins, summed, len(centres)) for summed in (values * weights, weights)])
 
     def update(self, model: np.ndarray, summary: np.ndarray) -> tuple[np.ndarray, bool]:
+        centres, _ = model.reshape(2, -1)
         sums, weights = summary.reshape(2, -1)
-        centres = model[: len(sums)]
         moved = np.divide(sums, weights, out=centres.copy(), where=weights > 0)
         return np.concatenate([moved, weights]), (moved == centres).all()
 
@@ -38,13 +38,16 @@ class PriorShift:
     tolerance: float
 
     def summarize(self, model: np.ndarray, points: np.ndarray) -> np.ndarray:
-        (rate, trained), (scores, weights) = model, points.T
-        positive, negative = scores * rate / trained, (1 - scores) * (1 - rate) / (1 - trained)
+        rate, trained = model
+        scores, weights = points.T
+        positive = scores * rate / trained
+        negative = (1 - scores) * (1 - rate) / (1 - trained)
         return np.array([weights @ (positive / (positive + negative)), weights.sum()])
 
     def update(self, model: np.ndarray, summary: np.ndarray) -> tuple[np.ndarray, bool]:
-        rate = summary[0] / summary[1]
-        return np.array([rate, model[1]]), abs(rate - model[0]) < self.tolerance
+        rate, trained = model
+        next_rate = summary[0] / summary[1]
+        return np.array([next_rate, trained]), abs(next_rate - rate) < self.tolerance
 
 
 @dataclass(frozen=True)
@@ -60,23 +63,27 @@ class Logistic:
     max_iterations: int = 200
 
     def summarize(self, model: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """Loss, gradient and Hessian at the coefficients on trial."""
+        _, trial, _ = model[2:].reshape(3, -1)
         positives, negatives, inputs = points[:, 0], points[:, 1], points[:, 2:]
-        logits = inputs @ model[2:].reshape(3, -1)[1]
+        logits = inputs @ trial
         loss_if_positive, loss_if_negative = np.logaddexp(0, -logits), np.logaddexp(0, logits)
         chance, counter_chance = np.exp(-loss_if_positive), np.exp(-loss_if_negative)
+        loss = positives @ loss_if_positive + negatives @ loss_if_negative
         gradient = inputs.T @ (negatives * chance - positives * counter_chance)
         hessian = (inputs.T * ((positives + negatives) * chance * counter_chance)) @ inputs
-        return np.concatenate([[positives @ loss_if_positive + negatives @ loss_if_negative], gradient, hessian.ravel()])
+        return np.concatenate([[loss], gradient, hessian.ravel()])
 
     def update(self, model: np.ndarray, summary: np.ndarray) -> tuple[np.ndarray, bool]:
         best, trial, prior = model[2:].reshape(3, -1)
         size, pull = len(trial), trial - prior
-        objective = summary[0] + self.penalty * (pull @ pull) / 2
-        if objective > model[0] * (1 + 1e-12):
+        loss, gradient, hessian = summary[0], summary[1 : 1 + size], summary[1 + size :].reshape(size, size)
+        objective = loss + self.penalty * (pull @ pull) / 2
+        overshot = objective > model[0] * (1 + 1e-12)
+        if overshot:
             return np.concatenate([model[:2], best, (best + trial) / 2, prior]), False
-        hessian = summary[1 + size :].reshape(size, size) + self.penalty * np.eye(size)
-        step = np.linalg.solve(hessian, summary[1 : 1 + size] + self.penalty * pull)
-        return np.concatenate([[objective, summary[0]], trial, trial - step, prior]), np.abs(step).max() < self.tolerance
+        step = np.linalg.solve(hessian + self.penalty * np.eye(size), gradient + self.penalty * pull)
+        return np.concatenate([[objective, loss], trial, trial - step, prior]), np.abs(step).max() < self.tolerance
 
 
 @dataclass(frozen=True)
@@ -92,7 +99,7 @@ class SplittingKMeans:
     tolerance: float = 0.01
 
     def summarize(self, model: np.ndarray, points: np.ndarray) -> np.ndarray:
-        """Per cluster: count and sum of all its points and, while splitting, of those above each coordinate's centre."""
+        """Per cluster, count and sum of its points; while splitting, also of those above the centre on each axis."""
         centres = model[1:].reshape(-1, int(model[0]))
         nearest = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
         counted = np.column_stack([np.ones(len(points)), points])
@@ -106,10 +113,11 @@ class SplittingKMeans:
 
     def update(self, model: np.ndarray, summary: np.ndarray) -> tuple[np.ndarray, bool]:
         width = int(model[0])
-        clusters = [sums for sums in summary.reshape((len(model) - 1) // width, -1, width + 1) if sums[0, 0] > 0]
-        options = sorted(map(self._best_split, clusters), key=lambda option: -option[0])
-        room = self.clusters - len(clusters)
-        groups = np.vstack([halves if rank < room else halves.sum(axis=0) for rank, (_, halves) in enumerate(options)])
+        per_cluster = summary.reshape((len(model) - 1) // width, -1, width + 1)
+        splits = [self._best_split(sums) for sums in per_cluster if sums[0, 0] > 0]
+        splits.sort(key=lambda split: split[0], reverse=True)
+        room = self.clusters - len(splits)
+        groups = np.vstack([halves if rank < room else halves.sum(axis=0) for rank, (_, halves) in enumerate(splits)])
         updated = np.concatenate([[width], (groups[:, 1:] / groups[:, :1]).ravel()])
         return updated, len(updated) == len(model) and np.abs(updated - model).max() < self.tolerance
 

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from servewatch.functions import exprs
+from servewatch.runtime.session import shuffle_partitions
+from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
 from servewatch.scaling.sizing import rows_per_task
-from servewatch.session import shuffle_partitions
-from servewatch.sources.workspace import materialize
 
 # A block holds this many numbers for each row that a task may take, so wide points make shorter blocks.
 _NUMBERS_PER_ROW = 8

@@ -17,9 +17,9 @@ from servewatch.functions.numeric import array_sum, dot, is_finite
 from servewatch.learning.moments import MOMENTS, feature_moments
 from servewatch.learning.standardizing import STANDARDIZED
 from servewatch.operators.archive import distinct_predictions, with_period
+from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
 from servewatch.schemas import PREDICTION_KEY
-from servewatch.sources.workspace import materialize
 
 # Correlations nearer to 0 than this are reported as 0.
 NEGLIGIBLE_CORRELATION = 1e-6
@@ -63,7 +63,8 @@ def ridge_weights(archive: DataFrame, penalty: float = 0.1, min_rows: int = 50)
 def outlier_scores(archive: DataFrame, split: datetime, shrinkage: float = 0.1, min_rows: int = 20) -> DataFrame:
     """Mahalanobis ``distance`` of each input from ``split`` on, under the moments of its endpoint's earlier inputs."""
     archive = with_period(archive, split)
-    training = materialize(distinct_predictions(archive.where("NOT is_current")).select("endpoint_id", "named_features"))
+    earlier = distinct_predictions(archive.where("NOT is_current"))
+    training = materialize(earlier.select("endpoint_id", "named_features"))
     sizes = training.groupBy("endpoint_id").agg(*exprs("count(*) AS row_count")).where(f"row_count >= {min_rows}")
     models = materialize(_solve(feature_moments(training), sizes, shrinkage).drop("coefficients"))
     current = distinct_predictions(archive.where("is_current"))
@@ -104,17 +105,25 @@ def _solve_batches(batches: Iterator[pa.RecordBatch], penalty: float) -> Iterato
         )
 
 
-def _solve_one(scales: pa.StructArray, cells: pa.StructArray, row_count: int, penalty: float) -> tuple[np.ndarray, list]:
-    """Builds the mean outer product of the standardised features, with the target as a last column, and solves it."""
-    size = len(scales)
+def _solve_one(scales: pa.StructArray, cells: pa.StructArray, row_count: int, penalty: float) -> tuple:
+    """The ridge coefficients, and the rows of the inverse Cholesky factor of the features' penalised matrix."""
+    outer = _outer_products(scales, cells) / row_count
+    features, with_target = outer[:-1, :-1], outer[:-1, -1]
+    whitening = np.linalg.inv(np.linalg.cholesky(features + penalty * np.eye(len(features))))
+    return whitening.T @ whitening @ with_target, [row[: index + 1] for index, row in enumerate(whitening)]
+
+
+def _outer_products(scales: pa.StructArray, cells: pa.StructArray) -> np.ndarray:
+    """Sums of products of the standardised features, with the target as a last row and column."""
+    target, unused = len(scales), len(scales) + 1
     position = {name: index for index, name in enumerate([*scales.field("feature").to_pylist(), None])}
-    # Constant features get a spare row and column. The target needs no centre, as the features sum to 0.
-    a, b = ([position.get(name, size + 1) for name in cells.field(side).to_pylist()] for side in ("feature_a", "feature_b"))
+    a = [position.get(name, unused) for name in cells.field("feature_a").to_pylist()]
+    b = [position.get(name, unused) for name in cells.field("feature_b").to_pylist()]
     centre = np.append(scales.field("centre").to_numpy(), [0, 0])
     spread = np.append(scales.field("spread").to_numpy(), [1, 1])
-    n, mean_a, mean_b, _, _, products = (cells.field(name).to_numpy() for name in MOMENTS)
-    offsets = np.where(np.less(b, size), n * (mean_a - centre[a]) * (mean_b - centre[b]), 0)
-    outer = np.zeros((size + 2, size + 2))
-    outer[a, b] = outer[b, a] = (products + offsets) / (spread[a] * spread[b] * row_count)
-    whitening = np.linalg.inv(np.linalg.cholesky(outer[:size, :size] + penalty * np.eye(size)))
-    return whitening.T @ whitening @ outer[:size, size], [row[: index + 1] for index, row in enumerate(whitening)]
+    n, mean_a, mean_b, products = (cells.field(name).to_numpy() for name in ("n", "mean_a", "mean_b", "products"))
+    # A cell is centred on its own rows. With the target those are all of a feature's rows, so nothing is to be added.
+    recentring = np.where(np.less(b, target), n * (mean_a - centre[a]) * (mean_b - centre[b]), 0)
+    outer = np.zeros((unused + 1, unused + 1))
+    outer[a, b] = outer[b, a] = (products + recentring) / (spread[a] * spread[b])
+    return outer[:unused, :unused]

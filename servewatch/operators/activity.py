@@ -69,7 +69,7 @@ def with_counters(requests: DataFrame, scan: OrderedScan) -> DataFrame:
 
 
 def resume_counters(stamped: DataFrame, start: DataFrame) -> DataFrame:
-    """Continues the ``COUNTERS`` of stamped requests from each endpoint's row in ``start``, and adds its other columns."""
+    """Continues the ``COUNTERS`` from each endpoint's row in ``start``, and adds that row's other columns."""
     resumed = named(
         first_request="coalesce(start.first_request, first_request)",
         last_request="coalesce(last_request, start.last_request)",

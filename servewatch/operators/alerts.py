@@ -15,10 +15,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from servewatch.functions import exprs, named
 from servewatch.functions.identity import project_name
 from servewatch.operators.drift import COMPARISON_DECIMALS, comparable
+from servewatch.runtime.workspace import materialize
 from servewatch.scaling.components import connected_components
 from servewatch.scaling.joins import lookup_join
 from servewatch.schemas import FEATURE_KEY
-from servewatch.sources.workspace import materialize
 
 _CHANGE_POINTS = pa.schema(
     {

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from servewatch.functions import exprs, literal, named, quoted
 from servewatch.functions.maps import empty_if_null
 from servewatch.functions.numeric import is_finite
+from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
 from servewatch.schemas import BATCH_KEY, PREDICTION_KEY
-from servewatch.sources.workspace import materialize
 
 
 def distinct_predictions(archive: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from servewatch.functions import exprs, named
 from servewatch.functions.maps import null_if_empty
 from servewatch.functions.times import floor_time
 from servewatch.operators.naming import to_named_predictions
+from servewatch.runtime.session import shuffle_partitions
 from servewatch.scaling.joins import with_salt
 from servewatch.scaling.running import OrderedScan, running_sum
-from servewatch.session import shuffle_partitions
 
 _BATCH = ("endpoint_id", "bucket_start", "batch_no")
 

@@ -11,10 +11,10 @@ from servewatch.functions.numeric import is_finite, sum_histograms
 from servewatch.operators.archive import with_period
 from servewatch.operators.drift import with_distances
 from servewatch.operators.histograms import as_feature, count_histograms, fit_edges
+from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
 from servewatch.scaling.running import OrderedScan, greatest_before
 from servewatch.schemas import BATCH_KEY, FEATURE_KEY
-from servewatch.sources.workspace import materialize
 
 # The endpoints of one function are paired in tiles of about this many, so that a large function is shared out.
 SIBLINGS_PER_TILE = 256
@@ -62,7 +62,8 @@ def compare_with_previous_batch(archive: DataFrame, bins: int = DEFAULT_BINS) ->
     histogram_key = [*BATCH_KEY, "feature"]
     own = lookup_join(count_histograms(archive, edges, BATCH_KEY, max_bins=bins), edges, histogram_key)
     as_previous = {"batch_timestamp": "previous_timestamp", "value_count": "previous_count", "counts": "base"}
-    previous = materialize(lookup_join(own.withColumnsRenamed(as_previous), links, ["endpoint_id", "previous_timestamp"]))
+    previous = own.withColumnsRenamed(as_previous)
+    previous = materialize(lookup_join(previous, links, ["endpoint_id", "previous_timestamp"]))
     paired = lookup_join(count_histograms(archive, previous, BATCH_KEY, max_bins=bins), previous, histogram_key)
     return with_distances(paired, "base", "counts").selectExpr(
         *histogram_key, "previous_timestamp", "previous_count", "value_count", *STANDARD_METRICS

@@ -12,10 +12,10 @@ from servewatch.functions.numeric import is_finite
 from servewatch.functions.times import SECONDS_PER_DAY, add_seconds, utc_date
 from servewatch.operators.archive import feature_values
 from servewatch.operators.histograms import count_histograms
+from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
 from servewatch.scaling.running import with_rank
 from servewatch.schemas import BATCH_KEY, FEATURE_KEY, PREDICTION_KEY
-from servewatch.sources.workspace import materialize
 
 # Distances are rounded to this many decimals before they are ranked or compared, so noise decides no tie.
 COMPARISON_DECIMALS = 9

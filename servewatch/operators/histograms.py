@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from servewatch.functions import exprs, literal, named, quoted
 from servewatch.functions.binning import DEFAULT_BINS, bin_index, equal_width_edges
 from servewatch.operators.archive import finite_feature_values
+from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
 from servewatch.schemas import PREDICTION_KEY
-from servewatch.sources.workspace import materialize
 
 # The most counters in one aggregation row. Longer histograms are counted in several pages and put together after.
 _MAX_PAGE_BINS = 32

@@ -6,9 +6,9 @@ from servewatch.functions import exprs
 from servewatch.functions.json_values import text_list
 from servewatch.functions.maps import zip_to_map
 from servewatch.operators.events import to_predictions
+from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
 from servewatch.schemas import ARRIVAL
-from servewatch.sources.workspace import materialize
 
 
 def resolve_feature_names(requests: DataFrame, records: DataFrame, how: str = "left") -> DataFrame:

@@ -6,10 +6,10 @@ from servewatch.functions import exprs
 from servewatch.functions.numeric import clamp, is_finite
 from servewatch.functions.times import utc_date
 from servewatch.operators.drift import comparable
+from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
 from servewatch.scaling.running import OrderedScan, running_sum
 from servewatch.schemas import FEATURE_KEY, OUTCOME_KEY
-from servewatch.sources.workspace import materialize
 
 
 def usable_feedback(feedback: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from servewatch.functions.binning import DEFAULT_BINS, equal_width_edges
 from servewatch.functions.numeric import add_counts, count_total, is_finite
 from servewatch.operators.archive import feature_values
 from servewatch.operators.histograms import count_histograms
+from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
 from servewatch.schemas import FEATURE_KEY, PREDICTION_KEY
-from servewatch.sources.workspace import materialize
 
 
 def baselines_of_kind(baselines: DataFrame, kind: str = "feature") -> DataFrame:

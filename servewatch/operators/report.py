@@ -1,6 +1,7 @@
 """The drift report: distances per feature, label and prediction, with their totals.
 
-A profile document stays one row until the last step, so pairing and the feature check need no shuffle of their own.
+``parsed`` documents come from ``import_documents``. A document stays one row until the last step, so pairing
+histograms and checking features need no shuffle of their own.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,8 +18,6 @@ from servewatch.operators.histograms import as_feature, count_histograms
 from servewatch.operators.outcomes import final_labels
 from servewatch.scaling.joins import lookup_join
 from servewatch.schemas import ARRIVAL, BATCH_KEY, OUTCOME_KEY, PREDICTION_KEY
-from servewatch.sources.profile_documents import parse_documents
-from servewatch.sources.workspace import materialize
 
 _PAIR = ("doc_id", "base_doc_id", "endpoint_id")
 
@@ -27,11 +26,6 @@ class FeatureMismatchError(ValueError):
     """Raised in strict mode when a profile and its baseline have different features."""
 
 
-def import_documents(documents: DataFrame) -> DataFrame:
-    """Parses every document once and keeps the result, because parsing costs more than all later steps."""
-    return materialize(parse_documents(documents))
-
-
 def unreadable_documents(parsed: DataFrame) -> DataFrame:
     """The documents that give no histograms, each with its ``problem``."""
     return parsed.where("problem IS NOT NULL").selectExpr("doc_id", "endpoint_id", "side", "problem")
@@ -148,7 +142,7 @@ class DriftReport(NamedTuple):
 
 
 def build_report(
-    documents: DataFrame,
+    parsed: DataFrame,
     weights: DataFrame | None = None,
     label_column: str | None = "label",
     prediction_column: str | None = "prediction",
@@ -156,7 +150,6 @@ def build_report(
     strict: bool = False,
 ) -> DriftReport:
     """Compares each endpoint's newest readable current document with its newest readable baseline."""
-    parsed = import_documents(documents)
     pairs = pair_documents(parsed, newest_only=True)
     mismatches = feature_mismatches(pairs, strict)
     scoped = with_scopes(feature_distances(pairs, metrics), label_column, prediction_column)

@@ -17,10 +17,10 @@ from servewatch.functions import exprs, named
 from servewatch.functions.times import MICROS_PER_SECOND
 from servewatch.operators.activity import arrival_scan
 from servewatch.operators.batching import BatchLimits, split_at_multiples
+from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
 from servewatch.scaling.running import OrderedScan, running_last, running_sum
 from servewatch.schemas import ARRIVAL
-from servewatch.sources.workspace import materialize
 
 _TIMEOUTS = pa.schema({"endpoint_id": pa.string(), "place": pa.int64(), "skipped": pa.int64()})
 

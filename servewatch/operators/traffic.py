@@ -9,10 +9,10 @@ from servewatch.functions.identity import project_name
 from servewatch.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, floor_time, micros_between
 from servewatch.operators.activity import LATENCY_TOTAL, arrival_scan
 from servewatch.operators.archive import distinct_predictions, entity_mentions
+from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
 from servewatch.scaling.running import OrderedScan, greatest_before, running_sum
 from servewatch.schemas import ARRIVAL, PREDICTION_KEY
-from servewatch.sources.workspace import materialize
 
 LATENCY_PERCENTS = (50, 95, 99)
 

@@ -9,10 +9,10 @@ from servewatch.functions import exprs
 from servewatch.functions.maps import map_size
 from servewatch.functions.times import utc_date
 from servewatch.operators import archive
+from servewatch.runtime.workspace import new_folder
 from servewatch.schemas import BATCH_KEY
 from servewatch.sources.archive import compact_archive, read_archive, write_archive
 from servewatch.sources.inputs import read_input, read_optional_input
-from servewatch.sources.workspace import new_folder
 
 SCAN_START = datetime(2025, 3, 8, tzinfo=UTC)
 SCAN_END = datetime(2025, 3, 11, tzinfo=UTC)

@@ -4,7 +4,8 @@ from servewatch.plans.shared_sql import ARCHIVE
 
 LATEST_BATCH = f"""
 WITH {ARCHIVE}
-SELECT endpoint_id, batch_timestamp, seq, pos, event_time, request_id, prediction, cardinality(named_features)::INT AS named_count
+SELECT endpoint_id, batch_timestamp, seq, pos, event_time, request_id, prediction,
+    cardinality(named_features)::INT AS named_count
 FROM archive QUALIFY batch_timestamp = max(batch_timestamp) OVER (PARTITION BY endpoint_id)
 """
 
@@ -29,7 +30,8 @@ JOIN (
 EXPAND_FEATURES = f"""
 WITH {ARCHIVE},
 layouts AS (
-    SELECT endpoint_id, list_sort(list_distinct(flatten(list(map_keys(named_features))))) AS column_names FROM archive GROUP BY ALL
+    SELECT endpoint_id, list_sort(list_distinct(flatten(list(map_keys(named_features))))) AS column_names FROM archive
+    GROUP BY ALL
 )
 SELECT seq, pos, endpoint_id, batch_timestamp, column_names,
     list_transform(column_names, lambda name: named_features[name]) AS column_values
@@ -39,10 +41,13 @@ FROM archive JOIN layouts USING (endpoint_id)
 SELECT_AND_UNPACK_FIELDS = f"""
 WITH {ARCHIVE},
 candidates AS (
-    SELECT seq, pos, endpoint_id, 'latency' AS name, latency::DOUBLE AS value, 'latency' AS source, 1 AS place FROM archive_once
+    SELECT seq, pos, endpoint_id, 'latency' AS name, latency::DOUBLE AS value, 'latency' AS source, 1 AS place
+    FROM archive_once
     UNION ALL SELECT seq, pos, endpoint_id, 'prediction', prediction, 'prediction', 2 FROM archive_once
-    UNION ALL SELECT seq, pos, endpoint_id, unnest(map_keys(metrics)), unnest(map_values(metrics)), 'metrics', 3 FROM archive_once
-    UNION ALL SELECT seq, pos, endpoint_id, unnest(map_keys(named_features)), unnest(map_values(named_features)), 'named_features', 4
+    UNION ALL SELECT seq, pos, endpoint_id, unnest(map_keys(metrics)), unnest(map_values(metrics)), 'metrics', 3
+    FROM archive_once
+    UNION ALL SELECT seq, pos, endpoint_id, unnest(map_keys(named_features)), unnest(map_values(named_features)),
+        'named_features', 4
     FROM archive_once
 )
 SELECT * EXCLUDE (place) FROM candidates QUALIFY place = max(place) OVER (PARTITION BY seq, pos, name)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from servewatch.functions import distances
 from servewatch.operators import report
+from servewatch.runtime.workspace import new_folder
 from servewatch.sources.inputs import read_input
+from servewatch.sources.profile_documents import import_documents
 from servewatch.sources.tables import publish, publish_all
-from servewatch.sources.workspace import new_folder
 
 EXTRA_METRICS = {"jsd": distances.jensen_shannon, "ks": distances.kolmogorov_smirnov}
 
@@ -17,7 +18,7 @@ EXTRA_METRICS = {"jsd": distances.jensen_shannon, "ks": distances.kolmogorov_smi
 def profile_import(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Loads YAML and JSON profiles as one histogram per row, and writes the ``unreadable`` ones with the reason."""
     output = output or new_folder(spark, "documents")
-    parsed = report.import_documents(read_input(spark, data_dir, "profile_documents"))
+    parsed = _parsed(spark, data_dir)
     publish(report.unreadable_documents(parsed), f"{output}/unreadable")
     return report.document_histograms(parsed)
 
@@ -37,7 +38,9 @@ def drift_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.feature_distances(_pairs(spark, data_dir))
 
 
-def drift_kld_settings(spark: SparkSession, data_dir: str, zero_substitute: float = 0.001, cap: float = 10.0) -> DataFrame:
+def drift_kld_settings(
+    spark: SparkSession, data_dir: str, zero_substitute: float = 0.001, cap: float = 10.0
+) -> DataFrame:
     """Symmetric KL divergence in both ways of treating empty bins: a substitute share, or a cap on infinity."""
     metrics = {
         "one_sided_bins": distances.one_sided_bins,
@@ -72,11 +75,14 @@ def drift_report(
     """
     output = output or new_folder(spark, "report")
     weights = read_input(spark, data_dir, "feature_weights") if weights is None else weights
-    documents = read_input(spark, data_dir, "profile_documents")
-    result = report.build_report(documents, weights, label_column, prediction_column, strict=strict)
+    result = report.build_report(_parsed(spark, data_dir), weights, label_column, prediction_column, strict=strict)
     publish_all(output, mismatches=result.mismatches, unreadable=result.unreadable)
     return result.rows
 
 
+def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return import_documents(read_input(spark, data_dir, "profile_documents"))
+
+
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.pair_documents(report.import_documents(read_input(spark, data_dir, "profile_documents")))
+    return report.pair_documents(_parsed(spark, data_dir))

@@ -10,12 +10,12 @@ from servewatch.operators.events import checked_requests, rejected_events
 from servewatch.operators.histograms import as_feature
 from servewatch.operators.outcomes import final_labels
 from servewatch.operators.profiles import baselines_of_kind
+from servewatch.runtime.workspace import materialize, new_folder
 from servewatch.schemas import OUTCOME_KEY
 from servewatch.sources.archive import read_archive, write_archive
 from servewatch.sources.inputs import read_input, read_optional_input
 from servewatch.sources.messages import decode_messages
 from servewatch.sources.tables import publish, publish_all
-from servewatch.sources.workspace import materialize, new_folder
 
 # Where jobs that compare an earlier with a later period divide the archive by default.
 PERIOD_SPLIT = datetime(2025, 3, 8, tzinfo=UTC)

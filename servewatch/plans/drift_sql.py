@@ -29,12 +29,14 @@ WITH {ARCHIVE},
 batches AS (
     SELECT endpoint_id, batch_timestamp, count(*) AS row_count,
         list_sort(list_distinct(flatten(list(map_keys(named_features))))) AS served
-    FROM archive GROUP BY endpoint_id, batch_timestamp QUALIFY batch_timestamp = max(batch_timestamp) OVER (PARTITION BY endpoint_id)
+    FROM archive GROUP BY endpoint_id, batch_timestamp
+    QUALIFY batch_timestamp = max(batch_timestamp) OVER (PARTITION BY endpoint_id)
 ),
 judged AS (
     SELECT endpoint_id, batch_timestamp, row_count, len(served)::INT AS feature_count,
         CASE WHEN expected IS NULL THEN 'no_baseline' WHEN expected = served THEN 'ok' ELSE 'mismatch' END AS status
-    FROM batches LEFT JOIN (SELECT endpoint_id, list_sort(list(feature)) AS expected FROM baselines GROUP BY ALL) USING (endpoint_id)
+    FROM batches LEFT JOIN (SELECT endpoint_id, list_sort(list(feature)) AS expected FROM baselines GROUP BY ALL)
+        USING (endpoint_id)
 ),
 measured AS (SELECT *, 'ok' AS status FROM ({baseline_drift("finite", "endpoint_id, batch_timestamp, feature")}))
 SELECT judged.*, {", ".join(f"sum({metric}) AS {metric}_sum, avg({metric}) AS {metric}_mean" for metric in METRICS)}
@@ -89,7 +91,8 @@ TOP_DRIFTED_FEATURES = f"""
 WITH {ARCHIVE},
 recent AS (
     SELECT endpoint_id, feature, value, edges, counts AS base
-    FROM {_ON_BASELINE_EDGES} JOIN (SELECT endpoint_id, max(event_time) AS newest FROM archive GROUP BY ALL) USING (endpoint_id)
+    FROM {_ON_BASELINE_EDGES}
+    JOIN (SELECT endpoint_id, max(event_time) AS newest FROM archive GROUP BY ALL) USING (endpoint_id)
     WHERE event_time > newest - INTERVAL 24 HOUR AND list_sum(counts) > 0
 ),
 measured AS (
@@ -97,7 +100,8 @@ measured AS (
         first(bin ORDER BY round(q - p, 9) DESC, bin)::INT AS gaining_bin
     FROM ({shares(histograms("recent", "endpoint_id, feature, base"), "base", "counts")}) GROUP BY ALL
 )
-SELECT endpoint_id, row_number() OVER (PARTITION BY endpoint_id ORDER BY round(hellinger, 9) DESC, feature)::INT AS drift_rank,
+SELECT endpoint_id, row_number() OVER (PARTITION BY endpoint_id ORDER BY round(hellinger, 9) DESC, feature)::INT
+    AS drift_rank,
     feature, value_count, hellinger, gaining_bin
 FROM measured QUALIFY drift_rank <= 3
 """
@@ -120,10 +124,12 @@ shifted AS (
     FROM {_ON_BASELINE_EDGES}, range(1, 8) steps(days)
 ),
 pairs AS (
-    SELECT endpoint_id, event_date, feature, c.value_count, r.value_count AS reference_count, reference_days, r.counts AS base, c.counts
+    SELECT endpoint_id, event_date, feature, c.value_count, r.value_count AS reference_count, reference_days,
+        r.counts AS base, c.counts
     FROM ({histograms(_ON_BASELINE_EDGES, "endpoint_id, event_date, feature")}) c
     JOIN ({histograms("shifted", "endpoint_id, event_date, feature")}) r USING (endpoint_id, event_date, feature)
-    JOIN (SELECT endpoint_id, event_date, feature, count(DISTINCT days)::INT AS reference_days FROM shifted GROUP BY ALL)
+    JOIN (SELECT endpoint_id, event_date, feature, count(DISTINCT days)::INT AS reference_days FROM shifted
+        GROUP BY ALL)
     USING (endpoint_id, event_date, feature)
 )
 {distances("FROM pairs")}
@@ -139,7 +145,10 @@ previous AS (
     SELECT * RENAME (batch_timestamp AS previous_timestamp, value_count AS previous_count, counts AS base)
     FROM ({own_histograms("endpoint_id, batch_timestamp, feature")})
 ),
-placed AS (FROM finite JOIN links USING (endpoint_id, batch_timestamp) JOIN previous USING (endpoint_id, previous_timestamp, feature)),
+placed AS (
+    FROM finite JOIN links USING (endpoint_id, batch_timestamp)
+    JOIN previous USING (endpoint_id, previous_timestamp, feature)
+),
 pairs AS ({histograms("placed", "endpoint_id, batch_timestamp, feature, previous_timestamp, previous_count, base")})
 {distances("SELECT * EXCLUDE (edges) FROM pairs")}
 """
@@ -149,19 +158,23 @@ WITH {ARCHIVE},
 placed AS (
     SELECT endpoint_id, segment, feature, value, edges, labels['region'] IS NOT DISTINCT FROM segment AS inside
     FROM finite
-    JOIN (SELECT endpoint_id, feature, {even_edges("value")} AS edges FROM finite GROUP BY ALL) USING (endpoint_id, feature)
-    JOIN (SELECT DISTINCT endpoint_id, labels['region'] AS segment FROM archive WHERE segment IS NOT NULL) USING (endpoint_id)
+    JOIN (SELECT endpoint_id, feature, {even_edges("value")} AS edges FROM finite GROUP BY ALL)
+        USING (endpoint_id, feature)
+    JOIN (SELECT DISTINCT endpoint_id, labels['region'] AS segment FROM archive WHERE segment IS NOT NULL)
+        USING (endpoint_id)
 ),
 sides AS ({histograms("placed", "endpoint_id, segment, feature, inside")}),
 pairs AS (
-    SELECT endpoint_id, segment, feature, s.value_count AS segment_count, r.value_count AS rest_count, s.counts AS base, r.counts
+    SELECT endpoint_id, segment, feature, s.value_count AS segment_count, r.value_count AS rest_count,
+        s.counts AS base, r.counts
     FROM sides s JOIN sides r USING (endpoint_id, segment, feature) WHERE s.inside AND NOT r.inside
 )
 {distances("FROM pairs")}
 """
 
 SIBLING_PREDICTION_DRIFT = f"""
-WITH outputs AS (SELECT function_uri, endpoint_id, prediction AS value FROM prediction_archive WHERE isfinite(prediction)),
+WITH outputs AS (SELECT function_uri, endpoint_id, prediction AS value FROM prediction_archive
+    WHERE isfinite(prediction)),
 ranges AS (SELECT function_uri, {even_edges("value")} AS edges FROM outputs GROUP BY ALL),
 sides AS (
     FROM ({histograms("outputs JOIN ranges USING (function_uri)", "function_uri, endpoint_id")})
@@ -182,8 +195,10 @@ openings AS (
     WHERE (endpoint_id, feature, event_date - 1) NOT IN (SELECT (endpoint_id, feature, event_date) FROM drifted)
 ),
 episodes AS (
-    SELECT d.endpoint_id, d.feature, start_date, max(event_date) AS end_date, count(*)::INT AS day_count, max(tvd) AS peak_tvd
-    FROM drifted d ASOF JOIN openings o ON d.endpoint_id = o.endpoint_id AND d.feature = o.feature AND event_date >= start_date
+    SELECT d.endpoint_id, d.feature, start_date, max(event_date) AS end_date, count(*)::INT AS day_count,
+        max(tvd) AS peak_tvd
+    FROM drifted d ASOF JOIN openings o
+        ON d.endpoint_id = o.endpoint_id AND d.feature = o.feature AND event_date >= start_date
     GROUP BY ALL
 )"""
 

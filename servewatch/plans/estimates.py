@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from servewatch.functions.distances import total_variation
 from servewatch.operators import drift, sketches
 from servewatch.operators.profiles import baselines_of_kind, summarize_features
+from servewatch.runtime.workspace import new_folder
 from servewatch.scaling.joins import lookup_join
 from servewatch.schemas import FEATURE_KEY
 from servewatch.sources.inputs import read_input
 from servewatch.sources.tables import save
-from servewatch.sources.workspace import new_folder
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

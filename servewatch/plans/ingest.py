@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from servewatch.functions.maps import map_size
 from servewatch.operators.events import check_events, rejected_events, to_predictions, valid_requests
+from servewatch.runtime.workspace import new_folder
 from servewatch.sources.inputs import read_input
 from servewatch.sources.messages import decode_messages
 from servewatch.sources.tables import save
-from servewatch.sources.workspace import new_folder
 
 
 def parse_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -68,4 +68,6 @@ def normalize_events(spark: SparkSession, data_dir: str, output: str | None = No
 def flatten_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each input vector of a valid request, with the output at the same position."""
     predictions = to_predictions(valid_requests(read_input(spark, data_dir, "inference_events")))
-    return predictions.select("seq", "pos", "endpoint_id", "event_time", "request_id", "latency", "features", "prediction")
+    return predictions.select(
+        "seq", "pos", "endpoint_id", "event_time", "request_id", "latency", "features", "prediction"
+    )

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from servewatch.learning import classifiers, clustering, linear
 from servewatch.operators.outcomes import ranking_quality, tally_scores
 from servewatch.plans.drift import PERIOD_SPLIT
+from servewatch.runtime.workspace import new_folder
 from servewatch.sources.inputs import read_input
 from servewatch.sources.tables import publish, publish_all, save
-from servewatch.sources.workspace import new_folder
 
 
 def feature_correlation_shift(spark: SparkSession, data_dir: str, split: datetime = PERIOD_SPLIT) -> DataFrame:
@@ -57,7 +57,8 @@ def drift_classifier(
 
 def label_shift_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier's current share of positive outcomes, estimated before any true outcome has arrived."""
-    rates = classifiers.estimate_positive_rates(_archive(spark, data_dir), read_input(spark, data_dir, "baseline_profiles"))
+    baselines = read_input(spark, data_dir, "baseline_profiles")
+    rates = classifiers.estimate_positive_rates(_archive(spark, data_dir), baselines)
     return rates.withColumnRenamed("iterations", "rounds")
 
 

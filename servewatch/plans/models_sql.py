@@ -23,7 +23,8 @@ WITH RECURSIVE scores AS (
 steps AS (
     SELECT DISTINCT endpoint_id, t AS r, 0 AS step, false AS settled FROM scores
     UNION ALL
-    SELECT endpoint_id, avg(s * r / t / (s * r / t + (1 - s) * (1 - r) / (1 - t))) AS next_r, step + 1, abs(next_r - r) < 0.0001
+    SELECT endpoint_id, avg(s * r / t / (s * r / t + (1 - s) * (1 - r) / (1 - t))) AS next_r, step + 1,
+        abs(next_r - r) < 0.0001
     FROM steps JOIN scores USING (endpoint_id) WHERE NOT settled AND step < 30 GROUP BY endpoint_id, r, step
 )
 FROM (SELECT endpoint_id, count(*) AS score_count, avg(s) AS mean_score, t AS training_rate FROM scores GROUP BY ALL)

@@ -6,11 +6,11 @@ from pyspark.sql.types import StructType
 from servewatch.functions import exprs
 from servewatch.functions.maps import map_size
 from servewatch.operators.endpoints import NAME_COUNT
+from servewatch.runtime.workspace import new_folder
 from servewatch.scaling.joins import lookup_join
 from servewatch.schemas import BATCH_KEY, ENDPOINT_RECORDS, PREDICTION_KEY
 from servewatch.sources.inputs import read_input, read_optional_input
 from servewatch.sources.messages import decode_messages
-from servewatch.sources.workspace import new_folder
 from servewatch.streaming.counters import CounterLog
 from servewatch.streaming.monitor import DEFAULT_SETTINGS, Monitor, MonitorSettings
 from servewatch.streaming.runner import replay
@@ -20,7 +20,9 @@ DEFAULT_PROJECT = "default"
 _SERIES_COUNTS = {"base_rows": "base_metrics", "feature_rows": "endpoint_features", "custom_rows": "custom_metrics"}
 
 
-def monitor_stream(spark: SparkSession, data_dir: str, output: str | None = None, project: str = DEFAULT_PROJECT) -> DataFrame:
+def monitor_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, project: str = DEFAULT_PROJECT
+) -> DataFrame:
     """Streams raw messages through the whole monitor, and sums up per endpoint what its tables then hold."""
     monitor = _monitor(spark, data_dir, output, project)
     messages = read_input(spark, data_dir, "raw_messages")
@@ -37,7 +39,9 @@ def monitor_stream(spark: SparkSession, data_dir: str, output: str | None = None
     )
 
 
-def monitor_backfill(spark: SparkSession, data_dir: str, output: str | None = None, project: str = DEFAULT_PROJECT) -> DataFrame:
+def monitor_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None, project: str = DEFAULT_PROJECT
+) -> DataFrame:
     """Runs the whole monitor over stored events in one step, and sums up each batch of the archive it wrote."""
     monitor = _monitor(spark, data_dir, output, project)
     monitor.backfill(read_input(spark, data_dir, "inference_events"))
@@ -87,7 +91,8 @@ def stream_prediction_archive(spark: SparkSession, data_dir: str, output: str |
 
 def stream_resume_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each endpoint's first request, last request and error count after every event, resumed from its record."""
-    job = CounterLog(spark, output or new_folder(spark, "counters"), read_optional_input(spark, data_dir, "endpoint_records"))
+    records = read_optional_input(spark, data_dir, "endpoint_records")
+    job = CounterLog(spark, output or new_folder(spark, "counters"), records)
     replay(read_input(spark, data_dir, "inference_events"), job.folder, job.stream)
     return job.log.read().drop("item", "prediction_total")
 

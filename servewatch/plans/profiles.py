@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from servewatch import schemas
 from servewatch.operators import profiles
+from servewatch.runtime.workspace import new_folder
 from servewatch.sources.inputs import read_input
 from servewatch.sources.profile_documents import to_documents
 from servewatch.sources.tables import KeyedTable, publish, save
-from servewatch.sources.workspace import new_folder
 
 
 def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ NATURAL JOIN (SELECT endpoint_id, batch_timestamp, feature, {_STATISTICS} FROM f
 FEATURE_QUALITY = f"""
 WITH {ARCHIVE},
 cells AS (
-    SELECT endpoint_id, feature, edges, map_contains(named_features, feature) AS present, named_features[feature] AS value
+    SELECT endpoint_id, feature, edges, map_contains(named_features, feature) AS present,
+        named_features[feature] AS value
     FROM archive
     JOIN (SELECT endpoint_id, feature FROM entries UNION SELECT endpoint_id, feature FROM baselines) USING (endpoint_id)
     LEFT JOIN baselines USING (endpoint_id, feature)
@@ -50,7 +51,8 @@ FROM cells GROUP BY endpoint_id, feature, edges
 BASELINE_REFRESH = f"""
 WITH {ARCHIVE},
 added AS ({histograms("finite JOIN baselines USING (endpoint_id, feature)", "endpoint_id, kind, feature")})
-SELECT endpoint_id, kind, feature, IF(value_count IS NULL, 'kept', 'updated') AS action, coalesce(value_count, 0) AS added_count,
+SELECT endpoint_id, kind, feature, IF(value_count IS NULL, 'kept', 'updated') AS action,
+    coalesce(value_count, 0) AS added_count,
     list_transform(b.counts, lambda n, i: n + coalesce(added.counts[i], 0)) AS counts, b.edges
 FROM baseline_profiles b LEFT JOIN added USING (endpoint_id, kind, feature)
 UNION ALL SELECT endpoint_id, 'feature', feature, 'inserted', value_count, counts, edges

@@ -9,9 +9,9 @@ from servewatch.operators import naming
 from servewatch.operators.archive import feature_values
 from servewatch.operators.endpoints import label_updates, list_endpoints, look_up_endpoints
 from servewatch.operators.events import endpoint_requests, valid_requests
+from servewatch.runtime.workspace import new_folder
 from servewatch.sources.endpoint_table import EndpointTable
 from servewatch.sources.inputs import read_input, read_optional_input
-from servewatch.sources.workspace import new_folder
 
 
 def endpoint_identity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ shapes AS (
     FROM requests LEFT JOIN naming USING (endpoint_id)
 )
 SELECT endpoint_id, count(*) AS request_count, count(*) FILTER (prediction_count = 0) AS empty_requests,
-    sum(inputs - prediction_count)::BIGINT AS dropped_inputs, sum(outputs - prediction_count)::BIGINT AS dropped_outputs,
+    sum(inputs - prediction_count)::BIGINT AS dropped_inputs,
+        sum(outputs - prediction_count)::BIGINT AS dropped_outputs,
     name_count,
     sum(len(list_filter(lengths, lambda n: n IS NULL)))::BIGINT AS null_vectors,
     sum(len(list_filter(lengths, lambda n: n < name_count)))::BIGINT AS short_vectors,
@@ -55,7 +56,9 @@ sent AS (
     SELECT endpoint_id, NULL AS seq, TRY_CAST(TRY_CAST(labels AS JSON) AS MAP(VARCHAR, VARCHAR)) AS labels FROM records
     UNION ALL SELECT endpoint_id, seq, labels FROM requests WHERE prediction_count > 0
 ),
-cells AS (SELECT endpoint_id, seq, '_' || unnest(map_keys(labels)) AS attribute, unnest(map_values(labels)) AS value FROM sent)
+cells AS (
+    SELECT endpoint_id, seq, '_' || unnest(map_keys(labels)) AS attribute, unnest(map_values(labels)) AS value FROM sent
+)
 SELECT endpoint_id, attribute, value FROM cells
 QUALIFY row_number() OVER (PARTITION BY endpoint_id, attribute ORDER BY seq DESC NULLS LAST) = 1 AND value IS NOT NULL
 """

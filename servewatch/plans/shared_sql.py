@@ -44,7 +44,8 @@ def shares(source: str, base: str, current: str) -> str:
 def divergence(substitute: str) -> str:
     """Aggregate over ``shares``: the Kullback-Leibler divergence in both directions."""
     return f"""sum(
-        IF(p = 0, 0 * q, p * ln(p / IF(q = 0, {substitute}, q))) + IF(q = 0, 0 * p, q * ln(q / IF(p = 0, {substitute}, p)))
+        IF(p = 0, 0 * q, p * ln(p / IF(q = 0, {substitute}, q)))
+            + IF(q = 0, 0 * p, q * ln(q / IF(p = 0, {substitute}, p)))
     )"""
 
 
@@ -70,6 +71,10 @@ def baseline_drift(values: str, keys: str, kind: str = "feature") -> str:
 STORED_EVENTS = "incoming AS (SELECT *, 0 AS item FROM inference_events)"
 
 
+def _last_cell(key: str) -> str:
+    return f"cells[len(names) + 1 - list_position(list_reverse(names), '{key}')]"
+
+
 def _json_text(cell: str) -> str:
     return f"CASE WHEN json_type({cell}) IN ('VARCHAR', 'BIGINT', 'UBIGINT') THEN ({cell}) ->> '$' END"
 
@@ -84,7 +89,8 @@ DECODED_EVENTS = f"""
 bodies AS (
     SELECT seq, received_at, body, list_has_all(json_keys(body), ['headers', 'values']) AS is_envelope
     FROM (
-        SELECT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN json(payload) END END AS body
+        SELECT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT'
+            THEN json(payload) END END AS body
         FROM raw_messages
     )
 ),
@@ -95,17 +101,19 @@ envelope_rows AS (
 ),
 malformed AS (
     SELECT seq, received_at, 0 AS item FROM bodies
-    WHERE body IS NULL OR is_envelope AND (json_type(body, '$.headers') != 'ARRAY' OR json_type(body, '$.values') != 'ARRAY')
+    WHERE body IS NULL OR is_envelope AND (json_type(body, '$.headers') != 'ARRAY'
+        OR json_type(body, '$.values') != 'ARRAY')
     UNION ALL SELECT seq, received_at, item FROM envelope_rows WHERE json_type(entry) IS DISTINCT FROM 'ARRAY'
 ),
 paired AS (
-    SELECT seq, received_at, 0 AS item, json_keys(body) AS names, body -> '$.*' AS cells FROM bodies WHERE NOT is_envelope
+    SELECT seq, received_at, 0 AS item, json_keys(body) AS names, body -> '$.*' AS cells FROM bodies
+    WHERE NOT is_envelope
     UNION ALL SELECT seq, received_at, item, names[:json_array_length(entry)::INT], entry -> '$[*]'
     FROM envelope_rows WHERE json_type(entry) = 'ARRAY'
 ),
 fields AS (
     SELECT seq, received_at, item::INT AS item, list_contains(names, 'error') AS has_error,
-        {", ".join(f"cells[len(names) + 1 - list_position(list_reverse(names), '{key}')] AS j_{key}" for key in _WIRE_KEYS)}
+        {", ".join(f"{_last_cell(key)} AS j_{key}" for key in _WIRE_KEYS)}
     FROM paired
 ),
 incoming AS (
@@ -113,7 +121,8 @@ incoming AS (
         {", ".join(f"{_json_text(f'j_{key}')} AS {key}" for key in _WIRE_KEYS[:5])},
         {_json_text("j_when")} AS when_text,
         {_json_as("j_microsec", "'BIGINT', 'UBIGINT'", "BIGINT")} AS microsec,
-        {{'id': {_json_text("j_request -> '$.id'")}, 'inputs': {_json_as("j_request -> '$.inputs'", "'ARRAY'", "DOUBLE[][]")},
+        {{'id': {_json_text("j_request -> '$.id'")},
+            'inputs': {_json_as("j_request -> '$.inputs'", "'ARRAY'", "DOUBLE[][]")},
           'entities': {_json_as("j_request -> '$.entities'", "'OBJECT'", "MAP(VARCHAR, VARCHAR)")}}} AS request,
         {{'outputs': {_json_as("j_resp -> '$.outputs'", "'ARRAY'", "DOUBLE[]")}}} AS resp,
         {_json_as("j_labels", "'OBJECT'", "MAP(VARCHAR, VARCHAR)")} AS labels,
@@ -155,7 +164,8 @@ stamped AS (
     WINDOW this_second AS (PARTITION BY endpoint_id, date_trunc('second', event_time) ORDER BY seq, item, pos)
 ),
 records AS (
-    SELECT * REPLACE ({", ".join(f"{utc(name)} AS {name}" for name in ("event_time", "first_request", "last_request"))}),
+    SELECT *
+        REPLACE ({", ".join(f"{utc(name)} AS {name}" for name in ("event_time", "first_request", "last_request"))}),
         CASE WHEN json_valid(feature_names) THEN
             CASE WHEN list_distinct(json_type(feature_names, '$[*]')) = ['VARCHAR'] THEN feature_names ->> '$[*]' END
         END AS registered
@@ -180,7 +190,8 @@ named AS (
 ),
 states AS (
     SELECT seq, item, endpoint_id,
-        coalesce(r.first_request, first_value(IF(error IS NULL, c.event_time, NULL) IGNORE NULLS) OVER so_far) AS first_request,
+        coalesce(r.first_request, first_value(IF(error IS NULL, c.event_time, NULL) IGNORE NULLS) OVER so_far)
+            AS first_request,
         last_value(IF(error IS NULL, c.event_time, NULL) IGNORE NULLS) OVER so_far AS last_request,
         coalesce(r.error_count, 0) + count(reject_reason) OVER so_far AS error_count
     FROM checked c LEFT JOIN records r USING (endpoint_id) WHERE endpoint_id IS NOT NULL
@@ -202,7 +213,8 @@ series AS (
     FROM sampled ANTI JOIN (FROM named WHERE feature = 'prediction') USING (seq, item, pos)
     UNION ALL SELECT endpoint_id, seq, item, pos, event_time, 'endpoint_features', feature, value
     FROM named SEMI JOIN sampled USING (seq, item, pos)
-    UNION ALL SELECT endpoint_id, seq, item, pos, event_time, 'custom_metrics', unnest(map_keys(metrics)), unnest(map_values(metrics))
+    UNION ALL SELECT endpoint_id, seq, item, pos, event_time, 'custom_metrics', unnest(map_keys(metrics)),
+        unnest(map_values(metrics))
     FROM sampled
 )"""
 
@@ -233,7 +245,8 @@ archive AS (
 ),
 archive_once AS (SELECT DISTINCT ON (seq, pos) * FROM archive),
 entries AS (
-    SELECT * EXCLUDE (features), unnest(map_keys(named_features)) AS feature, unnest(map_values(named_features)) AS value
+    SELECT * EXCLUDE (features), unnest(map_keys(named_features)) AS feature,
+        unnest(map_values(named_features)) AS value
     FROM archive
 ),
 finite AS (FROM entries WHERE isfinite(value)),

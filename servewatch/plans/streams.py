@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from servewatch.operators.activity import ONE_SECOND, SlidingWindow
 from servewatch.operators.profiles import baselines_of_kind
+from servewatch.runtime.workspace import new_folder
 from servewatch.sources.inputs import read_input, read_optional_input, stream_input
 from servewatch.sources.messages import decode_messages
-from servewatch.sources.workspace import new_folder
 from servewatch.streaming.live_drift import BatchDriftHistory, HourlyDrift
 from servewatch.streaming.runner import drain, replay, stream_session
 from servewatch.streaming.timeout_batches import TimeoutBatches
@@ -16,7 +16,10 @@ from servewatch.streaming.windows import FailureBursts, FeedbackMatches, FirstRe
 def stream_throughput(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predictions and mean latency of each endpoint in every second."""
     return _traffic_windows(spark, data_dir, output, ONE_SECOND).selectExpr(
-        "endpoint_id", "window_start", "prediction_count AS predictions_per_second_count_1s", "latency_avg AS latency_avg_1s"
+        "endpoint_id",
+        "window_start",
+        "prediction_count AS predictions_per_second_count_1s",
+        "latency_avg AS latency_avg_1s",
     )
 
 
@@ -45,7 +48,8 @@ def stream_feedback_join(spark: SparkSession, data_dir: str, output: str | None
     """Matches the stream of predictions with the stream of true outcomes that follow within two days."""
     job = FeedbackMatches(spark, output or new_folder(spark, "feedback"))
     session = stream_session(spark)
-    drain(job.stream(stream_input(session, data_dir, "prediction_archive"), stream_input(session, data_dir, "ground_truth")))
+    predictions = stream_input(session, data_dir, "prediction_archive")
+    drain(job.stream(predictions, stream_input(session, data_dir, "ground_truth")))
     return job.table.read().drop("item")
 
 

@@ -19,7 +19,8 @@ FROM predictions, range(5) steps(back) GROUP BY ALL
 STREAM_ERROR_BURSTS = f"""
 WITH {TRAFFIC},
 failures AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY endpoint_id ORDER BY event_time) + INTERVAL 60 SECOND AS opens
+    SELECT *, event_time > lag(event_time) OVER (PARTITION BY endpoint_id ORDER BY event_time)
+        + INTERVAL 60 SECOND AS opens
     FROM checked WHERE reject_reason IS NOT NULL AND endpoint_id IS NOT NULL AND event_time IS NOT NULL
 )
 SELECT endpoint_id, min(event_time) AS burst_start, max(event_time) AS burst_end, count(*) AS failure_count,
@@ -47,7 +48,8 @@ arrivals AS (SELECT endpoint_id, ordinal, {utc("received_at")} AS arrived, event
 openings AS (
     SELECT endpoint_id, 0::BIGINT AS batch_no, ordinal AS opener, arrived AS opened_at FROM arrivals WHERE ordinal = 1
     UNION ALL
-    SELECT endpoint_id, batch_no + 1, min(ordinal), arg_min(arrived, ordinal) FROM openings JOIN arrivals USING (endpoint_id)
+    SELECT endpoint_id, batch_no + 1, min(ordinal), arg_min(arrived, ordinal) FROM openings
+    JOIN arrivals USING (endpoint_id)
     WHERE ordinal > opener AND (ordinal >= opener + 10000 OR arrived >= opened_at + INTERVAL 1 HOUR) GROUP BY ALL
 )
 SELECT o.endpoint_id, batch_no, opened_at, count(*) AS row_count, arg_max(event_time, ordinal) AS batch_timestamp

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from servewatch.functions import literal, named
 from servewatch.operators import activity, batching, naming, series, traffic
 from servewatch.operators.events import endpoint_requests, to_predictions, valid_requests
+from servewatch.runtime.workspace import new_folder
 from servewatch.sources.inputs import read_input, read_optional_input
 from servewatch.sources.tables import save
-from servewatch.sources.workspace import new_folder
 
 SINK_LIMITS = {"archive": batching.ARCHIVE_BATCHES, "series": batching.SERIES_BATCHES}
 

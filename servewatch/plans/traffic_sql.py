@@ -12,7 +12,8 @@ BATCH_BY_ENDPOINT = f"""
 WITH {TRAFFIC}
 SELECT sink, endpoint_id, bucket_start, batch_no, count(*) AS row_count, min(seq) AS first_seq, max(seq) AS last_seq,
     batch_timestamp
-FROM (SELECT 'archive' AS sink, * FROM ({batched(10_000, 3_600)}) UNION ALL SELECT 'series', * FROM ({batched(10, 300)}))
+FROM (SELECT 'archive' AS sink, * FROM ({batched(10_000, 3_600)}) UNION ALL SELECT 'series', *
+    FROM ({batched(10, 300)}))
 GROUP BY ALL
 """
 
@@ -28,7 +29,8 @@ HOURLY_ENDPOINT_HEALTH = f"""
 WITH {TRAFFIC},
 outcomes AS (
     SELECT endpoint_id, date_trunc('hour', event_time) AS hour_start, count(*) AS event_count,
-        count(*) FILTER (reject_reason = 'error') AS error_events, count(*) FILTER (reject_reason != 'error') AS invalid_events,
+        count(*) FILTER (reject_reason = 'error') AS error_events,
+            count(*) FILTER (reject_reason != 'error') AS invalid_events,
         count(reject_reason) / count(*) AS failure_rate
     FROM checked WHERE endpoint_id IS NOT NULL GROUP BY ALL
 ),
@@ -51,10 +53,12 @@ FROM (SELECT endpoint_id, list(latency ORDER BY latency) AS sorted FROM requests
 LATE_EVENT_REPORT = f"""
 WITH {TRAFFIC},
 lags AS (
-    SELECT endpoint_id, epoch_us(max(event_time) OVER (PARTITION BY endpoint_id ORDER BY seq)) - epoch_us(event_time) AS late
+    SELECT endpoint_id, epoch_us(max(event_time) OVER (PARTITION BY endpoint_id ORDER BY seq)) - epoch_us(event_time)
+        AS late
     FROM requests
 )
-SELECT endpoint_id, count(*) AS event_count, count(*) FILTER (late > 0) AS late_count, count(*) FILTER (late > 1e6) AS over_1s,
+SELECT endpoint_id, count(*) AS event_count, count(*) FILTER (late > 0) AS late_count,
+    count(*) FILTER (late > 1e6) AS over_1s,
     count(*) FILTER (late > 600e6) AS over_10m, count(*) FILTER (late > 3600e6) AS over_1h, max(late) AS max_lateness
 FROM lags GROUP BY ALL
 """
@@ -63,7 +67,8 @@ TRAFFIC_ROLLUP = f"""
 WITH {ARCHIVE}
 SELECT CASE grouping(project, function_uri, endpoint_id)
         WHEN 0 THEN 'endpoint' WHEN 1 THEN 'function' WHEN 3 THEN 'project' ELSE 'all' END AS level,
-    project, function_uri, endpoint_id, count(DISTINCT endpoint_id) AS endpoint_count, count(DISTINCT seq) AS request_count,
+    project, function_uri, endpoint_id, count(DISTINCT endpoint_id) AS endpoint_count,
+        count(DISTINCT seq) AS request_count,
     count(*) AS prediction_count, avg(latency) AS latency_avg, max(latency) AS latency_max
 FROM (SELECT *, IF(contains(function_uri, '/'), split_part(function_uri, '/', 1), '') AS project FROM archive_once)
 GROUP BY ROLLUP (project, function_uri, endpoint_id)
@@ -75,7 +80,8 @@ histories AS (
     SELECT endpoint_id, entity_key, entity_value, count(*) AS prediction_count, count(DISTINCT seq) AS request_count,
         min(event_time) AS first_seen, max(event_time) AS last_seen,
         list({{'seq': seq, 'prediction': prediction}} ORDER BY event_time, seq, pos) AS history
-    FROM (SELECT *, unnest(map_keys(entities)) AS entity_key, unnest(map_values(entities)) AS entity_value FROM archive_once)
+    FROM (SELECT *, unnest(map_keys(entities)) AS entity_key, unnest(map_values(entities)) AS entity_value
+        FROM archive_once)
     WHERE entity_value IS NOT NULL GROUP BY ALL
 )
 SELECT * EXCLUDE (history), history[-1].prediction AS latest_prediction,

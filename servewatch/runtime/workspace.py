@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servewatch.sources import filesystem
+from servewatch.runtime import filesystem
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 

@@ -7,8 +7,8 @@ passes that is logarithmic in practice, however long the chains are, and never h
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
-from servewatch.sources.workspace import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

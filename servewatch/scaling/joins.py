@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from servewatch.runtime.session import shuffle_partitions
 from servewatch.scaling.sizing import busy_keys, fits_broadcast, rows_per_piece, rows_per_task
-from servewatch.session import shuffle_partitions
 
 _SALT = "_salt"
 _WAYS = "_ways"

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from servewatch.functions import exprs, named
+from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
 from servewatch.scaling.sizing import busy_keys, rows_per_piece
-from servewatch.sources.workspace import materialize
 
 MAX_SLICES = 20_000
 
@@ -135,7 +135,8 @@ def with_rank(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
     offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
     offset = F.expr(f"bigint(array({', '.join(map(str, offsets))})[{_SLICE}])")
-    return sliced.withColumn(name, offset + F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order))).drop(_SLICE)
+    in_slice = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order))
+    return sliced.withColumn(name, offset + in_slice).drop(_SLICE)
 
 
 def _over(aggregate: str, groups: Sequence[str], order: Sequence[str], inclusive: bool) -> str:

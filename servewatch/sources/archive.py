@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from servewatch.functions.times import utc_date
 from servewatch.operators.archive import distinct_predictions
+from servewatch.runtime import filesystem
+from servewatch.runtime.session import shuffle_partitions
 from servewatch.scaling.joins import with_salt
 from servewatch.schemas import BATCH_KEY, PREDICTION_ARCHIVE, PREDICTION_KEY
-from servewatch.session import shuffle_partitions
-from servewatch.sources import filesystem
 from servewatch.sources.tables import FOLDER_TIME_ZONE, publish, read_parquet
 
 

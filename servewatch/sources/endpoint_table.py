@@ -10,10 +10,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from servewatch.functions import literal, quoted
 from servewatch.functions.json_values import text_map
 from servewatch.operators.endpoints import patch_records
+from servewatch.runtime.session import fork_session
+from servewatch.runtime.workspace import materialize, scratch_space
 from servewatch.schemas import ENDPOINT_RECORDS
-from servewatch.session import fork_session
 from servewatch.sources.tables import KeyedTable, stage
-from servewatch.sources.workspace import materialize, scratch_space
 
 LABEL_PREFIX = "_"
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from servewatch.runtime import filesystem
 from servewatch.schemas import INPUT_TABLES
-from servewatch.sources import filesystem
 from servewatch.sources.tables import read_parquet
 
 

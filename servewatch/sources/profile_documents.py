@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from servewatch.runtime.workspace import materialize
 from servewatch.scaling.sizing import use_all_cores
 
 OUTER_KEY = "feature_stats"
@@ -44,11 +45,16 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 
     Spark has no YAML reader, so this step runs in Python, on Arrow batches.
     """
-    added = [StructField("histograms", from_arrow_type(_HISTOGRAMS)), StructField("problem", from_arrow_type(pa.string()))]
+    added = [StructField("histograms", from_arrow_type(_HISTOGRAMS)), StructField("problem", StringType())]
     schema = StructType(documents.drop("body").schema.fields + added)
     return use_all_cores(documents, by="body").mapInArrow(_parse_batches, schema)
 
 
+def import_documents(documents: DataFrame) -> DataFrame:
+    """Parses every document once and keeps the result, because parsing costs more than all later steps."""
+    return materialize(parse_documents(documents))
+
+
 def to_documents(profiles: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One JSON ``body`` per key from rows of ``profile_features``, in the form that ``parse_documents`` reads."""
     stats = F.expr("""named_struct(
@@ -102,7 +108,9 @@ def _histogram(name: str, stats: object) -> tuple:
             if not all(type(edge) in (int, float) for edge in edges):
                 raise _Unreadable(f"the edges of {name!r} are not numbers")
             stated = stats.get("count")
-            return name.encode(), list(map(int, counts)), list(map(float, edges)), int(stated) if _is_whole(stated) else None
+            stated = int(stated) if _is_whole(stated) else None
+            # Encoding here turns a name that is not valid Unicode into a problem of this document alone.
+            return name.encode(), list(map(int, counts)), list(map(float, edges)), stated
     raise _Unreadable(f"{name!r} has no hist of counts and edges")
 
 

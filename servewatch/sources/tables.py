@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from servewatch.functions import quoted
+from servewatch.runtime import filesystem
+from servewatch.runtime.session import run_together
 from servewatch.scaling.sizing import source_bytes
-from servewatch.session import run_together
-from servewatch.sources import filesystem
 
 # Timestamps in folder names are UTC for every writer and reader.
 FOLDER_TIME_ZONE = {"timeZone": "UTC"}

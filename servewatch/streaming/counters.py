@@ -6,9 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from servewatch.functions import exprs
 from servewatch.operators.activity import FINAL_COUNTERS, arrival_scan, resume_counters, with_counters
 from servewatch.operators.events import endpoint_requests
+from servewatch.runtime.workspace import materialize
 from servewatch.schemas import ARRIVAL
 from servewatch.sources.tables import AppendTable, KeyedTable
-from servewatch.sources.workspace import materialize
 from servewatch.streaming.runner import for_each_batch
 
 _COUNTERS = """

@@ -17,11 +17,11 @@ from servewatch.operators import naming
 from servewatch.operators.drift import compare_with_baselines, filled
 from servewatch.operators.events import valid_requests
 from servewatch.operators.histograms import count_histograms
+from servewatch.runtime.session import run_together
+from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
 from servewatch.schemas import ARRIVAL, BATCH_KEY, PREDICTION_KEY
-from servewatch.session import run_together
 from servewatch.sources.tables import KeyedTable
-from servewatch.sources.workspace import materialize
 from servewatch.streaming.runner import for_each_batch
 
 

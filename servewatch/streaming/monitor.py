@@ -16,11 +16,11 @@ from servewatch.operators.endpoints import updated_records
 from servewatch.operators.events import checked_requests, rejected_events
 from servewatch.operators.naming import resolve_feature_names
 from servewatch.operators.series import to_series
+from servewatch.runtime.session import run_together
+from servewatch.runtime.workspace import materialize, scratch_space
 from servewatch.scaling.joins import lookup_join
-from servewatch.session import run_together
 from servewatch.sources.endpoint_table import EndpointTable
 from servewatch.sources.tables import AppendTable
-from servewatch.sources.workspace import materialize, scratch_space
 from servewatch.streaming.runner import for_each_batch
 
 

@@ -6,11 +6,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from servewatch.runtime import filesystem
+from servewatch.runtime.session import fork_session, shuffle_partitions
+from servewatch.runtime.workspace import scratch_space
 from servewatch.scaling.sizing import use_all_cores
-from servewatch.session import fork_session, shuffle_partitions
-from servewatch.sources import filesystem
 from servewatch.sources.tables import AppendTable, KeyedTable, publish
-from servewatch.sources.workspace import scratch_space
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 

@@ -7,10 +7,10 @@ from servewatch.functions import exprs
 from servewatch.operators.batching import ARCHIVE_BATCHES, BatchLimits
 from servewatch.operators.events import valid_requests
 from servewatch.operators.timeout_batching import cut_batches
+from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
 from servewatch.schemas import ARRIVAL
 from servewatch.sources.tables import AppendTable, KeyedTable
-from servewatch.sources.workspace import materialize
 from servewatch.streaming.runner import for_each_batch
 
 

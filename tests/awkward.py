@@ -59,6 +59,10 @@ def _endpoint(random: Random) -> tuple[str, str]:
     return random.choices(ENDPOINTS, [share for *_, share in ENDPOINTS])[0][:2]
 
 
+def _user(random: Random) -> str:
+    return f"u{random.randrange(200)}"
+
+
 def _ids() -> list[str]:
     return [id_of(model, uri) for uri, model, _ in ENDPOINTS]
 
@@ -83,12 +87,14 @@ def _events(random: Random, odd_numbers: list) -> list[dict]:
         outputs = [number() for _ in range(max(0, len(inputs) + random.choice([0, 0, 0, 1, -1])))]
         lateness = random.choice([0] * 6 + [0.5, 700, second])
         row = event(seq, second - lateness, inputs, outputs, function_uri=uri, model=model)
-        row["request"] |= {"id": random.choice([f"r{seq}", f"r{seq}", "", "again"]), "entities": _some(random, ["u"], ["1"])}
+        row["request"]["id"] = random.choice([f"r{seq}", f"r{seq}", "", "again"])
+        row["request"]["entities"] = _some(random, ["u"], ["1"])
+        label_keys = ["tier", "Tier", "a.b `c`", "it's", *["late"] * (len(events) > 300)]
         row |= {
             "microsec": random.choice([0, 10, 55, 2**40]),
             "model_class": random.choice([None, "", "classifier"]),
             "class": random.choice([None, "regressor"]),
-            "labels": _some(random, ["tier", "Tier", "a.b `c`", "it's", *["late"] * (len(events) > 300)], ["x", "", None]),
+            "labels": _some(random, label_keys, ["x", "", None]),
             "metrics": _some(random, ["load", "latency_avg_1s"], [1.5, *odd_numbers]),
         }
         events.append(row | (random.choice(SPOILERS) if random.random() < 0.3 else {}))
@@ -140,7 +146,7 @@ def _archive(random: Random) -> list[dict]:
             "latency": random.choice([0, 2**40, *[random.randrange(1000)] * 6]),
             "labels": _some(random, ["region"], ["north", "North", "", None]) or None,
             "metrics": _some(random, ["latency", "a"], [1.5, None]) or None,
-            "entities": _some(random, ["user", "User"], ["", None, "heavy", *[f"u{random.randrange(200)}"] * 3]) or None,
+            "entities": _some(random, ["user", "User"], ["", None, "heavy", *[_user(random)] * 3]) or None,
         }
         for pos in range(random.choice([1, 1, 2, 3])):
             a = random.gauss(1 + shift, 1)
@@ -151,7 +157,8 @@ def _archive(random: Random) -> list[dict]:
             }
             score = round(1 / (1 + math.exp(2 - a)), 3) if model else 0.25
             prediction = random.choice([None, math.nan, 0.0, 1.0, *[score] * 30])
-            rows += [archived(seq, features, second, pos=pos, prediction=prediction, **shared)] * random.choice([1] * 20 + [3])
+            copies = random.choice([1] * 20 + [3])
+            rows += [archived(seq, features, second, pos=pos, prediction=prediction, **shared)] * copies
     rows += [rows[0]] * 150
     random.shuffle(rows)
     return rows
@@ -208,8 +215,9 @@ def _documents(random: Random) -> list[dict]:
 
 
 def _weights(random: Random) -> list[dict]:
+    usable = [0.0, 0.5, 2.0]
     return [
-        {"endpoint_id": endpoint, "feature": name, "weight": random.choice([0.0, 0.5, 2.0, *[math.nan, None] * (n == 2)])}
-        for n, endpoint in enumerate(_ids()[:4])
+        {"endpoint_id": endpoint, "feature": name, "weight": random.choice(weights)}
+        for endpoint, weights in zip(_ids(), [usable, usable, [*usable, math.nan, None], usable])
         for name in [*FEATURES, "sum", "label"]
     ]

@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 from datetime import datetime
 from importlib import import_module
 from importlib.util import find_spec
+from itertools import zip_longest
 from pathlib import Path
 
 import duckdb
@@ -44,9 +45,8 @@ def rows_of(table: DataFrame | pa.Table | Iterable) -> list[tuple]:
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Both sides hold the same rows, equally often, in any order."""
     actual, expected = rows_of(actual), rows_of(expected)
-    for got, wanted in zip(actual, expected):
+    for got, wanted in zip_longest(actual, expected):
         assert _close(got, wanted, tolerance), f"got {got}, expected {wanted} ({len(actual)} and {len(expected)} rows)"
-    assert len(actual) == len(expected), f"first unmatched row: {max(actual, expected, key=len)[min(len(actual), len(expected))]}"
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, tolerance: float = 1e-7) -> None:
@@ -76,8 +76,10 @@ def _plain(value):
 
 
 def _sort_key(row: tuple) -> tuple:
+    """Exact values come first, so that noise in floating-point values seldom decides the order."""
     exact = [repr(value) for value in row if value is not None and not _has_floats(value)]
-    return exact, [f"{value:.6e}" if isinstance(value, float) else repr(value) for value in row if value is None or _has_floats(value)]
+    inexact = [value for value in row if value is None or _has_floats(value)]
+    return exact, [f"{value:.6e}" if isinstance(value, float) else repr(value) for value in inexact]
 
 
 def _has_floats(value) -> bool:

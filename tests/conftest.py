@@ -6,8 +6,8 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import SparkSession
 
+from servewatch.runtime.session import build_session, fork_session
 from servewatch.scaling.sizing import ROWS_PER_TASK
-from servewatch.session import build_session, fork_session
 from tests.awkward import write_awkward_folder
 
 

@@ -19,11 +19,14 @@ def test_backfill_monitor_measure_and_compact(spark, tmp_path):
     line = {"seq": 2, "received_at": "2025-03-09T05:01:00Z", "payload": json.dumps(wire_form(event(2, 60, [[1.5]])))}
     (tmp_path / "inbox" / "0.json").write_text(json.dumps(line))
     root, archive = str(tmp_path), f"{tmp_path}/shop/archive"
+    events, records, baselines = (
+        f"{data}/{name}.parquet" for name in ("inference_events", "endpoint_records", "baseline_profiles")
+    )
 
-    main(["backfill", f"{data}/inference_events.parquet", root, "shop", "--records", f"{data}/endpoint_records.parquet"])
+    main(["backfill", events, root, "shop", "--records", records])
     main(["monitor", f"{root}/inbox", root, "shop", "--format", "json"])
-    main(["batch-drift", archive, f"{data}/baseline_profiles.parquet", f"{root}/now"])
-    main(["batch-drift", archive, f"{data}/baseline_profiles.parquet", f"{root}/before", "--end", "2025-03-09T05:00:30"])
+    main(["batch-drift", archive, baselines, f"{root}/now"])
+    main(["batch-drift", archive, baselines, f"{root}/before", "--end", "2025-03-09T05:00:30"])
     main(["compact", archive, f"{root}/daily"])
 
     assert rows_of(spark.read.parquet(f"{root}/now/endpoints").select("status", "tvd_sum")) == [("ok", 1)]
@@ -34,5 +37,6 @@ def test_backfill_monitor_measure_and_compact(spark, tmp_path):
 def test_jobs_are_listed_and_run_by_name(spark, tmp_path, capsys):
     main(["jobs"])
     assert len(capsys.readouterr().out.splitlines()) == len(ready_made_jobs())
-    main(["run", "endpoint_identity", write_folder(tmp_path, inference_events=[event(1)]), "--result", f"{tmp_path}/out"])
+    data_dir = write_folder(tmp_path, inference_events=[event(1)])
+    main(["run", "endpoint_identity", data_dir, "--result", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").first().endpoint_key == "shop_score_m_v1"

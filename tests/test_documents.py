@@ -71,6 +71,10 @@ def comparisons(data_dir):
     return [(newest[row["endpoint_id"]], row) for row in currents if row["endpoint_id"] in newest]
 
 
+def pair_ids(base, current):
+    return current["doc_id"], base["doc_id"], base["endpoint_id"]
+
+
 def paired_counts(base, current, name):
     return list(zip(*zip_longest(base["features"][name]["hist"][0], current["features"][name]["hist"][0], fillvalue=0)))
 
@@ -106,16 +110,17 @@ def long_form(base, current, metrics, roles=(), weights=None):
         yield "total", "sum", metric, sum(known.values()) if known else None
         yield "total", "mean", metric, sum(known.values()) / len(known) if known else None
         if weights and measured.keys() <= weights.keys():
-            yield "total", "weighted_mean", metric, sum(known[name] * weights[name] for name in known) if known else None
+            weighted = sum(known[name] * weights[name] for name in known)
+            yield "total", "weighted_mean", metric, weighted if known else None
 
 
 def test_import_lists_every_readable_histogram(setting, tmp_path):
-    expected = [
-        (row["doc_id"], row["endpoint_id"], row["side"], name, counts, list(map(float, edges)), sum(counts), stats.get("count"))
-        for row in readable(setting.data_dir)
-        for name, stats in row["features"].items()
-        for counts, edges in [stats["hist"]]
-    ]
+    expected = []
+    for row in readable(setting.data_dir):
+        for name, stats in row["features"].items():
+            counts, edges = stats["hist"]
+            histogram = name, counts, list(map(float, edges)), sum(counts), stats.get("count")
+            expected.append((row["doc_id"], row["endpoint_id"], row["side"], *histogram))
     assert_same_rows(documents.profile_import(*setting, output=str(tmp_path)), expected, tolerance=0)
     reported = setting.spark.read.parquet(f"{tmp_path}/unreadable").count()
     assert reported == len(load(setting.data_dir, "profile_documents")) - len(readable(setting.data_dir)) > 0
@@ -128,13 +133,13 @@ def test_bins_are_aligned_by_position(setting):
             a, b = paired_counts(base, current, name)
             same_edges = base["features"][name]["hist"][1] == current["features"][name]["hist"][1]
             for position, figures in enumerate(zip(a, b, to_shares(a), to_shares(b))):
-                expected.append((current["doc_id"], base["doc_id"], base["endpoint_id"], name, position, *figures, same_edges))
+                expected.append((*pair_ids(base, current), name, position, *figures, same_edges))
     assert_same_rows(documents.align_histograms(*setting), expected)
 
 
 def test_unshared_features_are_listed(setting):
     expected = [
-        (current["doc_id"], base["doc_id"], base["endpoint_id"], name, "baseline" if name in base["features"] else "current")
+        (*pair_ids(base, current), name, "baseline" if name in base["features"] else "current")
         for base, current in comparisons(setting.data_dir)
         for name in base["features"].keys() ^ current["features"].keys()
     ]
@@ -147,7 +152,10 @@ def test_standard_distances(setting):
 
 
 def test_divergence_settings(setting):
-    metrics = [one_sided, lambda p, q: divergence(p, q, 0.001), lambda p, q: 10.0 if one_sided(p, q) else divergence(p, q, 0)]
+    def capped(p, q):
+        return 10.0 if one_sided(p, q) else divergence(p, q, 0)
+
+    metrics = [one_sided, lambda p, q: divergence(p, q, 0.001), capped]
     assert_same_rows(documents.drift_kld_settings(*setting), per_feature(setting.data_dir, metrics))
 
 
@@ -177,7 +185,7 @@ def test_report_compares_the_newest_documents(setting):
 
 def report_of(spark, base, current, **options):
     rows = [document(1, "baseline", base), document(2, "current", current)]
-    result = report.build_report(frame(spark, "profile_documents", rows), **options)
+    result = report.build_report(parse_documents(frame(spark, "profile_documents", rows)), **options)
     return {(row.scope, row.name, row.metric): row.value for row in result.rows.collect()}
 
 
@@ -250,9 +258,10 @@ def test_documents_are_read_from_files(spark, tmp_path):
 
 
 def test_batch_profiles_survive_the_round_trip_through_documents(spark, tmp_path):
-    rows = [archived(seq, {"feature_stats": seq / 7, 'q"x': 1e-7}, batch) for batch in (0, 9) for seq in range(1 + batch)]
+    rows = [archived(seq, {"feature_stats": seq / 7, 'q"x': 1e-7}, second=min(seq, 1)) for seq in range(10)]
     data_dir = write_folder(tmp_path, prediction_archive=rows)
     written = profiles.batch_profiles(spark, data_dir, output=f"{tmp_path}/out")
     parsed = parse_documents(spark.read.parquet(f"{tmp_path}/out/documents"))
     read_back = parsed.selectExpr("created_at", "inline(histograms)")
-    assert_same_rows(read_back, written.select("batch_timestamp", "feature", "counts", "edges", "value_count"), tolerance=0)
+    expected = written.select("batch_timestamp", "feature", "counts", "edges", "value_count")
+    assert_same_rows(read_back, expected, tolerance=0)

@@ -16,7 +16,8 @@ from tests.samples import event, frame, id_of, message, wire_form, write_folder
 
 
 def decode(spark, *bodies, **options):
-    return decode_messages(frame(spark, "raw_messages", [message(*numbered) for numbered in enumerate(bodies)]), **options)
+    messages = [message(seq, body) for seq, body in enumerate(bodies)]
+    return decode_messages(frame(spark, "raw_messages", messages), **options)
 
 
 def test_envelope_rows_are_cut_to_the_shorter_and_the_last_header_wins(spark):
@@ -66,7 +67,8 @@ def test_any_text_comes_back_exactly_from_plain_events_and_envelopes(spark, text
     events = [{"model": text, "request": {"id": text}, "labels": {text: text}} for text in texts]
     envelope = {"headers": list(events[0]), "values": [list(body.values()) for body in events]}
     decoded = decode(spark, *(json.dumps(body, ensure_ascii=ascii_only) for body in [*events, envelope]))
-    assert_same_rows(decoded.select("model", "request.id", "labels"), [(text, text, {text: text}) for text in texts * 2])
+    expected = [(text, text, {text: text}) for text in texts * 2]
+    assert_same_rows(decoded.select("model", "request.id", "labels"), expected)
 
 
 def test_a_very_long_text_full_of_escapes_is_read_whole(spark):
@@ -130,7 +132,11 @@ def test_the_quarantine_keeps_the_original_payload(spark, tmp_path):
 
 
 def test_generated_names_come_from_the_first_vector_that_became_a_prediction(spark):
-    events = [event(3, inputs=[[1, 2, 3]]), event(1, inputs=[None, [], [9]], outputs=[0, 0]), event(2, inputs=[[4, None]])]
+    events = [
+        event(3, inputs=[[1, 2, 3]]),
+        event(1, inputs=[None, [], [9]], outputs=[0, 0]),
+        event(2, inputs=[[4, None]]),
+    ]
     requests = valid_requests(frame(spark, "inference_events", events))
     names = naming.resolve_feature_names(requests, frame(spark, "endpoint_records", []))
     predictions = naming.to_named_predictions(naming.attach_feature_names(requests, names)).orderBy("seq", "pos")

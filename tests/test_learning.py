@@ -112,7 +112,7 @@ def test_calibration_reaches_the_minimum(setting):
 
 def test_clusters_beat_every_split_by_one_coordinate(setting, tmp_path):
     def cost(points, groups):
-        return sum(((points[groups == group] - points[groups == group].mean(axis=0)) ** 2).sum() for group in set(groups))
+        return sum(points[groups == group].var(axis=0).sum() * (groups == group).sum() for group in set(groups))
 
     assigned = {row[:2]: row[2:] for row in rows_of(models.input_cluster_drift(*setting, output=str(tmp_path)))}
     distances = dict(setting.spark.read.parquet(f"{tmp_path}/shares").select("endpoint_id", "tvd").collect())
@@ -135,7 +135,8 @@ def test_clusters_of_inputs_with_little_or_no_variety(spark, tmp_path):
     rows = [archived(seq, {"flat": 1.0}, endpoint_id="flat") for seq in range(50)]
     rows += [archived(seq, {"flag": float(seq % 2)}, endpoint_id="flag") for seq in range(50, 100)]
     result = models.input_cluster_drift(spark, write_folder(tmp_path, prediction_archive=rows), f"{tmp_path}/out")
-    assert rows_of(result.groupBy("endpoint_id", "cluster").count()) == [("flag", 0, 25), ("flag", 1, 25), ("flat", 0, 50)]
+    sizes = result.groupBy("endpoint_id", "cluster").count()
+    assert rows_of(sizes) == [("flag", 0, 25), ("flag", 1, 25), ("flat", 0, 50)]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/centres").select("value"), [(0.0,), (1.0,)])
 
 
@@ -167,10 +168,8 @@ def test_the_classifier_sees_a_change_of_spread_and_never_the_held_out_rows(spar
     ]
     rows += [archived(seq, {}, seq - seq % 2 * 5 * DAY - seq % 2, endpoint_id="no features") for seq in range(800, 860)]
     extra = [archived(1000 + seq, {"x": 50.0, "y": float(seq)}, 4 * seq) for seq in range(200)]
-    plain, disturbed = (
-        rows_of(models.drift_classifier(spark, write_folder(tmp_path / name, prediction_archive=table)).where("seq < 1000"))
-        for name, table in {"plain": rows, "disturbed": rows + extra}.items()
-    )
+    folders = (write_folder(tmp_path / str(len(table)), prediction_archive=table) for table in (rows, rows + extra))
+    plain, disturbed = (rows_of(models.drift_classifier(spark, folder).where("seq < 1000")) for folder in folders)
     assert_same_rows(plain, disturbed)
     assert auc(*([row[4] for row in plain if row[2:4] == ("e", side)] for side in (True, False))) > 0.75
     assert len({row[4] for row in plain if row[2] == "no features"}) == 1

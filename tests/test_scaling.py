@@ -5,12 +5,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from servewatch.runtime.session import fork_session
+from servewatch.runtime.workspace import materialize
 from servewatch.scaling.components import connected_components
 from servewatch.scaling.joins import lookup_join, with_salt
 from servewatch.scaling.running import OrderedScan, greatest_before, running_first, running_last, running_sum, with_rank
 from servewatch.scaling.sizing import rows_per_task
-from servewatch.session import fork_session
-from servewatch.sources.workspace import materialize
 from tests.compare import assert_same_rows, physical_plan
 from tests.samples import frame
 
@@ -45,12 +45,13 @@ def test_running_aggregates_equal_plain_windows(skewed, within):
     window = f"PARTITION BY {', '.join(['key', *within])} ORDER BY seq"
     plain = skewed.selectExpr(
         "*",
-        *(f"{function} OVER ({window})" for function in ("sum(coalesce(value, 0))", "first(value, true)", "last(value, true)")),
+        f"sum(coalesce(value, 0)) OVER ({window})",
+        f"first(value, true) OVER ({window})",
+        f"last(value, true) OVER ({window})",
         f"max(value) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
     )
-    result = materialize(
-        OrderedScan.plan(skewed, "key", ["seq"]).running(skewed, aggregates, within).withColumn("task", F.spark_partition_id())
-    )
+    scanned = OrderedScan.plan(skewed, "key", ["seq"]).running(skewed, aggregates, within)
+    result = materialize(scanned.withColumn("task", F.spark_partition_id()))
     assert_same_rows(result.drop("task"), plain)
     assert max(count for _, count in result.groupBy("task").count().collect()) < ROWS / 6
 
@@ -87,7 +88,8 @@ def test_ranks_are_global(skewed):
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(strained):
     chain = Random(2).sample(range(300), 300)
-    links = [*zip(chain, chain[1:]), *((1500, leaf) for leaf in range(1000, 1200)), (7000, 7000), (2001, 2000), (2000, 2001)]
+    hub = [(1500, leaf) for leaf in range(1000, 1200)]
+    links = [*zip(chain, chain[1:]), *hub, (7000, 7000), (2001, 2000), (2000, 2001)]
     table = frame(strained, "node int, other int", [{"node": node, "other": other} for node, other in links])
     expected = [(node, 0) for node in range(1, 300)] + [(node, 1000) for node in [*range(1001, 1200), 1500]]
     assert_same_rows(connected_components(table), [*expected, (2001, 2000)])

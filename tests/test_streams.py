@@ -7,16 +7,16 @@ from pyspark.errors import StreamingQueryException
 
 from servewatch.operators.activity import ONE_SECOND, SlidingWindow
 from servewatch.operators.batching import BatchLimits
-from servewatch.plans import monitoring, monitoring_sql, streams, streams_sql
+from servewatch.plans import monitoring, monitoring_sql, streams
+from servewatch.runtime import filesystem
 from servewatch.schemas import INPUT_TABLES
-from servewatch.sources import filesystem
 from servewatch.sources.archive import stream_archive
 from servewatch.sources.inputs import read_input
 from servewatch.streaming.live_drift import BatchDriftHistory
 from servewatch.streaming.monitor import Monitor, MonitorSettings
 from servewatch.streaming.runner import drain, replay, stream_session
 from servewatch.streaming.windows import FailureBursts, FeedbackMatches, TrafficWindows
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_of
 from tests.samples import archived, at, baseline, event, frame, id_of, write_file, write_folder
 
 
@@ -52,23 +52,23 @@ def fail_at_commit(monkeypatch, table, after):
 
 
 @pytest.mark.parametrize(
-    ("job", "sql", "table", "after"),
+    ("job", "table", "after"),
     [
-        pytest.param(monitoring.monitor_stream, monitoring_sql.MONITOR_STREAM, "series", False, id="between outputs"),
-        pytest.param(monitoring.stream_metric_series, monitoring_sql.STREAM_METRIC_SERIES, "endpoints", True, id="series"),
-        pytest.param(monitoring.stream_resume_state, monitoring_sql.STREAM_RESUME_STATE, "counters", False, id="counters"),
-        pytest.param(streams.stream_dedup_requests, streams_sql.STREAM_DEDUP_REQUESTS, "requests", False, id="requests"),
-        pytest.param(streams.stream_dedup_requests, streams_sql.STREAM_DEDUP_REQUESTS, "requests", True, id="state"),
-        pytest.param(streams.stream_timeout_batches, streams_sql.STREAM_TIMEOUT_BATCHES, "open", False, id="batches"),
-        pytest.param(streams.stream_hourly_drift, streams_sql.STREAM_HOURLY_DRIFT, "drift", False, id="hourly drift"),
-        pytest.param(streams.stream_batch_drift, streams_sql.STREAM_BATCH_DRIFT, "history", True, id="batch drift"),
+        (monitoring.monitor_stream, "series", False),
+        (monitoring.stream_metric_series, "endpoints", True),
+        (monitoring.stream_resume_state, "counters", False),
+        (streams.stream_dedup_requests, "requests", False),
+        (streams.stream_dedup_requests, "requests", True),
+        (streams.stream_timeout_batches, "open", False),
+        (streams.stream_hourly_drift, "drift", False),
+        (streams.stream_batch_drift, "history", True),
     ],
 )
-def test_a_job_that_fails_in_a_micro_batch_recovers(spark, awkward_dir, tmp_path, job, sql, table, after):
+def test_a_job_that_fails_in_a_micro_batch_recovers(spark, awkward_dir, tmp_path, job, table, after):
     with pytest.MonkeyPatch.context() as monkeypatch, pytest.raises(StreamingQueryException, match="made-up failure"):
         fail_at_commit(monkeypatch, table, after)
         job(spark, awkward_dir, output=str(tmp_path))
-    assert_matches_sql(job(spark, awkward_dir, output=str(tmp_path)), awkward_dir, sql)
+    assert_matches_sql(job(spark, awkward_dir, output=str(tmp_path)), awkward_dir, sql_of(job))
 
 
 def assert_batches_are_stamped_by_their_last_row(archive):
@@ -91,7 +91,8 @@ def test_a_stream_in_four_parts_equals_a_backfill_under_other_settings(spark, aw
     backfilled.backfill(events)
     backfilled.backfill(events)
     for table in ("endpoints", "series", "archive", "rejects"):
-        assert_same_rows(*(getattr(monitor, table).read().drop("batch_timestamp") for monitor in (streamed, backfilled)))
+        first, second = (getattr(monitor, table).read() for monitor in (streamed, backfilled))
+        assert_same_rows(first.drop("batch_timestamp"), second.drop("batch_timestamp"))
     assert_batches_are_stamped_by_their_last_row(backfilled.archive.read())
 
 
@@ -149,7 +150,8 @@ def test_a_late_failure_joins_two_bursts(spark, inbox, tmp_path):
 @pytest.mark.parametrize("max_lateness", [None, "3 days"])
 def test_feedback_matches_whichever_side_comes_first(spark, tmp_path, max_lateness):
     session = stream_session(spark)
-    predictions, feedback = (Inbox(session, tmp_path / table, table) for table in ("prediction_archive", "ground_truth"))
+    predictions = Inbox(session, tmp_path / "predictions", "prediction_archive")
+    feedback = Inbox(session, tmp_path / "feedback", "ground_truth")
     job = FeedbackMatches(spark, f"{tmp_path}/job", max_lateness=max_lateness)
 
     def outcome(number):

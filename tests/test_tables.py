@@ -11,12 +11,12 @@ from pyspark.errors import PySparkException
 from servewatch.operators.archive import newest_batches
 from servewatch.plans import archive as archive_jobs
 from servewatch.plans import drift, profiles
+from servewatch.runtime.session import fork_session
+from servewatch.runtime.workspace import materialize, scratch_space
 from servewatch.schemas import BASELINE_PROFILES
-from servewatch.session import fork_session
 from servewatch.sources.archive import compact_archive, read_archive, write_archive
 from servewatch.sources.endpoint_table import EndpointTable
 from servewatch.sources.tables import AppendTable, KeyedTable, publish
-from servewatch.sources.workspace import materialize, scratch_space
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import archived, at, baseline, frame, write_folder
 
