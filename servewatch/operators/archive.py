@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from servewatch.functions import exprs, literal, named, quoted
 from servewatch.functions.maps import empty_if_null
@@ -80,14 +81,11 @@ def to_name_value_records(
 ) -> DataFrame:
     """Exports numeric ``fields`` as rows of ``name``, ``value`` and the ``source`` field they came from.
 
-    Fields that do not exist are skipped. The maps listed in ``unpack`` give one name per entry. Where names
-    clash, the field that is listed later wins.
+    Fields that do not exist are skipped. The maps and structs listed in ``unpack`` give one name per member. Where
+    names clash, the field that is listed later wins.
     """
     fields = [field for field in fields if field in rows.columns]
-    maps = (
-        empty_if_null(quoted(field)) if field in unpack else f"map({literal(field)}, double({quoted(field)}))"
-        for field in fields
-    )
+    maps = (_as_map(rows.schema[field], unpack=field in unpack) for field in fields)
     overridden = [f"(place < {later} AND map_contains_key(maps[{later}], name))" for later in range(1, len(fields))]
     return (
         rows.selectExpr(*keys, f"CAST(array({', '.join(maps)}) AS array<map<string, double>>) AS maps")
@@ -96,3 +94,14 @@ def to_name_value_records(
         .where(f"NOT ({' OR '.join(['false', *overridden])})")
         .selectExpr(*keys, "name", "value", f"string(array({', '.join(map(literal, fields))})[place]) AS source")
     )
+
+
+def _as_map(field: StructField, unpack: bool) -> str:
+    column = quoted(field.name)
+    if not unpack:
+        members = {field.name: column}
+    elif isinstance(field.dataType, StructType):
+        members = {name: f"{column}.{quoted(name)}" for name in field.dataType.names}
+    else:
+        return empty_if_null(column)
+    return "map(" + ", ".join(f"{literal(name)}, double({value})" for name, value in members.items()) + ")"

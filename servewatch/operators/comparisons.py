@@ -110,7 +110,7 @@ def compare_siblings(rows: DataFrame, bins: int = DEFAULT_BINS, tile_size: int =
 
     pairs = (
         side("a", "explode(sequence(0, tiles - 1))")
-        .join(side("b", "pmod(xxhash64(endpoint_id), tiles)").hint("shuffle_hash"), ["function_uri", "tile"])
+        .join(side("b", "pmod(xxhash64(endpoint_id), tiles)").hint("merge"), ["function_uri", "tile"])
         .where("endpoint_a < endpoint_b")
     )
     return with_distances(pairs, "counts_a", "counts_b").selectExpr(

@@ -115,4 +115,4 @@ def latest_entity_predictions(archive: DataFrame) -> DataFrame:
     # Each task keeps only its two latest requests per entity before the shuffle, which defuses a dominant entity.
     age = f"row_number() OVER (PARTITION BY {', '.join(entity)} ORDER BY last_seen DESC, seq DESC, item DESC) AS age"
     last_two = requests.selectExpr("*", age).where("age <= 2").groupBy(*entity).agg(*latest)
-    return requests.groupBy(*entity).agg(*activity).join(last_two.hint("shuffle_hash"), entity)
+    return lookup_join(requests.groupBy(*entity).agg(*activity), last_two, entity)

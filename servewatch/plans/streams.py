@@ -71,7 +71,7 @@ def stream_hourly_drift(spark: SparkSession, data_dir: str, output: str | None =
 def stream_batch_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follows the archive as it grows and keeps the mean drift of every batch, reading each file once."""
     job = BatchDriftHistory(spark, output or new_folder(spark, "drift"), _baselines(spark, data_dir))
-    replay(read_input(spark, data_dir, "prediction_archive"), job.folder, job.stream)
+    replay(read_input(spark, data_dir, "prediction_archive").select(*job.INPUT_COLUMNS), job.folder, job.stream)
     return job.table.read().drop("histograms")
 
 

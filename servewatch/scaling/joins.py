@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servewatch.runtime.session import shuffle_partitions
-from servewatch.scaling.sizing import busy_keys, fits_broadcast, rows_per_piece, rows_per_task
+from servewatch.scaling.sizing import busy_keys, fits_broadcast, fits_hash_join, rows_per_piece, rows_per_task
 
 _SALT = "_salt"
 _WAYS = "_ways"
@@ -28,12 +28,13 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     ways = _ways_per_busy_key(rows, on, rows_per_piece(rows.sparkSession)) if spread_by else None
+    # Either hint keeps Spark from broadcasting ``rows``, whose size it underestimates after an explode.
+    strategy = "shuffle_hash" if fits_hash_join(lookup) else "merge"
     if ways is None:
-        # The hint keeps Spark from broadcasting ``rows``, whose size it underestimates after an explode.
-        return rows.join(lookup.hint("shuffle_hash"), on, how)
+        return rows.join(lookup.hint(strategy), on, how)
     salts = F.sequence(F.lit(0), F.coalesce(_WAYS, F.lit(1)) - 1)
     copies = lookup.join(ways, on, "left").withColumn(_SALT, F.explode(salts)).drop(_WAYS)
-    return _salted(rows, ways, on, spread_by).join(copies.hint("shuffle_hash"), [*on, _SALT], how).drop(_SALT)
+    return _salted(rows, ways, on, spread_by).join(copies.hint(strategy), [*on, _SALT], how).drop(_SALT)
 
 
 def with_salt(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], name: str) -> DataFrame:

@@ -91,7 +91,10 @@ class OrderedScan:
         return cut.transform(rows).withColumn(_SLICE, own_slice)
 
     def running(self, rows: DataFrame, aggregates: Mapping[str, Running], within: Sequence[str] = ()) -> DataFrame:
-        """Adds one column per aggregate, starting afresh for each key and each value of the ``within`` columns."""
+        """Adds one column per aggregate, starting afresh for each key and each value of the ``within`` columns.
+
+        Rows with a null in ``within`` are kept, but what they get is undefined.
+        """
         groups = [self.key, *within]
         if not self.cuts:
             return rows.withColumns(named(**self._so_far(aggregates, groups)))

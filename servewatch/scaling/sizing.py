@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from servewatch.runtime.session import shuffle_partitions
+
 # Session setting: the most rows of one key that a single task should have to process.
 ROWS_PER_TASK = "spark.servewatch.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
@@ -13,7 +15,9 @@ DEFAULT_ROWS_PER_TASK = 250_000
 # A key outside this many largest holds at most a ten-thousandth of the rows, which needs no splitting.
 MAX_BUSY_KEYS = 10_000
 
+# Sizes as compressed files: of a narrow row, and of what one task may hold in a hash table.
 _STORED_BYTES_PER_ROW = 32
+_STORED_BYTES_PER_HASH_TABLE = 8 * 2**20
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -40,6 +44,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return source_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def fits_hash_join(rows: DataFrame) -> bool:
+    """Whether each shuffle partition of ``rows`` is small enough for a hash table, which cannot spill."""
+    return source_bytes(rows) <= shuffle_partitions(rows.sparkSession) * _STORED_BYTES_PER_HASH_TABLE
+
+
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether the sources are so small that no key in them is worth splitting."""
     return source_bytes(rows) <= rows_per_task(rows.sparkSession) * _STORED_BYTES_PER_ROW
@@ -63,7 +72,7 @@ def busy_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table | None:
     return busy if busy.num_rows else None
 
 
-def use_all_cores(rows: DataFrame, by: str) -> DataFrame:
+def use_all_cores(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Spreads a small input over the cluster ahead of costly parsing; a large one has enough splits already."""
     if rows.isStreaming:
         return rows
@@ -71,4 +80,4 @@ def use_all_cores(rows: DataFrame, by: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if source_bytes(rows) >= cores * spark._jconf.filesMaxPartitionBytes():
         return rows
-    return rows.repartition(cores, by)
+    return rows.repartition(cores, *by)

@@ -24,7 +24,7 @@ def decode_messages(messages: DataFrame, event_fields: str = EVENT_FIELDS) -> Da
     cells = (f"{member('names', 'cells', _WIRE_KEYS.get(name, name))} AS {name}" for name in fields.names)
     typed = ", ".join(f"{_typed(field)} AS {field.name}" for field in fields)
     return (
-        _split_into_items(use_all_cores(messages, by="seq"))
+        _split_into_items(use_all_cores(messages, by=["seq"]))
         .selectExpr(*kept, "cells IS NULL AS malformed", f"{has_member('names', 'error')} AS has_error", *cells)
         # Filters are not pushed through a generator, so later checks reuse the typed fields and convert nothing again.
         .selectExpr(*kept, f"inline(array(struct(malformed, {typed})))")

@@ -46,8 +46,8 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     Spark has no YAML reader, so this step runs in Python, on Arrow batches.
     """
     added = [StructField("histograms", from_arrow_type(_HISTOGRAMS)), StructField("problem", StringType())]
-    schema = StructType(documents.drop("body").schema.fields + added)
-    return use_all_cores(documents, by="body").mapInArrow(_parse_batches, schema)
+    kept = documents.drop("body").schema
+    return use_all_cores(documents, by=kept.names).mapInArrow(_parse_batches, StructType(kept.fields + added))
 
 
 def import_documents(documents: DataFrame) -> DataFrame:

@@ -66,6 +66,7 @@ class HourlyDrift:
 class BatchDriftHistory:
     """Keeps ``table`` current: the mean drift of every archive batch, whose files may arrive at different times."""
 
+    INPUT_COLUMNS = (*BATCH_KEY, *PREDICTION_KEY, "named_features")
     SCHEMA = """
         endpoint_id string, batch_timestamp timestamp, row_count bigint, measured_features int,
         tvd_mean double, hellinger_mean double, kld_mean double,
@@ -80,8 +81,7 @@ class BatchDriftHistory:
 
     def stream(self, archive: DataFrame) -> DataStreamWriter:
         """The streaming job. Its checkpoint lists the files that were read, so none is read again."""
-        rows = archive.select(*BATCH_KEY, *PREDICTION_KEY, "named_features")
-        return for_each_batch(rows, self.folder, self._process, self.table)
+        return for_each_batch(archive.select(*self.INPUT_COLUMNS), self.folder, self._process, self.table)
 
     def _process(self, batch: DataFrame, label: str) -> None:
         rows = materialize(batch, self.spark)

@@ -73,7 +73,7 @@ def replay(table: DataFrame, folder: str, job: Callable[[DataFrame], DataStreamW
     if not filesystem.exists(spark, waiting):
         cuts = table.approxQuantile("seq", [part / deliveries for part in range(1, deliveries + 1)], 0.01)[:-1]
         number = " + ".join(["0", *(f"int(seq > {math.floor(cut)})" for cut in cuts)])
-        numbered = use_all_cores(table, by="seq").selectExpr("*", f"lpad({number}, 6, '0') AS delivery")
+        numbered = use_all_cores(table, by=["seq"]).selectExpr("*", f"lpad({number}, 6, '0') AS delivery")
         publish(numbered, waiting, partition_by=["delivery"])
     writer = job(stream_session(spark).readStream.schema(table.schema).parquet(f"{inbox}/*"))
     undelivered = sorted(filesystem.names_descending(spark, waiting, "delivery=*"))

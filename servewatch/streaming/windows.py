@@ -4,6 +4,9 @@ Each job takes ``max_lateness``, such as ``"2 days"``. With it, older state is d
 later than that. Without it no row is ever dropped and the state, which lives on disk, keeps growing.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -160,8 +163,8 @@ class FeedbackMatches:
     def stream(self, predictions: DataFrame, feedback: DataFrame) -> DataStreamWriter:
         """The streaming job. Copies are dropped before the join, and either side may arrive first."""
         predictions = predictions.select(*PREDICTION_KEY, "endpoint_id", "request_id", "event_time", "prediction")
-        predictions = _watermarked(predictions, "event_time", self.max_lateness)
-        feedback = _watermarked(usable_feedback(feedback), "labeled_at", self.max_lateness)
+        predictions = _watermarked(_thin_out_copies(predictions), "event_time", self.max_lateness)
+        feedback = _watermarked(_thin_out_copies(usable_feedback(feedback)), "labeled_at", self.max_lateness)
         # Spark evicts state by a bound in interval form. Intervals stretch with daylight saving time, so that bound
         # is a generous one and the exact bound is stated in microseconds.
         generous = f"INTERVAL {self.max_delay_seconds + 2 * SECONDS_PER_HOUR} SECONDS"
@@ -175,5 +178,15 @@ class FeedbackMatches:
         return for_each_batch(matches, self.folder, self.table.append, self.table)
 
 
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drops the copies within each Arrow batch. On a stream, ``dropDuplicates`` would shuffle all to one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def _watermarked(rows: DataFrame, time: str, max_lateness: str | None) -> DataFrame:
     return rows.withWatermark(time, max_lateness) if max_lateness else rows

@@ -25,6 +25,8 @@ def spark() -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # The jobs are too short to repay the JVM's optimizing compiler, which would take half of the CPU time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -64,6 +64,13 @@ def test_a_salted_join_equals_a_plain_one(skewed, how):
     assert largest_task(joined) < ROWS / 6
 
 
+def test_a_lookup_of_unknown_size_takes_the_join_that_can_spill(skewed):
+    lookup = skewed.sparkSession.createDataFrame([("busy", 1), ("7", 2)], "key string, size int")
+    joined = lookup_join(skewed, lookup, ["key"], spread_by=["seq"])
+    assert "SortMergeJoin" in physical_plan(joined)
+    assert_same_rows(joined, skewed.join(lookup, "key"))
+
+
 def test_only_a_lookup_of_checked_size_is_broadcast(spark, data_dir):
     session = fork_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"})
     archive, records, baselines = (

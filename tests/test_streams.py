@@ -129,6 +129,12 @@ def test_a_missing_event_table_is_an_error(spark, tmp_path):
         streams.stream_throughput(spark, str(tmp_path))
 
 
+def test_an_input_table_may_be_a_folder_of_files(spark, tmp_path):
+    for seq in (1, 2):
+        write_file(tmp_path / "inference_events.parquet" / f"{seq}.parquet", "inference_events", [event(seq)])
+    assert_same_rows(streams.stream_throughput(spark, f"{tmp_path}/"), [(id_of(), at(0), 2, 10.0)])
+
+
 def test_late_events_update_the_window_of_their_own_time(spark, inbox, tmp_path):
     job = TrafficWindows(spark, f"{tmp_path}/job", ONE_SECOND)
     for rows in ([event(1, 0), event(2, 200_000)], [event(3, 0.5, [[1]] * 3, microsec=50)]):
