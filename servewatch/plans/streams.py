@@ -7,10 +7,11 @@ from servewatch.operators.profiles import baselines_of_kind
 from servewatch.runtime.workspace import new_folder
 from servewatch.sources.inputs import read_input, read_optional_input, stream_input
 from servewatch.sources.messages import decode_messages
+from servewatch.streaming.feedback import FeedbackMatches
 from servewatch.streaming.live_drift import BatchDriftHistory, HourlyDrift
 from servewatch.streaming.runner import drain, replay, stream_session
 from servewatch.streaming.timeout_batches import TimeoutBatches
-from servewatch.streaming.windows import FailureBursts, FeedbackMatches, FirstRequests, TrafficWindows
+from servewatch.streaming.windows import FailureBursts, FirstRequests, TrafficWindows
 
 
 def stream_throughput(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ _PIECES_PER_PARTITION = 8
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Joins ``rows`` to a table that has one row per key (``how``: inner, left, left_semi or left_anti).
+    """Joins ``rows`` to a table with one or a few rows per key (``how``: inner, left, left_semi or left_anti).
 
     The lookup is broadcast only if its files are small enough. Otherwise both sides are shuffled, and the rows
     of each busy key are dealt out by a hash of ``spread_by`` to as many tasks as they need, each with its own

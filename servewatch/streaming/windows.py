@@ -1,21 +1,16 @@
-"""Streaming aggregations, deduplication and joins on Spark's own state store.
+"""Streaming aggregations on Spark's own state store.
 
-Each job takes ``max_lateness``, such as ``"2 days"``. With it, older state is dropped, and so are rows that come
-later than that. Without it no row is ever dropped and the state, which lives on disk, keeps growing.
+The windowed jobs take ``max_lateness``, such as ``"2 days"``. With it, older state is dropped, and so are rows that
+come later than that. Without it no row is ever dropped and the state, which lives on disk, keeps growing.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from servewatch.functions import exprs
-from servewatch.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, SECONDS_PER_HOUR, micros_between
+from servewatch.functions.times import MICROS_PER_SECOND, micros_between
 from servewatch.operators.activity import LATENCY_TOTAL, SlidingWindow
 from servewatch.operators.events import endpoint_requests, valid_requests
-from servewatch.operators.outcomes import usable_feedback
-from servewatch.schemas import OUTCOME_KEY, PREDICTION_KEY
 from servewatch.sources.tables import AppendTable, KeyedTable
 from servewatch.streaming.runner import for_each_batch
 
@@ -140,53 +135,5 @@ class FirstRequests:
         return for_each_batch(new_requests, self.folder, self.table.append, self.table, mode="update")
 
 
-class FeedbackMatches:
-    """Appends to ``table`` each prediction together with each true outcome that follows it soon enough."""
-
-    SCHEMA = """
-        seq bigint, item int, pos int, feedback_id bigint, endpoint_id string, request_id string,
-        prediction double, label double, delay_micros bigint
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        max_delay_seconds: int = 2 * SECONDS_PER_DAY,
-        max_lateness: str | None = None,
-    ):
-        self.max_delay_seconds = max_delay_seconds
-        self.max_lateness = max_lateness
-        self.folder = folder
-        self.table = AppendTable(spark, f"{folder}/matches", self.SCHEMA)
-
-    def stream(self, predictions: DataFrame, feedback: DataFrame) -> DataStreamWriter:
-        """The streaming job. Copies are dropped before the join, and either side may arrive first."""
-        predictions = predictions.select(*PREDICTION_KEY, "endpoint_id", "request_id", "event_time", "prediction")
-        predictions = _watermarked(_thin_out_copies(predictions), "event_time", self.max_lateness)
-        feedback = _watermarked(_thin_out_copies(usable_feedback(feedback)), "labeled_at", self.max_lateness)
-        # Spark evicts state by a bound in interval form. Intervals stretch with daylight saving time, so that bound
-        # is a generous one and the exact bound is stated in microseconds.
-        generous = f"INTERVAL {self.max_delay_seconds + 2 * SECONDS_PER_HOUR} SECONDS"
-        matches = (
-            predictions.dropDuplicates([*PREDICTION_KEY, "event_time"])
-            .join(feedback.dropDuplicates(["feedback_id", "labeled_at"]), list(OUTCOME_KEY))
-            .where(f"labeled_at >= event_time AND labeled_at <= event_time + {generous}")
-            .selectExpr("*", f"{micros_between('event_time', 'labeled_at')} AS delay_micros")
-            .where(f"delay_micros <= {self.max_delay_seconds * MICROS_PER_SECOND}")
-        )
-        return for_each_batch(matches, self.folder, self.table.append, self.table)
-
-
-def _thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drops the copies within each Arrow batch. On a stream, ``dropDuplicates`` would shuffle all to one task."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
-
-
 def _watermarked(rows: DataFrame, time: str, max_lateness: str | None) -> DataFrame:
     return rows.withWatermark(time, max_lateness) if max_lateness else rows

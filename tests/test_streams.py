@@ -12,12 +12,13 @@ from servewatch.runtime import filesystem
 from servewatch.schemas import INPUT_TABLES
 from servewatch.sources.archive import stream_archive
 from servewatch.sources.inputs import read_input
+from servewatch.streaming.feedback import FeedbackMatches
 from servewatch.streaming.live_drift import BatchDriftHistory
 from servewatch.streaming.monitor import Monitor, MonitorSettings
 from servewatch.streaming.runner import drain, replay, stream_session
-from servewatch.streaming.windows import FailureBursts, FeedbackMatches, TrafficWindows
+from servewatch.streaming.windows import FailureBursts, TrafficWindows
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_of
-from tests.samples import archived, at, baseline, event, frame, id_of, write_file, write_folder
+from tests.samples import archived, at, baseline, event, frame, id_of, load, write_file, write_folder
 
 
 class Inbox:
@@ -171,6 +172,19 @@ def test_feedback_matches_whichever_side_comes_first(spark, tmp_path, max_latene
     assert rows_of(job.table.read().select("seq", "feedback_id")) == [(1, 1), (2, 2)]
 
 
+def test_no_feedback_is_lost_when_rows_come_in_any_order(strained, awkward_dir, tmp_path):
+    session = stream_session(strained)
+    inboxes = [Inbox(session, tmp_path / table, table) for table in ("prediction_archive", "ground_truth")]
+    predictions = sorted(load(awkward_dir, "prediction_archive"), key=lambda row: row["event_time"], reverse=True)
+    feedback = sorted(load(awkward_dir, "ground_truth"), key=lambda row: row["labeled_at"])
+    job = FeedbackMatches(strained, f"{tmp_path}/job")
+    for part in range(3):
+        for inbox, rows in zip(inboxes, (predictions, feedback)):
+            inbox.deliver(*rows[part * len(rows) // 3 : (part + 1) * len(rows) // 3], *rows[::50])
+        drain(job.stream(*(inbox.stream for inbox in inboxes)))
+    assert_matches_sql(job.table.read().drop("item"), awkward_dir, sql_of(streams.stream_feedback_join))
+
+
 def test_drift_history_follows_the_archive_that_the_monitor_writes(spark, tmp_path):
     monitor = Monitor(spark, str(tmp_path), "project", MonitorSettings(write_series=False))
     baselines = frame(spark, "baseline_profiles", [baseline("f0", [1, 1], endpoint_id=id_of())])
