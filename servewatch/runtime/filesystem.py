@@ -27,6 +27,13 @@ def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator
     return (found[index].getPath().getName() for index in reversed(range(len(found))))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Makes a folder and those above it."""
+    file_system, location = resolve(spark, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"could not make {path}")
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Moves a folder to a path that must not exist yet."""
     file_system, destination = resolve(spark, target)

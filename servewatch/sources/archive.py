@@ -55,7 +55,7 @@ def compact_archive(archive: DataFrame, path: str) -> DataFrame:
     spark = archive.sparkSession
     if not filesystem.exists(spark, path):
         daily = distinct_predictions(archive).selectExpr("*", f"{utc_date('batch_timestamp')} AS batch_date")
-        # Rebalancing splits a large day over many tasks and gives files of the session's advisory size.
-        ordered = daily.hint("rebalance", "batch_date").sortWithinPartitions("batch_date", *BATCH_KEY, *PREDICTION_KEY)
+        # Ranges give even tasks however large a day is, and files whose statistics tell which endpoints they hold.
+        ordered = daily.orderBy("batch_date", *BATCH_KEY, *PREDICTION_KEY)
         publish(ordered, path, partition_by=["batch_date"])
     return read_parquet(spark, path, f"{PREDICTION_ARCHIVE}, batch_date date")

@@ -18,6 +18,9 @@ from servewatch.scaling.sizing import use_all_cores
 
 OUTER_KEY = "feature_stats"
 
+# The fast YAML parser is written in C, and very deep nesting would crash the task where Python raises an error.
+_MAX_FAST_DEPTH = 10_000
+
 _HISTOGRAMS = pa.list_(
     pa.struct(
         {
@@ -119,25 +122,30 @@ def _is_whole(value: object) -> bool:
 
 
 def _yaml_loader() -> Callable[[str], object]:
-    """A safe loader for which keys stay text (a feature may be called ``no``) and ``1e-05`` is a number."""
+    """Safe loading, in which keys stay text (a feature may be called ``no``) and ``1e-05`` is a number."""
     try:
         import yaml
     except ImportError as missing:
         raise ImportError("reading YAML profiles needs PyYAML on the executors") from missing
 
-    class Loader(getattr(yaml, "CSafeLoader", yaml.SafeLoader)):
-        def construct_mapping(self, node, deep=False):
-            self.flatten_mapping(node)
-            for key, _ in node.value:
-                key.tag = self.DEFAULT_SCALAR_TAG
-            return super().construct_mapping(node, deep)
+    def adapted(base: type) -> type:
+        class Loader(base):
+            def construct_mapping(self, node, deep=False):
+                self.flatten_mapping(node)
+                for key, _ in node.value:
+                    key.tag = self.DEFAULT_SCALAR_TAG
+                return super().construct_mapping(node, deep)
+
+        exponent_form = re.compile(r"[-+]?(\d+\.?\d*|\.\d+)[eE][-+]?\d+$")
+        Loader.add_implicit_resolver("tag:yaml.org,2002:float", exponent_form, list("-+.0123456789"))
+        return Loader
 
-    exponent_form = re.compile(r"[-+]?(\d+\.?\d*|\.\d+)[eE][-+]?\d+$")
-    Loader.add_implicit_resolver("tag:yaml.org,2002:float", exponent_form, list("-+.0123456789"))
+    fast, careful = adapted(getattr(yaml, "CSafeLoader", yaml.SafeLoader)), adapted(yaml.SafeLoader)
 
     def load(body: str) -> object:
+        could_be_deep = sum(map(body.count, "[{-?:")) > _MAX_FAST_DEPTH
         try:
-            return yaml.load(body, Loader)
+            return yaml.load(body, careful if could_be_deep else fast)
         except (yaml.YAMLError, LookupError, TypeError, AttributeError) as error:
             # A value that does not fit its explicit tag fails inside the library with one of the plain errors.
             raise ValueError(error) from error

@@ -143,15 +143,27 @@ class KeyedTable:
     def apply_once(self, purpose: str, rows: DataFrame, apply: Callable[[DataFrame, str], None]) -> None:
         """Calls ``apply`` with those ``rows`` whose ``seq`` no earlier call for this purpose spanned, if there are any.
 
-        ``apply`` must upsert under the label that it is given, which records the span. A job may then be rerun on
-        the same input, or on one that has grown, without counting anything twice.
+        ``apply`` must upsert under the label that it is given, and the span is recorded before it starts. A job may
+        then be rerun on the same input or on one that has grown, also after a failure, and counts nothing twice.
         """
-        for name in self._versions(f"{_checked(purpose)}_*"):
-            first, last = map(int, name.split("_")[-2:])
-            rows = rows.where(f"seq NOT BETWEEN {first} AND {last}")
+        spans = f"{self.path}/_spans/{_checked(purpose)}"
+
+        def finish(first: int, last: int) -> None:
+            label = f"{purpose}_{first}_{last}"
+            if not self.has(label):
+                apply(rows.where(f"seq BETWEEN {first} AND {last}"), label)
+            filesystem.rename(self.spark, f"{spans}/begun/{first}_{last}", f"{spans}/done/{first}_{last}")
+
+        for state in ("done", "begun"):
+            for name in filesystem.names_descending(self.spark, f"{spans}/{state}", "*"):
+                first, last = map(int, name.split("_"))
+                if state == "begun":
+                    finish(first, last)
+                rows = rows.where(f"seq NOT BETWEEN {first} AND {last}")
         first, last = rows.selectExpr("min(seq)", "max(seq)").first()
         if first is not None:
-            apply(rows, f"{purpose}_{first}_{last}")
+            filesystem.make_folder(self.spark, f"{spans}/begun/{first}_{last}")
+            finish(first, last)
 
     def _stage(self, rows: DataFrame, folder: str) -> Callable[[], None]:
         return stage(rows, folder)

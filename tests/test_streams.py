@@ -38,12 +38,12 @@ def inbox(spark, tmp_path):
     return Inbox(stream_session(spark), tmp_path / "events")
 
 
-def fail_at_commit(monkeypatch, table, after):
-    """Makes the second micro-batch fail just before or just after its write to ``table`` becomes visible."""
+def fail_at_commit(monkeypatch, table, after, label="0001"):
+    """Makes a step, by default the second micro-batch, fail just before or after its write to ``table`` appears."""
     rename = filesystem.rename
 
     def failing_rename(spark, source, target):
-        is_chosen = f"/{table}/" in target and target.endswith("0001")
+        is_chosen = f"/{table}/" in target and target.endswith(label)
         if after or not is_chosen:
             rename(spark, source, target)
         if is_chosen:
@@ -72,6 +72,17 @@ def test_a_job_that_fails_in_a_micro_batch_recovers(spark, awkward_dir, tmp_path
     assert_matches_sql(job(spark, awkward_dir, output=str(tmp_path)), awkward_dir, sql_of(job))
 
 
+def test_a_failed_backfill_is_finished_before_the_events_that_came_since(spark, tmp_path):
+    monitor = Monitor(spark, str(tmp_path), "project", MonitorSettings(write_series=False))
+    events = [event(2), event(3, error="down"), event(1), event(4)]
+    with pytest.MonkeyPatch.context() as monkeypatch, pytest.raises(OSError, match="made-up failure"):
+        fail_at_commit(monkeypatch, "endpoints", after=False, label="backfill_2_3")
+        monitor.backfill(frame(spark, "inference_events", events[:2]))
+    monitor.backfill(frame(spark, "inference_events", events))
+    assert rows_of(monitor.archive.read().select("seq")) == [(1,), (2,), (4,)]
+    assert rows_of(monitor.endpoints.read().select("error_count", "prediction_total")) == [(1, 3)]
+
+
 def assert_batches_are_stamped_by_their_last_row(archive):
     batches = archive.groupBy("endpoint_id", "batch_timestamp").agg({"seq": "max"})
     last_rows = archive.join(batches.withColumnRenamed("max(seq)", "seq"), ["endpoint_id", "batch_timestamp", "seq"])
