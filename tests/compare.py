@@ -49,9 +49,10 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         assert _close(got, wanted, tolerance), f"got {got}, expected {wanted} ({len(actual)} and {len(expected)} rows)"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, tolerance: float = 1e-7) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str, tolerance: float = 1e-7) -> None:
     """The result has the columns, the integer widths and the rows that the SQL gives."""
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(data_dir, sql)
     assert expected.num_rows, "the comparison would prove nothing"
     assert actual.column_names == expected.column_names
     for got, wanted in zip(actual.schema, expected.schema):

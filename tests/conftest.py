@@ -1,6 +1,7 @@
 """Sessions and data folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import pytest
@@ -62,3 +63,22 @@ def setting(request) -> Setting:
     """The ordinary tables in a plain session, then the awkward ones in the strained session."""
     names = ("spark", "data_dir") if request.param == "ordinary" else ("strained", "awkward_dir")
     return Setting(*map(request.getfixturevalue, names))
+
+
+@pytest.fixture(scope="module")
+def job_results(request):
+    """Future results for a module's selected tests, by their ``job`` and their ``session`` and ``folder`` fixtures.
+
+    One job leaves most cores idle on such small inputs, so they run side by side.
+    """
+
+    def compute(job, session, folder):
+        return job(session, folder).toArrow()
+
+    pool, results = ThreadPoolExecutor(6), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            job, *fixtures = key = tuple(item.callspec.params[name] for name in ("job", "session", "folder"))
+            results[key] = pool.submit(compute, job, *map(request.getfixturevalue, fixtures))
+    yield results
+    pool.shutdown(cancel_futures=True)

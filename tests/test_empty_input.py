@@ -13,5 +13,6 @@ def empty_dir(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", ready_made_jobs().values())
-def test_no_rows_in_and_no_rows_out(spark, empty_dir, job):
-    assert job(spark, empty_dir).collect() == []
+@pytest.mark.parametrize(("session", "folder"), [("spark", "empty_dir")], ids=["empty"])
+def test_no_rows_in_and_no_rows_out(job_results, job, session, folder):
+    assert job_results[job, session, folder].result().num_rows == 0

@@ -7,5 +7,8 @@ from tests.compare import assert_matches_sql, sql_of
 
 
 @pytest.mark.parametrize("job", [job for job in ready_made_jobs().values() if sql_of(job)])
-def test_job_matches_its_sql(setting, job):
-    assert_matches_sql(job(*setting), setting.data_dir, sql_of(job))
+@pytest.mark.parametrize(
+    ("session", "folder"), [("spark", "data_dir"), ("strained", "awkward_dir")], ids=["ordinary", "awkward"]
+)
+def test_job_matches_its_sql(request, job_results, job, session, folder):
+    assert_matches_sql(job_results[job, session, folder].result(), request.getfixturevalue(folder), sql_of(job))
