@@ -69,9 +69,11 @@ def to_archive_rows(bucketed: DataFrame, limits: BatchLimits) -> DataFrame:
     A batch is bounded, so it is safe to put in one task, and the result is laid out to be written as it is.
     """
     predictions = to_named_predictions(bucketed).selectExpr("*", f"(place + pos) DIV {limits.rows} AS batch_no")
-    shared = with_salt(predictions, ["endpoint_id"], spread_by=_BATCH, name="writer")
+    salted = with_salt(predictions, ["endpoint_id"], spread_by=_BATCH, name="salt")
+    # A salt that is constant would be optimized out of the window, which would then shuffle a second time.
+    shared = salted.selectExpr("*", "xxhash64(endpoint_id, salt) AS writer")
     stored = named(
         batch_timestamp=f"max_by(event_time, place) OVER (PARTITION BY {', '.join(_BATCH)}, writer)",
         **{name: null_if_empty(name) for name in ("labels", "metrics", "entities")},
     )
-    return shared.repartition(shuffle_partitions(bucketed.sparkSession), "endpoint_id", "writer").withColumns(stored)
+    return shared.repartition(shuffle_partitions(bucketed.sparkSession), "writer").withColumns(stored)
