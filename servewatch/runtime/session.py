@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -34,6 +34,12 @@ def fork_session(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSess
     return fork
 
 
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same query, to be run with the settings of another session on the same cluster."""
+    datasets = getattr(session._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(session._jsparkSession, rows._jdf.logicalPlan()), session)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, or the cluster's parallelism if nobody chose one."""
     chosen = spark.conf.get("spark.sql.shuffle.partitions", None)

@@ -16,18 +16,25 @@ _PIECES_PER_PARTITION = 8
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Joins ``rows`` to a table with one or a few rows per key (``how``: inner, left, left_semi or left_anti).
 
     The lookup is broadcast only if its files are small enough. Otherwise both sides are shuffled, and the rows
     of each busy key are dealt out by a hash of ``spread_by`` to as many tasks as they need, each with its own
-    copy of the lookup row. Leave ``spread_by`` empty if ``rows`` has only a few rows per key.
+    copy of the lookup row. Leave ``spread_by`` empty if ``rows`` has only a few rows per key. If ``rows``
+    is costly to compute, ``like`` is a cheaper table with the same keys, in which to look for the busy ones.
     """
     on = list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    ways = _ways_per_busy_key(rows, on, rows_per_piece(rows.sparkSession)) if spread_by else None
+    probed = rows if like is None else like
+    ways = _ways_per_busy_key(probed, on, rows_per_piece(rows.sparkSession)) if spread_by else None
     # Either hint keeps Spark from broadcasting ``rows``, whose size it underestimates after an explode.
     strategy = "shuffle_hash" if fits_hash_join(lookup) else "merge"
     if ways is None:
