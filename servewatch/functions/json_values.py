@@ -21,13 +21,17 @@ LIST = "array<string>"
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+# A document is read as a list that ends in a sentinel, which shows that the parser reached the end of the text. Its
+# string has no mark, so no text can forge it. Per schema: the sentinel, and the subscript of its string.
+_SENTINELS = {OBJECT: ('{"end":"end"}', "try_element_at(found[1], 'end')"), LIST: ('["end"]', "get(found[1], 0)")}
+
 
 def parse_document(text: str, schema: str) -> str:
     """The ``OBJECT`` or ``LIST`` in ``text``; null if the text is broken, of another type or goes on after it."""
-    documents = f"""from_json(
-        concat('[', regexp_replace({text}, r'{_STRING}', '"{MARK}$1'), ']'), 'array<{schema}>', {_STANDARD_JSON}
-    )"""
-    return _once(documents, "found", "IF(array_size(found) = 1, found[0], NULL)")
+    sentinel, its_string = _SENTINELS[schema]
+    marked = f"""regexp_replace({text}, r'{_STRING}', '"{MARK}$1')"""
+    documents = f"from_json(concat('[', {marked}, ',{sentinel}]'), 'array<{schema}>', {_STANDARD_JSON})"
+    return _once(documents, "found", f"IF(array_size(found) = 2 AND {its_string} = 'end', found[0], NULL)")
 
 
 def member(names: str, cells: str, key: str) -> str:

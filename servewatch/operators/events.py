@@ -22,7 +22,8 @@ REJECT_REASONS = {
 def check_events(events: DataFrame) -> DataFrame:
     """Adds ``endpoint_id``, ``event_time`` and ``reject_reason``, which is null for a valid event.
 
-    Takes typed events or decoded messages. Only null fails a check: zero, empty text and empty lists pass.
+    Takes typed events or decoded messages. Only null fails a check: zero, empty text and empty lists pass. A payload is
+    kept only where a reject could need it.
     """
     reasons = {"malformed": "malformed", **REJECT_REASONS} if "malformed" in events.columns else REJECT_REASONS
     verdict = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in reasons.items())
@@ -31,24 +32,29 @@ def check_events(events: DataFrame) -> DataFrame:
         endpoint_id=identity.endpoint_id("function_uri", identity.versioned_model("model", "version")),
         event_time=parse_event_time("when_text"),
     )
-    return events.withColumns(derived).selectExpr("*", f"CASE {verdict} END AS reject_reason").drop("malformed")
+    checked = events.withColumns(derived).selectExpr("*", f"CASE {verdict} END AS reject_reason")
+    if "has_siblings" in events.columns:
+        checked = checked.withColumns(named(payload="IF(reject_reason IS NOT NULL OR has_siblings, payload, NULL)"))
+    return checked.drop("malformed", "has_siblings")
 
 
 def rejected_events(checked: DataFrame) -> DataFrame:
-    """The rejected rows with their reason and, if they came as messages, the original payload."""
-    from_messages = {"received_at": "timestamp", "payload": "string"}
-    received_at, payload = (
-        name if name in checked.columns else f"CAST(NULL AS {kind}) AS {name}" for name, kind in from_messages.items()
-    )
-    rejects = checked.where("reject_reason IS NOT NULL")
-    return rejects.selectExpr("seq", "item", received_at, "endpoint_id", "reject_reason", payload)
+    """The rejected rows with their reason. If they came as messages, the first of each has the original payload."""
+    if "payload" in checked.columns:
+        first_reject = "min(IF(reject_reason IS NULL, NULL, item)) OVER (PARTITION BY seq)"
+        payload = f"IF(item = {first_reject}, max(payload) OVER (PARTITION BY seq), NULL) AS payload"
+        checked = checked.where("reject_reason IS NOT NULL OR payload IS NOT NULL")
+    else:
+        payload = "CAST(NULL AS string) AS payload"
+    received_at = "received_at" if "received_at" in checked.columns else "CAST(NULL AS timestamp) AS received_at"
+    described = checked.selectExpr("seq", "item", received_at, "endpoint_id", "reject_reason", payload)
+    return described.where("reject_reason IS NOT NULL")
 
 
 def checked_requests(events: DataFrame) -> DataFrame:
     """One flat request row per event, valid or not, with defaults filled in.
 
-    ``prediction_count`` is the length of the shorter of ``inputs`` and ``outputs``, and 0 for a rejected event. Of
-    the messages' payloads only those of rejects are kept.
+    ``prediction_count`` is the length of the shorter of ``inputs`` and ``outputs``, and 0 for a rejected event.
     """
     flat = named(
         model_class="IF(model_class != '', model_class, class)",
@@ -61,8 +67,6 @@ def checked_requests(events: DataFrame) -> DataFrame:
         metrics=empty_if_null("metrics"),
         entities=empty_if_null("request.entities"),
     )
-    if "payload" in events.columns:
-        flat |= named(payload="IF(reject_reason IS NULL, NULL, payload)")
     nested = ("version", "class", "when_text", "microsec", "request", "resp", "error")
     return check_events(events).withColumns(flat).drop(*nested)
 

@@ -14,7 +14,8 @@ def parse_messages(spark: SparkSession, data_dir: str, output: str | None = None
     """Decodes JSON messages and envelopes into the typed table ``events``, and lists its main fields."""
     output = output or new_folder(spark, "messages")
     decoded = decode_messages(read_input(spark, data_dir, "raw_messages"))
-    return save(decoded.where("NOT malformed").drop("malformed", "payload"), f"{output}/events").selectExpr(
+    events = decoded.where("NOT malformed").drop("malformed", "payload", "has_siblings")
+    return save(events, f"{output}/events").selectExpr(
         "seq",
         "item",
         "function_uri",

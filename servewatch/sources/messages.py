@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-from servewatch.functions import quoted
+from servewatch.functions import named, quoted
 from servewatch.functions.json_values import LIST, MARK, OBJECT, has_member, member, parse_document, strict_cast
 from servewatch.scaling.sizing import use_all_cores
 from servewatch.schemas import EVENT_FIELDS
@@ -18,8 +18,9 @@ def decode_messages(messages: DataFrame, event_fields: str = EVENT_FIELDS) -> Da
     An object with the keys ``headers`` and ``values`` is an envelope: a small table with one event per row.
     ``item`` is the event's position in its message. A field of the wrong type is null. A payload or envelope row
     that is no event at all gives a row with ``malformed`` set, so bad input never stops a job and is never lost.
+    Only the first event of a message keeps the ``payload``; ``has_siblings`` tells whether there are others.
     """
-    kept = [*map(quoted, messages.columns), "item"]
+    kept = [*map(quoted, messages.columns), "item", "has_siblings"]
     fields = StructType.fromDDL(event_fields)
     cells = (f"{member('names', 'cells', _WIRE_KEYS.get(name, name))} AS {name}" for name in fields.names)
     typed = ", ".join(f"{_typed(field)} AS {field.name}" for field in fields)
@@ -48,11 +49,13 @@ def _split_into_items(messages: DataFrame) -> DataFrame:
             "IF(is_envelope, NULL, cells) AS own_cells",
             f"coalesce({rows}, array(NULL)) AS rows",
         )
+        .selectExpr("*", "array_size(rows) > 1 AS has_siblings")
         # An inner explode would make Spark test the rows for emptiness first, by parsing every payload a second time.
         .selectExpr("*", "posexplode_outer(rows) AS (item, row)")
         .where("item IS NOT NULL")
+        .withColumns(named(payload="IF(item = 0, payload, NULL)"))
         .selectExpr("*", f"coalesce(own_cells, from_json(row, '{LIST}')) AS cells")
-        .selectExpr(*kept, "item", f"slice(names, 1, {paired}) AS names", f"slice(cells, 1, {paired}) AS cells")
+        .selectExpr(*kept, "item", "has_siblings", *(f"slice({x}, 1, {paired}) AS {x}" for x in ("names", "cells")))
     )
 
 

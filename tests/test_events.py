@@ -34,6 +34,7 @@ def test_envelope_rows_are_cut_to_the_shorter_and_the_last_header_wins(spark):
 
 def test_what_is_no_json_object_is_malformed(spark):
     bodies = [None, "", "null", "[{}]", '"text"', "{", "{} {}", "{}, {}", "{'a': 1}", '{"a": NaN}', "[" * 5000]
+    bodies += ["{}]", "{}] garbage", "{}],[{}", '{},{"end":"end"}]', "{},null]", "{},{}]"]
     bodies += [{"headers": None, "values": [[]]}, {"headers": [], "values": "[]"}]
     assert rows_of(decode(spark, *bodies).select("item", "malformed")) == [(0, True)] * len(bodies)
 
@@ -131,6 +132,23 @@ def test_the_quarantine_keeps_the_original_payload(spark, tmp_path):
     assert rows_of(stored.select("payload", "reject_reason")) == [('{"cut": ', "malformed")]
 
 
+def test_an_envelope_is_quarantined_once_beside_its_first_reject(spark, tmp_path):
+    good = wire_form(event(1))
+    fine, mixed = ({"headers": list(good), "values": [list(good.values())] * 2 + bad} for bad in ([], [[], 7]))
+    data_dir = write_folder(tmp_path, raw_messages=[message(1, fine), message(2, mixed)])
+    ingest.quarantine_messages(spark, data_dir, output=str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/quarantine").select("seq", "item", "reject_reason", "payload")
+    assert rows_of(stored) == [(2, 2, "function_uri", json.dumps(mixed)), (2, 3, "malformed", None)]
+
+
+def test_stored_names_that_are_broken_json_are_generated_anew(spark):
+    texts = ['["a","b"]]', '["a"],["end"]]', '["a"]] garbage', ' ["a","b"] ']
+    records = [{"endpoint_id": id_of(f"m{n}"), "feature_names": text} for n, text in enumerate(texts)]
+    requests = valid_requests(frame(spark, "inference_events", [event(n, model=f"m{n}") for n in range(4)]))
+    names = naming.resolve_feature_names(requests, frame(spark, "endpoint_records", records))
+    assert rows_of(names.where("origin = 'registered'").select("endpoint_id")) == [(id_of("m3"),)]
+
+
 def test_generated_names_come_from_the_first_vector_that_became_a_prediction(spark):
     events = [
         event(3, inputs=[[1, 2, 3]]),
