@@ -6,6 +6,7 @@
 import json
 import re
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,8 @@ from servewatch.scaling.sizing import use_all_cores
 
 OUTER_KEY = "feature_stats"
 
-# The fast YAML parser is written in C, and very deep nesting would crash the task where Python raises an error.
-_MAX_FAST_DEPTH = 10_000
+# The YAML library builds documents by recursion in C, so deeper nesting than this could crash the task.
+_MAX_DEPTH = 10_000
 
 _HISTOGRAMS = pa.list_(
     pa.struct(
@@ -128,24 +129,29 @@ def _yaml_loader() -> Callable[[str], object]:
     except ImportError as missing:
         raise ImportError("reading YAML profiles needs PyYAML on the executors") from missing
 
-    def adapted(base: type) -> type:
-        class Loader(base):
-            def construct_mapping(self, node, deep=False):
-                self.flatten_mapping(node)
-                for key, _ in node.value:
-                    key.tag = self.DEFAULT_SCALAR_TAG
-                return super().construct_mapping(node, deep)
+    class Loader(getattr(yaml, "CSafeLoader", yaml.SafeLoader)):
+        def construct_mapping(self, node, deep=False):
+            self.flatten_mapping(node)
+            for key, _ in node.value:
+                key.tag = self.DEFAULT_SCALAR_TAG
+            return super().construct_mapping(node, deep)
 
-        exponent_form = re.compile(r"[-+]?(\d+\.?\d*|\.\d+)[eE][-+]?\d+$")
-        Loader.add_implicit_resolver("tag:yaml.org,2002:float", exponent_form, list("-+.0123456789"))
-        return Loader
+    exponent_form = re.compile(r"[-+]?(\d+\.?\d*|\.\d+)[eE][-+]?\d+$")
+    Loader.add_implicit_resolver("tag:yaml.org,2002:float", exponent_form, list("-+.0123456789"))
 
-    fast, careful = adapted(getattr(yaml, "CSafeLoader", yaml.SafeLoader)), adapted(yaml.SafeLoader)
+    def is_too_deep(body: str) -> bool:
+        """Every level takes one of these marks, so a text with few of them needs no closer look."""
+        if sum(map(body.count, "[{-?:")) <= _MAX_DEPTH:
+            return False
+        events = yaml.parse(body, Loader)
+        steps = (isinstance(e, yaml.CollectionStartEvent) - isinstance(e, yaml.CollectionEndEvent) for e in events)
+        return any(depth > _MAX_DEPTH for depth in accumulate(steps))
 
     def load(body: str) -> object:
-        could_be_deep = sum(map(body.count, "[{-?:")) > _MAX_FAST_DEPTH
         try:
-            return yaml.load(body, careful if could_be_deep else fast)
+            if is_too_deep(body):
+                raise RecursionError("nested too deeply")
+            return yaml.load(body, Loader)
         except (yaml.YAMLError, LookupError, TypeError, AttributeError) as error:
             # A value that does not fit its explicit tag fails inside the library with one of the plain errors.
             raise ValueError(error) from error

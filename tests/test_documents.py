@@ -267,3 +267,11 @@ def test_batch_profiles_survive_the_round_trip_through_documents(spark, tmp_path
     read_back = parsed.selectExpr("created_at", "inline(histograms)")
     expected = written.select("batch_timestamp", "feature", "counts", "edges", "value_count")
     assert_same_rows(read_back, expected, tolerance=0)
+
+
+def test_the_same_yaml_is_read_alike_at_every_size(spark):
+    entry = "f{}:\n  count:\t3\n  hist:\n  - [" + "1, " * 20 + "]\n  -\n" + "    - 0.5\n" * 21
+    bodies = ["".join(map(entry.format, range(size))) for size in (150, 2500)]
+    rows = [document(number, "current", body, "yaml") for number, body in enumerate(bodies)]
+    parsed = parse_documents(frame(spark, "profile_documents", rows))
+    assert_same_rows(parsed.selectExpr("problem", "size(histograms)"), [(None, 150), (None, 2500)])
