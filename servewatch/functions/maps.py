@@ -26,6 +26,12 @@ def keep_keys(entries: str, keys: Sequence[str]) -> str:
     return null_if_empty(f"map_filter({entries}, (key, _) -> array_contains({wanted}, key))")
 
 
+def values_at(entries: str, keys: str) -> str:
+    """The value under each of an array of distinct keys, or null. The keys are hashed, so wide maps stay cheap."""
+    paired = f"map_zip_with(map_from_arrays({keys}, {keys}), {empty_if_null(entries)}, (key, _, value) -> value)"
+    return f"slice(map_values({paired}), 1, array_size({keys}))"
+
+
 def merge_maps(earlier: str, later: str) -> str:
     """All entries of both maps. Where keys clash the later one wins, even with a null value."""
     later = empty_if_null(later)

@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from servewatch.functions import exprs
+from servewatch.runtime.workspace import materialize
+from servewatch.scaling.joins import lookup_join
 
 MOMENTS = ("n", "mean_a", "mean_b", "squares_a", "squares_b", "products")
 
@@ -31,10 +33,12 @@ def feature_moments(rows: DataFrame, by: Sequence[str] = (), target: str | None
     added = ["feature_a string", "feature_b string", *(f"{name} double" for name in MOMENTS)]
     schema = ", ".join([narrow.select(*keys).schema.toDDL(), *added])
     pieces = narrow.sortWithinPartitions(*keys).mapInArrow(partial(_summarize_batches, keys=keys), schema)
-    # The pieces' means are taken relative to the least of them, so that a large common offset cancels exactly.
     cell = [*keys, "feature_a", "feature_b"]
-    origins = (f"min(mean_{side}) OVER (PARTITION BY {', '.join(cell)}) AS origin_{side}" for side in "ab")
-    shifted = pieces.selectExpr("*", *origins).selectExpr("*", "mean_a - origin_a AS a", "mean_b - origin_b AS b")
+    pieces = materialize(pieces.selectExpr("*", f"struct({', '.join(cell)}) AS cell"))
+    # The pieces' means are taken relative to the least of them, so that a large common offset cancels exactly.
+    origins = pieces.groupBy("cell").agg(*exprs(*(f"min(mean_{side}) AS origin_{side}" for side in "ab")))
+    placed = lookup_join(pieces, origins, ["cell"], spread_by=MOMENTS)
+    shifted = placed.selectExpr("*", "mean_a - origin_a AS a", "mean_b - origin_b AS b")
     means = (f"min(origin_{side}) + sum(n * {side}) / sum(n) AS mean_{side}" for side in "ab")
     pooled = (
         f"sum({name}) + (sum(n * {x} * {y}) - sum(n * {x}) * sum(n * {y}) / sum(n)) AS {name}"

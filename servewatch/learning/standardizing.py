@@ -7,10 +7,12 @@ entry for each feature with at least two different finite values.
 from pyspark.sql import DataFrame
 
 from servewatch.functions import exprs
+from servewatch.functions.maps import values_at
 from servewatch.operators.archive import finite_feature_values
 
 # A row's ``named_features`` in the order and on the scale of ``scales``. Absent and invalid values are not finite.
-STANDARDIZED = "transform(scales, s -> try_divide(try_element_at(named_features, s.feature) - s.centre, s.spread))"
+_IN_ORDER = values_at("named_features", "scales.feature")
+STANDARDIZED = f"zip_with(scales, {_IN_ORDER}, (s, value) -> try_divide(value - s.centre, s.spread))"
 
 
 def standard_scales(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from servewatch.functions import exprs, literal, named, quoted
-from servewatch.functions.maps import empty_if_null
+from servewatch.functions.maps import empty_if_null, values_at
 from servewatch.functions.numeric import is_finite
 from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
@@ -35,6 +35,27 @@ def finite_feature_values(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     return feature_values(rows, keep).where(is_finite("value"))
 
 
+def described_values(
+    rows: DataFrame,
+    table: DataFrame,
+    detail: str,
+    on: Sequence[str],
+    keep: Sequence[str] = (),
+    spread_by: Sequence[str] = PREDICTION_KEY,
+) -> DataFrame:
+    """``finite_feature_values`` with the column ``detail`` of a table per ``on`` and feature, where it has one.
+
+    The table is joined before the explode, so the join moves one row per prediction and not one per value. With both
+    sides sorted by name, a feature is found at its own position, and is searched for only if the two sets differ.
+    """
+    entries = f"map_from_entries(sort_array(collect_list(struct(feature, {detail})))) AS details"
+    joined = lookup_join(rows, table.groupBy(*on).agg(*exprs(entries)), on, spread_by=spread_by)
+    values = joined.selectExpr("*", "posexplode(sort_array(map_entries(named_features))) AS (i, entry)")
+    found = "IF(get(map_keys(details), i) = entry.key, map_values(details)[i], try_element_at(details, entry.key))"
+    described = values.selectExpr(*on, *keep, "entry.key AS feature", "entry.value AS value", f"{found} AS {detail}")
+    return described.where(f"{is_finite('value')} AND {detail} IS NOT NULL")
+
+
 def entity_mentions(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per entity that a row names, as ``entity_key`` and ``entity_value``, with the ``keep`` columns."""
     return rows.selectExpr(*keep, "explode(entities) AS (entity_key, entity_value)").where("entity_value IS NOT NULL")
@@ -72,7 +93,7 @@ def align_features(archive: DataFrame) -> DataFrame:
     return (
         lookup_join(archive, materialize(layouts), ["endpoint_id"], "left", PREDICTION_KEY)
         .withColumns(named(column_names="coalesce(column_names, array())"))
-        .selectExpr("*", "transform(column_names, name -> try_element_at(named_features, name)) AS column_values")
+        .selectExpr("*", f"{values_at('named_features', 'column_names')} AS column_values")
     )
 
 

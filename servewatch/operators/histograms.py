@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 
 from servewatch.functions import exprs, literal, named, quoted
 from servewatch.functions.binning import DEFAULT_BINS, bin_index, equal_width_edges
-from servewatch.operators.archive import finite_feature_values
+from servewatch.operators.archive import described_values, finite_feature_values
 from servewatch.runtime.workspace import materialize
-from servewatch.scaling.joins import lookup_join
 from servewatch.schemas import PREDICTION_KEY
 
 # The most counters in one aggregation row. Longer histograms are counted in several pages and put together after.
@@ -47,12 +46,9 @@ def count_histograms(
     max_bins = max_bins or edges.selectExpr("max(array_size(edges)) - 1").first()[0] or 1
     page = min(max_bins, _MAX_PAGE_BINS)
     keys = [*on, *by, "feature"]
-    packed = edges.groupBy(*on).agg(*exprs("map_from_entries(collect_list(struct(feature, edges))) AS edges"))
     counters = ", ".join(f"count(*) FILTER (WHERE slot = {slot})" for slot in range(page))
     pages = (
-        finite_feature_values(lookup_join(rows, packed, on, spread_by=spread_by), [*on, *by, "edges"])
-        .selectExpr(*keys, "value", "try_element_at(edges, feature) AS edges")
-        .where("edges IS NOT NULL")
+        described_values(rows, edges, "edges", on, by, spread_by)
         .selectExpr(*keys, "array_size(edges) - 1 AS bins", f"{bin_index('value', 'edges')} AS bin")
         .selectExpr(*keys, "bins", f"bin DIV {page} AS page", f"bin % {page} AS slot")
         .groupBy(*keys, "bins", "page")

@@ -1,15 +1,17 @@
 """Approximate figures from summaries of fixed size, which are built in each task and then merged."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from servewatch.functions import exprs, named
+from servewatch.functions import exprs
 from servewatch.functions.binning import DEFAULT_BINS
 from servewatch.functions.times import utc_date
-from servewatch.operators.archive import entity_mentions, finite_feature_values
+from servewatch.operators.archive import described_values, entity_mentions, finite_feature_values
 from servewatch.operators.traffic import LATENCY_PERCENTS
-from servewatch.schemas import FEATURE_KEY
+from servewatch.runtime.workspace import materialize
+from servewatch.schemas import FEATURE_KEY, PREDICTION_KEY
 
 # Sketch sizes. Their errors are about 0.2% in rank, 0.8% of the distinct count and 0.2% of the mentions.
 KLL_SIZE = 1_600
@@ -81,28 +83,34 @@ def quantile_edges(archive: DataFrame, bins: int = DEFAULT_BINS) -> DataFrame:
     )
 
 
-def sample_values(archive: DataFrame, size: int = 500, seed: int = 0) -> DataFrame:
-    """A uniform sample, without replacement, of at most ``size`` finite values of each endpoint's features.
+def count_values(archive: DataFrame) -> DataFrame:
+    """The ``value_count`` of finite values of each endpoint's features, as a table."""
+    values = finite_feature_values(archive, ["endpoint_id"])
+    return materialize(values.groupBy(*FEATURE_KEY).agg(*exprs("count(*) AS value_count")))
 
-    Every occurrence of a value gets an exponential waiting time, and the earliest are kept. Of a value with more
-    than ``size`` occurrences, n, only the earliest times are made, directly in order: the i-th gap is exponential
-    with rate n - i. The times depend on the data and the seed alone, not on row order or partitioning.
+
+def sample_values(
+    archive: DataFrame,
+    size: int = 500,
+    seed: int = 0,
+    row_id: Sequence[str] = PREDICTION_KEY,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """A uniform sample, without replacement, of ``size`` finite values of each endpoint's features, or all if fewer.
+
+    Every value gets a lot from the seed, its feature and its ``row_id``, and the least lots win. Rows that were written
+    twice are drawn independently if ``row_id`` tells them apart. With the ``counts`` of ``count_values`` known, the
+    scan drops the lots that are too high to win, so only about ``size`` values per feature are shuffled.
     """
-    uniform = f"(shiftrightunsigned(xxhash64({seed}, endpoint_id, feature, value, draw), 11) + 1) / {2**53}"
-    draws = (
-        finite_feature_values(archive, ["endpoint_id"])
-        .groupBy(*FEATURE_KEY, "value")
-        .count()
-        .selectExpr("*", f"explode(sequence(0, least(count, {size}) - 1)) AS draw")
-        .selectExpr("*", f"-ln({uniform}) AS wait")
-    )
-    in_order = "OVER (PARTITION BY endpoint_id, feature, value ORDER BY draw ROWS UNBOUNDED PRECEDING)"
-    frequent = draws.where(f"count > {size}").withColumns(named(wait=f"sum(wait / (count - draw)) {in_order}"))
-    # Each task keeps only its earliest times per feature before the shuffle.
+    # Ten standard deviations to spare: the chance that fewer than ``size`` lots pass is below 1e-17.
+    expected = size + 10 * math.sqrt(size) + 30
+    numbered = archive.selectExpr("*", f"xxhash64({seed}, {', '.join(row_id)}) AS row_hash")
+    counts = count_values(archive) if counts is None else counts
     return (
-        draws.where(f"count <= {size}")
-        .union(frequent)
-        .selectExpr("*", "row_number() OVER (PARTITION BY endpoint_id, feature ORDER BY wait, value) AS place")
+        described_values(numbered, counts, "value_count", ["endpoint_id"], ["row_hash"])
+        .selectExpr("*", f"shiftrightunsigned(xxhash64(row_hash, feature), 11) / {2**53} AS lot")
+        .where(f"lot * value_count < {expected}D")
+        .selectExpr("*", "row_number() OVER (PARTITION BY endpoint_id, feature ORDER BY lot, value) AS place")
         .where(f"place <= {size}")
         .selectExpr(*FEATURE_KEY, "value")
     )

@@ -9,7 +9,9 @@ timeout. Only such blocks are walked in order: a few per timeout period, however
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -24,6 +26,9 @@ from servewatch.schemas import ARRIVAL
 
 _TIMEOUTS = pa.schema({"endpoint_id": pa.string(), "place": pa.int64(), "skipped": pa.int64()})
 
+# The next opening is sought in this many requests at first, and then in ever more.
+_FIRST_REACH = 256
+
 
 def cut_batches(requests: DataFrame, open_batches: DataFrame, limits: BatchLimits) -> DataFrame:
     """The batches, closed or open, that ``requests`` add to or begin, given each endpoint's open batch so far.
@@ -91,18 +96,29 @@ def _find_timeouts(placed: DataFrame, limits: BatchLimits) -> DataFrame:
 def _walk(batches: Iterator[pa.RecordBatch], size: int, timeout: int) -> Iterator[pa.RecordBatch]:
     """Walks sorted requests that have gaps between them; a batch that opened in a gap is known not to time out.
 
-    A request that spans two blocks comes twice, and its second visit changes nothing.
+    It jumps from one opening of a batch to the next. A request that spans two blocks comes twice, and its second visit
+    changes nothing.
     """
     current = None
     for batch in batches:
-        timeouts = []
-        for endpoint, place, count, time in zip(*(column.to_pylist() for column in batch.columns)):
+        places, counts, times = (batch[name].to_numpy() for name in ("place", "prediction_count", "time"))
+        runs, timeouts, row = pc.run_end_encode(batch["endpoint_id"]), [], 0
+        for endpoint, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
             if endpoint != current:
-                current, skipped, open_batch, opened_at = endpoint, 0, None, None
-            if (place + skipped) // size == open_batch and time - opened_at >= timeout:
-                skipped = (open_batch + 1) * size - place
-                timeouts.append((endpoint, place, skipped))
-            last_batch = (place + skipped + count - 1) // size
-            if last_batch * size >= place + skipped:
-                open_batch, opened_at = last_batch, time
+                current, skipped, open_batch, opened_at = endpoint, 0, -1, 0
+            reach = _FIRST_REACH
+            while row < end:
+                ahead = slice(row, min(row + reach, end))
+                firsts = places[ahead] + skipped
+                times_out = (firsts // size == open_batch) & (times[ahead] - opened_at >= timeout)
+                opens = times_out | ((firsts + counts[ahead] - 1) // size * size >= firsts)
+                if not opens.any():
+                    row, reach = ahead.stop, 4 * reach
+                    continue
+                row, reach = row + opens.argmax(), _FIRST_REACH
+                if times_out[row - ahead.start]:
+                    skipped = (open_batch + 1) * size - places[row]
+                    timeouts.append((endpoint, places[row], skipped))
+                open_batch, opened_at = (places[row] + skipped + counts[row] - 1) // size, times[row]
+                row += 1
         yield pa.RecordBatch.from_struct_array(pa.array(timeouts, pa.struct(_TIMEOUTS)))

@@ -53,15 +53,17 @@ def usage_by_level(archive: DataFrame) -> DataFrame:
         .groupBy(*ARRIVAL, *endpoint)
         .agg(*exprs("count(*) AS predictions", "sum(double(latency)) AS latency", "max(latency) AS slowest"))
     )
+    summary = ("count(*) AS requests", "sum(predictions) AS predictions", "sum(latency) AS latency")
+    endpoints = requests.groupBy(*endpoint).agg(*exprs(*summary, "max(slowest) AS slowest"))
     totals = exprs(
         "array('endpoint', 'function', 'project', 'all')[bit_count(grouping_id())] AS level",
         "count(DISTINCT endpoint_id) AS endpoint_count",
-        "count(DISTINCT seq, coalesce(item, 0)) AS request_count",
+        "sum(requests) AS request_count",
         "sum(predictions) AS prediction_count",
         "sum(latency) / sum(predictions) AS latency_avg",
         "max(slowest) AS latency_max",
     )
-    levels = requests.selectExpr("*", f"{project_name('function_uri')} AS project").rollup("project", *endpoint)
+    levels = endpoints.selectExpr("*", f"{project_name('function_uri')} AS project").rollup("project", *endpoint)
     return levels.agg(*totals).selectExpr("level", "* EXCEPT (level)")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from servewatch.functions.distances import total_variation
 from servewatch.operators import drift, sketches
-from servewatch.operators.profiles import baselines_of_kind, summarize_features
+from servewatch.operators.profiles import baselines_of_kind
 from servewatch.runtime.workspace import new_folder
 from servewatch.scaling.joins import lookup_join
 from servewatch.schemas import FEATURE_KEY
@@ -40,14 +40,15 @@ def approx_sampled_drift(
     """Writes a uniform ``sample`` of every feature, and estimates the feature's drift from it."""
     output = output or new_folder(spark, "sample")
     archive = _archive(spark, data_dir)
-    sample = save(sketches.sample_values(archive, size, seed), f"{output}/sample")
+    counts, place_in_file = sketches.count_values(archive), ("seq", "_metadata.file_name", "_metadata.row_index")
+    sample = save(sketches.sample_values(archive, size, seed, place_in_file, counts), f"{output}/sample")
     estimates = drift.baseline_drift(
         sample.selectExpr("endpoint_id", "map(feature, value) AS named_features"),
         drift.filled(baselines_of_kind(read_input(spark, data_dir, "baseline_profiles"))),
         metrics={"tvd_estimate": total_variation},
         spread_by=(),
     ).withColumnRenamed("value_count", "sample_count")
-    counted = lookup_join(estimates, summarize_features(archive, ["endpoint_id"]), FEATURE_KEY)
+    counted = lookup_join(estimates, counts, FEATURE_KEY)
     return counted.select(*FEATURE_KEY, "value_count", "sample_count", "tvd_estimate")
 
 
