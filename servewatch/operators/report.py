@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from servewatch.functions import exprs, literal, quoted
 from servewatch.functions.distances import STANDARD_METRICS, Metric
 from servewatch.functions.numeric import count_total
-from servewatch.operators.drift import with_distances, with_weights
+from servewatch.operators.drift import feature_coverage, with_distances, with_weights
 from servewatch.operators.histograms import as_feature, count_histograms
 from servewatch.operators.outcomes import final_labels
+from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
-from servewatch.schemas import ARRIVAL, BATCH_KEY, OUTCOME_KEY, PREDICTION_KEY
+from servewatch.schemas import BATCH_KEY, OUTCOME_KEY, PREDICTION_KEY
 
 _PAIR = ("doc_id", "base_doc_id", "endpoint_id")
 
@@ -167,19 +168,32 @@ def build_batch_report(
     """The report's rows for one archived batch per endpoint, measured on its rows and not on exported profiles.
 
     The scopes are the batch's inputs, its outputs and the true outcomes reported for it so far, each counted on the
-    edges of its baseline. Whatever has no values or no baseline is left out.
+    edges of its baseline; an outcome counts once, however often its prediction was archived. Whatever has no values or
+    no baseline is left out. A batch whose inputs differ from its baseline's is not measured. It has rows of scope
+    ``mismatch`` without a value, whose metric is ``only_in_traffic`` or ``only_in_baseline``.
     """
+    stamps = batches.select(*BATCH_KEY).distinct()
+    coverage = feature_coverage(batches, baselines.where("kind = 'feature'"))
+    coverage = materialize(lookup_join(coverage, stamps, ["endpoint_id"]))
+    mismatches = coverage.where("only_in IS NOT NULL").selectExpr(
+        *BATCH_KEY, "'mismatch' AS scope", "feature AS name", "'only_in_' || only_in AS metric", "double(NULL) AS value"
+    )
+    matching = coverage.groupBy("endpoint_id").agg(*exprs("count(only_in) AS unmatched")).where("unmatched = 0")
+    baselines = lookup_join(baselines, matching, ["endpoint_id"], "left_semi")
+
+    predicted = batches.groupBy(*OUTCOME_KEY, "batch_timestamp").agg(*exprs("min(seq) AS seq", "min(item) AS item"))
     parts = {
         "feature": batches,
         "prediction": as_feature(batches, "prediction"),
-        "label": as_feature(lookup_join(batches, final_labels(feedback), OUTCOME_KEY, spread_by=ARRIVAL), "label"),
+        "label": as_feature(lookup_join(final_labels(feedback), predicted, OUTCOME_KEY), "label"),
     }
     columns = [*BATCH_KEY, *PREDICTION_KEY, "named_features"]
     values = reduce(DataFrame.union, (rows.selectExpr(*columns, f"'{kind}' AS scope") for kind, rows in parts.items()))
     base = baselines.selectExpr("endpoint_id", "kind AS scope", "feature", "edges", "counts AS base")
     histograms = count_histograms(values, base, ["endpoint_id", "scope"], by=["batch_timestamp"])
     paired = lookup_join(histograms, base, ["endpoint_id", "scope", "feature"])
-    return to_report_rows(with_distances(paired, "base", "counts", metrics), BATCH_KEY, list(metrics), weights)
+    measured = with_distances(paired, "base", "counts", metrics)
+    return to_report_rows(measured, BATCH_KEY, list(metrics), weights).unionByName(mismatches)
 
 
 def _newest(documents: DataFrame) -> DataFrame:

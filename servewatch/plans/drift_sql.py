@@ -45,11 +45,22 @@ FROM judged LEFT JOIN measured USING (endpoint_id, batch_timestamp, status) GROU
 
 LATEST_BATCH_REPORT = f"""
 WITH {ARCHIVE}, {FINAL_LABELS},
-newest AS (FROM archive QUALIFY batch_timestamp = max(batch_timestamp) OVER (PARTITION BY endpoint_id)),
+latest AS (FROM archive QUALIFY batch_timestamp = max(batch_timestamp) OVER (PARTITION BY endpoint_id)),
+served AS (SELECT endpoint_id, batch_timestamp, unnest(map_keys(named_features)) AS name FROM latest),
+expected AS (
+    SELECT DISTINCT endpoint_id, batch_timestamp, feature AS name
+    FROM latest JOIN baseline_profiles USING (endpoint_id) WHERE kind = 'feature'
+),
+mismatches AS (
+    SELECT *, 'only_in_traffic' AS metric FROM (FROM served EXCEPT FROM expected)
+    UNION ALL SELECT *, 'only_in_baseline' FROM (FROM expected EXCEPT FROM served)
+),
+newest AS (FROM latest ANTI JOIN mismatches USING (endpoint_id)),
 feature_values AS (FROM finite SEMI JOIN newest USING (endpoint_id, batch_timestamp)),
 prediction_values AS (SELECT *, 'prediction' AS feature, prediction AS value FROM newest),
 label_values AS (
-    SELECT *, 'label' AS feature, label AS value FROM newest JOIN final_labels USING (endpoint_id, request_id, pos)
+    SELECT DISTINCT endpoint_id, batch_timestamp, request_id, pos, 'label' AS feature, label AS value
+    FROM newest JOIN final_labels USING (endpoint_id, request_id, pos)
 ),
 measured AS (
     SELECT endpoint_id, batch_timestamp, scope, feature AS name, unnest({list(METRICS)}) AS metric,
@@ -58,6 +69,7 @@ measured AS (
     LEFT JOIN feature_weights USING (endpoint_id, feature)
 )
 SELECT * EXCLUDE (weight) FROM measured
+UNION ALL SELECT endpoint_id, batch_timestamp, 'mismatch', name, metric, NULL FROM mismatches
 UNION ALL SELECT endpoint_id, batch_timestamp, 'total', 'sum', metric, sum(value) FROM measured GROUP BY ALL
 UNION ALL SELECT endpoint_id, batch_timestamp, 'total', 'mean', metric, avg(value) FROM measured GROUP BY ALL
 UNION ALL SELECT endpoint_id, batch_timestamp, 'total', 'weighted_mean', metric, sum(value * weight) FROM measured
