@@ -8,7 +8,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from servewatch import schemas
-from servewatch.operators.archive import newest_batches
 from servewatch.operators.drift import batch_drift
 from servewatch.operators.profiles import baselines_of_kind
 from servewatch.plans import (
@@ -26,10 +25,11 @@ from servewatch.plans import (
     traffic,
 )
 from servewatch.runtime.session import build_session
-from servewatch.sources.archive import compact_archive, read_archive
+from servewatch.sources.archive import compact_archive, read_archive, read_newest_batches
+from servewatch.sources.inputs import DEFAULT_BYTES_PER_MICRO_BATCH, file_stream
 from servewatch.sources.messages import decode_messages
 from servewatch.sources.tables import publish, publish_all
-from servewatch.streaming.monitor import Monitor, MonitorSettings
+from servewatch.streaming.monitor import Monitor
 from servewatch.streaming.runner import drain, stream_session
 
 JOB_MODULES = (
@@ -67,8 +67,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _monitor(options: argparse.Namespace) -> None:
     """Follow a folder of raw messages and keep a project's tables current."""
     spark = build_session()
-    monitor = _open_project(spark, options, MonitorSettings(max_lateness=options.max_lateness))
-    reader = stream_session(spark).readStream.schema(schemas.RAW_MESSAGES).format(options.format)
+    monitor = _open_project(spark, options)
+    reader = file_stream(stream_session(spark), schemas.RAW_MESSAGES).format(options.format)
     messages = reader.option("maxBytesPerTrigger", options.max_bytes).load(options.inbox)
     writer = monitor.stream(decode_messages(messages))
     if options.every is None:
@@ -81,14 +81,14 @@ def _backfill(options: argparse.Namespace) -> None:
     """Add stored inference events to a project's tables."""
     spark = build_session()
     events = spark.read.schema(schemas.INFERENCE_EVENTS).format(options.format).load(options.events)
-    _open_project(spark, options, MonitorSettings()).backfill(events)
+    _open_project(spark, options).backfill(events)
 
 
 def _batch_drift(options: argparse.Namespace) -> None:
     """Measure each endpoint's newest archived batch against its baseline."""
     spark = build_session()
     baselines = baselines_of_kind(spark.read.schema(schemas.BASELINE_PROFILES).parquet(options.baselines))
-    result = batch_drift(newest_batches(read_archive(spark, options.archive, options.start, options.end)), baselines)
+    result = batch_drift(read_newest_batches(spark, options.archive, options.start, options.end), baselines)
     publish_all(options.output, endpoints=result.endpoints, features=result.features)
 
 
@@ -112,8 +112,8 @@ def _jobs(_: argparse.Namespace) -> None:
         print(f"{name:28}{job.__doc__.splitlines()[0]}")
 
 
-def _open_project(spark: SparkSession, options: argparse.Namespace, settings: MonitorSettings) -> Monitor:
-    monitor = Monitor(spark, options.root, options.project, settings)
+def _open_project(spark: SparkSession, options: argparse.Namespace) -> Monitor:
+    monitor = Monitor(spark, options.root, options.project)
     if options.records is not None:
         monitor.endpoints.seed(spark.read.schema(schemas.ENDPOINT_RECORDS).parquet(options.records))
     return monitor
@@ -137,8 +137,7 @@ def _parser() -> argparse.ArgumentParser:
 
     monitor = add("monitor", _monitor, "inbox", "root", "project")
     monitor.add_argument("--every", help='trigger interval such as "5 minutes"; without it, stop when caught up')
-    monitor.add_argument("--max-lateness", help='how long to remember windows, such as "2 days"; default: for good')
-    monitor.add_argument("--max-bytes", type=int, default=2**36, help="most input bytes in one micro-batch")
+    monitor.add_argument("--max-bytes", type=int, default=DEFAULT_BYTES_PER_MICRO_BATCH, help="most per micro-batch")
     for feed in (monitor, add("backfill", _backfill, "events", "root", "project")):
         feed.add_argument("--format", default="parquet", help="format of the input files")
         feed.add_argument("--records", help="endpoint records to start a new project from")

@@ -21,6 +21,8 @@ DEFAULT_SAMPLE_EVERY = 10
 COUNTERS = ("first_request", "last_request", "error_count", "prediction_total")
 FINAL_COUNTERS = f"max_by(struct({', '.join(COUNTERS)}), struct(seq, item))"
 
+WINDOW_TOTALS = ("window_count", "window_latency")
+
 # A prediction's number, from 1, among those of its endpoint; needs ``with_counters``.
 ORDINAL = "(prediction_total - prediction_count + pos + 1)"
 
@@ -68,7 +70,7 @@ def with_counters(requests: DataFrame, scan: OrderedScan) -> DataFrame:
     return scan.running(requests, counters)
 
 
-def resume_counters(stamped: DataFrame, start: DataFrame) -> DataFrame:
+def resume_counters(stamped: DataFrame, start: DataFrame, scan: OrderedScan) -> DataFrame:
     """Continues the ``COUNTERS`` from each endpoint's row in ``start``, and adds that row's other columns."""
     resumed = named(
         first_request="coalesce(start.first_request, first_request)",
@@ -77,7 +79,7 @@ def resume_counters(stamped: DataFrame, start: DataFrame) -> DataFrame:
         prediction_total="prediction_total + coalesce(start.prediction_total, 0)",
     )
     start = start.selectExpr("*", f"struct({', '.join(COUNTERS)}) AS start").drop(*COUNTERS)
-    return lookup_join(stamped, start, ["endpoint_id"], "left", ARRIVAL).withColumns(resumed).drop("start")
+    return scan.with_lookup(stamped, start).withColumns(resumed).drop("start")
 
 
 def sample(predictions: DataFrame, every: int = DEFAULT_SAMPLE_EVERY) -> DataFrame:
@@ -85,16 +87,18 @@ def sample(predictions: DataFrame, every: int = DEFAULT_SAMPLE_EVERY) -> DataFra
     return predictions.where(f"({ORDINAL} - 1) % {every} = 0")
 
 
-def window_contributions(requests: DataFrame, window: SlidingWindow = ONE_SECOND) -> DataFrame:
-    """What each request adds to the ``window_count`` and ``window_latency`` of each ``window`` that holds it."""
-    added = exprs("prediction_count AS window_count", f"{LATENCY_TOTAL} AS window_latency")
-    return requests.where("prediction_count > 0").select("endpoint_id", window.of("event_time"), *added)
+def in_windows(requests: DataFrame, window: SlidingWindow = ONE_SECOND) -> DataFrame:
+    """Each request once per window that holds it, with the ``window_end``, ``ends_after`` its period's start."""
+    ends_after = f"explode(sequence({window.period}, {window.length}, {window.period})) AS ends_after"
+    window_end = add_seconds(floor_time("event_time", window.period), "ends_after")
+    return requests.selectExpr("*", ends_after).selectExpr("*", f"{window_end} AS window_end")
 
 
-def window_totals(contributions: DataFrame) -> DataFrame:
-    """Adds up a table or stream of ``window_contributions``."""
-    totals = exprs("sum(window_count) AS window_count", "sum(window_latency) AS window_latency")
-    return contributions.groupBy("endpoint_id", "window").agg(*totals)
+def window_totals(requests: DataFrame, window: SlidingWindow = ONE_SECOND) -> DataFrame:
+    """What the requests add to the ``WINDOW_TOTALS`` of each endpoint and ``window_end``."""
+    counted = requests.where("prediction_count > 0").select("endpoint_id", "event_time", "prediction_count", "latency")
+    totals = exprs("sum(prediction_count) AS window_count", f"sum({LATENCY_TOTAL}) AS window_latency")
+    return in_windows(counted, window).groupBy("endpoint_id", "window_end").agg(*totals)
 
 
 def with_window_totals(requests: DataFrame, scan: OrderedScan, window: SlidingWindow = ONE_SECOND) -> DataFrame:
@@ -103,9 +107,7 @@ def with_window_totals(requests: DataFrame, scan: OrderedScan, window: SlidingWi
     A late request joins the window of its own time and changes no earlier row.
     """
     # A request also counts in the windows that end later; those copies are dropped once they are added up.
-    ends_after = f"explode(sequence({window.period}, {window.length}, {window.period})) AS ends_after"
-    window_end = add_seconds(floor_time("event_time", window.period), "ends_after")
-    placed = requests.selectExpr("*", ends_after).selectExpr("*", f"{window_end} AS window_end")
+    placed = in_windows(requests, window)
     totals = {
         "window_count": running_sum("prediction_count"),
         "window_latency": running_sum(f"coalesce({LATENCY_TOTAL}, 0)"),
@@ -114,13 +116,13 @@ def with_window_totals(requests: DataFrame, scan: OrderedScan, window: SlidingWi
 
 
 def resume_windows(stamped: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Adds to the totals of ``with_window_totals`` the ``window_totals`` of what arrived before these requests."""
-    old = earlier.selectExpr("endpoint_id", "window.end AS window_end", "struct(window_count, window_latency) AS old")
+    """Adds to the totals of ``with_window_totals`` the ``earlier`` ones, given per part of the scan and window."""
+    old = earlier.withColumn("old", F.struct(*WINDOW_TOTALS)).drop(*WINDOW_TOTALS)
     resumed = named(
         window_count="window_count + coalesce(old.window_count, 0)",
         window_latency="window_latency + coalesce(old.window_latency, 0)",
     )
-    return lookup_join(stamped, old, ["endpoint_id", "window_end"], "left", ARRIVAL).withColumns(resumed).drop("old")
+    return lookup_join(stamped, old, old.columns[:-1], "left").withColumns(resumed).drop("old")
 
 
 def window_metrics(pos: str = "pos") -> dict[str, str]:

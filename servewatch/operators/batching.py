@@ -3,13 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from servewatch.functions import exprs, named
 from servewatch.functions.maps import null_if_empty
 from servewatch.functions.times import floor_time
 from servewatch.operators.naming import to_named_predictions
 from servewatch.runtime.session import shuffle_partitions
-from servewatch.scaling.joins import with_salt
 from servewatch.scaling.running import OrderedScan, running_sum
 
 _BATCH = ("endpoint_id", "bucket_start", "batch_no")
@@ -63,15 +63,15 @@ def list_batches(bucketed: DataFrame, limits: BatchLimits) -> DataFrame:
     )
 
 
-def to_archive_rows(bucketed: DataFrame, limits: BatchLimits) -> DataFrame:
+def to_archive_rows(bucketed: DataFrame, limits: BatchLimits, scan: OrderedScan) -> DataFrame:
     """Every prediction as the archive stores it, with the time of its batch's last row as ``batch_timestamp``.
 
     A batch is bounded, so it is safe to put in one task, and the result is laid out to be written as it is.
     """
     predictions = to_named_predictions(bucketed).selectExpr("*", f"(place + pos) DIV {limits.rows} AS batch_no")
-    salted = with_salt(predictions, ["endpoint_id"], spread_by=_BATCH, name="salt")
-    # A salt that is constant would be optimized out of the window, which would then shuffle a second time.
-    shared = salted.selectExpr("*", "xxhash64(endpoint_id, salt) AS writer")
+    # A task writes whole endpoints, and only busy ones are dealt out batch by batch.
+    writer = F.when(scan.is_busy(), F.xxhash64(*_BATCH)).otherwise(F.xxhash64("endpoint_id"))
+    shared = predictions.withColumn("writer", writer)
     stored = named(
         batch_timestamp=f"max_by(event_time, place) OVER (PARTITION BY {', '.join(_BATCH)}, writer)",
         **{name: null_if_empty(name) for name in ("labels", "metrics", "entities")},

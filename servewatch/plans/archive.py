@@ -11,8 +11,8 @@ from servewatch.functions.times import utc_date
 from servewatch.operators import archive
 from servewatch.runtime.workspace import new_folder
 from servewatch.schemas import BATCH_KEY
-from servewatch.sources.archive import compact_archive, read_archive, write_archive
-from servewatch.sources.inputs import read_input, read_optional_input
+from servewatch.sources.archive import compact_archive, read_archive, read_newest_batches, write_archive
+from servewatch.sources.inputs import read_input
 
 SCAN_START = datetime(2025, 3, 8, tzinfo=UTC)
 SCAN_END = datetime(2025, 3, 11, tzinfo=UTC)
@@ -20,7 +20,7 @@ SCAN_END = datetime(2025, 3, 11, tzinfo=UTC)
 
 def latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each endpoint's newest batch; none if there is no archive yet."""
-    rows = archive.newest_batches(read_optional_input(spark, data_dir, "prediction_archive"))
+    rows = read_newest_batches(spark, f"{data_dir}/prediction_archive.parquet")
     named_count = f"{map_size('named_features')} AS named_count"
     return rows.selectExpr(*BATCH_KEY, "seq", "pos", "event_time", "request_id", "prediction", named_count)
 

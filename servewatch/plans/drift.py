@@ -5,14 +5,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from servewatch.operators import alerts, comparisons, drift, naming, report
-from servewatch.operators.archive import newest_batches
 from servewatch.operators.events import checked_requests, rejected_events
 from servewatch.operators.histograms import as_feature
 from servewatch.operators.outcomes import final_labels
 from servewatch.operators.profiles import baselines_of_kind
 from servewatch.runtime.workspace import materialize, new_folder
 from servewatch.schemas import OUTCOME_KEY
-from servewatch.sources.archive import read_archive, write_archive
+from servewatch.sources.archive import read_newest_batches, write_archive
 from servewatch.sources.inputs import read_input, read_optional_input
 from servewatch.sources.messages import decode_messages
 from servewatch.sources.tables import publish, publish_all
@@ -48,14 +47,14 @@ def latest_batch_drift(
     if archive_path is None:
         archive_path = f"{output}/archive"
         write_archive(read_optional_input(spark, data_dir, "prediction_archive"), archive_path)
-    result = drift.batch_drift(newest_batches(read_archive(spark, archive_path)), _baselines(spark, data_dir))
+    result = drift.batch_drift(read_newest_batches(spark, archive_path), _baselines(spark, data_dir))
     publish(result.features, f"{output}/feature_drift")
     return result.endpoints
 
 
 def latest_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole drift report of each endpoint's newest batch: inputs, outputs and outcomes, with weighted totals."""
-    batches = materialize(newest_batches(read_optional_input(spark, data_dir, "prediction_archive")))
+    batches = materialize(read_newest_batches(spark, f"{data_dir}/prediction_archive.parquet"))
     baselines, feedback, weights = (
         read_input(spark, data_dir, name) for name in ("baseline_profiles", "ground_truth", "feature_weights")
     )

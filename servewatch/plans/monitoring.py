@@ -1,4 +1,4 @@
-"""The monitor over a data folder. Stream jobs replay the stored events, with a stop and restart on the way."""
+"""The monitor over a data folder. Given the same ``output`` again, a job takes in only the events that are new."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,7 +13,7 @@ from servewatch.sources.inputs import read_input, read_optional_input
 from servewatch.sources.messages import decode_messages
 from servewatch.streaming.counters import CounterLog
 from servewatch.streaming.monitor import DEFAULT_SETTINGS, Monitor, MonitorSettings
-from servewatch.streaming.runner import replay
+from servewatch.streaming.replay import replay
 
 DEFAULT_PROJECT = "default"
 
@@ -25,8 +25,7 @@ def monitor_stream(
 ) -> DataFrame:
     """Streams raw messages through the whole monitor, and sums up per endpoint what its tables then hold."""
     monitor = _monitor(spark, data_dir, output, project)
-    messages = read_input(spark, data_dir, "raw_messages")
-    replay(messages, monitor.folder, lambda stream: monitor.stream(decode_messages(stream)))
+    replay(spark, data_dir, "raw_messages", monitor.folder, lambda raw: monitor.stream(decode_messages(raw)), parts=2)
     archived = monitor.archive.read().groupBy("endpoint_id").agg(*exprs("count(*) AS archived_rows"))
     by_type = (f"count_if(record_type = '{record_type}') AS {name}" for name, record_type in _SERIES_COUNTS.items())
     series = monitor.series.read().groupBy("endpoint_id").agg(*exprs(*by_type))
@@ -93,7 +92,7 @@ def stream_resume_state(spark: SparkSession, data_dir: str, output: str | None =
     """Each endpoint's first request, last request and error count after every event, resumed from its record."""
     records = read_optional_input(spark, data_dir, "endpoint_records")
     job = CounterLog(spark, output or new_folder(spark, "counters"), records)
-    replay(read_input(spark, data_dir, "inference_events"), job.folder, job.stream)
+    replay(spark, data_dir, "inference_events", job.folder, job.stream, parts=2)
     return job.log.read().drop("item", "prediction_total")
 
 
@@ -107,5 +106,5 @@ def _monitor(
 
 def _streamed(spark: SparkSession, data_dir: str, output: str | None, settings: MonitorSettings) -> Monitor:
     monitor = _monitor(spark, data_dir, output, DEFAULT_PROJECT, settings)
-    replay(read_input(spark, data_dir, "inference_events"), monitor.folder, monitor.stream)
+    replay(spark, data_dir, "inference_events", monitor.folder, monitor.stream)
     return monitor

@@ -47,7 +47,7 @@ def feature_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Folds the archive into the table ``baselines``, leaving out the offsets that an earlier run has folded in.
+    """Folds the archive into the table ``baselines``, leaving out the rows that an earlier run has folded in.
 
     ``action`` and ``added_count`` describe the last refresh that touched a row.
     """
@@ -60,5 +60,5 @@ def baseline_refresh(spark: SparkSession, data_dir: str, output: str | None = No
     def fold_in(rows: DataFrame, label: str) -> None:
         table.upsert(profiles.merge_into_baselines(rows, table.read()), label)
 
-    table.apply_once("refresh", read_input(spark, data_dir, "prediction_archive"), fold_in)
+    table.apply_once("refresh", read_input(spark, data_dir, "prediction_archive"), schemas.PREDICTION_KEY, fold_in)
     return table.read().select(*key, "action", "added_count", "counts", "edges")

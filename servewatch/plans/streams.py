@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from servewatch.operators.activity import ONE_SECOND, SlidingWindow
 from servewatch.operators.profiles import baselines_of_kind
 from servewatch.runtime.workspace import new_folder
+from servewatch.sources.archive import stream_archive
 from servewatch.sources.inputs import read_input, read_optional_input, stream_input
 from servewatch.sources.messages import decode_messages
 from servewatch.streaming.feedback import FeedbackMatches
 from servewatch.streaming.live_drift import BatchDriftHistory, HourlyDrift
-from servewatch.streaming.runner import drain, replay, stream_session
+from servewatch.streaming.replay import replay
+from servewatch.streaming.runner import drain, stream_session
 from servewatch.streaming.timeout_batches import TimeoutBatches
 from servewatch.streaming.windows import FailureBursts, FirstRequests, TrafficWindows
 
@@ -41,7 +43,7 @@ def stream_error_bursts(spark: SparkSession, data_dir: str, output: str | None =
 def stream_dedup_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Passes on each request once, so that retries do not inflate the metrics."""
     job = FirstRequests(spark, output or new_folder(spark, "requests"))
-    replay(read_input(spark, data_dir, "inference_events"), job.folder, job.stream)
+    replay(spark, data_dir, "inference_events", job.folder, job.stream)
     return job.table.read().drop("item")
 
 
@@ -57,7 +59,7 @@ def stream_feedback_join(spark: SparkSession, data_dir: str, output: str | None
 def stream_timeout_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each endpoint's batches when one closes as it is full, or an hour after it opened by arrival time."""
     job = TimeoutBatches(spark, output or new_folder(spark, "batches"))
-    replay(read_input(spark, data_dir, "raw_messages"), job.folder, lambda stream: job.stream(decode_messages(stream)))
+    replay(spark, data_dir, "raw_messages", job.folder, lambda stream: job.stream(decode_messages(stream)))
     return job.read()
 
 
@@ -65,21 +67,21 @@ def stream_hourly_drift(spark: SparkSession, data_dir: str, output: str | None =
     """Feature drift per endpoint and hour straight from the event stream, without waiting for the archive."""
     records = read_optional_input(spark, data_dir, "endpoint_records")
     job = HourlyDrift(spark, output or new_folder(spark, "drift"), records, _baselines(spark, data_dir))
-    replay(read_input(spark, data_dir, "inference_events"), job.folder, job.stream)
+    replay(spark, data_dir, "inference_events", job.folder, job.stream)
     return job.table.read().drop("counts")
 
 
 def stream_batch_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follows the archive as it grows and keeps the mean drift of every batch, reading each file once."""
     job = BatchDriftHistory(spark, output or new_folder(spark, "drift"), _baselines(spark, data_dir))
-    replay(read_input(spark, data_dir, "prediction_archive").select(*job.INPUT_COLUMNS), job.folder, job.stream)
+    drain(job.stream(stream_archive(stream_session(spark), f"{data_dir}/prediction_archive.parquet")))
     return job.table.read().drop("histograms")
 
 
 def _traffic_windows(spark: SparkSession, data_dir: str, output: str | None, window: SlidingWindow) -> DataFrame:
     job = TrafficWindows(spark, output or new_folder(spark, "windows"), window)
     drain(job.stream(stream_input(stream_session(spark), data_dir, "inference_events")))
-    return job.table.read()
+    return job.read()
 
 
 def _baselines(spark: SparkSession, data_dir: str) -> DataFrame:

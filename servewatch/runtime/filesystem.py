@@ -1,5 +1,8 @@
 """The few folder operations that Spark's reader and writer lack, on any file system that Hadoop supports."""
 
+import posixpath
+import re
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -20,6 +23,44 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at ``path``."""
+    file_system, location = resolve(spark, path)
+    return file_system.isFile(location)
+
+
+def escape_glob(path: str) -> str:
+    """A glob pattern that matches only this path."""
+    return re.sub(r"([][{}*?,\\])", r"\\\1", path)
+
+
+def staging_path(target: str) -> str:
+    """An unused path beside ``target`` that readers of the folder above do not see."""
+    return f"{posixpath.dirname(target.rstrip('/')) or '.'}/_staging-{uuid.uuid4().hex}"
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a new small file, all or nothing."""
+    staging = staging_path(path)
+    file_system, location = resolve(spark, staging)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    rename(spark, staging, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """Names in ``folder`` that match a glob pattern, greatest first. They are fetched only as far as they are read."""
     file_system, location = resolve(spark, f"{folder}/{pattern}")
@@ -27,6 +68,12 @@ def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator
     return (found[index].getPath().getName() for index in reversed(range(len(found))))
 
 
+def count(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern."""
+    file_system, location = resolve(spark, pattern)
+    return len(file_system.globStatus(location) or [])
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Makes a folder and those above it."""
     file_system, location = resolve(spark, path)
@@ -35,7 +82,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Moves a folder to a path that must not exist yet."""
+    """Moves a file or folder to a path that must not exist yet."""
     file_system, destination = resolve(spark, target)
     file_system.mkdirs(destination.getParent())
     if file_system.exists(destination) or not file_system.rename(resolve(spark, source)[1], destination):

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,8 +22,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="servewatch-"))
-    return context.getCheckpointDir()
+    return _own_folder()
+
+
+@cache
+def _own_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='servewatch-')}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

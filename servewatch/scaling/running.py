@@ -82,12 +82,29 @@ class OrderedScan:
         cuts = rows.where(F.col(key).isin(busy)).approxQuantile(order[0], fractions, 0.25 / slices)
         return cls(key, tuple(order), tuple(busy), tuple(sorted(set(cuts))))
 
+    @property
+    def parts(self) -> list[str]:
+        """The columns of ``sliced`` rows that tell the parts apart, none of which is too large for a task."""
+        return [self.key, _SLICE] if self.cuts else [self.key]
+
+    def is_busy(self) -> Column:
+        """Whether a row's key is a busy one."""
+        return F.col(self.key).isin(*self.busy)
+
+    def with_lookup(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        """Left-joins a table with one row per key. Each slice gets its own copy, so no busy keys need be sought."""
+        if self.cuts:
+            slices = F.when(self.is_busy(), F.sequence(F.lit(0), F.lit(len(self.cuts)))).otherwise(F.array(F.lit(-1)))
+            lookup = lookup.withColumn(_SLICE, F.explode(slices))
+            return self.sliced(rows).join(lookup.hint("merge"), self.parts, "left")
+        return lookup_join(rows, lookup, self.parts, "left")
+
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Marks each row with its slice. Calling this ahead of several scans lets them share one shuffle."""
         if not self.cuts or _SLICE in rows.columns:
             return rows
         cut = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol=self.order[0], outputCol=_SLICE)
-        own_slice = F.when(F.col(self.key).isin(*self.busy), F.col(_SLICE).cast("int")).otherwise(-1)
+        own_slice = F.when(self.is_busy(), F.col(_SLICE).cast("int")).otherwise(-1)
         return cut.transform(rows).withColumn(_SLICE, own_slice)
 
     def running(self, rows: DataFrame, aggregates: Mapping[str, Running], within: Sequence[str] = ()) -> DataFrame:

@@ -1,17 +1,18 @@
-"""The prediction archive on disk: Parquet with one folder per endpoint and batch."""
+"""The prediction archive on disk: Parquet with one folder per endpoint and batch, and an index of the batches."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servewatch.functions.times import utc_date
-from servewatch.operators.archive import distinct_predictions
+from servewatch.operators.archive import distinct_predictions, newest_batches
 from servewatch.runtime import filesystem
 from servewatch.runtime.session import shuffle_partitions
 from servewatch.scaling.joins import with_salt
 from servewatch.schemas import BATCH_KEY, PREDICTION_ARCHIVE, PREDICTION_KEY
-from servewatch.sources.tables import FOLDER_TIME_ZONE, publish, read_parquet
+from servewatch.sources.inputs import stream_table
+from servewatch.sources.tables import FOLDER_TIME_ZONE, publish, read_index, read_parquet, read_partitions
 
 
 def write_archive(predictions: DataFrame, path: str) -> None:
@@ -22,7 +23,7 @@ def write_archive(predictions: DataFrame, path: str) -> None:
     files = with_salt(predictions, BATCH_KEY, spread_by=PREDICTION_KEY, name="file")
     shared = with_salt(files, ["endpoint_id"], spread_by=["batch_timestamp", "file"], name="writer")
     placed = shared.repartition(shuffle_partitions(predictions.sparkSession), "endpoint_id", "writer")
-    publish(placed.select(*predictions.columns), path, partition_by=BATCH_KEY)
+    publish(placed.select(*predictions.columns), path, partition_by=BATCH_KEY, indexed=True)
 
 
 def read_archive(
@@ -30,32 +31,56 @@ def read_archive(
 ) -> DataFrame:
     """The batches stamped from ``start`` up to but excluding ``end``; the files of the others stay unread.
 
-    Reads what ``write_archive`` or the monitor wrote. A missing archive is empty.
+    In what ``write_archive`` or the monitor wrote, their folders are not even listed. A missing archive is empty.
     """
-    archive = read_parquet(spark, path, PREDICTION_ARCHIVE)
-    if start is not None:
-        archive = archive.where(F.col("batch_timestamp") >= start)
-    if end is not None:
-        archive = archive.where(F.col("batch_timestamp") < end)
-    return archive
+    index = read_index(spark, path, PREDICTION_ARCHIVE, BATCH_KEY) if start or end else None
+    if index is None:
+        return read_parquet(spark, path, PREDICTION_ARCHIVE).where(_stamped(start, end))
+    return read_partitions(path, PREDICTION_ARCHIVE, index.where(_stamped(start, end)))
+
+
+def read_newest_batches(
+    spark: SparkSession, path: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """Each endpoint's newest batch of those that ``read_archive`` gives. With an index, no other batch is touched."""
+    index = read_index(spark, path, PREDICTION_ARCHIVE, BATCH_KEY)
+    if index is None:
+        return newest_batches(read_archive(spark, path, start, end))
+    age = "rank() OVER (PARTITION BY endpoint_id ORDER BY batch_timestamp DESC) AS age"
+    newest = index.where(_stamped(start, end)).selectExpr("*", age).where("age = 1").drop("age")
+    return read_partitions(path, PREDICTION_ARCHIVE, newest)
 
 
 def stream_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archive that a monitor writes at ``path``, as a stream of its new files."""
-    reader = spark.readStream.schema(f"{PREDICTION_ARCHIVE}, commit string").options(**FOLDER_TIME_ZONE)
-    return reader.parquet(path).drop("commit")
+    """The archive at ``path``, as plain files or as a monitor writes it, as a stream of its new files."""
+    return stream_table(spark, path, f"{PREDICTION_ARCHIVE}, commit string").drop("commit")
 
 
 def compact_archive(archive: DataFrame, path: str) -> DataFrame:
     """Rewrites an archive as daily files that hold each prediction once, and returns them as read back.
 
-    The source is left alone and the result appears all at once, so a stopped run is simply repeated; one that
-    finished is not done again.
+    The source is left alone. A later run adds whole files with the predictions that ``path`` still lacks, so a run that
+    was stopped is simply repeated, and so is one whose source has grown.
     """
-    spark = archive.sparkSession
+    spark, schema = archive.sparkSession, f"{PREDICTION_ARCHIVE}, batch_date date"
     if not filesystem.exists(spark, path):
-        daily = distinct_predictions(archive).selectExpr("*", f"{utc_date('batch_timestamp')} AS batch_date")
-        # Ranges give even tasks however large a day is, and files whose statistics tell which endpoints they hold.
-        ordered = daily.orderBy("batch_date", *BATCH_KEY, *PREDICTION_KEY)
-        publish(ordered, path, partition_by=["batch_date"])
-    return read_parquet(spark, path, f"{PREDICTION_ARCHIVE}, batch_date date")
+        _write_daily(archive, path)
+    else:
+        held = read_parquet(spark, path, schema).select(F.struct(*PREDICTION_KEY).alias("held"))
+        staging = filesystem.staging_path(path)
+        _write_daily(archive.join(held, F.struct(*PREDICTION_KEY) == F.col("held"), "left_anti"), staging)
+        for day in filesystem.names_descending(spark, staging, "batch_date=*"):
+            for file in filesystem.names_descending(spark, f"{staging}/{day}", "part-*"):
+                filesystem.rename(spark, f"{staging}/{day}/{file}", f"{path}/{day}/{file}")
+    return read_parquet(spark, path, schema)
+
+
+def _write_daily(archive: DataFrame, path: str) -> None:
+    daily = distinct_predictions(archive).selectExpr("*", f"{utc_date('batch_timestamp')} AS batch_date")
+    # Ranges give even tasks however large a day is, and files whose statistics tell which endpoints they hold.
+    publish(daily.orderBy("batch_date", *BATCH_KEY, *PREDICTION_KEY), path, partition_by=["batch_date"])
+
+
+def _stamped(start: datetime | None, end: datetime | None) -> Column:
+    stamp = F.col("batch_timestamp")
+    return (F.lit(True) if start is None else stamp >= start) & (F.lit(True) if end is None else stamp < end)

@@ -24,15 +24,11 @@ class EndpointTable(KeyedTable):
     On disk ``label_cells`` is also spread into columns named ``_<key>``. A new key widens the schema and no column
     is ever dropped. Keys that differ only in case are different columns, so those columns are written and read in
     a case-sensitive session of their own; ``read`` leaves them out and works in any session.
-
-    A sender that puts data in its label keys cannot burst the schema: keys beyond ``max_label_columns`` stay in
-    ``label_cells`` alone, where ``read`` and ``read_attributes`` still find them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, full_every: int = 32, max_label_columns: int = 1_000):
+    def __init__(self, spark: SparkSession, path: str, full_every: int = 32):
         schema = f"{ENDPOINT_RECORDS}, prediction_total bigint, label_cells map<string, string>"
         super().__init__(spark, path, schema, ["endpoint_id"], full_every)
-        self.max_label_columns = max_label_columns
 
     def seed(self, records: DataFrame) -> None:
         """Starts the table from plain endpoint records, unless it has been started before."""
@@ -61,7 +57,7 @@ class EndpointTable(KeyedTable):
         names = wide.columns[len(self.schema) :]
         cells = F.map_from_arrays(F.lit(names), F.array(*map(quoted, names))).cast("map<string, string>")
         in_columns = wide.select("endpoint_id", F.explode(cells).alias("attribute", "value"))
-        return materialize(in_columns.union(_without_column(wide, names)).where("value IS NOT NULL"), self.spark)
+        return materialize(in_columns.where("value IS NOT NULL"), self.spark)
 
     @cached_property
     def _exact_case(self) -> SparkSession:
@@ -71,14 +67,7 @@ class EndpointTable(KeyedTable):
         with scratch_space(self.spark):
             rows = materialize(rows, self._exact_case)
             names = self.label_columns()
-            unseen = _without_column(rows, names).select("attribute").distinct().orderBy("attribute")
-            names += [name for (name,) in unseen.take(max(0, self.max_label_columns - len(names)))]
+            keys = rows.selectExpr("explode(map_keys(label_cells))").distinct().collect()
+            names += sorted({LABEL_PREFIX + key for (key,) in keys}.difference(names))
             cells = (f"try_element_at(label_cells, {literal(name.removeprefix(LABEL_PREFIX))})" for name in names)
             return stage(rows.selectExpr("*", *cells).toDF(*rows.columns, *names), folder)
-
-
-def _without_column(records: DataFrame, columns: list[str]) -> DataFrame:
-    """The entries of ``label_cells``, in long form, that are in none of the ``columns``."""
-    entries = records.selectExpr("endpoint_id", "explode(label_cells) AS (key, value)")
-    attributes = entries.selectExpr("endpoint_id", f"concat('{LABEL_PREFIX}', key) AS attribute", "value")
-    return attributes.where(~F.col("attribute").isin(columns))

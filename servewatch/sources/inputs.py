@@ -1,10 +1,17 @@
 """The input tables of a data folder, each a Parquet file or folder called ``<name>.parquet``."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from servewatch.runtime import filesystem
 from servewatch.schemas import INPUT_TABLES
-from servewatch.sources.tables import read_parquet
+from servewatch.sources.tables import FOLDER_TIME_ZONE, read_parquet
+
+# Session setting: the most bytes of input files in one micro-batch.
+BYTES_PER_MICRO_BATCH = "spark.servewatch.bytesPerMicroBatch"
+DEFAULT_BYTES_PER_MICRO_BATCH = 64 * 2**30
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,7 +26,24 @@ def read_optional_input(spark: SparkSession, data_dir: str, name: str) -> DataFr
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table as a stream of its files, in no particular order; fails if the table is missing."""
-    if not filesystem.exists(spark, f"{data_dir}/{name}.parquet"):
-        raise FileNotFoundError(f"{data_dir}/{name}.parquet")
+    return stream_table(spark, f"{data_dir}/{name}.parquet", INPUT_TABLES[name])
+
+
+def stream_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet file or folder as a stream of bounded micro-batches. Files may be added, but must never change."""
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(path)
+    reader = file_stream(spark, schema).option("maxBytesPerTrigger", bytes_per_micro_batch(spark))
+    folder, name = posixpath.split(filesystem.escape_glob(path.rstrip("/")))
     # A file stream accepts the path of a single file only in the form of a glob pattern.
-    return spark.readStream.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{folder or '.'}/{{{name}}}" if filesystem.is_file(spark, path) else path)
+
+
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of new files. By default Spark would pass over those that are a week older than the newest."""
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", **FOLDER_TIME_ZONE)
+
+
+def bytes_per_micro_batch(spark: SparkSession) -> int:
+    """The session's limit for the input of one micro-batch."""
+    return int(spark.conf.get(BYTES_PER_MICRO_BATCH, str(DEFAULT_BYTES_PER_MICRO_BATCH)))

@@ -3,40 +3,51 @@
 Every write goes to a hidden folder and becomes visible by one rename, as Spark's own stream checkpoints do.
 It carries a *label* that names the unit of work, and a label that is already there is not written again.
 Nothing is ever overwritten or deleted. A table has one writer at a time.
+
+An *indexed* write also stores the list of its partitions, so that a reader can choose some without listing the rest.
 """
 
-import posixpath
 import re
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from servewatch.functions import quoted
 from servewatch.runtime import filesystem
 from servewatch.runtime.session import run_together
+from servewatch.runtime.workspace import materialize
+from servewatch.scaling.joins import lookup_join
 from servewatch.scaling.sizing import source_bytes
 
 # Timestamps in folder names are UTC for every writer and reader.
 FOLDER_TIME_ZONE = {"timeZone": "UTC"}
 
+_INDEX = "_index"
+
+# In the name of a partition folder: the characters that are written as %XX, and what stands for null or empty text.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-def stage(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Callable[[], None]:
+
+def stage(rows: DataFrame, path: str, partition_by: Sequence[str] = (), indexed: bool = False) -> Callable[[], None]:
     """Writes ``rows`` out of sight and returns the call that makes them appear at ``path``, which must be free."""
     spark = rows.sparkSession
     if filesystem.exists(spark, path):
         raise FileExistsError(path)
-    staging = f"{posixpath.dirname(path.rstrip('/')) or '.'}/_staging-{uuid.uuid4().hex}"
-    writer = rows.write.options(**FOLDER_TIME_ZONE, **filesystem.NO_SUCCESS_MARKER)
-    writer.parquet(staging, partitionBy=list(partition_by))
+    staging = filesystem.staging_path(path)
+    options = FOLDER_TIME_ZONE | filesystem.NO_SUCCESS_MARKER
+    rows.write.options(**options).parquet(staging, partitionBy=list(partition_by))
+    if indexed:
+        rows.select(*partition_by).distinct().write.options(**options).parquet(f"{staging}/{_INDEX}/partitions")
     return partial(filesystem.rename, spark, staging, path)
 
 
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = (), indexed: bool = False) -> None:
     """Writes ``rows`` to ``path``, all or nothing. Fails if the path is taken."""
-    commit = stage(rows, path, partition_by)
+    commit = stage(rows, path, partition_by, indexed)
     commit()
 
 
@@ -60,6 +71,37 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).options(**FOLDER_TIME_ZONE).parquet(path).selectExpr(*map(quoted, schema.names))
 
 
+def read_index(spark: SparkSession, path: str, schema: StructType | str, columns: Sequence[str]) -> DataFrame | None:
+    """One row per partition folder of a table: its ``columns`` and the ``commit`` it is in, if any, else empty text.
+
+    There is none unless every write to the table was indexed.
+    """
+    indexes = f"{filesystem.escape_glob(path)}/{_INDEX}/partitions"
+    if not filesystem.exists(spark, f"{path}/{_INDEX}"):
+        commits = f"{filesystem.escape_glob(path)}/commit=*"
+        indexes = f"{commits}/{_INDEX}/partitions"
+        if not 0 < filesystem.count(spark, commits) <= filesystem.count(spark, indexes):
+            return None
+    index = spark.read.schema(StructType([_as_struct(schema)[name] for name in columns])).parquet(indexes)
+    return index.withColumn("commit", F.regexp_extract("_metadata.file_path", f"/commit=([^/]+)/{_INDEX}/", 1))
+
+
+def read_partitions(path: str, schema: StructType | str, chosen: DataFrame) -> DataFrame:
+    """The partitions named by some rows of ``read_index``. No other folder is listed or opened."""
+    spark, schema = chosen.sparkSession, _as_struct(schema)
+    columns = chosen.drop("commit").schema
+    folders = []
+    for commit, *values in chosen.selectExpr("commit", *map(_as_folder_value, columns)).collect():
+        names = [f"commit={commit}"] if commit and not path.endswith(f"/commit={commit}") else []
+        for column, value in zip(columns.names, values):
+            names.append(f"{column}={_ESCAPED.sub(lambda match: f'%{ord(match[0]):02X}', value or _NO_VALUE)}")
+        folders.append(filesystem.escape_glob("/".join([path, *names])))
+    if not folders:
+        return empty_table(spark, schema)
+    reader = spark.read.schema(schema).options(basePath=path, **FOLDER_TIME_ZONE)
+    return reader.parquet(*folders).selectExpr(*map(quoted, schema.names))
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in _as_struct(schema))
@@ -69,11 +111,24 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 class AppendTable:
     """A table that only grows. Each append is a folder ``commit=<label>``, so any Parquet reader can read it."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+        indexed: bool = False,
+    ):
         self.spark = spark
         self.path = path
         self.schema = _as_struct(schema)
         self.partition_by = partition_by
+        self.indexed = indexed
+
+    def last_label(self) -> str | None:
+        """The greatest label of a complete append, if there is any."""
+        name = next(filesystem.names_descending(self.spark, self.path, "commit=*"), None)
+        return name and name.removeprefix("commit=")
 
     def has(self, label: str) -> bool:
         """Whether the append with this label is complete."""
@@ -82,12 +137,20 @@ class AppendTable:
     def append(self, rows: DataFrame, label: str) -> None:
         """Adds ``rows``, unless an append with this label is already complete."""
         if not self.has(label):
-            publish(rows.selectExpr(*self.schema.names), self._folder(label), self.partition_by)
+            publish(rows.selectExpr(*self.schema.names), self._folder(label), self.partition_by, self.indexed)
 
     def read(self, label: str | None = None) -> DataFrame:
         """The rows of all complete appends, or of the one with this label."""
         return read_parquet(self.spark, self.path if label is None else self._folder(label), self.schema)
 
+    def read_around(self, wanted: DataFrame, but: str) -> DataFrame:
+        """The partitions whose values are among the rows of ``wanted``, of all appends ``but`` the one so labelled."""
+        index = read_index(self.spark, self.path, self.schema, self.partition_by)
+        whole = StructType([*self.schema, StructField("commit", StringType())])
+        candidates = read_parquet(self.spark, self.path, whole) if index is None else index
+        chosen = lookup_join(candidates.where(F.col("commit") != but), wanted, self.partition_by, "left_semi")
+        return chosen.select(*self.schema.names) if index is None else read_partitions(self.path, self.schema, chosen)
+
     def _folder(self, label: str) -> str:
         return f"{self.path}/commit={_checked(label)}"
 
@@ -122,6 +185,14 @@ class KeyedTable:
         """The current rows. Later upserts do not change the returned frame."""
         return self._merged(self._live_versions())
 
+    def read_for(self, touched: DataFrame, time: str) -> DataFrame:
+        """The current rows of the keys in ``touched``. Files older than their key column ``time`` are skipped."""
+        if not self.exists():
+            return self.read()
+        (oldest,) = touched.selectExpr(f"coalesce(unix_micros(min({time})), 0)").first()
+        recent = self.read().where(f"{time} >= timestamp_micros({oldest})")
+        return lookup_join(recent, touched.select(*self.key), self.key, "left_semi")
+
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Replaces or inserts ``rows``, one per key, unless an upsert with this label is already complete."""
         if not self.has(label):
@@ -140,30 +211,37 @@ class KeyedTable:
                 rows, kind = rows.unionByName(current.join(rows, self.key, "left_anti")), "full"
         return self._stage(rows, f"{self.path}/version={number:010d}.{kind}.{_checked(label)}")
 
-    def apply_once(self, purpose: str, rows: DataFrame, apply: Callable[[DataFrame, str], None]) -> None:
-        """Calls ``apply`` with those ``rows`` whose ``seq`` no earlier call for this purpose spanned, if there are any.
+    def apply_once(
+        self, purpose: str, rows: DataFrame, key: Sequence[str], apply: Callable[[DataFrame, str], None]
+    ) -> None:
+        """Calls ``apply`` with those ``rows`` that no earlier call for this purpose took in, if there are any.
 
-        ``apply`` must upsert under the label that it is given, and the span is recorded before it starts. A job may
-        then be rerun on the same input or on one that has grown, also after a failure, and counts nothing twice.
+        Rows with equal ``key`` are copies, and each copy is taken in once. ``apply`` must upsert under the label that
+        it is given, and the keys are recorded before it starts. A job may then be rerun on the same input or on one
+        that has grown anywhere, also after a failure, and neither loses a row nor counts one twice.
         """
-        spans = f"{self.path}/_spans/{_checked(purpose)}"
-
-        def finish(first: int, last: int) -> None:
-            label = f"{purpose}_{first}_{last}"
-            if not self.has(label):
-                apply(rows.where(f"seq BETWEEN {first} AND {last}"), label)
-            filesystem.rename(self.spark, f"{spans}/begun/{first}_{last}", f"{spans}/done/{first}_{last}")
-
-        for state in ("done", "begun"):
-            for name in filesystem.names_descending(self.spark, f"{spans}/{state}", "*"):
-                first, last = map(int, name.split("_"))
-                if state == "begun":
-                    finish(first, last)
-                rows = rows.where(f"seq NOT BETWEEN {first} AND {last}")
-        first, last = rows.selectExpr("min(seq)", "max(seq)").first()
-        if first is not None:
-            filesystem.make_folder(self.spark, f"{spans}/begun/{first}_{last}")
-            finish(first, last)
+        keyed = rows.withColumn("_key", F.struct(*key))
+        present = keyed.groupBy("_key").agg(F.count("*").alias("_copies"))
+        taken = AppendTable(self.spark, f"{self.path}/_taken/{_checked(purpose)}", present.schema)
+
+        def recorded_rows(label: str) -> DataFrame:
+            once = lookup_join(keyed, taken.read(label), ["_key"]).dropDuplicates(["_key"])
+            return materialize(once.selectExpr("*", "explode(sequence(1, _copies)) AS _copy").select(*rows.columns))
+
+        last = taken.last_label()
+        if last is None:
+            if not rows.isEmpty():
+                taken.append(present, f"{purpose}-{0:010d}")
+                apply(rows, taken.last_label())
+            return
+        if not self.has(last):
+            apply(recorded_rows(last), last)
+        balance = present.union(taken.read().selectExpr("_key", "-_copies")).groupBy("_key")
+        new = materialize(balance.agg(F.sum("_copies").alias("_copies")).where("_copies > 0"))
+        if not new.isEmpty():
+            label = f"{purpose}-{int(last.rpartition('-')[2]) + 1:010d}"
+            taken.append(new, label)
+            apply(recorded_rows(label), label)
 
     def _stage(self, rows: DataFrame, folder: str) -> Callable[[], None]:
         return stage(rows, folder)
@@ -196,6 +274,12 @@ def _as_struct(schema: StructType | str) -> StructType:
     return schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
 
 
+def _as_folder_value(column: StructField) -> str:
+    if isinstance(column.dataType, TimestampType):
+        return f"string(timestampadd(MICROSECOND, unix_micros({column.name}), TIMESTAMP_NTZ '1970-01-01 00:00:00'))"
+    return f"string({column.name})"
+
+
 def _checked(label: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
         raise ValueError(f"a label may hold only letters, digits, '-' and '_', not {label!r}")

@@ -35,6 +35,7 @@ class CounterLog:
         known = self._counters.read()
         start = known.unionByName(self._restored.join(known, "endpoint_id", "left_anti"), allowMissingColumns=True)
         requests = materialize(batch, self.spark)
-        self.log.append(resume_counters(with_counters(requests, arrival_scan(requests)), start), label)
+        scan = arrival_scan(requests)
+        self.log.append(resume_counters(with_counters(scan.sliced(requests), scan), start, scan), label)
         latest = self.log.read(label).groupBy("endpoint_id").agg(*exprs(f"{FINAL_COUNTERS} AS counters"))
         self._counters.upsert(latest.selectExpr("endpoint_id", "counters.*"), label)

@@ -1,14 +1,11 @@
 """Matching the stream of predictions with the stream of true outcomes. Either side may arrive first."""
 
 import math
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from servewatch.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, SECONDS_PER_HOUR, micros_between, utc_date
+from servewatch.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between, utc_date
 from servewatch.operators.outcomes import usable_feedback
 from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
@@ -28,60 +25,40 @@ _PAIR_FIELDS = """
 class FeedbackMatches:
     """Appends to ``table`` each prediction together with each true outcome that follows it soon enough.
 
-    With ``max_lateness``, such as ``"2 days"``, this is Spark's stream-stream join, which drops later rows and suits
-    short triggers. Without it no row is ever dropped. The state store would then have to hold all traffic for good,
-    so rows are kept in daily Parquet folders, and a micro-batch reads only the days that it can match.
+    No row is dropped, however late it comes. Spark's stream-stream join would then have to hold all traffic in its
+    state for good, so rows are kept in daily Parquet folders, and a micro-batch opens only the days that it can match.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        max_delay_seconds: int = 2 * SECONDS_PER_DAY,
-        max_lateness: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, max_delay_seconds: int = 2 * SECONDS_PER_DAY):
         self.spark = spark
         self.folder = folder
         self.max_delay_seconds = max_delay_seconds
-        self.max_lateness = max_lateness
         self.table = AppendTable(spark, f"{folder}/matches", f"{_PAIR_FIELDS}, delay_micros bigint")
         either_side = f"{_PAIR_FIELDS}, event_time timestamp, labeled_at timestamp, day date"
-        self._seen = AppendTable(spark, f"{folder}/seen", either_side, partition_by=["day"])
+        self._seen = AppendTable(spark, f"{folder}/seen", either_side, partition_by=["day"], indexed=True)
 
     def stream(self, predictions: DataFrame, feedback: DataFrame) -> DataStreamWriter:
         """The streaming job. Copies of a row on either side add nothing."""
         predictions, feedback = predictions.select(*_PREDICTION), usable_feedback(feedback).select(*_FEEDBACK)
-        if self.max_lateness:
-            matches = self._join_streams(predictions, feedback)
-            return for_each_batch(matches, self.folder, self.table.append, self.table)
         both = predictions.unionByName(feedback, allowMissingColumns=True)
         dated = both.selectExpr("*", f"{utc_date('coalesce(event_time, labeled_at)')} AS day")
         return for_each_batch(dated.select(*self._seen.schema.names), self.folder, self._process, self._seen)
 
-    def _join_streams(self, predictions: DataFrame, feedback: DataFrame) -> DataFrame:
-        predictions = _thin_out_copies(predictions).withWatermark("event_time", self.max_lateness).distinct()
-        feedback = _thin_out_copies(feedback).withWatermark("labeled_at", self.max_lateness).distinct()
-        # Spark evicts state by a bound in interval form. Intervals stretch with daylight saving time, so this bound
-        # is a generous one and the exact one follows.
-        generous = f"INTERVAL {self.max_delay_seconds + 2 * SECONDS_PER_HOUR} SECONDS"
-        pairs = predictions.join(feedback, list(OUTCOME_KEY))
-        return self._timely(pairs.where(f"labeled_at >= event_time AND labeled_at <= event_time + {generous}"))
-
     def _process(self, batch: DataFrame, label: str) -> None:
         new = materialize(batch.distinct(), self.spark)
-        earlier = self._earlier_rows(new)
+        earlier = self._earlier_rows(new, label)
         if not earlier.isEmpty():
             new = materialize(new.subtract(earlier))
         pairs = _pairs(new, new.union(earlier)).union(_pairs(earlier, new))
         self.table.append(self._timely(pairs), label)
         self._seen.append(new.hint("rebalance", "day"), label)
 
-    def _earlier_rows(self, new: DataFrame) -> DataFrame:
+    def _earlier_rows(self, new: DataFrame, label: str) -> DataFrame:
         """The stored rows that could match, or be the original of, one of the ``new`` rows."""
         reach = math.ceil(self.max_delay_seconds / SECONDS_PER_DAY)
-        days = new.select("day").distinct().selectExpr(f"explode(sequence(day - {reach}, day + {reach}))").distinct()
-        nearby = self._seen.read().where(F.col("day").isin([day for (day,) in days.collect()]))
-        related = lookup_join(nearby, new.select(*OUTCOME_KEY).distinct(), OUTCOME_KEY, "left_semi", ARRIVAL)
+        days = new.select("day").distinct().selectExpr(f"explode(sequence(day - {reach}, day + {reach})) AS day")
+        nearby = self._seen.read_around(days, but=label)
+        related = lookup_join(nearby, new.select(*OUTCOME_KEY).distinct(), OUTCOME_KEY, "left_semi")
         return materialize(related.select(*new.columns))
 
     def _timely(self, pairs: DataFrame) -> DataFrame:
@@ -92,14 +69,5 @@ class FeedbackMatches:
 def _pairs(with_predictions: DataFrame, with_feedback: DataFrame) -> DataFrame:
     predictions = with_predictions.where("feedback_id IS NULL").select(*_PREDICTION)
     feedback = with_feedback.where("feedback_id IS NOT NULL").select(*_FEEDBACK)
-    return lookup_join(predictions, feedback, OUTCOME_KEY, spread_by=ARRIVAL)
-
-
-def _thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drops the copies within each Arrow batch. On a stream, ``distinct`` alone would shuffle all to one task."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+    # The key is nearly unique, so a search for busy ones would cost as much as the join. Spark splits a rare one.
+    return lookup_join(predictions, feedback, OUTCOME_KEY)

@@ -58,7 +58,7 @@ class HourlyDrift:
             lambda: materialize(count_histograms(predictions, self.baselines, ["endpoint_id"], by=["hour_start"])),
             lambda: self._generated.upsert(naming.generated_name_updates(names), label),
         )
-        stored = _stored_rows(self.table, fresh, "hour_start").selectExpr(*fresh.columns)
+        stored = self.table.read_for(fresh, "hour_start").selectExpr(*fresh.columns)
         merged = _add_histograms(fresh.unionByName(stored), self.table.key)
         self.table.upsert(compare_with_baselines(merged, self.baselines), label)
 
@@ -85,7 +85,7 @@ class BatchDriftHistory:
 
     def _process(self, batch: DataFrame, label: str) -> None:
         rows = materialize(batch, self.spark)
-        stored = _stored_rows(self.table, rows.select(*BATCH_KEY).distinct(), "batch_timestamp")
+        stored = self.table.read_for(rows.select(*BATCH_KEY).distinct(), "batch_timestamp")
         fresh = count_histograms(rows, self.baselines, ["endpoint_id"], by=["batch_timestamp"])
         histograms = fresh.unionByName(stored.selectExpr(*BATCH_KEY, "inline(histograms)"))
         merged = materialize(_add_histograms(histograms, [*BATCH_KEY, "feature"]))
@@ -100,15 +100,6 @@ class BatchDriftHistory:
         self.table.upsert(history.selectExpr("*", "coalesce(array_size(histograms), 0) AS measured_features"), label)
 
 
-def _stored_rows(table: KeyedTable, touched: DataFrame, time: str) -> DataFrame:
-    """The table's rows for the keys in ``touched``. The time bound lets the scan skip files of older history."""
-    if not table.exists():
-        return table.read()
-    (oldest,) = touched.selectExpr(f"coalesce(unix_micros(min({time})), 0)").first()
-    recent = table.read().where(f"{time} >= timestamp_micros({oldest})")
-    return lookup_join(recent, touched.select(*table.key), table.key, "left_semi")
-
-
 def _add_histograms(histograms: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Adds up the at most two histograms of each key, the stored one and the new one."""
     sums = exprs("sum(value_count) AS value_count", f"{sum_histograms('collect_list(counts)')} AS counts")

@@ -1,8 +1,9 @@
 """The monitor: inference events in; endpoint table, metric time series, prediction archive and rejects out.
 
 One step, ``Monitor._apply``, serves the stream and the backfill. It is made of batch operators that split busy
-endpoints, which a per-key state function could not do. What must be remembered between steps is small: counters
-and feature names live in the endpoint table, and the totals of each window in Spark's state store.
+endpoints, which a per-key state function could not do. What must be remembered between steps lives in tables:
+counters and feature names in the endpoint table, and the totals of each window in daily folders. So streams and
+backfills continue each other, an event may be any amount late, and no executor holds state that grows.
 """
 
 from dataclasses import dataclass
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from servewatch import schemas
+from servewatch.functions import exprs
+from servewatch.functions.times import utc_date
 from servewatch.operators import activity, batching
 from servewatch.operators.endpoints import updated_records
 from servewatch.operators.events import checked_requests, rejected_events
@@ -19,6 +22,7 @@ from servewatch.operators.series import to_series
 from servewatch.runtime.session import run_together
 from servewatch.runtime.workspace import materialize, scratch_space
 from servewatch.scaling.joins import lookup_join
+from servewatch.scaling.running import OrderedScan
 from servewatch.sources.endpoint_table import EndpointTable
 from servewatch.sources.tables import AppendTable
 from servewatch.streaming.runner import for_each_batch
@@ -26,22 +30,20 @@ from servewatch.streaming.runner import for_each_batch
 
 @dataclass(frozen=True)
 class MonitorSettings:
-    """What the monitor computes and writes.
-
-    ``max_lateness`` (such as ``"2 days"``) lets the stream forget older windows. A later event is still archived
-    and counted, but its window metrics see only its own micro-batch. Without it windows are kept for good.
-    """
+    """What the monitor computes and writes."""
 
     window: activity.SlidingWindow = activity.ONE_SECOND
     sample_every: int = activity.DEFAULT_SAMPLE_EVERY
     batches: batching.BatchLimits = batching.ARCHIVE_BATCHES
-    max_lateness: str | None = None
     write_series: bool = True
     write_archive: bool = True
 
 
 DEFAULT_SETTINGS = MonitorSettings()
 
+_WINDOWS = "endpoint_id string, window_end timestamp, window_count bigint, window_latency decimal(38, 0), day date"
+_WINDOW_DAY = f"{utc_date('window_end')} AS day"
+
 
 class Monitor:
     """The tables of one project under ``root``, and the two ways to feed them."""
@@ -52,61 +54,62 @@ class Monitor:
         self.folder = folder = f"{root}/{project}"
         self.endpoints = EndpointTable(spark, f"{folder}/endpoints")
         self.series = AppendTable(spark, f"{folder}/series", schemas.METRIC_SERIES, ["record_type", "event_date"])
-        self.archive = AppendTable(spark, f"{folder}/archive", schemas.PREDICTION_ARCHIVE, schemas.BATCH_KEY)
+        self.archive = AppendTable(
+            spark, f"{folder}/archive", schemas.PREDICTION_ARCHIVE, schemas.BATCH_KEY, indexed=True
+        )
         self.rejects = AppendTable(spark, f"{folder}/rejects", schemas.REJECTS)
+        self._windows = AppendTable(spark, f"{folder}/windows", _WINDOWS, ["day"], indexed=True)
 
     def stream(self, events: DataFrame) -> DataStreamWriter:
         """The streaming job for typed events or decoded messages, whose micro-batches must come in ``seq`` order."""
-        requests = checked_requests(events)
-        lateness = self.settings.max_lateness
-        timely = requests.withWatermark("event_time", lateness) if lateness else requests
-        # In update mode each micro-batch then brings its requests and the new totals of the windows they touch.
-        totals = activity.window_totals(activity.window_contributions(timely, self.settings.window))
-        both = requests.unionByName(totals, allowMissingColumns=True)
-        return for_each_batch(both, self.folder, self._process_micro_batch, self.endpoints, mode="update")
 
-    def backfill(self, events: DataFrame) -> None:
-        """Processes stored events in one step. Offsets that an earlier backfill spanned are not processed again."""
-        with scratch_space(self.spark):
-            self.endpoints.apply_once("backfill", events, self._process_stored)
+        def process(batch: DataFrame, label: str) -> None:
+            # Spark prunes no columns of a micro-batch, and would decode its messages again for every use.
+            self._apply(materialize(batch, self.spark), label)
 
-    def _process_stored(self, events: DataFrame, label: str) -> None:
-        self._apply(materialize(checked_requests(events)), label)
+        return for_each_batch(checked_requests(events), self.folder, process, self.endpoints)
 
-    def _process_micro_batch(self, batch: DataFrame, label: str) -> None:
-        batch = materialize(batch, self.spark)
-        totals = batch.where("window IS NOT NULL").select("endpoint_id", "window", "window_count", "window_latency")
-        self._apply(batch.where("seq IS NOT NULL").drop(*totals.columns[1:]), label, totals)
+    def backfill(self, events: DataFrame) -> None:
+        """Processes, in one step, those of the stored events that no earlier backfill has processed."""
+        key = [name for name in schemas.ARRIVAL if name in events.columns]
+        with scratch_space(self.spark):
+            self.endpoints.apply_once(
+                "backfill", events, key, lambda new, label: self._apply(checked_requests(new), label)
+            )
 
-    def _apply(self, requests: DataFrame, label: str, window_totals: DataFrame | None = None) -> None:
+    def _apply(self, requests: DataFrame, label: str) -> None:
         """The endpoint table is committed last, so a step that is repeated starts from the same state as before."""
         settings = self.settings
-        identified = requests.where("endpoint_id IS NOT NULL")
+        identified = requests.where("function_uri IS NOT NULL AND model IS NOT NULL")
         touched = identified.select("endpoint_id").distinct()
-        records, _ = run_together(
+        records, scan, _ = run_together(
             self.spark,
             lambda: materialize(lookup_join(self.endpoints.read(), touched, ["endpoint_id"], "left_semi")),
+            lambda: activity.arrival_scan(identified),
             lambda: self.rejects.append(rejected_events(requests), label),
         )
-        tracked = materialize(self._track(identified, records, window_totals))
-        writes = [lambda: self.endpoints.stage(updated_records(records, tracked), label)]
+        tracked = materialize(self._track(identified, records, scan, label))
+        totals = activity.window_totals(tracked, settings.window).selectExpr("*", _WINDOW_DAY)
+        writes = [
+            lambda: self.endpoints.stage(updated_records(records, tracked), label),
+            lambda: self._windows.append(totals, label),
+        ]
         if settings.write_series:
-            writes.append(lambda: self.series.append(to_series(tracked, settings.sample_every), label))
+            writes.append(lambda: self.series.append(self._clustered(to_series(tracked, settings.sample_every)), label))
         if settings.write_archive:
-            writes.append(lambda: self.archive.append(batching.to_archive_rows(tracked, settings.batches), label))
+            writes.append(lambda: self.archive.append(batching.to_archive_rows(tracked, settings.batches, scan), label))
         commit_endpoints, *_ = run_together(self.spark, *writes)
         commit_endpoints()
 
-    def _track(self, requests: DataFrame, records: DataFrame, window_totals: DataFrame | None) -> DataFrame:
+    def _track(self, requests: DataFrame, records: DataFrame, scan: OrderedScan, label: str) -> DataFrame:
         """Stamps requests with all that depends on what came before: counters, window totals, batches and names."""
-        settings = self.settings
-        scan, names, earlier_windows = run_together(
+        settings, sliced = self.settings, scan.sliced(requests)
+        names, earlier_windows = run_together(
             self.spark,
-            lambda: activity.arrival_scan(requests),
             lambda: resolve_feature_names(requests, records),
-            lambda: None if window_totals is None else self._earlier_windows(requests, window_totals),
+            lambda: self._earlier_windows(sliced, scan, label),
         )
-        tracked = activity.with_counters(scan.sliced(requests), scan)
+        tracked = activity.with_counters(sliced.drop("payload"), scan)
         tracked = activity.with_window_totals(tracked, scan, settings.window)
         if settings.write_archive:
             tracked = batching.with_buckets(tracked, scan, settings.batches)
@@ -115,10 +118,20 @@ class Monitor:
         if earlier_windows is not None:
             tracked = activity.resume_windows(tracked, earlier_windows)
         start = names.join(records.select("endpoint_id", *activity.COUNTERS), "endpoint_id", "full")
-        return activity.resume_counters(tracked, start)
-
-    def _earlier_windows(self, requests: DataFrame, totals: DataFrame) -> DataFrame:
-        """What earlier micro-batches put in the windows of this one: the new totals without its own requests."""
-        own = activity.window_contributions(requests, self.settings.window)
-        taken_out = own.selectExpr("endpoint_id", "window", "-window_count", "-window_latency")
-        return materialize(activity.window_totals(totals.union(taken_out)).where("window_count > 0"))
+        return activity.resume_counters(tracked, start, scan)
+
+    def _earlier_windows(self, sliced: DataFrame, scan: OrderedScan, label: str) -> DataFrame | None:
+        """What other steps put in the windows of this one, once for each part of the scan that needs it."""
+        if self._windows.last_label() is None:
+            return None
+        key = ["endpoint_id", "window_end"]
+        windows = activity.in_windows(sliced.where("prediction_count > 0"), self.settings.window)
+        needed = materialize(windows.selectExpr(*scan.parts, "window_end", _WINDOW_DAY).distinct())
+        stored = self._windows.read_around(needed.select("day").distinct(), but=label)
+        totals = stored.groupBy(*key).agg(*exprs(*(f"sum({name}) AS {name}" for name in activity.WINDOW_TOTALS)))
+        return lookup_join(needed.drop("day"), totals, key)
+
+    def _clustered(self, series: DataFrame) -> DataFrame:
+        """Few and even files per folder, in which a reader finds one endpoint's span of time by their statistics."""
+        folders = self.series.partition_by
+        return series.hint("rebalance", *folders).sortWithinPartitions(*folders, "endpoint_id", "event_time")

@@ -1,16 +1,13 @@
-"""Starting streams, and replaying a stored table through one."""
+"""Starting streams whose micro-batches write to tables exactly once."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from servewatch.runtime import filesystem
 from servewatch.runtime.session import fork_session, shuffle_partitions
 from servewatch.runtime.workspace import scratch_space
-from servewatch.scaling.sizing import use_all_cores
-from servewatch.sources.tables import AppendTable, KeyedTable, publish
+from servewatch.sources.tables import AppendTable, KeyedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -59,26 +56,3 @@ def for_each_batch(
 def drain(writer: DataStreamWriter) -> None:
     """Starts a stream from its checkpoint, processes everything that is there, and stops."""
     writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def replay(table: DataFrame, folder: str, job: Callable[[DataFrame], DataStreamWriter], deliveries: int = 2) -> None:
-    """Runs a streaming ``job`` over a stored table as if its rows were arriving now, in ``seq`` order.
-
-    Stored files are in no particular order, so the table is cut into consecutive ranges of ``seq``. Each range is
-    delivered in turn to ``<folder>/inbox``, and the job is restarted from its checkpoint for each. A folder serves
-    one table: replaying into it again only finishes what is left.
-    """
-    spark = table.sparkSession
-    waiting, inbox = f"{folder}/undelivered", f"{folder}/inbox"
-    if not filesystem.exists(spark, waiting):
-        cuts = table.approxQuantile("seq", [part / deliveries for part in range(1, deliveries + 1)], 0.01)[:-1]
-        number = " + ".join(["0", *(f"int(seq > {math.floor(cut)})" for cut in cuts)])
-        numbered = use_all_cores(table, by=["seq"]).selectExpr("*", f"lpad({number}, 6, '0') AS delivery")
-        publish(numbered, waiting, partition_by=["delivery"])
-    writer = job(stream_session(spark).readStream.schema(table.schema).parquet(f"{inbox}/*"))
-    undelivered = sorted(filesystem.names_descending(spark, waiting, "delivery=*"))
-    if not undelivered:
-        drain(writer)
-    for name in undelivered:
-        filesystem.rename(spark, f"{waiting}/{name}", f"{inbox}/{name.removeprefix('delivery=')}")
-        drain(writer)

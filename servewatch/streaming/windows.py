@@ -1,16 +1,19 @@
-"""Streaming aggregations on Spark's own state store.
+"""Streaming aggregations that are exact however late a row comes.
 
-The windowed jobs take ``max_lateness``, such as ``"2 days"``. With it, older state is dropped, and so are rows that
-come later than that. Without it no row is ever dropped and the state, which lives on disk, keeps growing.
+The windowed jobs keep no state on the executors, where it would grow for good. Each micro-batch is summed up on its
+own and merged with the stored rows of the windows that it touches.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from servewatch.functions import exprs
-from servewatch.functions.times import MICROS_PER_SECOND, micros_between
+from servewatch.functions.times import MICROS_PER_SECOND, floor_time, micros_between
 from servewatch.operators.activity import LATENCY_TOTAL, SlidingWindow
 from servewatch.operators.events import endpoint_requests, valid_requests
+from servewatch.runtime.workspace import materialize
 from servewatch.sources.tables import AppendTable, KeyedTable
 from servewatch.streaming.runner import for_each_batch
 
@@ -20,30 +23,32 @@ class TrafficWindows:
 
     SCHEMA = """
         endpoint_id string, window_start timestamp,
-        prediction_count bigint, request_count bigint, latency_avg double, latency_max bigint
+        prediction_count bigint, request_count bigint, latency_total decimal(38, 0), latency_max bigint
     """
 
-    def __init__(self, spark: SparkSession, folder: str, window: SlidingWindow, max_lateness: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, window: SlidingWindow):
         self.window = window
-        self.max_lateness = max_lateness
         self.folder = folder
         self.table = KeyedTable(spark, f"{folder}/windows", self.SCHEMA, ["endpoint_id", "window_start"])
 
     def stream(self, events: DataFrame) -> DataStreamWriter:
-        """The streaming job. Each task adds up its rows first, so a busy endpoint sends one row per window and task."""
-        figures = exprs(
-            "sum(prediction_count) AS prediction_count",
-            "count(*) AS request_count",
-            f"double(sum({LATENCY_TOTAL})) / sum(prediction_count) AS latency_avg",
-            "max(latency) AS latency_max",
-        )
-        windows = (
-            _watermarked(valid_requests(events).where("prediction_count > 0"), "event_time", self.max_lateness)
-            .groupBy("endpoint_id", self.window.of("event_time"))
-            .agg(*figures)
-            .selectExpr("*", "window.start AS window_start")
+        """The streaming job."""
+        requests = valid_requests(events).where("prediction_count > 0").select("*", self.window.of("event_time"))
+        added = requests.selectExpr(
+            "endpoint_id",
+            "window.start AS window_start",
+            "prediction_count",
+            "1 AS request_count",
+            f"{LATENCY_TOTAL} AS latency_total",
+            "latency AS latency_max",
         )
-        return for_each_batch(windows, self.folder, self.table.upsert, self.table, mode="update")
+        merges = {"prediction_count": "sum", "request_count": "sum", "latency_total": "sum", "latency_max": "max"}
+        return _merge_into(self.table, added, merges, self.folder)
+
+    def read(self) -> DataFrame:
+        """The windows so far, with their mean latency per prediction."""
+        mean = "double(latency_total) / prediction_count AS latency_avg"
+        return self.table.read().selectExpr("* EXCEPT (latency_total, latency_max)", mean, "latency_max")
 
 
 class FailureBursts:
@@ -57,46 +62,36 @@ class FailureBursts:
         endpoint_id string, slot timestamp,
         burst_start timestamp, burst_end timestamp, failure_count bigint, error_events bigint
     """
+    _MERGES = {"burst_start": "min", "burst_end": "max", "failure_count": "sum", "error_events": "sum"}
 
-    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 60, max_lateness: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 60):
         self.gap_seconds = gap_seconds
-        self.max_lateness = max_lateness
         self.folder = folder
         self._slots = KeyedTable(spark, f"{folder}/slots", self.SCHEMA, ["endpoint_id", "slot"])
 
     def stream(self, events: DataFrame) -> DataStreamWriter:
         """The streaming job."""
         failures = endpoint_requests(events).where("reject_reason IS NOT NULL AND event_time IS NOT NULL")
-        summary = exprs(
-            "min(event_time) AS burst_start",
-            "max(event_time) AS burst_end",
-            "count(*) AS failure_count",
-            "count_if(reject_reason = 'error') AS error_events",
-        )
-        slots = (
-            _watermarked(failures, "event_time", self.max_lateness)
-            .groupBy("endpoint_id", SlidingWindow(self.gap_seconds, self.gap_seconds).of("event_time"))
-            .agg(*summary)
-            .selectExpr("*", "window.start AS slot")
+        added = failures.selectExpr(
+            "endpoint_id",
+            f"{floor_time('event_time', self.gap_seconds)} AS slot",
+            "event_time AS burst_start",
+            "event_time AS burst_end",
+            "1 AS failure_count",
+            "int(reject_reason = 'error') AS error_events",
         )
-        return for_each_batch(slots, self.folder, self._slots.upsert, self._slots, mode="update")
+        return _merge_into(self._slots, added, self._MERGES, self.folder)
 
     def bursts(self, min_failures: int = 3) -> DataFrame:
         """The bursts so far. An endpoint has at most one slot per gap length, however often it fails."""
         in_time = "OVER (PARTITION BY endpoint_id ORDER BY slot)"
         pause = micros_between(f"lag(burst_end) {in_time}", "burst_start")
-        merged = exprs(
-            "min(burst_start) AS burst_start",
-            "max(burst_end) AS burst_end",
-            "sum(failure_count) AS failure_count",
-            "sum(error_events) AS error_events",
-        )
         return (
             self._slots.read()
             .selectExpr("*", f"{pause} > {self.gap_seconds * MICROS_PER_SECOND} AS opens")
             .selectExpr("*", f"count_if(opens) {in_time} AS burst")
             .groupBy("endpoint_id", "burst")
-            .agg(*merged)
+            .agg(*_aggregates(self._MERGES))
             .where(f"failure_count >= {min_failures}")
             .drop("burst")
         )
@@ -120,20 +115,37 @@ class FirstRequests:
     def stream(self, events: DataFrame) -> DataStreamWriter:
         """The streaming job.
 
-        ``dropDuplicates`` would keep any one sending of a micro-batch, so this aggregates to the earliest. A key is
-        new if it was first seen at this micro-batch's timestamp, which Spark logs and reuses after a failure.
+        ``dropDuplicates`` would keep any one sending of a micro-batch, and would gather all sendings of a request in
+        one task. Here the state store only counts the sendings. Each micro-batch brings its requests together with
+        their updated counts, and a request is new if the micro-batch holds all of its sendings so far.
         """
-        earliest = exprs("min(struct(seq, item, event_time, latency, prediction_count)) AS first", "min(seen) AS seen")
-        new_requests = (
-            valid_requests(events)
-            .selectExpr("*", "current_timestamp() AS seen")
-            .groupBy("request_id", "endpoint_id")
-            .agg(*earliest)
-            .where("seen = current_timestamp()")
-            .select("endpoint_id", "request_id", "first.*")
+        requests = valid_requests(events).select(*self.table.schema.names)
+        totals = requests.groupBy("request_id", "endpoint_id").agg(*exprs("count(*) AS sendings"))
+        both = requests.unionByName(totals, allowMissingColumns=True)
+        return for_each_batch(both, self.folder, self._process, self.table, mode="update")
+
+    def _process(self, batch: DataFrame, label: str) -> None:
+        summary = exprs(
+            "min(struct(seq, item, event_time, latency, prediction_count)) FILTER (WHERE sendings IS NULL) AS first",
+            "count_if(sendings IS NULL) = max(sendings) AS is_new",
         )
-        return for_each_batch(new_requests, self.folder, self.table.append, self.table, mode="update")
+        new = batch.groupBy("endpoint_id", "request_id").agg(*summary).where("is_new")
+        self.table.append(new.select("endpoint_id", "request_id", "first.*"), label)
+
+
+def _merge_into(table: KeyedTable, rows: DataFrame, merges: Mapping[str, str], folder: str) -> DataStreamWriter:
+    """Folds a stream into a table keyed by endpoint and time, each column by its aggregate in ``merges``.
+
+    Each task sums up its rows first, so a busy endpoint sends one row per key and task.
+    """
+
+    def process(batch: DataFrame, label: str) -> None:
+        fresh = materialize(batch.groupBy(*table.key).agg(*_aggregates(merges)), table.spark)
+        both = fresh.unionByName(table.read_for(fresh, table.key[-1]))
+        table.upsert(both.groupBy(*table.key).agg(*_aggregates(merges)), label)
+
+    return for_each_batch(rows, folder, process, table)
 
 
-def _watermarked(rows: DataFrame, time: str, max_lateness: str | None) -> DataFrame:
-    return rows.withWatermark(time, max_lateness) if max_lateness else rows
+def _aggregates(merges: Mapping[str, str]) -> list:
+    return exprs(*(f"{how}({name}) AS {name}" for name, how in merges.items()))

@@ -1,7 +1,12 @@
 """Streams give the same result however they are cut, and lose or repeat nothing when they fail."""
 
+import os
+import re
+import shutil
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,14 +14,16 @@ from servewatch.operators.activity import ONE_SECOND, SlidingWindow
 from servewatch.operators.batching import BatchLimits
 from servewatch.plans import monitoring, monitoring_sql, streams
 from servewatch.runtime import filesystem
+from servewatch.runtime.session import fork_session
 from servewatch.schemas import INPUT_TABLES
 from servewatch.sources.archive import stream_archive
-from servewatch.sources.inputs import read_input
+from servewatch.sources.inputs import BYTES_PER_MICRO_BATCH, read_input
 from servewatch.streaming.feedback import FeedbackMatches
 from servewatch.streaming.live_drift import BatchDriftHistory
 from servewatch.streaming.monitor import Monitor, MonitorSettings
-from servewatch.streaming.runner import drain, replay, stream_session
-from servewatch.streaming.windows import FailureBursts, TrafficWindows
+from servewatch.streaming.replay import replay
+from servewatch.streaming.runner import drain, stream_session
+from servewatch.streaming.windows import FailureBursts, FirstRequests, TrafficWindows
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_of
 from tests.samples import archived, at, baseline, event, frame, id_of, load, write_file, write_folder
 
@@ -38,45 +45,127 @@ def inbox(spark, tmp_path):
     return Inbox(stream_session(spark), tmp_path / "events")
 
 
-def fail_at_commit(monkeypatch, table, after, label="0001"):
-    """Makes a step, by default the second micro-batch, fail just before or after its write to ``table`` appears."""
-    rename = filesystem.rename
+@pytest.fixture(scope="module")
+def failing_commit():
+    """Makes the step that writes to a ``table`` folder, by default the second micro-batch, fail around its commit."""
+    rename, failures = filesystem.rename, {}
 
     def failing_rename(spark, source, target):
-        is_chosen = f"/{table}/" in target and target.endswith(label)
+        label, after = failures.get(Path(target).parent, (None, None))
+        is_chosen = label is not None and target.endswith(label)
         if after or not is_chosen:
             rename(spark, source, target)
         if is_chosen:
             raise OSError("made-up failure")
 
-    monkeypatch.setattr(filesystem, "rename", failing_rename)
-
-
-@pytest.mark.parametrize(
-    ("job", "table", "after"),
-    [
-        (monitoring.monitor_stream, "series", False),
-        (monitoring.stream_metric_series, "endpoints", True),
-        (monitoring.stream_resume_state, "counters", False),
-        (streams.stream_dedup_requests, "requests", False),
-        (streams.stream_dedup_requests, "requests", True),
-        (streams.stream_timeout_batches, "open", False),
-        (streams.stream_hourly_drift, "drift", False),
-        (streams.stream_batch_drift, "history", True),
-    ],
-)
-def test_a_job_that_fails_in_a_micro_batch_recovers(spark, awkward_dir, tmp_path, job, table, after):
-    with pytest.MonkeyPatch.context() as monkeypatch, pytest.raises(StreamingQueryException, match="made-up failure"):
-        fail_at_commit(monkeypatch, table, after)
-        job(spark, awkward_dir, output=str(tmp_path))
-    assert_matches_sql(job(spark, awkward_dir, output=str(tmp_path)), awkward_dir, sql_of(job))
-
-
-def test_a_failed_backfill_is_finished_before_the_events_that_came_since(spark, tmp_path):
+    @contextmanager
+    def failing(table, after, label="0001"):
+        failures[table] = label, after
+        with pytest.raises((StreamingQueryException, OSError), match="made-up failure"):
+            yield
+        del failures[table]
+
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        monkeypatch.setattr(filesystem, "rename", failing_rename)
+        yield failing
+
+
+def in_two_files(spark, data_dir, table, folder):
+    """A copy of a data folder in which one table is two files, and a session whose micro-batches hold one of them."""
+    shutil.copytree(data_dir, folder, ignore=shutil.ignore_patterns(f"{table}.parquet"))
+    rows, files = pq.read_table(f"{data_dir}/{table}.parquet").sort_by("seq"), folder / f"{table}.parquet"
+    files.mkdir()
+    # The older file has the later offsets.
+    pq.write_table(rows[len(rows) // 2 :], files / "a.parquet")
+    pq.write_table(rows[: len(rows) // 2], files / "b [1], c.parquet")
+    largest = max(file.stat().st_size for file in files.iterdir())
+    return fork_session(spark, {BYTES_PER_MICRO_BATCH: str(largest)}), str(folder)
+
+
+# A job, its input, the table at which it fails, and whether that is just after the commit or just before.
+FAILURES = [
+    (monitoring.monitor_stream, "raw_messages", "default/series", False),
+    (monitoring.stream_metric_series, "inference_events", "default/endpoints", True),
+    (monitoring.stream_metric_series, "inference_events", "default/series", False),
+    (monitoring.stream_resume_state, "inference_events", "counters", False),
+    (streams.stream_dedup_requests, "inference_events", "requests", False),
+    (streams.stream_dedup_requests, "inference_events", "requests", True),
+    (streams.stream_sliding_latency, "inference_events", "windows", True),
+    (streams.stream_timeout_batches, "raw_messages", "open", False),
+    (streams.stream_hourly_drift, "inference_events", "drift", False),
+    (streams.stream_batch_drift, "prediction_archive", "history", True),
+]
+
+
+@pytest.fixture(scope="module")
+def recoveries(spark, awkward_dir, tmp_path_factory, failing_commit):
+    """The future result of each job when it is run again after its failure."""
+
+    def recover(folder, job, source, table, after):
+        setting, output = in_two_files(spark, awkward_dir, source, folder / "data"), folder / "output"
+        with failing_commit(output / table, after):
+            job(*setting, output=str(output))
+        return job(*setting, output=str(output)).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        yield {case: pool.submit(recover, tmp_path_factory.mktemp("recovery"), *case) for case in FAILURES}
+
+
+@pytest.mark.parametrize(("job", "source", "table", "after"), FAILURES)
+def test_a_job_that_fails_in_a_micro_batch_recovers(recoveries, awkward_dir, job, source, table, after):
+    assert_matches_sql(recoveries[job, source, table, after].result(), awkward_dir, sql_of(job))
+
+
+def test_a_file_added_between_two_calls_is_read_once_and_in_place(spark, tmp_path):
+    output, counts = f"{tmp_path}/output", []
+    for seq in (1, 2, None):
+        if seq:
+            for table, row in (("inference_events", event(seq)), ("prediction_archive", archived(seq, {}))):
+                write_file(tmp_path / f"{table}.parquet" / f"{seq}.parquet", table, [row])
+                # The second file seems to be a month older than the first.
+                os.utime(tmp_path / f"{table}.parquet" / f"{seq}.parquet", (0, 10**9 - seq * 30 * 86_400))
+        data_dir = write_folder(tmp_path, baseline_profiles=[])
+        history = streams.stream_batch_drift(spark, data_dir, f"{output}/drift")
+        requests = streams.stream_dedup_requests(spark, data_dir, f"{output}/requests")
+        counts.append((history.first().row_count, requests.count()))
+    assert counts == [(1, 1), (2, 2), (2, 2)]
+    assert not list(Path(output).glob("*/recut"))
+
+    write_file(tmp_path / "inference_events.parquet" / "1.parquet", "inference_events", [event(1), event(3)])
+    with pytest.raises(ValueError, match="has changed"):
+        streams.stream_dedup_requests(spark, data_dir, f"{output}/requests")
+
+
+def test_a_resent_request_is_recognised_although_the_clock_went_back(spark, inbox, tmp_path, failing_commit):
+    job = FirstRequests(spark, f"{tmp_path}/job")
+    inbox.deliver(event(1))
+    drain(job.stream(inbox.stream))
+    inbox.deliver(event(1) | {"seq": 2}, event(3))
+    with failing_commit(Path(job.table.path), after=False):
+        drain(job.stream(inbox.stream))
+    logged = tmp_path / "job" / "checkpoint" / "offsets" / "1"
+    logged.write_text(re.sub(r'(?<="batchTimestampMs":)\d+', "1000", logged.read_text()))
+    for checksum in logged.parent.glob("*1.crc*"):
+        checksum.unlink()
+    drain(job.stream(inbox.stream))
+    assert rows_of(job.table.read().select("seq")) == [(1,), (3,)]
+
+
+def test_backfills_take_in_offsets_between_earlier_ones_and_continue_the_windows(spark, inbox, tmp_path):
+    monitor = Monitor(spark, str(tmp_path), "project", MonitorSettings(sample_every=1))
+    for offsets in ([1, 5], range(1, 7), range(1, 7)):
+        monitor.backfill(frame(spark, "inference_events", list(map(event, offsets))))
+    inbox.deliver(event(7))
+    drain(monitor.stream(inbox.stream))
+    assert rows_of(monitor.archive.read().select("seq")) == [(seq,) for seq in range(1, 8)]
+    counts = monitor.series.read().where("name = 'predictions_per_second_count_1s'").select("seq", "value")
+    assert dict(rows_of(counts)) == {1: 1, 5: 2, 2: 3, 3: 4, 4: 5, 6: 6, 7: 7}
+
+
+def test_a_failed_backfill_is_finished_before_the_events_that_came_since(spark, tmp_path, failing_commit):
     monitor = Monitor(spark, str(tmp_path), "project", MonitorSettings(write_series=False))
     events = [event(2), event(3, error="down"), event(1), event(4)]
-    with pytest.MonkeyPatch.context() as monkeypatch, pytest.raises(OSError, match="made-up failure"):
-        fail_at_commit(monkeypatch, "endpoints", after=False, label="backfill_2_3")
+    with failing_commit(Path(monitor.endpoints.path), after=False, label="backfill-0000000000"):
         monitor.backfill(frame(spark, "inference_events", events[:2]))
     monitor.backfill(frame(spark, "inference_events", events))
     assert rows_of(monitor.archive.read().select("seq")) == [(1,), (2,), (4,)]
@@ -95,11 +184,12 @@ def test_every_prediction_is_archived_once(setting):
     assert_batches_are_stamped_by_their_last_row(archive)
 
 
-def test_a_stream_in_four_parts_equals_a_backfill_under_other_settings(spark, awkward_dir, tmp_path):
+def test_a_stream_in_four_parts_equals_a_backfill_under_other_settings(spark, strained, awkward_dir, tmp_path):
     settings = MonitorSettings(window=SlidingWindow(600, 200), sample_every=3, batches=BatchLimits(25, 7200))
     events = read_input(spark, awkward_dir, "inference_events")
-    streamed, backfilled = (Monitor(spark, str(tmp_path), project, settings) for project in ("streamed", "backfilled"))
-    replay(events, streamed.folder, streamed.stream, deliveries=4)
+    streamed = Monitor(strained, str(tmp_path), "streamed", settings)
+    backfilled = Monitor(spark, str(tmp_path), "backfilled", settings)
+    replay(strained, awkward_dir, "inference_events", streamed.folder, streamed.stream, parts=4)
     backfilled.backfill(events)
     backfilled.backfill(events)
     for table in ("endpoints", "series", "archive", "rejects"):
@@ -121,14 +211,14 @@ def test_a_stream_continues_a_backfill_and_widens_the_endpoint_table(spark, inbo
     assert_same_rows(monitor.archive.read().groupBy("batch_timestamp").count(), sizes.items())
 
 
-def test_an_event_beyond_the_allowed_lateness_is_kept_but_starts_its_window_afresh(spark, inbox, tmp_path):
-    settings = MonitorSettings(sample_every=1, max_lateness="1 minute", write_archive=False)
+def test_a_late_event_continues_its_window_however_late_it_is(spark, inbox, tmp_path):
+    settings = MonitorSettings(sample_every=1, write_archive=False)
     monitor = Monitor(spark, str(tmp_path), "project", settings)
-    for rows in ([event(1, 0), event(2, 1000)], [event(3, 1000)], [event(4, 0), event(5, 1000)]):
+    for rows in ([event(1, 0), event(2, 10**7)], [event(3, 10**7)], [event(4, 0), event(5, 10**7)]):
         inbox.deliver(*rows)
         drain(monitor.stream(inbox.stream))
     counts = monitor.series.read().where("name = 'predictions_per_second_count_1s'").select("seq", "value")
-    assert rows_of(counts) == [(1, 1), (2, 1), (3, 2), (4, 1), (5, 3)]
+    assert rows_of(counts) == [(1, 1), (2, 1), (3, 2), (4, 2), (5, 3)]
 
 
 def test_the_status_job_needs_no_endpoint_table_and_lists_endpoints_that_only_fail(spark, tmp_path):
@@ -165,12 +255,11 @@ def test_a_late_failure_joins_two_bursts(spark, inbox, tmp_path):
     assert_same_rows(job.bursts(), [(id_of(), at(0), at(140), 7, 6)])
 
 
-@pytest.mark.parametrize("max_lateness", [None, "3 days"])
-def test_feedback_matches_whichever_side_comes_first(spark, tmp_path, max_lateness):
+def test_feedback_matches_whichever_side_comes_first(spark, tmp_path):
     session = stream_session(spark)
     predictions = Inbox(session, tmp_path / "predictions", "prediction_archive")
     feedback = Inbox(session, tmp_path / "feedback", "ground_truth")
-    job = FeedbackMatches(spark, f"{tmp_path}/job", max_lateness=max_lateness)
+    job = FeedbackMatches(spark, f"{tmp_path}/job")
 
     def outcome(number):
         named = {"endpoint_id": "e", "request_id": f"r{number}", "pos": 0}

@@ -1,5 +1,6 @@
 """Stored tables: all-or-nothing writes, upserts, label columns and the archive's layout."""
 
+import json
 import os
 from datetime import UTC, datetime
 from pathlib import Path
@@ -13,7 +14,7 @@ from servewatch.plans import archive as archive_jobs
 from servewatch.plans import drift, profiles
 from servewatch.runtime.session import fork_session
 from servewatch.runtime.workspace import materialize, scratch_space
-from servewatch.schemas import BASELINE_PROFILES
+from servewatch.schemas import BASELINE_PROFILES, BATCH_KEY, PREDICTION_ARCHIVE
 from servewatch.sources.archive import compact_archive, read_archive, write_archive
 from servewatch.sources.endpoint_table import EndpointTable
 from servewatch.sources.tables import AppendTable, KeyedTable, publish
@@ -64,11 +65,12 @@ def test_a_table_is_not_rewritten_for_changes_that_are_small_beside_it(spark, tm
     assert [folder.name.split(".")[1] for folder in sorted(tmp_path.glob("version=*"))] == ["full", "delta", "delta"]
 
 
-def test_labels_beyond_the_column_limit_are_kept_without_a_column(spark, tmp_path):
-    table = EndpointTable(spark, str(tmp_path), max_label_columns=1)
-    table.seed(frame(spark, "endpoint_records", [{"endpoint_id": "e", "labels": '{"b": 2, "a": 1}'}]))
-    assert table.label_columns() == ["_a"]
-    assert rows_of(table.read_attributes()) == [("e", "_a", "1"), ("e", "_b", "2")]
+def test_every_label_key_gets_a_column(spark, tmp_path):
+    labels = {f"key{number}": number for number in range(1005)}
+    table = EndpointTable(spark, str(tmp_path))
+    table.seed(frame(spark, "endpoint_records", [{"endpoint_id": "e", "labels": json.dumps(labels)}]))
+    assert table.label_columns() == sorted(f"_{key}" for key in labels)
+    assert_same_rows(table.read_attributes(), [("e", f"_{key}", str(value)) for key, value in labels.items()])
 
 
 def test_label_columns_only_grow_and_keep_their_exact_names(spark, tmp_path):
@@ -100,25 +102,43 @@ def test_folder_names_keep_ids_and_microseconds_in_any_time_zone(spark, strained
     repeated_hour = datetime(2025, 11, 2, 4, 0, 0, 120, tzinfo=UTC)
     rows = [
         archived(seq, {"x": 1.0}, endpoint_id=endpoint, batch_timestamp=repeated_hour.replace(hour=4 + seq % 2))
-        for seq, endpoint in enumerate(["00123", "00123", "1e5", "a/b=c %"])
+        for seq, endpoint in enumerate(["00123", "00123", "1e5", "a/b=c %", "{x},*?é:"])
     ]
     write_archive(frame(strained, "prediction_archive", rows), f"{tmp_path}/archive")
-    assert_same_rows(read_archive(spark, f"{tmp_path}/archive"), frame(spark, "prediction_archive", rows))
+    for session, start in ((spark, None), (strained, at(0))):
+        assert_same_rows(read_archive(session, f"{tmp_path}/archive", start), frame(spark, "prediction_archive", rows))
 
 
 def test_batches_outside_the_range_are_never_opened(spark, tmp_path):
     rows = [archived(seq, {}, seq * 3600) for seq in range(3)]
     write_archive(frame(spark, "prediction_archive", rows), f"{tmp_path}/archive")
-    first, _, last = sorted(tmp_path.glob("archive/*/*/*.parquet"))
+    first, _, last = sorted(tmp_path.glob("archive/endpoint_id=*/*/*.parquet"))
     for file in (first, last):
         file.write_text("corrupted on purpose")
-    assert rows_of(read_archive(spark, f"{tmp_path}/archive", at(3600), at(7200)).select("seq")) == [(1,)]
+    in_range = read_archive(spark, f"{tmp_path}/archive", at(3600), at(7200))
+    assert rows_of(in_range.select("seq")) == [(1,)]
+    assert len(in_range.inputFiles()) == 1
+
+
+def test_the_newest_batches_are_measured_although_all_older_ones_are_corrupt(strained, tmp_path):
+    rows = [archived(seq, {"x": 0.5}, min(seq, 2), endpoint_id=endpoint) for seq in range(4) for endpoint in "ef"]
+    table = AppendTable(strained, f"{tmp_path}/archive", PREDICTION_ARCHIVE, BATCH_KEY, indexed=True)
+    for label, part in (("first", rows[:6]), ("second", rows[6:7])):
+        table.append(frame(strained, "prediction_archive", part), label)
+    for file in tmp_path.glob("archive/*/endpoint_id=*/*[01]/*.parquet"):
+        file.write_text("corrupted on purpose")
+    data_dir = write_folder(tmp_path, baseline_profiles=[baseline("x", [1, 1])])
+    result = drift.latest_batch_drift(strained, data_dir, f"{tmp_path}/output", table.path)
+    summary = result.select("endpoint_id", "batch_timestamp", "row_count", "status", "tvd_sum")
+    assert_same_rows(summary, [("e", at(2), 2, "ok", 0.5), ("f", at(2), 1, "no_baseline", None)])
+    details = strained.read.parquet(f"{tmp_path}/output/feature_drift")
+    assert rows_of(details.select("endpoint_id", "feature", "value_count", "tvd")) == [("e", "x", 2, 0.5)]
 
 
 @pytest.mark.parametrize(("by", "newest"), [("batch_timestamp", 2), ("_metadata.file_modification_time", 1)])
 def test_the_newest_batch_is_the_last_stamped_or_the_last_written(spark, tmp_path, by, newest):
     write_archive(frame(spark, "prediction_archive", [archived(seq, {}, seq) for seq in range(3)]), f"{tmp_path}/a")
-    for seq, file in enumerate(sorted(tmp_path.glob("a/*/*/*.parquet"))):
+    for seq, file in enumerate(sorted(tmp_path.glob("a/endpoint_id=*/*/*.parquet"))):
         os.utime(file, (0, 2000 if seq == 1 else 1000))
     assert rows_of(newest_batches(read_archive(spark, f"{tmp_path}/a"), by).select("seq")) == [(newest,)]
 
@@ -126,7 +146,7 @@ def test_the_newest_batch_is_the_last_stamped_or_the_last_written(spark, tmp_pat
 def test_every_file_of_a_large_newest_batch_is_read(strained, tmp_path):
     rows = [archived(seq, {}, batch_timestamp=at(seq > 0)) for seq in range(300)]
     write_archive(frame(strained, "prediction_archive", rows), f"{tmp_path}/archive")
-    assert len(list(tmp_path.glob("archive/*/*/*.parquet"))) > 2
+    assert len(list(tmp_path.glob("archive/endpoint_id=*/*/*.parquet"))) > 2
     assert newest_batches(read_archive(strained, f"{tmp_path}/archive")).count() == 299
 
 
@@ -149,6 +169,20 @@ def test_compaction_drops_only_copies_and_can_be_repeated(spark, tmp_path):
     assert [file.parent.name[-2:] for file in sorted(tmp_path.glob("once/*/*.parquet"))] == ["09", "10"]
 
 
+def test_compaction_takes_in_what_was_archived_since(spark, tmp_path):
+    rows = [archived(5, {}), archived(5, {}), archived(3, {}), archived(7, {}, 90_000)]
+    for archive in (rows[:1], rows, rows):
+        result = archive_jobs.archive_compaction(spark, write_folder(tmp_path, prediction_archive=archive), tmp_path)
+    assert rows_of(result.selectExpr("day(batch_date)", "rows_before", "rows_after")) == [(10, 1, 1), (9, 3, 2)]
+
+
+def test_a_refresh_takes_in_offsets_between_earlier_ones_and_late_copies(spark, tmp_path):
+    for offsets in ([1, 5], [1, 2, 2, 5, 5, 6], [1, 2, 2, 5, 5, 6]):
+        rows = [archived(seq, {"x": 0.5}) for seq in offsets]
+        data_dir = write_folder(tmp_path, prediction_archive=rows, baseline_profiles=[baseline("x", [0, 0])])
+        assert profiles.baseline_refresh(spark, data_dir, output=str(tmp_path)).first().counts == [len(offsets), 0]
+
+
 def test_refreshing_from_a_growing_archive_adds_each_row_once_and_pools_the_statistics(spark, tmp_path):
     old = baseline("x", [1, 1], mean=1.0, std=0.5**0.5, min_value=0.5, max_value=1.5)
     rows = [archived(1, {"x": 2.5}), archived(2, {"x": 3.5})]
