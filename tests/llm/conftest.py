@@ -6,10 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, QUOTED
-
-# Names that the operators use for results and working columns, and one that needs quoting.
-CLASHING = "kept n_words secrets blob_id row key size node score spans runs start contaminated a.b".split()
+from tests.llm.corpus import CLASHING, ODD_ROWS, QUOTED
 
 
 def _write_folder(folder: Path, rows: list[tuple], items: list[tuple], labels: list[tuple]) -> str:

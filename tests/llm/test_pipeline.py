@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from servewatch.llm import reports
 from servewatch.runtime.session import run_together
+from tests.compare import physical_plan
 from tests.llm import brute_force
-from tests.llm.conftest import CLASHING
+from tests.llm.corpus import CLASHING
 
 
 def test_every_decision_takes_effect(spark, data_dir):
@@ -51,4 +52,4 @@ def test_odd_rows_clashing_columns_and_empty_tables(spark, odd_corpus, empty_cor
 
 def test_scans_by_dataframe_functions_run_no_python(spark, data_dir):
     for job in (reports.secret_findings, reports.license_findings, reports.benchmark_contamination):
-        assert not re.search("Python|Arrow|Pandas", job(spark, data_dir)._jdf.queryExecution().executedPlan().toString())
+        assert not re.search("Python|Arrow|Pandas", physical_plan(job(spark, data_dir)))

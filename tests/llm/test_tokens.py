@@ -14,7 +14,7 @@ from servewatch.llm.token_counts import UnigramVocabulary, count_tokens, mark_wo
 from tests.llm import brute_force
 from tests.llm.corpus import frame, in_order, numbered
 
-_PARTS = [*" \n\t\r\x0b\x1c\x85\xa0 ᠎ 　\0'.▁é中😀٣", "  ", "'s", "'LL", "the", "12", "<|endoftext|>"]
+_PARTS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u180e\u2003\u3000\0'.▁é中😀٣", "  ", "'s", "'LL", "the", "12", "<|endoftext|>"]
 
 
 def tricky_texts() -> list[str]:
@@ -49,10 +49,11 @@ def test_every_character_is_of_the_same_class_as_for_the_rank_encoder():
 def test_decoding_split_characters_and_unknown_ids(spark, bpe):
     ids = brute_force.byte_bpe().encode_ordinary("𓀀")
     rows = list(enumerate([ids[:1], ids[1:], None, [], [None, -1, 10**6]]))
-    head, tail, null, empty, unknown = in_order(decode_tokens(frame(spark, rows, "doc_id long, token_ids array<int>"), bpe))
-    assert head["decoded_text"] == "�"
+    decoded = decode_tokens(frame(spark, rows, "doc_id long, token_ids array<int>"), bpe)
+    head, tail, null, empty, unknown = in_order(decoded)
+    assert head["decoded_text"] == "\ufffd"
     assert (head["decoded_bytes"] + tail["decoded_bytes"]).decode() == "𓀀"
-    assert [row["decoded_text"] for row in (null, empty, unknown)] == ["", "", "�" * 3]
+    assert [row["decoded_text"] for row in (null, empty, unknown)] == ["", "", "\ufffd" * 3]
 
 
 @settings(deadline=None, max_examples=300)
