@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servewatch.runtime.session import shuffle_partitions
-from servewatch.scaling.sizing import busy_keys, fits_broadcast, fits_hash_join, rows_per_piece, rows_per_task
+from servewatch.scaling.sizing import (
+    PIECES_PER_PARTITION,
+    busy_keys,
+    fits_broadcast,
+    fits_hash_join,
+    rows_per_piece,
+    rows_per_task,
+)
 
 _SALT = "_salt"
 _WAYS = "_ways"
 
-# Splitting a key into more pieces than this per shuffle partition evens out the load no further.
-_PIECES_PER_PARTITION = 8
-
 
 def lookup_join(
     rows: DataFrame,
@@ -58,7 +62,7 @@ def _ways_per_busy_key(rows: DataFrame, keys: Sequence[str], piece_rows: int) ->
     if busy is None:
         return None
     spark = rows.sparkSession
-    ways = f"int(least(ceil(key_rows / {piece_rows}), {_PIECES_PER_PARTITION * shuffle_partitions(spark)}))"
+    ways = f"int(least(ceil(key_rows / {piece_rows}), {PIECES_PER_PARTITION * shuffle_partitions(spark)}))"
     return F.broadcast(spark.createDataFrame(busy).selectExpr(*keys, f"{ways} AS {_WAYS}"))
 
 

@@ -17,9 +17,7 @@ from pyspark.sql import functions as F
 from servewatch.functions import exprs, named
 from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
-from servewatch.scaling.sizing import busy_keys, rows_per_piece
-
-MAX_SLICES = 20_000
+from servewatch.scaling.sizing import busy_keys, most_pieces, rows_per_piece
 
 _SLICE = "_slice"
 
@@ -77,7 +75,7 @@ class OrderedScan:
         if found is None:
             return cls(key, tuple(order))
         busy, busy_rows = found[key].to_pylist(), sum(found["key_rows"].to_pylist())
-        slices = min(math.ceil(busy_rows / rows_per_piece(rows.sparkSession)), MAX_SLICES)
+        slices = min(math.ceil(busy_rows / rows_per_piece(rows.sparkSession)), most_pieces(rows.sparkSession))
         fractions = [part / slices for part in range(1, slices)]
         cuts = rows.where(F.col(key).isin(busy)).approxQuantile(order[0], fractions, 0.25 / slices)
         return cls(key, tuple(order), tuple(busy), tuple(sorted(set(cuts))))

@@ -12,8 +12,8 @@ from servewatch.runtime.session import shuffle_partitions
 ROWS_PER_TASK = "spark.servewatch.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 
-# A key outside this many largest holds at most a ten-thousandth of the rows, which needs no splitting.
-MAX_BUSY_KEYS = 10_000
+# Cutting the work finer than this per shuffle partition evens out the load no further.
+PIECES_PER_PARTITION = 8
 
 # Sizes as compressed files: of a narrow row, and of what one task may hold in a hash table.
 _STORED_BYTES_PER_ROW = 32
@@ -30,6 +30,11 @@ def rows_per_piece(spark: SparkSession) -> int:
     return max(1, rows_per_task(spark) // 16)
 
 
+def most_pieces(spark: SparkSession) -> int:
+    """How many busy keys or slices are worth telling apart. Each further one is small beside an average task."""
+    return max(20_000, PIECES_PER_PARTITION * shuffle_partitions(spark))
+
+
 def source_bytes(rows: DataFrame) -> int:
     """Total size of the files that ``rows`` is computed from. Sources of unknown size count as huge."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -57,7 +62,7 @@ def fits_one_task(rows: DataFrame) -> bool:
 def busy_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table | None:
     """The largest keys with more rows than one task should take, with their ``key_rows``; None if there are none.
 
-    This costs one partially aggregated pass over the key columns, and returns at most ``MAX_BUSY_KEYS`` rows.
+    This costs one partially aggregated pass over the key columns, and returns at most ``most_pieces`` rows.
     """
     if fits_one_task(rows):
         return None
@@ -66,7 +71,7 @@ def busy_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table | None:
         .agg(F.count("*").alias("key_rows"))
         .where(F.col("key_rows") > rows_per_task(rows.sparkSession))
         .orderBy(F.desc("key_rows"))
-        .limit(MAX_BUSY_KEYS)
+        .limit(most_pieces(rows.sparkSession))
         .toArrow()
     )
     return busy if busy.num_rows else None
