@@ -2,8 +2,11 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last return the
 columns that they were given, whatever their names. No documents give no rows.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,7 @@ from servewatch.llm.jaccard import drop_near_duplicates
 from servewatch.llm.quality_rules import apply_quality_rules
 from servewatch.llm.reports import BYTE_BPE_FILE, read_table, tokenizer_file
 from servewatch.llm.secrets import BlobLedger, redact_secrets, scan_secrets
+from servewatch.runtime.session import build_session
 from servewatch.runtime.workspace import materialize, new_folder
 from servewatch.scaling.sizing import use_all_cores
 
@@ -74,3 +78,11 @@ def _keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
     """Lets a step drop rows and change texts, while the other columns are out of reach of its result columns."""
     hidden = [name if name in ("doc_id", "text") else f"column_{place}" for place, name in enumerate(docs.columns)]
     return step(docs.toDF(*hidden)).select(*hidden).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
