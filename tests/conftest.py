@@ -27,7 +27,9 @@ def spark() -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # The jobs are too short to repay the JVM's optimizing compiler, which would take half of the CPU time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Without its native library Hadoop starts a process for every file that it makes, so starting one must be cheap.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        " -Djdk.lang.Process.launchMechanism=VFORK",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
