@@ -9,7 +9,6 @@ timeout. Only such blocks are walked in order: a few per timeout period, however
 from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame

@@ -12,7 +12,7 @@ from servewatch.runtime.session import shuffle_partitions
 from servewatch.scaling.joins import with_salt
 from servewatch.schemas import BATCH_KEY, PREDICTION_ARCHIVE, PREDICTION_KEY
 from servewatch.sources.inputs import stream_table
-from servewatch.sources.tables import FOLDER_TIME_ZONE, publish, read_index, read_parquet, read_partitions
+from servewatch.sources.tables import publish, read_index, read_parquet, read_partitions
 
 
 def write_archive(predictions: DataFrame, path: str) -> None:
