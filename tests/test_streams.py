@@ -244,7 +244,7 @@ def test_late_events_update_the_window_of_their_own_time(spark, inbox, tmp_path)
     for rows in ([event(1, 0), event(2, 200_000)], [event(3, 0.5, [[1]] * 3, microsec=50)]):
         inbox.deliver(*rows)
         drain(job.stream(inbox.stream))
-    assert_same_rows(job.table.read(), [(id_of(), at(0), 4, 2, 40.0, 50), (id_of(), at(200_000), 1, 1, 10.0, 10)])
+    assert_same_rows(job.read(), [(id_of(), at(0), 4, 2, 40.0, 50), (id_of(), at(200_000), 1, 1, 10.0, 10)])
 
 
 def test_a_late_failure_joins_two_bursts(spark, inbox, tmp_path):
