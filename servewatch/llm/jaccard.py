@@ -7,7 +7,7 @@ meet on equal subsets, large sets scan the inverted lists of their prefix and co
 them is the one with the least estimated cost. Every candidate is then checked on the whole sets.
 
 Groups of copies never become all their pairs. Equal sets are one node. Sets that crowd a list are first checked against
-one typical member, and sets that are thereby known to be connected do not meet again. No connection is lost.
+a few typical members, and sets that are thereby known to be connected do not meet again. No connection is lost.
 """
 
 from dataclasses import dataclass
@@ -26,6 +26,9 @@ from servewatch.scaling.joins import lookup_join
 # Shuffling and grouping one list entry is taken to cost as much as this many comparisons of two entries.
 _ENTRY_COST = 30
 
+# How many of the shingles before it an entry carries, by which two sets see that they have met twice already.
+_LOOK_BACK = 5
+
 
 @dataclass(frozen=True)
 class JoinTuning:
@@ -159,8 +162,9 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _pivot_pairs(prefixes: DataFrame) -> DataFrame:
-    """Pairs each set in a crowded list with the most typical sets of about its size in its first such list.
+    """Pairs each set in a crowded list with the most typical sets of about its size in its first and last one.
 
+    The first list leads to a set's closest relatives, and the last one ties those to the rest of the crowd.
     Every set is in two overlapping size classes, so that a crowd does not fall apart at the edge of one.
     """
     crowded = (
@@ -169,8 +173,8 @@ def _pivot_pairs(prefixes: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(sequence(floor(log(1.15, size)), floor(log(1.15, size)) + 1)) AS size_class")
     )
     pivots = crowded.groupBy("list", "size_class").agg(F.expr("max(struct(typicality, node)).node AS other"))
-    firsts = crowded.where("place = 0").select("node", "list", "size_class")
-    pairs = lookup_join(firsts, pivots, ["list", "size_class"], spread_by=["node"])
+    ends = crowded.where("place IN (0, size(prefix) - (size - n_common) - 1)").select("node", "list", "size_class")
+    pairs = lookup_join(ends, pivots, ["list", "size_class"], spread_by=["node"])
     return pairs.where("node != other").select("node", "other").distinct()
 
 
@@ -187,12 +191,13 @@ def _postings(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
         "size - place AS rest",
         f"{_is_enough('size - place + 1', 'size', 'size', threshold)} AS early",
         "IF(size - place <= n_common, sketch, NULL) AS sketch",
+        f"slice(prefix, greatest(place - {_LOOK_BACK}, 0) + 1, least(place, {_LOOK_BACK})) AS before",
     )
 
 
 def _subsets(postings: DataFrame) -> DataFrame:
     """An entry for each two postings of a set, in the list named by both and at the place of the later one."""
-    ordered = F.expr("sort_array(collect_list(struct(rest, early, sketch, list)), false) AS postings")
+    ordered = F.expr("sort_array(collect_list(struct(rest, early, sketch, before, list)), false) AS postings")
     return (
         postings.groupBy("node", "component", "size")
         .agg(ordered)
@@ -245,12 +250,12 @@ def _costs(postings: DataFrame) -> list[tuple[int, float, float]]:
 
 
 def _meetings(entries: DataFrame, threshold: Fraction, tile: int) -> DataFrame:
-    """A row for each list in which two sets of different components meet and could still be similar.
+    """Rows for the first two lists, and few others, in which sets of different components meet and could be similar.
 
     Only entries outside a list's largest component visit, so that component is never paired with itself. Early
     visitors meet everyone; the others meet the early entries of the largest component, which do not visit.
     """
-    fields = "struct(node, component, size, rest, early, dominant, sketch)"
+    fields = "struct(node, component, size, rest, early, dominant, sketch, before)"
     visitors = entries.where("NOT dominant").selectExpr(
         "list", "early AS open_to_all", f"explode(sequence(0L, entries DIV {tile})) AS tile", f"{fields} AS a"
     )
@@ -268,6 +273,7 @@ def _meetings(entries: DataFrame, threshold: Fraction, tile: int) -> DataFrame:
         .where("a.component != b.component AND (b.dominant OR NOT b.early OR a.node < b.node)")
         .where(_is_enough(by_position, "a.size", "b.size", threshold))
         .where(_is_enough(by_sketch, "a.size", "b.size", threshold))
+        .where("size(array_intersect(a.before, b.before)) < 2")
         .selectExpr(
             "greatest(a.node, b.node) AS node",
             "least(a.node, b.node) AS other",
