@@ -6,10 +6,12 @@ Similarity Joins with Theoretical Guarantees" (2018): small sets enumerate the t
 meet on equal subsets, large sets scan the inverted lists of their prefix and count meetings, and the size that parts
 them is the one with the least estimated cost. Every candidate is then checked on the whole sets.
 
-Groups of copies never become all their pairs. Equal sets are one node. Sets that crowd a list are first checked against
-a few typical members, and sets that are thereby known to be connected do not meet again. No connection is lost.
+Equal sets are one node. Where only the groups are wanted, near copies do not become all their pairs either: sets that
+crowd a list are first checked against a few typical members, and sets that are thereby known to be connected do not
+meet again. No connection is lost.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -54,7 +56,8 @@ def near_duplicate_groups(
     A text that is null or has no words links with nothing. Rows that repeat or share an id are documents of their
     own, and a null id names a component only if it has no other. Further columns are ignored.
     """
-    return _grouped(docs, width, threshold, tuning).select("doc_id", "n_shingles", "component_id", "component_size")
+    grouped = _on_shingle_sets(docs, width, threshold, tuning, _groups)
+    return grouped.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
 def drop_near_duplicates(
@@ -65,10 +68,22 @@ def drop_near_duplicates(
     A tie between ids is settled by a hash of the text. Of rows equal in id and text, one stays at most.
     """
     key = unused_name()
-    keepers = _grouped(docs, width, threshold, tuning).where("is_first").select(F.col("key").alias(key))
+    grouped = _on_shingle_sets(docs, width, threshold, tuning, _groups)
+    keepers = grouped.where("is_first").select(F.col("key").alias(key))
     return lookup_join(docs.withColumn(key, row_key()).dropDuplicates([key]), keepers, [key], "left_semi").drop(key)
 
 
+def similar_pairs(
+    docs: DataFrame, width: int = 5, threshold: float = 0.75, tuning: JoinTuning = JoinTuning()
+) -> DataFrame:
+    """The links behind ``near_duplicate_groups``: ``doc_id``, the lesser ``other_id`` and their ``similarity``.
+
+    Documents with equal sets are paired only with the first of them, at similarity 1, and it stands for them in all
+    other pairs. Every link between different sets is returned, so a crowd of near copies gives all of its pairs.
+    """
+    return _on_shingle_sets(docs, width, threshold, tuning, _pairs)
+
+
 def cheapest_boundary(costs: list[tuple[int, float, float]], threshold: Fraction) -> int:
     """The size up to which to enumerate subsets, from (largest size, cost by subsets, cost by lists) per size class.
 
@@ -85,35 +100,58 @@ def cheapest_boundary(costs: list[tuple[int, float, float]], threshold: Fraction
     return min([0, *sorted(size for size, _, _ in costs)], key=total)
 
 
-def _grouped(docs: DataFrame, width: int, threshold: float, tuning: JoinTuning) -> DataFrame:
+def _on_shingle_sets(
+    docs: DataFrame, width: int, threshold: float, tuning: JoinTuning, job: Callable[..., DataFrame]
+) -> DataFrame:
+    """Runs a ``job`` on the documents' sets, called ``members``, and on the distinct ``sets`` that could link."""
     # Above one half, different sets need two common shingles to link, which the join relies on.
     if not 0.5 < threshold <= 1 or width < 1:
         raise ValueError("threshold must be above 0.5 and at most 1, and width at least 1")
     exact = Fraction(threshold).limit_denominator(10_000)
 
-    def group(rows: DataFrame) -> DataFrame:
+    def steps(rows: DataFrame) -> DataFrame:
         members = materialize(ordered_shingle_sets(rows, width, exact, tuning.crowd))
-        sets = materialize(_distinct_sets(members))
-        return _label_members(members, sets, _components(sets, exact, tuning))
+        return job(members, materialize(_distinct_sets(members)), exact, tuning)
 
-    return run_in_steps(docs, group)
+    return run_in_steps(docs, steps)
 
 
 def _distinct_sets(members: DataFrame) -> DataFrame:
     """One node per distinct set that could link, with its number of ``copies`` and the ``first`` of them."""
     same = [F.first(name).alias(name) for name in ("size", "shingles", "n_common", "typicality", "sketch")]
-    first = F.expr("min(struct(doc.doc_id IS NULL AS unnamed, doc)) AS first")
+    first = F.expr("min(struct(doc.doc_id IS NULL AS unnamed, doc, node)) AS first")
     per_set = members.where("fingerprint IS NOT NULL").groupBy("fingerprint")
     return per_set.agg(F.min("node").alias("node"), F.count("*").alias("copies"), first, *same)
 
 
-def _components(sets: DataFrame, threshold: Fraction, tuning: JoinTuning) -> DataFrame:
-    """The ``root`` of each linked ``node`` that is not itself one."""
+def _groups(members: DataFrame, sets: DataFrame, threshold: Fraction, tuning: JoinTuning) -> DataFrame:
     prefixes = _prefixes(sets, threshold)
     crowds = connected_components(_similar(materialize(_pivot_pairs(prefixes)), sets, threshold))
-    postings = materialize(_in_open_lists(_postings(_with_component(prefixes, crowds), threshold)))
-    links = _similar(materialize(_candidates(postings, threshold, tuning)), sets, threshold)
-    return connected_components(links.unionByName(crowds.withColumnRenamed("root", "other")))
+    links = _links(_with_component(prefixes, crowds), sets, threshold, tuning).select("node", "other")
+    roots = connected_components(links.unionByName(crowds.withColumnRenamed("root", "other")))
+    return _label_members(members, sets, roots)
+
+
+def _pairs(members: DataFrame, sets: DataFrame, threshold: Fraction, tuning: JoinTuning) -> DataFrame:
+    unconnected = _prefixes(sets, threshold).selectExpr("*", "node AS component")
+    links = materialize(_links(unconnected, sets, threshold, tuning))
+    for end, opposite in (("node", "other"), ("other", "node")):
+        firsts = sets.selectExpr(f"node AS {end}", f"first AS {end}_first")
+        links = lookup_join(links, firsts, [end], spread_by=[opposite])
+    near = links.selectExpr(
+        "greatest(node_first, other_first).doc.doc_id AS doc_id",
+        "least(node_first, other_first).doc.doc_id AS other_id",
+        "similarity",
+    )
+    linked = members.where("fingerprint IS NOT NULL").select("doc", "node", "fingerprint")
+    copies = lookup_join(linked, sets.select("fingerprint", "first"), ["fingerprint"], spread_by=["node"])
+    return near.union(copies.where("node != first.node").selectExpr("doc.doc_id", "first.doc.doc_id", "1D"))
+
+
+def _links(prefixes: DataFrame, sets: DataFrame, threshold: Fraction, tuning: JoinTuning) -> DataFrame:
+    """The join itself: all similar pairs of sets whose ``component`` differs."""
+    postings = materialize(_in_open_lists(_postings(prefixes, threshold)))
+    return _similar(materialize(_candidates(postings, threshold, tuning)), sets, threshold)
 
 
 def _candidates(postings: DataFrame, threshold: Fraction, tuning: JoinTuning) -> DataFrame:
@@ -283,9 +321,10 @@ def _meetings(entries: DataFrame, threshold: Fraction, tile: int) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of ``node`` and ``other`` whose whole sets are similar."""
+    """The pairs of ``node`` and ``other`` whose whole sets are similar, with their ``similarity``."""
     theirs = sets.selectExpr("node AS other", "shingles AS theirs")
     with_theirs = lookup_join(pairs, theirs, ["other"], spread_by=["node"])
     with_both = lookup_join(with_theirs, sets.select("node", "shingles"), ["node"], spread_by=["other"], like=pairs)
     overlap = "size(array_intersect(shingles, theirs))"
-    return with_both.where(_is_enough(overlap, "size(shingles)", "size(theirs)", threshold)).select("node", "other")
+    similar = with_both.where(_is_enough(overlap, "size(shingles)", "size(theirs)", threshold))
+    return similar.selectExpr("node", "other", f"{overlap} / size(array_union(shingles, theirs)) AS similarity")

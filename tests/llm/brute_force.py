@@ -61,12 +61,15 @@ def quality_counts(text: str | None) -> tuple:
     )
 
 
+def shingles(text: str | None, width: int = 5) -> frozenset:
+    found = words((text or "").translate(_ASCII_LOWER))
+    return frozenset(tuple(found[start : start + width]) for start in range(max(len(found) - width + 1, bool(found))))
+
+
 def near_duplicates(rows: Rows, width: int = 5, percent: int = 75) -> list[tuple]:
-    sets, holders = [], defaultdict(list)
-    for place, (_, text) in enumerate(rows):
-        found = words((text or "").translate(_ASCII_LOWER))
-        sets.append({tuple(found[start : start + width]) for start in range(max(len(found) - width + 1, bool(found)))})
-        for shingle in sets[-1]:
+    sets, holders = [shingles(text, width) for _, text in rows], defaultdict(list)
+    for place, own in enumerate(sets):
+        for shingle in own:
             holders[shingle].append(place)
     groups = [{place} for place in range(len(rows))]
     for a, b in {pair for sharing in set(map(tuple, holders.values())) for pair in combinations(sharing, 2)}:

@@ -4,11 +4,19 @@ import random
 from collections import Counter
 from fractions import Fraction
 from functools import partial
+from itertools import combinations
 
 import pytest
 
-from servewatch.llm.jaccard import JoinTuning, cheapest_boundary, drop_near_duplicates, near_duplicate_groups
+from servewatch.llm.jaccard import (
+    JoinTuning,
+    cheapest_boundary,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similar_pairs,
+)
 from servewatch.runtime.session import run_together
+from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpus import edited, frame, in_order, prose
 
@@ -42,6 +50,21 @@ def test_every_division_of_the_work_finds_the_same_groups(spark, strained):
     )
 
 
+def test_every_link_is_found_on_both_sides_of_the_boundary_and_across_it(spark):
+    rows, firsts, expected = hard_corpus(), {}, []
+    for doc_id, text in rows:
+        if (own := brute_force.shingles(text)) and firsts.setdefault(own, doc_id) != doc_id:
+            expected.append((doc_id, firsts[own], 1.0))
+    for a, b in combinations(firsts, 2):
+        if 4 * len(a & b) >= 3 * len(a | b):
+            expected.append((firsts[b], firsts[a], len(a & b) / len(a | b)))
+
+    def check(boundary):
+        assert_same_rows(similar_pairs(frame(spark, rows), tuning=JoinTuning(boundary, tile=16)), expected)
+
+    run_together(spark, *(partial(check, boundary) for boundary in (None, 86)))
+
+
 def test_one_of_each_group_stays_and_the_threshold_itself_links(spark):
     # Four shingles against three of them is 0.75; seven against five is less.
     rows = [(2, "a b c d e f g h"), (1, "A B C D E F G"), (3, "k l m n o p q r s t u"), (4, "k l m n o p q r s")]
