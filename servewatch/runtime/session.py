@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
@@ -28,9 +30,13 @@ def fork_session(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSess
     """A session on the same cluster with the caller's settings plus ``overrides``."""
     fork = spark.newSession()
     inherited = fork.conf.getAll
-    for key, value in {**spark.conf.getAll, **overrides}.items():
+    for key, value in spark.conf.getAll.items():
         if inherited.get(key) != value:
-            fork.conf.set(key, value)
+            # A session that joined a running application may list cluster settings, which had no effect there either.
+            with suppress(AnalysisException):
+                fork.conf.set(key, value)
+    for key, value in overrides.items():
+        fork.conf.set(key, value)
     return fork
 
 

@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from servewatch.runtime.session import fork_session
+from servewatch.runtime.session import build_session, fork_session
 from servewatch.runtime.workspace import materialize
 from servewatch.scaling.components import connected_components
 from servewatch.scaling.joins import lookup_join, with_salt
@@ -100,3 +100,8 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(strained):
     table = frame(strained, "node int, other int", [{"node": node, "other": other} for node, other in links])
     expected = [(node, 0) for node in range(1, 300)] + [(node, 1000) for node in [*range(1001, 1200), 1500]]
     assert_same_rows(connected_components(table), [*expected, (2001, 2000)])
+
+
+def test_a_session_that_was_asked_for_again_with_cluster_settings_can_be_forked(spark):
+    again = build_session(settings={"spark.executor.memory": "3g"})
+    assert fork_session(again, {}).conf.get("spark.sql.shuffle.partitions") == "8"
