@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servewatch.operators import alerts, comparisons, drift, naming, report
+from servewatch.operators import alerts, comparisons, drift, naming, report, significance
 from servewatch.operators.events import checked_requests, rejected_events
 from servewatch.operators.histograms import as_feature
 from servewatch.operators.outcomes import final_labels
@@ -66,6 +66,13 @@ def daily_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.daily_baseline_drift(_archive(spark, data_dir), _baselines(spark, data_dir))
 
 
+def drift_significance(spark: SparkSession, data_dir: str, draws: int = significance.DEFAULT_DRAWS) -> DataFrame:
+    """For each feature and day, how often chance alone would put it as far from its baseline as it was."""
+    baselines = _baselines(spark, data_dir)
+    daily = drift.daily_histograms(_archive(spark, data_dir), baselines)
+    return significance.baseline_significance(daily, baselines, draws)
+
+
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each model's outputs have moved from those in training, day by day."""
     outputs = as_feature(_archive(spark, data_dir), "prediction")
