@@ -1,4 +1,7 @@
-"""The prediction archive on disk: Parquet with one folder per endpoint and batch, and an index of the batches."""
+"""The prediction archive on disk: Parquet with one folder per endpoint and batch, and an index of the batches.
+
+An archive that is built by ``append_to_archive`` also has a catalog, and holds only the batches that this lists.
+"""
 
 from datetime import datetime
 
@@ -11,19 +14,30 @@ from servewatch.runtime import filesystem
 from servewatch.runtime.session import shuffle_partitions
 from servewatch.scaling.joins import with_salt
 from servewatch.schemas import BATCH_KEY, PREDICTION_ARCHIVE, PREDICTION_KEY
+from servewatch.sources.catalog import BATCH_FIGURES, BatchCatalog
 from servewatch.sources.inputs import stream_table
-from servewatch.sources.tables import publish, read_index, read_parquet, read_partitions
+from servewatch.sources.tables import AppendTable, publish, read_index, read_parquet, read_partitions
 
 
 def write_archive(predictions: DataFrame, path: str) -> None:
-    """Stores archive rows as a new archive, one file per batch and several for a very large one.
+    """Stores archive rows as a new archive, one file per batch and several for a very large one."""
+    publish(_by_writer(predictions), path, partition_by=BATCH_KEY, indexed=True)
+
 
-    A task writes whole endpoints, which leaves few folders to merge at the end. Only busy ones are shared out.
+def append_to_archive(predictions: DataFrame, path: str, label: str) -> None:
+    """Adds rows to the archive with a catalog at ``path``, or starts one. Batches may grow, and may come late.
+
+    Readers see the rows once the catalog has them. A commit that was stopped is repeated under the same ``label``.
     """
-    files = with_salt(predictions, BATCH_KEY, spread_by=PREDICTION_KEY, name="file")
-    shared = with_salt(files, ["endpoint_id"], spread_by=["batch_timestamp", "file"], name="writer")
-    placed = shared.repartition(shuffle_partitions(predictions.sparkSession), "endpoint_id", "writer")
-    publish(placed.select(*predictions.columns), path, partition_by=BATCH_KEY, indexed=True)
+    spark = predictions.sparkSession
+    catalog = BatchCatalog(spark, path)
+    if not catalog.exists() and filesystem.count(spark, f"{filesystem.escape_glob(path)}/[^_.]*"):
+        raise FileExistsError(f"{path} holds files that a new catalog would hide")
+    catalog.start()
+    commits = AppendTable(spark, path, PREDICTION_ARCHIVE, BATCH_KEY, indexed=True, figures=BATCH_FIGURES)
+    if not commits.has(label):
+        commits.append(_by_writer(predictions), label)
+    catalog.enter(label)
 
 
 def read_archive(
@@ -31,9 +45,9 @@ def read_archive(
 ) -> DataFrame:
     """The batches stamped from ``start`` up to but excluding ``end``; the files of the others stay unread.
 
-    In what ``write_archive`` or the monitor wrote, their folders are not even listed. A missing archive is empty.
+    With an index or a catalog, their folders are not even listed. A missing archive is empty.
     """
-    index = read_index(spark, path, PREDICTION_ARCHIVE, BATCH_KEY) if start or end else None
+    index = _batch_folders(spark, path) if start or end or BatchCatalog(spark, path).exists() else None
     if index is None:
         return read_parquet(spark, path, PREDICTION_ARCHIVE).where(_stamped(start, end))
     return read_partitions(path, PREDICTION_ARCHIVE, index.where(_stamped(start, end)))
@@ -43,7 +57,7 @@ def read_newest_batches(
     spark: SparkSession, path: str, start: datetime | None = None, end: datetime | None = None
 ) -> DataFrame:
     """Each endpoint's newest batch of those that ``read_archive`` gives. With an index, no other batch is touched."""
-    index = read_index(spark, path, PREDICTION_ARCHIVE, BATCH_KEY)
+    index = _batch_folders(spark, path)
     if index is None:
         return newest_batches(read_archive(spark, path, start, end))
     age = "rank() OVER (PARTITION BY endpoint_id ORDER BY batch_timestamp DESC) AS age"
@@ -75,6 +89,19 @@ def compact_archive(archive: DataFrame, path: str) -> DataFrame:
     return read_parquet(spark, path, schema)
 
 
+def _by_writer(predictions: DataFrame) -> DataFrame:
+    """A task writes whole endpoints, which leaves few folders to merge at the end. Only busy ones are shared out."""
+    files = with_salt(predictions, BATCH_KEY, spread_by=PREDICTION_KEY, name="file")
+    shared = with_salt(files, ["endpoint_id"], spread_by=["batch_timestamp", "file"], name="writer")
+    placed = shared.repartition(shuffle_partitions(predictions.sparkSession), "endpoint_id", "writer")
+    return placed.select(*predictions.columns)
+
+
+def _batch_folders(spark: SparkSession, path: str) -> DataFrame | None:
+    catalog = BatchCatalog(spark, path)
+    return catalog.folders() if catalog.exists() else read_index(spark, path, PREDICTION_ARCHIVE, BATCH_KEY)
+
+
 def _write_daily(archive: DataFrame, path: str) -> None:
     daily = distinct_predictions(archive).selectExpr("*", f"{utc_date('batch_timestamp')} AS batch_date")
     # Ranges give even tasks however large a day is, and files whose statistics tell which endpoints they hold.

@@ -8,8 +8,9 @@ An *indexed* write also stores the list of its partitions, so that a reader can
 """
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +33,17 @@ _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def stage(rows: DataFrame, path: str, partition_by: Sequence[str] = (), indexed: bool = False) -> Callable[[], None]:
-    """Writes ``rows`` out of sight and returns the call that makes them appear at ``path``, which must be free."""
+def stage(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    indexed: bool = False,
+    figures: Mapping[str, str] | None = None,
+) -> Callable[[], None]:
+    """Writes ``rows`` out of sight and returns the call that makes them appear at ``path``, which must be free.
+
+    ``figures`` are aggregates, by name, that the index stores for each partition.
+    """
     spark = rows.sparkSession
     if filesystem.exists(spark, path):
         raise FileExistsError(path)
@@ -41,7 +51,9 @@ def stage(rows: DataFrame, path: str, partition_by: Sequence[str] = (), indexed:
     options = FOLDER_TIME_ZONE | filesystem.NO_SUCCESS_MARKER
     rows.write.options(**options).parquet(staging, partitionBy=list(partition_by))
     if indexed:
-        rows.select(*partition_by).distinct().write.options(**options).parquet(f"{staging}/{_INDEX}/partitions")
+        aggregates = [F.expr(figure).alias(name) for name, figure in (figures or {}).items()]
+        index = rows.groupBy(*partition_by).agg(*aggregates) if aggregates else rows.select(*partition_by).distinct()
+        index.write.options(**options).parquet(f"{staging}/{_INDEX}/partitions")
     return partial(filesystem.rename, spark, staging, path)
 
 
@@ -118,12 +130,14 @@ class AppendTable:
         schema: StructType | str,
         partition_by: Sequence[str] = (),
         indexed: bool = False,
+        figures: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = _as_struct(schema)
         self.partition_by = partition_by
         self.indexed = indexed
+        self.figures = figures
 
     def last_label(self) -> str | None:
         """The greatest label of a complete append, if there is any."""
@@ -137,7 +151,9 @@ class AppendTable:
     def append(self, rows: DataFrame, label: str) -> None:
         """Adds ``rows``, unless an append with this label is already complete."""
         if not self.has(label):
-            publish(rows.selectExpr(*self.schema.names), self._folder(label), self.partition_by, self.indexed)
+            rows = rows.selectExpr(*self.schema.names)
+            commit = stage(rows, self._folder(label), self.partition_by, self.indexed, self.figures)
+            commit()
 
     def read(self, label: str | None = None) -> DataFrame:
         """The rows of all complete appends, or of the one with this label."""
@@ -181,9 +197,15 @@ class KeyedTable:
         """Whether the upsert with this label is complete."""
         return any(self._versions(_checked(label)))
 
-    def read(self) -> DataFrame:
-        """The current rows. Later upserts do not change the returned frame."""
-        return self._merged(self._live_versions())
+    def labels(self) -> Iterator[str]:
+        """The labels of all complete writes, newest first."""
+        return (name.rpartition(".")[2] for name in self._versions())
+
+    def read(self, as_of: str | None = None) -> DataFrame:
+        """The current rows, or those after the write labelled ``as_of``. Later upserts do not change the frame."""
+        if as_of is not None and not self.has(as_of):
+            raise KeyError(f"{self.path} has no write labelled {as_of}")
+        return self._merged(self._live_versions(as_of))
 
     def read_for(self, touched: DataFrame, time: str) -> DataFrame:
         """The current rows of the keys in ``touched``. Files older than their key column ``time`` are skipped."""
@@ -199,17 +221,22 @@ class KeyedTable:
             commit = self.stage(rows, label)
             commit()
 
+    def replace(self, rows: DataFrame, label: str) -> None:
+        """Makes ``rows`` the whole table, as a new version, unless a write with this label is already complete."""
+        if not self.has(label):
+            commit = self._stage(rows.selectExpr(*self.schema.names), self._folder(self._next_number(), "full", label))
+            commit()
+
     def stage(self, rows: DataFrame, label: str) -> Callable[[], None]:
         """Does the work of an upsert out of sight, and returns the call that completes it."""
-        newest = next(self._versions(), None)
-        number = 0 if newest is None else int(newest.removeprefix("version=").split(".")[0]) + 1
+        number = self._next_number()
         rows, kind = rows.selectExpr(*self.schema.names), "delta" if number else "full"
         if number and number % self.full_every == 0:
             live = self._live_versions()
             current = self._merged(live)
             if source_bytes(current) >= 2 * source_bytes(self._merged(live[-1:])):
                 rows, kind = rows.unionByName(current.join(rows, self.key, "left_anti")), "full"
-        return self._stage(rows, f"{self.path}/version={number:010d}.{kind}.{_checked(label)}")
+        return self._stage(rows, self._folder(number, kind, label))
 
     def apply_once(
         self, purpose: str, rows: DataFrame, key: Sequence[str], apply: Callable[[DataFrame, str], None]
@@ -246,14 +273,21 @@ class KeyedTable:
     def _stage(self, rows: DataFrame, folder: str) -> Callable[[], None]:
         return stage(rows, folder)
 
+    def _folder(self, number: int, kind: str, label: str) -> str:
+        return f"{self.path}/version={number:010d}.{kind}.{_checked(label)}"
+
+    def _next_number(self) -> int:
+        newest = next(self._versions(), None)
+        return 0 if newest is None else int(newest.removeprefix("version=").split(".")[0]) + 1
+
     def _versions(self, label: str = "*") -> Iterator[str]:
         """Names of the folders whose label matches a glob pattern, newest first."""
         return filesystem.names_descending(self.spark, self.path, f"version=*.{label}")
 
-    def _live_versions(self) -> list[str]:
-        """Folder names from the newest version back to the newest full one."""
+    def _live_versions(self, as_of: str | None = None) -> list[str]:
+        """Folder names from the newest version, or the one labelled ``as_of``, back to the nearest full one."""
         live = []
-        for name in self._versions():
+        for name in dropwhile(lambda name: as_of and not name.endswith(f".{as_of}"), self._versions()):
             live.append(name)
             if ".full." in name:
                 break
