@@ -29,6 +29,9 @@ ORDINAL = "(prediction_total - prediction_count + pos + 1)"
 # A request's latency once for each of its predictions, in a type whose sums are exact and cannot overflow.
 LATENCY_TOTAL = "CAST(latency AS decimal(19, 0)) * prediction_count"
 
+# The most windows whose totals are kept in one row. More mean fewer copies of a request, but more sums for each.
+_WINDOWS_PER_BLOCK = 10
+
 
 @dataclass(frozen=True)
 class SlidingWindow:
@@ -104,15 +107,28 @@ def window_totals(requests: DataFrame, window: SlidingWindow = ONE_SECOND) -> Da
 def with_window_totals(requests: DataFrame, scan: OrderedScan, window: SlidingWindow = ONE_SECOND) -> DataFrame:
     """Stamps each request with the totals, up to and including itself, of the window that ends with its period.
 
-    A late request joins the window of its own time and changes no earlier row.
+    A late request joins the window of its own time and changes no earlier row. Consecutive windows are added up side
+    by side in blocks, so a request is shuffled once per block that it counts in and not once per window.
     """
-    # A request also counts in the windows that end later; those copies are dropped once they are added up.
-    placed = in_windows(requests, window)
+    periods = window.length // window.period
+    width = min(periods, _WINDOWS_PER_BLOCK)
+    window_end = f"{add_seconds(floor_time('event_time', window.period), window.period)} AS window_end"
+    own_slot = f"coalesce(int(pmod(unix_seconds(window_end) DIV {window.period}, {width})), 0)"
+    # The slot is the place of the request's period from the start of a block; it is negative in the later blocks.
+    placed = (
+        requests.selectExpr("*", window_end)
+        .selectExpr("*", f"explode(sequence({own_slot}, {1 - periods}, {-width})) AS slot")
+        .selectExpr("*", f"unix_seconds(window_end) DIV {window.period} - slot AS block")
+    )
+    values = {"window_count": "prediction_count", "window_latency": f"coalesce({LATENCY_TOTAL}, 0)"}
     totals = {
-        "window_count": running_sum("prediction_count"),
-        "window_latency": running_sum(f"coalesce({LATENCY_TOTAL}, 0)"),
+        f"{name}_{last}": running_sum(f"IF(slot > {last - periods} AND slot <= {last}, {value}, 0)")
+        for name, value in values.items()
+        for last in range(width)
     }
-    return scan.running(placed, totals, within=["window_end"]).where(f"ends_after = {window.period}").drop("ends_after")
+    own = {name: f"array({', '.join(f'{name}_{last}' for last in range(width))})[slot]" for name in values}
+    stamped = scan.running(placed, totals, within=["block"]).where("slot >= 0")
+    return stamped.withColumns(named(**own)).drop("slot", "block", *totals)
 
 
 def resume_windows(stamped: DataFrame, earlier: DataFrame) -> DataFrame:

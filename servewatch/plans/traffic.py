@@ -31,6 +31,17 @@ def prediction_window_metrics(
     )
 
 
+def sliding_prediction_metrics(
+    spark: SparkSession, data_dir: str, window_seconds: int = 10, period_seconds: int = 1
+) -> DataFrame:
+    """Stamps each prediction with the count and mean latency of its endpoint's last periods, as known on its arrival.
+
+    The window ends with the period of the prediction's own time. The columns are named for the window's length.
+    """
+    names = {name: f"{name.removesuffix('_1s')}_{window_seconds}s" for name in activity.window_metrics()}
+    return prediction_window_metrics(spark, data_dir, window_seconds, period_seconds).withColumnsRenamed(names)
+
+
 def sample_predictions(spark: SparkSession, data_dir: str, every: int = activity.DEFAULT_SAMPLE_EVERY) -> DataFrame:
     """Thins each endpoint's predictions to one in ``every``, in arrival order."""
     # The vectors are not returned, so they need not be shuffled.

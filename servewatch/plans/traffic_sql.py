@@ -6,6 +6,16 @@ PREDICTION_WINDOW_METRICS = f"""
 WITH {TRAFFIC} SELECT seq, pos, endpoint_id, event_time, predictions_per_second_count_1s, latency_avg_1s FROM stamped
 """
 
+SLIDING_PREDICTION_METRICS = f"""
+WITH {TRAFFIC},
+periods AS (SELECT *, date_trunc('second', event_time) AS start FROM predictions)
+SELECT own.seq, own.pos, own.endpoint_id, own.event_time, count(*) AS predictions_per_second_count_10s,
+    avg(other.latency) AS latency_avg_10s
+FROM periods own JOIN periods other ON own.endpoint_id = other.endpoint_id
+    AND other.start BETWEEN own.start - INTERVAL 9 SECOND AND own.start AND (other.seq, other.pos) <= (own.seq, own.pos)
+GROUP BY ALL
+"""
+
 SAMPLE_PREDICTIONS = f"WITH {TRAFFIC} SELECT seq, pos, endpoint_id, ordinal, event_time, prediction FROM sampled"
 
 BATCH_BY_ENDPOINT = f"""
