@@ -10,7 +10,6 @@ from servewatch.runtime.workspace import new_folder
 from servewatch.scaling.joins import lookup_join
 from servewatch.schemas import BATCH_KEY, ENDPOINT_RECORDS, PREDICTION_KEY
 from servewatch.sources.inputs import read_input, read_optional_input
-from servewatch.sources.messages import decode_messages
 from servewatch.streaming.counters import CounterLog
 from servewatch.streaming.monitor import DEFAULT_SETTINGS, Monitor, MonitorSettings
 from servewatch.streaming.replay import replay
@@ -25,17 +24,8 @@ def monitor_stream(
 ) -> DataFrame:
     """Streams raw messages through the whole monitor, and sums up per endpoint what its tables then hold."""
     monitor = _monitor(spark, data_dir, output, project)
-    replay(spark, data_dir, "raw_messages", monitor.folder, lambda raw: monitor.stream(decode_messages(raw)), parts=2)
-    archived = monitor.archive.read().groupBy("endpoint_id").agg(*exprs("count(*) AS archived_rows"))
-    by_type = (f"count_if(record_type = '{record_type}') AS {name}" for name, record_type in _SERIES_COUNTS.items())
-    series = monitor.series.read().groupBy("endpoint_id").agg(*exprs(*by_type))
-    return (
-        monitor.endpoints.read()
-        .select("endpoint_id", "first_request", "last_request", "error_count")
-        .join(archived, "endpoint_id", "left")
-        .join(series, "endpoint_id", "left")
-        .fillna(0, ["archived_rows", *_SERIES_COUNTS])
-    )
+    monitor.catch_up(data_dir, parts=2)
+    return monitor.summary({name: f"count_if(record_type = '{kind}')" for name, kind in _SERIES_COUNTS.items()})
 
 
 def monitor_backfill(

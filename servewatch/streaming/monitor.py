@@ -6,6 +6,7 @@ counters and feature names in the endpoint table, and the totals of each window
 backfills continue each other, an event may be any amount late, and no executor holds state that grows.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,9 @@ from servewatch.runtime.workspace import materialize, scratch_space
 from servewatch.scaling.joins import lookup_join
 from servewatch.scaling.running import OrderedScan
 from servewatch.sources.endpoint_table import EndpointTable
+from servewatch.sources.messages import decode_messages
 from servewatch.sources.tables import AppendTable
+from servewatch.streaming.replay import replay
 from servewatch.streaming.runner import for_each_batch
 
 
@@ -41,12 +44,15 @@ class MonitorSettings:
 
 DEFAULT_SETTINGS = MonitorSettings()
 
+_IS_THROUGHPUT = "record_type = 'base_metrics' AND name = 'predictions_per_second_count_1s'"
+SERIES_TOTALS = {"series_rows": "count(*)", "throughput_sum": f"sum(bigint(IF({_IS_THROUGHPUT}, value, 0)))"}
+
 _WINDOWS = "endpoint_id string, window_end timestamp, window_count bigint, window_latency decimal(38, 0), day date"
 _WINDOW_DAY = f"{utc_date('window_end')} AS day"
 
 
 class Monitor:
-    """The tables of one project under ``root``, and the two ways to feed them."""
+    """The tables of one project under ``root``, and the ways to feed them."""
 
     def __init__(self, spark: SparkSession, root: str, project: str, settings: MonitorSettings = DEFAULT_SETTINGS):
         self.spark = spark
@@ -69,6 +75,13 @@ class Monitor:
 
         return for_each_batch(checked_requests(events), self.folder, process, self.endpoints)
 
+    def catch_up(self, data_dir: str, parts: int = 1) -> None:
+        """Streams the files of a folder's ``raw_messages`` that no earlier call has read, in ``parts`` steps or more.
+
+        They count as arriving after all earlier ones, whatever their offsets. Without any, nothing is written.
+        """
+        replay(self.spark, data_dir, "raw_messages", self.folder, lambda raw: self.stream(decode_messages(raw)), parts)
+
     def backfill(self, events: DataFrame) -> None:
         """Processes, in one step, those of the stored events that no earlier backfill has processed."""
         key = [name for name in schemas.ARRIVAL if name in events.columns]
@@ -77,6 +90,18 @@ class Monitor:
                 "backfill", events, key, lambda new, label: self._apply(checked_requests(new), label)
             )
 
+    def summary(self, series_figures: Mapping[str, str] = SERIES_TOTALS) -> DataFrame:
+        """Per endpoint, as stored: its counters, its ``archived_rows`` and aggregates of its series, 0 without any."""
+        archived = self.archive.read().groupBy("endpoint_id").agg(*exprs("count(*) AS archived_rows"))
+        figures = exprs(*(f"{figure} AS {name}" for name, figure in series_figures.items()))
+        return (
+            self.endpoints.read()
+            .select("endpoint_id", "first_request", "last_request", "error_count")
+            .join(archived, "endpoint_id", "left")
+            .join(self.series.read().groupBy("endpoint_id").agg(*figures), "endpoint_id", "left")
+            .fillna(0, ["archived_rows", *series_figures])
+        )
+
     def _apply(self, requests: DataFrame, label: str) -> None:
         """The endpoint table is committed last, so a step that is repeated starts from the same state as before."""
         settings = self.settings
