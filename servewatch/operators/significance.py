@@ -24,6 +24,9 @@ DEFAULT_DRAWS = 1_000
 # NumPy draws without replacement only from fewer values than this.
 _NUMPY_POOL_LIMIT = 10**9
 
+# Drawing the count of one bin takes about as long as picking this many single values.
+_VALUES_PER_BIN_DRAW = 10
+
 
 def baseline_significance(histograms: DataFrame, baselines: DataFrame, draws: int = DEFAULT_DRAWS) -> DataFrame:
     """Each histogram's ``tvd`` from its baseline, and the ``p_value`` that chance alone gives at least as much.
@@ -53,18 +56,27 @@ def permutation_p_value(base: Sequence[int], current: Sequence[int], seed: int,
     Distances are compared as whole numbers, so ties count exactly. The given split counts as one more draw, which
     keeps the estimate above 0.
     """
-    random = np.random.default_rng(int(seed) % 2**64)
-    bins = [(int(old) + int(new), int(new)) for old, new in zip(base, current, strict=True) if old or new]
-    total, chosen = map(sum, zip(*bins))
+    pooled, chosen = np.add(base, current), int(np.sum(current))
+    total, used = int(pooled.sum()), pooled > 0
+    drawn = _random_splits(np.random.default_rng(int(seed) % 2**64), pooled[used], chosen, draws)
     whole = np.int64 if 2 * total * chosen < 2**63 else object
-    # A split's distance is the sum of |count * total - pooled * chosen| over the bins, up to a common factor.
-    measured = sum(abs(count * total - pooled * chosen) for pooled, count in bins)
-    distances, to_choose, undealt = np.zeros(draws, whole), np.full(draws, chosen), total
-    for pooled, _ in bins:
-        counts = _hypergeometric(random, pooled, undealt, to_choose)
-        distances += np.abs(counts.astype(whole) * total - pooled * chosen)
-        to_choose, undealt = to_choose - counts, undealt - pooled
-    return (np.count_nonzero(distances >= measured) + 1) / (draws + 1)
+    splits = np.vstack([np.compress(used, current), drawn]).astype(whole)
+    # The total variation distance of each split, up to a factor that all have in common.
+    distances = np.abs(splits * total - pooled[used].astype(whole) * chosen).sum(axis=1)
+    return np.count_nonzero(distances >= distances[0]) / len(splits)
+
+
+def _random_splits(random: np.random.Generator, pooled: np.ndarray, chosen: int, draws: int) -> np.ndarray:
+    """One row per draw: the bin counts of ``chosen`` values taken from the ``pooled`` ones without replacement."""
+    total = int(pooled.sum())
+    if total < _NUMPY_POOL_LIMIT:
+        by_value = total / draws + min(chosen, total - chosen) < _VALUES_PER_BIN_DRAW * len(pooled)
+        return random.multivariate_hypergeometric(pooled, chosen, draws, "count" if by_value else "marginals")
+    columns, to_choose = [], np.full(draws, chosen)
+    for in_bin in pooled.tolist():
+        columns.append(_hypergeometric(random, in_bin, total, to_choose))
+        to_choose, total = to_choose - columns[-1], total - in_bin
+    return np.column_stack(columns)
 
 
 def _hypergeometric(random: np.random.Generator, marked: int, total: int, chosen: np.ndarray) -> np.ndarray:
