@@ -25,7 +25,8 @@ from servewatch.plans import (
     traffic,
 )
 from servewatch.runtime.session import build_session
-from servewatch.sources.archive import compact_archive, read_archive, read_newest_batches
+from servewatch.sources.archive import append_to_archive, compact_archive, read_archive, read_newest_batches
+from servewatch.sources.catalog import BatchCatalog
 from servewatch.sources.inputs import DEFAULT_BYTES_PER_MICRO_BATCH, file_stream
 from servewatch.sources.messages import decode_messages
 from servewatch.sources.tables import publish, publish_all
@@ -97,13 +98,26 @@ def _compact(options: argparse.Namespace) -> None:
     compact_archive(read_archive(build_session(), options.archive, options.start, options.end), options.output)
 
 
+def _append(options: argparse.Namespace) -> None:
+    """Add predictions to an archive with a catalog, once per label."""
+    predictions = build_session().read.schema(schemas.PREDICTION_ARCHIVE).parquet(options.predictions)
+    append_to_archive(predictions, options.archive, options.label)
+
+
+def _expire(options: argparse.Namespace) -> None:
+    """Take old batches, except each endpoint's newest, out of an archive with a catalog."""
+    BatchCatalog(build_session(), options.archive).expire(options.before, options.label)
+
+
+def _catalog(options: argparse.Namespace) -> None:
+    """List the batches of an archive with a catalog."""
+    catalog = BatchCatalog(build_session(), options.archive)
+    _hand_over(catalog.retired_folders() if options.retired else catalog.read(), options.result)
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run a ready-made job over a data folder."""
-    result = ready_made_jobs()[options.job](build_session(), options.data_dir)
-    if options.result is None:
-        result.show()
-    else:
-        publish(result, options.result)
+    _hand_over(ready_made_jobs()[options.job](build_session(), options.data_dir), options.result)
 
 
 def _jobs(_: argparse.Namespace) -> None:
@@ -112,6 +126,13 @@ def _jobs(_: argparse.Namespace) -> None:
         print(f"{name:28}{job.__doc__.splitlines()[0]}")
 
 
+def _hand_over(result: DataFrame, path: str | None) -> None:
+    if path is None:
+        result.show()
+    else:
+        publish(result, path)
+
+
 def _open_project(spark: SparkSession, options: argparse.Namespace) -> Monitor:
     monitor = Monitor(spark, options.root, options.project)
     if options.records is not None:
@@ -147,9 +168,15 @@ def _parser() -> argparse.ArgumentParser:
     ):
         reader.add_argument("--start", type=_time, help="first batch time to read (ISO 8601, UTC by default)")
         reader.add_argument("--end", type=_time, help="first batch time not to read")
+    add("append", _append, "predictions", "archive", "label")
+    expire = add("expire", _expire, "archive", "label")
+    expire.add_argument("--before", type=_time, required=True, help="first batch time to keep")
+    catalog = add("catalog", _catalog, "archive")
+    catalog.add_argument("--retired", action="store_true", help="list the folders of expired batches")
     run = add("run", _run)
     run.add_argument("job", choices=ready_made_jobs(), metavar="job")
     run.add_argument("data_dir")
-    run.add_argument("--result", help="new folder for the result as Parquet; without it, the first rows are shown")
+    for lister in (run, catalog):
+        lister.add_argument("--result", help="new folder for the result as Parquet; without it, some rows are shown")
     add("jobs", _jobs)
     return parser

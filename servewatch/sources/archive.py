@@ -36,6 +36,8 @@ def append_to_archive(predictions: DataFrame, path: str, label: str) -> None:
     catalog.start()
     commits = AppendTable(spark, path, PREDICTION_ARCHIVE, BATCH_KEY, indexed=True, figures=BATCH_FIGURES)
     if not commits.has(label):
+        if catalog.has(label):
+            raise ValueError(f"{label} is the label of another change")
         commits.append(_by_writer(predictions), label)
     catalog.enter(label)
 
@@ -66,7 +68,7 @@ def read_newest_batches(
 
 
 def stream_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archive at ``path``, as plain files or as a monitor writes it, as a stream of its new files."""
+    """The archive at ``path``, as plain files or as commits, as a stream of its new files. It ignores any catalog."""
     return stream_table(spark, path, f"{PREDICTION_ARCHIVE}, commit string").drop("commit")
 
 

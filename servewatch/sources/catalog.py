@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servewatch.functions import exprs, literal
+from servewatch.runtime import filesystem
 from servewatch.scaling.joins import lookup_join
 from servewatch.schemas import BATCH_KEY
 from servewatch.sources.tables import KeyedTable, read_index
@@ -23,8 +24,8 @@ _ENTRIES = """
 class BatchCatalog:
     """One entry per batch of the archive at ``path``. Rows belong to the archive exactly while it lists them.
 
-    It is kept up from the indexes of the commits, so no archived row is ever read for it. Every change has a label,
-    appears all at once, and is made once however often it is repeated.
+    It is kept up from the indexes of the commits, so no archived row is ever read for it. Every change has a label of
+    its own, appears all at once, and is made once however often it is repeated.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -36,6 +37,10 @@ class BatchCatalog:
         """Whether the archive has a catalog."""
         return self._entries.exists()
 
+    def has(self, label: str) -> bool:
+        """Whether the change with this label is complete."""
+        return self._entries.has(label)
+
     def start(self) -> None:
         """Stores an empty catalog, unless there is one."""
         if not self.exists():
@@ -66,7 +71,7 @@ class BatchCatalog:
 
     def enter(self, label: str) -> None:
         """Adds the batches of the written commit with this label. Only their entries are stored anew."""
-        if self._entries.has(label):
+        if self.has(label):
             return
         added = read_index(self.spark, f"{self.path}/commit={label}", _ENTRIES, [*BATCH_KEY, *BATCH_FIGURES])
         held = self._entries.read_for(added, "batch_timestamp").selectExpr(*BATCH_KEY, "struct(*) AS held")
@@ -87,6 +92,8 @@ class BatchCatalog:
         """
         if not self.exists():
             raise FileNotFoundError(f"{self.path} is not an archive with a catalog")
+        if filesystem.exists(self.spark, f"{self.path}/commit={label}"):
+            raise ValueError(f"{label} is the label of an append")
         entries = _with_newest(self._entries.read())
         self._entries.replace(entries.where(F.col("is_newest") | (F.col("batch_timestamp") >= cutoff)), label)
 

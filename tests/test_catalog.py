@@ -73,6 +73,16 @@ def test_a_stopped_commit_shows_nothing_and_can_be_repeated(spark, tmp_path, mon
     assert_same_rows(BatchCatalog(spark, str(tmp_path)).read().selectExpr("sum(row_count)"), [(4,)])
 
 
+def test_an_append_and_an_expiry_cannot_share_a_label(spark, tmp_path):
+    catalog = BatchCatalog(spark, str(tmp_path))
+    append(spark, tmp_path, [], "a")
+    catalog.expire(at(20), "b")
+    with pytest.raises(ValueError, match="label"):
+        append(spark, tmp_path, FIRST, "b")
+    with pytest.raises(ValueError, match="label"):
+        catalog.expire(at(20), "a")
+
+
 def test_a_missing_archive_has_an_empty_catalog(spark, tmp_path):
     catalog = BatchCatalog(spark, f"{tmp_path}/missing")
     assert catalog.read().isEmpty() and catalog.retired_folders().isEmpty()

@@ -4,7 +4,7 @@ import json
 
 from servewatch.cli import main, ready_made_jobs
 from tests.compare import rows_of
-from tests.samples import baseline, event, id_of, wire_form, write_folder
+from tests.samples import archived, baseline, event, id_of, wire_form, write_folder
 
 
 def test_backfill_monitor_measure_and_compact(spark, tmp_path):
@@ -34,6 +34,15 @@ def test_backfill_monitor_measure_and_compact(spark, tmp_path):
     assert spark.read.parquet(f"{root}/daily").count() == 2
 
 
+def test_append_expire_and_list_an_archive(spark, tmp_path):
+    data = write_folder(tmp_path / "data", prediction_archive=[archived(seq, {}, seq) for seq in (1, 2, 3)])
+    main(["append", f"{data}/prediction_archive.parquet", f"{tmp_path}/archive", "monday"])
+    main(["expire", f"{tmp_path}/archive", "tuesday", "--before", "2025-04-01"])
+    main(["catalog", f"{tmp_path}/archive", "--result", f"{tmp_path}/held"])
+    main(["catalog", f"{tmp_path}/archive", "--result", f"{tmp_path}/retired", "--retired"])
+    assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("held", "retired")] == [1, 2]
+
+
 def test_jobs_are_listed_and_run_by_name(spark, tmp_path, capsys):
     main(["jobs"])
     assert len(capsys.readouterr().out.splitlines()) == len(ready_made_jobs())
