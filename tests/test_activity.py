@@ -41,6 +41,23 @@ def test_longer_windows_hold_the_earlier_arrivals_of_their_periods(strained, tmp
     assert_same_rows(metrics.drop("endpoint_id", "event_time"), expected)
 
 
+@pytest.mark.parametrize(("length", "period"), [(10, 1), (69, 3)])
+def test_sliding_windows_reach_across_blocks_and_empty_periods(strained, tmp_path, length, period):
+    random = Random(length)
+    requests = [(seq, random.uniform(-90, 90), random.randrange(4), random.randrange(2**62)) for seq in range(300)]
+    events = [event(seq, second, [[1]] * n, microsec=latency) for seq, second, n, latency in requests]
+    seen, expected = [], []
+    for seq, second, n, latency in requests:
+        for pos in range(n):
+            seen.append((second // period, latency))
+            window = [latency for number, latency in seen if 0 <= second // period - number < length // period]
+            expected.append((seq, pos, len(window), sum(window) / len(window)))
+    data_dir = write_folder(tmp_path, inference_events=events)
+    metrics = traffic.sliding_prediction_metrics(strained, data_dir, length, period)
+    names = (f"predictions_per_second_count_{length}s", f"latency_avg_{length}s")
+    assert_same_rows(metrics.select("seq", "pos", *names), expected)
+
+
 def test_settings_that_make_no_sense_are_refused():
     with pytest.raises(ValueError, match="multiple"):
         activity.SlidingWindow(length=5, period=2)

@@ -27,7 +27,19 @@ from servewatch.streaming.replay import replay
 from servewatch.streaming.runner import drain, stream_session
 from servewatch.streaming.windows import FailureBursts, FirstRequests, TrafficWindows
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_of
-from tests.samples import archived, at, baseline, event, frame, id_of, load, write_file, write_folder
+from tests.samples import (
+    archived,
+    at,
+    baseline,
+    event,
+    frame,
+    id_of,
+    load,
+    message,
+    wire_form,
+    write_file,
+    write_folder,
+)
 
 
 class Inbox:
@@ -118,6 +130,22 @@ def test_a_job_that_fails_in_a_micro_batch_recovers(recoveries, awkward_dir, job
     assert_matches_sql(recoveries[job, source, table, after].result(), awkward_dir, sql_of(job))
 
 
+def test_delayed_offsets_arrive_last_and_an_idle_run_writes_nothing(spark, tmp_path):
+    monitor = Monitor(spark, str(tmp_path), "shop", MonitorSettings(sample_every=2))
+    deliveries = [[event(5, 0.5, [[1.0]] * 2)], [event(2, 0.25, [[1.0, 2.0]]), event(1, 9, error="down")]]
+    # The delayed request is the third of its second, is sampled, and keeps the one name generated before it.
+    summaries = [(id_of(), at(0.5), at(0.5), 0, 2, 4, 1), (id_of(), at(0.5), at(0.25), 1, 3, 8, 4)]
+    for number, (events, summary) in enumerate(zip(deliveries, summaries)):
+        messages = [message(sent["seq"], wire_form(sent)) for sent in events]
+        write_file(tmp_path / "raw_messages.parquet" / f"{number}.parquet", "raw_messages", messages)
+        monitor.catch_up(str(tmp_path))
+        assert_same_rows(monitor.summary(), [summary])
+    written = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+    monitor.catch_up(str(tmp_path))
+    assert {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")} == written
+    assert_same_rows(monitor.rejects.read().select("seq", "reject_reason"), [(1, "error")])
+
+
 def test_a_file_added_between_two_calls_is_read_once_and_in_place(spark, tmp_path):
     output, counts = f"{tmp_path}/output", []
     for seq in (1, 2, None):
