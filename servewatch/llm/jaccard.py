@@ -42,6 +42,8 @@ class JoinTuning:
     crowd: int = 16
     # A list with more entries than this is scanned in several tasks.
     tile: int = 256
+    # A corpus with more text than this counts its shingles region by region first.
+    region_bytes: int = 32 * 2**30
 
 
 def near_duplicate_groups(
@@ -110,7 +112,7 @@ def _on_shingle_sets(
     exact = Fraction(threshold).limit_denominator(10_000)
 
     def steps(rows: DataFrame) -> DataFrame:
-        members = materialize(ordered_shingle_sets(rows, width, exact, tuning.crowd))
+        members = materialize(ordered_shingle_sets(rows, width, exact, tuning.crowd, tuning.region_bytes))
         return job(members, materialize(_distinct_sets(members)), exact, tuning)
 
     return run_in_steps(docs, steps)

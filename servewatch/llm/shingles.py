@@ -3,6 +3,9 @@
 Shingles outnumber documents by hundreds to one, so they travel packed. Documents are gathered into blocks. A block
 sends each of its distinct shingles once, with its local count, to the bucket that owns the shingle's hash range, and
 gets back one byte for it. A shingle of a third of all documents thus costs one entry per block, like any other.
+
+In a large corpus the blocks are dealt out to regions, and a region adds up its blocks' counts before it sends them on.
+So no task hears from all blocks, and a row still carries hundreds of shingles.
 """
 
 import math
@@ -31,6 +34,10 @@ _TEXT_BYTES_PER_BUCKET = 8 * 2**20
 _KEY_BYTES = 6
 _KEY_SHIFT = 64 - 8 * _KEY_BYTES
 
+# How the counts of a block and those of a region travel.
+_BLOCK_COUNT = np.dtype("<u2")
+_REGION_COUNT = np.dtype("<u4")
+
 _DETAILS = pa.schema(
     {
         "fingerprint": pa.binary(),
@@ -42,7 +49,7 @@ _DETAILS = pa.schema(
 )
 
 
-def ordered_shingle_sets(docs: DataFrame, width: int, threshold: Fraction, crowd: int) -> DataFrame:
+def ordered_shingle_sets(docs: DataFrame, width: int, threshold: Fraction, crowd: int, region_bytes: int) -> DataFrame:
     """One row per document: ``doc`` (its ``doc_id`` and row ``key``), a unique ``node`` and the ``size`` of its set.
 
     A set that shares at least ``threshold`` of itself with other documents could be similar to one. Only those have:
@@ -51,10 +58,14 @@ def ordered_shingle_sets(docs: DataFrame, width: int, threshold: Fraction, crowd
     - ``n_common``, how many of them, at the end, occur in about ``crowd`` documents or more;
     - ``typicality``, which is the higher the commoner they are;
     - ``sketch``, a parity bitmap. Two sketches differ in no more bits than their sets differ in shingles.
+
+    ``region_bytes`` is about the text of one region, and never changes the result.
     """
     blocks = materialize(_pack_blocks(docs))
     text_bytes = blocks.agg(F.sum("n_bytes")).first()[0] or 0
-    n_buckets = max(4 * shuffle_partitions(docs.sparkSession), math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
+    n_regions = max(1, math.ceil(text_bytes / region_bytes))
+    n_groups = max(4 * shuffle_partitions(docs.sparkSession), text_bytes / _TEXT_BYTES_PER_BUCKET)
+    n_buckets = math.ceil(n_groups / n_regions)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,11 +77,14 @@ def ordered_shingle_sets(docs: DataFrame, width: int, threshold: Fraction, crowd
 
     texts = blocks.select("block", "offsets", "texts")
     questions = texts.mapInArrow(ask, "block long, bucket long, keys binary, counts binary")
-    answers = questions.groupBy("bucket").applyInArrow(_answer, "block long, bucket long, levels binary")
+    if n_regions == 1:
+        answers = _answers(questions, ["bucket"], _BLOCK_COUNT)
+    else:
+        answers = _answers_through_regions(questions, n_buckets, n_regions)
     schema = f"""
         doc {blocks.schema["docs"].dataType.elementType.simpleString()}, node long, size long, fingerprint binary,
         shingles array<long>, n_common long, typicality double, sketch array<long>"""
-    return blocks.groupBy("block").cogroup(materialize(answers).groupBy("block")).applyInArrow(order, schema)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(order, schema)
 
 
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,27 +145,71 @@ def _block_shingles(block: pa.RecordBatch | pa.Table, width: int) -> tuple[np.nd
 def _questions(block: pa.RecordBatch, width: int, n_buckets: int) -> pa.RecordBatch:
     """A block's distinct keys in ascending order with their counts, cut into one row per bucket."""
     keys, counts = np.unique(_block_shingles(block, width)[0] >> _KEY_SHIFT, return_counts=True)
-    buckets, sizes = np.unique(keys // math.ceil(256**_KEY_BYTES / n_buckets), return_counts=True)
+    buckets, *packed = _cut_into_ranges(keys, counts, n_buckets, _BLOCK_COUNT)
+    asker = pa.repeat(block["block"][0], len(buckets))
+    return pa.record_batch([asker, buckets, *packed], ["block", "bucket", "keys", "counts"])
+
+
+def _cut_into_ranges(keys: np.ndarray, counts: np.ndarray, n_ranges: int, count_type: np.dtype) -> list[pa.Array]:
+    """The hash ranges that hold any of some ascending keys, and the packed keys and counts of each."""
+    ranges, sizes = np.unique(keys // math.ceil(256**_KEY_BYTES / n_ranges), return_counts=True)
     packed_keys = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].tobytes()
-    packed_counts = np.minimum(counts, 2**16 - 1).astype("<u2").tobytes()
-    return pa.record_batch(
-        {
-            "block": pa.repeat(block["block"][0], len(buckets)),
-            "bucket": buckets.astype(np.int64),
-            "keys": from_bytes(packed_keys, offsets_of(sizes) * _KEY_BYTES, pa.binary()),
-            "counts": from_bytes(packed_counts, offsets_of(sizes) * 2, pa.binary()),
-        }
-    )
+    packed_counts = np.minimum(counts, np.iinfo(count_type).max).astype(count_type).tobytes()
+    return [
+        pa.array(ranges.astype(np.int64)),
+        from_bytes(packed_keys, offsets_of(sizes) * _KEY_BYTES, pa.binary()),
+        from_bytes(packed_counts, offsets_of(sizes) * count_type.itemsize, pa.binary()),
+    ]
+
+
+def _answers(questions: DataFrame, hash_range: list[str], count_type: np.dtype) -> DataFrame:
+    """Adds up the counts of each hash range, and gives each question the ``levels`` of the keys that it asked about."""
+
+    def answer(asked: pa.Table) -> pa.Table:
+        _, totals, slots = _add_up(asked, count_type)
+        return _with_levels(asked, _level(totals)[slots])
+
+    address = ", ".join(f"{name} long" for name in questions.drop("keys", "counts").columns)
+    return materialize(questions.groupBy(*hash_range).applyInArrow(answer, f"{address}, levels binary"))
+
+
+def _answers_through_regions(questions: DataFrame, n_buckets: int, n_regions: int) -> DataFrame:
+    """The same answers in two steps: each region asks for all of its blocks at once, in finer parts of each bucket."""
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        keys, totals, _ = _add_up(asked, _BLOCK_COUNT)
+        parts, *packed = _cut_into_ranges(keys, totals, n_buckets * n_regions, _REGION_COUNT)
+        asker = [pa.repeat(asked[name][0], len(parts)) for name in ("region", "bucket")]
+        return pa.table([*asker, parts, *packed], ["region", "bucket", "part", "keys", "counts"])
+
+    def pass_back(asked: pa.Table, replies: pa.Table) -> pa.Table:
+        _, _, slots = _add_up(asked, _BLOCK_COUNT)
+        return _with_levels(asked.drop_columns("region"), _levels_by_key(replies, "part")[slots])
+
+    placed = materialize(questions.withColumn("region", F.pmod(F.xxhash64("block"), F.lit(n_regions))))
+    regional = placed.groupBy("region", "bucket")
+    merged = regional.applyInArrow(pass_on, "region long, bucket long, part long, keys binary, counts binary")
+    replies = _answers(merged, ["bucket", "part"], _REGION_COUNT).groupBy("region", "bucket")
+    return materialize(regional.cogroup(replies).applyInArrow(pass_back, "block long, bucket long, levels binary"))
+
+
+def _add_up(questions: pa.Table, count_type: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of some questions in ascending order, their totals, and each asked key's place among them."""
+    packed_keys, packed_counts = (byte_view(questions[name].combine_chunks())[0] for name in ("keys", "counts"))
+    asked = np.pad(packed_keys.reshape(-1, _KEY_BYTES), ((0, 0), (0, 8 - _KEY_BYTES))).view("<u8").ravel()
+    keys, slots = np.unique(asked, return_inverse=True)
+    return keys, np.bincount(slots, packed_counts.view(count_type)), slots
+
+
+def _with_levels(questions: pa.Table, levels: np.ndarray) -> pa.Table:
+    """Questions with one level for each key in place of their keys and counts."""
+    offsets = offsets_of(pc.binary_length(questions["keys"]).to_numpy() // _KEY_BYTES)
+    return questions.drop_columns(["keys", "counts"]).append_column("levels", from_bytes(levels, offsets, pa.binary()))
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    """Adds up one bucket's counts, and tells each block the level of each key that it asked about."""
-    packed_keys, offsets = byte_view(questions["keys"].combine_chunks())
-    keys = np.pad(packed_keys.reshape(-1, _KEY_BYTES), ((0, 0), (0, 8 - _KEY_BYTES))).view("<u8").ravel()
-    slots = np.unique(keys, return_inverse=True)[1]
-    totals = np.bincount(slots, byte_view(questions["counts"].combine_chunks())[0].view("<u2"))
-    levels = from_bytes(_level(totals)[slots], offsets // _KEY_BYTES, pa.binary())
-    return questions.select(["block", "bucket"]).append_column("levels", levels)
+def _levels_by_key(answers: pa.Table, hash_range: str) -> np.ndarray:
+    """The levels of all keys of one asker, in the ascending order of the keys."""
+    return np.frombuffer(b"".join(answers.sort_by(hash_range)["levels"].to_pylist()), np.uint8)
 
 
 def _level(n_documents: np.ndarray | int) -> np.ndarray:
@@ -161,8 +219,7 @@ def _level(n_documents: np.ndarray | int) -> np.ndarray:
 
 def _ordered_sets(block: pa.Table, answers: pa.Table, width: int, threshold: Fraction, crowd: int) -> pa.Table:
     hashes, offsets = _block_shingles(block, width)
-    levels_by_key = np.frombuffer(b"".join(answers.sort_by("bucket")["levels"].to_pylist()), np.uint8)
-    levels = levels_by_key[np.unique(hashes >> _KEY_SHIFT, return_inverse=True)[1]]
+    levels = _levels_by_key(answers, "bucket")[np.unique(hashes >> _KEY_SHIFT, return_inverse=True)[1]]
     sizes, n_shared = np.diff(offsets), np.diff(offsets_of(levels > 0)[offsets])
     could_link = (sizes > 0) & (n_shared * threshold.denominator >= sizes * threshold.numerator)
     details = [

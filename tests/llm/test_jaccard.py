@@ -15,6 +15,7 @@ from servewatch.llm.jaccard import (
     near_duplicate_groups,
     similar_pairs,
 )
+from servewatch.llm.shingles import ordered_shingle_sets
 from servewatch.runtime.session import run_together
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
@@ -47,9 +48,21 @@ def test_every_division_of_the_work_finds_the_same_groups(spark, strained):
         partial(check, spark, 5, 75, JoinTuning(boundary=10**6, crowd=10**6)),
         partial(check, spark, 5, 75, JoinTuning(boundary=85, crowd=3, tile=4)),
         partial(check, spark, 3, 90, JoinTuning(boundary=60)),
+        partial(check, spark, 5, 75, JoinTuning(region_bytes=10_000)),
     )
 
 
+def test_counting_region_by_region_orders_the_sets_alike(spark):
+    docs = frame(spark, [*hard_corpus(), (-1, None), (-2, prose(5, 20_000))]).repartition(12, "doc_id")
+
+    def sets(region_bytes):
+        return in_order(ordered_shingle_sets(docs, 5, Fraction(3, 4), 16, region_bytes).select("doc.doc_id", "*"))
+
+    at_once, in_few, in_many = run_together(spark, *(partial(sets, size) for size in (2**30, 100_000, 5_000)))
+    assert any(row["n_common"] for row in at_once)
+    assert [row | {"node": 0} for row in in_few + in_many] == [row | {"node": 0} for row in at_once * 2]
+
+
 def test_every_link_is_found_on_both_sides_of_the_boundary_and_across_it(spark):
     rows, firsts, expected = hard_corpus(), {}, []
     for doc_id, text in rows:
