@@ -67,12 +67,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keeps the document with the least ``doc_id`` of each of the ``near_duplicate_groups``, with all its columns.
 
-    A tie between ids is settled by a hash of the text. Of rows equal in id and text, one stays at most.
+    A tie between ids is settled by a hash of the text. Of rows equal in id and text, one stays at most. Unless
+    there are such rows, the texts are shuffled only if the list of the dropped documents is too large to broadcast.
     """
     key = unused_name()
     grouped = _on_shingle_sets(docs, width, threshold, tuning, _groups)
-    keepers = grouped.where("is_first").select(F.col("key").alias(key))
-    return lookup_join(docs.withColumn(key, row_key()).dropDuplicates([key]), keepers, [key], "left_semi").drop(key)
+    per_key = grouped.groupBy("key").agg(F.count("*").alias("n_rows"), F.bool_or("is_first").alias("stays"))
+    affected = materialize(per_key.where("n_rows > 1 OR NOT stays"))
+    keyed = docs.withColumn(key, row_key())
+    if not affected.where("n_rows > 1").isEmpty():
+        keyed = keyed.dropDuplicates([key])
+    return lookup_join(keyed, affected.where("NOT stays").select(F.col("key").alias(key)), [key], "left_anti").drop(key)
 
 
 def similar_pairs(

@@ -17,7 +17,8 @@ from servewatch.llm.jaccard import (
 )
 from servewatch.llm.shingles import ordered_shingle_sets
 from servewatch.runtime.session import run_together
-from tests.compare import assert_same_rows
+from servewatch.runtime.workspace import materialize
+from tests.compare import assert_same_rows, physical_plan
 from tests.llm import brute_force
 from tests.llm.corpus import edited, frame, in_order, prose
 
@@ -86,6 +87,12 @@ def test_one_of_each_group_stays_and_the_threshold_itself_links(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 3, 4, 5, 6, 7, 8, 9])
 
 
+def test_a_few_copies_are_dropped_without_shuffling_the_texts(spark):
+    kept = drop_near_duplicates(materialize(frame(spark, [(1, "twice"), (2, "Twice"), (3, "once")])))
+    assert "Exchange hashpartitioning" not in physical_plan(kept)
+    assert in_order(kept, "doc_id") == [1, 3]
+
+
 def test_the_boundary_follows_the_costs():
     threshold = Fraction(3, 4)
     assert cheapest_boundary([], threshold) == 0
