@@ -41,6 +41,18 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def whole_keys(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Batches that are sorted by the column ``key``, cut anew so that no key is in two of them."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        keys = rows[key].to_numpy()
+        last_key_start = int(np.searchsorted(keys, keys[-1]))
+        held = [rows[last_key_start:]]
+        yield rows[:last_key_start]
+    yield from held
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where pieces of these lengths begin when laid end to end, and where the last one ends."""
     return np.cumulative_sum(lengths, dtype=np.int64, include_initial=True)

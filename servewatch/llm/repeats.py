@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from servewatch.llm.batches import byte_view, offsets_of, slices
+from servewatch.llm.batches import byte_view, offsets_of, slices, whole_keys
 from servewatch.llm.columns import (
     bind,
     computed_once,
@@ -177,10 +177,10 @@ def _search_shards(segments: DataFrame, window: int, shard_bytes: int) -> DataFr
     """The runs of unique windows in distinct segments, none of whose keys is larger than a shard."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole_keys in _whole_keys(batches):
+        for batch in whole_keys(batches, "key"):
             # A key whose segments all have copies holds no unique window.
-            keys = whole_keys["key"].to_numpy()
-            rows = whole_keys.filter(np.isin(keys, keys[whole_keys["copies"].to_numpy() == 1]))
+            keys = batch["key"].to_numpy()
+            rows = batch.filter(np.isin(keys, keys[batch["copies"].to_numpy() == 1]))
             key_starts = offsets_of(np.unique(rows["key"].to_numpy(), return_counts=True)[1])
             for part in slices(byte_view(rows["bytes"])[1][key_starts], shard_bytes):
                 yield _unique_in_shard(rows[key_starts[part.start] : key_starts[part.stop]], window)
@@ -189,18 +189,6 @@ def _search_shards(segments: DataFrame, window: int, shard_bytes: int) -> DataFr
     return ordered.mapInArrow(search, _WINDOWS)
 
 
-def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches that are sorted by key, cut anew so that no key is in two of them."""
-    held = []
-    for batch in batches:
-        rows = pa.concat_batches([*held, batch])
-        keys = rows["key"].to_numpy()
-        last_key_start = int(np.searchsorted(keys, keys[-1]))
-        held = [rows[last_key_start:]]
-        yield rows[:last_key_start]
-    yield from held
-
-
 def _unique_in_shard(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     text, offsets = byte_view(shard["bytes"])
     segment_of = np.repeat(np.arange(shard.num_rows), np.diff(offsets))

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import re
 import string
 from collections import Counter, defaultdict
@@ -9,7 +10,9 @@ from functools import cache
 from itertools import combinations
 from pathlib import Path
 
+import numpy as np
 import tiktoken
+import xxhash
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
@@ -115,6 +118,81 @@ def contamination(rows: Rows, items: Rows, width: int = 10) -> list[tuple]:
     return results
 
 
+def simhash(text: str | None, width: int = 3) -> int:
+    found = words((text or "").translate(_ASCII_LOWER))
+    starts = range(max(len(found) - width + 1, bool(found)))
+    hashes = [xxhash.xxh64_intdigest(" ".join(found[start : start + width]).encode(), 42) for start in starts]
+    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
+
+
+def hamming_components(fingerprints: list[int], max_distance: int = 3) -> list[set[int]]:
+    """Per fingerprint, the places of all that it is connected to."""
+    groups = [{place} for place in range(len(fingerprints))]
+    for a, b in combinations(range(len(fingerprints)), 2):
+        if groups[a] is not groups[b] and ((fingerprints[a] ^ fingerprints[b]) % 2**64).bit_count() <= max_distance:
+            joined = groups[a] | groups[b]
+            for place in joined:
+                groups[place] = joined
+    return groups
+
+
+def simhash_groups(rows: Rows) -> list[tuple]:
+    """Per row: its id, its fingerprint in hexadecimal, and the least id and the size of its group."""
+    fingerprints = [simhash(text) for _, text in rows]
+    groups = hamming_components(fingerprints)
+    least = [min((rows[place][0] for place in group if rows[place][0] is not None), default=None) for group in groups]
+    digits = [f"{fingerprint:016x}" for fingerprint in fingerprints]
+    return [(row[0], own, root, len(group)) for row, own, root, group in zip(rows, digits, least, groups)]
+
+
+def search(rows: Rows, items: Rows, top: int = 10, k1: int = 8, b: int = 75) -> list[tuple]:
+    """Per item and result: the item's id, the rank, the document's id and its score."""
+
+    def terms(text: str | None) -> Counter:
+        return Counter(re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(_ASCII_LOWER)))
+
+    docs = [(doc_id, held) for doc_id, text in rows if (held := terms(text))]
+    total, frequencies = sum(held.total() for _, held in docs), Counter(term for _, held in docs for term in held)
+    weights = {term: math.floor(1000 * math.log((2 * len(docs) + 2) / (2 * n + 1))) for term, n in frequencies.items()}
+
+    def score(asked: Counter, held: Counter) -> int:
+        norm = 100 - b + b * held.total() * len(docs) // total
+        shared = asked.keys() & held.keys()
+        return sum(asked[t] * weights[t] * (10**9 * held[t] // (1000 * held[t] + k1 * norm)) for t in shared)
+
+    results = []
+    for item_id, asked in ((item_id, terms(text)) for item_id, text in items):
+        scored = [(doc_id, points) for doc_id, held in docs if (points := score(asked, held))]
+        scored.sort(key=lambda result: (-result[1], result[0] is None, result[0] or 0))
+        results += [(item_id, rank, *result) for rank, result in enumerate(scored[:top], 1)]
+    return results
+
+
+def runs(found: list, min_length: int = 12) -> list[tuple]:
+    """Start, length and period of the runs, by trying every distance at which any stretch of half a run repeats."""
+    numbers, half, places = np.unique(found, return_inverse=True)[1], max(min_length // 2, 1), defaultdict(list)
+    for start in range(len(found) - half + 1):
+        places[tuple(found[start : start + half])].append(start)
+    smallest = {}
+    for period in sorted({b - a for same in places.values() for a, b in combinations(same, 2)}):
+        for agreeing in re.finditer(b"\x01+", (numbers[period:] == numbers[:-period]).tobytes()):
+            if len(agreeing[0]) + period >= max(min_length, 2 * period):
+                smallest.setdefault((agreeing.start(), len(agreeing[0]) + period), period)
+    return sorted(((*run, period) for run, period in smallest.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed(found: list[str], its_runs: list[tuple]) -> str:
+    dropped = {place for start, length, period in its_runs for place in range(start + period, start + length)}
+    return " ".join(word for place, word in enumerate(found) if place not in dropped)
+
+
+def run_report(text: str | None) -> tuple:
+    its_runs = runs(words(text))
+    start, length, period = max(its_runs, key=lambda run: run[1], default=(None,) * 3)
+    digests = sha256("".join("%d,%d,%d\n" % run for run in its_runs)), sha256(collapsed(words(text), its_runs))
+    return len(its_runs), start, length, period, length and 1000 * length // period, *digests
+
+
 def rank_encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("test", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
