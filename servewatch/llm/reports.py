@@ -13,10 +13,13 @@ from servewatch.llm.columns import whole_text
 from servewatch.llm.decontamination import find_contamination
 from servewatch.llm.jaccard import near_duplicate_groups
 from servewatch.llm.licenses import scan_licenses
+from servewatch.llm.periodic_runs import collapse_runs, longest_run
 from servewatch.llm.quality_classifier import fit_quality_model, score_quality
 from servewatch.llm.quality_rules import apply_quality_rules
 from servewatch.llm.repeats import remove_repeats
+from servewatch.llm.search import search
 from servewatch.llm.secrets import BASE_RULES, BlobLedger, scan_secrets
+from servewatch.llm.simhash import simhash_groups
 from servewatch.llm.token_counts import UnigramVocabulary, count_tokens
 from servewatch.runtime.workspace import new_folder
 from servewatch.scaling.sizing import use_all_cores
@@ -135,3 +138,37 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(items, 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the SimHash of its three-word shingles in hexadecimal, and its group within three bits."""
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
+    return simhash_groups(read_documents(spark, data_dir)).select("doc_id", digits, "component_id", "component_size")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per benchmark item: the ten documents with the highest BM25 score for its text."""
+    results = search(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return results.select("item_id", "rank", "doc_id", "score")
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: ``describe_runs`` of its runs of twelve words or more."""
+    return describe_runs(collapse_runs(read_documents(spark, data_dir)))
+
+
+def describe_runs(collapsed: DataFrame) -> DataFrame:
+    """For the rows of ``collapse_runs``: the number of runs, the longest, and digests of all runs and of what is left.
+
+    ``exponent_milli`` is the longest run's number of periods in thousandths. Without a run, its columns are null.
+    """
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return collapsed.withColumn("longest", longest_run(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+        "n_dropped",
+    )
