@@ -100,7 +100,9 @@ def _parse(body: str | None, load: Callable[[str], object] | None) -> tuple[list
         return [_histogram(name, profile[name]) for name in sorted(profile)], None
     except _Unreadable as problem:
         return None, str(problem)
-    except (ValueError, OverflowError, RecursionError):
+    except RecursionError:
+        return None, "nested too deeply"
+    except (ValueError, OverflowError):
         return None, "broken syntax"
 
 

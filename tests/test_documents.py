@@ -244,7 +244,7 @@ def test_odd_documents_are_read_or_explained(spark):
         "a: !!bool maybe": "broken syntax",
         "[1]: 2": "broken syntax",
         "- " * 9_999 + "1": "not a mapping of features",
-        "- " * 200_000 + "1": "broken syntax",
+        "- " * 200_000 + "1": "nested too deeply",
     }
     rows = [document(number, "current", body, "yaml") for number, body in enumerate(cases)]
     parsed = parse_documents(frame(spark, "profile_documents", rows)).orderBy("doc_id").collect()
