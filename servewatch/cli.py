@@ -3,13 +3,16 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from dataclasses import replace
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from servewatch import schemas
 from servewatch.operators.drift import batch_drift
 from servewatch.operators.profiles import baselines_of_kind
+from servewatch.operators.values import profile_values
 from servewatch.plans import (
     archive,
     documents,
@@ -24,14 +27,17 @@ from servewatch.plans import (
     streams,
     traffic,
 )
-from servewatch.runtime.session import build_session
+from servewatch.runtime.session import build_session, fork_session
 from servewatch.sources.archive import append_to_archive, compact_archive, read_archive, read_newest_batches
 from servewatch.sources.catalog import BatchCatalog
-from servewatch.sources.inputs import DEFAULT_BYTES_PER_MICRO_BATCH, file_stream
-from servewatch.sources.messages import decode_messages
+from servewatch.sources.inputs import BYTES_PER_MICRO_BATCH, DEFAULT_BYTES_PER_MICRO_BATCH, file_stream
 from servewatch.sources.tables import publish, publish_all
-from servewatch.streaming.monitor import Monitor
+from servewatch.streaming.live_drift import BatchDriftHistory, ClosedBatchDrift
+from servewatch.streaming.monitor import EVENTS, LOGS, MESSAGES, Monitor
 from servewatch.streaming.runner import drain, stream_session
+from servewatch.streaming.settings import MonitorSettings
+
+_LOG_FORMAT = "jsonl"
 
 JOB_MODULES = (
     monitoring,
@@ -66,30 +72,65 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _monitor(options: argparse.Namespace) -> None:
-    """Follow a folder of raw messages and keep a project's tables current."""
-    spark = build_session()
+    """Follow a folder of raw messages or of JSON-lines logs and keep a project's tables current."""
+    spark = fork_session(build_session(), {BYTES_PER_MICRO_BATCH: str(options.max_bytes)})
     monitor = _open_project(spark, options)
+    if options.format == _LOG_FORMAT:
+        _keep_running(monitor.stream_logs(options.inbox, options.source or LOGS), options.every)
+        return
     reader = file_stream(stream_session(spark), schemas.RAW_MESSAGES).format(options.format)
     messages = reader.option("maxBytesPerTrigger", options.max_bytes).load(options.inbox)
-    writer = monitor.stream(decode_messages(messages))
-    if options.every is None:
-        drain(writer)
-    else:
-        writer.trigger(processingTime=options.every).start().awaitTermination()
+    _keep_running(monitor.stream(messages, options.source), options.every)
 
 
 def _backfill(options: argparse.Namespace) -> None:
-    """Add stored inference events to a project's tables."""
+    """Add stored inference events, raw messages or JSON-lines logs to a project's tables."""
+    monitor = _open_project(build_session(), options)
+    if options.format == _LOG_FORMAT:
+        monitor.backfill_logs(options.events, options.before, options.source or LOGS)
+    else:
+        monitor.backfill_files(options.events, MESSAGES if options.messages else EVENTS, options.format, options.source)
+
+
+def _close_batches(options: argparse.Namespace) -> None:
+    """Archive the open batches that have timed out although no message has come since."""
+    Monitor(build_session(), options.root, options.project).advance_clock(options.at or datetime.now(UTC))
+
+
+def _compact_series(options: argparse.Namespace) -> None:
+    """Replace the small folders that the triggers leave in a project's metric series by one commit."""
+    Monitor(build_session(), options.root, options.project).compact_series(options.start, options.end)
+
+
+def _retired(options: argparse.Namespace) -> None:
+    """List the folders of a project that no reader needs any more."""
+    _hand_over(Monitor(build_session(), options.root, options.project).retired_folders(), options.result)
+
+
+def _trace(options: argparse.Namespace) -> None:
+    """List what became of each line of a project's logs."""
+    _hand_over(Monitor(build_session(), options.root, options.project).trace_lines(), options.result)
+
+
+def _profile_values(options: argparse.Namespace) -> None:
+    """Count and sum up the numbers and texts in an archive of mixed values."""
+    rows = read_archive(build_session(), options.archive, options.start, options.end)
+    _hand_over(profile_values(rows), options.result)
+
+
+def _follow_drift(options: argparse.Namespace) -> None:
+    """Measure every batch of a project's archive as it is committed."""
     spark = build_session()
-    events = spark.read.schema(schemas.INFERENCE_EVENTS).format(options.format).load(options.events)
-    _open_project(spark, options).backfill(events)
+    monitor = Monitor(spark, options.root, options.project)
+    job = ClosedBatchDrift if monitor.settings.keep_batches_open else BatchDriftHistory
+    _keep_running(job(spark, options.output, _baselines(spark, options)).follow(monitor.archive), options.every)
 
 
 def _batch_drift(options: argparse.Namespace) -> None:
     """Measure each endpoint's newest archived batch against its baseline."""
     spark = build_session()
-    baselines = baselines_of_kind(spark.read.schema(schemas.BASELINE_PROFILES).parquet(options.baselines))
-    result = batch_drift(read_newest_batches(spark, options.archive, options.start, options.end), baselines)
+    newest = read_newest_batches(spark, options.archive, options.start, options.end)
+    result = batch_drift(newest, _baselines(spark, options))
     publish_all(options.output, endpoints=result.endpoints, features=result.features)
 
 
@@ -133,8 +174,33 @@ def _hand_over(result: DataFrame, path: str | None) -> None:
         publish(result, path)
 
 
+def _keep_running(writer: DataStreamWriter, every: str | None) -> None:
+    if every is None:
+        drain(writer)
+    else:
+        writer.trigger(processingTime=every).start().awaitTermination()
+
+
+def _baselines(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return baselines_of_kind(spark.read.schema(schemas.BASELINE_PROFILES).parquet(options.baselines))
+
+
 def _open_project(spark: SparkSession, options: argparse.Namespace) -> Monitor:
-    monitor = Monitor(spark, options.root, options.project)
+    """Settings that the command does not give are those that the project has."""
+
+    def amended(values: object, **given: object) -> object:
+        return replace(values, **{name: value for name, value in given.items() if value is not None})
+
+    stored = MonitorSettings.of_project(spark, f"{options.root}/{options.project}")
+    settings = amended(
+        stored,
+        window=amended(stored.window, length=options.window_seconds, period=options.period_seconds),
+        batches=amended(stored.batches, rows=options.batch_rows, seconds=options.batch_seconds),
+        sample_every=options.sample_every,
+        keep_batches_open=options.keep_batches_open,
+        mixed_values=options.mixed_values,
+    )
+    monitor = Monitor(spark, options.root, options.project, settings)
     if options.records is not None:
         monitor.endpoints.seed(spark.read.schema(schemas.ENDPOINT_RECORDS).parquet(options.records))
     return monitor
@@ -157,14 +223,30 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     monitor = add("monitor", _monitor, "inbox", "root", "project")
-    monitor.add_argument("--every", help='trigger interval such as "5 minutes"; without it, stop when caught up')
     monitor.add_argument("--max-bytes", type=int, default=DEFAULT_BYTES_PER_MICRO_BATCH, help="most per micro-batch")
-    for feed in (monitor, add("backfill", _backfill, "events", "root", "project")):
-        feed.add_argument("--format", default="parquet", help="format of the input files")
+    for follower in (monitor, add("follow-drift", _follow_drift, "root", "project", "baselines", "output")):
+        follower.add_argument("--every", help='trigger interval such as "5 minutes"; without it, stop when caught up')
+    backfill = add("backfill", _backfill, "events", "root", "project")
+    backfill.add_argument("--messages", action="store_true", help="the files hold raw messages, not typed events")
+    backfill.add_argument("--before", help="first name of a log not to take")
+    for feed in (monitor, backfill):
+        feed.add_argument("--format", default="parquet", help=f'format of the files; "{_LOG_FORMAT}" for plain logs')
+        feed.add_argument("--source", help="name under which each offset is taken once; by default the kind of input")
         feed.add_argument("--records", help="endpoint records to start a new project from")
+        for number in ("window-seconds", "period-seconds", "sample-every", "batch-rows", "batch-seconds"):
+            feed.add_argument(f"--{number}", type=int, help="setting of a new project")
+        for switch in ("keep-batches-open", "mixed-values"):
+            feed.add_argument(f"--{switch}", action="store_const", const=True, help="setting of a new project")
+    close = add("close-batches", _close_batches, "root", "project")
+    close.add_argument("--at", type=_time, help="time up to which all messages have been taken; by default now")
+    series = add("compact-series", _compact_series, "root", "project")
+    series.add_argument("--start", type=date.fromisoformat, help="first UTC day to compact")
+    series.add_argument("--end", type=date.fromisoformat, help="first UTC day not to compact")
+    profile = add("profile-values", _profile_values, "archive")
     for reader in (
         add("batch-drift", _batch_drift, "archive", "baselines", "output"),
         add("compact", _compact, "archive", "output"),
+        profile,
     ):
         reader.add_argument("--start", type=_time, help="first batch time to read (ISO 8601, UTC by default)")
         reader.add_argument("--end", type=_time, help="first batch time not to read")
@@ -176,7 +258,8 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run)
     run.add_argument("job", choices=ready_made_jobs(), metavar="job")
     run.add_argument("data_dir")
-    for lister in (run, catalog):
+    retired, trace = add("retired", _retired, "root", "project"), add("trace", _trace, "root", "project")
+    for lister in (run, catalog, retired, trace, profile):
         lister.add_argument("--result", help="new folder for the result as Parquet; without it, some rows are shown")
     add("jobs", _jobs)
     return parser

@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructTy
 
 from servewatch.functions import literal
 from servewatch.functions.maps import zip_to_map
+from servewatch.schemas import TYPED_VALUE
 
 MARK = "~"
 
@@ -47,11 +48,17 @@ def has_member(names: str, key: str) -> str:
 def strict_cast(cell: str, data_type: DataType) -> str:
     """A cell as ``data_type``, or null if it has another type. Whole numbers may stand for text.
 
-    The members of an object are judged one by one, while a list of numbers is null if any of them is wrong.
+    The members of an object are judged one by one, while a list of numbers is null if any of them is wrong. Anything
+    fits ``TYPED_VALUE``, but a list of lists of those is null unless it does hold lists.
     """
     match data_type:
         case StringType():
             return rf"IF(startswith({cell}, '{MARK}'), substr({cell}, 2), IF({cell} RLIKE r'^-?\d+$', {cell}, NULL))"
+        case StructType() if data_type.simpleString() == TYPED_VALUE:
+            return _typed_value(cell)
+        case ArrayType(elementType=ArrayType(elementType=value)) if value.simpleString() == TYPED_VALUE:
+            cells = f"from_json({cell}, 'array<{LIST}>')"
+            return f"transform({cells}, vector -> transform(vector, cell -> {_typed_value('cell')}))"
         case StructType():
             cells = {name: member("map_keys(object)", "map_values(object)", name) for name in data_type.names}
             fields = (f"{strict_cast(cells[field.name], field.dataType)} AS {field.name}" for field in data_type)
@@ -65,6 +72,11 @@ def strict_cast(cell: str, data_type: DataType) -> str:
     return f"try_cast({cell} AS {data_type.simpleString()})"
 
 
+def number_as_value(number: str) -> str:
+    """A number as a ``TYPED_VALUE``."""
+    return f"IF({number} IS NULL, NULL, CAST(struct({number}, NULL, NULL, NULL) AS {TYPED_VALUE}))"
+
+
 def text_list(text: str) -> str:
     """The strings of a JSON list; null unless ``text`` is a list that holds nothing but strings."""
     only_strings = f"forall({parse_document(text, LIST)}, cell -> startswith(cell, '{MARK}'))"
@@ -76,6 +88,29 @@ def text_map(text: str) -> str:
     return _typed_map(parse_document(text, OBJECT), StringType())
 
 
+def _typed_value(cell: str) -> str:
+    """A cell as a ``TYPED_VALUE``. Its first character tells its type, so no text is ever taken for a number."""
+
+    def is_plain(one: str) -> str:
+        return f"contains('{MARK}-0123456789', substr({one}, 1, 1))"
+
+    def plain_fields(one: str) -> str:
+        is_text, number = f"startswith({one}, '{MARK}')", f"try_cast({one} AS double)"
+        return f"IF({is_text}, NULL, {number}) AS number, IF({is_text}, substr({one}, 2), NULL) AS text"
+
+    def nested(as_list: str, as_json: str) -> str:
+        return f"struct(NULL AS number, NULL AS text, {as_list} AS list, {as_json} AS json)"
+
+    is_flat = f"forall(elements, one -> one IS NULL OR {is_plain('one')})"
+    as_list = nested(f"transform(elements, one -> IF(one IS NULL, NULL, struct({plain_fields('one')})))", "NULL")
+    as_json = nested("NULL", f"""regexp_replace({cell}, r'"{MARK}{_STRING[1:]}', '"$1')""")
+    elements = f"IF(startswith({cell}, '['), from_json({cell}, '{LIST}'), NULL)"
+    return f"""CASE
+        WHEN {is_plain(cell)} THEN struct({plain_fields(cell)}, NULL AS list, NULL AS json)
+        WHEN {cell} IS NOT NULL THEN {_once(elements, "elements", f"IF({is_flat}, {as_list}, {as_json})")}
+    END"""
+
+
 def _typed_map(cells: str, value_type: DataType) -> str:
     """A parsed object, whose keys may repeat, as a proper map."""
     has_repeats = "array_size(array_distinct(map_keys(object))) < array_size(map_keys(object))"

@@ -11,6 +11,11 @@ def clamp(value: str, low: float | str, high: float | str) -> str:
     return f"least(greatest({value}, {low}), {high})"
 
 
+def floor_div(value: str, divisor: int) -> str:
+    """A whole number divided and rounded down, also below zero."""
+    return f"(({value} - pmod({value}, {divisor}L)) DIV {divisor}L)"
+
+
 def array_sum(values: str) -> str:
     """Sum of an array of doubles, added in array order."""
     return f"aggregate({values}, 0D, (total, term) -> total + term)"

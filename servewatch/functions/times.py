@@ -1,5 +1,7 @@
 """Time expressions. All work in UTC, whatever the session's time zone is."""
 
+from datetime import UTC, date, datetime, timedelta
+
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
@@ -31,3 +33,13 @@ def micros_between(start: str, end: str) -> str:
 def utc_date(time: str) -> str:
     """The UTC calendar date of ``time``."""
     return f"date_from_unix_date(int(floor(unix_seconds({time}) / {SECONDS_PER_DAY})))"
+
+
+def to_micros(time: datetime) -> int:
+    """A Python time as ``unix_micros`` gives it. One without a zone is local time, as it is for Spark."""
+    return (time.astimezone(UTC) - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(microseconds=1)
+
+
+def to_days(day: date) -> int:
+    """A Python date as ``unix_date`` gives it."""
+    return day.toordinal() - date(1970, 1, 1).toordinal()

@@ -4,14 +4,18 @@ All are computed on requests, of which there are fewer than predictions, and fin
 arithmetic on ``pos``. The scans take the plan from ``arrival_scan``, which splits busy endpoints.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servewatch.functions import exprs, named
-from servewatch.functions.times import add_seconds, floor_time
+from servewatch.functions.numeric import floor_div
+from servewatch.functions.times import MICROS_PER_SECOND
+from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
+from servewatch.scaling.ranges import sums_before
 from servewatch.scaling.running import OrderedScan, running_first, running_last, running_sum
 from servewatch.schemas import ARRIVAL
 
@@ -21,14 +25,15 @@ DEFAULT_SAMPLE_EVERY = 10
 COUNTERS = ("first_request", "last_request", "error_count", "prediction_total")
 FINAL_COUNTERS = f"max_by(struct({', '.join(COUNTERS)}), struct(seq, item))"
 
-WINDOW_TOTALS = ("window_count", "window_latency")
-
 # A prediction's number, from 1, among those of its endpoint; needs ``with_counters``.
 ORDINAL = "(prediction_total - prediction_count + pos + 1)"
 
 # A request's latency once for each of its predictions, in a type whose sums are exact and cannot overflow.
 LATENCY_TOTAL = "CAST(latency AS decimal(19, 0)) * prediction_count"
 
+# The totals of a window, and what a request adds to each.
+WINDOW_TOTALS = {"window_count": "prediction_count", "window_latency": f"coalesce({LATENCY_TOTAL}, 0)"}
+
 
 @dataclass(frozen=True)
 class SlidingWindow:
@@ -41,9 +46,10 @@ class SlidingWindow:
         if self.period < 1 or self.length < self.period or self.length % self.period:
             raise ValueError("the window length must be a positive multiple of the period")
 
-    def of(self, time: str) -> Column:
-        """The column ``window``, with one row for every window that holds ``time``."""
-        return F.window(time, f"{self.length} seconds", f"{self.period} seconds")
+    @property
+    def n_periods(self) -> int:
+        """How many periods a window has."""
+        return self.length // self.period
 
 
 ONE_SECOND = SlidingWindow()
@@ -87,42 +93,34 @@ def sample(predictions: DataFrame, every: int = DEFAULT_SAMPLE_EVERY) -> DataFra
     return predictions.where(f"({ORDINAL} - 1) % {every} = 0")
 
 
-def in_windows(requests: DataFrame, window: SlidingWindow = ONE_SECOND) -> DataFrame:
-    """Each request once per window that holds it, with the ``window_end``, ``ends_after`` its period's start."""
-    ends_after = f"explode(sequence({window.period}, {window.length}, {window.period})) AS ends_after"
-    window_end = add_seconds(floor_time("event_time", window.period), "ends_after")
-    return requests.selectExpr("*", ends_after).selectExpr("*", f"{window_end} AS window_end")
+def in_periods(requests: DataFrame, window: SlidingWindow = ONE_SECOND) -> DataFrame:
+    """Adds the number of each request's ``period`` since 1970."""
+    return requests.withColumns(named(period=floor_div("unix_micros(event_time)", window.period * MICROS_PER_SECOND)))
 
 
-def window_totals(requests: DataFrame, window: SlidingWindow = ONE_SECOND) -> DataFrame:
-    """What the requests add to the ``WINDOW_TOTALS`` of each endpoint and ``window_end``."""
-    counted = requests.where("prediction_count > 0").select("endpoint_id", "event_time", "prediction_count", "latency")
-    totals = exprs("sum(prediction_count) AS window_count", f"sum({LATENCY_TOTAL}) AS window_latency")
-    return in_windows(counted, window).groupBy("endpoint_id", "window_end").agg(*totals)
+def period_totals(requests: DataFrame, window: SlidingWindow = ONE_SECOND) -> DataFrame:
+    """What the requests add to the ``WINDOW_TOTALS``, by endpoint and ``period``."""
+    totals = exprs(*(f"sum({own}) AS {name}" for name, own in WINDOW_TOTALS.items()))
+    return in_periods(requests.where("prediction_count > 0"), window).groupBy("endpoint_id", "period").agg(*totals)
 
 
-def with_window_totals(requests: DataFrame, scan: OrderedScan, window: SlidingWindow = ONE_SECOND) -> DataFrame:
+def with_window_totals(
+    requests: DataFrame, scan: OrderedScan, window: SlidingWindow = ONE_SECOND, earlier: DataFrame | None = None
+) -> DataFrame:
     """Stamps each request with the totals, up to and including itself, of the window that ends with its period.
 
-    A late request joins the window of its own time and changes no earlier row.
+    A late request joins the window of its own time and changes no earlier row. ``earlier`` are the ``period_totals`` of
+    requests that came before all of these.
     """
-    # A request also counts in the windows that end later; those copies are dropped once they are added up.
-    placed = in_windows(requests, window)
-    totals = {
-        "window_count": running_sum("prediction_count"),
-        "window_latency": running_sum(f"coalesce({LATENCY_TOTAL}, 0)"),
-    }
-    return scan.running(placed, totals, within=["window_end"]).where(f"ends_after = {window.period}").drop("ends_after")
-
-
-def resume_windows(stamped: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Adds to the totals of ``with_window_totals`` the ``earlier`` ones, given per part of the scan and window."""
-    old = earlier.withColumn("old", F.struct(*WINDOW_TOTALS)).drop(*WINDOW_TOTALS)
-    resumed = named(
-        window_count="window_count + coalesce(old.window_count, 0)",
-        window_latency="window_latency + coalesce(old.window_latency, 0)",
-    )
-    return lookup_join(stamped, old, old.columns[:-1], "left").withColumns(resumed).drop("old")
+    placed = in_periods(requests, window)
+    stamped = scan.running(placed, {name: running_sum(own) for name, own in WINDOW_TOTALS.items()}, within=["period"])
+    if earlier is not None:
+        stamped = _plus(stamped, earlier, ["endpoint_id", "period"], spread_by=scan.order, like=placed)
+    if window.n_periods == 1:
+        return stamped
+    counted = placed.where("prediction_count > 0").withColumns(named(**WINDOW_TOTALS))
+    before = materialize(sums_before(counted, scan, window.n_periods, list(WINDOW_TOTALS), earlier))
+    return _plus(stamped, before, [scan.key, *scan.order])
 
 
 def window_metrics(pos: str = "pos") -> dict[str, str]:
@@ -131,3 +129,10 @@ def window_metrics(pos: str = "pos") -> dict[str, str]:
     count = f"(window_count - {to_come})"
     latency = f"double(window_latency - CAST(latency AS decimal(19, 0)) * {to_come})"
     return {"predictions_per_second_count_1s": count, "latency_avg_1s": f"try_divide({latency}, {count})"}
+
+
+def _plus(stamped: DataFrame, more: DataFrame, on: Sequence[str], **skew: object) -> DataFrame:
+    """Adds to the ``WINDOW_TOTALS`` of each row those of its row in ``more``, if it has one."""
+    lookup = more.select(*on, F.struct(*WINDOW_TOTALS).alias("more"))
+    sums = named(**{name: f"{name} + coalesce(more.{name}, 0)" for name in WINDOW_TOTALS})
+    return lookup_join(stamped, lookup, on, "left", **skew).withColumns(sums).drop("more")

@@ -72,8 +72,11 @@ def to_archive_rows(bucketed: DataFrame, limits: BatchLimits, scan: OrderedScan)
     # A task writes whole endpoints, and only busy ones are dealt out batch by batch.
     writer = F.when(scan.is_busy(), F.xxhash64(*_BATCH)).otherwise(F.xxhash64("endpoint_id"))
     shared = predictions.withColumn("writer", writer)
-    stored = named(
-        batch_timestamp=f"max_by(event_time, place) OVER (PARTITION BY {', '.join(_BATCH)}, writer)",
-        **{name: null_if_empty(name) for name in ("labels", "metrics", "entities")},
-    )
-    return shared.repartition(shuffle_partitions(bucketed.sparkSession), "writer").withColumns(stored)
+    stamp = named(batch_timestamp=f"max_by(event_time, place) OVER (PARTITION BY {', '.join(_BATCH)}, writer)")
+    stamped = shared.repartition(shuffle_partitions(bucketed.sparkSession), "writer").withColumns(stamp)
+    return without_empty_maps(stamped).drop("batch_no")
+
+
+def without_empty_maps(predictions: DataFrame) -> DataFrame:
+    """The archive stores null for labels, metrics and entities that are empty."""
+    return predictions.withColumns(named(**{name: null_if_empty(name) for name in ("labels", "metrics", "entities")}))

@@ -12,6 +12,7 @@ from servewatch.functions.numeric import is_finite
 from servewatch.functions.times import SECONDS_PER_DAY, add_seconds, utc_date
 from servewatch.operators.archive import feature_values
 from servewatch.operators.histograms import count_histograms
+from servewatch.operators.values import with_plain_numbers
 from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
 from servewatch.scaling.running import with_rank
@@ -116,7 +117,7 @@ def batch_drift(batch_rows: DataFrame, baselines: DataFrame) -> BatchDrift:
 
     ``status`` is ``ok``, ``mismatch`` or ``no_baseline``; only ``ok`` endpoints have distances.
     """
-    rows = materialize(batch_rows.selectExpr(*BATCH_KEY, *PREDICTION_KEY, "named_features"))
+    rows = materialize(with_plain_numbers(batch_rows.selectExpr(*BATCH_KEY, *PREDICTION_KEY, "named_features")))
     coverage = exprs(
         "count_if(only_in IS DISTINCT FROM 'baseline') AS served",
         "count_if(only_in IS DISTINCT FROM 'traffic') AS expected",

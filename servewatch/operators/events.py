@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from servewatch.functions import identity, named
 from servewatch.functions.maps import empty_if_null
 from servewatch.functions.times import parse_event_time
+from servewatch.schemas import LINE_KEY
 
 # Reasons for rejecting an event and the conditions that cause them. The first that holds is reported.
 REJECT_REASONS = {
@@ -47,7 +48,8 @@ def rejected_events(checked: DataFrame) -> DataFrame:
     else:
         payload = "CAST(NULL AS string) AS payload"
     received_at = "received_at" if "received_at" in checked.columns else "CAST(NULL AS timestamp) AS received_at"
-    described = checked.selectExpr("seq", "item", received_at, "endpoint_id", "reject_reason", payload)
+    line = [name for name in LINE_KEY if name in checked.columns]
+    described = checked.selectExpr("seq", "item", received_at, "endpoint_id", "reject_reason", payload, *line)
     return described.where("reject_reason IS NOT NULL")
 
 

@@ -3,27 +3,36 @@
 from pyspark.sql import DataFrame
 
 from servewatch.functions import exprs
+from servewatch.functions.json_values import number_as_value
 from servewatch.functions.maps import merge_maps
 from servewatch.functions.numeric import clamp, is_finite
 from servewatch.functions.times import SECONDS_PER_HOUR, floor_time, utc_date
 from servewatch.operators.activity import DEFAULT_SAMPLE_EVERY, sample, window_metrics
 from servewatch.operators.naming import to_named_predictions
-from servewatch.schemas import PREDICTION_KEY
+from servewatch.operators.values import has_typed_values
+from servewatch.schemas import LINE_KEY, PREDICTION_KEY
 
 
 def to_series(requests: DataFrame, sample_every: int = DEFAULT_SAMPLE_EVERY) -> DataFrame:
     """The three record types for the sampled predictions of requests with counters, window totals and names.
 
     ``base_metrics`` has throughput and latency, ``endpoint_features`` the output and the named inputs (an input
-    called ``prediction`` replaces the output), and ``custom_metrics`` whatever the sender measured.
+    called ``prediction`` replaces the output), and ``custom_metrics`` whatever the sender measured. Typed values that
+    are no numbers go to the columns ``text``, ``list`` and ``json``.
     """
-    base = ", ".join(f"'{name}', double({value})" for name, value in window_metrics().items())
+    sampled = sample(to_named_predictions(requests), sample_every)
+    base = "map(" + ", ".join(f"'{name}', double({value})" for name, value in window_metrics().items()) + ")"
+    custom, values = "metrics", ["value"]
+    if has_typed_values(sampled):
+        base, custom = (f"transform_values({numbers}, (_, x) -> {number_as_value('x')})" for numbers in (base, custom))
+        values = ["value.number AS value", "value.text", "value.list", "value.json"]
     features = merge_maps("map('prediction', prediction)", "named_features")
-    records = f"map('base_metrics', map({base}), 'endpoint_features', {features}, 'custom_metrics', metrics)"
+    records = f"map('base_metrics', {base}, 'endpoint_features', {features}, 'custom_metrics', {custom})"
+    kept = ["endpoint_id", *PREDICTION_KEY, *(name for name in LINE_KEY if name in requests.columns), "event_time"]
     return (
-        sample(to_named_predictions(requests), sample_every)
-        .selectExpr("endpoint_id", *PREDICTION_KEY, "event_time", f"explode({records}) AS (record_type, record)")
-        .selectExpr("* EXCEPT (record)", "explode(record) AS (name, value)", f"{utc_date('event_time')} AS event_date")
+        sampled.selectExpr(*kept, f"explode({records}) AS (record_type, record)")
+        .selectExpr(*kept, "record_type", "explode(record) AS (name, value)")
+        .selectExpr(*kept, "record_type", "name", *values, f"{utc_date('event_time')} AS event_date")
     )
 
 

@@ -20,7 +20,7 @@ from servewatch.operators.activity import arrival_scan
 from servewatch.operators.batching import BatchLimits, split_at_multiples
 from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
-from servewatch.scaling.running import OrderedScan, running_last, running_sum
+from servewatch.scaling.running import OrderedScan, greatest_before, running_last, running_sum
 from servewatch.schemas import ARRIVAL
 
 _TIMEOUTS = pa.schema({"endpoint_id": pa.string(), "place": pa.int64(), "skipped": pa.int64()})
@@ -29,8 +29,22 @@ _TIMEOUTS = pa.schema({"endpoint_id": pa.string(), "place": pa.int64(), "skipped
 _FIRST_REACH = 256
 
 
+def with_clock(messages: DataFrame, start: int = 0) -> DataFrame:
+    """Replaces ``received_at`` by its greatest value so far, from ``start`` microseconds since 1970 on."""
+    # All rows are one sequence, which the scan cuts into slices like any busy key.
+    sequence = messages.selectExpr("*", "0 AS feed")
+    scanned = OrderedScan.plan(sequence, "feed", ARRIVAL).running(sequence, {"latest": greatest_before("received_at")})
+    clock = named(received_at=f"greatest(received_at, latest, timestamp_micros({start}))")
+    return scanned.withColumns(clock).select(*messages.columns)
+
+
 def cut_batches(requests: DataFrame, open_batches: DataFrame, limits: BatchLimits) -> DataFrame:
-    """The batches, closed or open, that ``requests`` add to or begin, given each endpoint's open batch so far.
+    """The batches, closed or open, that ``requests`` add to or begin, given each endpoint's open batch so far."""
+    return list_placed_batches(place_requests(requests, open_batches, limits), limits)
+
+
+def place_requests(requests: DataFrame, open_batches: DataFrame, limits: BatchLimits) -> DataFrame:
+    """The ``place`` of each request's first prediction. An open batch counts as a request without a ``seq``.
 
     Batch n owns the places from n times the row limit on. A timeout skips the places that its batch left unused,
     after which batches are again multiples of the limit.
@@ -38,7 +52,12 @@ def cut_batches(requests: DataFrame, open_batches: DataFrame, limits: BatchLimit
     placed = materialize(_with_places(requests.where("prediction_count > 0"), open_batches, limits))
     marked = lookup_join(placed, materialize(_find_timeouts(placed, limits)), ["endpoint_id", "place"], "left")
     shifted = OrderedScan.plan(placed, "endpoint_id", ["place"]).running(marked, {"shift": running_last("skipped")})
-    pieces = split_at_multiples(shifted.withColumns(named(place="place + coalesce(shift, 0)")), limits.rows)
+    return shifted.withColumns(named(place="place + coalesce(shift, 0)")).select(*placed.columns)
+
+
+def list_placed_batches(placed: DataFrame, limits: BatchLimits) -> DataFrame:
+    """One row per batch of ``place_requests``."""
+    pieces = split_at_multiples(placed, limits.rows)
     return pieces.groupBy("endpoint_id", "batch_no").agg(
         *exprs(
             "min_by(received_at, place) AS opened_at",
@@ -63,8 +82,8 @@ def _with_places(requests: DataFrame, open_batches: DataFrame, limits: BatchLimi
     return (
         lookup_join(counted, taken, ["endpoint_id"], "left", ARRIVAL)
         .selectExpr("*", "coalesce(taken, 0) + so_far - prediction_count AS place")
-        .selectExpr(*resumed.columns)
-        .unionByName(resumed)
+        .selectExpr(*resumed.columns, *ARRIVAL)
+        .unionByName(resumed, allowMissingColumns=True)
     )
 
 

@@ -8,13 +8,14 @@ from servewatch.operators import alerts, comparisons, drift, naming, report, sig
 from servewatch.operators.events import checked_requests, rejected_events
 from servewatch.operators.histograms import as_feature
 from servewatch.operators.outcomes import final_labels
+from servewatch.operators.positions import match_positions
 from servewatch.operators.profiles import baselines_of_kind
 from servewatch.runtime.workspace import materialize, new_folder
 from servewatch.schemas import OUTCOME_KEY
 from servewatch.sources.archive import read_newest_batches, write_archive
 from servewatch.sources.inputs import read_input, read_optional_input
 from servewatch.sources.messages import decode_messages
-from servewatch.sources.tables import publish, publish_all
+from servewatch.sources.tables import AppendTable, publish_all
 
 # Where jobs that compare an earlier with a later period divide the archive by default.
 PERIOD_SPLIT = datetime(2025, 3, 8, tzinfo=UTC)
@@ -39,19 +40,25 @@ def events_to_drift(spark: SparkSession, data_dir: str, output: str | None = Non
 def latest_batch_drift(
     spark: SparkSession, data_dir: str, output: str | None = None, archive_path: str | None = None
 ) -> DataFrame:
-    """The scheduled job: total drift of each endpoint's newest batch, with the detail written to ``feature_drift``.
+    """The scheduled job: total drift of each endpoint's newest batch. Each run appends its detail to ``feature_drift``.
 
     It reads the partitioned archive at ``archive_path``. Without one, the folder's predictions are laid out as such.
     """
-    output = output or new_folder(spark, "drift")
     if archive_path is None:
-        archive_path = f"{output}/archive"
+        archive_path = new_folder(spark, "archive")
         write_archive(read_optional_input(spark, data_dir, "prediction_archive"), archive_path)
     result = drift.batch_drift(read_newest_batches(spark, archive_path), _baselines(spark, data_dir))
-    publish(result.features, f"{output}/feature_drift")
+    details = AppendTable(spark, f"{output or new_folder(spark, 'drift')}/feature_drift", result.features.schema)
+    details.append(result.features, details.next_label("run"))
     return result.endpoints
 
 
+def feature_position_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggests a name for each position of the input vectors: the training feature that its values fit."""
+    records = read_optional_input(spark, data_dir, "endpoint_records")
+    return match_positions(_archive(spark, data_dir), _baselines(spark, data_dir), records)
+
+
 def latest_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole drift report of each endpoint's newest batch: inputs, outputs and outcomes, with weighted totals."""
     batches = materialize(read_newest_batches(spark, f"{data_dir}/prediction_archive.parquet"))

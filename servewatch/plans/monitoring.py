@@ -1,18 +1,27 @@
-"""The monitor over a data folder. Given the same ``output`` again, a job takes in only the events that are new."""
+"""The monitor over a data folder.
+
+Given an ``output`` that any of these jobs has used, a job takes in only the events that are new to it. It fails if that
+project was started with other settings, for its tables would then lack what the job is to return.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from servewatch.functions import exprs
 from servewatch.functions.maps import map_size
+from servewatch.operators.batching import ARCHIVE_BATCHES, BatchLimits
 from servewatch.operators.endpoints import NAME_COUNT
+from servewatch.operators.profiles import baselines_of_kind
 from servewatch.runtime.workspace import new_folder
 from servewatch.scaling.joins import lookup_join
-from servewatch.schemas import BATCH_KEY, ENDPOINT_RECORDS, PREDICTION_KEY
-from servewatch.sources.inputs import read_input, read_optional_input
+from servewatch.schemas import BATCH_KEY, ENDPOINT_RECORDS, LINE_KEY, NUMBERED_BATCH_KEY, PREDICTION_KEY
+from servewatch.sources.inputs import read_optional_input
 from servewatch.streaming.counters import CounterLog
-from servewatch.streaming.monitor import DEFAULT_SETTINGS, Monitor, MonitorSettings
+from servewatch.streaming.live_drift import ClosedBatchDrift
+from servewatch.streaming.monitor import Monitor
 from servewatch.streaming.replay import replay
+from servewatch.streaming.runner import drain
+from servewatch.streaming.settings import DEFAULT_SETTINGS, MonitorSettings
 
 DEFAULT_PROJECT = "default"
 
@@ -33,7 +42,7 @@ def monitor_backfill(
 ) -> DataFrame:
     """Runs the whole monitor over stored events in one step, and sums up each batch of the archive it wrote."""
     monitor = _monitor(spark, data_dir, output, project)
-    monitor.backfill(read_input(spark, data_dir, "inference_events"))
+    monitor.backfill_files(f"{data_dir}/inference_events.parquet")
     series = monitor.series.read().groupBy(*PREDICTION_KEY).count()
     figures = exprs(
         "count(*) AS archived_rows",
@@ -45,6 +54,26 @@ def monitor_backfill(
     return lookup_join(monitor.archive.read(), series, PREDICTION_KEY, "left").groupBy(*BATCH_KEY).agg(*figures)
 
 
+def monitor_closed_batches(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    project: str = DEFAULT_PROJECT,
+    limits: BatchLimits = ARCHIVE_BATCHES,
+) -> DataFrame:
+    """Streams raw messages into batches that stay open until full or old, and measures each as it is archived.
+
+    There is a row for every batch. One that is still open has no timestamp and no drift.
+    """
+    monitor = _monitor(spark, data_dir, output, project, MonitorSettings(batches=limits, keep_batches_open=True))
+    monitor.catch_up(data_dir, parts=2)
+    baselines = baselines_of_kind(read_optional_input(spark, data_dir, "baseline_profiles"))
+    drift = ClosedBatchDrift(spark, f"{monitor.folder}/batch_drift", baselines)
+    drain(drift.follow(monitor.archive))
+    measured = drift.table.read().drop("batch_timestamp", "row_count")
+    return lookup_join(monitor.batches.read(), measured, NUMBERED_BATCH_KEY, "left")
+
+
 def stream_endpoint_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keeps one current status record per endpoint by upserting the event stream, and returns the final table."""
     monitor = _streamed(spark, data_dir, output, MonitorSettings(write_series=False, write_archive=False))
@@ -55,7 +84,7 @@ def stream_endpoint_status(spark: SparkSession, data_dir: str, output: str | Non
 def stream_metric_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turns the event stream into sampled series of throughput, latency, feature values and custom metrics."""
     series = _streamed(spark, data_dir, output, MonitorSettings(write_archive=False)).series.read()
-    return series.drop("item", "event_date")
+    return series.drop("item", "event_date", *LINE_KEY)
 
 
 def stream_prediction_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -96,5 +125,5 @@ def _monitor(
 
 def _streamed(spark: SparkSession, data_dir: str, output: str | None, settings: MonitorSettings) -> Monitor:
     monitor = _monitor(spark, data_dir, output, DEFAULT_PROJECT, settings)
-    replay(spark, data_dir, "inference_events", monitor.folder, monitor.stream)
+    monitor.catch_up(data_dir, table="inference_events")
     return monitor

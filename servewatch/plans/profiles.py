@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from servewatch import schemas
 from servewatch.operators import profiles
+from servewatch.runtime.session import run_together
 from servewatch.runtime.workspace import new_folder
 from servewatch.sources.inputs import read_input
+from servewatch.sources.intake import CopyLedger, list_files, offset_range
+from servewatch.sources.journal import Journal
 from servewatch.sources.profile_documents import to_documents
-from servewatch.sources.tables import KeyedTable, publish, save
+from servewatch.sources.tables import KeyedTable, Staged, publish, save
 
 
 def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +59,21 @@ def baseline_refresh(spark: SparkSession, data_dir: str, output: str | None = No
     given = read_input(spark, data_dir, "baseline_profiles").selectExpr("*", "'kept' AS action", "0L AS added_count")
     table = KeyedTable(spark, f"{output}/baselines", given.schema, key)
     table.upsert(given, "seed")
+    ledger = CopyLedger(spark, f"{output}/sources/prediction_archive")
 
-    def fold_in(rows: DataFrame, label: str) -> None:
-        table.upsert(profiles.merge_into_baselines(rows, table.read()), label)
+    def fold_in(label: str) -> list[Staged]:
+        files = ledger.files.unseen(list_files(spark, f"{data_dir}/prediction_archive.parquet"), may_change=True)
+        if not files:
+            return []
+        writes = [lambda: ledger.files.stage(files, label)]
+        # A new file may hold late copies of rows in old ones, so those are counted again where their offsets overlap.
+        low, high = offset_range(spark.read.schema("seq bigint").parquet(*(file.path for file in files)))
+        new = ledger.unseen(read_input(spark, data_dir, "prediction_archive").where(F.col("seq").between(low, high)))
+        if new is not None:
+            writes.append(lambda: ledger.stage(new, label))
+            writes.append(lambda: table.stage(profiles.merge_into_baselines(new, table.read()), label))
+        return run_together(spark, *writes)
 
-    table.apply_once("refresh", read_input(spark, data_dir, "prediction_archive"), schemas.PREDICTION_KEY, fold_in)
+    Journal(spark, output).run("refresh", fold_in)
+    ledger.tidy()
     return table.read().select(*key, "action", "added_count", "counts", "edges")

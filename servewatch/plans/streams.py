@@ -6,6 +6,7 @@ from servewatch.operators.activity import ONE_SECOND, SlidingWindow
 from servewatch.operators.profiles import baselines_of_kind
 from servewatch.runtime.workspace import new_folder
 from servewatch.sources.archive import stream_archive
+from servewatch.sources.catalog import BatchCatalog
 from servewatch.sources.inputs import read_input, read_optional_input, stream_input
 from servewatch.sources.messages import decode_messages
 from servewatch.streaming.feedback import FeedbackMatches
@@ -74,7 +75,11 @@ def stream_hourly_drift(spark: SparkSession, data_dir: str, output: str | None =
 def stream_batch_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follows the archive as it grows and keeps the mean drift of every batch, reading each file once."""
     job = BatchDriftHistory(spark, output or new_folder(spark, "drift"), _baselines(spark, data_dir))
-    drain(job.stream(stream_archive(stream_session(spark), f"{data_dir}/prediction_archive.parquet")))
+    catalog = BatchCatalog(spark, f"{data_dir}/prediction_archive.parquet")
+    if catalog.exists():
+        drain(job.follow(catalog.table))
+    else:
+        drain(job.stream(stream_archive(stream_session(spark), catalog.path)))
     return job.table.read().drop("histograms")
 
 

@@ -29,6 +29,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root on, as Spark reports the paths of files."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def to_uri(spark: SparkSession, path: str) -> str:
+    """Like ``qualified``, with the escapes of a URI."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def escape_glob(path: str) -> str:
     """A glob pattern that matches only this path."""
     return re.sub(r"([][{}*?,\\])", r"\\\1", path)
@@ -51,6 +63,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     rename(spark, staging, path)
 
 
+def write_text_once(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small file, unless it is there already or another job gets there first."""
+    try:
+        if not exists(spark, path):
+            write_text(spark, path, text)
+    except OSError:
+        if not exists(spark, path):
+            raise
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     file_system, location = resolve(spark, path)

@@ -57,6 +57,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
     Returns their results once all have ended, or raises the first failure.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

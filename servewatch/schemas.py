@@ -1,13 +1,54 @@
 """Declared schemas of the tables that the jobs read and write. Nothing is inferred from data."""
 
-# What a serving function reports about one request.
-EVENT_FIELDS = """
-    function_uri string, model string, version string, model_class string, class string,
-    when_text string, microsec bigint,
-    request struct<id: string, inputs: array<array<double>>, entities: map<string, string>>,
-    resp struct<outputs: array<double>>,
-    labels map<string, string>, metrics map<string, double>, error string
-"""
+from typing import NamedTuple
+
+# Any JSON value with its type: the one field that fits is set. ``list`` is for lists of numbers, texts and nulls, and
+# ``json`` is the text of all else. A JSON null is a null struct.
+TYPED_VALUE = "struct<number:double,text:string,list:array<struct<number:double,text:string>>,json:string>"
+
+
+class ValueSchemas(NamedTuple):
+    """The schemas that depend on the ``value`` type of inputs and outputs, for which a series has ``more_columns``."""
+
+    value: str
+    more_columns: str = ""
+
+    @property
+    def event_fields(self) -> str:
+        """What a serving function reports about one request."""
+        return f"""
+            function_uri string, model string, version string, model_class string, class string,
+            when_text string, microsec bigint,
+            request struct<id: string, inputs: array<array<{self.value}>>, entities: map<string, string>>,
+            resp struct<outputs: array<{self.value}>>,
+            labels map<string, string>, metrics map<string, double>, error string
+        """
+
+    @property
+    def archive(self) -> str:
+        """``item`` tells apart the events of one envelope; it reads as null from archives that never held any."""
+        return f"""
+            seq bigint, item int, pos int, endpoint_id string, batch_timestamp timestamp,
+            function_uri string, model string, model_class string, event_time timestamp, request_id string,
+            latency bigint, features array<{self.value}>, prediction {self.value},
+            named_features map<string, {self.value}>,
+            first_request timestamp, last_request timestamp, error_count bigint,
+            labels map<string, string>, metrics map<string, double>, entities map<string, string>
+        """
+
+    @property
+    def series(self) -> str:
+        """``value`` is a number in any case, so that whatever charts the series need not know about other types."""
+        return f"""
+            endpoint_id string, seq bigint, item int, pos int, event_time timestamp,
+            record_type string, name string, value double, {self.more_columns} event_date date
+        """
+
+
+NUMBERS = ValueSchemas("double")
+MIXED_VALUES = ValueSchemas(TYPED_VALUE, "text string, list array<struct<number: double, text: string>>, json string,")
+
+EVENT_FIELDS = NUMBERS.event_fields
 
 INFERENCE_EVENTS = f"seq bigint, {EVENT_FIELDS}"
 
@@ -20,19 +61,14 @@ ENDPOINT_RECORDS = """
     labels string, feature_names string
 """
 
-# ``item`` tells apart the events of one envelope; it reads as null from archives that never held any.
-PREDICTION_ARCHIVE = """
-    seq bigint, item int, pos int, endpoint_id string, batch_timestamp timestamp,
-    function_uri string, model string, model_class string, event_time timestamp, request_id string,
-    latency bigint, features array<double>, prediction double, named_features map<string, double>,
-    first_request timestamp, last_request timestamp, error_count bigint,
-    labels map<string, string>, metrics map<string, double>, entities map<string, string>
-"""
+PREDICTION_ARCHIVE = NUMBERS.archive
 
-METRIC_SERIES = """
-    endpoint_id string, seq bigint, item int, pos int, event_time timestamp,
-    record_type string, name string, value double, event_date date
-"""
+# Where a row came from, if that was a log.
+LOG_LINE = "file_name string, line_no bigint"
+LINE_KEY = ("file_name", "line_no")
+
+# Stored only where they apply: to rows from logs, and to batches that were kept open.
+OPTIONAL_COLUMNS = (*LINE_KEY, "batch_no")
 
 REJECTS = "seq bigint, item int, received_at timestamp, endpoint_id string, reject_reason string, payload string"
 
@@ -69,3 +105,6 @@ PREDICTION_KEY = ("seq", "item", "pos")
 BATCH_KEY = ("endpoint_id", "batch_timestamp")
 FEATURE_KEY = ("endpoint_id", "feature")
 OUTCOME_KEY = ("request_id", "endpoint_id", "pos")
+
+# What identifies a batch that was kept open, two of which may have the same timestamp.
+NUMBERED_BATCH_KEY = ("endpoint_id", "batch_no")

@@ -1,27 +1,30 @@
 """The prediction archive on disk: Parquet with one folder per endpoint and batch, and an index of the batches.
 
-An archive that is built by ``append_to_archive`` also has a catalog, and holds only the batches that this lists.
+One that is built by ``append_to_archive`` or by a monitor has a catalog, and holds only the batches that this lists.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
-from servewatch.functions.times import utc_date
+from servewatch.functions.times import to_micros, utc_date
 from servewatch.operators.archive import distinct_predictions, newest_batches
 from servewatch.runtime import filesystem
 from servewatch.runtime.session import shuffle_partitions
 from servewatch.scaling.joins import with_salt
 from servewatch.schemas import BATCH_KEY, PREDICTION_ARCHIVE, PREDICTION_KEY
-from servewatch.sources.catalog import BATCH_FIGURES, BatchCatalog
+from servewatch.sources.catalog import BatchCatalog
+from servewatch.sources.commit_stream import stream_rows
 from servewatch.sources.inputs import stream_table
-from servewatch.sources.tables import AppendTable, publish, read_index, read_parquet, read_partitions
+from servewatch.sources.tables import publish, read_index, read_parquet, read_partitions, read_wanted
 
 
 def write_archive(predictions: DataFrame, path: str) -> None:
     """Stores archive rows as a new archive, one file per batch and several for a very large one."""
-    publish(_by_writer(predictions), path, partition_by=BATCH_KEY, indexed=True)
+    publish(by_writer(predictions), path, partition_by=BATCH_KEY, indexed=True)
 
 
 def append_to_archive(predictions: DataFrame, path: str, label: str) -> None:
@@ -29,17 +32,9 @@ def append_to_archive(predictions: DataFrame, path: str, label: str) -> None:
 
     Readers see the rows once the catalog has them. A commit that was stopped is repeated under the same ``label``.
     """
-    spark = predictions.sparkSession
-    catalog = BatchCatalog(spark, path)
-    if not catalog.exists() and filesystem.count(spark, f"{filesystem.escape_glob(path)}/[^_.]*"):
-        raise FileExistsError(f"{path} holds files that a new catalog would hide")
-    catalog.start()
-    commits = AppendTable(spark, path, PREDICTION_ARCHIVE, BATCH_KEY, indexed=True, figures=BATCH_FIGURES)
-    if not commits.has(label):
-        if catalog.has(label):
-            raise ValueError(f"{label} is the label of another change")
-        commits.append(_by_writer(predictions), label)
-    catalog.enter(label)
+    table = BatchCatalog(predictions.sparkSession, path).table
+    table.append(by_writer(predictions), label)
+    table.tidy()
 
 
 def read_archive(
@@ -47,29 +42,43 @@ def read_archive(
 ) -> DataFrame:
     """The batches stamped from ``start`` up to but excluding ``end``; the files of the others stay unread.
 
-    With an index or a catalog, their folders are not even listed. A missing archive is empty.
+    With an index or a catalog, commits without any such batch are not even listed. A missing archive is empty.
     """
-    index = _batch_folders(spark, path) if start or end or BatchCatalog(spark, path).exists() else None
+    catalog = BatchCatalog(spark, path)
+    if catalog.exists():
+        return catalog.table.read(*_in_micros(start, end))
+    index = read_index(spark, path, PREDICTION_ARCHIVE, BATCH_KEY) if start or end else None
     if index is None:
         return read_parquet(spark, path, PREDICTION_ARCHIVE).where(_stamped(start, end))
-    return read_partitions(path, PREDICTION_ARCHIVE, index.where(_stamped(start, end)))
+    marked = index.withColumn("is_wanted", _stamped(start, end))
+    return read_wanted(path, PREDICTION_ARCHIVE, marked, BATCH_KEY).where(_stamped(start, end))
 
 
 def read_newest_batches(
     spark: SparkSession, path: str, start: datetime | None = None, end: datetime | None = None
 ) -> DataFrame:
     """Each endpoint's newest batch of those that ``read_archive`` gives. With an index, no other batch is touched."""
-    index = _batch_folders(spark, path)
-    if index is None:
+    catalog = BatchCatalog(spark, path)
+    if catalog.exists():
+        index = catalog.table.index(catalog.table.parts(*_in_micros(start, end)))
+    elif (index := read_index(spark, path, PREDICTION_ARCHIVE, BATCH_KEY)) is None:
         return newest_batches(read_archive(spark, path, start, end))
     age = "rank() OVER (PARTITION BY endpoint_id ORDER BY batch_timestamp DESC) AS age"
-    newest = index.where(_stamped(start, end)).selectExpr("*", age).where("age = 1").drop("age")
-    return read_partitions(path, PREDICTION_ARCHIVE, newest)
+    newest = index.where(_stamped(start, end)).selectExpr("*", age).where("age = 1")
+    return read_partitions(path, catalog.table.schema, newest)
 
 
-def stream_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archive at ``path``, as plain files or as commits, as a stream of its new files. It ignores any catalog."""
-    return stream_table(spark, path, f"{PREDICTION_ARCHIVE}, commit string").drop("commit")
+def stream_archive(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The archive at ``path``, or some ``columns`` of it, as a stream of its new rows.
+
+    An archive with a catalog is followed commit by commit, so the stream has no row of a commit that is not complete,
+    and none of a batch that expired before the stream got to it. Any other archive is a stream of its files.
+    """
+    catalog = BatchCatalog(spark, path)
+    if catalog.exists():
+        return stream_rows(spark, catalog.table, columns)
+    files = stream_table(spark, path, f"{PREDICTION_ARCHIVE}, commit string")
+    return files.select(*columns) if columns else files.drop("commit")
 
 
 def compact_archive(archive: DataFrame, path: str) -> DataFrame:
@@ -78,7 +87,7 @@ def compact_archive(archive: DataFrame, path: str) -> DataFrame:
     The source is left alone. A later run adds whole files with the predictions that ``path`` still lacks, so a run that
     was stopped is simply repeated, and so is one whose source has grown.
     """
-    spark, schema = archive.sparkSession, f"{PREDICTION_ARCHIVE}, batch_date date"
+    spark, schema = archive.sparkSession, StructType([*archive.schema, StructField("batch_date", DateType())])
     if not filesystem.exists(spark, path):
         _write_daily(archive, path)
     else:
@@ -91,7 +100,7 @@ def compact_archive(archive: DataFrame, path: str) -> DataFrame:
     return read_parquet(spark, path, schema)
 
 
-def _by_writer(predictions: DataFrame) -> DataFrame:
+def by_writer(predictions: DataFrame) -> DataFrame:
     """A task writes whole endpoints, which leaves few folders to merge at the end. Only busy ones are shared out."""
     files = with_salt(predictions, BATCH_KEY, spread_by=PREDICTION_KEY, name="file")
     shared = with_salt(files, ["endpoint_id"], spread_by=["batch_timestamp", "file"], name="writer")
@@ -99,9 +108,9 @@ def _by_writer(predictions: DataFrame) -> DataFrame:
     return placed.select(*predictions.columns)
 
 
-def _batch_folders(spark: SparkSession, path: str) -> DataFrame | None:
-    catalog = BatchCatalog(spark, path)
-    return catalog.folders() if catalog.exists() else read_index(spark, path, PREDICTION_ARCHIVE, BATCH_KEY)
+def _in_micros(start: datetime | None, end: datetime | None) -> tuple[int | None, int | None]:
+    """The first and the last microsecond of a range that excludes its end."""
+    return start and to_micros(start), end and to_micros(end) - 1
 
 
 def _write_daily(archive: DataFrame, path: str) -> None:

@@ -3,48 +3,36 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from servewatch.functions import exprs, literal
-from servewatch.runtime import filesystem
+from servewatch.functions.times import to_micros
 from servewatch.scaling.joins import lookup_join
-from servewatch.schemas import BATCH_KEY
-from servewatch.sources.tables import KeyedTable, read_index
+from servewatch.schemas import BATCH_KEY, OPTIONAL_COLUMNS, PREDICTION_ARCHIVE
+from servewatch.sources.manifest import Manifest
+from servewatch.sources.manifest_table import ManifestTable
 
-# What the index of a commit says about each batch that it adds to.
-BATCH_FIGURES = {"row_count": "count(*)", "min_event_time": "min(event_time)", "max_event_time": "max(event_time)"}
-
-# ``commits`` are those that hold rows of the batch, oldest first, and ``added_rows`` came with the last of them.
-_ENTRIES = """
-    endpoint_id string, batch_timestamp timestamp, row_count bigint, added_rows bigint,
-    min_event_time timestamp, max_event_time timestamp, commits array<string>
-"""
+_EVENT_TIMES = {"min_event_time": "min(event_time)", "max_event_time": "max(event_time)"}
 
 
 class BatchCatalog:
-    """One entry per batch of the archive at ``path``. Rows belong to the archive exactly while it lists them.
+    """The batches of the archive at ``path``. Rows belong to the archive exactly while it lists them.
 
-    It is kept up from the indexes of the commits, so no archived row is ever read for it. Every change has a label of
-    its own, appears all at once, and is made once however often it is repeated.
+    It is the index of the archive's ``table``, so no archived row is ever read for it. Every change has a label of its
+    own, appears all at once, and is made once however often it is repeated. ``schema`` is that of a new archive's rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str = PREDICTION_ARCHIVE):
         self.spark = spark
         self.path = path
-        self._entries = KeyedTable(spark, f"{path}/_catalog/batches", _ENTRIES, BATCH_KEY)
+        stored = Manifest(spark, path).read().schema
+        rows = StructType.fromJson(stored) if stored else schema
+        position = "unix_micros(batch_timestamp)"
+        self.table = ManifestTable(spark, path, rows, position, BATCH_KEY, _EVENT_TIMES, OPTIONAL_COLUMNS)
 
     def exists(self) -> bool:
         """Whether the archive has a catalog."""
-        return self._entries.exists()
-
-    def has(self, label: str) -> bool:
-        """Whether the change with this label is complete."""
-        return self._entries.has(label)
-
-    def start(self) -> None:
-        """Stores an empty catalog, unless there is one."""
-        if not self.exists():
-            self._entries.replace(self._entries.read(), "_start")
+        return self.table.manifest.exists()
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The batches held now, or after the change labelled ``as_of``. A missing archive has none.
@@ -52,53 +40,35 @@ class BatchCatalog:
         ``added_rows`` are those that came with that change. An endpoint's newest batch is the one with the greatest
         ``batch_timestamp``, whenever it was written.
         """
-        change = literal(as_of or next(self._entries.labels(), ""))
-        added_rows = f"IF(element_at(commits, -1) = {change}, added_rows, 0) AS added_rows"
-        entries = _with_newest(self._entries.read(as_of))
-        return entries.selectExpr(*BATCH_KEY, "row_count", added_rows, "min_event_time", "max_event_time", "is_newest")
-
-    def folders(self) -> DataFrame:
-        """One row per batch and ``commit`` that holds rows of it, for ``read_partitions``."""
-        return self._entries.read().selectExpr(*BATCH_KEY, "explode(commits) AS commit")
+        version = self.table.manifest.read(as_of)
+        figures = exprs(
+            "sum(row_count) AS row_count",
+            f"sum(IF(commit = {literal(version.label or '')}, row_count, 0)) AS added_rows",
+            "min(min_event_time) AS min_event_time",
+            "max(max_event_time) AS max_event_time",
+        )
+        return _with_newest(self.table.index(version.parts).groupBy(*BATCH_KEY).agg(*figures))
 
     def retired_folders(self) -> DataFrame:
-        """Like ``folders``, for the batches that have expired. No reader opens them, so their space may be freed."""
-        written = read_index(self.spark, self.path, _ENTRIES, BATCH_KEY)
-        if written is None:
-            return self.folders().limit(0)
-        entered = written.where(F.col("commit").isin(list(self._entries.labels())))
-        return lookup_join(entered, self.folders(), entered.columns, "left_anti")
-
-    def enter(self, label: str) -> None:
-        """Adds the batches of the written commit with this label. Only their entries are stored anew."""
-        if self.has(label):
-            return
-        added = read_index(self.spark, f"{self.path}/commit={label}", _ENTRIES, [*BATCH_KEY, *BATCH_FIGURES])
-        held = self._entries.read_for(added, "batch_timestamp").selectExpr(*BATCH_KEY, "struct(*) AS held")
-        grown = lookup_join(added, held, BATCH_KEY, "left").selectExpr(
-            *BATCH_KEY,
-            "row_count + coalesce(held.row_count, 0) AS row_count",
-            "row_count AS added_rows",
-            "least(min_event_time, held.min_event_time) AS min_event_time",
-            "greatest(max_event_time, held.max_event_time) AS max_event_time",
-            f"concat(coalesce(held.commits, array()), array({literal(label)})) AS commits",
-        )
-        self._entries.upsert(grown, label)
+        """One row per expired batch and ``commit`` that held rows of it. No reader opens them any more."""
+        return self.table.retired().select(*BATCH_KEY, "commit")
 
     def expire(self, cutoff: datetime, label: str) -> None:
         """Takes every batch stamped before ``cutoff`` out of the archive, whole, except each endpoint's newest.
 
-        No data file is read, rewritten or deleted; those of the expired batches become ``retired_folders``.
+        No data file is read, rewritten or deleted; those of the expired batches become ``retired_folders``. A monitor
+        may go on writing the archive meanwhile.
         """
         if not self.exists():
             raise FileNotFoundError(f"{self.path} is not an archive with a catalog")
-        if filesystem.exists(self.spark, f"{self.path}/commit={label}"):
-            raise ValueError(f"{label} is the label of an append")
-        entries = _with_newest(self._entries.read())
-        self._entries.replace(entries.where(F.col("is_newest") | (F.col("batch_timestamp") >= cutoff)), label)
+
+        def all_but_newest(old: DataFrame) -> DataFrame:
+            return _with_newest(old, among=self.table.index()).selectExpr("*", "NOT is_newest AS is_wanted")
+
+        self.table.drop(label, all_but_newest, high=to_micros(cutoff) - 1)
 
 
-def _with_newest(entries: DataFrame) -> DataFrame:
-    newest = entries.groupBy("endpoint_id").agg(*exprs("max(batch_timestamp) AS newest"))
+def _with_newest(entries: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    newest = (entries if among is None else among).groupBy("endpoint_id").agg(*exprs("max(batch_timestamp) AS newest"))
     joined = lookup_join(entries, newest, ["endpoint_id"], spread_by=["batch_timestamp"])
     return joined.selectExpr("* EXCEPT (newest)", "batch_timestamp = newest AS is_newest")

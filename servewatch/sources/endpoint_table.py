@@ -1,6 +1,5 @@
 """The stored endpoint table: one current record per endpoint, with one text column per label key."""
 
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +12,14 @@ from servewatch.operators.endpoints import patch_records
 from servewatch.runtime.session import fork_session
 from servewatch.runtime.workspace import materialize, scratch_space
 from servewatch.schemas import ENDPOINT_RECORDS
-from servewatch.sources.tables import KeyedTable, stage
+from servewatch.sources.tables import KeyedTable, Staged
 
 LABEL_PREFIX = "_"
 
+# Session setting: the number of buckets of a new endpoint table.
+ENDPOINT_BUCKETS = "spark.servewatch.endpointBuckets"
+DEFAULT_ENDPOINT_BUCKETS = 32
+
 
 class EndpointTable(KeyedTable):
     """Endpoint records plus ``prediction_total`` and ``label_cells``, the last value seen for each label key.
@@ -26,9 +29,10 @@ class EndpointTable(KeyedTable):
     a case-sensitive session of their own; ``read`` leaves them out and works in any session.
     """
 
-    def __init__(self, spark: SparkSession, path: str, full_every: int = 32):
+    def __init__(self, spark: SparkSession, path: str, full_every: int = 8):
         schema = f"{ENDPOINT_RECORDS}, prediction_total bigint, label_cells map<string, string>"
-        super().__init__(spark, path, schema, ["endpoint_id"], full_every)
+        buckets = int(spark.conf.get(ENDPOINT_BUCKETS, str(DEFAULT_ENDPOINT_BUCKETS)))
+        super().__init__(spark, path, schema, ["endpoint_id"], full_every, buckets)
 
     def seed(self, records: DataFrame) -> None:
         """Starts the table from plain endpoint records, unless it has been started before."""
@@ -42,9 +46,7 @@ class EndpointTable(KeyedTable):
 
     def label_columns(self) -> list[str]:
         """The names of the label columns. The newest version has them all."""
-        newest = next(self._versions(), None)
-        columns = [] if newest is None else self._exact_case.read.parquet(f"{self.path}/{newest}").columns
-        return [name for name in columns if name.startswith(LABEL_PREFIX)]
+        return self.notes().get("label_columns", [])
 
     def read_wide(self) -> DataFrame:
         """The current records with their label columns."""
@@ -63,11 +65,12 @@ class EndpointTable(KeyedTable):
     def _exact_case(self) -> SparkSession:
         return fork_session(self.spark, {"spark.sql.caseSensitive": "true"})
 
-    def _stage(self, rows: DataFrame, folder: str) -> Callable[[], None]:
+    def _stage(self, rows: DataFrame, folder: str, notes: dict) -> Staged:
         with scratch_space(self.spark):
             rows = materialize(rows, self._exact_case)
             names = self.label_columns()
             keys = rows.selectExpr("explode(map_keys(label_cells))").distinct().collect()
             names += sorted({LABEL_PREFIX + key for (key,) in keys}.difference(names))
             cells = (f"try_element_at(label_cells, {literal(name.removeprefix(LABEL_PREFIX))})" for name in names)
-            return stage(rows.selectExpr("*", *cells).toDF(*rows.columns, *names), folder)
+            wide = rows.selectExpr("*", *cells).toDF(*rows.columns, *names)
+            return super()._stage(wide, folder, notes | {"label_columns": names})

@@ -12,27 +12,28 @@ from servewatch.schemas import EVENT_FIELDS
 _WIRE_KEYS = {"when_text": "when"}
 
 
-def decode_messages(messages: DataFrame, event_fields: str = EVENT_FIELDS) -> DataFrame:
+def decode_messages(messages: DataFrame, event_fields: str = EVENT_FIELDS, keep_empty: bool = False) -> DataFrame:
     """One row per event in the ``payload`` of a table or stream of messages, with the message's own columns.
 
     An object with the keys ``headers`` and ``values`` is an envelope: a small table with one event per row.
     ``item`` is the event's position in its message. A field of the wrong type is null. A payload or envelope row
     that is no event at all gives a row with ``malformed`` set, so bad input never stops a job and is never lost.
-    Only the first event of a message keeps the ``payload``; ``has_siblings`` tells whether there are others.
+    Only the first event of a message keeps the ``payload``; ``has_siblings`` tells whether there are others. With
+    ``keep_empty``, an envelope without events gives a row with a null ``item``.
     """
     kept = [*map(quoted, messages.columns), "item", "has_siblings"]
     fields = StructType.fromDDL(event_fields)
     cells = (f"{member('names', 'cells', _WIRE_KEYS.get(name, name))} AS {name}" for name in fields.names)
     typed = ", ".join(f"{_typed(field)} AS {field.name}" for field in fields)
     return (
-        _split_into_items(use_all_cores(messages, by=["seq"]))
+        _split_into_items(use_all_cores(messages, by=["seq"]), keep_empty)
         .selectExpr(*kept, "cells IS NULL AS malformed", f"{has_member('names', 'error')} AS has_error", *cells)
         # Filters are not pushed through a generator, so later checks reuse the typed fields and convert nothing again.
         .selectExpr(*kept, f"inline(array(struct(malformed, {typed})))")
     )
 
 
-def _split_into_items(messages: DataFrame) -> DataFrame:
+def _split_into_items(messages: DataFrame, keep_empty: bool) -> DataFrame:
     """Gives plain events and envelope rows one shape: two equally long arrays, ``names`` and ``cells``."""
     kept = list(map(quoted, messages.columns))
     headers = f"from_json({member('names', 'cells', 'headers')}, '{LIST}')"
@@ -52,7 +53,7 @@ def _split_into_items(messages: DataFrame) -> DataFrame:
         .selectExpr("*", "array_size(rows) > 1 AS has_siblings")
         # An inner explode would make Spark test the rows for emptiness first, by parsing every payload a second time.
         .selectExpr("*", "posexplode_outer(rows) AS (item, row)")
-        .where("item IS NOT NULL")
+        .where(f"item IS NOT NULL OR {keep_empty}")
         .withColumns(named(payload="IF(item = 0, payload, NULL)"))
         .selectExpr("*", f"coalesce(own_cells, from_json(row, '{LIST}')) AS cells")
         .selectExpr(*kept, "item", "has_siblings", *(f"slice({x}, 1, {paired}) AS {x}" for x in ("names", "cells")))

@@ -7,18 +7,21 @@ Nothing is ever overwritten or deleted. A table has one writer at a time.
 An *indexed* write also stores the list of its partitions, so that a reader can choose some without listing the rest.
 """
 
+import json
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import partial
-from itertools import dropwhile
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property, partial, reduce
+from itertools import accumulate, groupby
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from servewatch.functions import quoted
+from servewatch.functions import exprs, literal, quoted
 from servewatch.runtime import filesystem
-from servewatch.runtime.session import run_together
+from servewatch.runtime.session import run_together, shuffle_partitions
 from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
 from servewatch.scaling.sizing import source_bytes
@@ -26,24 +29,32 @@ from servewatch.scaling.sizing import source_bytes
 # Timestamps in folder names are UTC for every writer and reader.
 FOLDER_TIME_ZONE = {"timeZone": "UTC"}
 
-_INDEX = "_index"
+INDEX = "_index/partitions"
+
+# Session setting: the most partition folders that a read names one by one. Beyond that it names their commits.
+MAX_NAMED_FOLDERS = "spark.servewatch.maxNamedFolders"
+DEFAULT_MAX_NAMED_FOLDERS = 10_000
 
 # In the name of a partition folder: the characters that are written as %XX, and what stands for null or empty text.
-_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_ESCAPED = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def stage(
-    rows: DataFrame,
-    path: str,
-    partition_by: Sequence[str] = (),
-    indexed: bool = False,
-    figures: Mapping[str, str] | None = None,
-) -> Callable[[], None]:
-    """Writes ``rows`` out of sight and returns the call that makes them appear at ``path``, which must be free.
+class Staged(NamedTuple):
+    """Files that are written in the hidden folder ``staging`` and belong at ``target``."""
 
-    ``figures`` are aggregates, by name, that the index stores for each partition.
-    """
+    spark: SparkSession
+    staging: str
+    target: str
+
+    def commit(self) -> None:
+        """Makes them appear, unless that has been done."""
+        if filesystem.exists(self.spark, self.staging) or not filesystem.exists(self.spark, self.target):
+            filesystem.rename(self.spark, self.staging, self.target)
+
+
+def stage(rows: DataFrame, path: str, partition_by: Sequence[str] = (), indexed: bool = False) -> Staged:
+    """Writes ``rows`` out of sight, to appear later at ``path``, which must be free."""
     spark = rows.sparkSession
     if filesystem.exists(spark, path):
         raise FileExistsError(path)
@@ -51,16 +62,13 @@ def stage(
     options = FOLDER_TIME_ZONE | filesystem.NO_SUCCESS_MARKER
     rows.write.options(**options).parquet(staging, partitionBy=list(partition_by))
     if indexed:
-        aggregates = [F.expr(figure).alias(name) for name, figure in (figures or {}).items()]
-        index = rows.groupBy(*partition_by).agg(*aggregates) if aggregates else rows.select(*partition_by).distinct()
-        index.write.options(**options).parquet(f"{staging}/{_INDEX}/partitions")
-    return partial(filesystem.rename, spark, staging, path)
+        rows.select(*partition_by).distinct().write.options(**options).parquet(f"{staging}/{INDEX}")
+    return Staged(spark, staging, path)
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = (), indexed: bool = False) -> None:
     """Writes ``rows`` to ``path``, all or nothing. Fails if the path is taken."""
-    commit = stage(rows, path, partition_by, indexed)
-    commit()
+    stage(rows, path, partition_by, indexed).commit()
 
 
 def publish_all(folder: str, **tables: DataFrame) -> None:
@@ -77,46 +85,82 @@ def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A table with a declared schema, which also types its folder names. A missing table is empty."""
-    schema = _as_struct(schema)
+    schema = as_struct(schema)
     if not filesystem.exists(spark, path):
         return empty_table(spark, schema)
     return spark.read.schema(schema).options(**FOLDER_TIME_ZONE).parquet(path).selectExpr(*map(quoted, schema.names))
 
 
 def read_index(spark: SparkSession, path: str, schema: StructType | str, columns: Sequence[str]) -> DataFrame | None:
-    """One row per partition folder of a table: its ``columns`` and the ``commit`` it is in, if any, else empty text.
+    """One row per partition folder of a table: its ``columns``, its ``commit`` if any, and what ``read_wanted`` needs.
 
     There is none unless every write to the table was indexed.
     """
-    indexes = f"{filesystem.escape_glob(path)}/{_INDEX}/partitions"
-    if not filesystem.exists(spark, f"{path}/{_INDEX}"):
+    indexes, home = f"{filesystem.escape_glob(path)}/{INDEX}", literal("")
+    if not filesystem.exists(spark, f"{path}/{INDEX}"):
         commits = f"{filesystem.escape_glob(path)}/commit=*"
-        indexes = f"{commits}/{_INDEX}/partitions"
+        indexes, home = f"{commits}/{INDEX}", f"regexp_extract(_metadata.file_path, '/(commit=[^/]+)/{INDEX}/')"
         if not 0 < filesystem.count(spark, commits) <= filesystem.count(spark, indexes):
             return None
-    index = spark.read.schema(StructType([_as_struct(schema)[name] for name in columns])).parquet(indexes)
-    return index.withColumn("commit", F.regexp_extract("_metadata.file_path", f"/commit=([^/]+)/{_INDEX}/", 1))
+    fields = [as_struct(schema)[name] for name in columns]
+    index = spark.read.schema(StructType(fields)).parquet(indexes).selectExpr("*", f"{home} AS home")
+    folder = f"{folder_below('home', fields)} AS folder"
+    return index.selectExpr("*", "substring_index(home, '=', -1) AS commit", folder, "true AS is_whole")
+
+
+def folder_below(home: str, columns: Sequence[StructField]) -> str:
+    """SQL for the path of the partition folder with a row's values in ``columns``, within the folder ``home``."""
+    names = [f"nullif({home}, '')"]
+    for column in columns:
+        escaped = f"IF(c RLIKE {literal(_ESCAPED)}, concat('%', lpad(hex(c), 2, '0')), c)"
+        pieces = f"split({_as_folder_value(column)}, {literal(f'(?={_ESCAPED})|(?<={_ESCAPED})')})"
+        value = f"nullif(array_join(transform({pieces}, c -> {escaped}), ''), '')"
+        names.append(f"concat('{column.name}=', coalesce({value}, '{_NO_VALUE}'))")
+    return f"concat_ws('/', {', '.join(names)})"
 
 
 def read_partitions(path: str, schema: StructType | str, chosen: DataFrame) -> DataFrame:
-    """The partitions named by some rows of ``read_index``. No other folder is listed or opened."""
-    spark, schema = chosen.sparkSession, _as_struct(schema)
-    columns = chosen.drop("commit").schema
-    folders = []
-    for commit, *values in chosen.selectExpr("commit", *map(_as_folder_value, columns)).collect():
-        names = [f"commit={commit}"] if commit and not path.endswith(f"/commit={commit}") else []
-        for column, value in zip(columns.names, values):
-            names.append(f"{column}={_ESCAPED.sub(lambda match: f'%{ord(match[0]):02X}', value or _NO_VALUE)}")
-        folders.append(filesystem.escape_glob("/".join([path, *names])))
-    if not folders:
-        return empty_table(spark, schema)
-    reader = spark.read.schema(schema).options(basePath=path, **FOLDER_TIME_ZONE)
-    return reader.parquet(*folders).selectExpr(*map(quoted, schema.names))
+    """The partitions named by a bounded number of rows of an index. No other folder is listed or opened."""
+    return _read_folders(chosen.sparkSession, path, schema, [row.folder for row in chosen.select("folder").collect()])
+
+
+def read_wanted(path: str, schema: StructType | str, index: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The partitions whose rows in an index are marked ``is_wanted``, however many they are.
+
+    An index row has the ``folder``, the ``home`` folder of its commit, and whether that commit still ``is_whole``. The
+    choice is made commit by commit. One that is wanted whole is named as such. Of the others, folders are named up to a
+    limit, and the remaining commits are read through a join with the index.
+    """
+    spark = index.sparkSession
+    figures = exprs("count_if(is_wanted) AS n_wanted", "every(is_wanted AND is_whole) AS is_whole")
+    commits = sorted(index.groupBy("home").agg(*figures).where("n_wanted > 0").collect(), key=lambda row: row.n_wanted)
+    in_part = [commit for commit in commits if not commit.is_whole]
+    limit = int(spark.conf.get(MAX_NAMED_FOLDERS, str(DEFAULT_MAX_NAMED_FOLDERS)))
+    n_named = sum(total <= limit for total in accumulate(commit.n_wanted for commit in in_part))
+
+    def wanted_in(some: list[Row]) -> DataFrame:
+        return index.where(F.col("is_wanted") & F.col("home").isin([commit.home for commit in some]))
+
+    folders = [commit.home for commit in commits if commit.is_whole]
+    if n_named:
+        folders += [row.folder for row in wanted_in(in_part[:n_named]).select("folder").collect()]
+    rows = _read_folders(spark, path, schema, folders)
+    if rest := in_part[n_named:]:
+        labelled = StructType([*as_struct(schema), StructField("commit", StringType())])
+        candidates = _read_folders(spark, path, labelled, [commit.home for commit in rest]).fillna("", ["commit"])
+        key = ["commit", *partition_by]
+        rows = rows.unionByName(lookup_join(candidates, wanted_in(rest).select(*key), key, "left_semi").drop("commit"))
+    return rows
+
+
+def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """One or more plain rows as a table, in a way that starts no Python on the executors."""
+    return spark.createDataFrame(pa.table(list(zip(*rows)), as_struct(schema).names), schema).coalesce(1)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
-    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in _as_struct(schema))
+    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in as_struct(schema))
     return spark.range(0).selectExpr(*columns).limit(0)
 
 
@@ -130,30 +174,30 @@ class AppendTable:
         schema: StructType | str,
         partition_by: Sequence[str] = (),
         indexed: bool = False,
-        figures: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path
-        self.schema = _as_struct(schema)
+        self.schema = as_struct(schema)
         self.partition_by = partition_by
         self.indexed = indexed
-        self.figures = figures
 
-    def last_label(self) -> str | None:
-        """The greatest label of a complete append, if there is any."""
-        name = next(filesystem.names_descending(self.spark, self.path, "commit=*"), None)
-        return name and name.removeprefix("commit=")
+    def next_label(self, prefix: str) -> str:
+        """The label that continues the numbered appends with this prefix."""
+        so_far = filesystem.count(self.spark, f"{filesystem.escape_glob(self._folder(prefix))}-*")
+        return f"{prefix}-{so_far:010d}"
 
     def has(self, label: str) -> bool:
         """Whether the append with this label is complete."""
         return filesystem.exists(self.spark, self._folder(label))
 
+    def stage(self, rows: DataFrame, label: str) -> Staged:
+        """Does the work of an append out of sight."""
+        return stage(rows.selectExpr(*self.schema.names), self._folder(label), self.partition_by, self.indexed)
+
     def append(self, rows: DataFrame, label: str) -> None:
         """Adds ``rows``, unless an append with this label is already complete."""
         if not self.has(label):
-            rows = rows.selectExpr(*self.schema.names)
-            commit = stage(rows, self._folder(label), self.partition_by, self.indexed, self.figures)
-            commit()
+            self.stage(rows, label).commit()
 
     def read(self, label: str | None = None) -> DataFrame:
         """The rows of all complete appends, or of the one with this label."""
@@ -168,7 +212,7 @@ class AppendTable:
         return chosen.select(*self.schema.names) if index is None else read_partitions(self.path, self.schema, chosen)
 
     def _folder(self, label: str) -> str:
-        return f"{self.path}/commit={_checked(label)}"
+        return f"{self.path}/commit={checked_label(label)}"
 
 
 class KeyedTable:
@@ -178,16 +222,31 @@ class KeyedTable:
     row of a key wins on reading. Every ``full_every``-th version holds the whole table, provided that the changes
     have outgrown the last such version, which keeps the total work linear. Readers start from the newest full
     version, so the files of older ones are free to be expired.
+
+    With several ``buckets``, a version has a folder for each hash of the key, and a few keys are read without opening
+    the rest. A table keeps the number of buckets that it was started with.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], full_every: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        full_every: int = 32,
+        buckets: int = 1,
     ):
         self.spark = spark
         self.path = path
-        self.schema = _as_struct(schema)
+        self.schema = as_struct(schema)
         self.key = list(key)
         self.full_every = full_every
+        self._first_buckets = buckets
+
+    @cached_property
+    def buckets(self) -> int:
+        """The number of buckets of every version."""
+        return self.notes().get("buckets", 1) if self.exists() else self._first_buckets
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
@@ -195,40 +254,39 @@ class KeyedTable:
 
     def has(self, label: str) -> bool:
         """Whether the upsert with this label is complete."""
-        return any(self._versions(_checked(label)))
+        return any(self._versions(checked_label(label)))
+
+    def notes(self) -> dict:
+        """The few values that were stored with the newest version."""
+        file = f"{self.path}/{next(self._versions(), '')}/_notes.json"
+        return json.loads(filesystem.read_text(self.spark, file)) if filesystem.exists(self.spark, file) else {}
 
-    def labels(self) -> Iterator[str]:
-        """The labels of all complete writes, newest first."""
-        return (name.rpartition(".")[2] for name in self._versions())
+    def read(self) -> DataFrame:
+        """The current rows. Later upserts do not change the frame."""
+        return self._merged(self._live_versions())
 
-    def read(self, as_of: str | None = None) -> DataFrame:
-        """The current rows, or those after the write labelled ``as_of``. Later upserts do not change the frame."""
-        if as_of is not None and not self.has(as_of):
-            raise KeyError(f"{self.path} has no write labelled {as_of}")
-        return self._merged(self._live_versions(as_of))
+    def read_keys(self, touched: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``touched``. Only their buckets are listed and opened."""
+        keys, buckets = touched.select(*self.key).distinct(), None
+        if self.exists() and self.buckets > 1:
+            buckets = [row.bucket for row in touched.selectExpr(self._bucket()).distinct().collect()]
+        return lookup_join(self._merged(self._live_versions(), buckets), keys, self.key, "left_semi")
 
     def read_for(self, touched: DataFrame, time: str) -> DataFrame:
         """The current rows of the keys in ``touched``. Files older than their key column ``time`` are skipped."""
         if not self.exists():
             return self.read()
-        (oldest,) = touched.selectExpr(f"coalesce(unix_micros(min({time})), 0)").first()
-        recent = self.read().where(f"{time} >= timestamp_micros({oldest})")
-        return lookup_join(recent, touched.select(*self.key), self.key, "left_semi")
+        keys = materialize(touched.select(*self.key))
+        (oldest,) = keys.selectExpr(f"coalesce(unix_micros(min({time})), 0)").first()
+        return lookup_join(self.read().where(f"{time} >= timestamp_micros({oldest})"), keys, self.key, "left_semi")
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Replaces or inserts ``rows``, one per key, unless an upsert with this label is already complete."""
         if not self.has(label):
-            commit = self.stage(rows, label)
-            commit()
+            self.stage(rows, label).commit()
 
-    def replace(self, rows: DataFrame, label: str) -> None:
-        """Makes ``rows`` the whole table, as a new version, unless a write with this label is already complete."""
-        if not self.has(label):
-            commit = self._stage(rows.selectExpr(*self.schema.names), self._folder(self._next_number(), "full", label))
-            commit()
-
-    def stage(self, rows: DataFrame, label: str) -> Callable[[], None]:
-        """Does the work of an upsert out of sight, and returns the call that completes it."""
+    def stage(self, rows: DataFrame, label: str, notes: dict | None = None) -> Staged:
+        """Does the work of an upsert out of sight."""
         number = self._next_number()
         rows, kind = rows.selectExpr(*self.schema.names), "delta" if number else "full"
         if number and number % self.full_every == 0:
@@ -236,45 +294,21 @@ class KeyedTable:
             current = self._merged(live)
             if source_bytes(current) >= 2 * source_bytes(self._merged(live[-1:])):
                 rows, kind = rows.unionByName(current.join(rows, self.key, "left_anti")), "full"
-        return self._stage(rows, self._folder(number, kind, label))
-
-    def apply_once(
-        self, purpose: str, rows: DataFrame, key: Sequence[str], apply: Callable[[DataFrame, str], None]
-    ) -> None:
-        """Calls ``apply`` with those ``rows`` that no earlier call for this purpose took in, if there are any.
-
-        Rows with equal ``key`` are copies, and each copy is taken in once. ``apply`` must upsert under the label that
-        it is given, and the keys are recorded before it starts. A job may then be rerun on the same input or on one
-        that has grown anywhere, also after a failure, and neither loses a row nor counts one twice.
-        """
-        keyed = rows.withColumn("_key", F.struct(*key))
-        present = keyed.groupBy("_key").agg(F.count("*").alias("_copies"))
-        taken = AppendTable(self.spark, f"{self.path}/_taken/{_checked(purpose)}", present.schema)
-
-        def recorded_rows(label: str) -> DataFrame:
-            once = lookup_join(keyed, taken.read(label), ["_key"]).dropDuplicates(["_key"])
-            return materialize(once.selectExpr("*", "explode(sequence(1, _copies)) AS _copy").select(*rows.columns))
-
-        last = taken.last_label()
-        if last is None:
-            if not rows.isEmpty():
-                taken.append(present, f"{purpose}-{0:010d}")
-                apply(rows, taken.last_label())
-            return
-        if not self.has(last):
-            apply(recorded_rows(last), last)
-        balance = present.union(taken.read().selectExpr("_key", "-_copies")).groupBy("_key")
-        new = materialize(balance.agg(F.sum("_copies").alias("_copies")).where("_copies > 0"))
-        if not new.isEmpty():
-            label = f"{purpose}-{int(last.rpartition('-')[2]) + 1:010d}"
-            taken.append(new, label)
-            apply(recorded_rows(label), label)
-
-    def _stage(self, rows: DataFrame, folder: str) -> Callable[[], None]:
-        return stage(rows, folder)
-
-    def _folder(self, number: int, kind: str, label: str) -> str:
-        return f"{self.path}/version={number:010d}.{kind}.{_checked(label)}"
+        return self._stage(rows, f"{self.path}/version={number:010d}.{kind}.{checked_label(label)}", notes or {})
+
+    def _stage(self, rows: DataFrame, folder: str, notes: dict) -> Staged:
+        if self.buckets == 1:
+            staged = stage(rows, folder)
+        else:
+            writers = min(self.buckets, shuffle_partitions(self.spark))
+            staged = stage(rows.selectExpr("*", self._bucket()).repartition(writers, "bucket"), folder, ["bucket"])
+            notes = notes | {"buckets": self.buckets}
+        if notes:
+            filesystem.write_text(self.spark, f"{staged.staging}/_notes.json", json.dumps(notes))
+        return staged
+
+    def _bucket(self) -> str:
+        return f"pmod(xxhash64({', '.join(self.key)}), {self.buckets}) AS bucket"
 
     def _next_number(self) -> int:
         newest = next(self._versions(), None)
@@ -284,37 +318,53 @@ class KeyedTable:
         """Names of the folders whose label matches a glob pattern, newest first."""
         return filesystem.names_descending(self.spark, self.path, f"version=*.{label}")
 
-    def _live_versions(self, as_of: str | None = None) -> list[str]:
-        """Folder names from the newest version, or the one labelled ``as_of``, back to the nearest full one."""
+    def _live_versions(self) -> list[str]:
+        """Folder names from the newest version back to the nearest full one."""
         live = []
-        for name in dropwhile(lambda name: as_of and not name.endswith(f".{as_of}"), self._versions()):
+        for name in self._versions():
             live.append(name)
             if ".full." in name:
                 break
         return live
 
-    def _merged(self, versions: Sequence[str]) -> DataFrame:
-        if not versions:
+    def _merged(self, versions: Sequence[str], buckets: Sequence[int] | None = None) -> DataFrame:
+        folders = [f"{self.path}/{name}" for name in versions]
+        if buckets is not None and len(buckets) < self.buckets:
+            patterns = (f"{folder}/bucket={{{','.join(map(str, buckets))}}}" for folder in folders if buckets)
+            folders = [pattern for pattern in patterns if filesystem.count(self.spark, pattern)]
+        if not folders:
             return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{name}" for name in versions))
-        if len(versions) > 1:
+        reader = self.spark.read.schema(StructType([*self.schema, StructField("version", StringType())]))
+        rows = reader.option("basePath", self.path).parquet(*folders)
+        if len(folders) > 1:
             age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY version DESC)"
             rows = rows.selectExpr("*", f"{age} AS version_age").where("version_age = 1").drop("version_age")
-        return rows.drop("version")
+        return rows.drop("version", "bucket")
 
 
-def _as_struct(schema: StructType | str) -> StructType:
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema that may be given as text."""
     return schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
 
 
+def checked_label(label: str) -> str:
+    """The label, provided that it is safe as part of a folder's name."""
+    if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
+        raise ValueError(f"a label may hold only letters, digits, '-' and '_', not {label!r}")
+    return label
+
+
+def _read_folders(spark: SparkSession, path: str, schema: StructType | str, folders: Iterable[str]) -> DataFrame:
+    """Some folders below ``path``. Those whose commits lie side by side are one scan."""
+    schema, scans = as_struct(schema), []
+    for above, together in groupby(sorted(folders), lambda folder: folder.rpartition("commit=")[0]):
+        reader = spark.read.schema(schema).options(basePath=f"{path}/{above}", **FOLDER_TIME_ZONE)
+        scan = reader.parquet(*(filesystem.escape_glob(f"{path}/{folder}") for folder in together))
+        scans.append(scan.selectExpr(*map(quoted, schema.names)))
+    return reduce(DataFrame.union, scans) if scans else empty_table(spark, schema)
+
+
 def _as_folder_value(column: StructField) -> str:
     if isinstance(column.dataType, TimestampType):
         return f"string(timestampadd(MICROSECOND, unix_micros({column.name}), TIMESTAMP_NTZ '1970-01-01 00:00:00'))"
     return f"string({column.name})"
-
-
-def _checked(label: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
-        raise ValueError(f"a label may hold only letters, digits, '-' and '_', not {label!r}")
-    return label

@@ -14,15 +14,19 @@ from servewatch.functions.distances import STANDARD_METRICS
 from servewatch.functions.numeric import sum_histograms
 from servewatch.functions.times import SECONDS_PER_HOUR, floor_time
 from servewatch.operators import naming
-from servewatch.operators.drift import compare_with_baselines, filled
+from servewatch.operators.drift import baseline_drift, compare_with_baselines, filled
 from servewatch.operators.events import valid_requests
 from servewatch.operators.histograms import count_histograms
+from servewatch.operators.values import with_plain_numbers
 from servewatch.runtime.session import run_together
 from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
-from servewatch.schemas import ARRIVAL, BATCH_KEY, PREDICTION_KEY
-from servewatch.sources.tables import KeyedTable
-from servewatch.streaming.runner import for_each_batch
+from servewatch.schemas import ARRIVAL, BATCH_KEY, NUMBERED_BATCH_KEY, PREDICTION_KEY
+from servewatch.sources.manifest_table import ManifestTable
+from servewatch.sources.tables import AppendTable, KeyedTable
+from servewatch.streaming.runner import for_each_batch, for_each_commit
+
+_MEANS = [f"avg({metric}) AS {metric}_mean" for metric in STANDARD_METRICS]
 
 
 class HourlyDrift:
@@ -83,16 +87,17 @@ class BatchDriftHistory:
         """The streaming job. Its checkpoint lists the files that were read, so none is read again."""
         return for_each_batch(archive.select(*self.INPUT_COLUMNS), self.folder, self._process, self.table)
 
+    def follow(self, archive: ManifestTable) -> DataStreamWriter:
+        """The same job for an archive with a catalog, whose commits it takes in place of its files."""
+        return for_each_commit(archive, self.folder, self._process, self.table)
+
     def _process(self, batch: DataFrame, label: str) -> None:
-        rows = materialize(batch, self.spark)
+        rows = materialize(with_plain_numbers(batch.select(*self.INPUT_COLUMNS)), self.spark)
         stored = self.table.read_for(rows.select(*BATCH_KEY).distinct(), "batch_timestamp")
         fresh = count_histograms(rows, self.baselines, ["endpoint_id"], by=["batch_timestamp"])
         histograms = fresh.unionByName(stored.selectExpr(*BATCH_KEY, "inline(histograms)"))
         merged = materialize(_add_histograms(histograms, [*BATCH_KEY, "feature"]))
-        per_batch = exprs(
-            *(f"avg({metric}) AS {metric}_mean" for metric in STANDARD_METRICS),
-            "collect_list(struct(feature, value_count, counts)) AS histograms",
-        )
+        per_batch = exprs(*_MEANS, "collect_list(struct(feature, value_count, counts)) AS histograms")
         measured = compare_with_baselines(merged, self.baselines, spread_by=["batch_timestamp"])
         sizes = rows.selectExpr(*BATCH_KEY, "1L AS row_count").unionByName(stored.select(*BATCH_KEY, "row_count"))
         totals = sizes.groupBy(*BATCH_KEY).agg(*exprs("sum(row_count) AS row_count"))
@@ -100,6 +105,35 @@ class BatchDriftHistory:
         self.table.upsert(history.selectExpr("*", "coalesce(array_size(histograms), 0) AS measured_features"), label)
 
 
+class ClosedBatchDrift:
+    """Appends to ``table`` the mean drift of each batch that a monitor closes.
+
+    Such a batch comes whole in one commit, so it is measured once, on its own rows, and no histogram has to be kept.
+    """
+
+    SCHEMA = """
+        endpoint_id string, batch_no bigint, batch_timestamp timestamp, row_count bigint, measured_features int,
+        tvd_mean double, hellinger_mean double, kld_mean double
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, baselines: DataFrame):
+        self.folder = folder
+        self.baselines = filled(baselines)
+        self.table = AppendTable(spark, f"{folder}/drift", self.SCHEMA)
+
+    def follow(self, archive: ManifestTable) -> DataStreamWriter:
+        """The streaming job for the archive of a monitor that keeps its batches open."""
+        return for_each_commit(archive, self.folder, self._process, self.table)
+
+    def _process(self, commits: DataFrame, label: str) -> None:
+        batch = [*NUMBERED_BATCH_KEY, "batch_timestamp"]
+        rows = materialize(with_plain_numbers(commits.select(*batch, *PREDICTION_KEY, "named_features")))
+        features = baseline_drift(rows, self.baselines, by=["batch_no"])
+        means = features.groupBy(*NUMBERED_BATCH_KEY).agg(*exprs("int(count(*)) AS measured_features", *_MEANS))
+        sizes = rows.groupBy(*batch).agg(*exprs("count(*) AS row_count"))
+        self.table.append(lookup_join(sizes, means, NUMBERED_BATCH_KEY, "left").fillna(0, ["measured_features"]), label)
+
+
 def _add_histograms(histograms: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Adds up the at most two histograms of each key, the stored one and the new one."""
     sums = exprs("sum(value_count) AS value_count", f"{sum_histograms('collect_list(counts)')} AS counts")

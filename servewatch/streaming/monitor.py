@@ -1,162 +1,272 @@
 """The monitor: inference events in; endpoint table, metric time series, prediction archive and rejects out.
 
-One step, ``Monitor._apply``, serves the stream and the backfill. It is made of batch operators that split busy
-endpoints, which a per-key state function could not do. What must be remembered between steps lives in tables:
-counters and feature names in the endpoint table, and the totals of each window in daily folders. So streams and
-backfills continue each other, an event may be any amount late, and no executor holds state that grows.
+One step serves every way of feeding it. It is made of batch operators that split busy endpoints, which a per-key state
+function could not do. What must be remembered between steps lives in tables: counters and feature names in the endpoint
+table, the totals of each period, and for each source a ledger of what was taken from it. A step changes all of them or
+none. So streams and backfills continue each other and may overlap in any way, an event may be any amount late, and no
+executor holds state that grows.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from servewatch import schemas
 from servewatch.functions import exprs
-from servewatch.functions.times import utc_date
+from servewatch.functions.times import to_days
 from servewatch.operators import activity, batching
 from servewatch.operators.endpoints import updated_records
 from servewatch.operators.events import checked_requests, rejected_events
 from servewatch.operators.naming import resolve_feature_names
 from servewatch.operators.series import to_series
+from servewatch.operators.values import with_typed_values
 from servewatch.runtime.session import run_together
 from servewatch.runtime.workspace import materialize, scratch_space
-from servewatch.scaling.joins import lookup_join
 from servewatch.scaling.running import OrderedScan
+from servewatch.sources import event_logs
+from servewatch.sources.catalog import BatchCatalog
 from servewatch.sources.endpoint_table import EndpointTable
+from servewatch.sources.intake import IntakeLedger, SourceFile, list_files
+from servewatch.sources.journal import Journal
+from servewatch.sources.manifest_table import ManifestTable
 from servewatch.sources.messages import decode_messages
-from servewatch.sources.tables import AppendTable
+from servewatch.sources.tables import AppendTable, Staged, checked_label
+from servewatch.streaming.open_batches import OpenBatches
 from servewatch.streaming.replay import replay
-from servewatch.streaming.runner import for_each_batch
+from servewatch.streaming.runner import for_each_batch, stream_session
+from servewatch.streaming.settings import MonitorSettings
+from servewatch.streaming.window_state import WindowState
 
-
-@dataclass(frozen=True)
-class MonitorSettings:
-    """What the monitor computes and writes."""
-
-    window: activity.SlidingWindow = activity.ONE_SECOND
-    sample_every: int = activity.DEFAULT_SAMPLE_EVERY
-    batches: batching.BatchLimits = batching.ARCHIVE_BATCHES
-    write_series: bool = True
-    write_archive: bool = True
-
-
-DEFAULT_SETTINGS = MonitorSettings()
+# The sources that are assumed for typed events, for messages and for logs.
+EVENTS, MESSAGES, LOGS = "inference_events", "raw_messages", "event_logs"
 
 _IS_THROUGHPUT = "record_type = 'base_metrics' AND name = 'predictions_per_second_count_1s'"
 SERIES_TOTALS = {"series_rows": "count(*)", "throughput_sum": f"sum(bigint(IF({_IS_THROUGHPUT}, value, 0)))"}
 
-_WINDOWS = "endpoint_id string, window_end timestamp, window_count bigint, window_latency decimal(38, 0), day date"
-_WINDOW_DAY = f"{utc_date('window_end')} AS day"
+# Given a source's ledger: the files that a step takes whole, and the rows that it is offered.
+_Offer = Callable[[IntakeLedger], tuple[Sequence[SourceFile], DataFrame | None]]
 
 
 class Monitor:
-    """The tables of one project under ``root``, and the ways to feed them."""
+    """The tables of one project under ``root``, and the ways to feed them.
+
+    Input is typed events, messages with a ``payload``, or logs. A *source* is one numbering of offsets, such as a
+    topic. Whatever comes under one ``source`` name is taken once per offset, through whichever method and however often
+    it comes. Without ``settings``, those of the stored project apply.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, project: str, settings: MonitorSettings = DEFAULT_SETTINGS):
+    def __init__(self, spark: SparkSession, root: str, project: str, settings: MonitorSettings | None = None):
         self.spark = spark
-        self.settings = settings
         self.folder = folder = f"{root}/{project}"
+        self.settings = settings = MonitorSettings.of_project(spark, folder, settings)
+        self._schemas = schemas.MIXED_VALUES if settings.mixed_values else schemas.NUMBERS
         self.endpoints = EndpointTable(spark, f"{folder}/endpoints")
-        self.series = AppendTable(spark, f"{folder}/series", schemas.METRIC_SERIES, ["record_type", "event_date"])
-        self.archive = AppendTable(
-            spark, f"{folder}/archive", schemas.PREDICTION_ARCHIVE, schemas.BATCH_KEY, indexed=True
+        self.series = ManifestTable(
+            spark,
+            f"{folder}/series",
+            f"{self._schemas.series}, {schemas.LOG_LINE}",
+            position="unix_date(event_date)",
+            partition_by=["record_type", "event_date"],
+            optional=schemas.OPTIONAL_COLUMNS,
         )
-        self.rejects = AppendTable(spark, f"{folder}/rejects", schemas.REJECTS)
-        self._windows = AppendTable(spark, f"{folder}/windows", _WINDOWS, ["day"], indexed=True)
+        archived = f"{self._schemas.archive}, {schemas.LOG_LINE}, batch_no bigint"
+        self.catalog = BatchCatalog(spark, f"{folder}/archive", archived)
+        self.archive = self.catalog.table
+        self.rejects = AppendTable(spark, f"{folder}/rejects", f"{schemas.REJECTS}, {schemas.LOG_LINE}")
+        self.batches = OpenBatches(spark, f"{folder}/batches", self.archive, settings.batches)
+        self.windows = WindowState(spark, f"{folder}/windows", settings.window)
+        self._journal = Journal(spark, folder)
 
-    def stream(self, events: DataFrame) -> DataStreamWriter:
-        """The streaming job for typed events or decoded messages, whose micro-batches must come in ``seq`` order."""
+    def stream(self, events: DataFrame, source: str | None = None) -> DataStreamWriter:
+        """The streaming job for typed events or messages. A micro-batch counts as arriving after all earlier ones."""
+        ledger = self._open(source or _source_of(events))
 
-        def process(batch: DataFrame, label: str) -> None:
+        def process(batch: DataFrame, _: str) -> None:
             # Spark prunes no columns of a micro-batch, and would decode its messages again for every use.
-            self._apply(materialize(batch, self.spark), label)
+            requests = materialize(batch, self.spark)
+            self._take("stream", ledger, lambda _: ([], requests), are_checked=True)
 
-        return for_each_batch(checked_requests(events), self.folder, process, self.endpoints)
+        return for_each_batch(self._checked(events), ledger.folder, process)
 
-    def catch_up(self, data_dir: str, parts: int = 1) -> None:
-        """Streams the files of a folder's ``raw_messages`` that no earlier call has read, in ``parts`` steps or more.
+    def catch_up(self, data_dir: str, parts: int = 1, table: str = MESSAGES) -> None:
+        """Streams the files of a folder's ``table`` that no earlier job has taken, in ``parts`` steps or more.
 
         They count as arriving after all earlier ones, whatever their offsets. Without any, nothing is written.
         """
-        replay(self.spark, data_dir, "raw_messages", self.folder, lambda raw: self.stream(decode_messages(raw)), parts)
+        replay(self.spark, data_dir, table, self._open(table).folder, partial(self.stream, source=table), parts)
+
+    def backfill(self, events: DataFrame, source: str | None = None) -> None:
+        """Processes, in one step, those of the stored events or messages that no earlier job has taken."""
+        self._take("backfill", self._open(source or _source_of(events)), lambda _: ([], events))
+
+    def backfill_files(self, path: str, table: str = EVENTS, form: str = "parquet", source: str | None = None) -> None:
+        """``backfill`` from files with the schema of an input ``table``. Those that were taken before stay unopened."""
+
+        def offer(ledger: IntakeLedger) -> tuple[Sequence[SourceFile], DataFrame | None]:
+            files = ledger.files.unseen(list_files(self.spark, path), may_change=True)
+            reader = self.spark.read.schema(schemas.INPUT_TABLES[table]).format(form)
+            return files, reader.load([file.path for file in files]) if files else None
+
+        self._take("backfill", self._open(source or table), offer)
+
+    def backfill_logs(self, folder: str, before: str | None = None, source: str = LOGS) -> None:
+        """Takes the JSON-lines files under ``folder`` that no earlier job has, if their name is ``before`` this one.
 
-    def backfill(self, events: DataFrame) -> None:
-        """Processes, in one step, those of the stored events that no earlier backfill has processed."""
-        key = [name for name in schemas.ARRIVAL if name in events.columns]
+        Each line is a message, and what stems from it is stored with its ``file_name`` and ``line_no``. New files
+        arrive in the order of their names. A file must be whole when it appears.
+        """
+        listing = event_logs.list_logs(self.spark, folder)
         with scratch_space(self.spark):
-            self.endpoints.apply_once(
-                "backfill", events, key, lambda new, label: self._apply(checked_requests(new), label)
-            )
+            chosen = listing if before is None else listing.where(F.col("name") < before)
+            self._take_logs("backfill", self._open(source), chosen)
+
+    def stream_logs(self, folder: str, source: str = LOGS) -> DataStreamWriter:
+        """The streaming job that does the work of ``backfill_logs`` as files appear."""
+        ledger, listing = self._open(source), event_logs.stream_logs(stream_session(self.spark), folder)
+        return for_each_batch(listing, ledger.folder, lambda files, _: self._take_logs("stream", ledger, files))
+
+    def advance_clock(self, time: datetime) -> None:
+        """Closes the open batches that a message received at ``time`` would close, for when all traffic has stopped."""
+        if self.settings.keep_batches_open:
+            self.settings.store(self.spark, self.folder)
+            self._journal.run("tick", partial(self.batches.stage_tick, time))
+            run_together(self.spark, self.archive.tidy, self.batches.tidy)
+
+    def compact_series(self, start: date | None = None, end: date | None = None) -> None:
+        """Replaces the folders that the steps left for the days from ``start`` until before ``end`` by one commit."""
+        self.series.compact(self._clustered, start and to_days(start), end and to_days(end) - 1)
+
+    def retired_folders(self) -> DataFrame:
+        """The ``path`` of every folder whose rows expiry, compaction or a closing batch has made needless."""
+        tables = (self.archive, self.series, self.windows.table, self.batches.held, self.batches.closed)
+        paths = (table.retired().select(F.concat(F.lit(f"{table.path}/"), "folder").alias("path")) for table in tables)
+        return reduce(DataFrame.union, paths)
 
     def summary(self, series_figures: Mapping[str, str] = SERIES_TOTALS) -> DataFrame:
         """Per endpoint, as stored: its counters, its ``archived_rows`` and aggregates of its series, 0 without any."""
-        archived = self.archive.read().groupBy("endpoint_id").agg(*exprs("count(*) AS archived_rows"))
+        archive, series = run_together(self.spark, self.archive.read, self.series.read)
+        archived = archive.groupBy("endpoint_id").agg(*exprs("count(*) AS archived_rows"))
         figures = exprs(*(f"{figure} AS {name}" for name, figure in series_figures.items()))
         return (
             self.endpoints.read()
             .select("endpoint_id", "first_request", "last_request", "error_count")
             .join(archived, "endpoint_id", "left")
-            .join(self.series.read().groupBy("endpoint_id").agg(*figures), "endpoint_id", "left")
+            .join(series.groupBy("endpoint_id").agg(*figures), "endpoint_id", "left")
             .fillna(0, ["archived_rows", *series_figures])
         )
 
-    def _apply(self, requests: DataFrame, label: str) -> None:
-        """The endpoint table is committed last, so a step that is repeated starts from the same state as before."""
-        settings = self.settings
+    def trace_lines(self) -> DataFrame:
+        """What became of the lines of logs, as stored: a row per reject and per event that has rows in a table.
+
+        ``error_count`` is the endpoint's running count on the event's ``archived_rows``, and null without any.
+        """
+        event = [*schemas.LINE_KEY, "item", "endpoint_id"]
+        rejects, archive, series = run_together(self.spark, self.rejects.read, self.archive.read, self.series.read)
+        stored = (
+            rejects.select(*event, "reject_reason")
+            .unionByName(archive.selectExpr(*event, "error_count", "1 AS archived"), allowMissingColumns=True)
+            .unionByName(series.selectExpr(*event, "1 AS sampled"), allowMissingColumns=True)
+        )
+        figures = exprs(
+            "max(reject_reason) AS reject_reason",
+            "count(archived) AS archived_rows",
+            "count(sampled) AS series_rows",
+            "max(error_count) AS error_count",
+        )
+        return stored.where("file_name IS NOT NULL").groupBy(*event).agg(*figures)
+
+    def _open(self, source: str) -> IntakeLedger:
+        """Readies the project for a job that feeds it."""
+        self.settings.store(self.spark, self.folder)
+        if self.settings.write_archive:
+            self.archive.start()
+        self._journal.recover()
+        return IntakeLedger(self.spark, f"{self.folder}/sources/{checked_label(source)}")
+
+    def _checked(self, events: DataFrame) -> DataFrame:
+        """A request row per event. A message without events still moves the clock, by a row with a null ``item``."""
+        if "function_uri" in events.columns:
+            return checked_requests(with_typed_values(events) if self.settings.mixed_values else events)
+        requests = checked_requests(decode_messages(events, self._schemas.event_fields, keep_empty=True))
+        return requests if requests.isStreaming else materialize(requests)
+
+    def _take_logs(self, way: str, ledger: IntakeLedger, listing: DataFrame) -> None:
+        offer = partial(event_logs.next_lines, materialize(listing, self.spark))
+        while self._take(way, ledger, offer):
+            pass
+
+    def _take(self, way: str, ledger: IntakeLedger, offer: _Offer, are_checked: bool = False) -> bool:
+        """Takes one step with what is new in an offer, and tells whether anything was."""
+
+        def prepare(label: str) -> list[Staged]:
+            files, rows = offer(ledger)
+            writes = [lambda: [ledger.files.stage(files, label)]] if files else []
+            if rows is not None and (new := ledger.unseen(rows)) is not None:
+                writes.append(lambda: [ledger.stage(new, label)])
+                writes.append(lambda: self._stage(new if are_checked else self._checked(new), label))
+            return _stage_together(self.spark, writes)
+
+        if not self._journal.run(way, prepare):
+            return False
+        run_together(self.spark, ledger.tidy, self.windows.tidy, self.series.tidy, self.archive.tidy, self.batches.tidy)
+        return True
+
+    def _stage(self, messages: DataFrame, label: str) -> list[Staged]:
+        settings, requests = self.settings, messages.where("item IS NOT NULL")
         identified = requests.where("function_uri IS NOT NULL AND model IS NOT NULL")
-        touched = identified.select("endpoint_id").distinct()
-        records, scan, _ = run_together(
+        records, scan, earlier, rejects = run_together(
             self.spark,
-            lambda: materialize(lookup_join(self.endpoints.read(), touched, ["endpoint_id"], "left_semi")),
+            lambda: materialize(self.endpoints.read_keys(identified)),
             lambda: activity.arrival_scan(identified),
-            lambda: self.rejects.append(rejected_events(requests), label),
+            lambda: None if (totals := self.windows.earlier(identified)) is None else materialize(totals),
+            lambda: self.rejects.stage(rejected_events(requests).to(self.rejects.schema), label),
         )
-        tracked = materialize(self._track(identified, records, scan, label))
-        totals = activity.window_totals(tracked, settings.window).selectExpr("*", _WINDOW_DAY)
+        tracked = materialize(self._track(identified, records, scan, earlier))
+
+        def to_archive() -> list[Staged]:
+            if settings.keep_batches_open:
+                return self.batches.stage(messages, tracked, label)
+            return [self.archive.stage(batching.to_archive_rows(tracked, settings.batches, scan), label)]
+
+        def to_metric_series() -> list[Staged]:
+            return [self.series.stage(self._clustered(to_series(tracked, settings.sample_every)), label)]
+
         writes = [
-            lambda: self.endpoints.stage(updated_records(records, tracked), label),
-            lambda: self._windows.append(totals, label),
+            *[to_archive] * settings.write_archive,
+            *[to_metric_series] * settings.write_series,
+            lambda: [self.windows.stage(tracked, label)],
+            lambda: [self.endpoints.stage(updated_records(records, tracked), label)],
         ]
-        if settings.write_series:
-            writes.append(lambda: self.series.append(self._clustered(to_series(tracked, settings.sample_every)), label))
-        if settings.write_archive:
-            writes.append(lambda: self.archive.append(batching.to_archive_rows(tracked, settings.batches, scan), label))
-        commit_endpoints, *_ = run_together(self.spark, *writes)
-        commit_endpoints()
-
-    def _track(self, requests: DataFrame, records: DataFrame, scan: OrderedScan, label: str) -> DataFrame:
+        return [rejects, *_stage_together(self.spark, writes)]
+
+    def _track(
+        self, requests: DataFrame, records: DataFrame, scan: OrderedScan, earlier: DataFrame | None
+    ) -> DataFrame:
         """Stamps requests with all that depends on what came before: counters, window totals, batches and names."""
-        settings, sliced = self.settings, scan.sliced(requests)
-        names, earlier_windows = run_together(
-            self.spark,
-            lambda: resolve_feature_names(requests, records),
-            lambda: self._earlier_windows(sliced, scan, label),
-        )
-        tracked = activity.with_counters(sliced.drop("payload"), scan)
-        tracked = activity.with_window_totals(tracked, scan, settings.window)
-        if settings.write_archive:
+        settings = self.settings
+        tracked = activity.with_counters(scan.sliced(requests).drop("payload"), scan)
+        if settings.write_archive and not settings.keep_batches_open:
             tracked = batching.with_buckets(tracked, scan, settings.batches)
-        elif not settings.write_series:
+        if not settings.write_archive and not settings.write_series:
             tracked = tracked.drop("inputs", "outputs", "metrics", "entities")
-        if earlier_windows is not None:
-            tracked = activity.resume_windows(tracked, earlier_windows)
-        start = names.join(records.select("endpoint_id", *activity.COUNTERS), "endpoint_id", "full")
+        tracked = activity.with_window_totals(tracked, scan, settings.window, earlier)
+        counters = records.select("endpoint_id", *activity.COUNTERS)
+        start = resolve_feature_names(requests, records).join(counters, "endpoint_id", "full")
         return activity.resume_counters(tracked, start, scan)
 
-    def _earlier_windows(self, sliced: DataFrame, scan: OrderedScan, label: str) -> DataFrame | None:
-        """What other steps put in the windows of this one, once for each part of the scan that needs it."""
-        if self._windows.last_label() is None:
-            return None
-        key = ["endpoint_id", "window_end"]
-        windows = activity.in_windows(sliced.where("prediction_count > 0"), self.settings.window)
-        needed = materialize(windows.selectExpr(*scan.parts, "window_end", _WINDOW_DAY).distinct())
-        stored = self._windows.read_around(needed.select("day").distinct(), but=label)
-        totals = stored.groupBy(*key).agg(*exprs(*(f"sum({name}) AS {name}" for name in activity.WINDOW_TOTALS)))
-        return lookup_join(needed.drop("day"), totals, key)
-
     def _clustered(self, series: DataFrame) -> DataFrame:
         """Few and even files per folder, in which a reader finds one endpoint's span of time by their statistics."""
         folders = self.series.partition_by
         return series.hint("rebalance", *folders).sortWithinPartitions(*folders, "endpoint_id", "event_time")
+
+
+def _source_of(events: DataFrame) -> str:
+    return MESSAGES if "payload" in events.columns else EVENTS
+
+
+def _stage_together(spark: SparkSession, writes: Sequence[Callable[[], list[Staged]]]) -> list[Staged]:
+    return [staged for several in run_together(spark, *writes) for staged in several]

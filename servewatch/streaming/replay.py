@@ -5,7 +5,6 @@ are first sorted into *deliveries* of bounded size and ascending offsets, and th
 time. Files are read where they are. Only those that overlap and together exceed a delivery are cut anew, as a copy.
 """
 
-import json
 import math
 import posixpath
 import uuid
@@ -20,6 +19,8 @@ from servewatch.runtime import filesystem
 from servewatch.runtime.session import shuffle_partitions
 from servewatch.schemas import INPUT_TABLES
 from servewatch.sources.inputs import bytes_per_micro_batch, file_stream
+from servewatch.sources.intake import FileLedger, list_files
+from servewatch.sources.manifest import NumberedLog
 from servewatch.sources.tables import publish
 from servewatch.streaming.runner import drain, stream_session
 
@@ -27,39 +28,29 @@ StreamingJob = Callable[[DataFrame], DataStreamWriter]
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, folder: str, job: StreamingJob, parts: int = 1) -> None:
-    """Runs a ``job`` that is checkpointed in ``folder`` over the files of an input table that it has not yet read.
+    """Runs a ``job`` that is checkpointed in ``folder`` over the files of an input table that its ledger lacks.
 
     The job stops and restarts from its checkpoint after each delivery, and there are at least ``parts`` of them. A call
     first finishes what a failed one left. Files may be added between calls; one that has changed raises an error.
     """
-    schema, plans, session = INPUT_TABLES[table], f"{folder}/deliveries", stream_session(spark)
+    schema, session = INPUT_TABLES[table], stream_session(spark)
+    plans, taken = NumberedLog(spark, f"{folder}/deliveries"), FileLedger(spark, folder)
 
-    def deliver(name: str, deliveries: list[list[str]]) -> None:
+    def deliver(number: int) -> None:
         # The checkpoint knows which files were read, so a delivery that is shown again adds nothing.
-        if not filesystem.exists(spark, f"{plans}/{name}.done"):
-            for files in deliveries:
+        if not taken.table.has(label := f"delivery-{number:010d}"):
+            plan = plans.read(number)
+            for files in plan["deliveries"]:
                 drain(job(file_stream(session, schema).parquet(_glob_of(files))))
-            filesystem.make_folder(spark, f"{plans}/{name}.done")
+            taken.record(plan["files"], label)
 
-    names, planned = sorted(filesystem.names_descending(spark, plans, "*.json")), {}
-    for name in names:
-        plan = json.loads(filesystem.read_text(spark, f"{plans}/{name}"))
-        deliver(name, plan["deliveries"])
-        planned |= plan["sizes"]
-
-    sizes = _file_sizes(spark, f"{data_dir}/{table}.parquet")
-    if changed := [file for file, size in sizes.items() if planned.get(file, size) != size]:
-        raise ValueError(f"{changed[0]} has changed since it was read; new rows must come in new files")
-    if new := {file: size for file, size in sizes.items() if file not in planned}:
-        limit = min(bytes_per_micro_batch(spark), math.ceil(sum(new.values()) / parts))
-        name, deliveries = f"{len(names):010d}.json", list(_deliveries(spark, new, schema, limit, folder))
-        filesystem.write_text(spark, f"{plans}/{name}", json.dumps({"sizes": new, "deliveries": deliveries}))
-        deliver(name, deliveries)
-
-
-def _file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
-    listed = spark.read.format("binaryFile").load(path).select("_metadata.file_path", "length")
-    return {unquote(file): size for file, size in listed.collect()}
+    if n_plans := len(plans):
+        deliver(n_plans - 1)
+    if new := taken.unseen(list_files(spark, f"{data_dir}/{table}.parquet")):
+        sizes = {unquote(file.uri): file.size for file in new}
+        limit = min(bytes_per_micro_batch(spark), math.ceil(sum(sizes.values()) / parts))
+        plans.add(n_plans, {"files": new, "deliveries": list(_deliveries(spark, sizes, schema, limit, folder))})
+        deliver(n_plans)
 
 
 def _deliveries(spark: SparkSession, sizes: dict[str, int], schema: str, limit: int, folder: str) -> Iterator[list]:
@@ -100,7 +91,7 @@ def _cut_anew(rows: DataFrame, n_deliveries: int, path: str) -> Iterator[list[st
     """Copies rows into files of ascending offsets, which is also the order of their names."""
     spark = rows.sparkSession
     publish(rows.repartitionByRange(n_deliveries * shuffle_partitions(spark), "seq"), path)
-    files = sorted(_file_sizes(spark, path))
+    files = sorted(unquote(file.uri) for file in list_files(spark, path).collect())
     step = max(1, math.ceil(len(files) / n_deliveries))
     return (files[start : start + step] for start in range(0, len(files), step))
 

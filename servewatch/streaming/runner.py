@@ -3,10 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from servewatch.runtime.session import fork_session, shuffle_partitions
 from servewatch.runtime.workspace import scratch_space
+from servewatch.sources.commit_stream import stream_commits
+from servewatch.sources.manifest_table import ManifestTable
 from servewatch.sources.tables import AppendTable, KeyedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -30,19 +33,20 @@ def for_each_batch(
     stream: DataFrame,
     folder: str,
     process: Callable[[DataFrame, str], None],
-    last_table: AppendTable | KeyedTable,
+    last_table: AppendTable | KeyedTable | None = None,
     mode: str = "append",
 ) -> DataStreamWriter:
     """A writer, checkpointed in ``folder``, that calls ``process`` with each micro-batch and a label for its writes.
 
     A micro-batch that is repeated after a failure has the same label, and is not processed again if it had reached
-    ``last_table``, the one that ``process`` writes last. Whatever ``process`` materializes is removed after it.
+    ``last_table``, the one that ``process`` writes last. Without that table, ``process`` must itself recognise the rows
+    that it has had. Whatever it materializes is removed after it.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         label = f"{query_id[:13]}-{number:010d}"
-        if last_table.has(label):
+        if last_table is not None and last_table.has(label):
             # The rows are not needed, but computing them is what advances the state store.
             batch.write.format("noop").mode("append").save()
         else:
@@ -53,6 +57,20 @@ def for_each_batch(
     return writer.foreachBatch(handle)
 
 
+def for_each_commit(
+    table: ManifestTable, folder: str, process: Callable[[DataFrame, str], None], last_table: AppendTable | KeyedTable
+) -> DataStreamWriter:
+    """``for_each_batch`` over the appends to a table. ``process`` is given a few whole commits as a Parquet scan."""
+
+    def read_and_process(batch: DataFrame, label: str) -> None:
+        if commits := batch.collect():
+            labels, lows, highs = zip(*commits)
+            is_wanted = F.col("commit").isin(*labels)
+            process(table.read(min(lows), max(highs), lambda index: index.withColumn("is_wanted", is_wanted)), label)
+
+    return for_each_batch(stream_commits(stream_session(table.spark), table), folder, read_and_process, last_table)
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Starts a stream from its checkpoint, processes everything that is there, and stops."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -4,13 +4,13 @@ The windowed jobs keep no state on the executors, where it would grow for good.
 own and merged with the stored rows of the windows that it touches.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from servewatch.functions import exprs
-from servewatch.functions.times import MICROS_PER_SECOND, floor_time, micros_between
+from servewatch.functions import exprs, named
+from servewatch.functions.times import MICROS_PER_SECOND, add_seconds, floor_time, micros_between
 from servewatch.operators.activity import LATENCY_TOTAL, SlidingWindow
 from servewatch.operators.events import endpoint_requests, valid_requests
 from servewatch.runtime.workspace import materialize
@@ -32,24 +32,29 @@ class TrafficWindows:
         self.table = KeyedTable(spark, f"{folder}/windows", self.SCHEMA, ["endpoint_id", "window_start"])
 
     def stream(self, events: DataFrame) -> DataStreamWriter:
-        """The streaming job."""
-        requests = valid_requests(events).where("prediction_count > 0").select("*", self.window.of("event_time"))
+        """The streaming job. Requests are summed up per period, and only those sums are copied to their windows."""
+        requests = valid_requests(events).where("prediction_count > 0")
         added = requests.selectExpr(
             "endpoint_id",
-            "window.start AS window_start",
+            f"{floor_time('event_time', self.window.period)} AS window_start",
             "prediction_count",
             "1 AS request_count",
             f"{LATENCY_TOTAL} AS latency_total",
             "latency AS latency_max",
         )
         merges = {"prediction_count": "sum", "request_count": "sum", "latency_total": "sum", "latency_max": "max"}
-        return _merge_into(self.table, added, merges, self.folder)
+        return _merge_into(self.table, added, merges, self.folder, self._to_windows)
 
     def read(self) -> DataFrame:
         """The windows so far, with their mean latency per prediction."""
         mean = "double(latency_total) / prediction_count AS latency_avg"
         return self.table.read().selectExpr("* EXCEPT (latency_total, latency_max)", mean, "latency_max")
 
+    def _to_windows(self, periods: DataFrame) -> DataFrame:
+        copies = periods.selectExpr("*", f"explode(sequence(0, {self.window.n_periods - 1})) AS periods_back")
+        start = add_seconds("window_start", f"-periods_back * {self.window.period}L")
+        return copies.withColumns(named(window_start=start)).drop("periods_back")
+
 
 class FailureBursts:
     """Groups each endpoint's failures into bursts in which no two neighbours are over ``gap_seconds`` apart.
@@ -133,15 +138,22 @@ class FirstRequests:
         self.table.append(new.select("endpoint_id", "request_id", "first.*"), label)
 
 
-def _merge_into(table: KeyedTable, rows: DataFrame, merges: Mapping[str, str], folder: str) -> DataStreamWriter:
+def _merge_into(
+    table: KeyedTable,
+    rows: DataFrame,
+    merges: Mapping[str, str],
+    folder: str,
+    to_keys: Callable[[DataFrame], DataFrame] = lambda sums: sums,
+) -> DataStreamWriter:
     """Folds a stream into a table keyed by endpoint and time, each column by its aggregate in ``merges``.
 
-    Each task sums up its rows first, so a busy endpoint sends one row per key and task.
+    Each task sums up its rows first, so a busy endpoint sends one row per key and task. ``to_keys`` copies those
+    sums to all keys that they count for.
     """
 
     def process(batch: DataFrame, label: str) -> None:
-        fresh = materialize(batch.groupBy(*table.key).agg(*_aggregates(merges)), table.spark)
-        both = fresh.unionByName(table.read_for(fresh, table.key[-1]))
+        fresh = to_keys(materialize(batch.groupBy(*table.key).agg(*_aggregates(merges)), table.spark))
+        both = fresh.unionByName(table.read_for(fresh.select(*table.key).distinct(), table.key[-1]))
         table.upsert(both.groupBy(*table.key).agg(*_aggregates(merges)), label)
 
     return for_each_batch(rows, folder, process, table)

@@ -4,10 +4,12 @@ from random import Random
 
 import pytest
 
+from servewatch.functions import exprs
 from servewatch.operators import activity, batching
 from servewatch.operators.events import endpoint_requests
 from servewatch.operators.timeout_batching import cut_batches
 from servewatch.plans import traffic
+from servewatch.scaling.ranges import to_pieces
 from servewatch.streaming.timeout_batches import TimeoutBatches
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import at, event, frame, id_of, write_folder
@@ -41,7 +43,7 @@ def test_longer_windows_hold_the_earlier_arrivals_of_their_periods(strained, tmp
     assert_same_rows(metrics.drop("endpoint_id", "event_time"), expected)
 
 
-@pytest.mark.parametrize(("length", "period"), [(10, 1), (69, 3)])
+@pytest.mark.parametrize(("length", "period"), [(2, 1), (10, 1), (64, 1), (69, 3), (3600, 1)])
 def test_sliding_windows_reach_across_blocks_and_empty_periods(strained, tmp_path, length, period):
     random = Random(length)
     requests = [(seq, random.uniform(-90, 90), random.randrange(4), random.randrange(2**62)) for seq in range(300)]
@@ -58,6 +60,17 @@ def test_sliding_windows_reach_across_blocks_and_empty_periods(strained, tmp_pat
     assert_same_rows(metrics.select("seq", "pos", *names), expected)
 
 
+@pytest.mark.parametrize(("n_periods", "most_copies"), [(2, 2), (7, 6), (8, 6), (3600, 24)])
+def test_a_row_asks_a_few_pieces_that_are_exactly_the_periods_before_it(spark, n_periods, most_copies):
+    rows = spark.range(-2 * n_periods, n_periods).selectExpr("id", "id AS period", "1 AS value")
+    pieces = to_pieces(rows, n_periods, ["value"])
+    assert pieces.groupBy("id").count().selectExpr("max(count)").first()[0] == most_copies
+    spans = exprs("min(id) AS low", "max(id) AS high", "sum(value) AS n")
+    asked = pieces.where("asks").join(pieces.where("NOT asks").groupBy("size", "first").agg(*spans), ["size", "first"])
+    reach = asked.where(f"id >= -{n_periods}").groupBy("id").agg(*exprs("id - min(low)", "id - max(high)", "sum(n)"))
+    assert rows_of(reach.drop("id").distinct()) == [(n_periods - 1, 1, n_periods - 1)]
+
+
 def test_settings_that_make_no_sense_are_refused():
     with pytest.raises(ValueError, match="multiple"):
         activity.SlidingWindow(length=5, period=2)

@@ -2,11 +2,24 @@
 
 import pytest
 
+from servewatch.plans import streams
 from servewatch.runtime import filesystem
-from servewatch.sources.archive import append_to_archive, read_archive, read_newest_batches, write_archive
+from servewatch.runtime.session import fork_session
+from servewatch.sources.archive import (
+    append_to_archive,
+    read_archive,
+    read_newest_batches,
+    stream_archive,
+    write_archive,
+)
 from servewatch.sources.catalog import BatchCatalog
-from tests.compare import assert_same_rows
-from tests.samples import archived, at, frame
+from servewatch.sources.inputs import read_input
+from servewatch.sources.tables import MAX_NAMED_FOLDERS
+from servewatch.streaming.monitor import Monitor
+from servewatch.streaming.runner import drain
+from tests.compare import assert_same_rows, rows_of
+from tests.faults import spoil, stopped_at
+from tests.samples import archived, at, event, frame, id_of, write_folder
 
 ODD_ID = "E/ 1%*"
 
@@ -54,7 +67,7 @@ def test_no_older_batch_is_opened_to_keep_the_catalog_or_to_read_the_newest(spar
     assert_same_rows(BatchCatalog(spark, str(tmp_path)).read().selectExpr("sum(row_count)"), [(7,)])
 
 
-@pytest.mark.parametrize("step", ["commit=a", ".delta.a"])
+@pytest.mark.parametrize("step", ["commit=a", "0000000001.json"])
 def test_a_stopped_commit_shows_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch, step):
     rename = filesystem.rename
 
@@ -96,3 +109,56 @@ def test_an_archive_without_a_catalog_is_left_as_it_is(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         BatchCatalog(spark, path).expire(at(20), "b")
     assert read_archive(spark, path).count() == len(FIRST)
+
+
+def newly_streamed(spark, path, checkpoint) -> list[tuple]:
+    found = []
+    writer = stream_archive(spark, str(path)).writeStream.option("checkpointLocation", str(checkpoint))
+    drain(writer.foreachBatch(lambda batch, _: found.extend(rows_of(batch))))
+    return found
+
+
+def test_a_stream_of_the_archive_has_no_expired_and_no_uncommitted_row(strained, tmp_path):
+    path, checkpoint = tmp_path / "an archive", tmp_path / "checkpoint"
+    append(strained, path, FIRST, "a")
+    BatchCatalog(strained, str(path)).expire(at(20), "b")
+    spoil(path.glob("commit=a/endpoint_id=e/*10/part-*"))
+    with stopped_at("/versions/"):
+        append(strained, path, SECOND, "c")
+    assert_same_rows(newly_streamed(strained, path, checkpoint), frame(strained, "prediction_archive", FIRST[2:]))
+    append(strained, path, SECOND, "c")
+    assert_same_rows(newly_streamed(strained, path, checkpoint), frame(strained, "prediction_archive", SECOND))
+    assert newly_streamed(strained, path, checkpoint) == []
+
+
+def test_all_readers_agree_on_an_archive_that_grew_and_was_expired(spark, awkward_dir, tmp_path):
+    session, path = fork_session(spark, {MAX_NAMED_FOLDERS: "5"}), f"{tmp_path}/prediction_archive.parquet"
+    rows, batch = read_input(session, awkward_dir, "prediction_archive"), ["endpoint_id", "batch_timestamp"]
+    for part in range(4):
+        append_to_archive(rows.where(f"pmod(seq, 4) = {part}"), path, f"part-{part}")
+    BatchCatalog(session, path).expire(at(0), "expiry")
+    is_newest = "batch_timestamp = max(batch_timestamp) OVER (PARTITION BY endpoint_id) AS is_newest"
+    kept = rows.selectExpr("*", is_newest).where(f"is_newest OR batch_timestamp >= '{at(0)}'").drop("is_newest")
+    assert 0 < kept.count() < rows.count()
+    assert_same_rows(read_archive(session, path), kept)
+    assert_same_rows(newly_streamed(session, path, tmp_path / "checkpoint"), kept)
+    history = streams.stream_batch_drift(session, write_folder(tmp_path, baseline_profiles=[]))
+    for sizes in (BatchCatalog(session, path).read(), history):
+        assert_same_rows(sizes.select(*batch, "row_count"), kept.groupBy(*batch).count())
+
+
+def test_a_range_of_very_many_batches_is_read_without_naming_them(spark, tmp_path):
+    write_archive(frame(spark, "prediction_archive", FIRST + SECOND), f"{tmp_path}/archive")
+    spoil(tmp_path.glob("archive/endpoint_id=e/*30/part-*"))
+    in_range = read_archive(fork_session(spark, {MAX_NAMED_FOLDERS: "1"}), f"{tmp_path}/archive", end=at(30))
+    assert rows_of(in_range.select("seq")) == [(1,), (1,), (3,), (4,), (5,)]
+
+
+def test_the_archive_of_a_monitor_is_expired_between_its_steps(spark, tmp_path):
+    monitor = Monitor(spark, str(tmp_path), "shop")
+    monitor.backfill(frame(spark, "inference_events", [event(1, 0), event(2, 7200)]))
+    BatchCatalog(spark, monitor.archive.path).expire(at(9000), "expiry")
+    monitor.backfill(frame(spark, "inference_events", [event(1, 0), event(3, 9000)]))
+    assert [row[0] for row in newly_streamed(spark, monitor.archive.path, tmp_path / "checkpoint")] == [2, 3]
+    assert rows_of(monitor.summary().select("archived_rows")) == [(2,)]
+    assert_same_rows(monitor.catalog.retired_folders(), [(id_of(), at(0), "backfill-0000000000")])

@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from servewatch.cli import main, ready_made_jobs
 from tests.compare import rows_of
 from tests.samples import archived, baseline, event, id_of, wire_form, write_folder
@@ -34,6 +36,31 @@ def test_backfill_monitor_measure_and_compact(spark, tmp_path):
     assert spark.read.parquet(f"{root}/daily").count() == 2
 
 
+def test_logs_with_texts_go_through_open_batches_to_drift_and_a_profile(spark, tmp_path):
+    data = write_folder(tmp_path / "data", baseline_profiles=[baseline("f1", [1, 0], endpoint_id=id_of())])
+    (tmp_path / "logs").mkdir()
+    for seq, value in enumerate([0.5, 1.5]):
+        (tmp_path / "logs" / f"{seq}.jsonl").write_text(json.dumps(wire_form(event(seq, seq, [["eu", value]]))))
+    feed, project = [f"{tmp_path}/logs", str(tmp_path), "shop", "--format", "jsonl"], [str(tmp_path), "shop"]
+
+    def result(*command: str):
+        main([*command, "--result", f"{tmp_path}/{command[0]}"])
+        return spark.read.parquet(f"{tmp_path}/{command[0]}")
+
+    main(["backfill", *feed, "--before", "1", "--mixed-values", "--keep-batches-open", "--sample-every", "1"])
+    with pytest.raises(ValueError, match="other settings"):
+        main(["monitor", *feed, "--batch-rows", "5"])
+    main(["monitor", *feed])
+    main(["close-batches", *project, "--at", "2999-01-01"])
+    main(["follow-drift", *project, f"{data}/baseline_profiles.parquet", f"{tmp_path}/measured"])
+    main(["compact-series", *project])
+
+    assert rows_of(spark.read.parquet(f"{tmp_path}/measured/drift").select("row_count", "tvd_mean")) == [(2, 0.5)]
+    assert rows_of(result("trace", *project).select("file_name", "archived_rows")) == [("0.jsonl", 1), ("1.jsonl", 1)]
+    assert result("profile-values", f"{tmp_path}/shop/archive").where("name = 'f0'").first().top_text == "eu"
+    assert result("retired", *project).where("path LIKE '%/series/%'").count() == 4
+
+
 def test_append_expire_and_list_an_archive(spark, tmp_path):
     data = write_folder(tmp_path / "data", prediction_archive=[archived(seq, {}, seq) for seq in (1, 2, 3)])
     main(["append", f"{data}/prediction_archive.parquet", f"{tmp_path}/archive", "monday"])

@@ -22,9 +22,10 @@ from servewatch.sources.archive import stream_archive
 from servewatch.sources.inputs import BYTES_PER_MICRO_BATCH, read_input
 from servewatch.streaming.feedback import FeedbackMatches
 from servewatch.streaming.live_drift import BatchDriftHistory
-from servewatch.streaming.monitor import Monitor, MonitorSettings
+from servewatch.streaming.monitor import Monitor
 from servewatch.streaming.replay import replay
 from servewatch.streaming.runner import drain, stream_session
+from servewatch.streaming.settings import MonitorSettings
 from servewatch.streaming.windows import FailureBursts, FirstRequests, TrafficWindows
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_of
 from tests.samples import (

@@ -135,6 +135,14 @@ def test_the_newest_batches_are_measured_although_all_older_ones_are_corrupt(str
     assert rows_of(details.select("endpoint_id", "feature", "value_count", "tvd")) == [("e", "x", 2, 0.5)]
 
 
+def test_the_scheduled_job_runs_again_into_the_same_output(spark, tmp_path):
+    for value in (0.5, 1.5):
+        tables = {"prediction_archive": [archived(1, {"x": value})], "baseline_profiles": [baseline("x", [1, 0])]}
+        drift.latest_batch_drift(spark, write_folder(tmp_path, **tables), f"{tmp_path}/output")
+    details = spark.read.parquet(f"{tmp_path}/output/feature_drift").select("commit", "tvd")
+    assert rows_of(details) == [("run-0000000000", 0), ("run-0000000001", 1)]
+
+
 @pytest.mark.parametrize(("by", "newest"), [("batch_timestamp", 2), ("_metadata.file_modification_time", 1)])
 def test_the_newest_batch_is_the_last_stamped_or_the_last_written(spark, tmp_path, by, newest):
     write_archive(frame(spark, "prediction_archive", [archived(seq, {}, seq) for seq in range(3)]), f"{tmp_path}/a")
