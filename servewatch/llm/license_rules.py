@@ -9,12 +9,18 @@ from typing import NamedTuple
 # From the freest to the most restrictive.
 CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "restricted", "proprietary")
 
+# Stands in a rule for any number of sentences, as between the landmarks of a long licence.
+GAP = "..."
+
 
 class LicenseRule(NamedTuple):
-    """A licence is present where the ``sentences`` follow each other, with no other known sentence between them."""
+    """A licence is present where the ``sentences`` follow each other, with other known ones only in a ``GAP``.
+
+    A rule without a licence only uses up its sentences.
+    """
 
-    license: str
-    category: str
+    license: str | None
+    category: str | None
     sentences: tuple[str, ...]
 
 
@@ -43,22 +49,65 @@ CLAUSES = {
     "zlib_origin": "the origin of this software must not be misrepresented",
     "zlib_altered": "altered source versions must be plainly marked as such",
     "unlicense_grant": "this is free and unencumbered software released into the public domain",
+    "gnu_verbatim": "everyone is permitted to copy and distribute verbatim copies of this license document",
+    "gnu_grant": "you may (copy and distribute|convey) verbatim copies of the (program|library) s",
+    "gnu_no_liability": "in no event unless required by applicable law or agreed to in writing will any copyright",
+    "gnu_advice": "it is safest to attach them to the start of each source file",
+    "gnu_copy_enclosed": "you should have received a copy of the gnu",
+    "lgpl3_supplement": "this version of the gnu lesser general public license incorporates the terms",
+    "lgpl3_exception": "you may convey a covered work under sections 3 and 4 of this license without being bound",
+    "gfdl_grant": "you may copy and distribute the document in any medium",
+    "apache_definition": "license shall mean the terms and conditions for use reproduction and distribution as defined",
+    "apache_copyright_grant": "hereby grants to you a perpetual worldwide .{0,60}irrevocable copyright license",
+    "apache_patent_grant": "hereby grants to you a perpetual worldwide .{0,100}patent license",
+    "mpl1_grant": "the initial developer hereby grants you a world wide royalty free non exclusive license",
+    "mpl1_steward": "netscape communications corporation netscape may publish revised",
+    "mpl2_secondary": "secondary license means either the gnu general public license",
+    "mpl2_grant": "each contributor hereby grants you a world wide royalty free non exclusive license",
+    "mpl2_steward": "mozilla foundation is the license steward",
+    "cc_grant": "licensor hereby grants you a worldwide royalty free",
+    "cc0_purpose": "the person associating cc0 with a work",
+    "cc0_waiver": "affirmer hereby overtly fully permanently irrevocably and unconditionally waives",
     "as_is": "(provided|distributed) .{0,60}as is",
     "no_liability": "in no event (shall|will) .{0,80}liable",
     "all_rights_reserved": "all rights reserved",
 }
 
+_UNDER = (
+    "((licensed|released|distributed|available|published|provided|offered|modify it|redistribute it) under"
+    "|bound by the terms and conditions of)"
+)
+_SUBJECT_TO = "(governed by|subject to( the terms of)?)"
+_NOT = "\\b(not|never|cannot|\\w+n t|no longer|no part|none|nothing|neither|nor)\\b"
+
+# Words that keep to the clause in which they began.
+_SAME_CLAUSE = "(?:(?!\\b(?:but|instead|rather|except|unless|only|however|it is|and is|and are)\\b).)"
+
 # What must stand before a licence's name for the sentence to grant it, and not merely to mention it.
-_GRANTED = (
-    "(^|(licensed|released|distributed|available|published|provided|offered|modify it|redistribute it) under .{0,80}"
-    "|(governed by|subject to the terms of) .{0,20}|^license |spdx license identifier .{0,80})\\b"
+_GRANTED = f"({_UNDER} .{{0,80}}|{_SUBJECT_TO} .{{0,20}}|^license |spdx license identifier .{{0,80}})\\b"
+
+# What stands before the name in a sentence that refuses the licence.
+_DENIED = (
+    f"({_NOT}{_SAME_CLAUSE}{{0,40}}({_UNDER}|{_SUBJECT_TO}|under) {_SAME_CLAUSE}{{0,80}}"
+    "|\\b(not|nor|rather than|instead of) (under )?(the |an? )?)\\b"
+)
+
+# A title is a sentence of nothing but the name, a version or date, and maybe a copyright line or an address.
+_MONTHS = "january|february|march|april|may|june|july|august|september|october|november|december"
+_TITLE_OPENING = "^(the )?"
+_TITLE_ENDING = (
+    f"( (public|license|mit|international|unported|universal|{_MONTHS}|[\\d.]+)){{0,8}}( (copyright|https?) .*)?$"
 )
+
+# Where an abbreviation that is also a word names a licence.
+_BARE_NAME = "((?<=identifier )|(?<=license )|(?<=under )|(?<=under the )|(?<=or ))"
+
 _BY_THE_FOUNDATION = "( as published by the free software foundation)?( either)?"
 _OR_LATER = ".{0,60}(or later|any later)"
 _GNU_LICENSES = {
     "AGPL": ("(gnu affero general public license|agpl)", "3", "copyleft"),
     "LGPL": ("(gnu (lesser|library) general public license|lgpl)", "3 2.1 2", "weak_copyleft"),
-    "GPL": ("(gnu general public license|gpl)", "3 2", "copyleft"),
+    "GPL": ("(gnu general public license|gpl)", "3 2 1", "copyleft"),
 }
 _CREATIVE_COMMONS_TERMS = {"NC": "(nc|non ?commercial)", "ND": "(nd|no ?deriv\\w*)", "SA": "(sa|share ?alike)"}
 
@@ -92,16 +141,16 @@ def _creative_commons_names() -> list[tuple[str, str, str]]:
 # Licences that one sentence can grant by name, as (SPDX name, category, wording). Within each family the first that
 # matches counts; a name without a version stands for a notice that gives none.
 _NAMED = [
-    [("MIT", "permissive", "((mit|expat) (style )?license|(?<=identifier |license |under |under the |or )mit\\b)")],
+    [("MIT", "permissive", f"((mit|expat) (style )?license|{_BARE_NAME}mit\\b)")],
     [("Apache-2.0", "permissive", "apache( software)?( license)?" + _version("2.0"))],
     [
         ("BSD-3-Clause", "permissive", "(bsd 3 clause|(3 clause|new|modified) bsd)"),
         ("BSD-2-Clause", "permissive", "(bsd 2 clause|(2 clause|simplified) bsd)"),
         ("BSD", "permissive", "bsd (style )?license"),
     ],
-    [("ISC", "permissive", "(isc license|(?<=identifier |license )isc\\b)")],
+    [("ISC", "permissive", f"(isc license|{_BARE_NAME}isc\\b)")],
     [("BSL-1.0", "permissive", "(boost software license|bsl 1\\.0)")],
-    [("MPL-2.0", "weak_copyleft", "(mozilla public license|mpl)" + _version("2.0"))],
+    [(f"MPL-{n}", "weak_copyleft", "(mozilla public license|mpl)" + _version(n)) for n in ("2.0", "1.1")],
     [(f"EPL-{n}", "weak_copyleft", "(eclipse public license|epl)" + _version(n)) for n in ("2.0", "1.0")],
     *map(_gnu_names, _GNU_LICENSES),
     [("GFDL", "copyleft", "(gnu free documentation license|gfdl)")],
@@ -109,16 +158,40 @@ _NAMED = [
     _creative_commons_names(),
 ]
 
+
+def _stances(family: list[tuple[str, str, str]]) -> dict[str, str]:
+    """A refusal is looked for first, since it holds the very words that would otherwise grant the licence."""
+    patterns = {}
+    for name, _, wording in family:
+        patterns[f"denies_{name}"] = f"^(?=.*{wording}).*?{_DENIED}{wording}"
+        patterns[f"names_{name}"] = f"^(?=.*{wording})(.*?{_GRANTED}{wording}|{_TITLE_OPENING}{wording}{_TITLE_ENDING})"
+    return patterns
+
+
+def _whole_text(name: str | None, *landmarks: str) -> LicenseRule:
+    """A long text by some of its sentences. It uses up all between them, such as its remarks on other licences."""
+    category = next((category for family in _NAMED for named, category, _ in family if named == name), None)
+    return LicenseRule(name, category, tuple(part for landmark in landmarks for part in (GAP, landmark))[1:])
+
+
 # Families of sentence identifiers with their patterns. A sentence gets at most one identifier from each family.
-SENTENCES = [
-    *({identifier: pattern} for identifier, pattern in CLAUSES.items()),
-    *({f"names_{name}": _GRANTED + wording for name, _, wording in family} for family in _NAMED),
-]
+SENTENCES = [*({identifier: pattern} for identifier, pattern in CLAUSES.items()), *map(_stances, _NAMED)]
 
 _BSD_CLAUSES = ("bsd_grant", "bsd_source", "bsd_binary")
+_GNU_TEXTS = ("AGPL-3.0-only", "GPL-3.0-only", "GPL-2.0-only", "GPL-1.0-only", "LGPL-2.1-only", "LGPL-2.0-only")
 
-# A rule uses up the sentences that it matches, so a licence stands before those that it extends.
+# A rule uses up the sentences that it matches, so a licence stands before those that it extends or speaks of.
 RULES = [
+    *(_whole_text(name, f"names_{name}", "gnu_verbatim", "gnu_grant", "gnu_no_liability") for name in _GNU_TEXTS),
+    # The appendix of those licences shows a notice, and grants nothing by it.
+    _whole_text(None, "gnu_advice", "gnu_copy_enclosed"),
+    _whole_text("LGPL-3.0-only", "gnu_verbatim", "lgpl3_supplement", "lgpl3_exception"),
+    _whole_text("GFDL", "gnu_verbatim", "gfdl_grant"),
+    _whole_text("Apache-2.0", "apache_definition", "apache_copyright_grant", "apache_patent_grant"),
+    _whole_text("MPL-1.1", "mpl1_grant", "mpl1_steward"),
+    _whole_text("MPL-2.0", "mpl2_secondary", "mpl2_grant", "mpl2_steward"),
+    _whole_text("CC0-1.0", "cc0_purpose", "cc0_waiver"),
+    *(_whole_text(name, f"names_{name}", "cc_grant") for name, _, _ in _creative_commons_names()),
     LicenseRule("JSON", "restricted", ("mit_grant", "mit_keep_notice", "good_not_evil")),
     LicenseRule("MIT", "permissive", ("mit_grant", "mit_keep_notice")),
     LicenseRule("MIT-0", "permissive", ("mit_grant", "as_is")),

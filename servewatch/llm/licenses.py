@@ -5,13 +5,14 @@ and the sequence of identifiers is matched against ordered rules. The method is
 Sentence-Matching Method for Automatic License Identification of Source Code Files" (2010).
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servewatch.llm.columns import bind, whole_text, with_fields
-from servewatch.llm.license_rules import CATEGORIES, FALLBACK_RULE, LEGAL_STEMS, RULES, SENTENCES, LicenseRule
+from servewatch.llm.license_rules import CATEGORIES, FALLBACK_RULE, GAP, LEGAL_STEMS, RULES, SENTENCES, LicenseRule
 
 UNKNOWN = "unknown"
 
@@ -38,7 +39,8 @@ def scan_licenses(
 
     Licences are listed once each, in the order of the text. ``sentence_ids`` has the identifiers of all sentences of
     legal interest, with ``unknown`` for one that is not known; those do not interrupt a rule. Where rules compete for a
-    sentence, the earlier rule wins. The category is ``unrecognized`` if there are known sentences but no rule matches,
+    sentence, the earlier rule wins. A sentence that refuses a licence has an identifier of its own, which no rule takes
+    for a grant. The category is ``unrecognized`` if there are known sentences but no rule matches,
     and ``none`` without any, as for a null or empty text. Each row is judged alone, so repeated rows agree.
     """
     legal = "(?i)" + "|".join(stem.replace(" ", r"\W+") for stem in stems)
@@ -70,7 +72,7 @@ def _normalise(sentence: Column) -> Column:
 
 def _judge(identifiers: Column, rules: Sequence[LicenseRule]) -> Column:
     known = F.array_remove(identifiers, UNKNOWN)
-    ranks = {rule.license: CATEGORIES.index(rule.category) for rule in (*rules, FALLBACK_RULE)}
+    ranks = {rule.license: CATEGORIES.index(rule.category) for rule in (*rules, FALLBACK_RULE) if rule.license}
     rank_of = F.map_from_arrays(F.lit(list(ranks)), F.lit(list(ranks.values())))
 
     def report(names: Column) -> Column:
@@ -86,7 +88,20 @@ def _judge(identifiers: Column, rules: Sequence[LicenseRule]) -> Column:
 
 def _match(identifiers: Column, rules: Sequence[LicenseRule]) -> Column:
     """Writes the identifiers as ``<a><b>``, and lets each rule in turn replace its sequence by ``[licence]``."""
-    rewrites = [["".join(f"<{sentence}>" for sentence in rule.sentences), f"[{rule.license}]"] for rule in rules]
+    rewrites = [[f"<{rule.sentences[0]}>", _pattern(rule), f"[{rule.license or ''}]"] for rule in rules]
+
+    def rewrite(so_far: Column, rule: Column) -> Column:
+        return F.when(so_far.contains(rule[0]), F.regexp_replace(so_far, rule[1], rule[2])).otherwise(so_far)
+
     sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
-    rewritten = F.aggregate(F.lit(rewrites), sequence, lambda so_far, rule: F.replace(so_far, rule[0], rule[1]))
-    return F.array_distinct(F.regexp_extract_all(rewritten, F.lit(r"\[([^\]]+)\]")))
+    rewritten = F.aggregate(F.lit(rewrites), sequence, rewrite)
+    return F.array_distinct(F.regexp_extract_all(rewritten, F.lit(r"\[([^\[\]]+)\]")))
+
+
+def _pattern(rule: LicenseRule) -> str:
+    """A gap ends where the rule could begin anew, so each stretch of a text is searched from one beginning only."""
+    tags = [re.escape(f"<{sentence}>") for sentence in rule.sentences]
+    return "".join(
+        f"(?:(?!{tags[0]}|{tags[place + 1]})<[^>]*+>)*+" if sentence == GAP else tags[place]
+        for place, sentence in enumerate(rule.sentences)
+    )

@@ -13,10 +13,14 @@ from pathlib import Path
 import numpy as np
 import tiktoken
 import xxhash
+import zstandard
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
+from servewatch.llm import license_rules
+from servewatch.llm.quality_rules import DEFAULT_BANDS
 from servewatch.llm.reports import BYTE_BPE_FILE, PIECE_FILE, tokenizer_file
+from servewatch.llm.secrets import FORMAT_RULES
 
 Rows = list[tuple[int | None, str | None]]
 
@@ -38,15 +42,73 @@ def words(text: str | None) -> list[str]:
 
 
 def secrets(text: str | None) -> tuple:
+    formats = [(rule.kind, f"(?a){rule.pattern}", rule.group, rule.min_length) for rule in FORMAT_RULES]
     found = sorted(
         (match.start(group), rank, kind, match.end(group))
-        for rank, (kind, pattern, group, least) in enumerate(_SECRETS)
+        for rank, (kind, pattern, group, least) in enumerate(_SECRETS + formats)
         for match in re.finditer(pattern, text or "")
-        if len(match[group]) >= least
+        if len(match[group] or "") >= least
     )
     counts = Counter(kind for _, _, kind, _ in found)
-    digest = sha256(",".join(f"{kind}:{start}:{end}" for start, _, kind, end in found))
-    return counts["assign"], counts["access"], counts["hex"], digest
+    digest = sha256(",".join(f"{kind}:{start}:{end}" for start, rank, kind, end in found if rank < len(_SECRETS)))
+    spans = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in found)
+    return counts["assign"], counts["access"], counts["hex"], digest, spans
+
+
+def sentence_ids(text: str | None) -> list[str]:
+    found = []
+    for sentence in re.split(r"""(?a)[.!?](?<!\b[vV]\.)["')]?(?=\s|$)|\n[ \t\r*#/;%-]*\n""", text or ""):
+        if any(stem in re.sub(r"(?a)\W+", " ", sentence.lower()) for stem in license_rules.LEGAL_STEMS):
+            plain = re.sub(r"(?<=\d)\+", " or later", sentence.lower().replace("licenc", "licens"))
+            plain = " ".join(re.findall(r"(?:[^\W_]|(?<=\d)\.(?=\d))+", plain))
+            plain = " ".join(re.sub(r"(\bversion|\bv|(?<=gpl)v) *(?=\d)", " ", plain).split())
+            matching = ([name for name in known if re.search(known[name], plain)] for known in license_rules.SENTENCES)
+            found += [names[0] for names in matching if names] or ["unknown"]
+    return found
+
+
+def licenses(text: str | None) -> tuple:
+    """The licences, the strictest category and the sentences. Each rule in turn takes the place of what it matches."""
+
+    def end_of_match(items: list, place: int, wanted: tuple) -> int | None:
+        for step, sentence in enumerate(wanted):
+            if sentence == license_rules.GAP:
+                while isinstance(items[place], str) and items[place] not in (wanted[0], wanted[step + 1]):
+                    place += 1
+            elif items[place] == sentence:
+                place += 1
+            else:
+                return None
+        return place
+
+    identifiers = sentence_ids(text)
+    items = [name for name in identifiers if name != "unknown"] + [None]
+    for rule in license_rules.RULES:
+        for place, _ in enumerate(items):
+            if (end := end_of_match(items, place, rule.sentences)) is not None:
+                items[place:end] = [rule]
+    matched = [item for item in items if isinstance(item, license_rules.LicenseRule) and item.license]
+    matched = matched or [license_rules.FALLBACK_RULE] * ("all_rights_reserved" in identifiers)
+    unmatched = "unrecognized" if len(items) > 1 else "none"
+    category = max((rule.category for rule in matched), key=license_rules.CATEGORIES.index, default=unmatched)
+    return ",".join(dict.fromkeys(rule.license for rule in matched)), category, ",".join(identifiers)
+
+
+def quality_verdict(text: str | None) -> tuple:
+    """The counts, whether the text is kept, its compression ratio and the bytes of its odd chunks."""
+
+    def ratio(data: bytes) -> float:
+        return len(zstandard.compress(data, 3)) / len(data)
+
+    def is_odd(data: bytes) -> bool:
+        band = [band for band in DEFAULT_BANDS if band.min_bytes <= len(data)][-1]
+        return not band.low <= ratio(data) <= band.high
+
+    counts, data = quality_counts(text), (text or "").encode()
+    chunks = [data[start : start + 2048] for start in range(0, len(data), 2048)]
+    odd_bytes = sum(map(len, filter(is_odd, chunks)))
+    kept = not counts[-1] and not is_odd(data) and 100 * odd_bytes <= 30 * len(data)
+    return *counts, kept, ratio(data) if data else None, odd_bytes
 
 
 def quality_counts(text: str | None) -> tuple:
