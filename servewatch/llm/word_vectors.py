@@ -4,6 +4,7 @@ Every word has a fixed sparse *index vector* of a few random +1 and -1. Its *con
 vectors of the words next to it, over the whole corpus. That takes one pass and only additions.
 """
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +20,10 @@ from servewatch.runtime.workspace import materialize, scratch_space
 
 _SHAPES = 2048
 _NONZEROS = 4
-_MAX_WORD_BYTES = 64
+
+# A longer word stands in the lexicon as a blank and its SHA-256, which bounds the lexicon's size and leaves no word
+# out.
+_LONGEST_SPELLED_OUT = 64
 
 
 class Lexicon:
@@ -38,7 +42,7 @@ class Lexicon:
     def rows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The row of every word of the texts, and the offsets of each text's words among them."""
         words, offsets = split_words(texts)
-        rows = pc.index_in(words, self.words).fill_null(-1).to_numpy().astype(np.int64)
+        rows = pc.index_in(_keys(words), self.words).fill_null(-1).to_numpy().astype(np.int64)
         rare = np.flatnonzero(rows < 0)
         data, bounds = byte_view(words)
         firsts, lasts = bounds[rare], bounds[rare + 1] - 1
@@ -96,10 +100,19 @@ def fit_word_vectors(docs: DataFrame, n_words: int = 16_384, dimensions: int = 4
     return WordVectors(lexicon, vectors.astype(np.float32))
 
 
+def _keys(words: pa.Array) -> pa.Array:
+    """What stands for each word in the lexicon."""
+    is_long = pc.greater(pc.binary_length(words), _LONGEST_SPELLED_OUT)
+    digests = [f" {hashlib.sha256(word.encode()).hexdigest()}" for word in words.filter(is_long).to_pylist()]
+    return pc.replace_with_mask(words, is_long, pa.array(digests, words.type)) if digests else words
+
+
 def _frequent_words(texts: DataFrame, limit: int) -> pa.Array:
-    """The most frequent words that occur twice or more; ties go to the lesser word."""
+    """The ``_keys`` of the most frequent words that occur twice or more; ties go to the lesser key."""
     words = texts.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word"))
-    counts = words.where(F.octet_length("word").between(1, _MAX_WORD_BYTES)).groupBy("word").count().where("count > 1")
+    digest = F.concat(F.lit(" "), F.sha2("word", 256))
+    key = F.when(F.octet_length("word") > _LONGEST_SPELLED_OUT, digest).otherwise(F.col("word"))
+    counts = words.where("word != ''").groupBy(key.alias("word")).count().where("count > 1")
     with scratch_space(texts.sparkSession):
         counts = materialize(counts.withColumn("magnitude", F.floor(F.log2("count"))))
         # Without a floor, every task would send its own top words to be merged in one place.

@@ -1,14 +1,18 @@
 """Random indexing, the network and its calibration, and accuracy on held-out labels."""
 
+import math
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from servewatch.llm.network import fit_network, fit_temperature
+from servewatch.llm.quality_classifier import fit_quality_model, score_quality
 from servewatch.llm.reports import quality_scores
 from servewatch.llm.word_vectors import fit_word_vectors
-from tests.llm.corpus import in_order, numbered
+from tests.llm.corpus import frame, in_order, numbered, prose
 
 
 def test_held_out_labels_are_predicted_and_never_learned(spark, data_dir, tmp_path):
@@ -35,6 +39,41 @@ def test_words_with_the_same_neighbours_get_similar_vectors(spark):
     assert np.array_equal(fit_word_vectors(docs.coalesce(1)).vectors, fitted.vectors)
 
 
+def test_a_very_long_word_has_a_row_of_its_own(spark):
+    first, second, unseen = ("x" * 50 + letter + "x" * 50 for letter in "abc")
+    lexicon = fit_word_vectors(numbered(spark, [f"{first} {second} short"] * 2)).lexicon
+    rows, _ = lexicon.rows(pa.array([f"{first} {second} short {unseen}"]))
+    assert sorted(rows[:3]) == [0, 1, 2] and rows[3] > 2
+
+
+def test_vectors_and_scores_equal_those_worked_out_word_by_word(spark):
+    texts = [prose(seed, 30) if seed % 2 else "BUY $$ now " * seed for seed in range(24)]
+    labels = frame(spark, [(seed, seed % 2) for seed in range(24)], "doc_id long, quality int")
+    model = fit_quality_model(numbered(spark, texts), labels)
+    lexicon, network = model.vectors.lexicon, model.network
+    sequences = [lexicon.rows(pa.array([text]))[0].tolist() for text in texts]
+
+    index = np.zeros((lexicon.size, 48))
+    np.put_along_axis(index, np.random.default_rng(0).random(index.shape).argsort(axis=1)[:, :4], [1, -1] * 2, axis=1)
+    contexts = np.zeros_like(index)
+    for left, right in (pair for sequence in sequences for pair in pairwise(sequence)):
+        contexts[right] += index[left]
+        contexts[left] += np.roll(index[right], 1)
+    vectors = np.array([context / max(np.linalg.norm(context), 1) for context in contexts]) + index / 4
+    assert model.vectors.vectors == pytest.approx(vectors, abs=1e-6)
+
+    def score(sequence: list[int]) -> float:
+        pooled, n_words, distinct = np.zeros(3 * 48 + 2), len(sequence), sorted(set(sequence))
+        if sequence:
+            moments = [vectors[sequence].mean(axis=0), vectors[sequence].std(axis=0), sum(vectors[distinct]) / n_words]
+            pooled = np.concatenate([*moments, [len(distinct) / n_words, math.log(1 + n_words)]])
+        hidden = ((pooled - network.center) / network.scale @ network.hidden_weights + network.hidden_bias).clip(0)
+        return 1 / (1 + math.exp(-(hidden @ network.output_weights + network.output_bias[0]) / network.temperature))
+
+    scores = in_order(score_quality(numbered(spark, texts), model), "score")
+    assert scores == pytest.approx(list(map(score, sequences)), abs=1e-5)
+
+
 def test_the_network_learns_what_no_line_separates_and_is_calibrated():
     random = np.random.default_rng(0)
     points = random.normal(size=(8000, 2))
