@@ -52,6 +52,30 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{16,}"),
 )
 
+_BEGIN, _END = (rf"-{{4,5}} ?{edge} [A-Z0-9 ]{{0,40}}PRIVATE KEY(?: BLOCK)? ?-{{4,5}}" for edge in ("BEGIN", "END"))
+
+# Stops at the next marker of any block, so each stretch of a text is searched from one opening only.
+_UP_TO_A_MARKER = r"(?:[^-]++|-(?!-{3,4} ?(?:BEGIN|END) ))*+"
+
+# The lines of a key as they stand in files, source code and JSON: between them may be escapes, quotes and comment
+# marks.
+_BETWEEN_LINES = r"""(?:\\++[nrt"]|[\s"'`#>*;]|(?<=[\s"'])(?:\+|//)(?=[\s"'])|\\(?=[\r\n]))*+"""
+_BASE64 = r"(?:[A-Za-z0-9+/=]|\\/|\\u00[23][bBdDfF])"
+_HEADER = r"[A-Z][A-Za-z-]{2,20}: [^\r\n\\]{0,200}+(?=[\r\n\\])"
+_KEY_LINE = rf"""{_BASE64}{{16,}}+|{_BASE64}++(?= *+(?:[\r\n\\"'`…\[]|\.\.\.|----|$))"""
+
+# A full line also counts after a little of anything else, such as the prefix that a log puts on each line.
+_FULL_LINE = f"{_BASE64}{{40,}}+"
+_NEXT_LINE = rf"(?:(?!----)[\s\S]){{0,160}}?{_FULL_LINE}|{_BETWEEN_LINES}(?:{_KEY_LINE})"
+
+# A key reaches from its opening to its closing marker, whatever lies between. If it lacks one of them, it reaches as
+# far from the other as the text looks like a key. The last choice is no secret: it steps over base64 that no marker
+# closes, which would otherwise be searched anew from each of its characters.
+_WHOLE_KEY = f"{_BEGIN}{_UP_TO_A_MARKER}{_END}"
+_KEY_WITHOUT_END = f"{_BEGIN}(?:{_BETWEEN_LINES}{_HEADER})*+(?:{_NEXT_LINE})++"
+_BASE64_LINES = f"{_FULL_LINE}(?:{_BETWEEN_LINES}(?:{_KEY_LINE}))*+"
+_PRIVATE_KEY = f"({_WHOLE_KEY}|{_KEY_WITHOUT_END}|{_BASE64_LINES}{_BETWEEN_LINES}{_END})|{_BASE64_LINES}"
+
 # Published formats of tokens and keys.
 FORMAT_RULES = (
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{22,}", keyword="_"),
@@ -61,11 +85,7 @@ FORMAT_RULES = (
     SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}", keyword=".eyJ"),
     SecretRule("bearer", r"Bearer\x20+([\w.~+/-]+=*)", group=1, min_length=20, keyword="Bearer "),
     SecretRule("url_password", r"://[^\s/:@]++:([^\s/@]++)(?=@)", group=1, keyword="://"),
-    SecretRule(
-        "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-        keyword="PRIVATE KEY-----",
-    ),
+    SecretRule("private_key", _PRIVATE_KEY, group=1, keyword="PRIVATE KEY"),
 )
 
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
