@@ -1,12 +1,11 @@
 """Finds and removes benchmark passages in training documents, in DataFrame functions only.
 
-The word windows of the benchmark are broadcast as a hash table. Each document's windows are looked up where they are
-read, and a hit is confirmed word by word, so only real hits are ever shuffled.
+The hashes of the benchmark's word windows are broadcast as a set. The documents are read and split once, however large
+the benchmark is, and their windows are looked up where they are read. Only the few that hit are shuffled, to be
+confirmed word by word.
 """
 
-import math
 import string
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,18 +17,24 @@ from servewatch.llm.columns import (
     gaps_between,
     merged_spans,
     row_key,
+    unused_name,
     whole_text,
     with_looked_up,
 )
+from servewatch.llm.hash_set import MAX_BROADCAST_BYTES, HashSet
 from servewatch.runtime.workspace import materialize
+from servewatch.scaling.joins import lookup_join
 
 # All of ASCII but digits and letters separates words.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = f"[^{_SEPARATORS}]+"
 
+# So many words rule out nearly every position, and more would only take longer to hash.
+_OPENING_WORDS = 3
+
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, width: int = 10, max_broadcast_bytes: int = 128 * 2**20
+    docs: DataFrame, benchmark: DataFrame, width: int = 10, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Marks the words of each document that lie in a window of a ``benchmark`` item (``item_id``, ``text``).
 
@@ -38,31 +43,46 @@ def find_contamination(
     hit words, by word position), ``n_hit``, the sorted ``item_ids`` that were found, and ``contaminated``.
 
     A null text, or one without words, has no hits, and such an item has no window. A window of several items reports
-    them all; repeated items count once, and an item without an id hits but is not listed. A benchmark whose windows
-    take more than ``max_broadcast_bytes`` is broadcast in parts, with one scan of the documents for each.
+    them all; repeated items count once, and an item without an id hits but is not listed. A set of hashes that outgrows
+    ``max_broadcast_bytes`` lets more windows through to be confirmed, and changes no result.
     """
     windows = materialize(_windows(benchmark, width))
-    n_parts = max(1, math.ceil((windows.agg(F.sum("n_bytes")).first()[0] or 0) / max_broadcast_bytes))
-    # Written one after the other, the parts are never needed in memory together.
-    scans = [materialize(_hits(docs, windows.where(f"pmod(hash, {n_parts}) = {part}"))) for part in range(n_parts)]
-    per_row = reduce(DataFrame.unionByName, scans).groupBy("row")
-    found = per_row.agg(F.collect_set("span").alias("spans"), F.collect_set("item_ids").alias("items")).select(
-        "row",
-        merged_spans(F.col("spans.start"), F.col("spans.end")).alias("spans"),
-        F.sort_array(F.array_distinct(F.flatten("items"))).alias("item_ids"),
+    scanned = materialize(_scan(docs, windows, max_broadcast_bytes).where("window IS NOT NULL OR start = 0"))
+    span = "struct(start, start + size(window) AS end) AS span"
+    hits = _confirmed(scanned, windows).selectExpr("row", span, "item_ids")
+    both = scanned.where("start = 0").select("row", "n_words").unionByName(hits, allowMissingColumns=True)
+    per_row = both.groupBy("row").agg(
+        F.max("n_words").alias("n_words"),
+        F.collect_set("span").alias("spans"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
 
-    def report(hit: Column) -> dict[str, Column]:
-        spans = F.coalesce(hit["spans"], F.array())
+    def report(found: Column) -> dict[str, Column]:
         return {
-            "hit_spans": spans,
-            "n_hit": covered_length(spans),
-            "item_ids": F.coalesce(hit["item_ids"], F.array()),
-            "contaminated": hit.isNotNull(),
+            "n_words": found["n_words"].cast("long"),
+            "hit_spans": found["spans"],
+            "n_hit": covered_length(found["spans"]),
+            "item_ids": found["item_ids"],
+            "contaminated": F.size(found["spans"]) > 0,
         }
 
-    counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"))
-    return with_looked_up(counted, row_key(), found, report)
+    merged = per_row.withColumn("spans", merged_spans(F.col("spans.start"), F.col("spans.end")))
+    return with_looked_up(docs, row_key(), merged, report)
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, width: int = 10, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """The documents in which ``find_contamination`` would find nothing, with the columns that they had.
+
+    Clean texts pass by the join with the hits, so they are not shuffled.
+    """
+    windows = materialize(_windows(benchmark, width))
+    suspects = materialize(_scan(docs, windows, max_broadcast_bytes).select("row", "window").dropna())
+    name = unused_name()
+    hit = materialize(_confirmed(suspects, windows).select(F.col("row").alias(name)).distinct())
+    doubtful, clean = HashSet(hit.select(F.xxhash64(name)), max_broadcast_bytes).split(docs, F.xxhash64(row_key()))
+    return clean.union(lookup_join(doubtful.withColumn(name, row_key()), hit, [name], "left_anti").drop(name))
 
 
 def remove_contaminated_documents(marked: DataFrame) -> DataFrame:
@@ -91,31 +111,49 @@ def remove_contaminated_spans(marked: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    folded = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(folded, F.lit(_WORD), 0)
+    """The matches of ``_WORD`` with A-Z in lower case. Splitting at one character is much faster than any pattern."""
+    separators = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+    blanks = " " * len(separators)
+    plain = F.translate(whole_text(), string.ascii_uppercase + separators, string.ascii_lowercase + blanks)
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def _windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """Each distinct ``window`` with its ``hash``, its ``item_ids``, and an upper bound for its size in a hash table."""
+    """Each distinct ``window`` with its ``item_ids``."""
     items = computed_once(benchmark, item_id=F.col("item_id"), words=_words()).where("size(words) > 0")
     return (
         items.selectExpr("*", f"explode(sequence(1, greatest(size(words) - {width - 1}, 1))) AS first")
         .groupBy(F.slice("words", F.col("first"), width).alias("window"))
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-        .selectExpr(
-            "*",
-            "xxhash64(window) AS hash",
-            "128 + 16 * (size(window) + size(item_ids)) + octet_length(string(window) || string(item_ids)) AS n_bytes",
-        )
     )
 
 
-def _hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Every occurrence of a window. The word at a position tells which window lengths are worth hashing there."""
-    openings = windows.selectExpr("window[0] AS word", "size(window) AS length").distinct()
-    positions = computed_once(docs, row=row_key(), words=_words()).selectExpr("*", "posexplode(words) AS (start, word)")
-    tried = positions.join(F.broadcast(openings), "word").selectExpr("*", "slice(words, start + 1, length) AS seen")
-    # Written as an equality, the words would become part of the key of every lookup.
-    same_words = F.expr("array_contains(array(window), seen)")
-    confirmed = tried.join(F.broadcast(windows), (F.xxhash64("seen") == F.col("hash")) & same_words)
-    return confirmed.selectExpr("row", "struct(start, start + size(window) AS end) AS span", "item_ids")
+def _scan(docs: DataFrame, windows: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+    """Per ``row``, word position ``start`` and length of window: the ``window`` there, if its hash may be known.
+
+    Every text has position 0, and each row has its ``n_words``. Windows are cut out only where they may be: the set
+    also holds a hash of the opening of each, as long as the shortest window, and one of its length and outer words.
+    """
+    lengths = [length for (length,) in windows.select(F.size("window")).distinct().collect()] or [1]
+
+    def marks(words: str, start: str, length: str) -> tuple[Column, Column]:
+        opening = ", ".join(f"get({words}, {start} + {place})" for place in range(min(*lengths, _OPENING_WORDS)))
+        outer = f"{length}, get({words}, {start}), get({words}, {start} + {length} - 1)"
+        return F.expr(f"xxhash64({opening})"), F.expr(f"xxhash64({outer})")
+
+    hashes = F.array(F.xxhash64("window"), *marks("window", "0", "size(window)"))
+    known = HashSet(windows.select(F.explode(hashes)), max_broadcast_bytes)
+    opening, outer = marks("words", "start", "length")
+    texts = computed_once(docs, row=row_key(), words=_words())
+    places = texts.selectExpr("*", "explode(sequence(0, greatest(size(words) - 1, 0))) AS start")
+    opened = known.with_membership(places, opening, "opens").where("opens OR start = 0")
+    fitted = known.with_membership(opened.withColumn("length", F.explode(F.lit(lengths))), outer, "fits")
+    window = F.slice("words", F.col("start") + 1, F.col("length"))
+    fits = F.expr("fits AND start + length <= size(words)")
+    tried = known.with_membership(fitted.where(fits | (F.col("start") == 0)), F.when(fits, F.xxhash64(window)), "hits")
+    return tried.select("row", F.size("words").alias("n_words"), "start", F.when(F.col("hits"), window).alias("window"))
+
+
+def _confirmed(scanned: DataFrame, windows: DataFrame) -> DataFrame:
+    """A passage that very many documents quote is dealt out to several tasks."""
+    return lookup_join(scanned.where("window IS NOT NULL"), windows, ["window"], spread_by=["row"])

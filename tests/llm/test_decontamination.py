@@ -3,19 +3,22 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from servewatch.llm.decontamination import (
+    drop_contaminated,
     find_contamination,
     remove_contaminated_documents,
     remove_contaminated_spans,
 )
+from servewatch.llm.hash_set import HashSet
 from tests.llm import brute_force
 from tests.llm.corpus import frame, in_order, numbered
 
 ITEMS = "item_id long, text string"
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [2**20, 4000])
+@pytest.mark.parametrize("max_broadcast_bytes", [2**20, 4000, 1])
 def test_overlapping_windows_of_all_lengths_match_brute_force(spark, max_broadcast_bytes):
     draw = random.Random(4)
 
@@ -26,6 +29,27 @@ def test_overlapping_windows_of_all_lengths_match_brute_force(spark, max_broadca
     found = in_order(find_contamination(frame(spark, rows), frame(spark, items, ITEMS), 5, max_broadcast_bytes))
     expected = brute_force.contamination(rows, items, 5)
     assert [(row["doc_id"], row["n_words"], row["n_hit"], tuple(row["item_ids"])) for row in found] == expected
+    clean = drop_contaminated(frame(spark, rows), frame(spark, items, ITEMS), 5, max_broadcast_bytes)
+    assert in_order(clean, "doc_id") == [doc_id for doc_id, _, n_hit, _ in expected if not n_hit]
+
+
+def test_a_benchmark_that_outgrows_the_broadcast_costs_no_further_scan(strained):
+    def texts_read(max_broadcast_bytes: int) -> int:
+        counter = strained.sparkContext.accumulator(0)
+        counting = F.udf(lambda number: counter.add(1) or f"w{number % 2} a b c", "string").asNondeterministic()
+        docs = strained.range(300).select(F.col("id").alias("doc_id"), counting("id").alias("text"))
+        items = strained.range(1, 2000).selectExpr("id AS item_id", "concat('w', id, ' a b') AS text")
+        assert sum(in_order(find_contamination(docs, items, 3, max_broadcast_bytes), "n_hit")) == 3 * 150
+        return counter.value
+
+    assert texts_read(2**14) == texts_read(2**24)
+
+
+def test_a_folded_set_misses_no_member_and_admits_few_others(spark):
+    members = HashSet(spark.range(4000).selectExpr("xxhash64(id)"), max_bytes=64_000)
+    found, _ = members.split(spark.range(104_000), F.xxhash64("id"))
+    assert not members.is_exact and found.where("id < 4000").count() == 4000
+    assert found.where("id >= 4000").count() < 1000
 
 
 def test_spans_or_documents_are_removed(spark):
