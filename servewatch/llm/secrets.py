@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from servewatch.llm.columns import cut_out, merged_spans, whole_text, with_looked_up
+from servewatch.llm.hash_set import HashSet
 from servewatch.runtime import filesystem
 from servewatch.runtime.workspace import materialize, scratch_space
 from servewatch.scaling.joins import lookup_join
@@ -113,11 +114,11 @@ class BlobLedger:
         """
         blobs = versions.select(_blob_id().alias("blob_id"), whole_text().alias("text"))
         with scratch_space(self.spark):
-            unseen = materialize(self._unseen(blobs, rules))
-            pairs = unseen.agg(F.sum(F.size("rules"))).first()[0] or 0
+            due = materialize(self._due(blobs, rules))
+            pairs = due.agg(F.sum(F.size("rules"))).first()[0] or 0
             if pairs:
                 run = uuid.uuid4().hex
-                _scan(_with_text(unseen, blobs), rules).write.parquet(f"{self.path}/_staging-{run}")
+                _scan(_with_text(due, blobs, rules), rules).write.parquet(f"{self.path}/_staging-{run}")
                 filesystem.rename(self.spark, f"{self.path}/_staging-{run}", f"{self.path}/runs/{run}")
         return pairs
 
@@ -131,12 +132,13 @@ class BlobLedger:
         ordered = F.sort_array(F.collect_set(F.struct("start", "rank", secret)))
         return found.groupBy("blob_id").agg(ordered["secret"].alias("secrets"))
 
-    def _unseen(self, blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
+    def _due(self, blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
+        """Per blob: its number of ``copies``, and the ``rules`` that have not scanned it."""
         asked = blobs.select("blob_id", F.lit(True).alias("asked"))
         known = asked.unionByName(self.read().select("blob_id", "rules"), allowMissingColumns=True)
         missing = F.array_except(_strings([rule.version for rule in rules]), F.flatten(F.collect_list("rules")))
-        per_blob = known.groupBy("blob_id").agg(F.bool_or("asked").alias("asked"), missing.alias("rules"))
-        return per_blob.where("asked AND size(rules) > 0").drop("asked")
+        per_blob = known.groupBy("blob_id").agg(F.count("asked").alias("copies"), missing.alias("rules"))
+        return per_blob.where("copies > 0")
 
 
 def scan_secrets(
@@ -150,13 +152,20 @@ def scan_secrets(
     Each has a ``kind``, ``start`` and ``end`` in code points, and ``byte_start`` and ``byte_end``. They are ordered by
     start, and where that ties by the order of the rules; those of different kinds may overlap. A null or empty text
     has none, and repeated rows are scanned once and all reported. ``path_columns`` tell versions apart, such as path
-    and commit; the copies of a very common blob are dealt out to tasks by them.
+    and commit; the copies of a very common blob are dealt out to tasks by them. Texts without secrets pass by the join
+    with the findings.
     """
     ledger.update(versions, rules)
     findings = materialize(ledger.findings(rules))
-    return with_looked_up(
-        versions, _blob_id(), findings, lambda found: {"secrets": F.coalesce(found["secrets"], F.array())}, path_columns
-    )
+
+    def report(found: Column) -> dict[str, Column]:
+        return {"secrets": F.coalesce(found["secrets"], F.array())}
+
+    if fits_broadcast(findings):
+        return with_looked_up(versions, _blob_id(), findings, report)
+    doubtful, clean = _split_by_blob(versions, findings)
+    joined = with_looked_up(doubtful, _blob_id(), findings, report, path_columns)
+    return joined.union(clean.withColumn("secrets", F.array()))
 
 
 def redact_secrets(scanned: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
@@ -174,11 +183,27 @@ def _strings(values: Sequence[str]) -> Column:
     return F.lit(list(values)).cast("array<string>")
 
 
-def _with_text(unseen: DataFrame, blobs: DataFrame) -> DataFrame:
-    """One copy of the text of each unseen blob. When they are few, no other text is shuffled."""
-    if fits_broadcast(unseen):
-        blobs = lookup_join(blobs, unseen, ["blob_id"], "left_semi")
-    return lookup_join(blobs.dropDuplicates(["blob_id"]), unseen, ["blob_id"])
+def _split_by_blob(texts: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose blob may be listed, and all others."""
+    return HashSet(listed.select(F.xxhash64("blob_id"))).split(texts, F.xxhash64(_blob_id()))
+
+
+def _with_text(due: DataFrame, blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
+    """One copy of the text of each blob that has rules due.
+
+    If those blobs are few, no other text is shuffled. If they are many, most are new and have no copy, and are scanned
+    where they are read.
+    """
+    unseen = materialize(due.where("size(rules) > 0").drop("copies"))
+
+    def one_copy_each(texts: DataFrame) -> DataFrame:
+        if fits_broadcast(unseen):
+            texts = lookup_join(texts, unseen, ["blob_id"], "left_semi")
+        return lookup_join(texts.dropDuplicates(["blob_id"]), unseen, ["blob_id"])
+
+    all_rules = F.array_distinct(_strings([rule.version for rule in rules]))
+    known_or_copied, alone = _split_by_blob(blobs, due.where((F.col("copies") > 1) | (F.col("rules") != all_rules)))
+    return one_copy_each(known_or_copied).unionByName(alone.withColumn("rules", all_rules))
 
 
 def _scan(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
