@@ -23,7 +23,6 @@ from servewatch.llm.columns import unused_name, whole_text, with_fields, with_lo
 from servewatch.llm.posting_blocks import BlockedIndex
 from servewatch.llm.staging import run_in_steps
 from servewatch.runtime.workspace import materialize
-from servewatch.scaling.sizing import use_all_cores
 
 # A shard holds about this many postings. A document counts as some more, which bounds a shard of short ones.
 _SHARD_POSTINGS = 2**19
@@ -125,7 +124,7 @@ def _best_documents(docs: DataFrame, queries: pa.Table, top: int, scoring: Bm25,
     numbered = _TermCounts(rarity[asked.terms], asked.counts * weights[asked.terms], asked.offsets)
     shared = context.broadcast((queries["query"].combine_chunks(), numbered, rarity))
     normed = vectors.withColumn("norm", scoring.norm(F.col("length"), n_docs, total_length)).where("size(terms) > 0")
-    candidates = use_all_cores(normed, ["doc_id"]).mapInArrow(
+    candidates = normed.mapInArrow(
         partial(_search_shards, shared=shared, top=top, scoring=scoring, block_size=block_size),
         f"query binary, doc_id {docs.schema['doc_id'].dataType.simpleString()}, score long",
     )
