@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,7 +85,7 @@ def _unique_windows(docs: DataFrame, window: int, shard_bytes: int) -> DataFrame
 
     unique = settled.select("row.*", F.inline("spans"))
     segments = _segments(_unsettled_stretches(docs, settled, window), window, with_bytes=True)
-    segments, spread = segments.withColumn("copies", F.lit(1)), window - anchor_length(window) + 1
+    spread = window - anchor_length(window) + 1
     while True:
         segments = materialize(_distinct(segments))
         sizes = segments.groupBy("key").agg(F.sum("size").alias("size"))
@@ -131,17 +132,24 @@ def _segments(stretches: DataFrame, window: int, with_bytes: bool) -> DataFrame:
         raw, stops = data.tobytes(), found.end + window - 1
         for part in slices(offsets_of(stops - found.start)):
             pieces = [raw[start:stop] for start, stop in zip(found.start[part].tolist(), stops[part].tolist())]
-            yield pa.record_batch(places)[part].append_column("bytes", pa.array(pieces, pa.binary()))
+            yield _collapsed(pa.record_batch(places)[part].append_column("bytes", pa.array(pieces, pa.binary())))
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(byte_view(batch["bytes"])[1]):
                 yield from cut(batch[rows])
 
-    schema = f"{_WINDOWS}, key long, lead int" + (", bytes binary" if with_bytes else "")
+    schema = f"{_WINDOWS}, key long, lead int" + (", bytes binary, copies long" if with_bytes else "")
     return stretches.select("row.*", "start", "bytes").mapInArrow(cut_all, schema)
 
 
+def _collapsed(segments: pa.RecordBatch) -> pa.RecordBatch:
+    """Neighbouring segments that are equal, as all are in a long run of one pattern, as one with their ``copies``."""
+    differs = [pc.not_equal(segments[name][1:], segments[name][:-1]) for name in ("lead", "bytes")]
+    firsts = np.flatnonzero(np.append(True, pc.or_(*differs).to_numpy(zero_copy_only=False)))
+    return segments.take(firsts).append_column("copies", pa.array(np.diff(firsts, append=segments.num_rows)))
+
+
 def _distinct(segments: DataFrame) -> DataFrame:
     """Equal segments as one. Its place means something only if it has a single copy, and only then is it used."""
     place = [F.min(name).alias(name) for name in _PLACE]
