@@ -1,6 +1,6 @@
 """Ready-made corpus jobs: each applies one operator to the whole tables of a data folder and reports per row.
 
-Long outputs, such as texts and token ids, are reported as SHA-256 digests, by which two runs can be compared.
+Long outputs, such as token ids, are reported as SHA-256 digests, by which two runs can be compared.
 """
 
 import os
@@ -21,6 +21,7 @@ from servewatch.llm.search import search
 from servewatch.llm.secrets import BASE_RULES, BlobLedger, scan_secrets
 from servewatch.llm.simhash import simhash_groups
 from servewatch.llm.token_counts import UnigramVocabulary, count_tokens
+from servewatch.llm.url_filter import filter_urls
 from servewatch.runtime.workspace import new_folder
 from servewatch.scaling.sizing import use_all_cores
 
@@ -98,19 +99,25 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
 
 def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Per document: the number of pieces in its best unigram segmentation."""
+    """Per document: the number of pieces in its best unigram segmentation.
+
+    The pieces and scores are those of a BPE model, read as a unigram vocabulary. The counts are exact for that
+    vocabulary, but are not those of the BPE tokenizer itself. For a real budget, give ``count_tokens`` a unigram model.
+    """
     vocabulary = UnigramVocabulary.from_sentencepiece(tokenizer_file(PIECE_FILE, tokenizer_dir))
     return count_tokens(read_documents(spark, data_dir), vocabulary).drop("text")
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: what removing all repeated strings of 400 bytes takes from it, and a digest of what is left."""
+    """Per document: what removing all repeated strings of 400 bytes takes from it, and the text that is left."""
     return remove_repeats(read_documents(spark, data_dir)).select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        (F.col("n_removed") > 0).alias("has_repeats"),
+        "kept_text",
     )
 
 
@@ -126,6 +133,12 @@ def quality_scores(spark: SparkSession, data_dir: str, keep_from: float = 0.3) -
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per row of ``captures``: its verdict by the lists that ``list_changes`` had made at its fetch time."""
+    captures = read_table(spark, data_dir, "captures").select("page_id", "url", "fetched_at")
+    return filter_urls(captures, read_table(spark, data_dir, "list_changes"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many of its words lie in ten-word windows of the benchmark, and a digest of the items found."""
     marked = find_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
