@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servewatch.llm.columns import row_key, unused_name
+from servewatch.llm.hash_set import HashSet
 from servewatch.llm.shingles import SKETCH_WORDS, ordered_shingle_sets
 from servewatch.llm.staging import run_in_steps
 from servewatch.runtime.workspace import materialize
@@ -67,17 +68,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keeps the document with the least ``doc_id`` of each of the ``near_duplicate_groups``, with all its columns.
 
-    A tie between ids is settled by a hash of the text. Of rows equal in id and text, one stays at most. Unless
-    there are such rows, the texts are shuffled only if the list of the dropped documents is too large to broadcast.
+    A tie between ids is settled by a hash of the text. Of rows equal in id and text, one stays at most. The
+    texts of all other rows that stay pass by the join with the dropped ones, and are not shuffled for it.
     """
     key = unused_name()
     grouped = _on_shingle_sets(docs, width, threshold, tuning, _groups)
     per_key = grouped.groupBy("key").agg(F.count("*").alias("n_rows"), F.bool_or("is_first").alias("stays"))
     affected = materialize(per_key.where("n_rows > 1 OR NOT stays"))
-    keyed = docs.withColumn(key, row_key())
+    doubtful, untouched = HashSet(affected.select(F.xxhash64("key"))).split(docs, F.xxhash64(row_key()))
+    keyed = doubtful.withColumn(key, row_key())
     if not affected.where("n_rows > 1").isEmpty():
         keyed = keyed.dropDuplicates([key])
-    return lookup_join(keyed, affected.where("NOT stays").select(F.col("key").alias(key)), [key], "left_anti").drop(key)
+    dropped = affected.where("NOT stays").select(F.col("key").alias(key))
+    return untouched.union(lookup_join(keyed, dropped, [key], "left_anti").drop(key))
 
 
 def similar_pairs(
