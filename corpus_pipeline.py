@@ -1,26 +1,32 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last return the
-columns that they were given, whatever their names. No documents give no rows.
+columns that they were given, whatever their names. No documents give no rows. Every stage takes a text whole, however
+long it is, so a text must fit in the memory of a task some dozen times over.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT [--ledger FOLDER] [--work-dir FOLDER]
 """
 
 import argparse
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from servewatch.llm import decontamination
 from servewatch.llm.byte_bpe import ByteBpe, encode_texts
-from servewatch.llm.decontamination import find_contamination, remove_contaminated_documents
+from servewatch.llm.columns import unused_name
 from servewatch.llm.jaccard import drop_near_duplicates
 from servewatch.llm.quality_rules import apply_quality_rules
 from servewatch.llm.reports import BYTE_BPE_FILE, read_table, tokenizer_file
 from servewatch.llm.secrets import BlobLedger, redact_secrets, scan_secrets
+from servewatch.llm.staging import run_in_steps
+from servewatch.runtime import filesystem
 from servewatch.runtime.session import build_session
-from servewatch.runtime.workspace import materialize, new_folder
+from servewatch.runtime.workspace import materialize, new_folder, scratch_space
 from servewatch.scaling.sizing import use_all_cores
+from servewatch.sources.tables import publish
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,26 +41,29 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops every row that quotes the folder's ``benchmark``. Null and empty texts stay, as do clean repeated rows."""
-    benchmark = read_table(spark, sf_dir, "benchmark")
-    return _keeping_columns(docs, lambda rows: remove_contaminated_documents(find_contamination(rows, benchmark)))
+    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger: str | None = None) -> DataFrame:
     """Keeps every row, masks its secrets, and counts ``n_chars`` anew. A null text stays null."""
-    ledger = BlobLedger(spark, new_folder(spark, "secret-ledger"))
-    masked = _keeping_columns(docs, lambda rows: redact_secrets(scan_secrets(rows, ledger)))
+    scans = BlobLedger(spark, ledger or new_folder(spark, "secret-ledger"))
+    masked = _keeping_columns(docs, lambda rows: redact_secrets(scan_secrets(rows, scans)))
     if "n_chars" not in docs.columns:
         return masked
     return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds ``token_ids``, ``n_tokens``, and whether the ids decode to the text. A null text has no tokens."""
-    bpe = ByteBpe.from_rank_file(tokenizer_file(BYTE_BPE_FILE))
-    encoded = encode_texts(use_all_cores(docs, ["doc_id"]), bpe, round_trip=True)
+    """Adds ``token_ids``, ``n_tokens`` and ``round_trips``: whether the ids decode to the text. Null has no tokens.
+
+    Columns with one of these three names are replaced, and all others stay.
+    """
+    bpe, aside = ByteBpe.from_rank_file(tokenizer_file(BYTE_BPE_FILE)), unused_name()
+    spread = use_all_cores(docs.withColumnRenamed("decoded_bytes", aside), ["doc_id"])
+    encoded = encode_texts(spread, bpe, round_trip=True)
     matches = F.col("decoded_bytes") == F.coalesce("text", F.lit("")).cast("binary")
     counted = encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trips": matches})
-    return counted.drop("decoded_bytes")
+    return counted.drop("decoded_bytes").withColumnRenamed(aside, "decoded_bytes")
 
 
 STAGES = [
@@ -66,12 +75,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the stages to the folder's ``documents``. Each result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, ledger: str | None = None, work_dir: str | None = None) -> DataFrame:
+    """Applies the stages to the folder's ``documents``. Each result is written as Parquet and read by the next.
+
+    With the ``ledger`` folder of earlier runs, only new texts are scanned for secrets. With a ``work_dir``, which
+    belongs to one input, the results stay there and a later call skips the stages that are complete. Without one, all
+    but the last are released.
+    """
+    stages = dict(STAGES) | {"secret_scans": partial(mask_secrets, ledger=ledger)}
+    if work_dir is None:
+        return run_in_steps(read_table(spark, sf_dir, "documents"), partial(_in_turn, list(stages.values()), sf_dir))
+    tables = [f"{sf_dir}/documents.parquet", *(f"{work_dir}/{name}" for name in stages)]
+    for stage, source, target in zip(stages.values(), tables, tables[1:]):
+        if not filesystem.exists(spark, target):
+            with scratch_space(spark):
+                publish(stage(spark, spark.read.parquet(source), sf_dir), target)
+    return spark.read.parquet(tables[-1])
+
+
+def _in_turn(stages: list[Callable], sf_dir: str, docs: DataFrame) -> DataFrame:
+    for stage in stages[:-1]:
+        docs = materialize(stage(docs.sparkSession, docs, sf_dir))
+    return stages[-1](docs.sparkSession, docs, sf_dir)
 
 
 def _keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -84,5 +109,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the encoded documents")
+    parser.add_argument("--ledger", help="folder in which secret scans are remembered from run to run")
+    parser.add_argument("--work-dir", help="folder for the stages' results, from which a stopped run goes on")
     options = parser.parse_args()
-    run(build_session(), options.data_dir).write.parquet(options.output)
+    run(build_session(), options.data_dir, options.ledger, options.work_dir).write.parquet(options.output)
