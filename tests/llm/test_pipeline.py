@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from servewatch.llm import reports
+from servewatch.llm.secrets import BlobLedger
 from servewatch.runtime.session import run_together
 from tests.compare import physical_plan
+from tests.faults import spoil, stopped_at
 from tests.llm import brute_force
 from tests.llm.corpus import CLASHING
 
@@ -50,6 +52,17 @@ def test_odd_rows_clashing_columns_and_empty_tables(spark, odd_corpus, empty_cor
     assert on(empty_corpus) == [Counter()] * 5
 
 
+def test_a_stopped_run_goes_on_from_its_last_stage_and_scans_nothing_twice(spark, odd_corpus, tmp_path):
+    ledger, work_dir = BlobLedger(spark, f"{tmp_path}/ledger"), f"{tmp_path}/work"
+    with stopped_at("/work/secret_scans"):
+        corpus_pipeline.run(spark, odd_corpus, ledger.path, work_dir)
+    scanned = ledger.read().count()
+    spoil(tmp_path.glob("work/near_duplicates/*.parquet"))
+    result = corpus_pipeline.run(spark, odd_corpus, ledger.path, work_dir)
+    assert Counter(result.toArrow()["doc_id"].to_pylist()) == Counter([4, 5, None, -8])
+    assert ledger.read().count() == scanned == 4
+
+
 def test_scans_by_dataframe_functions_run_no_python(spark, data_dir):
     for job in (reports.secret_findings, reports.license_findings, reports.benchmark_contamination):
         assert not re.search("Python|Arrow|Pandas", physical_plan(job(spark, data_dir)))
