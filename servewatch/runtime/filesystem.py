@@ -4,6 +4,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
@@ -65,12 +66,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def write_text_once(spark: SparkSession, path: str, text: str) -> None:
     """Writes a small file, unless it is there already or another job gets there first."""
-    try:
-        if not exists(spark, path):
+    if not exists(spark, path):
+        with suppress(FileExistsError):
             write_text(spark, path, text)
-    except OSError:
-        if not exists(spark, path):
-            raise
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -108,4 +106,5 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     file_system, destination = resolve(spark, target)
     file_system.mkdirs(destination.getParent())
     if file_system.exists(destination) or not file_system.rename(resolve(spark, source)[1], destination):
-        raise OSError(f"could not move {source} to {target}")
+        failure = FileExistsError if file_system.exists(destination) else OSError
+        raise failure(f"could not move {source} to {target}")

@@ -13,20 +13,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from servewatch.runtime import filesystem
 from servewatch.runtime.session import shuffle_partitions
 from servewatch.sources.inputs import file_stream
 from servewatch.sources.manifest import VERSIONS, Part, count_numbered, numbered_file
 from servewatch.sources.manifest_table import ManifestTable
+from servewatch.sources.task_reads import IN_MICROS, ROWS_PER_ARROW_BATCH, FolderReader
 
 VERSIONS_PER_MICRO_BATCH = 16
 
-_ROWS_PER_ARROW_BATCH = 10_000
-_MICROS = {"coerce_int96_timestamp_unit": "us"}
-
 
 def stream_commits(spark: SparkSession, table: ManifestTable) -> DataFrame:
     """A row for each append that has rows: its ``commit``, and its ``low`` and ``high`` position."""
@@ -38,19 +34,14 @@ def stream_commits(spark: SparkSession, table: ManifestTable) -> DataFrame:
 def stream_rows(spark: SparkSession, table: ManifestTable, columns: Sequence[str] | None = None) -> DataFrame:
     """The rows of ``stream_commits``, or some ``columns`` of them, for any streaming query.
 
-    Every task looks up its share of a commit's folders and reads them, so no list of files is ever in one place. That
-    is done by PyArrow, which must be able to open the table's file system.
+    Every task looks up its share of a commit's folders and reads them itself (see ``task_reads``).
     """
-    uri, n_shares = filesystem.to_uri(spark, table.path).replace("s3a://", "s3://", 1), shuffle_partitions(spark)
     schema = StructType([table.schema[name] for name in columns or table.schema.names])
-    wanted, partition_by = to_arrow_schema(schema), table.partition_by
+    reader, n_shares = FolderReader(spark, table.path, schema, table.partition_by), shuffle_partitions(spark)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = fs.FileSystem.from_uri(uri)
         for task in (row for batch in batches for row in batch.to_pylist()):
-            for entry in _held_folders(storage, root, n_shares, **task):
-                values = {name: entry[name] for name in partition_by}
-                yield from _read_folder(storage, f"{root}/{entry['folder']}", wanted, values)
+            yield from reader.read(_held_folders(*reader.connect(), n_shares, **task))
 
     shares = stream_commits(spark, table).selectExpr("*", f"explode(sequence(0, {n_shares - 1})) AS share")
     return shares.repartition(n_shares, "commit", "share").mapInArrow(read, schema)
@@ -64,25 +55,8 @@ def _held_folders(
     n_versions = count_numbered(versions, lambda path: storage.get_file_info(path).is_file)
     with storage.open_input_stream(numbered_file(versions, n_versions - 1)) as newest:
         parts = [Part(**part) for part in json.loads(newest.read())["parts"]]
-    options = {"filesystem": storage, "partitioning": None, "filters": [("commit", "=", commit)], **_MICROS}
+    options = {"filesystem": storage, "partitioning": None, "filters": [("commit", "=", commit)], **IN_MICROS}
     for part in (part for part in parts if part.overlaps(low, high)):
-        for batch in pq.read_table(f"{root}/{part.folder}", **options).to_batches(_ROWS_PER_ARROW_BATCH):
+        for batch in pq.read_table(f"{root}/{part.folder}", **options).to_batches(ROWS_PER_ARROW_BATCH):
             is_own = [zlib.crc32(folder.encode()) % n_shares == share for folder in batch["folder"].to_pylist()]
             yield from batch.filter(pa.array(is_own, pa.bool_())).to_pylist()
-
-
-def _read_folder(storage: fs.FileSystem, folder: str, schema: pa.Schema, values: dict) -> Iterator[pa.RecordBatch]:
-    """Columns that a file lacks take the folder's partition ``values``, or are null."""
-    for file in storage.get_file_info(fs.FileSelector(folder)):
-        if file.base_name.startswith((".", "_")):
-            continue
-        with pq.ParquetFile(file.path, filesystem=storage, **_MICROS) as parquet:
-            stored = [name for name in schema.names if name in parquet.schema_arrow.names]
-            for batch in parquet.iter_batches(_ROWS_PER_ARROW_BATCH, columns=stored):
-                columns = [
-                    batch[field.name].cast(field.type)
-                    if field.name in stored
-                    else pa.repeat(pa.scalar(values.get(field.name), field.type), batch.num_rows)
-                    for field in schema
-                ]
-                yield pa.record_batch(columns, schema)

@@ -25,6 +25,7 @@ from servewatch.runtime.session import run_together, shuffle_partitions
 from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
 from servewatch.scaling.sizing import source_bytes
+from servewatch.sources.task_reads import read_in_tasks
 
 # Timestamps in folder names are UTC for every writer and reader.
 FOLDER_TIME_ZONE = {"timeZone": "UTC"}
@@ -35,6 +36,10 @@ INDEX = "_index/partitions"
 MAX_NAMED_FOLDERS = "spark.servewatch.maxNamedFolders"
 DEFAULT_MAX_NAMED_FOLDERS = 10_000
 
+# Session setting: the most partition folders that a read lets Spark list. Beyond that the tasks find the files.
+MAX_LISTED_FOLDERS = "spark.servewatch.maxListedFolders"
+DEFAULT_MAX_LISTED_FOLDERS = 500_000
+
 # In the name of a partition folder: the characters that are written as %XX, and what stands for null or empty text.
 _ESCAPED = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -48,9 +53,12 @@ class Staged(NamedTuple):
     target: str
 
     def commit(self) -> None:
-        """Makes them appear, unless that has been done."""
-        if filesystem.exists(self.spark, self.staging) or not filesystem.exists(self.spark, self.target):
+        """Makes them appear, unless this or another job has done so."""
+        try:
             filesystem.rename(self.spark, self.staging, self.target)
+        except FileExistsError:
+            if filesystem.exists(self.spark, self.staging):
+                raise
 
 
 def stage(rows: DataFrame, path: str, partition_by: Sequence[str] = (), indexed: bool = False) -> Staged:
@@ -119,9 +127,13 @@ def folder_below(home: str, columns: Sequence[StructField]) -> str:
     return f"concat_ws('/', {', '.join(names)})"
 
 
-def read_partitions(path: str, schema: StructType | str, chosen: DataFrame) -> DataFrame:
-    """The partitions named by a bounded number of rows of an index. No other folder is listed or opened."""
-    return _read_folders(chosen.sparkSession, path, schema, [row.folder for row in chosen.select("folder").collect()])
+def read_partitions(path: str, schema: StructType | str, chosen: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The partitions named by some rows of an index. No other folder is listed or opened."""
+    spark = chosen.sparkSession
+    folders = [row.folder for row in chosen.select("folder").take(_most_listed(spark) + 1)]
+    if len(folders) > _most_listed(spark):
+        return read_in_tasks(path, as_struct(schema), chosen, partition_by)
+    return _read_folders(spark, path, schema, folders)
 
 
 def read_wanted(path: str, schema: StructType | str, index: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -129,23 +141,28 @@ def read_wanted(path: str, schema: StructType | str, index: DataFrame, partition
 
     An index row has the ``folder``, the ``home`` folder of its commit, and whether that commit still ``is_whole``. The
     choice is made commit by commit. One that is wanted whole is named as such. Of the others, folders are named up to a
-    limit, and the remaining commits are read through a join with the index.
+    limit, and the remaining commits are read through a join with the index. If all that would list too many folders,
+    none is listed ahead.
     """
     spark = index.sparkSession
-    figures = exprs("count_if(is_wanted) AS n_wanted", "every(is_wanted AND is_whole) AS is_whole")
+    figures = exprs("count(*) AS n_held", "count_if(is_wanted) AS n_wanted", "every(is_wanted AND is_whole) AS whole")
     commits = sorted(index.groupBy("home").agg(*figures).where("n_wanted > 0").collect(), key=lambda row: row.n_wanted)
-    in_part = [commit for commit in commits if not commit.is_whole]
+    in_part = [commit for commit in commits if not commit.whole]
     limit = int(spark.conf.get(MAX_NAMED_FOLDERS, str(DEFAULT_MAX_NAMED_FOLDERS)))
     n_named = sum(total <= limit for total in accumulate(commit.n_wanted for commit in in_part))
+    by_name, rest = in_part[:n_named], in_part[n_named:]
+    passed_over = sum(commit.n_held - commit.n_wanted for commit in by_name)
+    if sum(commit.n_held for commit in commits) - passed_over > _most_listed(spark):
+        return read_in_tasks(path, as_struct(schema), index.where("is_wanted"), partition_by)
 
     def wanted_in(some: list[Row]) -> DataFrame:
         return index.where(F.col("is_wanted") & F.col("home").isin([commit.home for commit in some]))
 
-    folders = [commit.home for commit in commits if commit.is_whole]
-    if n_named:
-        folders += [row.folder for row in wanted_in(in_part[:n_named]).select("folder").collect()]
+    folders = [commit.home for commit in commits if commit.whole]
+    if by_name:
+        folders += [row.folder for row in wanted_in(by_name).select("folder").collect()]
     rows = _read_folders(spark, path, schema, folders)
-    if rest := in_part[n_named:]:
+    if rest:
         labelled = StructType([*as_struct(schema), StructField("commit", StringType())])
         candidates = _read_folders(spark, path, labelled, [commit.home for commit in rest]).fillna("", ["commit"])
         key = ["commit", *partition_by]
@@ -209,7 +226,9 @@ class AppendTable:
         whole = StructType([*self.schema, StructField("commit", StringType())])
         candidates = read_parquet(self.spark, self.path, whole) if index is None else index
         chosen = lookup_join(candidates.where(F.col("commit") != but), wanted, self.partition_by, "left_semi")
-        return chosen.select(*self.schema.names) if index is None else read_partitions(self.path, self.schema, chosen)
+        if index is None:
+            return chosen.select(*self.schema.names)
+        return read_partitions(self.path, self.schema, chosen, self.partition_by)
 
     def _folder(self, label: str) -> str:
         return f"{self.path}/commit={checked_label(label)}"
@@ -354,6 +373,10 @@ def checked_label(label: str) -> str:
     return label
 
 
+def _most_listed(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_LISTED_FOLDERS, str(DEFAULT_MAX_LISTED_FOLDERS)))
+
+
 def _read_folders(spark: SparkSession, path: str, schema: StructType | str, folders: Iterable[str]) -> DataFrame:
     """Some folders below ``path``. Those whose commits lie side by side are one scan."""
     schema, scans = as_struct(schema), []

@@ -14,7 +14,7 @@ from servewatch.sources.archive import (
 )
 from servewatch.sources.catalog import BatchCatalog
 from servewatch.sources.inputs import read_input
-from servewatch.sources.tables import MAX_NAMED_FOLDERS
+from servewatch.sources.tables import MAX_LISTED_FOLDERS, MAX_NAMED_FOLDERS
 from servewatch.streaming.monitor import Monitor
 from servewatch.streaming.runner import drain
 from tests.compare import assert_same_rows, rows_of
@@ -154,6 +154,20 @@ def test_a_range_of_very_many_batches_is_read_without_naming_them(spark, tmp_pat
     assert rows_of(in_range.select("seq")) == [(1,), (1,), (3,), (4,), (5,)]
 
 
+def test_more_batches_than_can_be_listed_are_found_by_the_tasks(strained, tmp_path):
+    session, path = fork_session(strained, {MAX_LISTED_FOLDERS: "1"}), str(tmp_path)
+    append(session, path, FIRST, "a")
+    append(session, path, SECOND, "b")
+    reads = {
+        read_archive(session, path): FIRST + SECOND,
+        read_archive(session, path, at(10), at(30)): FIRST[:2] + SECOND[:2],
+        read_newest_batches(session, path): FIRST[2:] + SECOND[2:],
+    }
+    for rows, expected in reads.items():
+        assert all("/_index/" in file for file in rows.inputFiles())
+        assert_same_rows(rows, frame(session, "prediction_archive", expected))
+
+
 def test_the_archive_of_a_monitor_is_expired_between_its_steps(spark, tmp_path):
     monitor = Monitor(spark, str(tmp_path), "shop")
     monitor.backfill(frame(spark, "inference_events", [event(1, 0), event(2, 7200)]))
