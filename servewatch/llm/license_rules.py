@@ -78,17 +78,22 @@ _UNDER = (
     "|bound by the terms and conditions of)"
 )
 _SUBJECT_TO = "(governed by|subject to( the terms of)?)"
-_NOT = "\\b(not|never|cannot|\\w+n t|no longer|no part|none|nothing|neither|nor)\\b"
 
-# Words that keep to the clause in which they began.
-_SAME_CLAUSE = "(?:(?!\\b(?:but|instead|rather|except|unless|only|however|it is|and is|and are)\\b).)"
+# A character of the clause that is under way, and not the start of another.
+_SAME_CLAUSE = "(?:(?!\\b(?:but|instead|rather|except|unless|otherwise|only|however|it is|and is|and are)\\b).)"
+
+# A negated verb, up to where another verb has a subject of its own, or a negated subject with its verb.
+_NEGATION = (
+    f"\\b((not|never|cannot|\\w+n t|no longer)\\b((?!\\b(is|are|was|were)\\b){_SAME_CLAUSE}){{0,40}}"
+    f"|(no part|none|nothing|neither|nor)\\b{_SAME_CLAUSE}{{0,40}})"
+)
 
 # What must stand before a licence's name for the sentence to grant it, and not merely to mention it.
 _GRANTED = f"({_UNDER} .{{0,80}}|{_SUBJECT_TO} .{{0,20}}|^license |spdx license identifier .{{0,80}})\\b"
 
 # What stands before the name in a sentence that refuses the licence.
 _DENIED = (
-    f"({_NOT}{_SAME_CLAUSE}{{0,40}}({_UNDER}|{_SUBJECT_TO}|under) {_SAME_CLAUSE}{{0,80}}"
+    f"({_NEGATION}({_UNDER}|{_SUBJECT_TO}|under) {_SAME_CLAUSE}{{0,80}}"
     "|\\b(not|nor|rather than|instead of) (under )?(the |an? )?)\\b"
 )
 
