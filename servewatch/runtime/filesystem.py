@@ -1,10 +1,12 @@
 """The few folder operations that Spark's reader and writer lack, on any file system that Hadoop supports."""
 
+import fcntl
+import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import suppress
+from contextlib import contextmanager, nullcontext, suppress
 
 from pyspark.sql import SparkSession
 
@@ -104,7 +106,26 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Moves a file or folder to a path that must not exist yet."""
     file_system, destination = resolve(spark, target)
-    file_system.mkdirs(destination.getParent())
-    if file_system.exists(destination) or not file_system.rename(resolve(spark, source)[1], destination):
-        failure = FileExistsError if file_system.exists(destination) else OSError
-        raise failure(f"could not move {source} to {target}")
+    above = file_system.makeQualified(destination).getParent()
+    file_system.mkdirs(above)
+    with _turn_in(above.toUri().getPath()) if above.toUri().getScheme() == "file" else nullcontext():
+        if file_system.exists(destination) or not file_system.rename(resolve(spark, source)[1], destination):
+            failure = FileExistsError if file_system.exists(destination) else OSError
+            raise failure(f"could not move {source} to {target}")
+
+
+@contextmanager
+def _turn_in(folder: str) -> Iterator[None]:
+    """Makes the threads and processes of a machine take turns in a local folder. A job that dies ends its turn.
+
+    A local move does not refuse a target that has appeared since it was looked for: it replaces a file, and copies a
+    folder into the one that is there.
+    """
+    handle = os.open(folder, os.O_RDONLY)
+    try:
+        # Some mounted file systems have no locks. One job at a time can still write them.
+        with suppress(OSError):
+            fcntl.flock(handle, fcntl.LOCK_EX)
+        yield
+    finally:
+        os.close(handle)
