@@ -2,7 +2,8 @@
 
 A ledger has two levels. Files that were read whole are not opened again. Rows that come anyway, in another file or from
 a stream, are compared by offset, and only with the steps whose range of offsets overlaps theirs. As long as offsets
-ascend there is no such step, and no old key is read.
+ascend there is no such step, and no old key is read. Copies that come together are found by counting their offsets, so
+it does not matter whether a row that is delivered twice falls into one step or two.
 """
 
 from collections.abc import Sequence
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 
 from servewatch.functions import exprs
 from servewatch.runtime import filesystem
+from servewatch.runtime.session import run_together
 from servewatch.runtime.workspace import materialize
 from servewatch.scaling.joins import lookup_join
+from servewatch.scaling.sizing import fits_broadcast
 from servewatch.sources.manifest_table import ManifestTable
 from servewatch.sources.tables import Staged, local_table
 
@@ -98,13 +101,18 @@ class IntakeLedger:
         return max((part.high for part in self.offsets.parts()), default=None)
 
     def unseen(self, rows: DataFrame) -> DataFrame | None:
-        """The rows that were not taken; None if there are none."""
-        low, high = offset_range(rows)
+        """The rows that were not taken; None if there are none.
+
+        Rows that are equal in ``seq``, and in ``item`` if they have one, count as copies. One of them is returned, and
+        always the same one if they differ.
+        """
+        (low, high), repeated = run_together(rows.sparkSession, lambda: offset_range(rows), lambda: self._repeated(rows))
         if low is None:
             return None
+        new = rows if repeated is None else materialize(_without_copies(rows, repeated))
         if not self.offsets.parts(low, high):
-            return rows
-        new = materialize(self._without(rows, self.offsets.read(low, high)).select(*rows.columns))
+            return new
+        new = materialize(self._without(new, self.offsets.read(low, high)).select(*rows.columns))
         return None if new.isEmpty() else new
 
     def stage(self, rows: DataFrame, label: str) -> Staged:
@@ -119,6 +127,11 @@ class IntakeLedger:
     def _entries(self, rows: DataFrame) -> DataFrame:
         return rows.select("seq")
 
+    def _repeated(self, rows: DataFrame) -> DataFrame | None:
+        """The offsets that have needless copies among the rows; None if there are none."""
+        repeated = rows.groupBy(*_event_key(rows)).count().where("count > 1").select("seq")
+        return None if repeated.isEmpty() else materialize(repeated.distinct())
+
     def _without(self, rows: DataFrame, taken: DataFrame) -> DataFrame:
         return lookup_join(rows, taken, ["seq"], "left_anti")
 
@@ -135,6 +148,9 @@ class CopyLedger(IntakeLedger):
     def _entries(self, rows: DataFrame) -> DataFrame:
         return _with_place(rows).groupBy(*self._KEY).agg(*exprs("count(*) AS copies"))
 
+    def _repeated(self, rows: DataFrame) -> None:
+        return None
+
     def _without(self, rows: DataFrame, taken: DataFrame) -> DataFrame:
         balance = self._entries(rows).union(taken.selectExpr(*self._KEY, "-copies"))
         due = materialize(balance.groupBy(*self._KEY).agg(*exprs("sum(copies) AS copies")).where("copies > 0"))
@@ -150,5 +166,22 @@ def offset_range(rows: DataFrame) -> tuple[int | None, int | None]:
     return low, high
 
 
+def _event_key(rows: DataFrame) -> list[str]:
+    return ["seq", "item"] if "item" in rows.columns else ["seq"]
+
+
+def _without_copies(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Copies are merged in each task before they are shuffled. Where few offsets repeat, no other row is shuffled."""
+
+    def merged(copies: DataFrame) -> DataFrame:
+        kept = F.min_by(F.struct("*"), F.to_json(F.struct("*"), {"timeZone": "UTC"})).alias("kept")
+        return copies.groupBy(*_event_key(rows)).agg(kept).select("kept.*")
+
+    if not fits_broadcast(repeated):
+        return merged(rows)
+    single, copies = (lookup_join(rows, repeated, ["seq"], how) for how in ("left_anti", "left_semi"))
+    return merged(copies.select(*rows.columns)).unionByName(single)
+
+
 def _with_place(rows: DataFrame) -> DataFrame:
     return rows.withColumn("place", F.struct("item", "pos"))
