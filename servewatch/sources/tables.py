@@ -10,7 +10,7 @@ An *indexed* write also stores the list of its partitions, so that a reader can
 import json
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 from itertools import accumulate, groupby
 from typing import NamedTuple
 
@@ -40,6 +40,10 @@ DEFAULT_MAX_NAMED_FOLDERS = 10_000
 MAX_LISTED_FOLDERS = "spark.servewatch.maxListedFolders"
 DEFAULT_MAX_LISTED_FOLDERS = 500_000
 
+# Session setting: the size beyond which the buckets of a keyed table are split.
+BYTES_PER_BUCKET = "spark.servewatch.bytesPerBucket"
+DEFAULT_BYTES_PER_BUCKET = 32 * 2**20
+
 # In the name of a partition folder: the characters that are written as %XX, and what stands for null or empty text.
 _ESCAPED = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -243,7 +247,8 @@ class KeyedTable:
     version, so the files of older ones are free to be expired.
 
     With several ``buckets``, a version has a folder for each hash of the key, and a few keys are read without opening
-    the rest. A table keeps the number of buckets that it was started with.
+    the rest. Once those of a full version exceed ``BYTES_PER_BUCKET``, the next one is due as well and has enough
+    more of them. So the cost of reading a key does not grow with the table.
     """
 
     def __init__(
@@ -262,11 +267,6 @@ class KeyedTable:
         self.full_every = full_every
         self._first_buckets = buckets
 
-    @cached_property
-    def buckets(self) -> int:
-        """The number of buckets of every version."""
-        return self.notes().get("buckets", 1) if self.exists() else self._first_buckets
-
     def exists(self) -> bool:
         """Whether anything was ever written."""
         return any(self._versions())
@@ -277,8 +277,7 @@ class KeyedTable:
 
     def notes(self) -> dict:
         """The few values that were stored with the newest version."""
-        file = f"{self.path}/{next(self._versions(), '')}/_notes.json"
-        return json.loads(filesystem.read_text(self.spark, file)) if filesystem.exists(self.spark, file) else {}
+        return self._notes_of(next(self._versions(), ""))
 
     def read(self) -> DataFrame:
         """The current rows. Later upserts do not change the frame."""
@@ -286,10 +285,11 @@ class KeyedTable:
 
     def read_keys(self, touched: DataFrame) -> DataFrame:
         """The current rows of the keys in ``touched``. Only their buckets are listed and opened."""
-        keys, buckets = touched.select(*self.key).distinct(), None
-        if self.exists() and self.buckets > 1:
-            buckets = [row.bucket for row in touched.selectExpr(self._bucket()).distinct().collect()]
-        return lookup_join(self._merged(self._live_versions(), buckets), keys, self.key, "left_semi")
+        live, buckets = self._live_versions(), None
+        if live and (n_buckets := self._bucket_count(live[0])) > 1:
+            needed = [row.bucket for row in touched.selectExpr(self._bucket(n_buckets)).distinct().collect()]
+            buckets = needed if len(needed) < n_buckets else None
+        return lookup_join(self._merged(live, buckets), touched.select(*self.key).distinct(), self.key, "left_semi")
 
     def read_for(self, touched: DataFrame, time: str) -> DataFrame:
         """The current rows of the keys in ``touched``. Files older than their key column ``time`` are skipped."""
@@ -306,32 +306,44 @@ class KeyedTable:
 
     def stage(self, rows: DataFrame, label: str, notes: dict | None = None) -> Staged:
         """Does the work of an upsert out of sight."""
-        number = self._next_number()
+        live = self._live_versions()
+        number = int(live[0].removeprefix("version=").split(".")[0]) + 1 if live else 0
+        n_buckets = self._bucket_count(live[0]) if live else self._first_buckets
         rows, kind = rows.selectExpr(*self.schema.names), "delta" if number else "full"
         if number and number % self.full_every == 0:
-            live = self._live_versions()
-            current = self._merged(live)
-            if source_bytes(current) >= 2 * source_bytes(self._merged(live[-1:])):
+            current, last_full = self._merged(live), source_bytes(self._merged(live[-1:]))
+            if source_bytes(current) >= 2 * last_full or self._enough_buckets(n_buckets, last_full) > n_buckets:
                 rows, kind = rows.unionByName(current.join(rows, self.key, "left_anti")), "full"
-        return self._stage(rows, f"{self.path}/version={number:010d}.{kind}.{checked_label(label)}", notes or {})
+                n_buckets = self._enough_buckets(n_buckets, last_full)
+        notes = (notes or {}) | ({"buckets": n_buckets} if n_buckets > 1 else {})
+        return self._stage(rows, f"{self.path}/version={number:010d}.{kind}.{checked_label(label)}", notes)
 
     def _stage(self, rows: DataFrame, folder: str, notes: dict) -> Staged:
-        if self.buckets == 1:
+        if "buckets" not in notes:
             staged = stage(rows, folder)
         else:
-            writers = min(self.buckets, shuffle_partitions(self.spark))
-            staged = stage(rows.selectExpr("*", self._bucket()).repartition(writers, "bucket"), folder, ["bucket"])
-            notes = notes | {"buckets": self.buckets}
+            writers, bucket = min(notes["buckets"], shuffle_partitions(self.spark)), self._bucket(notes["buckets"])
+            staged = stage(rows.selectExpr("*", bucket).repartition(writers, "bucket"), folder, ["bucket"])
         if notes:
             filesystem.write_text(self.spark, f"{staged.staging}/_notes.json", json.dumps(notes))
         return staged
 
-    def _bucket(self) -> str:
-        return f"pmod(xxhash64({', '.join(self.key)}), {self.buckets}) AS bucket"
+    def _notes_of(self, version: str) -> dict:
+        file = f"{self.path}/{version}/_notes.json"
+        return json.loads(filesystem.read_text(self.spark, file)) if filesystem.exists(self.spark, file) else {}
+
+    def _bucket(self, n_buckets: int) -> str:
+        return f"pmod(xxhash64({', '.join(self.key)}), {n_buckets}) AS bucket"
+
+    def _bucket_count(self, version: str) -> int:
+        """All versions from one full version until the next have the same."""
+        return self._notes_of(version).get("buckets", 1)
 
-    def _next_number(self) -> int:
-        newest = next(self._versions(), None)
-        return 0 if newest is None else int(newest.removeprefix("version=").split(".")[0]) + 1
+    def _enough_buckets(self, n_buckets: int, n_bytes: int) -> int:
+        most = int(self.spark.conf.get(BYTES_PER_BUCKET, str(DEFAULT_BYTES_PER_BUCKET)))
+        while 1 < n_buckets < n_bytes / most:
+            n_buckets *= 2
+        return n_buckets
 
     def _versions(self, label: str = "*") -> Iterator[str]:
         """Names of the folders whose label matches a glob pattern, newest first."""
@@ -348,7 +360,7 @@ class KeyedTable:
 
     def _merged(self, versions: Sequence[str], buckets: Sequence[int] | None = None) -> DataFrame:
         folders = [f"{self.path}/{name}" for name in versions]
-        if buckets is not None and len(buckets) < self.buckets:
+        if buckets is not None:
             patterns = (f"{folder}/bucket={{{','.join(map(str, buckets))}}}" for folder in folders if buckets)
             folders = [pattern for pattern in patterns if filesystem.count(self.spark, pattern)]
         if not folders:

@@ -146,3 +146,17 @@ def test_a_few_endpoints_are_read_from_their_own_buckets(spark, tmp_path):
     assert len({file.parent.name for file in files_of(found)}) <= 10
     assert len({file.parent.name for file in files_of(table.read())}) == 24
     assert table.read_keys(touched.limit(0)).isEmpty()
+
+
+def test_buckets_are_split_as_a_table_grows_and_every_job_follows(spark, tmp_path):
+    session, most = fork_session(spark, {tables.BYTES_PER_BUCKET: "40000"}), 40_000
+    jobs = [tables.KeyedTable(session, str(tmp_path), "id bigint, mark bigint", ["id"], 2, buckets=2) for _ in range(2)]
+    for step, (first, stop) in enumerate([(0, 100), (50, 20_000), (0, 1), (1, 2), (2, 3), (3, 4)]):
+        rows = session.range(first, stop).selectExpr("id", f"IF(id < 60, {step}L, xxhash64(id)) AS mark")
+        jobs[step % 2].upsert(rows, f"step-{step}")
+    touched = session.range(60).where("id IN (0, 2, 3, 4, 50)")
+    for job in jobs:
+        assert rows_of(job.read_keys(touched)) == [(0, 2), (2, 4), (3, 5), (4, 0), (50, 1)]
+        assert sum(file.stat().st_size for file in files_of(job.read_keys(touched.where("id = 4")))) <= most
+    assert ids(jobs[0].read()) == list(range(20_000))
+    assert sum(file.stat().st_size for file in files_of(jobs[0].read())) > 4 * most
