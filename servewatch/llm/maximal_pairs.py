@@ -13,9 +13,17 @@ Stoye, "Finding Maximal Pairs with Bounded Gap", 1999).
 
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 
+# Ascending places are kept in pages of at most this many, so that putting one among millions moves few of them.
+_PAGE_PLACES = 1024
+
+_Pages = list[list[int]]
+_Leaf = tuple[int, int]
+_last = itemgetter(-1)
+
 
 def find_runs(symbols: np.ndarray, min_length: int) -> np.ndarray:
     """Rows of start, length and smallest period, by start and then period, for the runs of two periods or more that are
@@ -32,7 +40,7 @@ def find_runs(symbols: np.ndarray, min_length: int) -> np.ndarray:
     has_classes = np.unique(np.cumsum(~continues)[continues & (lefts != np.roll(lefts, 1))])
     periods = {}
     for first, stop in zip(bounds[has_classes - 1].tolist(), bounds[has_classes].tolist()):
-        leaves = map(_Places, suffixes[first:stop].tolist(), lefts[first:stop].tolist())
+        leaves = zip(suffixes[first:stop].tolist(), lefts[first:stop].tolist())
         for start, distance, common in _touching_pairs(leaves, shared[first + 1 : stop].tolist()):
             # A run of many periods is also a pair at each multiple of its period.
             if distance + common >= min_length:
@@ -75,49 +83,78 @@ def common_prefixes(symbols: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     return (np.maximum.accumulate(lengths + places) - places)[suffixes]
 
 
+def _insert(pages: _Pages, place: int) -> None:
+    number = bisect_left(pages, place, hi=len(pages) - 1, key=_last)
+    insort(page := pages[number], place)
+    if len(page) > _PAGE_PLACES:
+        pages[number : number + 1] = page[: len(page) // 2], page[len(page) // 2 :]
+
+
+def _between(pages: _Pages, low: int, high: int, most: int) -> list[int]:
+    """The first ``most`` of the places from ``low`` to ``high``, both included."""
+    found = []
+    for number in range(bisect_left(pages, low, key=_last), len(pages)):
+        page = pages[number]
+        first = bisect_left(page, low)
+        stop = min(bisect_right(page, high), first + most - len(found))
+        found += page[first:stop]
+        if stop < len(page):
+            break
+    return found
+
+
 class _Places:
-    """The places below a node of the tree in ascending order: ``all`` of them, and ``by_left`` symbol."""
+    """The ``size`` places below a node of the tree in ascending order: ``all`` of them, and ``by_left`` symbol."""
 
-    __slots__ = ("all", "by_left")
+    __slots__ = ("all", "by_left", "size")
 
     def __init__(self, place: int, left: int):
-        self.all, self.by_left = [place], {left: [place]}
+        self.all, self.by_left, self.size = [[place]], {left: [[place]]}, 1
+
+    def __iter__(self) -> Iterator[_Leaf]:
+        return ((place, left) for left, pages in self.by_left.items() for page in pages for place in page)
+
+    def __len__(self) -> int:
+        return self.size
 
     def near(self, place: int, left: int, reach: int) -> list[int]:
         """The places within ``reach`` of ``place`` that do not have ``left`` to their left."""
 
-        def within(places: list[int]) -> slice:
-            return slice(bisect_left(places, place - reach), bisect_right(places, place + reach))
+        def within(pages: _Pages, most: int = self.size) -> list[int]:
+            return _between(pages, place - reach, place + reach, most)
 
-        nearby = within(self.all)
         # A phrase may follow thousands of different words, few of whose lists come near any one place.
-        if nearby.stop - nearby.start < len(self.by_left):
-            same = self.by_left.get(left, [])
-            return list(set(self.all[nearby]).difference(same[within(same)]))
-        return [other for symbol, places in self.by_left.items() if symbol != left for other in places[within(places)]]
+        if len(nearby := within(self.all, len(self.by_left))) < len(self.by_left):
+            return nearby and list(set(nearby).difference(within(self.by_left.get(left, []))))
+        return [other for symbol, pages in self.by_left.items() if symbol != left for other in within(pages)]
 
-    def absorb(self, smaller: "_Places") -> None:
-        """Takes over the places of a sibling."""
-        for left, places in smaller.by_left.items():
-            own = self.by_left.setdefault(left, [])
-            for place in places:
-                insort(own, place)
-                insort(self.all, place)
+    def add(self, place: int, left: int) -> None:
+        """Takes over a place of a sibling."""
+        self.size += 1
+        _insert(self.all, place)
+        if left in self.by_left:
+            _insert(self.by_left[left], place)
+        else:
+            self.by_left[left] = [[place]]
 
 
-def _touching_pairs(leaves: Iterator[_Places], depths: list[int]) -> Iterator[tuple[int, int, int]]:
+def _touching_pairs(leaves: Iterator[_Leaf], depths: list[int]) -> Iterator[tuple[int, int, int]]:
     """First place, distance and common length of the maximal pairs of a subtree that are at most that length apart.
 
-    ``depths`` are the common prefixes of neighbouring ``leaves``. The stack holds the intervals that are still open.
+    ``leaves`` are places with the symbols to their left, and ``depths`` the common prefixes of neighbouring ones. The
+    stack holds the intervals that are still open. In a long run that is one for each leaf, so a leaf is given lists of
+    its own only when it has to take another.
     """
     stack = []
-    for node, next_depth in zip(leaves, [*depths, 0]):
+    for leaf, next_depth in zip(leaves, [*depths, 0]):
+        node = (leaf,)
         while stack and stack[-1][0] >= next_depth:
             depth, sibling = stack.pop()
-            smaller, node = (node, sibling) if len(node.all) <= len(sibling.all) else (sibling, node)
-            for left, places in smaller.by_left.items():
-                for place in places:
-                    for other in node.near(place, left, depth):
-                        yield min(place, other), abs(place - other), depth
-            node.absorb(smaller)
+            smaller, larger = (node, sibling) if len(node) <= len(sibling) else (sibling, node)
+            node = larger if len(larger) > 1 else _Places(*larger[0])
+            for place, left in smaller:
+                for other in node.near(place, left, depth):
+                    yield min(place, other), abs(place - other), depth
+            for place, left in smaller:
+                node.add(place, left)
         stack.append((next_depth, node))

@@ -1,11 +1,14 @@
 """Runs from maximal pairs, against their definition."""
 
 import random
+from bisect import insort
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from servewatch.llm import maximal_pairs
 from servewatch.llm.maximal_pairs import find_runs
 from servewatch.llm.periodic_runs import collapse_runs
 from servewatch.llm.reports import describe_runs
@@ -48,6 +51,23 @@ def test_long_runs_and_common_phrases_do_not_make_all_their_pairs():
     assert runs_of([symbol for opening in range(10, 30_000) for symbol in (opening, *range(8))]) == []
 
 
+@pytest.mark.parametrize("page_places", [1, 2, 7])
+def test_the_size_of_a_page_changes_no_run(monkeypatch, page_places):
+    monkeypatch.setattr(maximal_pairs, "_PAGE_PLACES", page_places)
+    draw = random.Random(page_places)
+    for n_symbols in (2, 3, 8) * 10:
+        pieces = (draw.choices(range(n_symbols), k=draw.randint(1, 4)) * draw.randint(1, 9) for _ in range(25))
+        symbols, min_length = [symbol for piece in pieces for symbol in piece], draw.choice([2, 5, 12])
+        assert runs_of(symbols, min_length) == brute_force.runs(symbols, min_length)
+
+
+def test_two_long_runs_of_one_word_are_merged_without_shifting_long_lists(monkeypatch):
+    lengths = set()
+    monkeypatch.setattr(maximal_pairs, "insort", lambda page, place: lengths.add(len(page)) or insort(page, place))
+    assert runs_of([7] * 30_000 + [8] + [7] * 30_000) == [(0, 30_000, 1), (30_001, 30_000, 1)]
+    assert max(lengths) < 3000
+
+
 def test_texts_collapse_alone_although_their_neighbours_would_extend_their_runs(spark):
     draw = random.Random(5)
     pieces = ["a ", "a\tb ", "A ", "é 😀\n", "a b a "]
