@@ -12,13 +12,23 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from servewatch.llm.batches import as_lists, byte_view, from_bytes, map_texts, offsets_of, slices, split_words
+from servewatch.llm.batches import (
+    TextWorker,
+    as_lists,
+    byte_view,
+    from_bytes,
+    map_texts,
+    offsets_of,
+    slices,
+    split_words,
+)
 from servewatch.llm.columns import unused_name, whole_text, with_fields, with_looked_up
 from servewatch.llm.posting_blocks import BlockedIndex
 from servewatch.llm.staging import run_in_steps
@@ -70,6 +80,18 @@ class _TermCounts(NamedTuple):
     offsets: np.ndarray
 
 
+class _Corpus(NamedTuple):
+    """The term ``vectors`` of the documents and, for each of the ``terms``, its place by frequency and its weight.
+
+    The place is its ``rarity``: 0 for the commonest term, and -1 for one that no document holds.
+    """
+
+    vectors: DataFrame
+    terms: pa.Array
+    rarity: np.ndarray
+    weights: np.ndarray
+
+
 def search(
     docs: DataFrame,
     queries: DataFrame,
@@ -77,6 +99,7 @@ def search(
     scoring: Bm25 = Bm25(),
     block_size: int = 16,
     batch_bytes: int = 16 * 2**20,
+    vocabulary_bytes: int = 32 * 2**20,
 ) -> DataFrame:
     """Each row of ``queries`` once for each of the ``top`` documents for its ``text``, with their ``rank`` (from 1),
     ``doc_id`` and ``score``.
@@ -85,7 +108,8 @@ def search(
     times impact over the query's terms, repeats included, and must be above 0. Equal scores rank by ascending
     ``doc_id``, null last. A null text, or one without terms, finds nothing as a query and does not count as a document.
     Repeated rows are documents or queries of their own. Queries are broadcast in batches of about ``batch_bytes`` of
-    text, with one pass over the documents for each. Neither that nor ``block_size`` changes the result.
+    text. All batches share one scan of the texts while their distinct terms fit ``vocabulary_bytes``, by default over
+    two million terms, and further ones share another. Neither of these nor ``block_size`` changes the result.
     """
     if top < 1 or block_size < 1:
         raise ValueError("top and block_size must be positive")
@@ -94,42 +118,67 @@ def search(
     n_bytes = asked.agg(F.sum(F.length("query") + F.octet_length("text"))).first()[0] or 1
     n_batches = math.ceil(n_bytes / batch_bytes)
 
-    def answers(batch: int) -> DataFrame:
-        in_batch = asked.where(F.pmod(F.xxhash64("query"), n_batches) == batch).toArrow()
-        job = partial(_best_documents, queries=in_batch, top=top, scoring=scoring, block_size=block_size)
-        return run_in_steps(docs.select("doc_id", "text"), job)
+    def batch(number: int) -> pa.Table:
+        return asked.where(F.pmod(F.xxhash64("query"), n_batches) == number).toArrow()
+
+    def answers(numbers: range, terms: pa.Array, rows: DataFrame) -> DataFrame:
+        corpus = _scan(rows, terms, scoring)
+        found = (_best_documents(corpus, batch(number), top, scoring, block_size) for number in numbers)
+        return reduce(DataFrame.unionByName, found)
 
-    name, found = unused_name(), reduce(DataFrame.unionByName, map(answers, range(n_batches)))
+    texts, scans = docs.select("doc_id", "text"), _vocabularies(map(batch, range(n_batches)), vocabulary_bytes)
+    found = reduce(DataFrame.unionByName, (run_in_steps(texts, partial(answers, *scan)) for scan in scans))
+    name = unused_name()
     answered = with_looked_up(queries, key, found, lambda row: {name: row["results"]})
     return with_fields(answered, F.explode(name)).drop(name)
 
 
-def _best_documents(docs: DataFrame, queries: pa.Table, top: int, scoring: Bm25, block_size: int) -> DataFrame:
-    """Per ``query`` of a batch that finds anything, its ``results``."""
-    context = docs.sparkSession.sparkContext
-    words, word_offsets = _split_terms(queries["text"].combine_chunks())
-    coded = words.dictionary_encode()
-    asked = _count_terms(coded.indices, word_offsets)
-    vocabulary = context.broadcast(coded.dictionary)
+def _vocabularies(batches: Iterator[pa.Table], most_bytes: int) -> Iterator[tuple[range, pa.Array]]:
+    """The numbers of as many consecutive batches of queries as can share a scan, and their distinct terms."""
+    first, stop, held = 0, 0, pa.array([], pa.string())
+    for queries in batches:
+        own = _split_terms(queries["text"].combine_chunks())[0].unique()
+        together = pa.concat_arrays([held, own]).unique()
+        if stop > first and together.nbytes > most_bytes:
+            yield range(first, stop), held
+            first, together = stop, own
+        stop, held = stop + 1, together
+    yield range(first, stop), held
+
+
+def _scan(docs: DataFrame, terms: pa.Array, scoring: Bm25) -> _Corpus:
+    vocabulary = docs.sparkSession.sparkContext.broadcast(terms)
     vectors = materialize(_term_vectors(docs, vocabulary))
+    vocabulary.unpersist()
 
     n_docs, total_length = vectors.selectExpr("count_if(length > 0)", "greatest(sum(length), 1)").first()
     frequencies = vectors.select(F.explode("terms").alias("term")).groupBy("term").count()
     weighted = frequencies.withColumn("weight", scoring.weight(F.col("count"), n_docs)).toArrow()
     commonest_first = weighted.sort_by([("count", "descending"), ("term", "ascending")])
-    rarity, weights = np.full(len(coded.dictionary), -1), np.zeros(len(coded.dictionary), np.int64)
+    rarity, weights = np.full(len(terms), -1, np.int32), np.zeros(len(terms), np.int64)
     rarity[commonest_first["term"].to_numpy()] = np.arange(len(commonest_first))
     weights[commonest_first["term"].to_numpy()] = commonest_first["weight"].to_numpy()
-
-    numbered = _TermCounts(rarity[asked.terms], asked.counts * weights[asked.terms], asked.offsets)
-    shared = context.broadcast((queries["query"].combine_chunks(), numbered, rarity))
     normed = vectors.withColumn("norm", scoring.norm(F.col("length"), n_docs, total_length)).where("size(terms) > 0")
-    candidates = normed.mapInArrow(
+    return _Corpus(normed, terms, rarity, weights)
+
+
+def _best_documents(corpus: _Corpus, queries: pa.Table, top: int, scoring: Bm25, block_size: int) -> DataFrame:
+    """Per ``query`` of a batch that finds anything, its ``results``."""
+    words, word_offsets = _split_terms(queries["text"].combine_chunks())
+    asked = _count_terms(pc.index_in(words, corpus.terms), word_offsets)
+    rarity = np.full_like(corpus.rarity, -1)
+    rarity[asked.terms] = corpus.rarity[asked.terms]
+    numbered = _TermCounts(rarity[asked.terms], asked.counts * corpus.weights[asked.terms], asked.offsets)
+    shared = corpus.vectors.sparkSession.sparkContext.broadcast((queries["query"].combine_chunks(), numbered, rarity))
+    candidates = corpus.vectors.mapInArrow(
         partial(_search_shards, shared=shared, top=top, scoring=scoring, block_size=block_size),
-        f"query binary, doc_id {docs.schema['doc_id'].dataType.simpleString()}, score long",
+        f"query binary, doc_id {corpus.vectors.schema['doc_id'].dataType.simpleString()}, score long",
     )
     merged = _ranked(_ranked(candidates, top, F.pmod(F.xxhash64("doc_id"), _MERGE_WAYS)), top)
-    return merged.groupBy("query").agg(F.collect_list(F.struct("rank", "doc_id", "score")).alias("results"))
+    results = F.collect_list(F.struct("rank", "doc_id", "score")).alias("results")
+    best = materialize(merged.groupBy("query").agg(results))
+    shared.unpersist()
+    return best
 
 
 def _ranked(candidates: DataFrame, top: int, *within: Column) -> DataFrame:
@@ -154,13 +203,19 @@ def _count_terms(numbers: pa.Array, offsets: np.ndarray) -> _TermCounts:
 def _term_vectors(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
     """Per document: its ``length`` in terms, and its ``terms`` of the vocabulary with their ``counts``."""
 
-    def count(texts: pa.Array) -> dict:
+    def count(known: pd.Index, texts: pa.Array) -> dict:
         words, offsets = _split_terms(texts)
-        held = _count_terms(pc.index_in(words, vocabulary.value), offsets)
+        coded = words.dictionary_encode()
+        numbers = known.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False))
+        held = _count_terms(pa.array(numbers, mask=numbers < 0).take(coded.indices), offsets)
         terms, counts = as_lists(held.terms, held.offsets), as_lists(held.counts.astype(np.int32), held.offsets)
         return {"length": np.diff(offsets), "terms": terms, "counts": counts}
 
-    return map_texts(docs, "length long, terms array<int>, counts array<int>", lambda: count).drop("text")
+    def new_counter() -> TextWorker:
+        # The index keeps its hash table, which Arrow's own lookup would build anew for every slice of texts.
+        return partial(count, pd.Index(vocabulary.value.to_numpy(zero_copy_only=False), dtype=object))
+
+    return map_texts(docs, "length long, terms array<int>, counts array<int>", new_counter).drop("text")
 
 
 def _search_shards(
@@ -170,10 +225,13 @@ def _search_shards(
     keys, queries, rarity = shared.value
     best = np.zeros((len(keys), top), np.int64)
     for shard in _shards(batches):
-        docs = pc.list_parent_indices(shard["terms"]).to_numpy()
-        counts = shard["counts"].flatten().to_numpy().astype(np.int64)
+        terms = rarity[shard["terms"].flatten().to_numpy()]
+        if not (is_asked := terms >= 0).any():
+            continue
+        docs = pc.list_parent_indices(shard["terms"]).to_numpy()[is_asked]
+        counts = shard["counts"].flatten().to_numpy()[is_asked].astype(np.int64)
         impacts = scoring.impacts(counts, shard["norm"].to_numpy()[docs])
-        index = BlockedIndex(docs, rarity[shard["terms"].flatten().to_numpy()], impacts, block_size)
+        index = BlockedIndex(docs, terms[is_asked], impacts, block_size)
         results = []
         for query in range(len(keys)):
             own = slice(queries.offsets[query], queries.offsets[query + 1])

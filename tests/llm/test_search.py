@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from servewatch.llm import posting_blocks
 from servewatch.llm.posting_blocks import BlockedIndex
@@ -71,6 +72,18 @@ def test_results_match_brute_force_with_a_third_of_the_texts_equal(strained, top
     assert found == Counter(brute_force.search(rows, items, top, k1, b))
 
 
+@pytest.mark.parametrize(("options", "is_one_scan"), [({}, True), ({"vocabulary_bytes": 40}, False)])
+def test_batches_of_queries_share_a_scan_while_their_terms_fit(spark, options, is_one_scan):
+    rows = [(n, f"t{n % 17} t{n % 5} t{n % 5} other{n}") for n in range(60)]
+    items = [(n, f"t{n} t{n // 2}") for n in range(9)] + [(9, "unknown"), (10, None)]
+    n_read = spark.sparkContext.accumulator(0)
+    docs = frame(spark, rows).withColumn("text", F.udf(lambda text: n_read.add(1) or text)("text"))
+    found = search(docs, frame(spark, items, ITEMS), batch_bytes=70, **options)
+    expected = Counter(brute_force.search(rows, items))
+    assert Counter(map(tuple, found.select("item_id", "rank", "doc_id", "score").collect())) == expected
+    assert (n_read.value == len(rows)) == is_one_scan
+
+
 def test_a_later_shard_can_win_a_tie_and_null_ids_lose_it(spark):
     docs = spark.range(40_000, numPartitions=1).selectExpr("nullif(40000 - id, 2) AS doc_id", "string(id % 2) AS text")
     found = search(docs, frame(spark, [(1, "0")], ITEMS), top=3)
