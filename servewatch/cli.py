@@ -139,6 +139,11 @@ def _compact(options: argparse.Namespace) -> None:
     compact_archive(read_archive(build_session(), options.archive, options.start, options.end), options.output)
 
 
+def _adopt(options: argparse.Namespace) -> None:
+    """Give a catalog to an archive that was written without one, leaving its files as they are."""
+    BatchCatalog(build_session(), options.archive).adopt()
+
+
 def _append(options: argparse.Namespace) -> None:
     """Add predictions to an archive with a catalog, once per label."""
     predictions = build_session().read.schema(schemas.PREDICTION_ARCHIVE).parquet(options.predictions)
@@ -203,6 +208,8 @@ def _open_project(spark: SparkSession, options: argparse.Namespace) -> Monitor:
     monitor = Monitor(spark, options.root, options.project, settings)
     if options.records is not None:
         monitor.endpoints.seed(spark.read.schema(schemas.ENDPOINT_RECORDS).parquet(options.records))
+    if options.adopt_archive:
+        monitor.catalog.adopt()
     return monitor
 
 
@@ -233,6 +240,7 @@ def _parser() -> argparse.ArgumentParser:
         feed.add_argument("--format", default="parquet", help=f'format of the files; "{_LOG_FORMAT}" for plain logs')
         feed.add_argument("--source", help="name under which each offset is taken once; by default the kind of input")
         feed.add_argument("--records", help="endpoint records to start a new project from")
+        feed.add_argument("--adopt-archive", action="store_true", help="go on with an archive that has no catalog")
         for number in ("window-seconds", "period-seconds", "sample-every", "batch-rows", "batch-seconds"):
             feed.add_argument(f"--{number}", type=int, help="setting of a new project")
         for switch in ("keep-batches-open", "mixed-values"):
@@ -250,6 +258,7 @@ def _parser() -> argparse.ArgumentParser:
     ):
         reader.add_argument("--start", type=_time, help="first batch time to read (ISO 8601, UTC by default)")
         reader.add_argument("--end", type=_time, help="first batch time not to read")
+    add("adopt", _adopt, "archive")
     add("append", _append, "predictions", "archive", "label")
     expire = add("expire", _expire, "archive", "label")
     expire.add_argument("--before", type=_time, required=True, help="first batch time to keep")

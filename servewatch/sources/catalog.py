@@ -34,6 +34,14 @@ class BatchCatalog:
         """Whether the archive has a catalog."""
         return self.table.manifest.exists()
 
+    def adopt(self) -> None:
+        """Gives a catalog to an archive of plain ``endpoint_id=…/batch_timestamp=…`` folders, unless it has one.
+
+        It can then be appended to, expired and followed. Of its files only ``event_time`` is read, once, and none is
+        moved or rewritten. Anything visible that is not such a folder raises an error, and nothing changes.
+        """
+        self.table.adopt(["event_time"])
+
     def read(self, as_of: str | None = None) -> DataFrame:
         """The batches held now, or after the change labelled ``as_of``. A missing archive has none.
 

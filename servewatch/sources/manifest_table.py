@@ -11,13 +11,14 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from servewatch.functions import exprs, literal
 from servewatch.runtime import filesystem
 from servewatch.runtime.workspace import materialize, scratch_space
 from servewatch.scaling.joins import lookup_join
 from servewatch.sources.manifest import MANIFEST, Manifest, Part
+from servewatch.sources.plain_folders import find_folders
 from servewatch.sources.tables import (
     INDEX,
     Staged,
@@ -28,6 +29,7 @@ from servewatch.sources.tables import (
     read_wanted,
     stage,
 )
+from servewatch.sources.task_reads import read_in_tasks
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -37,6 +39,9 @@ MERGE_WAYS = 4
 # Commits that supersede others are hidden from plain Parquet readers, which would find their rows twice.
 _COMPACTED = "_compacted"
 
+# The label of the rows that a table had before it had a manifest.
+ADOPTED = "adopted"
+
 
 class ManifestTable:
     """Appends are folders ``commit=<label>``, and rows belong to the table exactly while its manifest lists them.
@@ -69,9 +74,26 @@ class ManifestTable:
         """Stores an empty table, unless there is one."""
         if not self.manifest.exists():
             if filesystem.count(self.spark, f"{filesystem.escape_glob(self.path)}/[^_.]*"):
-                raise FileExistsError(f"{self.path} holds files that a new manifest would hide")
+                raise FileExistsError(f"{self.path} holds files that a new manifest would hide; adopt them first")
             self.manifest.start(self.schema)
 
+    def adopt(self, columns: Sequence[str]) -> None:
+        """Starts the table, unless it has a manifest, with the partition folders that lie in its path already.
+
+        They become the append ``ADOPTED``, all at once, and stay as and where they are. Only the ``columns`` that the
+        position and the figures need are read. Whatever wrote them must have stopped.
+        """
+        if self.manifest.exists():
+            return
+        if not filesystem.exists(self.spark, self.path):
+            raise FileNotFoundError(self.path)
+        keys = [self.schema[name] for name in self.partition_by]
+        needed = StructType([StructField("folder", StringType()), *keys, *(self.schema[name] for name in columns)])
+        with scratch_space(self.spark):
+            rows = read_in_tasks(self.path, needed, find_folders(self.spark, self.path, keys), self.partition_by)
+            parts = self._new_part(self._summed_up(rows, ADOPTED, "", "folder"), replaced=[])
+        self.manifest.start(self.schema, ADOPTED, [part._replace(n_commits=1) for part in parts])
+
     def has(self, label: str) -> bool:
         """Whether the change with this label is complete."""
         return self.manifest.has(label)
@@ -119,7 +141,7 @@ class ManifestTable:
 
     def drop(self, label: str, choose: Step, low: int | None = None, high: int | None = None) -> None:
         """Takes the chosen folders that reach from ``low`` to ``high`` out of the table, once per label."""
-        if self._is_append(label):
+        if label == ADOPTED or self._is_append(label):
             raise ValueError(f"{label} is the label of an append")
         while not self.has(label):
             parts = self.parts(low, high)
@@ -157,18 +179,25 @@ class ManifestTable:
 
     def retired(self) -> DataFrame:
         """Like ``index``, for the folders that have left the table. No new reader opens their files."""
-        newest, root = self.manifest.read(), filesystem.escape_glob(self.path)
+        newest = self.manifest.read()
+        if newest.number < 0:
+            return self.index([])
+        once_held = self.index(self.manifest.first_parts()).unionByName(self._committed(newest.number))
+        return lookup_join(once_held, self.index(newest.parts).select("folder"), ["folder"], "left_anti")
+
+    def _committed(self, last_version: int) -> DataFrame:
+        """The index rows of all commits, as they were written."""
+        root = filesystem.escape_glob(self.path)
         patterns = (f"{root}/commit=*/{INDEX}", f"{root}/{_COMPACTED}/commit=*/{INDEX}")
         indexes = [pattern for pattern in patterns if filesystem.count(self.spark, pattern)]
-        if newest.number < 0 or not indexes:
+        if not indexes:
             return self.index([])
         # A commit that is in no version so far has not left the table: it may be about to enter it.
         versions = self.spark.read.schema("parts array<struct<folder: string>>").json(self.manifest.versions.folder)
-        so_far = versions.where(f"bigint(substring_index(_metadata.file_name, '.', 1)) <= {newest.number}")
+        so_far = versions.where(f"bigint(substring_index(_metadata.file_name, '.', 1)) <= {last_version}")
         entered = so_far.selectExpr("explode(parts.folder) AS part").selectExpr(f"replace(part, '/{INDEX}') AS home")
         written = self.spark.read.schema(self._index_schema).parquet(*indexes)
-        once_held = lookup_join(written, entered.distinct(), ["home"], "left_semi", spread_by=["folder"])
-        return lookup_join(once_held, self.index(newest.parts).select("folder"), ["folder"], "left_anti")
+        return lookup_join(written, entered.distinct(), ["home"], "left_semi", spread_by=["folder"])
 
     def _is_append(self, label: str) -> bool:
         return filesystem.exists(self.spark, f"{self.path}/commit={checked_label(label)}")
@@ -222,14 +251,16 @@ class ManifestTable:
         return None if low is None else (low, high)
 
     def _index_of(self, rows: DataFrame, label: str, home: str) -> DataFrame:
+        columns = [self.schema[name] for name in self.partition_by]
+        return self._summed_up(rows, label, home).selectExpr("*", f"{folder_below('home', columns)} AS folder")
+
+    def _summed_up(self, rows: DataFrame, label: str, home: str, *further_keys: str) -> DataFrame:
         span = {"low": f"bigint(min({self.position}))", "high": f"bigint(max({self.position}))"}
         figures = {"row_count": "count(*)", **span, **self.figures}
-        columns = [self.schema[name] for name in self.partition_by]
         return (
-            rows.groupBy(*self.partition_by)
+            rows.groupBy(*self.partition_by, *further_keys)
             .agg(*exprs(*(f"{figure} AS {name}" for name, figure in figures.items())))
             .selectExpr("*", f"{literal(label)} AS commit", f"{literal(home)} AS home", "true AS is_whole")
-            .selectExpr("*", f"{folder_below('home', columns)} AS folder")
         )
 
     @cached_property

@@ -46,7 +46,7 @@ DEFAULT_BYTES_PER_BUCKET = 32 * 2**20
 
 # In the name of a partition folder: the characters that are written as %XX, and what stands for null or empty text.
 _ESCAPED = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Staged(NamedTuple):
@@ -127,7 +127,7 @@ def folder_below(home: str, columns: Sequence[StructField]) -> str:
         escaped = f"IF(c RLIKE {literal(_ESCAPED)}, concat('%', lpad(hex(c), 2, '0')), c)"
         pieces = f"split({_as_folder_value(column)}, {literal(f'(?={_ESCAPED})|(?<={_ESCAPED})')})"
         value = f"nullif(array_join(transform({pieces}, c -> {escaped}), ''), '')"
-        names.append(f"concat('{column.name}=', coalesce({value}, '{_NO_VALUE}'))")
+        names.append(f"concat('{column.name}=', coalesce({value}, '{NO_VALUE}'))")
     return f"concat_ws('/', {', '.join(names)})"
 
 
@@ -137,7 +137,7 @@ def read_partitions(path: str, schema: StructType | str, chosen: DataFrame, part
     folders = [row.folder for row in chosen.select("folder").take(_most_listed(spark) + 1)]
     if len(folders) > _most_listed(spark):
         return read_in_tasks(path, as_struct(schema), chosen, partition_by)
-    return _read_folders(spark, path, schema, folders)
+    return _read_folders(spark, path, schema, partition_by, folders)
 
 
 def read_wanted(path: str, schema: StructType | str, index: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -165,12 +165,13 @@ def read_wanted(path: str, schema: StructType | str, index: DataFrame, partition
     folders = [commit.home for commit in commits if commit.whole]
     if by_name:
         folders += [row.folder for row in wanted_in(by_name).select("folder").collect()]
-    rows = _read_folders(spark, path, schema, folders)
+    rows = _read_folders(spark, path, schema, partition_by, folders)
     if rest:
         labelled = StructType([*as_struct(schema), StructField("commit", StringType())])
-        candidates = _read_folders(spark, path, labelled, [commit.home for commit in rest]).fillna("", ["commit"])
-        key = ["commit", *partition_by]
-        rows = rows.unionByName(lookup_join(candidates, wanted_in(rest).select(*key), key, "left_semi").drop("commit"))
+        candidates = _read_folders(spark, path, labelled, partition_by, [commit.home for commit in rest])
+        wanted = wanted_in(rest).selectExpr("substring_index(home, '=', -1) AS commit", *partition_by)
+        found = lookup_join(candidates.fillna("", ["commit"]), wanted, wanted.columns, "left_semi")
+        rows = rows.unionByName(found.drop("commit"))
     return rows
 
 
@@ -389,12 +390,18 @@ def _most_listed(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_LISTED_FOLDERS, str(DEFAULT_MAX_LISTED_FOLDERS)))
 
 
-def _read_folders(spark: SparkSession, path: str, schema: StructType | str, folders: Iterable[str]) -> DataFrame:
-    """Some folders below ``path``. Those whose commits lie side by side are one scan."""
-    schema, scans = as_struct(schema), []
-    for above, together in groupby(sorted(folders), lambda folder: folder.rpartition("commit=")[0]):
+def _read_folders(
+    spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str], folders: Iterable[str]
+) -> DataFrame:
+    """Some folders below ``path``. Those whose commits lie side by side are one scan.
+
+    The empty name stands for all partitions that lie in ``path`` itself, and not in a commit.
+    """
+    schema, root, scans = as_struct(schema), filesystem.escape_glob(path), []
+    for (above, _), together in groupby(sorted(folders), lambda folder: folder.rpartition("commit=")[:2]):
         reader = spark.read.schema(schema).options(basePath=f"{path}/{above}", **FOLDER_TIME_ZONE)
-        scan = reader.parquet(*(filesystem.escape_glob(f"{path}/{folder}") for folder in together))
+        patterns = (filesystem.escape_glob(folder) or f"{partition_by[0]}=*" for folder in together)
+        scan = reader.parquet(*(f"{root}/{pattern}" for pattern in patterns))
         scans.append(scan.selectExpr(*map(quoted, schema.names)))
     return reduce(DataFrame.union, scans) if scans else empty_table(spark, schema)
 

@@ -57,7 +57,7 @@ class FolderReader:
 
 
 def read_in_tasks(path: str, schema: StructType, chosen: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """The partitions named by any number of rows of an index."""
-    reader = FolderReader(chosen.sparkSession, path, schema, partition_by)
+    """The partitions named by any number of rows of an index. The ``schema`` may ask for each row's ``folder``."""
+    reader = FolderReader(chosen.sparkSession, path, schema, ["folder", *partition_by])
     shares = chosen.select("folder", *partition_by).repartition(shuffle_partitions(chosen.sparkSession), "folder")
     return shares.mapInArrow(lambda batches: reader.read(row for rows in batches for row in rows.to_pylist()), schema)

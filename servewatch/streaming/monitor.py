@@ -34,7 +34,7 @@ from servewatch.sources.intake import IntakeLedger, SourceFile, list_files
 from servewatch.sources.journal import Journal
 from servewatch.sources.manifest_table import ManifestTable
 from servewatch.sources.messages import decode_messages
-from servewatch.sources.tables import AppendTable, Staged, checked_label
+from servewatch.sources.tables import AppendTable, Staged, as_struct, checked_label
 from servewatch.streaming.open_batches import OpenBatches
 from servewatch.streaming.replay import replay
 from servewatch.streaming.runner import for_each_batch, stream_session
@@ -73,8 +73,8 @@ class Monitor:
             partition_by=["record_type", "event_date"],
             optional=schemas.OPTIONAL_COLUMNS,
         )
-        archived = f"{self._schemas.archive}, {schemas.LOG_LINE}, batch_no bigint"
-        self.catalog = BatchCatalog(spark, f"{folder}/archive", archived)
+        self._archived = f"{self._schemas.archive}, {schemas.LOG_LINE}, batch_no bigint"
+        self.catalog = BatchCatalog(spark, f"{folder}/archive", self._archived)
         self.archive = self.catalog.table
         self.rejects = AppendTable(spark, f"{folder}/rejects", f"{schemas.REJECTS}, {schemas.LOG_LINE}")
         self.batches = OpenBatches(spark, f"{folder}/batches", self.archive, settings.batches)
@@ -181,6 +181,8 @@ class Monitor:
 
     def _open(self, source: str) -> IntakeLedger:
         """Readies the project for a job that feeds it."""
+        if lacking := [field.name for field in as_struct(self._archived) if field not in self.archive.schema]:
+            raise ValueError(f"{self.archive.path} was not started by a monitor and cannot hold {', '.join(lacking)}")
         self.settings.store(self.spark, self.folder)
         if self.settings.write_archive:
             self.archive.start()
