@@ -76,7 +76,7 @@ def _monitor(options: argparse.Namespace) -> None:
     spark = fork_session(build_session(), {BYTES_PER_MICRO_BATCH: str(options.max_bytes)})
     monitor = _open_project(spark, options)
     if options.format == _LOG_FORMAT:
-        _keep_running(monitor.stream_logs(options.inbox, options.source or LOGS), options.every)
+        _keep_running(monitor.stream_logs(options.inbox, options.source or LOGS, options.growing), options.every)
         return
     reader = file_stream(stream_session(spark), schemas.RAW_MESSAGES).format(options.format)
     messages = reader.option("maxBytesPerTrigger", options.max_bytes).load(options.inbox)
@@ -87,7 +87,7 @@ def _backfill(options: argparse.Namespace) -> None:
     """Add stored inference events, raw messages or JSON-lines logs to a project's tables."""
     monitor = _open_project(build_session(), options)
     if options.format == _LOG_FORMAT:
-        monitor.backfill_logs(options.events, options.before, options.source or LOGS)
+        monitor.backfill_logs(options.events, options.before, options.source or LOGS, options.growing)
     else:
         monitor.backfill_files(options.events, MESSAGES if options.messages else EVENTS, options.format, options.source)
 
@@ -102,6 +102,11 @@ def _compact_series(options: argparse.Namespace) -> None:
     Monitor(build_session(), options.root, options.project).compact_series(options.start, options.end)
 
 
+def _expire_series(options: argparse.Namespace) -> None:
+    """Take old days out of a project's metric series."""
+    Monitor(build_session(), options.root, options.project).expire_series(options.before, options.label)
+
+
 def _retired(options: argparse.Namespace) -> None:
     """List the folders of a project that no reader needs any more."""
     _hand_over(Monitor(build_session(), options.root, options.project).retired_folders(), options.result)
@@ -196,6 +201,8 @@ def _open_project(spark: SparkSession, options: argparse.Namespace) -> Monitor:
     def amended(values: object, **given: object) -> object:
         return replace(values, **{name: value for name, value in given.items() if value is not None})
 
+    if options.growing and options.format != _LOG_FORMAT:
+        raise ValueError(f"only logs can grow; give --format {_LOG_FORMAT}")
     stored = MonitorSettings.of_project(spark, f"{options.root}/{options.project}")
     settings = amended(
         stored,
@@ -238,6 +245,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--before", help="first name of a log not to take")
     for feed in (monitor, backfill):
         feed.add_argument("--format", default="parquet", help=f'format of the files; "{_LOG_FORMAT}" for plain logs')
+        feed.add_argument("--growing", action="store_true", help="the logs are still being written")
         feed.add_argument("--source", help="name under which each offset is taken once; by default the kind of input")
         feed.add_argument("--records", help="endpoint records to start a new project from")
         feed.add_argument("--adopt-archive", action="store_true", help="go on with an archive that has no catalog")
@@ -250,6 +258,8 @@ def _parser() -> argparse.ArgumentParser:
     series = add("compact-series", _compact_series, "root", "project")
     series.add_argument("--start", type=date.fromisoformat, help="first UTC day to compact")
     series.add_argument("--end", type=date.fromisoformat, help="first UTC day not to compact")
+    old_series = add("expire-series", _expire_series, "root", "project", "label")
+    old_series.add_argument("--before", type=date.fromisoformat, required=True, help="first UTC day to keep")
     profile = add("profile-values", _profile_values, "archive")
     for reader in (
         add("batch-drift", _batch_drift, "archive", "baselines", "output"),

@@ -106,7 +106,8 @@ class IntakeLedger:
         Rows that are equal in ``seq``, and in ``item`` if they have one, count as copies. One of them is returned, and
         always the same one if they differ.
         """
-        (low, high), repeated = run_together(rows.sparkSession, lambda: offset_range(rows), lambda: self._repeated(rows))
+        spark = rows.sparkSession
+        (low, high), repeated = run_together(spark, lambda: offset_range(rows), lambda: self._repeated(rows))
         if low is None:
             return None
         new = rows if repeated is None else materialize(_without_copies(rows, repeated))

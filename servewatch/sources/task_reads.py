@@ -22,17 +22,22 @@ ROWS_PER_ARROW_BATCH = 10_000
 IN_MICROS = {"coerce_int96_timestamp_unit": "us"}
 
 
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system for a URI as Spark writes it, and the path in it."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 class FolderReader:
     """Reads the columns of ``schema`` from folders of the table at ``path``. It is made to be sent to tasks."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]):
-        self._uri = filesystem.to_uri(spark, path).replace("s3a://", "s3://", 1)
+        self._uri = filesystem.to_uri(spark, path)
         self._schema = to_arrow_schema(schema)
         self._partition_by = partition_by
 
     def connect(self) -> tuple[fs.FileSystem, str]:
         """The file system, and the table's path in it."""
-        return fs.FileSystem.from_uri(self._uri)
+        return locate(self._uri)
 
     def read(self, entries: Iterable[dict]) -> Iterator[pa.RecordBatch]:
         """The rows of each entry's ``folder``, with its partition values. Columns that a file lacks are null."""

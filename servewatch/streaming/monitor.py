@@ -24,12 +24,14 @@ from servewatch.operators.events import checked_requests, rejected_events
 from servewatch.operators.naming import resolve_feature_names
 from servewatch.operators.series import to_series
 from servewatch.operators.values import with_typed_values
+from servewatch.runtime import filesystem
 from servewatch.runtime.session import run_together
 from servewatch.runtime.workspace import materialize, scratch_space
 from servewatch.scaling.running import OrderedScan
-from servewatch.sources import event_logs
+from servewatch.sources import event_logs, growing_logs
 from servewatch.sources.catalog import BatchCatalog
 from servewatch.sources.endpoint_table import EndpointTable
+from servewatch.sources.growing_logs import GrowingLogLedger, Stretch
 from servewatch.sources.intake import IntakeLedger, SourceFile, list_files
 from servewatch.sources.journal import Journal
 from servewatch.sources.manifest_table import ManifestTable
@@ -37,18 +39,21 @@ from servewatch.sources.messages import decode_messages
 from servewatch.sources.tables import AppendTable, Staged, as_struct, checked_label
 from servewatch.streaming.open_batches import OpenBatches
 from servewatch.streaming.replay import replay
-from servewatch.streaming.runner import for_each_batch, stream_session
+from servewatch.streaming.runner import for_each_batch, stream_session, triggers
 from servewatch.streaming.settings import MonitorSettings
 from servewatch.streaming.window_state import WindowState
 
 # The sources that are assumed for typed events, for messages and for logs.
 EVENTS, MESSAGES, LOGS = "inference_events", "raw_messages", "event_logs"
 
+# The two ways in which the logs of a source can be taken.
+_AS_WHOLE_FILES, _AS_THEY_GROW = "as whole files", "as they grow"
+
 _IS_THROUGHPUT = "record_type = 'base_metrics' AND name = 'predictions_per_second_count_1s'"
 SERIES_TOTALS = {"series_rows": "count(*)", "throughput_sum": f"sum(bigint(IF({_IS_THROUGHPUT}, value, 0)))"}
 
-# Given a source's ledger: the files that a step takes whole, and the rows that it is offered.
-_Offer = Callable[[IntakeLedger], tuple[Sequence[SourceFile], DataFrame | None]]
+# Given a source's ledger: the files, or stretches of files, that a step takes, and the rows that it is offered.
+_Offer = Callable[[IntakeLedger], tuple[Sequence[SourceFile | Stretch], DataFrame | None]]
 
 
 class Monitor:
@@ -113,21 +118,30 @@ class Monitor:
 
         self._take("backfill", self._open(source or table), offer)
 
-    def backfill_logs(self, folder: str, before: str | None = None, source: str = LOGS) -> None:
+    def backfill_logs(self, folder: str, before: str | None = None, source: str = LOGS, growing: bool = False) -> None:
         """Takes the JSON-lines files under ``folder`` that no earlier job has, if their name is ``before`` this one.
 
         Each line is a message, and what stems from it is stored with its ``file_name`` and ``line_no``. New files
-        arrive in the order of their names. A file must be whole when it appears.
+        arrive in the order of their names. A file must be whole when it appears, unless the logs are ``growing``: then
+        each line is taken once its line feed is there. All jobs of a source must agree on that.
         """
         listing = event_logs.list_logs(self.spark, folder)
         with scratch_space(self.spark):
             chosen = listing if before is None else listing.where(F.col("name") < before)
-            self._take_logs("backfill", self._open(source), chosen)
+            self._take_logs("backfill", self._open_logs(source, growing), chosen)
+
+    def stream_logs(self, folder: str, source: str = LOGS, growing: bool = False) -> DataStreamWriter:
+        """The streaming job that does the work of ``backfill_logs`` as files appear.
+
+        A file stream does not notice ``growing`` logs, so they are listed at every trigger, which needs an interval.
+        """
+        ledger, session = self._open_logs(source, growing), stream_session(self.spark)
+
+        def process(batch: DataFrame, _: str) -> None:
+            self._take_logs("stream", ledger, event_logs.list_logs(self.spark, folder) if growing else batch)
 
-    def stream_logs(self, folder: str, source: str = LOGS) -> DataStreamWriter:
-        """The streaming job that does the work of ``backfill_logs`` as files appear."""
-        ledger, listing = self._open(source), event_logs.stream_logs(stream_session(self.spark), folder)
-        return for_each_batch(listing, ledger.folder, lambda files, _: self._take_logs("stream", ledger, files))
+        stream = triggers(session) if growing else event_logs.stream_logs(session, folder)
+        return for_each_batch(stream, ledger.folder, process)
 
     def advance_clock(self, time: datetime) -> None:
         """Closes the open batches that a message received at ``time`` would close, for when all traffic has stopped."""
@@ -140,6 +154,14 @@ class Monitor:
         """Replaces the folders that the steps left for the days from ``start`` until before ``end`` by one commit."""
         self.series.compact(self._clustered, start and to_days(start), end and to_days(end) - 1)
 
+    def expire_series(self, before: date, label: str) -> None:
+        """Takes the UTC days ``before`` this one out of the series, once per label, without opening their files.
+
+        A late event still adds its points to such a day, until an expiry with another label.
+        """
+        if self.series.manifest.exists():
+            self.series.drop(label, lambda index: index.withColumn("is_wanted", F.lit(True)), high=to_days(before) - 1)
+
     def retired_folders(self) -> DataFrame:
         """The ``path`` of every folder whose rows expiry, compaction or a closing batch has made needless."""
         tables = (self.archive, self.series, self.windows.table, self.batches.held, self.batches.closed)
@@ -189,6 +211,15 @@ class Monitor:
         self._journal.recover()
         return IntakeLedger(self.spark, f"{self.folder}/sources/{checked_label(source)}")
 
+    def _open_logs(self, source: str, growing: bool) -> IntakeLedger:
+        """Whole and growing logs have different ledgers, so a change from one to the other would take lines twice."""
+        ledger, way = self._open(source), _AS_THEY_GROW if growing else _AS_WHOLE_FILES
+        has_whole_files = ledger.files.table.manifest.exists()
+        filesystem.write_text_once(self.spark, f"{ledger.folder}/taken", _AS_WHOLE_FILES if has_whole_files else way)
+        if (stored := filesystem.read_text(self.spark, f"{ledger.folder}/taken")) != way:
+            raise ValueError(f"the logs of {source} are taken {stored}")
+        return GrowingLogLedger(self.spark, ledger.folder) if growing else ledger
+
     def _checked(self, events: DataFrame) -> DataFrame:
         """A request row per event. A message without events still moves the clock, by a row with a null ``item``."""
         if "function_uri" in events.columns:
@@ -197,7 +228,8 @@ class Monitor:
         return requests if requests.isStreaming else materialize(requests)
 
     def _take_logs(self, way: str, ledger: IntakeLedger, listing: DataFrame) -> None:
-        offer = partial(event_logs.next_lines, materialize(listing, self.spark))
+        next_lines = growing_logs.next_lines if isinstance(ledger, GrowingLogLedger) else event_logs.next_lines
+        offer = partial(next_lines, materialize(listing, self.spark))
         while self._take(way, ledger, offer):
             pass
 

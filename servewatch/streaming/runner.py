@@ -29,6 +29,11 @@ def stream_session(spark: SparkSession) -> SparkSession:
     return fork_session(spark, {**unset, "spark.sql.shuffle.partitions": str(shuffle_partitions(spark))})
 
 
+def triggers(spark: SparkSession) -> DataFrame:
+    """A stream that has a micro-batch at every trigger, for a job that looks for its new input itself."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
+
 def for_each_batch(
     stream: DataFrame,
     folder: str,

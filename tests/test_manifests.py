@@ -7,6 +7,7 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from servewatch.cli import main
 from servewatch.operators.activity import ONE_SECOND
 from servewatch.runtime.session import fork_session
 from servewatch.sources import tables
@@ -117,6 +118,19 @@ def test_a_day_of_the_series_is_read_as_one_commit_after_compaction(spark, tmp_p
     assert snapshot(tmp_path) == written
 
 
+def test_old_days_leave_the_series_unopened_and_once_per_label(spark, tmp_path):
+    monitor = Monitor(spark, str(tmp_path), "shop", MonitorSettings(sample_every=1, write_archive=False))
+    expire = ["expire-series", str(tmp_path), "shop", "monday", "--before", "2025-03-10"]
+    main(expire)
+    monitor.backfill(frame(spark, "inference_events", [event(1, 0), event(2, 86_400)]))
+    spoil(tmp_path.glob("shop/series/**/event_date=2025-03-09/*.parquet"))
+    main(expire)
+    assert {Path(row.path).name for row in monitor.retired_folders().collect()} == {"event_date=2025-03-09"}
+    monitor.backfill(frame(spark, "inference_events", [event(3, 0)]))
+    main(expire)
+    assert rows_of(monitor.series.read().select("seq").distinct()) == [(2,), (3,)]
+
+
 def test_the_fiftieth_step_of_a_day_reads_about_as_much_window_state_as_the_fifth(spark, tmp_path):
     """Each step ends in the second that the next begins in, and has late events for the first second of all."""
     state, journal = WindowState(spark, f"{tmp_path}/windows", ONE_SECOND), Journal(spark, str(tmp_path))
