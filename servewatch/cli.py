@@ -76,7 +76,8 @@ def _monitor(options: argparse.Namespace) -> None:
     spark = fork_session(build_session(), {BYTES_PER_MICRO_BATCH: str(options.max_bytes)})
     monitor = _open_project(spark, options)
     if options.format == _LOG_FORMAT:
-        _keep_running(monitor.stream_logs(options.inbox, options.source or LOGS, options.growing), options.every)
+        logs = monitor.stream_logs(options.inbox, options.source or LOGS, options.growing, options.rotating)
+        _keep_running(logs, options.every)
         return
     reader = file_stream(stream_session(spark), schemas.RAW_MESSAGES).format(options.format)
     messages = reader.option("maxBytesPerTrigger", options.max_bytes).load(options.inbox)
@@ -87,7 +88,7 @@ def _backfill(options: argparse.Namespace) -> None:
     """Add stored inference events, raw messages or JSON-lines logs to a project's tables."""
     monitor = _open_project(build_session(), options)
     if options.format == _LOG_FORMAT:
-        monitor.backfill_logs(options.events, options.before, options.source or LOGS, options.growing)
+        monitor.backfill_logs(options.events, options.before, options.source or LOGS, options.growing, options.rotating)
     else:
         monitor.backfill_files(options.events, MESSAGES if options.messages else EVENTS, options.format, options.source)
 
@@ -201,7 +202,7 @@ def _open_project(spark: SparkSession, options: argparse.Namespace) -> Monitor:
     def amended(values: object, **given: object) -> object:
         return replace(values, **{name: value for name, value in given.items() if value is not None})
 
-    if options.growing and options.format != _LOG_FORMAT:
+    if (options.growing or options.rotating) and options.format != _LOG_FORMAT:
         raise ValueError(f"only logs can grow; give --format {_LOG_FORMAT}")
     stored = MonitorSettings.of_project(spark, f"{options.root}/{options.project}")
     settings = amended(
@@ -246,6 +247,7 @@ def _parser() -> argparse.ArgumentParser:
     for feed in (monitor, backfill):
         feed.add_argument("--format", default="parquet", help=f'format of the files; "{_LOG_FORMAT}" for plain logs')
         feed.add_argument("--growing", action="store_true", help="the logs are still being written")
+        feed.add_argument("--rotating", action="store_true", help="the logs also get renamed, truncated or compressed")
         feed.add_argument("--source", help="name under which each offset is taken once; by default the kind of input")
         feed.add_argument("--records", help="endpoint records to start a new project from")
         feed.add_argument("--adopt-archive", action="store_true", help="go on with an archive that has no catalog")

@@ -33,6 +33,9 @@ PIECE_BYTES = 32 * 2**20
 # A file that no longer begins with the same bytes has been replaced.
 _HEAD_BYTES = 1024
 
+# The lines of the pieces of numbered files, each with its place in its piece from 1.
+LINES = "file_no bigint, start bigint, place bigint, line binary"
+
 _COMPRESSED = re.compile(r"\.(bz2|deflate|gz|lz4|snappy|zst)$")
 _STRETCHES = "name string, uri string, start bigint, stop bigint, n_lines bigint, head binary"
 
@@ -111,22 +114,29 @@ def next_lines(listing: DataFrame, ledger: GrowingLogLedger) -> tuple[list[Stret
         .selectExpr("file_no", "uri", "start", f"least(stop, start + {PIECE_BYTES}) AS stop")
         .repartition(shuffle_partitions(spark), "file_no", "start")
     )
-    lines = materialize(pieces.mapInArrow(_read_pieces, "file_no bigint, start bigint, place bigint, line binary"))
+    n_lines, messages = as_messages(materialize(pieces.mapInArrow(_read_pieces, LINES)), files)
+    return [own._replace(n_lines=n_lines.get(number, own.n_lines)) for number, own in numbered.items()], messages
+
+
+def as_messages(lines: DataFrame, files: DataFrame) -> tuple[dict[int, int], DataFrame]:
+    """How many lines each file has now, if it gained any, and the ``LINES`` as messages.
+
+    ``files`` has the ``name`` of each ``file_no``, and the ``n_lines`` that it had before.
+    """
     sizes = lines.groupBy("file_no", "start").agg(*exprs("count(*) AS own"))
     so_far = "n_lines + sum(own) OVER (PARTITION BY file_no ORDER BY start) AS so_far"
     ends = materialize(sizes.join(files.select("file_no", "name", "n_lines"), "file_no").selectExpr("*", so_far))
-    for number, n_lines in ends.groupBy("file_no").max("so_far").collect():
-        numbered[number] = numbered[number]._replace(n_lines=n_lines)
+    n_lines = dict(ends.groupBy("file_no").max("so_far").collect())
     placed = lookup_join(lines, ends, ["file_no", "start"]).selectExpr("*", "so_far - own + place AS line_no")
     offset = f"shiftleft(file_no, {LINE_BITS}) + line_no AS seq"
-    return list(numbered.values()), placed.selectExpr(offset, "name AS file_name", "line_no", "string(line) AS payload")
+    return n_lines, placed.selectExpr(offset, "name AS file_name", "line_no", "string(line) AS payload")
 
 
 def lines_ending_in(file: pa.NativeFile, start: int, stop: int) -> pa.Array:
     """The whole lines whose line feed lies from byte ``start`` until before ``stop``, without it."""
     text = file.read_at(stop - start, start)
     if len(text) < stop - start:
-        raise OSError("a log has shrunk while it was read")
+        raise EOFError("a log has shrunk while it was read")
     if b"\n" not in text:
         return pa.array([], pa.binary())
     before = b""
@@ -139,13 +149,18 @@ def lines_ending_in(file: pa.NativeFile, start: int, stop: int) -> pa.Array:
     return pc.split_pattern(pa.array([text], pa.binary()), "\n").values[:-1]
 
 
+def placed_lines(file_no: int, start: int, lines: pa.Array) -> pa.RecordBatch:
+    """The lines of one piece as rows of ``LINES``."""
+    keys = {"file_no": np.full(len(lines), file_no, np.int64), "start": np.full(len(lines), start, np.int64)}
+    return pa.record_batch({**keys, "place": np.arange(1, len(lines) + 1), "line": lines})
+
+
 def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in (row for batch in batches for row in batch.to_pylist()):
         storage, path = locate(piece["uri"])
         with storage.open_input_file(path) as file:
             lines = lines_ending_in(file, piece["start"], piece["stop"])
-        keys = {name: np.full(len(lines), piece[name], np.int64) for name in ("file_no", "start")}
-        yield pa.record_batch({**keys, "place": np.arange(1, len(lines) + 1), "line": lines})
+        yield placed_lines(piece["file_no"], piece["start"], lines)
 
 
 def _look_at(uri: str) -> tuple[int, bytes]:

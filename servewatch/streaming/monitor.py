@@ -28,7 +28,7 @@ from servewatch.runtime import filesystem
 from servewatch.runtime.session import run_together
 from servewatch.runtime.workspace import materialize, scratch_space
 from servewatch.scaling.running import OrderedScan
-from servewatch.sources import event_logs, growing_logs
+from servewatch.sources import event_logs, growing_logs, rotated_logs
 from servewatch.sources.catalog import BatchCatalog
 from servewatch.sources.endpoint_table import EndpointTable
 from servewatch.sources.growing_logs import GrowingLogLedger, Stretch
@@ -36,6 +36,7 @@ from servewatch.sources.intake import IntakeLedger, SourceFile, list_files
 from servewatch.sources.journal import Journal
 from servewatch.sources.manifest_table import ManifestTable
 from servewatch.sources.messages import decode_messages
+from servewatch.sources.rotated_logs import RotatedLogLedger, Sighting
 from servewatch.sources.tables import AppendTable, Staged, as_struct, checked_label
 from servewatch.streaming.open_batches import OpenBatches
 from servewatch.streaming.replay import replay
@@ -46,14 +47,15 @@ from servewatch.streaming.window_state import WindowState
 # The sources that are assumed for typed events, for messages and for logs.
 EVENTS, MESSAGES, LOGS = "inference_events", "raw_messages", "event_logs"
 
-# The two ways in which the logs of a source can be taken.
-_AS_WHOLE_FILES, _AS_THEY_GROW = "as whole files", "as they grow"
+# The ways in which the logs of a source can be taken, by their ledger: what each is called, and how it finds lines.
+_WAY_NAMES = {IntakeLedger: "as whole files", GrowingLogLedger: "as they grow", RotatedLogLedger: "as they rotate"}
+_LINE_READERS = {IntakeLedger: event_logs, GrowingLogLedger: growing_logs, RotatedLogLedger: rotated_logs}
 
 _IS_THROUGHPUT = "record_type = 'base_metrics' AND name = 'predictions_per_second_count_1s'"
 SERIES_TOTALS = {"series_rows": "count(*)", "throughput_sum": f"sum(bigint(IF({_IS_THROUGHPUT}, value, 0)))"}
 
 # Given a source's ledger: the files, or stretches of files, that a step takes, and the rows that it is offered.
-_Offer = Callable[[IntakeLedger], tuple[Sequence[SourceFile | Stretch], DataFrame | None]]
+_Offer = Callable[[IntakeLedger], tuple[Sequence[SourceFile | Stretch | Sighting], DataFrame | None]]
 
 
 class Monitor:
@@ -118,24 +120,30 @@ class Monitor:
 
         self._take("backfill", self._open(source or table), offer)
 
-    def backfill_logs(self, folder: str, before: str | None = None, source: str = LOGS, growing: bool = False) -> None:
+    def backfill_logs(
+        self, folder: str, before: str | None = None, source: str = LOGS, growing: bool = False, rotating: bool = False
+    ) -> None:
         """Takes the JSON-lines files under ``folder`` that no earlier job has, if their name is ``before`` this one.
 
         Each line is a message, and what stems from it is stored with its ``file_name`` and ``line_no``. New files
         arrive in the order of their names. A file must be whole when it appears, unless the logs are ``growing``: then
-        each line is taken once its line feed is there. All jobs of a source must agree on that.
+        each line is taken once its line feed is there. Logs that are ``rotating`` grow too, but are known by their
+        content and arrive in the order in which they were last written. All jobs of a source must agree on the way.
         """
         listing = event_logs.list_logs(self.spark, folder)
         with scratch_space(self.spark):
             chosen = listing if before is None else listing.where(F.col("name") < before)
-            self._take_logs("backfill", self._open_logs(source, growing), chosen)
+            self._take_logs("backfill", self._open_logs(source, growing, rotating), chosen)
 
-    def stream_logs(self, folder: str, source: str = LOGS, growing: bool = False) -> DataStreamWriter:
+    def stream_logs(
+        self, folder: str, source: str = LOGS, growing: bool = False, rotating: bool = False
+    ) -> DataStreamWriter:
         """The streaming job that does the work of ``backfill_logs`` as files appear.
 
-        A file stream does not notice ``growing`` logs, so they are listed at every trigger, which needs an interval.
+        A file stream does not notice that logs grow, so those are listed at every trigger, which needs an interval.
         """
-        ledger, session = self._open_logs(source, growing), stream_session(self.spark)
+        ledger, session = self._open_logs(source, growing, rotating), stream_session(self.spark)
+        growing = growing or rotating
 
         def process(batch: DataFrame, _: str) -> None:
             self._take_logs("stream", ledger, event_logs.list_logs(self.spark, folder) if growing else batch)
@@ -211,14 +219,15 @@ class Monitor:
         self._journal.recover()
         return IntakeLedger(self.spark, f"{self.folder}/sources/{checked_label(source)}")
 
-    def _open_logs(self, source: str, growing: bool) -> IntakeLedger:
-        """Whole and growing logs have different ledgers, so a change from one to the other would take lines twice."""
-        ledger, way = self._open(source), _AS_THEY_GROW if growing else _AS_WHOLE_FILES
-        has_whole_files = ledger.files.table.manifest.exists()
-        filesystem.write_text_once(self.spark, f"{ledger.folder}/taken", _AS_WHOLE_FILES if has_whole_files else way)
-        if (stored := filesystem.read_text(self.spark, f"{ledger.folder}/taken")) != way:
+    def _open_logs(self, source: str, growing: bool, rotating: bool) -> IntakeLedger:
+        """Each way of taking logs has its own ledger, so a change from one to another would take lines twice."""
+        ledger = self._open(source)
+        kind = RotatedLogLedger if rotating else GrowingLogLedger if growing else IntakeLedger
+        first_kind = IntakeLedger if ledger.files.table.manifest.exists() else kind
+        filesystem.write_text_once(self.spark, f"{ledger.folder}/taken", _WAY_NAMES[first_kind])
+        if (stored := filesystem.read_text(self.spark, f"{ledger.folder}/taken")) != _WAY_NAMES[kind]:
             raise ValueError(f"the logs of {source} are taken {stored}")
-        return GrowingLogLedger(self.spark, ledger.folder) if growing else ledger
+        return kind(self.spark, ledger.folder)
 
     def _checked(self, events: DataFrame) -> DataFrame:
         """A request row per event. A message without events still moves the clock, by a row with a null ``item``."""
@@ -228,8 +237,7 @@ class Monitor:
         return requests if requests.isStreaming else materialize(requests)
 
     def _take_logs(self, way: str, ledger: IntakeLedger, listing: DataFrame) -> None:
-        next_lines = growing_logs.next_lines if isinstance(ledger, GrowingLogLedger) else event_logs.next_lines
-        offer = partial(next_lines, materialize(listing, self.spark))
+        offer = partial(_LINE_READERS[type(ledger)].next_lines, materialize(listing, self.spark))
         while self._take(way, ledger, offer):
             pass
 
