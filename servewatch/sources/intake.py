@@ -4,6 +4,9 @@ A ledger has two levels. Files that were read whole are not opened again. Rows t
 a stream, are compared by offset, and only with the steps whose range of offsets overlaps theirs. As long as offsets
 ascend there is no such step, and no old key is read. Copies that come together are found by counting their offsets, so
 it does not matter whether a row that is delivered twice falls into one step or two.
+
+Offsets are counted and stored as the bits of 64-bit *words*. Neighbouring offsets are mostly read by one task, which
+folds them before the shuffle, so where they are dense a ledger shuffles, writes and broadcasts a row per 64 of them.
 """
 
 from collections.abc import Sequence
@@ -24,6 +27,8 @@ from servewatch.sources.tables import Staged, local_table
 
 _FILES = "name string, uri string, size bigint, modified bigint"
 
+_WORD, _BIT = "shiftright(seq, 6) AS word", "shiftleft(1L, int(seq & 63))"
+
 
 class SourceFile(NamedTuple):
     """A file of a source: the ``name`` by which it is recognised, where it is, its bytes and when it was written."""
@@ -87,14 +92,17 @@ class FileLedger:
 
 
 class IntakeLedger:
-    """The ``files`` and the ``offsets`` that were taken from one source. Rows with one ``seq`` are taken together."""
+    """The ``files`` and the ``offsets`` that were taken from one source. Rows with one ``seq`` are taken together.
+
+    An entry has the ``bits`` of one word and the greatest ``seq`` among them. Without bits it stands for that alone.
+    """
 
-    SCHEMA = "seq bigint"
+    SCHEMA = "seq bigint, bits bigint"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self.files = FileLedger(spark, folder)
-        self.offsets = ManifestTable(spark, f"{folder}/offsets", self.SCHEMA, position="seq")
+        self.offsets = ManifestTable(spark, f"{folder}/offsets", self.SCHEMA, position="seq", optional=["bits"])
 
     def last_offset(self) -> int | None:
         """The greatest offset so far."""
@@ -111,9 +119,10 @@ class IntakeLedger:
         if low is None:
             return None
         new = rows if repeated is None else materialize(_without_copies(rows, repeated))
-        if not self.offsets.parts(low, high):
+        end_of_word = high | 63
+        if not self.offsets.parts(low, end_of_word):
             return new
-        new = materialize(self._without(new, self.offsets.read(low, high)).select(*rows.columns))
+        new = materialize(self._without(new, self.offsets.read(low, end_of_word)).select(*rows.columns))
         return None if new.isEmpty() else new
 
     def stage(self, rows: DataFrame, label: str) -> Staged:
@@ -126,15 +135,19 @@ class IntakeLedger:
         self.offsets.tidy()
 
     def _entries(self, rows: DataFrame) -> DataFrame:
-        return rows.select("seq")
+        return rows.groupBy(*exprs(_WORD)).agg(*exprs("max(seq) AS seq", f"bit_or({_BIT}) AS bits"))
 
     def _repeated(self, rows: DataFrame) -> DataFrame | None:
-        """The offsets that have needless copies among the rows; None if there are none."""
-        repeated = rows.groupBy(*_event_key(rows)).count().where("count > 1").select("seq")
-        return None if repeated.isEmpty() else materialize(repeated.distinct())
+        """The offsets of the words that have more rows than bits, and so needless copies; None if there are none."""
+        words = rows.groupBy(*exprs(_WORD), *_event_key(rows)[1:])
+        crowded = words.agg(*exprs("count(*) AS n_rows", f"bit_or({_BIT}) AS bits")).where("n_rows > bit_count(bits)")
+        offsets = crowded.selectExpr("bits", "explode(sequence(word * 64, word * 64 + 63)) AS seq")
+        return None if crowded.isEmpty() else materialize(offsets.where(f"bits & {_BIT} != 0").select("seq").distinct())
 
     def _without(self, rows: DataFrame, taken: DataFrame) -> DataFrame:
-        return lookup_join(rows, taken, ["seq"], "left_anti")
+        words = taken.groupBy(*exprs(_WORD)).agg(*exprs(f"bit_or(coalesce(bits, {_BIT})) AS bits"))
+        paired = lookup_join(rows.selectExpr("struct(*) AS offered", "seq", _WORD), words, ["word"], "left")
+        return paired.where(f"coalesce(bits, 0) & {_BIT} = 0").select("offered.*")
 
 
 class CopyLedger(IntakeLedger):
