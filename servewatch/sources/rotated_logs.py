@@ -78,14 +78,14 @@ class SightingLedger:
         waits for the next, where it is compared with what was read.
         """
         turn = max((part.high for part in self.table.parts()), default=0) + 1
-        sightings, heads, room = [], defaultdict(list), bytes_per_micro_batch(self.spark)
+        sightings, gaining, room = [], defaultdict(list), bytes_per_micro_batch(self.spark)
         for file in sorted(self._recognised(listing, room).collect(), key=lambda file: (file.modified, file.name)):
-            sighting, alike = _sighting(file, turn), heads[file.first_line]
+            sighting, alike = _sighting(file, turn), gaining[file.first_line]
             room -= sighting.stop - sighting.start
-            if room < 0 or any(head.startswith(file.head) or file.head.startswith(head) for head in alike):
+            if room < 0 or any(_may_be_one_log(sighting, other) for other in alike):
                 break
             if sighting.stop > sighting.start:
-                alike.append(file.head)
+                alike.append(sighting)
             sightings.append(sighting)
         return sightings
 
@@ -163,6 +163,11 @@ def _sighting(file: Row, turn: int) -> Sighting:
     return listed._replace(head=file.head, stop=ahead.stop, tail=ahead.tail, size=file.size if ahead.is_all else None)
 
 
+def _may_be_one_log(one: Sighting, other: Sighting) -> bool:
+    begin_alike = one.head.startswith(other.head) or other.head.startswith(one.head)
+    return one.log is not None and (one.log == other.log or begin_alike)
+
+
 def _latest(sightings: DataFrame, *keys: str) -> DataFrame:
     newest = "max_by(struct(*), struct(turn, stop, modified, name)) AS last"
     return sightings.groupBy(*keys).agg(*exprs(newest)).select("last.*")

@@ -126,6 +126,14 @@ def test_logs_that_begin_alike_are_told_apart_by_how_they_go_on(strained, tmp_pa
     assert host.take() == [(f"{name}#1", *line) for name, lines in texts.items() for line in enumerate(lines, 1)]
 
 
+def test_only_one_file_goes_on_with_a_log_that_had_just_its_banner(host):
+    host.write("a", b"started\n")
+    assert host.take() == [("a#1", 1, "started")]
+    host.write("a", b"a\n")
+    host.write("b", b"started\nb\n")
+    assert host.take() == [("a#1", 2, "a"), ("b#1", 1, "started"), ("b#1", 2, "b")]
+
+
 def test_large_logs_are_shared_out_among_tasks_and_steps(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(rotated_logs, "PIECE_BYTES", 230)
     host = Host(fork_session(spark, {BYTES_PER_MICRO_BATCH: "5000"}), tmp_path)
