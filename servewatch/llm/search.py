@@ -6,7 +6,7 @@ beat from one shard to the next. No text and no posting is shuffled, only the be
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -41,6 +41,8 @@ _POSTINGS_PER_DOCUMENT = 64
 # The results of all tasks for one query are first merged in this many places.
 _MERGE_WAYS = 64
 
+_BLOCK_SIZE, _BATCH_BYTES, _VOCABULARY_BYTES = 16, 16 * 2**20, 32 * 2**20
+
 
 @dataclass(frozen=True)
 class Bm25:
@@ -80,6 +82,16 @@ class _TermCounts(NamedTuple):
     offsets: np.ndarray
 
 
+class TermVectors(NamedTuple):
+    """A ``table`` of ``doc_id``, ``length``, the numbers of the asked ``terms`` and their ``counts``, and the totals of
+    the whole corpus. Documents that hold none of the terms may be missing from the table.
+    """
+
+    table: DataFrame
+    n_docs: int
+    total_length: int
+
+
 class _Corpus(NamedTuple):
     """The term ``vectors`` of the documents and, for each of the ``terms``, its place by frequency and its weight.
 
@@ -97,9 +109,9 @@ def search(
     queries: DataFrame,
     top: int = 10,
     scoring: Bm25 = Bm25(),
-    block_size: int = 16,
-    batch_bytes: int = 16 * 2**20,
-    vocabulary_bytes: int = 32 * 2**20,
+    block_size: int = _BLOCK_SIZE,
+    batch_bytes: int = _BATCH_BYTES,
+    vocabulary_bytes: int = _VOCABULARY_BYTES,
 ) -> DataFrame:
     """Each row of ``queries`` once for each of the ``top`` documents for its ``text``, with their ``rank`` (from 1),
     ``doc_id`` and ``score``.
@@ -111,6 +123,21 @@ def search(
     text. All batches share one scan of the texts while their distinct terms fit ``vocabulary_bytes``, by default over
     two million terms, and further ones share another. Neither of these nor ``block_size`` changes the result.
     """
+    texts = docs.select("doc_id", "text")
+    return answer(queries, texts, _scan, top, scoring, block_size, batch_bytes, vocabulary_bytes)
+
+
+def answer(
+    queries: DataFrame,
+    source: DataFrame,
+    read_vectors: Callable[[DataFrame, pa.Array], TermVectors],
+    top: int,
+    scoring: Bm25,
+    block_size: int = _BLOCK_SIZE,
+    batch_bytes: int = _BATCH_BYTES,
+    vocabulary_bytes: int = _VOCABULARY_BYTES,
+) -> DataFrame:
+    """``search`` in any form of a corpus, given how to read the vectors of some distinct terms from that ``source``."""
     if top < 1 or block_size < 1:
         raise ValueError("top and block_size must be positive")
     key = F.unhex(F.sha2(whole_text(), 256))
@@ -122,12 +149,12 @@ def search(
         return asked.where(F.pmod(F.xxhash64("query"), n_batches) == number).toArrow()
 
     def answers(numbers: range, terms: pa.Array, rows: DataFrame) -> DataFrame:
-        corpus = _scan(rows, terms, scoring)
+        corpus = _weighed(read_vectors(rows, terms), terms, scoring)
         found = (_best_documents(corpus, batch(number), top, scoring, block_size) for number in numbers)
         return reduce(DataFrame.unionByName, found)
 
-    texts, scans = docs.select("doc_id", "text"), _vocabularies(map(batch, range(n_batches)), vocabulary_bytes)
-    found = reduce(DataFrame.unionByName, (run_in_steps(texts, partial(answers, *scan)) for scan in scans))
+    scans = _vocabularies(map(batch, range(n_batches)), vocabulary_bytes)
+    found = reduce(DataFrame.unionByName, (run_in_steps(source, partial(answers, *scan)) for scan in scans))
     name = unused_name()
     answered = with_looked_up(queries, key, found, lambda row: {name: row["results"]})
     return with_fields(answered, F.explode(name)).drop(name)
@@ -137,7 +164,7 @@ def _vocabularies(batches: Iterator[pa.Table], most_bytes: int) -> Iterator[tupl
     """The numbers of as many consecutive batches of queries as can share a scan, and their distinct terms."""
     first, stop, held = 0, 0, pa.array([], pa.string())
     for queries in batches:
-        own = _split_terms(queries["text"].combine_chunks())[0].unique()
+        own = split_terms(queries["text"].combine_chunks())[0].unique()
         together = pa.concat_arrays([held, own]).unique()
         if stop > first and together.nbytes > most_bytes:
             yield range(first, stop), held
@@ -146,12 +173,15 @@ def _vocabularies(batches: Iterator[pa.Table], most_bytes: int) -> Iterator[tupl
     yield range(first, stop), held
 
 
-def _scan(docs: DataFrame, terms: pa.Array, scoring: Bm25) -> _Corpus:
+def _scan(docs: DataFrame, terms: pa.Array) -> TermVectors:
     vocabulary = docs.sparkSession.sparkContext.broadcast(terms)
     vectors = materialize(_term_vectors(docs, vocabulary))
     vocabulary.unpersist()
+    return TermVectors(vectors, *vectors.selectExpr("count_if(length > 0)", "greatest(sum(length), 1)").first())
+
 
-    n_docs, total_length = vectors.selectExpr("count_if(length > 0)", "greatest(sum(length), 1)").first()
+def _weighed(counted: TermVectors, terms: pa.Array, scoring: Bm25) -> _Corpus:
+    vectors, n_docs, total_length = counted
     frequencies = vectors.select(F.explode("terms").alias("term")).groupBy("term").count()
     weighted = frequencies.withColumn("weight", scoring.weight(F.col("count"), n_docs)).toArrow()
     commonest_first = weighted.sort_by([("count", "descending"), ("term", "ascending")])
@@ -164,8 +194,8 @@ def _scan(docs: DataFrame, terms: pa.Array, scoring: Bm25) -> _Corpus:
 
 def _best_documents(corpus: _Corpus, queries: pa.Table, top: int, scoring: Bm25, block_size: int) -> DataFrame:
     """Per ``query`` of a batch that finds anything, its ``results``."""
-    words, word_offsets = _split_terms(queries["text"].combine_chunks())
-    asked = _count_terms(pc.index_in(words, corpus.terms), word_offsets)
+    words, word_offsets = split_terms(queries["text"].combine_chunks())
+    asked = count_terms(pc.index_in(words, corpus.terms), word_offsets)
     rarity = np.full_like(corpus.rarity, -1)
     rarity[asked.terms] = corpus.rarity[asked.terms]
     numbered = _TermCounts(rarity[asked.terms], asked.counts * corpus.weights[asked.terms], asked.offsets)
@@ -186,14 +216,14 @@ def _ranked(candidates: DataFrame, top: int, *within: Column) -> DataFrame:
     return candidates.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= top)
 
 
-def _split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The terms of all texts, and the offsets of each text's terms among them."""
     folding = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
     data, offsets = byte_view(texts)
     return split_words(from_bytes(data.tobytes().translate(folding), offsets))
 
 
-def _count_terms(numbers: pa.Array, offsets: np.ndarray) -> _TermCounts:
+def count_terms(numbers: pa.Array, offsets: np.ndarray) -> _TermCounts:
     """Counts the terms of each text by their ``numbers``, which are null for those that no query has."""
     texts = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[numbers.is_valid().to_numpy(zero_copy_only=False)]
     pairs, counts = np.unique(texts << 32 | numbers.drop_null().to_numpy(), return_counts=True)
@@ -204,10 +234,10 @@ def _term_vectors(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
     """Per document: its ``length`` in terms, and its ``terms`` of the vocabulary with their ``counts``."""
 
     def count(known: pd.Index, texts: pa.Array) -> dict:
-        words, offsets = _split_terms(texts)
+        words, offsets = split_terms(texts)
         coded = words.dictionary_encode()
         numbers = known.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False))
-        held = _count_terms(pa.array(numbers, mask=numbers < 0).take(coded.indices), offsets)
+        held = count_terms(pa.array(numbers, mask=numbers < 0).take(coded.indices), offsets)
         terms, counts = as_lists(held.terms, held.offsets), as_lists(held.counts.astype(np.int32), held.offsets)
         return {"length": np.diff(offsets), "terms": terms, "counts": counts}
 
