@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from servewatch.llm.batches import as_lists, byte_view, map_texts, mix, offsets_of, slices, split_words, whole_keys
-from servewatch.llm.columns import row_key, with_looked_up
+from servewatch.llm.columns import row_key, unused_name, with_looked_up
+from servewatch.llm.hash_set import HashSet
 from servewatch.llm.pivots import BITS, Pivots, cheapest_family_count, close_pairs
 from servewatch.llm.staging import run_in_steps
 from servewatch.runtime.workspace import materialize
@@ -50,11 +51,7 @@ def simhash_groups(
     """
 
     def grouped(rows: DataFrame) -> DataFrame:
-        keyed = with_fingerprints(rows, width, seed).select(row_key().alias("row"), "doc_id", "fingerprint")
-        members = materialize(keyed.groupBy("row", "doc_id", "fingerprint").count())
-        roots = fingerprint_components(members, max_distance, cell_rows)
-        placed = lookup_join(members, roots, ["fingerprint"], "left", spread_by=["row"])
-        placed = materialize(placed.withColumn("root", F.coalesce("root", "fingerprint")))
+        placed = _with_roots(_members(rows, width, seed), max_distance, cell_rows)
         groups = placed.groupBy("root").agg(F.min("doc_id").alias("least"), F.sum("count").alias("size"))
         return lookup_join(placed, groups, ["root"], spread_by=["row"]).select("row", "fingerprint", "least", "size")
 
@@ -64,6 +61,40 @@ def simhash_groups(
     return with_looked_up(docs, row_key(), run_in_steps(docs.select("doc_id", "text"), grouped), report)
 
 
+def drop_simhash_duplicates(
+    docs: DataFrame,
+    seen: DataFrame | None = None,
+    width: int = 3,
+    max_distance: int = 3,
+    seed: int = 42,
+    cell_rows: int = 1024,
+) -> DataFrame:
+    """Keeps the document with the least ``doc_id`` of each of the ``simhash_groups``, with all its columns.
+
+    ``seen`` has the ``fingerprint`` of earlier documents, from ``with_fingerprints`` with the same width and seed. A
+    group that links to any of them goes whole, so a new delivery is judged against a corpus without reading its texts.
+
+    A null id comes last, and a tie is settled by a hash of the text. Of rows equal in id and text, one stays at most.
+    Texts without words are one group. Texts that have no copy pass by the join with the dropped ones, unshuffled.
+    """
+
+    def judged(rows: DataFrame) -> DataFrame:
+        members = _members(rows, width, seed)
+        if seen is not None:
+            members = members.unionByName(seen.select("fingerprint").dropna().distinct(), allowMissingColumns=True)
+        placed = _with_roots(members, max_distance, cell_rows)
+        seen_first = "struct(row IS NOT NULL, doc_id IS NULL, doc_id, row)"
+        firsts = placed.groupBy("root").agg(F.expr(f"min_by(row, {seen_first}) AS first"))
+        paired = lookup_join(placed.where("row IS NOT NULL"), firsts, ["root"], spread_by=["row"])
+        return paired.where("count > 1 OR NOT row <=> first").selectExpr("row", "row <=> first AS stays")
+
+    key, affected = unused_name(), run_in_steps(docs.select("doc_id", "text"), judged)
+    doubtful, untouched = HashSet(affected.select(F.xxhash64("row"))).split(docs, F.xxhash64(row_key()))
+    dropped = affected.where("NOT stays").select(F.col("row").alias(key))
+    kept = lookup_join(doubtful.withColumn(key, row_key()), dropped, [key], "left_anti")
+    return untouched.union(kept.dropDuplicates([key]).drop(key))
+
+
 def fingerprint_components(rows: DataFrame, max_distance: int = 3, cell_rows: int = 1024) -> DataFrame:
     """Each ``fingerprint`` of the rows that is not the least of its component, with that least one as its ``root``.
 
@@ -86,6 +117,20 @@ def fingerprint_components(rows: DataFrame, max_distance: int = 3, cell_rows: in
         crowded, n_families = lookup_join(placed, oversized, ["cell"], "left_semi", ["fingerprint"]), max_distance + 1
 
 
+def _members(docs: DataFrame, width: int, seed: int) -> DataFrame:
+    """Each distinct ``row`` with its ``doc_id``, its ``fingerprint`` and the ``count`` of its repeats."""
+    keyed = with_fingerprints(docs, width, seed).select(row_key().alias("row"), "doc_id", "fingerprint")
+    return keyed.groupBy("row", "doc_id", "fingerprint").count()
+
+
+def _with_roots(members: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:
+    """Adds the least fingerprint of each member's component as its ``root``."""
+    members = materialize(members)
+    roots = fingerprint_components(members, max_distance, cell_rows)
+    placed = lookup_join(members, roots, ["fingerprint"], "left", spread_by=["row"])
+    return materialize(placed.withColumn("root", F.coalesce("root", "fingerprint")))
+
+
 def _shingle_hashes(texts: pa.Array, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the shingles of all texts, and how many of them each text has."""
     words, offsets = split_words(pc.ascii_lower(texts))

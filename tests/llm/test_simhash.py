@@ -5,11 +5,12 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from servewatch.llm.pivots import ALL_BITS, Pivots, cheapest_family_count, surviving_pairs
-from servewatch.llm.simhash import fingerprint_components, simhash_groups, with_fingerprints
+from servewatch.llm.simhash import drop_simhash_duplicates, fingerprint_components, simhash_groups, with_fingerprints
 from tests.llm import brute_force
-from tests.llm.corpus import edited, frame, in_order, numbered, prose
+from tests.llm.corpus import CLASHING, ODD_ROWS, edited, frame, in_order, numbered, prose
 
 
 def flipped(draw: random.Random, value: int, n_bits: int) -> int:
@@ -70,3 +71,23 @@ def test_a_third_of_the_texts_may_be_copies(strained):
     expected = brute_force.simhash_groups(list(enumerate(texts)))
     assert [(row["component_id"], row["component_size"]) for row in found] == [row[2:] for row in expected]
     assert found[0]["component_size"] > 200
+
+
+def test_one_row_of_each_group_stays_with_all_its_columns(strained):
+    rows = ODD_ROWS + [(100 + seed, edited(prose(3, 400), seed, seed % 2)) for seed in range(200)]
+    docs = frame(strained, rows).withColumns({name: F.lit(name) for name in [*CLASHING, "stays", "root", "count"]})
+    kept = drop_simhash_duplicates(docs.withColumn("tags", F.create_map(F.lit(1), F.lit(2))))
+    groups = brute_force.hamming_components([brute_force.simhash(text, 3) for _, text in rows], 3)
+    ids = [{rows[place][0] for place in group} - {None} for group in set(map(frozenset, groups))]
+    found = in_order(kept)
+    assert [row["doc_id"] for row in found] == sorted(map(min, filter(None, ids))) + [None] * ids.count(set())
+    assert kept.columns == [*docs.columns, "tags"] and all(row[name] == name for row in found for name in CLASHING)
+
+
+def test_a_delivery_loses_the_groups_that_link_to_earlier_fingerprints(spark):
+    old, new = prose(1, 2000), prose(2, 2000)
+    seen = with_fingerprints(numbered(spark, [old, old, prose(3, 50)])).select("fingerprint")
+    seen = seen.union(frame(spark, [(None,)], "fingerprint long"))
+    delivery = numbered(spark, [f"{old} more", f"{new} more", new, old, prose(4, 50)])
+    assert in_order(drop_simhash_duplicates(delivery, seen), "doc_id") == [1, 4]
+    assert drop_simhash_duplicates(frame(spark, []), seen).isEmpty()
