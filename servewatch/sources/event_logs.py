@@ -28,12 +28,14 @@ FILES_PER_STEP = 10_000
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def list_logs(spark: SparkSession, folder: str) -> DataFrame:
+def list_logs(spark: SparkSession, folder: str, may_vanish: bool = False) -> DataFrame:
     """The files in and below ``folder`` as rows of ``SourceFile``, named by their path from there on.
 
-    Names that begin with a dot or an underscore are passed over, so a writer can hide a file until it is whole.
+    Names that begin with a dot or an underscore are passed over, so a writer can hide a file until it is whole. If
+    files ``may_vanish``, one that is moved away while the folder is listed is left out, and is no error.
     """
-    return _listing(spark, spark.read, folder)
+    reader = spark.read.option("ignoreMissingFiles", True) if may_vanish else spark.read
+    return _listing(spark, reader, folder)
 
 
 def stream_logs(spark: SparkSession, folder: str) -> DataFrame:

@@ -130,7 +130,7 @@ class Monitor:
         each line is taken once its line feed is there. Logs that are ``rotating`` grow too, but are known by their
         content and arrive in the order in which they were last written. All jobs of a source must agree on the way.
         """
-        listing = event_logs.list_logs(self.spark, folder)
+        listing = event_logs.list_logs(self.spark, folder, may_vanish=rotating)
         with scratch_space(self.spark):
             chosen = listing if before is None else listing.where(F.col("name") < before)
             self._take_logs("backfill", self._open_logs(source, growing, rotating), chosen)
@@ -146,7 +146,8 @@ class Monitor:
         growing = growing or rotating
 
         def process(batch: DataFrame, _: str) -> None:
-            self._take_logs("stream", ledger, event_logs.list_logs(self.spark, folder) if growing else batch)
+            listing = event_logs.list_logs(self.spark, folder, may_vanish=rotating) if growing else batch
+            self._take_logs("stream", ledger, listing)
 
         stream = triggers(session) if growing else event_logs.stream_logs(session, folder)
         return for_each_batch(stream, ledger.folder, process)

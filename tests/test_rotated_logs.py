@@ -162,6 +162,14 @@ def test_a_rotation_in_the_middle_of_a_step_only_puts_it_off(host, monkeypatch,
     assert host.take() == [("app.1#1", 1, "first a"), ("app#1", 1, successor.decode().strip())]
 
 
+def test_a_file_that_is_rotated_while_its_folder_is_listed_is_left_out(spark, host):
+    host.write("a", b"a\n")
+    host.write("b", b"b\n")
+    listing = list_logs(spark, str(host.logs), may_vanish=True)
+    host.rename("a", "a.1")
+    assert [file.name for file in listing.collect()] == ["b"]
+
+
 def test_a_monitor_that_follows_the_rotations_stores_what_the_whole_files_give(spark, host):
     first, second, third = (
         "".join(f"{line if isinstance(line, str) else json.dumps(line)}\n" for line in lines).encode()
