@@ -9,8 +9,8 @@ from servewatch.functions import exprs
 from servewatch.functions.maps import map_size
 from servewatch.functions.times import utc_date
 from servewatch.operators import archive
-from servewatch.runtime.workspace import new_folder
-from servewatch.schemas import BATCH_KEY
+from servewatch.runtime.workspace import materialize, new_folder
+from servewatch.schemas import BATCH_KEY, PREDICTION_KEY
 from servewatch.sources.archive import compact_archive, read_archive, read_newest_batches, write_archive
 from servewatch.sources.inputs import read_input
 
@@ -35,7 +35,8 @@ def archive_range_scan(
     """Lays the predictions out as ``archive``, one folder per batch, and describes the batches of a time range."""
     path = f"{output or new_folder(spark, 'archive')}/archive"
     write_archive(read_input(spark, data_dir, "prediction_archive"), path)
-    return archive.describe_batches(read_archive(spark, path, start, end))
+    columns = [*PREDICTION_KEY, "request_id", "event_time", "named_features"]
+    return archive.describe_batches(materialize(read_archive(spark, path, start, end, columns)))
 
 
 def archive_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -19,12 +19,12 @@ from servewatch.schemas import BATCH_KEY, PREDICTION_ARCHIVE, PREDICTION_KEY
 from servewatch.sources.catalog import BatchCatalog
 from servewatch.sources.commit_stream import stream_rows
 from servewatch.sources.inputs import stream_table
-from servewatch.sources.tables import publish, read_index, read_parquet, read_partitions, read_wanted
+from servewatch.sources.tables import narrowed, publish, read_index, read_parquet, read_partitions, read_wanted
 
 
 def write_archive(predictions: DataFrame, path: str) -> None:
     """Stores archive rows as a new archive, one file per batch and several for a very large one."""
-    publish(by_writer(predictions), path, partition_by=BATCH_KEY, indexed=True)
+    publish(by_writer(predictions), path, partition_by=BATCH_KEY, indexed=True, small_folders=True)
 
 
 def append_to_archive(predictions: DataFrame, path: str, label: str) -> None:
@@ -38,20 +38,26 @@ def append_to_archive(predictions: DataFrame, path: str, label: str) -> None:
 
 
 def read_archive(
-    spark: SparkSession, path: str, start: datetime | None = None, end: datetime | None = None
+    spark: SparkSession,
+    path: str,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """The batches stamped from ``start`` up to but excluding ``end``; the files of the others stay unread.
 
-    With an index or a catalog, commits without any such batch are not even listed. A missing archive is empty.
+    With an index or a catalog, commits without any such batch are not even listed. A missing archive is empty. Given
+    ``columns``, only those and the batch's key are read.
     """
     catalog = BatchCatalog(spark, path)
     if catalog.exists():
-        return catalog.table.read(*_in_micros(start, end))
+        return catalog.table.read(*_in_micros(start, end), columns=columns)
+    schema = narrowed(PREDICTION_ARCHIVE, columns, BATCH_KEY)
     index = read_index(spark, path, PREDICTION_ARCHIVE, BATCH_KEY) if start or end else None
     if index is None:
-        return read_parquet(spark, path, PREDICTION_ARCHIVE).where(_stamped(start, end))
+        return read_parquet(spark, path, schema).where(_stamped(start, end))
     marked = index.withColumn("is_wanted", _stamped(start, end))
-    return read_wanted(path, PREDICTION_ARCHIVE, marked, BATCH_KEY).where(_stamped(start, end))
+    return read_wanted(path, schema, marked, BATCH_KEY, small_folders=True).where(_stamped(start, end))
 
 
 def read_newest_batches(

@@ -26,6 +26,7 @@ from servewatch.sources.tables import (
     checked_label,
     empty_table,
     folder_below,
+    narrowed,
     read_wanted,
     stage,
 )
@@ -128,15 +129,22 @@ class ManifestTable:
             return empty_table(self.spark, self._index_schema)
         return self.spark.read.schema(self._index_schema).parquet(*map(filesystem.escape_glob, folders))
 
-    def read(self, low: int | None = None, high: int | None = None, choose: Step | None = None) -> DataFrame:
+    def read(
+        self,
+        low: int | None = None,
+        high: int | None = None,
+        choose: Step | None = None,
+        columns: Sequence[str] | None = None,
+    ) -> DataFrame:
         """The rows from ``low`` to ``high``, both included. Later changes do not alter the frame.
 
-        ``choose`` narrows the folders further, by adding ``is_wanted`` to rows of the index.
+        ``choose`` narrows the folders further, by adding ``is_wanted`` to rows of the index. Given ``columns``, only
+        those and the partition columns are read, which must be enough to tell a row's position if there are bounds.
         """
-        parts = self.parts(low, high)
+        parts, schema = self.parts(low, high), narrowed(self.schema, columns, self.partition_by)
         if not parts:
-            return empty_table(self.spark, self.schema)
-        rows = read_wanted(self.path, self.schema, self._choose(parts, low, high, choose), self.partition_by)
+            return empty_table(self.spark, schema)
+        rows = read_wanted(self.path, schema, self._choose(parts, low, high, choose), self.partition_by)
         return rows.where(_reaches(F.expr(self.position), F.expr(self.position), low, high))
 
     def drop(self, label: str, choose: Step, low: int | None = None, high: int | None = None) -> None:

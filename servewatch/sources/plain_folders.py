@@ -15,8 +15,8 @@ from pyspark.sql.types import StructField, StructType
 from servewatch.functions import literal
 from servewatch.runtime.session import fork_session, shuffle_partitions
 from servewatch.runtime.workspace import materialize
-from servewatch.sources.tables import NO_VALUE
 from servewatch.sources.task_reads import FolderReader
+from servewatch.sources.task_writes import NO_VALUE
 
 
 def find_folders(spark: SparkSession, path: str, columns: Sequence[StructField]) -> DataFrame:

@@ -6,6 +6,7 @@ it. That is done by PyArrow, which must be able to open the table's file system,
 
 from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
@@ -17,6 +18,7 @@ from servewatch.runtime import filesystem
 from servewatch.runtime.session import shuffle_partitions
 
 ROWS_PER_ARROW_BATCH = 10_000
+FILES_PER_ARROW_BATCH = 256
 
 # Reader option without which PyArrow takes Spark's timestamps for nanoseconds, which span only some centuries.
 IN_MICROS = {"coerce_int96_timestamp_unit": "us"}
@@ -27,6 +29,15 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def is_reachable(spark: SparkSession, folder: str) -> bool:
+    """Whether PyArrow finds a folder that Spark has."""
+    try:
+        storage, path = locate(filesystem.to_uri(spark, folder))
+        return storage.get_file_info(path).type == fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
 class FolderReader:
     """Reads the columns of ``schema`` from folders of the table at ``path``. It is made to be sent to tasks."""
 
@@ -40,29 +51,49 @@ class FolderReader:
         return locate(self._uri)
 
     def read(self, entries: Iterable[dict]) -> Iterator[pa.RecordBatch]:
-        """The rows of each entry's ``folder``, with its partition values. Columns that a file lacks are null."""
-        storage, root = self.connect()
+        """The rows of each entry's ``folder``, with its partition values. Columns that a file lacks are null.
+
+        Small files are handed on together, since a batch has a cost of its own however few rows it has.
+        """
+        owners, batches, n_rows = [], [], 0
+        for entry, batch in self._stored(entries):
+            is_full = n_rows + batch.num_rows > ROWS_PER_ARROW_BATCH or len(batches) == FILES_PER_ARROW_BATCH
+            if batches and (is_full or batch.schema != batches[0].schema):
+                yield self._completed(owners, batches)
+                owners, batches, n_rows = [], [], 0
+            owners.append(entry)
+            batches.append(batch)
+            n_rows += batch.num_rows
+        if batches:
+            yield self._completed(owners, batches)
+
+    def _stored(self, entries: Iterable[dict]) -> Iterator[tuple[dict, pa.RecordBatch]]:
+        (storage, root), names = self.connect(), self._schema.names
         for entry in entries:
-            values = {name: entry[name] for name in self._partition_by}
             for file in storage.get_file_info(fs.FileSelector(f"{root}/{entry['folder']}")):
                 if not file.base_name.startswith((".", "_")):
-                    with pq.ParquetFile(file.path, filesystem=storage, **IN_MICROS) as parquet:
-                        yield from self._completed(parquet, values)
+                    with storage.open_input_file(file.path) as source:
+                        parquet = pq.ParquetFile(source, **IN_MICROS)
+                        for batch in parquet.iter_batches(ROWS_PER_ARROW_BATCH, columns=names, use_threads=False):
+                            yield entry, batch
+
+    def _completed(self, owners: list[dict], batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        stored = pa.concat_batches(batches)
+        owner_of_row = np.repeat(np.arange(len(owners)), [batch.num_rows for batch in batches])
+
+        def column(field: pa.Field) -> pa.Array:
+            if field.name in stored.schema.names:
+                return stored[field.name].cast(field.type)
+            if field.name in self._partition_by:
+                return pa.array([owner[field.name] for owner in owners], field.type).take(owner_of_row)
+            return pa.nulls(len(owner_of_row), field.type)
 
-    def _completed(self, parquet: pq.ParquetFile, values: dict) -> Iterator[pa.RecordBatch]:
-        stored = [name for name in self._schema.names if name in parquet.schema_arrow.names]
-        for batch in parquet.iter_batches(ROWS_PER_ARROW_BATCH, columns=stored):
-            columns = [
-                batch[field.name].cast(field.type)
-                if field.name in stored
-                else pa.repeat(pa.scalar(values.get(field.name), field.type), batch.num_rows)
-                for field in self._schema
-            ]
-            yield pa.record_batch(columns, self._schema)
+        return pa.record_batch(list(map(column, self._schema)), self._schema)
 
 
 def read_in_tasks(path: str, schema: StructType, chosen: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """The partitions named by any number of rows of an index. The ``schema`` may ask for each row's ``folder``."""
     reader = FolderReader(chosen.sparkSession, path, schema, ["folder", *partition_by])
     shares = chosen.select("folder", *partition_by).repartition(shuffle_partitions(chosen.sparkSession), "folder")
-    return shares.mapInArrow(lambda batches: reader.read(row for rows in batches for row in rows.to_pylist()), schema)
+    once = shares.dropDuplicates(["folder"])
+    return once.mapInArrow(lambda batches: reader.read(row for rows in batches for row in rows.to_pylist()), schema)
