@@ -90,19 +90,13 @@ def stream_metric_series(spark: SparkSession, data_dir: str, output: str | None
 def stream_prediction_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archives every prediction of the event stream, and returns the archive with its maps reduced to their sizes."""
     sizes = {"label_count": "labels", "metric_count": "metrics", "entity_count": "entities"}
-    archive = _streamed(spark, data_dir, output, MonitorSettings(write_series=False)).archive.read()
-    return archive.selectExpr(
-        "seq",
-        "pos",
-        *BATCH_KEY,
-        "event_time",
-        "request_id",
-        "latency",
-        "prediction",
+    own = ["seq", "pos", *BATCH_KEY, "event_time", "request_id", "latency", "prediction"]
+    counters = ["first_request", "last_request", "error_count"]
+    archive = _streamed(spark, data_dir, output, MonitorSettings(write_series=False)).archive
+    return archive.read(columns=[*own, "named_features", *counters, *sizes.values()]).selectExpr(
+        *own,
         f"{map_size('named_features')} AS named_count",
-        "first_request",
-        "last_request",
-        "error_count",
+        *counters,
         *(f"{map_size(column)} AS {name}" for name, column in sizes.items()),
     )
 

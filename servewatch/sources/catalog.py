@@ -28,7 +28,9 @@ class BatchCatalog:
         stored = Manifest(spark, path).read().schema
         rows = StructType.fromJson(stored) if stored else schema
         position = "unix_micros(batch_timestamp)"
-        self.table = ManifestTable(spark, path, rows, position, BATCH_KEY, _EVENT_TIMES, OPTIONAL_COLUMNS)
+        self.table = ManifestTable(
+            spark, path, rows, position, BATCH_KEY, _EVENT_TIMES, OPTIONAL_COLUMNS, small_folders=True
+        )
 
     def exists(self) -> bool:
         """Whether the archive has a catalog."""

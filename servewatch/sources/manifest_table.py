@@ -49,7 +49,7 @@ class ManifestTable:
 
     ``position`` is SQL for a whole number that is never null. ``figures`` are further aggregates, by name, that the
     index holds for each folder. ``optional`` columns are stored only for rows that have them, and else read as null.
-    Nothing is deleted: folders that leave the table become ``retired``.
+    Nothing is deleted: folders that leave the table become ``retired``. For ``small_folders``, see ``tables``.
     """
 
     def __init__(
@@ -61,6 +61,7 @@ class ManifestTable:
         partition_by: Sequence[str] = (),
         figures: Mapping[str, str] | None = None,
         optional: Sequence[str] = (),
+        small_folders: bool = False,
     ):
         self.spark = spark
         self.path = path
@@ -69,6 +70,7 @@ class ManifestTable:
         self.partition_by = list(partition_by)
         self.figures = figures or {}
         self.optional = optional
+        self.small_folders = small_folders
         self.manifest = Manifest(spark, path)
 
     def start(self) -> None:
@@ -144,7 +146,7 @@ class ManifestTable:
         parts, schema = self.parts(low, high), narrowed(self.schema, columns, self.partition_by)
         if not parts:
             return empty_table(self.spark, schema)
-        rows = read_wanted(self.path, schema, self._choose(parts, low, high, choose), self.partition_by)
+        rows = self._wanted(self._choose(parts, low, high, choose), schema)
         return rows.where(_reaches(F.expr(self.position), F.expr(self.position), low, high))
 
     def drop(self, label: str, choose: Step, low: int | None = None, high: int | None = None) -> None:
@@ -215,16 +217,19 @@ class ManifestTable:
         is_wanted = F.col("is_wanted") & _reaches(F.col("low"), F.col("high"), low, high)
         return index.withColumn("is_wanted", is_wanted.eqNullSafe(True))
 
+    def _wanted(self, chosen: DataFrame, schema: StructType) -> DataFrame:
+        return read_wanted(self.path, schema, chosen, self.partition_by, self.small_folders)
+
     def _write(self, rows: DataFrame, label: str, home: str, n_commits: int) -> tuple[Staged, list[Part]]:
         absent = set(self.optional).difference(rows.columns)
         rows = rows.selectExpr(*(name for name in self.schema.names if name not in absent))
-        staged = stage(rows, f"{self.path}/{home}", self.partition_by)
+        staged = stage(rows, f"{self.path}/{home}", self.partition_by, small_folders=self.small_folders)
         span = self._write_index(self._index_of(rows, label, home), f"{staged.staging}/{INDEX}")
         return staged, [Part(f"{home}/{INDEX}", n_commits, *span)] if span else []
 
     def _rewritten(self, chosen: DataFrame, rewrite: Step, n_commits: int) -> list[Part]:
         """Copies the wanted folders into a commit that no version of the manifest has yet."""
-        label, rows = uuid.uuid4().hex, rewrite(read_wanted(self.path, self.schema, chosen, self.partition_by))
+        label, rows = uuid.uuid4().hex, rewrite(self._wanted(chosen, self.schema))
         staged, parts = self._write(rows, label, f"{_COMPACTED}/commit={label}", n_commits)
         staged.commit()
         return parts

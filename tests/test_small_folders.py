@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from servewatch.plans import archive as archive_jobs
+from servewatch.plans import monitoring
 from servewatch.runtime.session import fork_session
 from servewatch.schemas import BATCH_KEY, PREDICTION_ARCHIVE
 from servewatch.sources import tables
@@ -15,13 +16,14 @@ from servewatch.sources.task_reads import FolderReader
 from servewatch.sources.task_writes import write_folders
 from tests.compare import assert_same_rows
 from tests.faults import spoil
-from tests.samples import archived, at, frame, write_folder
+from tests.samples import archived, at, event, frame, id_of, write_folder
 
 IDS = ["00123", "a/b=c %", "{x},*?é:", "\t[^]\\'\"#😀", "E", "e"]
 ROWS = [
     archived(seq, {"x": 1.0, "y": None}, second, endpoint_id=endpoint, labels={"k": None}) | {"features": [1.0, None]}
     for seq, (endpoint, second) in enumerate((endpoint, second) for endpoint in IDS for second in (0, 0, 0, 0.00012, 7))
 ]
+EVENTS = [event(seq, 3600 * seq) for seq in range(3)]
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +88,10 @@ def test_a_range_of_many_batches_is_described_without_listing_any(crowded, tmp_p
     assert lists_no_batch(in_range) and in_range.columns == ["seq", *BATCH_KEY] and in_range.count() == 4 * len(IDS)
     sizes = {at(0): 3, at(0.00012): 1}
     assert_same_rows(described, [(name, time, n, n, n, time, time, 2) for name in IDS for time, n in sizes.items()])
+
+
+def test_a_streamed_archive_is_read_back_without_listing_it(crowded, tmp_path):
+    rows = monitoring.stream_prediction_archive(crowded, write_folder(tmp_path, inference_events=EVENTS))
+    assert lists_no_batch(rows)
+    expected = [(seq, id_of(), at(3600 * seq), 2, None) for seq in range(3)]
+    assert_same_rows(rows.select("seq", *BATCH_KEY, "named_count", "label_count"), expected)
