@@ -71,7 +71,7 @@ def read_newest_batches(
         return newest_batches(read_archive(spark, path, start, end))
     age = "rank() OVER (PARTITION BY endpoint_id ORDER BY batch_timestamp DESC) AS age"
     newest = index.where(_stamped(start, end)).selectExpr("*", age).where("age = 1")
-    return read_partitions(path, catalog.table.schema, newest, BATCH_KEY)
+    return read_partitions(path, catalog.table.schema, newest, BATCH_KEY, small_folders=True)
 
 
 def stream_archive(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from servewatch.plans import monitoring
 from servewatch.runtime.session import fork_session
 from servewatch.schemas import BATCH_KEY, PREDICTION_ARCHIVE
 from servewatch.sources import tables
-from servewatch.sources.archive import read_archive, write_archive
+from servewatch.sources.archive import append_to_archive, read_archive, read_newest_batches, write_archive
 from servewatch.sources.task_reads import FolderReader
 from servewatch.sources.task_writes import write_folders
 from tests.compare import assert_same_rows
@@ -95,3 +95,12 @@ def test_a_streamed_archive_is_read_back_without_listing_it(crowded, tmp_path):
     assert lists_no_batch(rows)
     expected = [(seq, id_of(), at(3600 * seq), 2, None) for seq in range(3)]
     assert_same_rows(rows.select("seq", *BATCH_KEY, "named_count", "label_count"), expected)
+
+
+def test_the_newest_batches_of_many_endpoints_are_read_without_listing_any(crowded, tmp_path):
+    for label, part in (("a", ROWS[::2]), ("nothing", []), ("b", ROWS[1::2])):
+        append_to_archive(frame(crowded, "prediction_archive", part), str(tmp_path), label)
+    spoil(tmp_path.glob("commit=*/endpoint_id=*/*[02]/part-*"))
+    newest = read_newest_batches(crowded, str(tmp_path))
+    assert lists_no_batch(newest)
+    assert_same_rows(newest, frame(crowded, "prediction_archive", ROWS[4::5]))
