@@ -179,7 +179,7 @@ class Monitor:
 
     def summary(self, series_figures: Mapping[str, str] = SERIES_TOTALS) -> DataFrame:
         """Per endpoint, as stored: its counters, its ``archived_rows`` and aggregates of its series, 0 without any."""
-        archive, series = run_together(self.spark, self.archive.read, self.series.read)
+        archive, series = run_together(self.spark, partial(self.archive.read, columns=[]), self.series.read)
         archived = archive.groupBy("endpoint_id").agg(*exprs("count(*) AS archived_rows"))
         figures = exprs(*(f"{figure} AS {name}" for name, figure in series_figures.items()))
         return (

@@ -1,5 +1,6 @@
 """An archive of many small batches, whose files the tasks write and read themselves."""
 
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,7 +15,8 @@ from servewatch.sources import tables
 from servewatch.sources.archive import append_to_archive, read_archive, read_newest_batches, write_archive
 from servewatch.sources.task_reads import FolderReader
 from servewatch.sources.task_writes import write_folders
-from tests.compare import assert_same_rows
+from servewatch.streaming.monitor import Monitor
+from tests.compare import assert_same_rows, physical_plan
 from tests.faults import spoil
 from tests.samples import archived, at, event, frame, id_of, write_folder
 
@@ -37,6 +39,12 @@ def lists_no_batch(rows) -> bool:
     return not any("batch_timestamp=" in file for file in rows.inputFiles())
 
 
+def columns_read_by_tasks(rows) -> set[str]:
+    """The columns that the plan's one reader of folders takes from the files."""
+    (output,) = set(re.findall(r"MapInArrow .*, \[(.*)\]", physical_plan(rows)))
+    return set(re.findall(r"(\w+)#", output)).difference(BATCH_KEY)
+
+
 def batch_folders(root: Path) -> list[Path]:
     return sorted(file.parent.relative_to(root) for file in root.glob("endpoint_id=*/*/*"))
 
@@ -104,3 +112,13 @@ def test_the_newest_batches_of_many_endpoints_are_read_without_listing_any(crowd
     newest = read_newest_batches(crowded, str(tmp_path))
     assert lists_no_batch(newest)
     assert_same_rows(newest, frame(crowded, "prediction_archive", ROWS[4::5]))
+
+
+def test_a_summary_counts_the_rows_of_all_steps_without_decoding_any(crowded, tmp_path):
+    monitor = Monitor(crowded, str(tmp_path), "shop")
+    monitor.endpoints.seed(frame(crowded, "endpoint_records", [{"endpoint_id": name} for name in IDS]))
+    for label, part in (("a", ROWS[::2]), ("b", ROWS[1::2])):
+        monitor.archive.append(frame(crowded, "prediction_archive", part), label)
+    summary = monitor.summary()
+    assert lists_no_batch(summary) and columns_read_by_tasks(summary) == set()
+    assert_same_rows(summary.select("endpoint_id", "archived_rows"), [(name, 5) for name in IDS])
