@@ -10,9 +10,10 @@ import pytest
 from servewatch.plans import archive as archive_jobs
 from servewatch.plans import monitoring
 from servewatch.runtime.session import fork_session
-from servewatch.schemas import BATCH_KEY, PREDICTION_ARCHIVE
+from servewatch.schemas import BATCH_KEY, MIXED_VALUES, PREDICTION_ARCHIVE
 from servewatch.sources import tables
 from servewatch.sources.archive import append_to_archive, read_archive, read_newest_batches, write_archive
+from servewatch.sources.catalog import BatchCatalog
 from servewatch.sources.task_reads import FolderReader
 from servewatch.sources.task_writes import write_folders
 from servewatch.streaming.monitor import Monitor
@@ -122,3 +123,14 @@ def test_a_summary_counts_the_rows_of_all_steps_without_decoding_any(crowded, tm
     summary = monitor.summary()
     assert lists_no_batch(summary) and columns_read_by_tasks(summary) == set()
     assert_same_rows(summary.select("endpoint_id", "archived_rows"), [(name, 5) for name in IDS])
+
+
+def test_typed_values_are_the_same_to_both_readers(spark, crowded, tmp_path):
+    values = [{"text": "007"}, {"number": 7.0}, {"list": [{"number": 0.5}, None, {"text": ""}]}, None]
+    stored = [archived(seq, {"x": value}, seq, prediction=value) for seq, value in enumerate(values)]
+    rows, columns = frame(crowded, MIXED_VALUES.archive, stored), ["seq", "named_features", "prediction"]
+    BatchCatalog(crowded, str(tmp_path), MIXED_VALUES.archive).table.append(rows, "a")
+    for session in (spark, crowded):
+        found = read_archive(session, str(tmp_path), columns=columns)
+        assert lists_no_batch(found) == (session is crowded)
+        assert found.select(*columns).orderBy("seq").collect() == rows.select(*columns).orderBy("seq").collect()
