@@ -43,15 +43,17 @@ def monitor_backfill(
     """Runs the whole monitor over stored events in one step, and sums up each batch of the archive it wrote."""
     monitor = _monitor(spark, data_dir, output, project)
     monitor.backfill_files(f"{data_dir}/inference_events.parquet")
+    archived = monitor.archive.read(columns=[*PREDICTION_KEY, "named_features", "error_count"])
+    sized = archived.selectExpr("* EXCEPT (named_features)", f"{map_size('named_features')} AS named_count")
     series = monitor.series.read().groupBy(*PREDICTION_KEY).count()
     figures = exprs(
         "count(*) AS archived_rows",
         "count(DISTINCT seq) AS request_count",
-        f"sum({map_size('named_features')}) AS named_values",
+        "sum(named_count) AS named_values",
         "sum(coalesce(count, 0)) AS series_rows",
         "max(error_count) AS error_count",
     )
-    return lookup_join(monitor.archive.read(), series, PREDICTION_KEY, "left").groupBy(*BATCH_KEY).agg(*figures)
+    return lookup_join(sized, series, PREDICTION_KEY, "left").groupBy(*BATCH_KEY).agg(*figures)
 
 
 def monitor_closed_batches(

@@ -134,3 +134,9 @@ def test_typed_values_are_the_same_to_both_readers(spark, crowded, tmp_path):
         found = read_archive(session, str(tmp_path), columns=columns)
         assert lists_no_batch(found) == (session is crowded)
         assert found.select(*columns).orderBy("seq").collect() == rows.select(*columns).orderBy("seq").collect()
+
+
+def test_a_backfill_sums_up_its_batches_without_listing_them(crowded, tmp_path):
+    batches = monitoring.monitor_backfill(crowded, write_folder(tmp_path, inference_events=EVENTS))
+    assert columns_read_by_tasks(batches) == {"seq", "item", "pos", "named_features", "error_count"}
+    assert_same_rows(batches, [(id_of(), at(3600 * seq), 1, 1, 2, 0 if seq else 5, 0) for seq in range(3)])
