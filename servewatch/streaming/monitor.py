@@ -196,7 +196,8 @@ class Monitor:
         ``error_count`` is the endpoint's running count on the event's ``archived_rows``, and null without any.
         """
         event = [*schemas.LINE_KEY, "item", "endpoint_id"]
-        rejects, archive, series = run_together(self.spark, self.rejects.read, self.archive.read, self.series.read)
+        read_archive = partial(self.archive.read, columns=[*event, "error_count"])
+        rejects, archive, series = run_together(self.spark, self.rejects.read, read_archive, self.series.read)
         stored = (
             rejects.select(*event, "reject_reason")
             .unionByName(archive.selectExpr(*event, "error_count", "1 AS archived"), allowMissingColumns=True)

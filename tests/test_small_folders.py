@@ -1,5 +1,6 @@
 """An archive of many small batches, whose files the tasks write and read themselves."""
 
+import json
 import re
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from servewatch.sources.task_writes import write_folders
 from servewatch.streaming.monitor import Monitor
 from tests.compare import assert_same_rows, physical_plan
 from tests.faults import spoil
-from tests.samples import archived, at, event, frame, id_of, write_folder
+from tests.samples import archived, at, event, frame, id_of, wire_form, write_folder
 
 IDS = ["00123", "a/b=c %", "{x},*?é:", "\t[^]\\'\"#😀", "E", "e"]
 ROWS = [
@@ -140,3 +141,17 @@ def test_a_backfill_sums_up_its_batches_without_listing_them(crowded, tmp_path):
     batches = monitoring.monitor_backfill(crowded, write_folder(tmp_path, inference_events=EVENTS))
     assert columns_read_by_tasks(batches) == {"seq", "item", "pos", "named_features", "error_count"}
     assert_same_rows(batches, [(id_of(), at(3600 * seq), 1, 1, 2, 0 if seq else 5, 0) for seq in range(3)])
+
+
+def assert_lines_are_traced_without_listing(session, folder: Path, **way: bool) -> None:
+    (folder / "logs").mkdir()
+    (folder / "logs/a.jsonl").write_text("".join(f"{json.dumps(wire_form(one))}\n" for one in EVENTS))
+    monitor = Monitor(session, str(folder), "shop")
+    monitor.backfill_logs(f"{folder}/logs", **way)
+    lines = monitor.trace_lines()
+    assert columns_read_by_tasks(lines) == {"file_name", "line_no", "item", "error_count"}
+    assert_same_rows(lines.select("file_name", "line_no", "archived_rows"), [("a.jsonl", n, 1) for n in (1, 2, 3)])
+
+
+def test_lines_are_traced_without_listing_the_archive(crowded, tmp_path):
+    assert_lines_are_traced_without_listing(crowded, tmp_path)
