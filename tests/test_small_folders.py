@@ -155,3 +155,7 @@ def assert_lines_are_traced_without_listing(session, folder: Path, **way: bool)
 
 def test_lines_are_traced_without_listing_the_archive(crowded, tmp_path):
     assert_lines_are_traced_without_listing(crowded, tmp_path)
+
+
+def test_lines_of_rotating_logs_are_traced_without_listing_the_archive(crowded, tmp_path):
+    assert_lines_are_traced_without_listing(crowded, tmp_path, rotating=True)
