@@ -11,7 +11,7 @@ from servewatch.operators.outcomes import final_labels
 from servewatch.operators.positions import match_positions
 from servewatch.operators.profiles import baselines_of_kind
 from servewatch.runtime.workspace import materialize, new_folder
-from servewatch.schemas import OUTCOME_KEY
+from servewatch.schemas import OUTCOME_KEY, PREDICTION_KEY
 from servewatch.sources.archive import read_newest_batches, write_archive
 from servewatch.sources.inputs import read_input, read_optional_input
 from servewatch.sources.messages import decode_messages
@@ -47,7 +47,8 @@ def latest_batch_drift(
     if archive_path is None:
         archive_path = new_folder(spark, "archive")
         write_archive(read_optional_input(spark, data_dir, "prediction_archive"), archive_path)
-    result = drift.batch_drift(read_newest_batches(spark, archive_path), _baselines(spark, data_dir))
+    newest = read_newest_batches(spark, archive_path, columns=[*PREDICTION_KEY, "named_features"])
+    result = drift.batch_drift(newest, _baselines(spark, data_dir))
     details = AppendTable(spark, f"{output or new_folder(spark, 'drift')}/feature_drift", result.features.schema)
     details.append(result.features, details.next_label("run"))
     return result.endpoints

@@ -61,17 +61,23 @@ def read_archive(
 
 
 def read_newest_batches(
-    spark: SparkSession, path: str, start: datetime | None = None, end: datetime | None = None
+    spark: SparkSession,
+    path: str,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Each endpoint's newest batch of those that ``read_archive`` gives. With an index, no other batch is touched."""
     catalog = BatchCatalog(spark, path)
+    schema = narrowed(catalog.table.schema, columns, BATCH_KEY)
     if catalog.exists():
         index = catalog.table.index(catalog.table.parts(*_in_micros(start, end)))
     elif (index := read_index(spark, path, PREDICTION_ARCHIVE, BATCH_KEY)) is None:
-        return newest_batches(read_archive(spark, path, start, end))
+        unwanted = set(catalog.table.schema.names).difference(schema.names)
+        return newest_batches(read_archive(spark, path, start, end)).drop(*unwanted)
     age = "rank() OVER (PARTITION BY endpoint_id ORDER BY batch_timestamp DESC) AS age"
     newest = index.where(_stamped(start, end)).selectExpr("*", age).where("age = 1")
-    return read_partitions(path, catalog.table.schema, newest, BATCH_KEY, small_folders=True)
+    return read_partitions(path, schema, newest, BATCH_KEY, small_folders=True)
 
 
 def stream_archive(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:

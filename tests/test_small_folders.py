@@ -159,3 +159,12 @@ def test_lines_are_traced_without_listing_the_archive(crowded, tmp_path):
 
 def test_lines_of_rotating_logs_are_traced_without_listing_the_archive(crowded, tmp_path):
     assert_lines_are_traced_without_listing(crowded, tmp_path, rotating=True)
+
+
+def test_some_columns_of_the_newest_batches_are_read_with_or_without_an_index(crowded, tmp_path):
+    write_folder(tmp_path, prediction_archive=ROWS)
+    write_archive(frame(crowded, "prediction_archive", ROWS), f"{tmp_path}/archive")
+    for name in ("archive", "prediction_archive.parquet"):
+        newest = read_newest_batches(crowded, f"{tmp_path}/{name}", columns=["latency"])
+        assert lists_no_batch(newest)
+        assert_same_rows(newest, [(endpoint, at(7), 10) for endpoint in IDS])
