@@ -89,7 +89,7 @@ class BatchDriftHistory:
 
     def follow(self, archive: ManifestTable) -> DataStreamWriter:
         """The same job for an archive with a catalog, whose commits it takes in place of its files."""
-        return for_each_commit(archive, self.folder, self._process, self.table)
+        return for_each_commit(archive, self.folder, self._process, self.table, self.INPUT_COLUMNS)
 
     def _process(self, batch: DataFrame, label: str) -> None:
         rows = materialize(with_plain_numbers(batch.select(*self.INPUT_COLUMNS)), self.spark)
@@ -123,7 +123,8 @@ class ClosedBatchDrift:
 
     def follow(self, archive: ManifestTable) -> DataStreamWriter:
         """The streaming job for the archive of a monitor that keeps its batches open."""
-        return for_each_commit(archive, self.folder, self._process, self.table)
+        columns = ["batch_no", *PREDICTION_KEY, "named_features"]
+        return for_each_commit(archive, self.folder, self._process, self.table, columns)
 
     def _process(self, commits: DataFrame, label: str) -> None:
         batch = [*NUMBERED_BATCH_KEY, "batch_timestamp"]

@@ -18,6 +18,7 @@ from servewatch.sources.catalog import BatchCatalog
 from servewatch.sources.task_reads import FolderReader
 from servewatch.sources.task_writes import write_folders
 from servewatch.streaming.monitor import Monitor
+from servewatch.streaming.runner import drain, for_each_commit
 from tests.compare import assert_same_rows, physical_plan
 from tests.faults import spoil
 from tests.samples import archived, at, event, frame, id_of, wire_form, write_folder
@@ -168,3 +169,15 @@ def test_some_columns_of_the_newest_batches_are_read_with_or_without_an_index(cr
         newest = read_newest_batches(crowded, f"{tmp_path}/{name}", columns=["latency"])
         assert lists_no_batch(newest)
         assert_same_rows(newest, [(endpoint, at(7), 10) for endpoint in IDS])
+
+
+def test_a_follower_reads_only_its_columns_and_lists_no_batch(crowded, tmp_path):
+    append_to_archive(frame(crowded, "prediction_archive", ROWS), f"{tmp_path}/archive", "a")
+    seen = tables.AppendTable(crowded, f"{tmp_path}/seen", "seq bigint")
+
+    def process(rows, label):
+        assert columns_read_by_tasks(rows) == {"seq"}
+        seen.append(rows, label)
+
+    drain(for_each_commit(BatchCatalog(crowded, f"{tmp_path}/archive").table, str(tmp_path), process, seen, ["seq"]))
+    assert_same_rows(seen.read(), [(row["seq"],) for row in ROWS])
