@@ -21,7 +21,7 @@ from servewatch.streaming.monitor import Monitor
 from servewatch.streaming.runner import drain, for_each_commit
 from tests.compare import assert_same_rows, physical_plan
 from tests.faults import spoil
-from tests.samples import archived, at, event, frame, id_of, wire_form, write_folder
+from tests.samples import archived, at, event, frame, id_of, message, wire_form, write_folder
 
 IDS = ["00123", "a/b=c %", "{x},*?é:", "\t[^]\\'\"#😀", "E", "e"]
 ROWS = [
@@ -181,3 +181,10 @@ def test_a_follower_reads_only_its_columns_and_lists_no_batch(crowded, tmp_path)
 
     drain(for_each_commit(BatchCatalog(crowded, f"{tmp_path}/archive").table, str(tmp_path), process, seen, ["seq"]))
     assert_same_rows(seen.read(), [(row["seq"],) for row in ROWS])
+
+
+def test_a_restarted_stream_is_summed_up_without_listing_its_archive(crowded, tmp_path):
+    messages = [message(one["seq"], wire_form(one)) for one in EVENTS]
+    summary = monitoring.monitor_stream(crowded, write_folder(tmp_path, raw_messages=messages))
+    assert lists_no_batch(summary)
+    assert_same_rows(summary, [(id_of(), at(0), at(7200), 0, 3, 2, 3, 0)])
