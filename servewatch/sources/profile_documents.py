@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -22,6 +23,9 @@ OUTER_KEY = "feature_stats"
 # The YAML library builds documents by recursion in C, so deeper nesting than this could crash the task.
 _MAX_DEPTH = 10_000
 
+# So much text is parsed at a time. As Python objects it takes many times its size.
+BYTES_PER_PIECE = 2**20
+
 _HISTOGRAMS = pa.list_(
     pa.struct(
         {
@@ -74,8 +78,20 @@ class _Unreadable(Exception):
     """Says why a document that has valid syntax is no profile."""
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All rows, in pieces of at most ``BYTES_PER_PIECE`` of text. A larger document is a piece of its own."""
     for batch in batches:
+        start, held = 0, 0
+        for row, size in enumerate(pc.binary_length(batch["body"]).fill_null(0).to_pylist()):
+            if row > start and held + size > BYTES_PER_PIECE:
+                yield batch[start:row]
+                start, held = row, 0
+            held += size
+        yield batch[start:]
+
+
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _in_pieces(batches):
         syntaxes = batch["syntax"].to_pylist()
         loaders = {"json": json.loads, "yaml": _yaml_loader() if "yaml" in syntaxes else None}
         parsed = [_parse(body, loaders.get(syntax)) for body, syntax in zip(batch["body"].to_pylist(), syntaxes)]

@@ -5,12 +5,14 @@ import math
 from functools import cache
 from itertools import accumulate, zip_longest
 
+import pyarrow as pa
 import pytest
 import yaml
 from pyspark.sql import functions as F
 
 from servewatch.operators import report
 from servewatch.plans import documents, profiles
+from servewatch.sources import profile_documents
 from servewatch.sources.profile_documents import parse_documents, read_document_files
 from tests.compare import assert_same_rows
 from tests.samples import archived, document, frame, load, write_folder
@@ -275,3 +277,12 @@ def test_the_same_yaml_is_read_alike_at_every_size(spark):
     rows = [document(number, "current", body, "yaml") for number, body in enumerate(bodies)]
     parsed = parse_documents(frame(spark, "profile_documents", rows))
     assert_same_rows(parsed.selectExpr("problem", "size(histograms)"), [(None, 150), (None, 2500)])
+
+
+def test_a_large_batch_is_parsed_in_bounded_pieces_and_no_document_is_cut():
+    body, most = json.dumps({"x": {"hist": [[1], [0, 1]]}}), profile_documents.BYTES_PER_PIECE
+    bodies = [body.rjust(size) for size in (most // 2, most // 2, most // 2, 3 * most, 100)] + [None]
+    batch = pa.record_batch({"doc_id": list(range(6)), "syntax": ["json"] * 6, "body": bodies})
+    pieces = list(profile_documents._parse_batches(iter([batch])))
+    assert [piece["doc_id"].to_pylist() for piece in pieces] == [[0, 1], [2], [3], [4, 5]]
+    assert pa.concat_batches(pieces)["problem"].to_pylist() == [None] * 5 + ["empty body"]
