@@ -55,9 +55,9 @@ class SlidingWindow:
 ONE_SECOND = SlidingWindow()
 
 
-def arrival_scan(requests: DataFrame) -> OrderedScan:
-    """Plans how to walk each endpoint's requests in arrival order."""
-    return OrderedScan.plan(requests, "endpoint_id", ARRIVAL)
+def arrival_scan(requests: DataFrame, most_rows: int | None = None) -> OrderedScan:
+    """Plans how to walk each endpoint's requests in arrival order. Given ``most_rows``, one with more is busy."""
+    return OrderedScan.plan(requests, "endpoint_id", ARRIVAL, most_rows)
 
 
 def with_counters(requests: DataFrame, scan: OrderedScan) -> DataFrame:

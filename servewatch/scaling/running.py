@@ -69,9 +69,9 @@ class OrderedScan:
     cuts: tuple[float, ...] = ()
 
     @classmethod
-    def plan(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "OrderedScan":
+    def plan(cls, rows: DataFrame, key: str, order: Sequence[str], most_rows: int | None = None) -> "OrderedScan":
         """Finds the busy keys and cuts their rows at quantiles, so gaps and bursts in the order do no harm."""
-        found = busy_keys(rows, [key])
+        found = busy_keys(rows, [key], most_rows)
         if found is None:
             return cls(key, tuple(order))
         busy, busy_rows = found[key].to_pylist(), sum(found["key_rows"].to_pylist())

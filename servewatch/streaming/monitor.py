@@ -25,9 +25,10 @@ from servewatch.operators.naming import resolve_feature_names
 from servewatch.operators.series import to_series
 from servewatch.operators.values import with_typed_values
 from servewatch.runtime import filesystem
-from servewatch.runtime.session import run_together
+from servewatch.runtime.session import in_session, run_together
 from servewatch.runtime.workspace import materialize, scratch_space
 from servewatch.scaling.running import OrderedScan
+from servewatch.scaling.sizing import requests_per_task, rows_per_task, session_for_requests
 from servewatch.sources import event_logs, growing_logs, rotated_logs
 from servewatch.sources.catalog import BatchCatalog
 from servewatch.sources.endpoint_table import EndpointTable
@@ -262,14 +263,16 @@ class Monitor:
     def _stage(self, messages: DataFrame, label: str) -> list[Staged]:
         settings, requests = self.settings, messages.where("item IS NOT NULL")
         identified = requests.where("function_uri IS NOT NULL AND model IS NOT NULL")
-        records, scan, earlier, rejects = run_together(
+        n_requests, records, scan, earlier, rejects = run_together(
             self.spark,
+            identified.count,
             lambda: materialize(self.endpoints.read_keys(identified)),
-            lambda: activity.arrival_scan(identified),
+            lambda: activity.arrival_scan(identified, min(requests_per_task(self.spark), rows_per_task(self.spark))),
             lambda: None if (totals := self.windows.earlier(identified)) is None else materialize(totals),
             lambda: self.rejects.stage(rejected_events(requests).to(self.rejects.schema), label),
         )
-        tracked = materialize(self._track(identified, records, scan, earlier))
+        sized = session_for_requests(self.spark, n_requests)
+        tracked = materialize(in_session(self._track(identified, records, scan, earlier), sized), self.spark)
 
         def to_archive() -> list[Staged]:
             if settings.keep_batches_open:
@@ -277,7 +280,8 @@ class Monitor:
             return [self.archive.stage(batching.to_archive_rows(tracked, settings.batches, scan), label)]
 
         def to_metric_series() -> list[Staged]:
-            return [self.series.stage(self._clustered(to_series(tracked, settings.sample_every)), label)]
+            series = self._clustered(to_series(tracked, settings.sample_every))
+            return [self.series.stage(in_session(series, sized), label)]
 
         writes = [
             *[to_archive] * settings.write_archive,
