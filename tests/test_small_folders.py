@@ -144,22 +144,22 @@ def test_a_backfill_sums_up_its_batches_without_listing_them(crowded, tmp_path):
     assert_same_rows(batches, [(id_of(), at(3600 * seq), 1, 1, 2, 0 if seq else 5, 0) for seq in range(3)])
 
 
-def assert_lines_are_traced_without_listing(session, folder: Path, **way: bool) -> None:
+def assert_lines_are_traced_without_listing(session, folder: Path, name: str, **way: bool) -> None:
     (folder / "logs").mkdir()
     (folder / "logs/a.jsonl").write_text("".join(f"{json.dumps(wire_form(one))}\n" for one in EVENTS))
     monitor = Monitor(session, str(folder), "shop")
     monitor.backfill_logs(f"{folder}/logs", **way)
     lines = monitor.trace_lines()
     assert columns_read_by_tasks(lines) == {"file_name", "line_no", "item", "error_count"}
-    assert_same_rows(lines.select("file_name", "line_no", "archived_rows"), [("a.jsonl", n, 1) for n in (1, 2, 3)])
+    assert_same_rows(lines.select("file_name", "line_no", "archived_rows"), [(name, n, 1) for n in (1, 2, 3)])
 
 
 def test_lines_are_traced_without_listing_the_archive(crowded, tmp_path):
-    assert_lines_are_traced_without_listing(crowded, tmp_path)
+    assert_lines_are_traced_without_listing(crowded, tmp_path, "a.jsonl")
 
 
 def test_lines_of_rotating_logs_are_traced_without_listing_the_archive(crowded, tmp_path):
-    assert_lines_are_traced_without_listing(crowded, tmp_path, rotating=True)
+    assert_lines_are_traced_without_listing(crowded, tmp_path, "a.jsonl#1", rotating=True)
 
 
 def test_some_columns_of_the_newest_batches_are_read_with_or_without_an_index(crowded, tmp_path):
