@@ -18,7 +18,7 @@ from servewatch.llm.quality_classifier import fit_quality_model, score_quality
 from servewatch.llm.quality_rules import apply_quality_rules
 from servewatch.llm.repeats import remove_repeats
 from servewatch.llm.search import search
-from servewatch.llm.secrets import BASE_RULES, BlobLedger, scan_secrets
+from servewatch.llm.secrets import BASE_RULES, DEFAULT_RULES, BlobLedger, scan_secrets
 from servewatch.llm.simhash import simhash_groups
 from servewatch.llm.token_counts import UnigramVocabulary, count_tokens
 from servewatch.llm.url_filter import filter_urls
@@ -47,7 +47,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
     """Per document: counts and a digest of the secrets of the base rules, and the ``spans`` of all rules.
 
-    Given the ``ledger`` folder of an earlier run, only new content is scanned.
+    The span of a base rule is its whole match, so that of an assignment begins with the name. Given the ``ledger``
+    folder of an earlier run, only new content is scanned.
     """
     docs = read_documents(spark, data_dir)
     scanned = scan_secrets(docs, BlobLedger(spark, ledger or new_folder(spark, "secret-ledger")))
@@ -56,8 +57,14 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = Non
     def of_kinds(*wanted: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*wanted))
 
+    def span_of(secret: Column) -> Column:
+        start = F.when(secret["kind"].isin(*kinds), secret["match_start"]).otherwise(secret["start"])
+        rank = F.array_position(F.lit([rule.kind for rule in DEFAULT_RULES]), secret["kind"])
+        text = F.concat_ws(":", secret["kind"], start, secret["end"])
+        return F.struct(start.alias("start"), rank.alias("rank"), text.alias("text"))
+
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+        return F.array_join(F.sort_array(F.transform(secrets, span_of))["text"], ",")
 
     return scanned.select(
         "doc_id",

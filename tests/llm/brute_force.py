@@ -41,10 +41,11 @@ def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def secrets(text: str | None) -> tuple:
+def secrets(text: str | None, whole_matches: bool = True) -> tuple:
+    """Without ``whole_matches``, the span of a base rule is only the secret in its match, as for the other rules."""
     formats = [(rule.kind, f"(?a){rule.pattern}", rule.group, rule.min_length) for rule in FORMAT_RULES]
     found = sorted(
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole_matches and rank < len(_SECRETS) else group), rank, kind, match.end(group))
         for rank, (kind, pattern, group, least) in enumerate(_SECRETS + formats)
         for match in re.finditer(pattern, text or "")
         if len(match[group] or "") >= least
