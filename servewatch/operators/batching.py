@@ -66,15 +66,28 @@ def list_batches(bucketed: DataFrame, limits: BatchLimits) -> DataFrame:
 def to_archive_rows(bucketed: DataFrame, limits: BatchLimits, scan: OrderedScan) -> DataFrame:
     """Every prediction as the archive stores it, with the time of its batch's last row as ``batch_timestamp``.
 
-    A batch is bounded, so it is safe to put in one task, and the result is laid out to be written as it is.
+    A batch is bounded, so it is safe to put in one task, and the result is laid out to be written as it is: the rows of
+    a batch follow each other. Requests are shuffled and sorted, and only then expanded into their far larger rows.
     """
-    predictions = to_named_predictions(bucketed).selectExpr("*", f"(place + pos) DIV {limits.rows} AS batch_no")
+    pieces = split_at_multiples(bucketed.where("prediction_count > 0"), limits.rows)
+    own = "IF(piece_rows = prediction_count, {0}, slice({0}, first_pos + 1, int(piece_rows)))".format
+    pieces = pieces.selectExpr("*", f"int(greatest(batch_no * {limits.rows} - place, 0)) AS first_pos")
+    pieces = pieces.withColumns(named(inputs=own("inputs"), outputs=own("outputs")))
     # A task writes whole endpoints, and only busy ones are dealt out batch by batch.
     writer = F.when(scan.is_busy(), F.xxhash64(*_BATCH)).otherwise(F.xxhash64("endpoint_id"))
-    shared = predictions.withColumn("writer", writer)
+    shared = pieces.withColumn("writer", writer)
     stamp = named(batch_timestamp=f"max_by(event_time, place) OVER (PARTITION BY {', '.join(_BATCH)}, writer)")
     stamped = shared.repartition(shuffle_partitions(bucketed.sparkSession), "writer").withColumns(stamp)
-    return without_empty_maps(stamped).drop("batch_no")
+    predictions = to_named_predictions(without_empty_maps(stamped)).withColumns(named(pos="first_pos + pos"))
+    return predictions.drop("batch_no", "piece_rows", "first_pos")
+
+
+def archive_outline(bucketed: DataFrame, limits: BatchLimits) -> DataFrame:
+    """The endpoint, ``batch_timestamp`` and ``event_time`` of each row of ``to_archive_rows``. No vector is read."""
+    pieces = split_at_multiples(bucketed.where("prediction_count > 0"), limits.rows)
+    stamp = f"max_by(event_time, place) OVER (PARTITION BY {', '.join(_BATCH)}) AS batch_timestamp"
+    times = "explode(array_repeat(event_time, int(piece_rows))) AS event_time"
+    return pieces.selectExpr("*", stamp).selectExpr("endpoint_id", "batch_timestamp", times)
 
 
 def without_empty_maps(predictions: DataFrame) -> DataFrame:

@@ -101,10 +101,14 @@ class ManifestTable:
         """Whether the change with this label is complete."""
         return self.manifest.has(label)
 
-    def stage(self, rows: DataFrame, label: str) -> Staged:
-        """Writes an append out of sight. It is complete once it is moved into place and entered in the manifest."""
+    def stage(self, rows: DataFrame, label: str, is_grouped: bool = False, outline: DataFrame | None = None) -> Staged:
+        """Writes an append out of sight. It is complete once it is moved into place and entered in the manifest.
+
+        For ``is_grouped``, see ``write_in_tasks``. If ``rows`` is costly to compute, the index is made from its
+        ``outline``: the same rows, with only the columns that the partitions, the position and the figures need.
+        """
         self.start()
-        staged, parts = self._write(rows, label, f"commit={checked_label(label)}", n_commits=1)
+        staged, parts = self._write(rows, label, f"commit={checked_label(label)}", 1, is_grouped, outline)
         self.manifest.describe(staged.staging, parts)
         return staged
 
@@ -220,11 +224,20 @@ class ManifestTable:
     def _wanted(self, chosen: DataFrame, schema: StructType) -> DataFrame:
         return read_wanted(self.path, schema, chosen, self.partition_by, self.small_folders)
 
-    def _write(self, rows: DataFrame, label: str, home: str, n_commits: int) -> tuple[Staged, list[Part]]:
+    def _write(
+        self,
+        rows: DataFrame,
+        label: str,
+        home: str,
+        n_commits: int,
+        is_grouped: bool = False,
+        outline: DataFrame | None = None,
+    ) -> tuple[Staged, list[Part]]:
         absent = set(self.optional).difference(rows.columns)
         rows = rows.selectExpr(*(name for name in self.schema.names if name not in absent))
-        staged = stage(rows, f"{self.path}/{home}", self.partition_by, small_folders=self.small_folders)
-        span = self._write_index(self._index_of(rows, label, home), f"{staged.staging}/{INDEX}")
+        folder, index = f"{self.path}/{home}", self._index_of(rows if outline is None else outline, label, home)
+        staged = stage(rows, folder, self.partition_by, small_folders=self.small_folders, is_grouped=is_grouped)
+        span = self._write_index(index, f"{staged.staging}/{INDEX}")
         return staged, [Part(f"{home}/{INDEX}", n_commits, *span)] if span else []
 
     def _rewritten(self, chosen: DataFrame, rewrite: Step, n_commits: int) -> list[Part]:

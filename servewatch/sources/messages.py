@@ -1,10 +1,20 @@
 """Decoding of wire messages: JSON text that holds one inference event, or an envelope of many."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import MapType, StructField, StructType
 
 from servewatch.functions import named, quoted
-from servewatch.functions.json_values import LIST, MARK, OBJECT, has_member, member, parse_document, strict_cast
+from servewatch.functions.json_values import (
+    LIST,
+    MARK,
+    OBJECT,
+    cast_parsed,
+    has_member,
+    member,
+    parse_document,
+    parse_objects,
+    strict_cast,
+)
 from servewatch.scaling.sizing import use_all_cores
 from servewatch.schemas import EVENT_FIELDS
 
@@ -28,6 +38,7 @@ def decode_messages(messages: DataFrame, event_fields: str = EVENT_FIELDS, keep_
     return (
         _split_into_items(use_all_cores(messages, by=["seq"]), keep_empty)
         .selectExpr(*kept, "cells IS NULL AS malformed", f"{has_member('names', 'error')} AS has_error", *cells)
+        .selectExpr("*", f"{parse_objects(list(filter(_is_object, fields)))} AS objects")
         # Filters are not pushed through a generator, so later checks reuse the typed fields and convert nothing again.
         .selectExpr(*kept, f"inline(array(struct(malformed, {typed})))")
     )
@@ -60,8 +71,14 @@ def _split_into_items(messages: DataFrame, keep_empty: bool) -> DataFrame:
     )
 
 
+def _is_object(field: StructField) -> bool:
+    return isinstance(field.dataType, StructType | MapType)
+
+
 def _typed(field: StructField) -> str:
     typed = strict_cast(field.name, field.dataType)
+    if _is_object(field):
+        return f"IF(objects.misfit IS NULL, {cast_parsed(f'objects.{field.name}', field.dataType)}, {typed})"
     if field.name == "error":
         # The key alone marks a failure. A value that is not text is kept as JSON.
         return f"""IF(has_error, coalesce({typed}, replace(error, '"{MARK}', '"'), 'null'), NULL)"""

@@ -6,7 +6,7 @@ folders into place one by one. Here Spark deals out and sorts the rows, and each
 
 import re
 from collections.abc import Iterator, Mapping
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from servewatch.functions import named
 from servewatch.runtime import filesystem
+from servewatch.runtime.session import fork_session, in_session
 from servewatch.sources.task_reads import locate
 
 # In the name of a partition folder: the characters that are written as %XX, and what stands for null or empty text.
@@ -28,13 +29,22 @@ NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _CODECS = {"none": "none", "uncompressed": "none", "gzip": "gzip", "zstd": "zstd", "lz4_raw": "lz4"}
 
 _BUFFER_BYTES = 2**16
+_ROW_GROUP_BYTES = 32 * 2**20
 
+# Spark measures an Arrow batch after every row, and each time walks over all the null lists at its end. Most lists of
+# typed values are null, so the time for a batch grows with the square of its rows.
+ROWS_PER_HANDOVER = 256
 
-def write_in_tasks(rows: DataFrame, path: str, partition_texts: Mapping[str, str]) -> None:
+# With fewer rows than this, dictionaries only make a file slower to write.
+_ROWS_FOR_DICTIONARIES = 64
+
+
+def write_in_tasks(rows: DataFrame, path: str, partition_texts: Mapping[str, str], is_grouped: bool = False) -> None:
     """Writes ``rows`` in Spark's layout of folders, given SQL for the text of each partition column.
 
     Nobody may read ``path`` before this returns. A task that is run again replaces the files of its earlier attempt, so
-    it must be dealt the same rows again, as by a shuffle on their own values.
+    it must be dealt the same rows again, as by a shuffle on their own values. Input that ``is_grouped`` by folder
+    already, in an order that is the same in every attempt, is not sorted again.
     """
     spark, keys = rows.sparkSession, list(partition_texts)
     uri, schema = filesystem.to_uri(spark, path), to_arrow_schema(rows.drop(*keys).schema.toNullable())
@@ -46,7 +56,10 @@ def write_in_tasks(rows: DataFrame, path: str, partition_texts: Mapping[str, str
         yield from ()
 
     texts = {key: f"coalesce(nullif({text}, ''), '{NO_VALUE}')" for key, text in partition_texts.items()}
-    rows.withColumns(named(**texts)).sortWithinPartitions(*keys).mapInArrow(write, "nothing int").collect()
+    placed = rows.withColumns(named(**texts))
+    grouped = placed if is_grouped else placed.sortWithinPartitions(*keys)
+    session = fork_session(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(ROWS_PER_HANDOVER)})
+    in_session(grouped, session).mapInArrow(write, "nothing int").collect()
 
 
 def write_folders(
@@ -57,16 +70,29 @@ def write_folders(
     pieces = (piece for batch in batches if batch.num_rows for piece in _by_folder(batch, keys, schema))
     for number, (folder, own) in enumerate(groupby(pieces, itemgetter(0))):
         home, name = f"{root}/{folder}", f"part-{task:05d}-{number:06d}.parquet"
+        groups = _row_groups(rows for _, rows in own)
+        is_large = (first := next(groups)).num_rows >= _ROWS_FOR_DICTIONARIES
         storage.create_dir(home)
         with (
             storage.open_output_stream(f"{home}/.{name}.{attempt}", None, _BUFFER_BYTES) as file,
-            pq.ParquetWriter(file, schema, compression=codec, store_schema=False) as writer,
+            pq.ParquetWriter(file, schema, compression=codec, use_dictionary=is_large, store_schema=False) as writer,
         ):
-            for _, rows in own:
-                writer.write_batch(rows)
+            for group in chain([first], groups):
+                writer.write_table(group)
         storage.move(f"{home}/.{name}.{attempt}", f"{home}/{name}")
 
 
+def _row_groups(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [next(pieces)], 0
+    for piece in pieces:
+        size += held[-1].nbytes
+        if size >= _ROW_GROUP_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+        held.append(piece)
+    yield pa.Table.from_batches(held)
+
+
 def _by_folder(batch: pa.RecordBatch, keys: list[str], schema: pa.Schema) -> Iterator[tuple[str, pa.RecordBatch]]:
     ends = {end for key in keys for end in pc.run_end_encode(batch[key]).run_ends.to_pylist()}
     stored = batch.select(schema.names).cast(schema)

@@ -277,7 +277,9 @@ class Monitor:
         def to_archive() -> list[Staged]:
             if settings.keep_batches_open:
                 return self.batches.stage(messages, tracked, label)
-            return [self.archive.stage(batching.to_archive_rows(tracked, settings.batches, scan), label)]
+            rows = batching.to_archive_rows(in_session(tracked, sized), settings.batches, scan)
+            outline = batching.archive_outline(tracked, settings.batches)
+            return [self.archive.stage(rows, label, is_grouped=True, outline=outline)]
 
         def to_metric_series() -> list[Staged]:
             series = self._clustered(to_series(tracked, settings.sample_every))

@@ -1,11 +1,24 @@
 """A step of the monitor with more requests than a few tasks should hold."""
 
+import json
+
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.types import StructType
+
+from servewatch import schemas
+from servewatch.functions.json_values import OBJECT, cast_parsed, parse_document, parse_objects, strict_cast
+from servewatch.operators.activity import arrival_scan
+from servewatch.operators.batching import BatchLimits, archive_outline, to_archive_rows, with_buckets
+from servewatch.operators.events import valid_requests
 from servewatch.runtime.session import fork_session
 from servewatch.runtime.workspace import materialize
 from servewatch.scaling.sizing import REQUESTS_PER_TASK
+from servewatch.sources import task_writes
+from servewatch.sources.messages import decode_messages
 from servewatch.streaming import monitor
-from tests.compare import assert_same_rows
-from tests.samples import event, frame
+from tests.compare import assert_same_rows, physical_plan
+from tests.samples import at, event, frame, message, wire_form
 
 
 def test_more_requests_give_more_tasks_and_the_same_series(spark, tmp_path, monkeypatch):
@@ -25,3 +38,58 @@ def test_more_requests_give_more_tasks_and_the_same_series(spark, tmp_path, monk
         job.backfill(frame(job.spark, "inference_events", events))
     assert largest[0] == 200 and largest[1] <= 30
     assert_same_rows(split.series.read(), plain.series.read())
+
+
+def test_requests_are_expanded_into_archive_rows_only_after_the_last_sort(spark):
+    events = [event(seq, seq, [[float(pos)] for pos in range(size)]) for seq, size in enumerate([1, 0, 4, 1])]
+    requests, limits = valid_requests(frame(spark, "inference_events", events)), BatchLimits(rows=2, seconds=60)
+    scan = arrival_scan(requests)
+    bucketed = with_buckets(scan.sliced(requests), scan, limits).selectExpr("*", "array('x') AS feature_names")
+    rows = to_archive_rows(bucketed, limits, scan)
+    after_expanding = physical_plan(rows).split("posexplode")[0]
+    assert "Exchange" not in after_expanding and "Sort" not in after_expanding
+    found = rows.select("seq", "pos", "named_features.x", "batch_timestamp").toArrow().to_pylist()
+    stamps = {(0, 0): 2, (2, 0): 2, (2, 1): 2, (2, 2): 2, (2, 3): 3, (3, 0): 3}
+    assert sorted(tuple(row.values()) for row in found) == [(*key, key[1], at(last)) for key, last in stamps.items()]
+    assert_same_rows(archive_outline(bucketed, limits), rows.select("endpoint_id", "batch_timestamp", "event_time"))
+
+
+@pytest.mark.parametrize("values", [schemas.NUMBERS, schemas.MIXED_VALUES], ids=["numbers", "mixed"])
+def test_the_objects_of_an_event_are_parsed_in_one_pass_unless_one_has_a_wrong_shape(spark, values):
+    # The wrong shapes are made up for the test.
+    fitting = [
+        json.dumps(wire_form(event(1, inputs=[[1, None, -0.0], None, []], labels={"a": 1}, metrics={"m": 2.5}))),
+        '{"request": {"id": 1, "id": 2.5, "inputs": [[1e999]]}, "labels": {"a": "x", "a": []}, "metrics": {"m": "1"}}',
+        '{"request": "{}", "resp": [{"outputs": [1]}], "labels": 3}',
+    ]
+    mixed = [
+        '{"request": {"inputs": [["NaN", true, {}]]}, "resp": {"outputs": [[1e-9, -2], [], ["1,2", null], [[1]]]}}'
+    ]
+    wrong = [
+        '{"request": {"id": "r", "inputs": [[1], 2], "entities": {"a": "b"}}, "resp": {"outputs": [1]}}',
+        '{"request": {"id": "r", "inputs": [[1]], "entities": [1]}, "resp": {"outputs": {"a": 1}}}',
+    ]
+    messages = frame(spark, "raw_messages", [message(*own) for own in enumerate(fitting + mixed + wrong)])
+    fields = [StructType.fromDDL(values.event_fields)[name] for name in ("request", "resp", "labels", "metrics")]
+    body = parse_document("payload", OBJECT)
+    cells = messages.selectExpr("seq", *(f"{body}['~{one.name}'] AS {one.name}" for one in fields))
+    parsed = cells.selectExpr("seq", f"{parse_objects(fields)} AS objects").where("objects.misfit IS NULL")
+    at_once = parsed.selectExpr("seq", *(cast_parsed(f"objects.{one.name}", one.dataType) for one in fields))
+    one_by_one = sorted(cells.selectExpr("seq", *(strict_cast(one.name, one.dataType) for one in fields)).collect())
+    assert sorted(at_once.collect()) == one_by_one[: len(fitting) + (values is schemas.MIXED_VALUES)]
+    decoded = decode_messages(messages, values.event_fields).select("seq", *(one.name for one in fields))
+    assert sorted(decoded.collect()) == one_by_one
+
+
+def test_a_writing_task_takes_small_batches_and_stores_them_as_one_row_group(spark, tmp_path, monkeypatch):
+    def watched(batches, *place):
+        batches = list(batches)
+        if max(batch.num_rows for batch in batches) > 500:
+            raise ValueError("a batch is too large")
+        task_writes.write_folders(iter(batches), *place)
+
+    monkeypatch.setattr(task_writes, "write_folders", watched)
+    rows = spark.range(3_000, numPartitions=1).selectExpr("id", "'a' AS key")
+    task_writes.write_in_tasks(rows, str(tmp_path), {"key": "key"})
+    (file,) = map(pq.ParquetFile, (tmp_path / "key=a").iterdir())
+    assert file.num_row_groups == 1 and sorted(file.read()["id"].to_pylist()) == list(range(3_000))
