@@ -142,7 +142,8 @@ def next_lines(listing: DataFrame, ledger: RotatedLogLedger) -> tuple[list[Sight
     pieces = (
         files.selectExpr("file_no", "uri", "head", "stop", f"explode(sequence(start, stop - 1, {step})) AS start")
         .withColumn("stop", F.expr(f"least(stop, start + {step})"))
-        .repartition(shuffle_partitions(spark), "file_no", "start")
+        # Dealt out in turn: by a hash, some tasks would unpack several large files while others had none.
+        .repartition(shuffle_partitions(spark))
     )
     lines = materialize(pieces.mapInArrow(_read_pieces, LINES))
     if not lines.where("line IS NULL").isEmpty():

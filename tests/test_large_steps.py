@@ -1,5 +1,6 @@
 """A step of the monitor with more requests than a few tasks should hold."""
 
+import gzip
 import json
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from servewatch.operators.events import valid_requests
 from servewatch.runtime.session import fork_session
 from servewatch.runtime.workspace import materialize
 from servewatch.scaling.sizing import REQUESTS_PER_TASK
-from servewatch.sources import task_writes
+from servewatch.sources import event_logs, rotated_logs, task_writes
 from servewatch.sources.messages import decode_messages
 from servewatch.streaming import monitor
 from tests.compare import assert_same_rows, physical_plan
@@ -93,3 +94,22 @@ def test_a_writing_task_takes_small_batches_and_stores_them_as_one_row_group(spa
     task_writes.write_in_tasks(rows, str(tmp_path), {"key": "key"})
     (file,) = map(pq.ParquetFile, (tmp_path / "key=a").iterdir())
     assert file.num_row_groups == 1 and sorted(file.read()["id"].to_pylist()) == list(range(3_000))
+
+
+def test_packed_logs_are_dealt_out_evenly(spark, tmp_path, monkeypatch):
+    logs_per_task = []
+
+    def watched(rows):
+        stored = materialize(rows)
+        if "line" in rows.columns:
+            logs_per_task.extend(row["count"] for row in stored.groupBy("_metadata.file_path").count().collect())
+        return stored
+
+    monkeypatch.setattr(rotated_logs, "materialize", watched)
+    (tmp_path / "logs").mkdir()
+    for number in range(8):
+        (tmp_path / "logs" / f"log.{number}.gz").write_bytes(gzip.compress(b"line %d\n" % number))
+    session = fork_session(spark, {"spark.sql.shuffle.partitions": "8"})
+    ledger = rotated_logs.RotatedLogLedger(session, f"{tmp_path}/ledger")
+    rotated_logs.next_lines(event_logs.list_logs(session, f"{tmp_path}/logs"), ledger)
+    assert logs_per_task == [1] * 8
