@@ -94,11 +94,11 @@ class Monitor:
         ledger = self._open(source or _source_of(events))
 
         def process(batch: DataFrame, _: str) -> None:
-            # Spark prunes no columns of a micro-batch, and would decode its messages again for every use.
-            requests = materialize(batch, self.spark)
+            # Only a micro-batch has a size, by which the messages of a few files are spread over all cores.
+            requests = materialize(self._requests(batch), self.spark)
             self._take("stream", ledger, lambda _: ([], requests), are_checked=True)
 
-        return for_each_batch(self._checked(events), ledger.folder, process)
+        return for_each_batch(events, ledger.folder, process)
 
     def catch_up(self, data_dir: str, parts: int = 1, table: str = MESSAGES) -> None:
         """Streams the files of a folder's ``table`` that no earlier job has taken, in ``parts`` steps or more.
@@ -232,12 +232,15 @@ class Monitor:
             raise ValueError(f"the logs of {source} are taken {stored}")
         return kind(self.spark, ledger.folder)
 
-    def _checked(self, events: DataFrame) -> DataFrame:
+    def _requests(self, events: DataFrame) -> DataFrame:
         """A request row per event. A message without events still moves the clock, by a row with a null ``item``."""
         if "function_uri" in events.columns:
             return checked_requests(with_typed_values(events) if self.settings.mixed_values else events)
-        requests = checked_requests(decode_messages(events, self._schemas.event_fields, keep_empty=True))
-        return requests if requests.isStreaming else materialize(requests)
+        return checked_requests(decode_messages(events, self._schemas.event_fields, keep_empty=True))
+
+    def _checked(self, events: DataFrame) -> DataFrame:
+        """The ``_requests``, in a form that can be used many times without decoding a message again."""
+        return self._requests(events) if "function_uri" in events.columns else materialize(self._requests(events))
 
     def _take_logs(self, way: str, ledger: IntakeLedger, listing: DataFrame) -> None:
         offer = partial(_LINE_READERS[type(ledger)].next_lines, materialize(listing, self.spark))

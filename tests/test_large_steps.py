@@ -19,7 +19,7 @@ from servewatch.sources import event_logs, rotated_logs, task_writes
 from servewatch.sources.messages import decode_messages
 from servewatch.streaming import monitor
 from tests.compare import assert_same_rows, physical_plan
-from tests.samples import at, event, frame, message, wire_form
+from tests.samples import at, event, frame, message, wire_form, write_folder
 
 
 def test_more_requests_give_more_tasks_and_the_same_series(spark, tmp_path, monkeypatch):
@@ -113,3 +113,21 @@ def test_packed_logs_are_dealt_out_evenly(spark, tmp_path, monkeypatch):
     ledger = rotated_logs.RotatedLogLedger(session, f"{tmp_path}/ledger")
     rotated_logs.next_lines(event_logs.list_logs(session, f"{tmp_path}/logs"), ledger)
     assert logs_per_task == [1] * 8
+
+
+def test_a_stream_decodes_the_messages_of_one_file_on_all_cores(spark, tmp_path, monkeypatch):
+    n_tasks = []
+
+    def watched(rows, session=None):
+        stored = materialize(rows, session)
+        if "payload" in rows.columns:
+            n_tasks.append(len(stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(monitor, "materialize", watched)
+    cores = spark.sparkContext.defaultParallelism
+    folder = write_folder(tmp_path, raw_messages=[message(seq, wire_form(event(seq))) for seq in range(20 * cores)])
+    job = monitor.Monitor(spark, str(tmp_path), "project")
+    job.catch_up(folder)
+    assert n_tasks == [cores]
+    assert job.archive.read().count() == 20 * cores
