@@ -83,11 +83,13 @@ def test_the_objects_of_an_event_are_parsed_in_one_pass_unless_one_has_a_wrong_s
 
 
 def test_a_writing_task_takes_small_batches_and_stores_them_as_one_row_group(spark, tmp_path, monkeypatch):
+    write_folders = task_writes.write_folders
+
     def watched(batches, *place):
         batches = list(batches)
         if max(batch.num_rows for batch in batches) > 500:
             raise ValueError("a batch is too large")
-        task_writes.write_folders(iter(batches), *place)
+        write_folders(iter(batches), *place)
 
     monkeypatch.setattr(task_writes, "write_folders", watched)
     rows = spark.range(3_000, numPartitions=1).selectExpr("id", "'a' AS key")
