@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servewatch.llm.byte_bpe import ByteBpe, encode_texts
-from servewatch.llm.columns import whole_text
+from servewatch.llm.columns import row_key, whole_text, with_looked_up
 from servewatch.llm.decontamination import find_contamination
 from servewatch.llm.jaccard import near_duplicate_groups
 from servewatch.llm.licenses import scan_licenses
+from servewatch.llm.passages import count_shared_passages
 from servewatch.llm.periodic_runs import collapse_runs, longest_run
 from servewatch.llm.quality_classifier import fit_quality_model, score_quality
 from servewatch.llm.quality_rules import apply_quality_rules
@@ -116,8 +117,19 @@ def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: what removing all repeated strings of 400 bytes takes from it, and the text that is left."""
-    return remove_repeats(read_documents(spark, data_dir)).select(
+    """Per document: what removing all repeated strings of 400 bytes takes from it, and the text that is left.
+
+    A passage of over 50 words can have fewer bytes than that, and then stays. ``n_shared_passages`` counts the distinct
+    runs of 51 words that another document has too, removed or not, and ``shares_passage`` says whether there is one.
+    """
+
+    def shared(found: Column) -> dict[str, Column]:
+        count = F.coalesce(found["n_shared_passages"], F.lit(0))
+        return {"n_shared_passages": count, "shares_passage": count > 0}
+
+    docs = read_documents(spark, data_dir)
+    removals = remove_repeats(docs).select(
+        row_key().alias("row"),
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
         "n_removed",
@@ -126,6 +138,7 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_removed") > 0).alias("has_repeats"),
         "kept_text",
     )
+    return with_looked_up(removals, F.col("row"), count_shared_passages(docs), shared).drop("row")
 
 
 def quality_scores(spark: SparkSession, data_dir: str, keep_from: float = 0.3) -> DataFrame:

@@ -162,6 +162,14 @@ def repeats(rows: Rows, window: int = 400) -> list[tuple]:
     return results
 
 
+def shared_passages(rows: Rows, length: int = 51) -> list[tuple]:
+    """Per row: its id, and how many of its distinct passages another row has too."""
+    texts = [re.findall(r"[^\x20\x09-\x0D]+", text or "") for _, text in rows]
+    passages = [{tuple(words[start : start + length]) for start in range(len(words) - length + 1)} for words in texts]
+    holders = Counter(passage for own in passages for passage in own)
+    return [(doc_id, sum(holders[passage] > 1 for passage in own)) for (doc_id, _), own in zip(rows, passages)]
+
+
 def contamination(rows: Rows, items: Rows, width: int = 10) -> list[tuple]:
     """Per row: its id, its words, its hit words, and the items found."""
 
